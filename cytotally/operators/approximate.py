@@ -87,6 +87,9 @@ def approximate_rank_effect(
         F.expr(f"try_divide(sum(_n1 * (_n2 / 2)), {pairs}) < {tolerance} AS _close"),
     )
     strata = measured(strata.where("effect IS NOT NULL"))
-    doubtful = skew_join(rows, strata.where("NOT _close").select(*keys), keys, "left_semi", null_safe=True)
-    exact = rank_effect(doubtful, keys, measure, arms).drop("u")
-    return arms.name_columns(strata.where("_close").drop("_close")).unionByName(exact)
+    close = arms.name_columns(strata.where("_close").drop("_close"))
+    doubtful = strata.where("NOT _close").select(*keys)
+    if doubtful.isEmpty():
+        return close
+    exact = rank_effect(skew_join(rows, doubtful, keys, "left_semi", null_safe=True), keys, measure, arms)
+    return close.unionByName(exact.drop("u"))

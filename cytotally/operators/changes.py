@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.operators.joins import skew_join
-
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order`.
@@ -21,10 +19,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
+def _presence(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows of both tables, each with `_in_old` and `_in_new`."""
+    both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    return both.groupBy(old.columns).agg(
+        F.expr("bool_or(NOT _new) AS _in_old"), F.expr("bool_or(_new) AS _in_new")
+    )
+
+
 def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows of `batch` that equal no row of `stored`, nulls comparing equal.
 
-    An anti join alone would shuffle all of `stored`. It is first narrowed to the rows that hash
+    A set difference alone would shuffle all of `stored`. It is first narrowed to the rows that hash
     like a batch row, which takes only a scan whenever the batch is small enough to broadcast.
     """
     columns = batch.columns
@@ -32,7 +38,7 @@ def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     candidates = stored.select(*columns, fingerprint).join(
         batch.select(fingerprint).distinct(), "_fingerprint", "left_semi"
     )
-    return skew_join(batch.distinct(), candidates, columns, "left_anti", null_safe=True)
+    return _presence(candidates.select(columns), batch).where("NOT _in_old").select(columns)
 
 
 def diff_by_key(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -40,11 +46,7 @@ def diff_by_key(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
     `change` is ``added``, ``removed`` or ``changed``. Null counts as one key.
     """
-    both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
-    rows = both.groupBy(old.columns).agg(
-        F.expr("bool_or(NOT _new) AS _in_old"), F.expr("bool_or(_new) AS _in_new")
-    )
-    keys = rows.groupBy(key).agg(
+    keys = _presence(old, new).groupBy(key).agg(
         F.expr("count_if(_in_old) AS old_rows"),
         F.expr("count_if(_in_new) AS new_rows"),
         F.expr("bool_or(_in_old <> _in_new) AS _differs"),

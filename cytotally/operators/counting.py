@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def matching(rows: DataFrame, **criteria) -> DataFrame:
     return rows
 
 
+def recurring(rows: DataFrame, keys: Sequence[str], more_than: int = 1) -> DataFrame:
+    """The distinct keys that stand on more than one row, or on more than `more_than`."""
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")).where(f"_rows > {more_than}").drop("_rows")
+
+
 def count_distinct_by(rows: DataFrame, entity: str, group: str) -> DataFrame:
     """The number of distinct entities per group, sorted by group with null first.
 

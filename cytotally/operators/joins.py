@@ -1,4 +1,4 @@
-"""Joins and unions that stay balanced when one key holds much of the data."""
+"""Joins, unions and partitioning that keep the work balanced."""
 
 from __future__ import annotations
 
@@ -26,13 +26,13 @@ def skew_join(
 
     With `null_safe`, null keys match each other.
     """
-    if null_safe:
-        route, keys = F.struct(*on), ["_route"]
-        other = other.withColumn("_route", route).drop(*on)
-    else:
-        route, keys = F.hash(*on), ["_route", *on]
-        other = other.withColumn("_route", route)
-    return rows.withColumn("_route", route).join(other, keys, how).drop("_route")
+    rows, other = (side.withColumn("_route", F.hash(*on)) for side in (rows, other))
+    keys = ["_route", *on]
+    if not null_safe:
+        return rows.join(other, keys, how).drop("_route")
+    theirs = {key: f"_other_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"`{ours}` <=> `{renamed}`" for ours, renamed in theirs.items()))
+    return rows.join(other.withColumnsRenamed(theirs), equal, how).drop("_route", *theirs.values())
 
 
 def with_flag(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
@@ -44,3 +44,11 @@ def with_flag(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) ->
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by key over all shuffle partitions, for groups of few bytes but much work.
+
+    Left alone, Spark would merge such partitions by their size and leave most cores idle.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -12,13 +12,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cytotally.operators.joins import union_all
 from cytotally.runtime import checkpoint
 
 SLICE = "_slice"
 
-# How an aggregate within a slice combines with the same aggregate over all earlier slices.
-_COMBINE = {"sum": "{} + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
-
 
 def magnitude_slice(value: str, resolution: int = 1024) -> Column:
     """Slices for *distinct* numbers, found without looking at the data.
@@ -50,32 +48,26 @@ def running(
     """Running ``sum``, ``min`` or ``max`` of sliced rows, up to and including each row.
 
     Each entry of `values` adds the running aggregate under its name, and the aggregate over the
-    whole group under ``<name>_total``. Values to be summed must not be null.
+    whole group under ``<name>_total``. Every slice is given one opening row that carries in what
+    came before it, so the rows are shuffled once and joined to nothing.
     """
     aggregate = getattr(F, how)
-    grouped = rows.withColumn("_group", F.struct(*keys))
-    inside = Window.partitionBy(SLICE, "_group").orderBy(*order)
-    inside = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    across = Window.partitionBy("_group").orderBy(SLICE)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    summaries = grouped.groupBy(SLICE, "_group").agg(
-        *[aggregate(value).alias(name) for name, value in values.items()]
-    )
-    carried = summaries.select(
+    first, here, last = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
+    across = Window.partitionBy(*keys).orderBy(SLICE)
+    inside = Window.partitionBy(SLICE, *keys).orderBy(F.desc("_opening"), *order).rowsBetween(first, here)
+
+    valued = rows.withColumns(dict(values))
+    summaries = valued.groupBy(SLICE, *keys).agg(*[aggregate(name).alias(name) for name in values])
+    openings = summaries.select(
         SLICE,
-        "_group",
-        *[aggregate(name).over(earlier).alias(f"{name}_earlier") for name in values],
-        *[aggregate(name).over(whole).alias(f"{name}_total") for name in values],
-    )
-    local = grouped.withColumns({name: aggregate(v).over(inside) for name, v in values.items()})
-    combined = {name: F.expr(_COMBINE[how].format(name, f"{name}_earlier")) for name in values}
-    return (
-        local.join(carried, [SLICE, "_group"])
-        .withColumns(combined)
-        .drop("_group", *[f"{name}_earlier" for name in values])
+        *keys,
+        F.expr("true AS _opening"),
+        *[aggregate(name).over(across.rowsBetween(first, -1)).alias(name) for name in values],
+        *[aggregate(name).over(across.rowsBetween(first, last)).alias(f"{name}_total") for name in values],
     )
+    results = {name: aggregate(name).over(inside) for name in values}
+    results |= {f"{name}_total": F.first(f"{name}_total").over(inside) for name in values}
+    return union_all([valued, openings]).withColumns(results).where("_opening IS NULL").drop("_opening")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

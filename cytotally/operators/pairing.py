@@ -7,10 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.operators.joins import union_all
 from cytotally.operators.measure import Arms
-from cytotally.operators.ordered import SLICE, running
-from cytotally.runtime import checkpoint
+from cytotally.operators.ordered import range_sliced, running
 
 
 def match_pairs(
@@ -19,29 +17,27 @@ def match_pairs(
     exact: Sequence[str],
     score: str,
     arms: Arms,
-    calipers: Sequence[float],
+    caliper: float,
     seed: int = 0,
 ) -> DataFrame:
     """The units that found a partner in the other arm, each with the `pair` that both share.
 
-    Partners agree in all `exact` columns. For each caliper in turn, the scores of the units still
-    free are cut into cells of that width. In a cell, both arms line up in random order and pair
-    off place by place. So no unit is used twice, and partners' scores differ by less than the
-    caliper at which they met. Even a cell with most of the units is spread over many tasks.
+    Units are put into cells by their `exact` columns and their score, cut at multiples of
+    `caliper`. In a cell, both arms line up in random order and pair off place by place. So no
+    unit is used twice, and partners' scores differ by less than the caliper. Even a cell with
+    most of the units is spread over many tasks.
     """
-    free = units.select("*", arms.number()).dropna(subset=["_arm", score])
-    free = free.withColumn("_lot", F.xxhash64(unit, F.lit(seed)))
-    kept = free.columns
+    cell = [*exact, "cell"]
+    celled = units.select(
+        "*",
+        arms.number(),
+        F.floor(F.col(score) / caliper).alias("cell"),
+        F.xxhash64(unit, F.lit(seed)).alias("_lot"),
+    ).dropna(subset=["_arm", score])
     places = {f"_place{arm}": F.expr(f"if(_arm = {arm}, 1, 0)") for arm in (1, 2)}
-    matched = []
-    for level, caliper in enumerate(calipers):
-        cell = F.struct(F.lit(level).alias("level"), *exact, F.floor(F.col(score) / caliper).alias("cell"))
-        celled = free.withColumns({"_cell": cell, SLICE: F.shiftright("_lot", 52)})
-        lined_up = running(celled, ["_cell"], ["_lot", unit], "sum", places)
-        place = "if(_arm = 1, _place1, _place2)"
-        pair = f"""CASE WHEN {place} <= least(_place1_total, _place2_total)
-                   THEN to_json(struct(_cell.*, {place} AS place)) END AS pair"""
-        outcome = checkpoint(lined_up.select(*kept, F.expr(pair)))
-        matched.append(outcome.where("pair IS NOT NULL").select(*units.columns, "pair"))
-        free = outcome.where("pair IS NULL").drop("pair")
-    return union_all(matched)
+    lined_up = running(range_sliced(celled, [*cell, "_lot"]), cell, ["_lot", unit], "sum", places)
+    return (
+        lined_up.withColumn("place", F.expr("if(_arm = 1, _place1, _place2)"))
+        .where("place <= least(_place1_total, _place2_total)")
+        .select(*units.columns, F.to_json(F.struct(*cell, "place")).alias("pair"))
+    )

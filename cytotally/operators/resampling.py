@@ -12,14 +12,14 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from cytotally.operators.joins import skew_join
+from cytotally.operators.joins import skew_join, spread
 from cytotally.operators.measure import Arms, Measure
 from cytotally.operators.ordered import with_position
 from cytotally.operators.ranks import with_ranks
-from cytotally.runtime import checkpoint
+from cytotally.runtime import checkpoint, measured
 
 # NumPy's hypergeometric sampler takes fewer than this many units a side.
 _HYPERGEOMETRIC_LIMIT = 10**9
@@ -70,11 +70,8 @@ def _in_blocks(units: DataFrame, keys: Sequence[str], order: Sequence[str], size
     )
 
 
-def _by_block(rows: DataFrame, *keys: str):
-    """Group by block at full parallelism. Blocks are few bytes but much work, so Spark's merging
-    of small partitions would leave most cores idle."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys, "_block").groupBy(*keys, "_block")
+def _by_block(rows: DataFrame, *keys: str) -> GroupedData:
+    return spread(rows, [*keys, "_block"]).groupBy(*keys, "_block")
 
 
 def _fields(rows: DataFrame, columns: Sequence[str]) -> str:
@@ -147,7 +144,7 @@ def max_rank_permutation_test(
     values: DataFrame,
     on: str,
     keys: Sequence[str],
-    value: str,
+    columns: Sequence[str],
     arms: Arms,
     shuffles: int = 999,
     seed: int = 0,
@@ -155,17 +152,20 @@ def max_rank_permutation_test(
 ) -> DataFrame:
     """Family-wise p-values by the greatest standardised U (Westfall and Young, 1993).
 
-    Each row of `units` has an arm, and brings the `values` that share its `on`: at most one per
-    stratum. A shuffle permutes the arms among the units, for all strata at once. Returns each
-    stratum's `statistic`, and `p_family`: how often a shuffle's greatest statistic reaches it.
+    Each row of `units` has an arm, and brings the rows of `values` that share its `on`. There is
+    one test per value of `keys` and `column`. A shuffle permutes the arms among the units, for all
+    tests at once. Returns each test's `statistic`, and `p_family`: how often a shuffle's greatest
+    statistic reaches it.
     """
-    keys = list(keys)
-    values = values.select(on, *keys, value).dropna(subset=value)
     armed = units.select(on, arms.number()).dropna()
+    values = values.select(on, *keys, *columns).dropna(how="all", subset=list(columns))
     values = checkpoint(skew_join(values, armed.select(on).distinct(), [on], "left_semi"))
     members = skew_join(armed, values.select(on).distinct(), [on], "left_semi")
-    blocks = checkpoint(_in_blocks(members, [], [on, "_arm"], block_size))
+    blocks = measured(_in_blocks(members, [], [on, "_arm"], block_size))
     first_arm = blocks.where("_arm = 1").count()
+    unit_columns = ["position", "_units", "_block", "_arm"]
+    cells = skew_join(values, blocks, [on]).unpivot([*keys, *unit_columns], list(columns), "column", "_cell")
+    keys = [*keys, "column"]
 
     def shuffle(block: pd.DataFrame) -> pd.DataFrame:
         size, number = int(block["_units"].iloc[0]), int(block["_block"].iloc[0])
@@ -177,13 +177,16 @@ def max_rank_permutation_test(
         in_first = np.zeros((shuffles + 1, slots.max() + 1))
         in_first[0, slots] = block["_arm"] == 1
         in_first[1:] = rng.permuted(np.arange(slots.max() + 1) < draws[:, None], axis=1)
-        by_unit, ranks = np.ascontiguousarray(in_first.T), block["centred_rank"].to_numpy()
-        strata = list(block.groupby(keys, dropna=False).indices.values())
-        sums = [np.stack([np.ones(len(at)), ranks[at]]) @ by_unit[slots[at]] for at in strata]
-        heads = block[[*keys, "n"]].iloc[[at[0] for at in strata]]
-        return heads.assign(_sizes=[s[0] for s in sums], _sums=[s[1] for s in sums])
 
-    ranked = with_ranks(skew_join(values, blocks, [on]).drop(on), keys, Measure(value)).drop(value)
+        test = block.groupby(keys, dropna=False).ngroup().to_numpy()
+        by_unit = np.zeros((2, test.max() + 1, slots.max() + 1))
+        np.add.at(by_unit[0], (test, slots), 1)
+        np.add.at(by_unit[1], (test, slots), block["centred_rank"].to_numpy())
+        sizes, sums = by_unit @ in_first.T
+        tests = block[[*keys, "n"]].iloc[np.unique(test, return_index=True)[1]]
+        return tests.assign(_sizes=list(sizes), _sums=list(sums))
+
+    ranked = with_ranks(cells, keys, Measure("_cell")).drop("_cell")
     schema = _fields(ranked, [*keys, "n"]) + "_sizes array<double>, _sums array<double>"
     replicates = (
         _by_block(ranked)
@@ -193,7 +196,7 @@ def max_rank_permutation_test(
         .agg(F.expr("sum(_part._sizes) AS n1"), F.expr("sum(_part._sums) AS _sum"))
         .withColumn("_z", F.expr("try_divide(abs(_sum), sqrt(n1 * (n - n1) * (n + 1) / 12))"))
     )
-    # One row per shuffle and one per stratum are left. A shuffle is nudged ahead of a stratum
+    # One row per shuffle and one per test are left. A shuffle is nudged ahead of a test
     # whose statistic equals its own but for the last bits.
     stratum = F.when(F.expr("_replicate = 0"), F.struct(*keys)).alias("_stratum")
     contest = replicates.groupBy("_replicate", stratum).agg(

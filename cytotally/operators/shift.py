@@ -2,7 +2,7 @@
 
 The n1 * n2 differences are never formed. With both arms sorted, binary search counts how many
 lie at or below a threshold, and thresholds close in on the wanted one until a single value is
-left. A stratum that is counted to fit one block does this inside one task. A larger one is cut
+left. A stratum that is counted to be small enough does this inside one task. A larger one is cut
 into blocks, and every pass counts on the block pairs that straddle the answer.
 """
 
@@ -18,13 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.operators.joins import skew_join
+from cytotally.operators.joins import skew_join, spread
 from cytotally.operators.measure import Arms, Measure
 from cytotally.operators.ordered import range_sliced, running
 from cytotally.runtime import checkpoint, measured
 
 _ESTIMATE = "_stratum bigint, shift double, ci_low double, ci_high double"
-_THRESHOLDS_PER_PASS = 32
+_THRESHOLDS_PER_PASS = 15
 
 
 class _Values(NamedTuple):
@@ -42,28 +42,45 @@ class _Probe(NamedTuple):
     above: float
 
 
-def _first_within(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
-    """For each y, the index of the first x with ``y - x <= threshold`` in double arithmetic."""
-    padded = np.concatenate([[-np.inf], x, [np.inf]])
-    at = np.searchsorted(x, y - threshold)
-    # The search is on y - threshold, which can be off from the true test in the last bit.
-    while (step := (y - padded[at + 1] > threshold) * 1 - (y - padded[at] <= threshold)).any():
-        at += step
-    return at
-
-
-def _probe(x: _Values, y: _Values, threshold: float) -> _Probe:
-    at = _first_within(x.values, y.values, threshold)
-    padded = np.concatenate([[-np.inf], x.values, [np.inf]])
-    from_here = np.append(np.cumsum(x.weights[::-1])[::-1], 0)
-    fits = int(from_here[0]) * int(y.weights.sum()) < 2**63
-    count = np.dot(from_here[at].astype(np.int64 if fits else object), y.weights)
-    return _Probe(int(count), (y.values - padded[at + 1]).max(), (y.values - padded[at]).min())
+class _Differences:
+    """The differences y - x in double arithmetic. Probes get cheaper as their range narrows."""
+
+    def __init__(self, x: _Values, y: _Values):
+        self._x = np.concatenate([[-np.inf], x.values, [np.inf]])
+        fits = int(x.weights.sum()) * int(y.weights.sum()) < 2**63
+        self._from_here = np.append(np.cumsum(x.weights[::-1])[::-1], 0).astype(int if fits else object)
+        self._y, self._weights = y
+        self._starts, self._ends = np.zeros(len(y.values), int), np.full(len(y.values), len(x.values))
+        self._settled = 0
+
+    def cuts(self, threshold: float) -> np.ndarray:
+        """For each y, the index of the first x with ``y - x <= threshold``."""
+        x, y = self._x, self._y
+        cuts = np.searchsorted(x[1:-1], y - threshold)
+        # The search is on y - threshold, which can be off from the true test in the last bit.
+        while (step := (y - x[cuts + 1] > threshold) * 1 - (y - x[cuts] <= threshold)).any():
+            cuts += step
+        return cuts
+
+    def probe(self, cuts: np.ndarray) -> _Probe:
+        return _Probe(
+            self._settled + int(np.dot(self._from_here[cuts], self._weights)),
+            (self._y - self._x[cuts + 1]).max(initial=-np.inf),
+            (self._y - self._x[cuts]).min(initial=np.inf),
+        )
+
+    def keep(self, cuts: np.ndarray, below: bool) -> None:
+        """Look only at one side of the cuts from now on, and drop each y with nothing left there."""
+        starts, ends = (cuts, self._ends) if below else (self._starts, cuts)
+        left = starts < ends
+        self._settled += int(np.dot(self._from_here[ends[~left]], self._weights[~left]))
+        self._y, self._weights = self._y[left], self._weights[left]
+        self._starts, self._ends = starts[left], ends[left]
 
 
 def _thresholds(low: float, high: float, number: int) -> np.ndarray:
     """Evenly spaced thresholds from `low` up to just below `high`."""
-    return np.clip(np.linspace(low, high, number + 2)[1:-1], low, np.nextafter(high, low))
+    return np.unique(np.linspace(low, high, number + 2)[1:-1].clip(low, np.nextafter(high, low)))
 
 
 def _narrowed(low: float, high: float, rank: int, probe: _Probe) -> tuple[float, float]:
@@ -73,8 +90,12 @@ def _narrowed(low: float, high: float, rank: int, probe: _Probe) -> tuple[float,
 def _select(x: _Values, y: _Values, rank: int) -> float:
     """The `rank`-th smallest difference y - x, counting from 1."""
     low, high = y.values[0] - x.values[-1], y.values[-1] - x.values[0]
+    differences = _Differences(x, y)
     while low < high:
-        low, high = _narrowed(low, high, rank, _probe(x, y, _thresholds(low, high, 1)[0]))
+        cuts = differences.cuts(_thresholds(low, high, 1)[0])
+        probe = differences.probe(cuts)
+        differences.keep(cuts, below=probe.count >= rank)
+        low, high = _narrowed(low, high, rank, probe)
     return float(low)
 
 
@@ -102,7 +123,7 @@ def _small_strata(levels: DataFrame, z: float) -> DataFrame:
         differences = [_select(x, y, rank) for rank in _wanted_ranks(x, y, z)]
         return pd.DataFrame([_estimate(stratum["_stratum"].iloc[0], differences)])
 
-    return levels.groupBy("_stratum").applyInPandas(solve, _ESTIMATE)
+    return spread(levels, ["_stratum"]).groupBy("_stratum").applyInPandas(solve, _ESTIMATE)
 
 
 def _blocks(levels: DataFrame, block_size: int) -> DataFrame:
@@ -137,10 +158,9 @@ class _Search:
         self.rank = rank
         self.low, self.high = _select(x_last, y_first, rank), _select(x_first, y_last, rank)
 
-        starts = _first_within(x_last.values, y_first.values, self.high)
-        ends = _first_within(x_first.values, y_last.values, np.nextafter(self.low, -np.inf))
-        from_here = np.append(np.cumsum(x_first.weights[::-1])[::-1], 0)
-        self.settled = int(np.dot(from_here[ends].astype(object), y_first.weights))
+        least, greatest = _Differences(x_last, y_first), _Differences(x_first, y_last)
+        starts, ends = least.cuts(self.high), greatest.cuts(np.nextafter(self.low, -np.inf))
+        self.settled = greatest.probe(ends).count
         x_blocks, y_blocks = _arm(outline, 1, "_block").values, _arm(outline, 2, "_block").values
         self.pairs = [
             (int(x), int(y)) for y, start, end in zip(y_blocks, starts, ends) for x in x_blocks[start:end]
@@ -151,19 +171,28 @@ class _Search:
         self.low, self.high = _narrowed(self.low, self.high, self.rank, whole)
 
 
-def _count_pass(pairs: DataFrame, thresholds: dict[int, np.ndarray]) -> list:
-    """Probe every block pair at its searches' thresholds, and add up per search and threshold."""
+def _probe_range(x: _Values, y: _Values, low: float, high: float) -> Iterator[tuple]:
+    differences = _Differences(x, y)
+    differences.keep(differences.cuts(high), below=True)
+    differences.keep(differences.cuts(np.nextafter(low, -np.inf)), below=False)
+    for threshold in _thresholds(low, high, _THRESHOLDS_PER_PASS):
+        count, below, above = differences.probe(differences.cuts(threshold))
+        yield threshold, Decimal(count), below, above
+
+
+def _count_pass(pairs: DataFrame, ranges: dict[int, tuple[float, float]]) -> list:
+    """Probe every block pair across its searches' ranges, and add up per search and threshold."""
 
     def probe_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             probes = [
-                (search, threshold, *_probe(_Values(*arrays[:2]), _Values(*arrays[2:]), threshold))
+                (search, *probe)
                 for searches, *arrays in batch.itertuples(index=False)
-                for search in searches
-                for threshold in thresholds.get(search, ())
+                for search in ranges.keys() & set(searches)
+                for probe in _probe_range(_Values(*arrays[:2]), _Values(*arrays[2:]), *ranges[search])
             ]
             if probes:
-                yield pd.DataFrame([(s, t, Decimal(count), *near) for s, t, count, *near in probes])
+                yield pd.DataFrame(probes)
 
     schema = "search int, threshold double, count decimal(38, 0), below double, above double"
     probes = pairs.mapInPandas(probe_pairs, schema).groupBy("search", "threshold")
@@ -192,15 +221,10 @@ def _large_strata(levels: DataFrame, z: float, block_size: int) -> DataFrame:
         arrays = (f"_levels._value AS {side}_values", f"_levels._weight AS {side}_weights")
         own = blocks.where(f"_arm = {arm}").selectExpr("_stratum", f"_block AS {side}", *arrays)
         pairs = pairs.join(own.hint("merge"), ["_stratum", side])
-    pairs = checkpoint(pairs.repartition("_stratum", "x", "y").drop("_stratum", "x", "y"))
-
-    while thresholds := {
-        at: _thresholds(search.low, search.high, _THRESHOLDS_PER_PASS)
-        for at, (_, search) in enumerate(searches)
-        if search.low < search.high
-    }:
-        distinct = {at: np.unique(values) for at, values in thresholds.items()}
-        for at, _, count, below, above in _count_pass(pairs, distinct):
+    pairs = checkpoint(spread(pairs, ["_stratum", "x", "y"]).drop("_stratum", "x", "y"))
+
+    while ranges := {at: (s.low, s.high) for at, (_, s) in enumerate(searches) if s.low < s.high}:
+        for at, _, count, below, above in _count_pass(pairs, ranges):
             searches[at][1].narrow(_Probe(int(count), below, above))
     found = [_estimate(stratum, [s.low for s in own]) for stratum, own in by_stratum.items()]
     return spark.createDataFrame(found, _ESTIMATE)
@@ -212,18 +236,19 @@ def hodges_lehmann(
     measure: Measure,
     arms: Arms,
     z: float = 1.96,
-    block_size: int = 250_000,
+    task_values: int = 2_000_000,
+    block_size: int = 65_536,
 ) -> DataFrame:
     """Per stratum with both arms: the median `shift` of second-arm less first-arm values.
 
     `ci_low` and `ci_high` are Moses' interval for the normal quantile `z`, and null if the arms
-    are too small to have one.
+    are too small to have one. No task takes more than `task_values` distinct values of a stratum.
     """
     counted = measure.present(rows, *keys, arms.number()).where("_arm IS NOT NULL")
     levels = checkpoint(counted.groupBy(*keys, "_arm", "_value").agg(F.expr("sum(_weight) AS _weight")))
     sizes = levels.groupBy(*keys).agg(
         *[F.expr(f"sum(if(_arm = {arm}, _weight, 0)) AS n{arm}") for arm in (1, 2)],
-        F.expr(f"count(*) > {block_size} AS _large"),
+        F.expr(f"count(*) > {task_values} AS _large"),
     )
     strata = measured(
         sizes.where("n1 > 0 AND n2 > 0").withColumn("_stratum", F.monotonically_increasing_id())

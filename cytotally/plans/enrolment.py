@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytotally.operators import approximate, components, moments
+from cytotally.operators.counting import recurring
 from cytotally.operators.joins import skew_join, union_all
 from cytotally.operators.measure import Measure
 from cytotally.plans.cohort import COHORT_COLUMNS, IS_ASSESSED, RESPONSES, Cohort, with_attributes
-from cytotally.runtime import measured
+from cytotally.runtime import concurrently, measured
 from cytotally.schemas import BASELINE_DAY, DAY, SCHEDULED_DAYS
 
 ATTRITION_STEPS = ("all", "known_subject", "condition", "treatment", "sample_type", "baseline", "assessed")
@@ -22,24 +23,37 @@ def head_counts(
 ) -> DataFrame:
     """Exact distinct samples and subjects for every cohort and day, in ``all`` and per breakdown.
 
-    An id that stands on one row of its sample type and day cannot be counted twice. Such samples,
-    nearly all, are added up per visit before the breakdowns multiply the rows. Only the other ids
-    are carried through to a distinct count.
+    An id that stands on one row cannot be counted twice, and nearly all ids do. So such samples
+    are added up per visit, and such subjects are joined before the breakdowns multiply them.
+    Only the recurring ids are carried through to a distinct count.
     """
     visit, tube = ["subject", "sample_type", DAY], ["sample", "sample_type", DAY]
     samples = samples.dropna(subset="subject").select("sample", *visit)
-    recurring = samples.groupBy(tube).count().where("count > 1")
-    marks = measured(recurring.select(*tube, F.struct("sample").alias("_recurring")))
+    marks, ambiguous = concurrently(
+        samples.sparkSession,
+        lambda: measured(recurring(samples, tube).withColumn("_recurring", F.struct("sample"))),
+        lambda: measured(recurring(subjects, ["subject"])),
+    )
     marked = skew_join(samples, marks, tube, "left", null_safe=True)
-    visits = marked.groupBy(visit).agg(F.expr("count_if(_recurring IS NULL) AS _single"))
-    others = marked.where("_recurring IS NOT NULL").select(*visit, "_recurring").distinct()
+    tallies = union_all(
+        [
+            marked.groupBy(visit).agg(F.expr("count_if(_recurring IS NULL) AS _single")),
+            marked.where("_recurring IS NOT NULL").select(*visit, "_recurring").distinct(),
+        ]
+    )
 
     splits = ", ".join(["'all', string(NULL)", *[f"'{column}', {column}" for column in breakdowns]])
-    memberships = subjects.selectExpr(
-        "subject", "condition", "treatment", f"stack({len(breakdowns) + 1}, {splits}) AS (breakdown, value)"
-    ).distinct()
+    split = F.expr(f"stack({len(breakdowns) + 1}, {splits}) AS (breakdown, value)")
+    plain = skew_join(subjects, ambiguous, ["subject"], "left_anti")
+    others = skew_join(subjects, ambiguous, ["subject"], "left_semi")
+    memberships = others.select("subject", "condition", "treatment", split).distinct()
     return (
-        skew_join(union_all([visits, others]), memberships, ["subject"])
+        union_all(
+            [
+                skew_join(tallies, plain, ["subject"]).select("*", split),
+                skew_join(tallies, memberships, ["subject"]),
+            ]
+        )
         .groupBy(*COHORT_COLUMNS, DAY, "breakdown", "value")
         .agg(
             F.expr("sum(_single) + count(DISTINCT _recurring) AS n_samples"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cytotally.plans import quality
 from cytotally.plans.cohort import CELLS
 from cytotally.plans.load import split
-from cytotally.runtime import checkpoint
+from cytotally.runtime import checkpoint, concurrently
 from cytotally.schemas import POPULATIONS, SAMPLES, Dataset
 from cytotally.sources.store import Store
 
@@ -36,11 +36,15 @@ def save_frequencies(store: Store, strict: bool = False) -> DataFrame:
     samples = store.read(SAMPLES)
     if strict:
         quality.require_positive_totals(samples)
-    store.replace(FAILED_TOTALS, CELLS.failing(samples))
     # Sorting before the unpivot shuffles a fifth of the rows. The counts in the sort key let the
     # rows of one very frequent id spread over several tasks.
     tubes = samples.select("sample", *POPULATIONS).orderBy("sample", *POPULATIONS)
-    return store.replace(FREQUENCIES, relative_frequencies(tubes))
+    _, saved = concurrently(
+        store.spark,
+        lambda: store.replace(FAILED_TOTALS, CELLS.failing(samples)),
+        lambda: store.replace(FREQUENCIES, relative_frequencies(tubes)),
+    )
+    return saved
 
 
 def refresh_frequencies(store: Store, delivery: DataFrame) -> DataFrame:
@@ -49,6 +53,9 @@ def refresh_frequencies(store: Store, delivery: DataFrame) -> DataFrame:
     Returns the whole table, with the delivery's rows marked as `refreshed`.
     """
     delivered = checkpoint(split(delivery, SAMPLES))
-    store.replace(FAILED_IN_REFRESH, CELLS.failing(delivered))
-    store.upsert(FREQUENCIES, relative_frequencies(delivered), delivered)
+    concurrently(
+        store.spark,
+        lambda: store.replace(FAILED_IN_REFRESH, CELLS.failing(delivered)),
+        lambda: store.upsert(FREQUENCIES, relative_frequencies(delivered), delivered),
+    )
     return store.read(FREQUENCIES, mark_latest="refreshed")

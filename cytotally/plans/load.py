@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cytotally.operators.changes import unseen_rows
 from cytotally.operators.constraints import any_fails, not_null
+from cytotally.operators.counting import recurring
 from cytotally.operators.joins import union_all, with_flag
 from cytotally.plans import quality
 from cytotally.runtime import cached, checkpoint, concurrently
@@ -93,7 +94,7 @@ def _graded(rows: DataFrame, table: Dataset) -> DataFrame:
     """Add to distinct rows the first fault that applies, or ``loaded``, as `status`."""
     required = [*map(not_null, table.key), *quality.rules_of(table, "not_null")]
     others = [rule for rule in quality.RULES[table] if rule not in required]
-    contested = rows.groupBy(*table.key).count().where("count > 1")
+    contested = recurring(rows, table.key)
     status = f"""CASE WHEN {any_fails(required)} THEN 'missing' WHEN {any_fails(others)} THEN 'invalid'
                       WHEN _contested THEN 'conflict' ELSE 'loaded' END AS status"""
     return with_flag(rows, contested, table.key, "_contested").selectExpr(*table.columns, status)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytotally.operators import fdr, ranks
+from cytotally.operators.counting import recurring
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Measure
 from cytotally.operators.temporal import trailing_moments
@@ -88,7 +89,7 @@ def measurement_drift(feed: DataFrame, history: int = 20, limit: float = 3.0) ->
     order = ["measured_at", "message_id"]
     results = CELLS.complete(feed.where(IS_RESULT).dropna(subset=[*SERIES, "measured_at"]))
     # Few series are long enough to give a row, and only those need sorting.
-    long_series = measured(results.groupBy(*SERIES).count().where(f"count > {history}"))
+    long_series = measured(recurring(results, SERIES, more_than=history))
     profiles = CELLS.wide(skew_join(results, long_series, SERIES, "left_semi"))
     messages = profiles.select(*SERIES, *order, *POPULATIONS).distinct()
     chart = CELLS.stack(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cytotally.operators import constraints, profiling
 from cytotally.operators.constraints import Rule, any_fails, has_prefix, non_negative, not_null, one_of
+from cytotally.operators.counting import recurring
 from cytotally.operators.joins import skew_join, union_all, with_flag
 from cytotally.plans.cohort import CELLS
 from cytotally.runtime import checkpoint
@@ -105,8 +106,7 @@ def require_positive_totals(samples: DataFrame) -> None:
 def project_quality(delivery: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Per project: its rows, its distinct rows, and how many of those have each kind of fault."""
     distinct = checkpoint(delivery.groupBy(delivery.columns).agg(F.expr("count(*) AS _copies")))
-    contested = distinct.groupBy("sample").count().where("count > 1")
-    rows = with_flag(CELLS.with_total(distinct), contested, ["sample"], "_contested")
+    rows = with_flag(CELLS.with_total(distinct), recurring(distinct, ["sample"]), ["sample"], "_contested")
     for column, names in lookups.items():
         rows = with_flag(rows, names.toDF(column), [column], f"_listed_{column}")
 
@@ -156,8 +156,8 @@ def duplicate_measurements(samples: DataFrame) -> DataFrame:
     """Complete sets of counts that are stored under more than one sample id."""
     tubes = CELLS.complete(samples.dropna(subset="sample")).select("sample", "subject", *POPULATIONS)
     # Nearly all sets occur once. Counting them first spares those the exact distinct counts.
-    recurring = tubes.groupBy(*POPULATIONS).count().where("count > 1")
-    findings = skew_join(tubes, recurring, POPULATIONS, "left_semi").groupBy(*POPULATIONS).agg(
+    suspects = skew_join(tubes, recurring(tubes, POPULATIONS), POPULATIONS, "left_semi")
+    findings = suspects.groupBy(*POPULATIONS).agg(
         F.expr("count(DISTINCT sample) AS n_samples"),
         F.expr("count(DISTINCT subject) AS n_subjects"),
         F.expr("min(sample) AS first_sample"),

@@ -13,6 +13,8 @@ from cytotally.models import imputation
 from cytotally.models.logistic import Scaling, Scorer, fit_logistic
 from cytotally.models.mixed import fit_random_intercept
 from cytotally.operators import fdr, ranks
+from cytotally.operators.approximate import approximate_rank_effect
+from cytotally.operators.counting import recurring
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Measure
 from cytotally.plans.cohort import (
@@ -39,8 +41,8 @@ INTERCEPT_PENALTY = 0.01
 
 def unambiguous(subjects: DataFrame) -> DataFrame:
     """The subjects that have exactly one stored row, so that their attributes are not in doubt."""
-    repeated_ids = subjects.groupBy("subject").count().where("count > 1")
-    return skew_join(subjects.dropna(subset="subject"), repeated_ids, ["subject"], "left_anti")
+    named = subjects.dropna(subset="subject")
+    return skew_join(named, recurring(named, ["subject"]), ["subject"], "left_anti")
 
 
 def baseline_features(samples: DataFrame, patients: DataFrame, cohort: Cohort) -> DataFrame:
@@ -178,8 +180,10 @@ def compare_with_imputation(
     against one half. `missing_information` is the share of its variance that the gaps cause.
     """
     completed = completed_visits(samples, subjects, cohort, imputations=imputations, seed=seed)
-    effects = ranks.rank_effect(completed, ["imputation", *STRATUM], Measure("percentage"), RESPONSES)
-    estimates = effects.dropna(subset="effect").selectExpr(
+    # Binning moves an effect by a small fraction of its standard error, and spares sorting every
+    # completed data set.
+    effects = approximate_rank_effect(completed, ["imputation", *STRATUM], Measure("percentage"), RESPONSES)
+    estimates = effects.selectExpr(
         "*", "effect AS estimate", "(n_no + n_yes + 1) / (12D * n_no * n_yes) AS variance"
     )
     pooled = imputation.pool(estimates, [*STRATUM, "n_no", "n_yes"], null_value=0.5)

@@ -132,7 +132,7 @@ def permutation_test(
     the correlation between the tests.
     """
     visits = visit_profiles(cohort.samples(samples), ["subject", DAY])
-    values = CELLS.unpivot(visits, ["subject", DAY], "percentage")
-    return resampling.max_rank_permutation_test(
-        cohort.assessed(subjects), values, "subject", STRATUM, "percentage", RESPONSES, shuffles, seed
+    tests = resampling.max_rank_permutation_test(
+        cohort.assessed(subjects), visits, "subject", [DAY], POPULATIONS, RESPONSES, shuffles, seed
     )
+    return tests.withColumnRenamed("column", "population").select(*STRATUM, "statistic", "p_family")

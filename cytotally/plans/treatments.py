@@ -30,9 +30,8 @@ PAIRS = Dataset(
 )
 BALANCE = Dataset("matching_balance", "variable string, patients string, std_difference double", "csv")
 
-# Widths in standard deviations of the propensity's logit: close partners are found first, and
-# none is further than the customary 0.2 (Austin, 2011).
-_CALIPERS = (0.02, 0.2)
+# In standard deviations of the propensity's logit; half of the customary limit (Austin, 2011).
+CALIPER = 0.1
 
 
 def candidates(
@@ -54,8 +53,8 @@ def matched(patients: DataFrame, treatments: Arms, seed: int = 0) -> DataFrame:
     fit = fit_logistic(patients, scaling.columns(), got_second, intercept_penalty=INTERCEPT_PENALTY)
     scored = patients.withColumn("logit", Scorer(scaling, fit.coefficients).logit())
     spread = max(scored.agg(F.stddev_pop("logit")).first()[0] or 0, 1e-6)
-    calipers = [width * spread for width in _CALIPERS]
-    return match_pairs(scored, "subject", ["condition", "female"], "logit", treatments, calipers, seed)
+    exact = ["condition", "female"]
+    return checkpoint(match_pairs(scored, "subject", exact, "logit", treatments, CALIPER * spread, seed))
 
 
 def balance(patients: DataFrame, pairs: DataFrame, treatments: Arms) -> DataFrame:

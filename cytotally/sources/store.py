@@ -189,12 +189,11 @@ class Store:
             load(self.spark, stored, write.path).withColumn("_write", F.lit(write.number))
             for write in writes
         ]
-        rows = union_all(parts).where("_removal IS NULL")
+        rows = [part.where("_removal IS NULL") for part in parts]
         upserts = [part for part, write in zip(parts[1:], writes[1:]) if write.mode == "upsert"]
         if not upserts:
-            return rows
+            return union_all(rows)
         removals = union_all(upserts).where("_removal").groupBy(*dataset.key)
         last_removal = removals.agg(F.max("_write").alias("_removed_in"))
-        return skew_join(rows, last_removal, dataset.key, "left").where(
-            "_removed_in IS NULL OR _removed_in <= _write"
-        )
+        earlier = skew_join(union_all(rows[:-1]), last_removal, dataset.key, "left")
+        return union_all([earlier.where("_removed_in IS NULL OR _removed_in <= _write"), rows[-1]])

@@ -23,7 +23,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{source}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def sql_frame(data_dir: str, statement: str) -> pd.DataFrame:
