@@ -32,7 +32,8 @@ def student_two_sided(t: Column, freedom: Column) -> Column:
     # Near 0 the usual argument is too close to 1 to hold its digits, so take the complement.
     centre = _special("Beta", "regularizedBeta", square / (freedom + square), half, freedom / 2)
     tails = _special("Beta", "regularizedBeta", freedom / (freedom + square), freedom / 2, half)
-    return F.when(square < 9, 1 - centre).otherwise(tails)
+    # With this many degrees of freedom the normal curve is closer than the beta function's digits.
+    return F.when(freedom > 1e9, normal_two_sided(t)).when(square < 9, 1 - centre).otherwise(tails)
 
 
 def chi_square_upper(statistic: Column, freedom: Column) -> Column:

@@ -15,6 +15,7 @@ from cytotally.operators.counting import repeated
 from cytotally.operators.joins import skew_join
 from cytotally.operators.sampling import sample_per_group
 from cytotally.plans.cohort import (
+    BOX,
     CELLS,
     PERCENTAGE,
     RESPONSES,
@@ -29,7 +30,6 @@ from cytotally.schemas import DAY, POPULATION_LABELS, POPULATIONS, SAMPLES, SUBJ
 from cytotally.sources.store import Store
 
 ALPHA = 0.05
-BOX = (*STRATUM, "response")
 POINT_COLUMNS = ("sample", "population", "percentage", "response", DAY)
 
 TESTS = Dataset(
@@ -115,7 +115,9 @@ def plot_points(
 
 
 def in_report_order(tests: DataFrame) -> DataFrame:
-    return tests.orderBy(F.array_position(F.lit(list(POPULATIONS)), F.col("population")), DAY)
+    """A test report as one file, in the order of the populations and then by day."""
+    place = F.array_position(F.lit(list(POPULATIONS)), F.col("population"))
+    return tests.coalesce(1).sortWithinPartitions(place, DAY)
 
 
 def save_significant(store: Store, tests: DataFrame, alpha: float = ALPHA) -> DataFrame:

@@ -146,29 +146,32 @@ def completed_visits(
 ) -> DataFrame:
     """Percentages at all scheduled days, once per `imputation`, for assessed patients seen at any.
 
-    A visit's count is the mean over its tubes. Null and negative counts, failed tubes and missed
-    visits are gaps, and are drawn on the log scale from the patient's other counts and their arm.
-    `imputed` marks the visits that had a gap.
+    A visit's count is the mean over its tubes. A visit is `imputed` if it was missed or lacks a
+    usable count. Its shares are then drawn from the patient's other visits and their arm, on the
+    square-root scale, where zero and wild counts do little harm. Populations that were counted
+    keep their proportions to each other.
     """
     patients = cohort.assessed(unambiguous(subjects)).select("subject", "response")
     tubes = CELLS.passing(cohort.samples(samples).where(F.col(DAY).isin(*days)))
-    cells = {f"{p}_{visit}": (p, day) for visit, day in enumerate(days) for p in POPULATIONS}
-    counts = skew_join(tubes, patients, ["subject"]).groupBy("subject", "response").agg(
-        *[F.expr(f"avg(if({DAY} = {day} AND {p} >= 0, {p}, NULL)) AS {c}") for c, (p, day) in cells.items()]
-    )
-    logs = {f"{cell}_log": F.log1p(cell) for cell in cells}
-    drawn = imputation.impute(
-        checkpoint(counts).withColumns(logs), ["subject"], "response", list(logs), imputations, seed
-    )
-    visits = ", ".join(
-        f"struct({day}L AS {DAY}, {' + '.join(f'{p}_{visit}' for p in POPULATIONS)} IS NULL AS imputed, "
-        + ", ".join(f"coalesce({p}_{visit}, greatest(expm1({p}_{visit}_log), 0)) AS {p}" for p in POPULATIONS)
-        + ")"
-        for visit, day in enumerate(days)
-    )
+    counts, roots, visits = [], {}, []
+    for visit, day in enumerate(days):
+        total = " + ".join(f"{p}_{visit}" for p in POPULATIONS)
+        counts += [F.expr(f"avg(if({DAY} = {day} AND {p} >= 0, {p}, NULL)) AS {p}_{visit}") for p in POPULATIONS]
+        roots |= {f"{p}_root{visit}": F.expr(f"sqrt({p}_{visit} * 100 / ({total}))") for p in POPULATIONS}
+        fields = ", ".join(f"{p}_{visit} AS {p}, {p}_root{visit} * {p}_root{visit} AS {p}_drawn" for p in POPULATIONS)
+        visits.append(f"struct({day}L AS {DAY}, {total} IS NULL AS imputed, {fields})")
+
+    wide = checkpoint(skew_join(tubes, patients, ["subject"]).groupBy("subject", "response").agg(*counts))
+    drawn = imputation.impute(wide.withColumns(roots), ["subject"], "response", list(roots), imputations, seed)
+
     ids = ["imputation", "subject", "response"]
-    completed = CELLS.passing(drawn.selectExpr(*ids, f"inline(array({visits}))"))
-    return CELLS.long(completed, [*ids, DAY, "imputed"]).drop("count", "total_count")
+    all_drawn = " + ".join(f"{p}_drawn" for p in POPULATIONS)
+    drawn_for_counted = " + ".join(f"if({p} IS NULL, 0, {p}_drawn)" for p in POPULATIONS)
+    per_visit = CELLS.with_total(drawn.selectExpr(*ids, f"inline(array({', '.join(visits)}))")).selectExpr(
+        "*", f"{all_drawn} AS _drawn", f"({drawn_for_counted}) / ({all_drawn}) AS _counted_share"
+    )
+    percentage = "if({} IS NULL, {}_drawn * 100 / _drawn, {} * 100 / total_count * _counted_share)"
+    return CELLS.stack(per_visit, [*ids, DAY, "imputed"], percentage=percentage)
 
 
 def compare_with_imputation(

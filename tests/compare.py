@@ -10,7 +10,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cytotally.schemas import AMENDMENTS, DELIVERY, DELIVERY_LINES, FEED, LOOKUPS, SAMPLES, SUBJECTS
+from cytotally.schemas import AMENDMENTS, DELIVERY, DELIVERY_LINES, FEED, LOOKUPS, SAMPLES, SUBJECTS, Dataset
+from cytotally.sources.store import Store
 
 TABLES = (DELIVERY, DELIVERY_LINES, SUBJECTS, SAMPLES, *LOOKUPS.values(), FEED, AMENDMENTS)
 
@@ -59,3 +60,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return sorted(map(tuple, result.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
+def local_files(store: Store, dataset: Dataset, pattern: str) -> list[Path]:
+    """The dataset's current files, in the order in which they were written."""
+    return sorted(path for folder in store.paths(dataset) for path in Path(folder.removeprefix("file:")).glob(pattern))

@@ -17,8 +17,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         # Without merging, even a few rows are cut into several slices, as large data would be.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        # Test queries end before the optimising compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
