@@ -58,11 +58,14 @@ def _coreset(
     """A priority sample of at most `size` points, and the number of rows that each stands for."""
     centre = f"array({', '.join(f'coalesce(avg({c}), 0)' for c in columns)})"
     spread = f"coalesce({' + '.join(f'var_pop({c})' for c in columns)}, 0)"
-    centre, spread = (np.round(value, _DECIMALS) for value in rows.selectExpr(centre, spread).first())
+    n, *moments = rows.selectExpr("count(*)", centre, spread).first()
+    centre, spread = (np.round(moment, _DECIMALS) for moment in moments)
     importance = 1 + _distance_array(columns, centre[None])[0] / float(spread or 1)
     chance = (F.shiftrightunsigned(F.xxhash64(unit, F.lit(seed)), 11) + 1) / 2.0**53
     ranked = rows.select((importance / chance).alias("_priority"), importance.alias("_importance"), *columns)
-    drawn = np.column_stack(ranked.orderBy(F.desc("_priority")).limit(size + 1).toArrow().columns)
+    # Without this filter, which leaves a few times `size` rows, every partition would send its best.
+    contenders = ranked.where(F.col("_priority") >= n / (2 * size + 100))
+    drawn = np.column_stack(contenders.orderBy(F.desc("_priority")).limit(size + 1).toArrow().columns)
     cutoff = drawn[size, 0] if len(drawn) > size else 0
     return drawn[:size, 2:], np.maximum(1, cutoff / drawn[:size, 1])
 

@@ -153,9 +153,9 @@ def max_rank_permutation_test(
     """Family-wise p-values by the greatest standardised U (Westfall and Young, 1993).
 
     Each row of `units` has an arm, and brings the rows of `values` that share its `on`. There is
-    one test per value of `keys` and `column`. A shuffle permutes the arms among the units, for all
-    tests at once. Returns each test's `statistic`, and `p_family`: how often a shuffle's greatest
-    statistic reaches it.
+    one test per value of `keys` and `column` that has both arms. A shuffle permutes the arms among
+    the units, for all tests at once. Returns each test's `statistic`, and `p_family`: how often a
+    shuffle's greatest statistic reaches it.
     """
     armed = units.select(on, arms.number()).dropna()
     values = values.select(on, *keys, *columns).dropna(how="all", subset=list(columns))
@@ -195,6 +195,8 @@ def max_rank_permutation_test(
         .groupBy(*keys, "n", "_replicate")
         .agg(F.expr("sum(_part._sizes) AS n1"), F.expr("sum(_part._sums) AS _sum"))
         .withColumn("_z", F.expr("try_divide(abs(_sum), sqrt(n1 * (n - n1) * (n + 1) / 12))"))
+        .withColumn("_observed", F.expr("max(if(_replicate = 0, _z, NULL))").over(Window.partitionBy(*keys)))
+        .where("_observed IS NOT NULL")
     )
     # One row per shuffle and one per test are left. A shuffle is nudged ahead of a test
     # whose statistic equals its own but for the last bits.
@@ -205,6 +207,6 @@ def max_rank_permutation_test(
     reached = F.count_if(F.expr("_replicate > 0")).over(Window.orderBy(F.desc("statistic")))
     return (
         contest.withColumn("p_family", (reached + 1) / (shuffles + 1))
-        .where("_replicate = 0 AND statistic IS NOT NULL")
+        .where("_replicate = 0")
         .select("_stratum.*", "statistic", "p_family")
     )

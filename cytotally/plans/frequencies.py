@@ -35,7 +35,7 @@ def save_frequencies(store: Store, strict: bool = False) -> DataFrame:
     """
     samples = store.read(SAMPLES)
     if strict:
-        quality.require_positive_totals(samples)
+        quality.check_totals(samples).enforce()
     # Sorting before the unpivot shuffles a fifth of the rows. The counts in the sort key let the
     # rows of one very frequent id spread over several tasks.
     tubes = samples.select("sample", *POPULATIONS).orderBy("sample", *POPULATIONS)

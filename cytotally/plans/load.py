@@ -68,7 +68,7 @@ def load_delivery(store: Store, csv_path: str, strict: bool = False, multi_line:
     with cached(read_csv(spark, csv_path, DELIVERY, multi_line=multi_line)) as delivery:
         if strict:
             found = quality.all_violations(split(delivery, SUBJECTS), split(delivery, SAMPLES), {})
-            quality.require_none(found, "The delivery breaks constraints")
+            quality.Check("The delivery breaks constraints", found).enforce()
         subjects, samples = concurrently(
             spark, *[partial(store.replace, table, split(delivery, table)) for table in TABLES]
         )
@@ -122,7 +122,7 @@ def validated_load(store: Store, delivery: DataFrame, strict: bool = False) -> D
         for table, rows in graded.items()
     )
     if strict:
-        quality.require_none(statuses.where("status <> 'loaded'"), "The delivery breaks constraints")
+        quality.Check("The delivery breaks constraints", statuses.where("status <> 'loaded'")).enforce()
     concurrently(
         spark,
         *[

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +44,19 @@ class ValidationError(ValueError):
     """A strict job found bad rows, and wrote nothing."""
 
 
-def require_none(offenders: DataFrame, problem: str) -> None:
-    """The verdict of a check: return if it found nothing, else raise with a few examples."""
-    if examples := offenders.take(3):
-        raise ValidationError(f"{problem}, for example: {[row.asDict() for row in examples]}")
+@dataclass(frozen=True)
+class Check:
+    """The outcome of a check: the offending rows, and a verdict for use before writing."""
+
+    problem: str
+    violations: DataFrame
+
+    def passed(self) -> bool:
+        return self.violations.isEmpty()
+
+    def enforce(self) -> None:
+        if examples := self.violations.take(3):
+            raise ValidationError(f"{self.problem}, for example: {[row.asDict() for row in examples]}")
 
 
 def rules_of(table: Dataset, *kinds: str) -> list[Rule]:
@@ -71,7 +81,8 @@ def foreign_key_violations(
     subjects: DataFrame, samples: DataFrame, lookups: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Samples of unknown subjects, and values that the given lookups, by column, do not list."""
-    found = [constraints.foreign_key_violations(samples, SAMPLES, "subject", subjects.select("subject"))]
+    known = subjects.select("subject").distinct()
+    found = [constraints.foreign_key_violations(samples, SAMPLES, "subject", known)]
     for column, names in lookups.items():
         table, rows = (SUBJECTS, subjects) if column in SUBJECTS.columns else (SAMPLES, samples)
         found.append(constraints.foreign_key_violations(rows, table, column, names))
@@ -92,15 +103,11 @@ def all_violations(
     )
 
 
-def total_violations(samples: DataFrame) -> DataFrame:
-    """The samples whose total is not above 0, and which therefore have no frequencies."""
+def check_totals(samples: DataFrame) -> Check:
+    """Every sample needs a total above 0 to have frequencies."""
     rule = Rule("positive_total", "total_count", "total_count > 0")
-    return constraints.row_violations(CELLS.with_total(samples), SAMPLES, [rule], "bigint")
-
-
-def require_positive_totals(samples: DataFrame) -> None:
-    """Pass or fail the samples on `total_violations`, for use before anything is written."""
-    require_none(total_violations(samples), "Some samples have a total of 0 or less")
+    violations = constraints.row_violations(CELLS.with_total(samples), SAMPLES, [rule], "bigint")
+    return Check("Some samples have a total of 0 or less", violations)
 
 
 def project_quality(delivery: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:

@@ -119,8 +119,8 @@ BAD_RESPONSES_SQL = _offences_sql(
 
 
 def check_positive_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Samples whose total is not above 0. `quality.require_positive_totals` gives the verdict."""
-    return quality.total_violations(read_table(spark, data_dir, SAMPLES)).drop("constraint")
+    """Samples whose total is not above 0. `quality.check_totals` also gives a pass or fail verdict."""
+    return quality.check_totals(read_table(spark, data_dir, SAMPLES)).violations.drop("constraint")
 
 
 FAILED_TOTALS_SQL = _offences_sql(SAMPLES, "total_count", f"{TOTAL} <= 0", TOTAL)

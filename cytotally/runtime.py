@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_THIS_PROCESS = uuid.uuid4()
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session with the recommended settings. Without a master, spark-submit decides."""
@@ -56,9 +57,9 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch:
     """A new folder inside the shared folder. Closing it removes that folder and nothing else."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, identity: uuid.UUID | None = None):
         self.spark = spark
-        self._root = f"{shared_folder(spark)}/cytotally-{uuid.uuid4().hex}"
+        self._root = f"{shared_folder(spark)}/cytotally-{(identity or uuid.uuid4()).hex}"
 
     def new_path(self) -> str:
         return f"{self._root}/{uuid.uuid4().hex}"
@@ -73,10 +74,9 @@ class Scratch:
         files.remove(self.spark, self._root)
 
 
-@cache
 def session_scratch(spark: SparkSession) -> Scratch:
     """The scratch folder behind lazy results. Close it once they have all been read."""
-    return Scratch(spark)
+    return Scratch(spark, _THIS_PROCESS)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ class Store:
     """The datasets under `root`.
 
     `adopted` maps dataset names to existing files that serve, in place and read-only, as their
-    first version. A dataset that has grown to `max_writes` folders is rewritten into one.
+    first version. Reading has to merge upserts, so an upsert first rewrites a dataset that has
+    grown to `max_writes` folders into one.
 
     A write may carry a label in `once`. It is skipped if a finished write of that dataset has
     the same label, which makes a replayed streaming batch harmless.

@@ -69,8 +69,12 @@ def read_feed(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
 
 
 def read_deliveries(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
-    """Flat CSV files arriving in a folder. All must have the header of those already there."""
-    schema = csv_files.bind_header(spark, folder, DELIVERY)
+    """Flat CSV files arriving in a folder.
+
+    All must have the header of the files already there or, if there are none, the declared one.
+    """
+    waiting = files.glob(spark, f"{folder}/[^._]*")
+    schema = csv_files.bind_header(spark, folder, DELIVERY) if waiting else DELIVERY.schema
     reader = spark.readStream.schema(schema).options(**csv_files.READ_OPTIONS, **pace.source_options())
     return reader.csv(folder).select(DELIVERY.columns)
 

@@ -87,6 +87,8 @@ def test_validated_load_quarantines_whole_rows(spark, store):
 def test_failing_totals_stop_a_strict_run_and_are_otherwise_set_aside(spark, store):
     good = [sample(f"sample{at}", counts=(10, None, 30, 0, 10)) for at in range(30, 0, -1)]
     store.replace(SAMPLES, frame(spark, SAMPLES, [*good, sample("empty", counts=[0] * 5)]))
+    assert quality.check_totals(frame(spark, SAMPLES, good)).passed()
+    assert not quality.check_totals(store.read(SAMPLES)).passed()
     with pytest.raises(quality.ValidationError, match="empty"):
         frequencies.save_frequencies(store, strict=True)
     assert not store.paths(frequencies.FREQUENCIES) and not store.paths(frequencies.FAILED_TOTALS)

@@ -92,8 +92,10 @@ def test_permutation_test_matches_many_more_shuffles(spark, odd_dir):
 
 def test_permutation_test_in_several_blocks_matches_full_enumeration(spark):
     units = pd.DataFrame({"subject": [0, *range(9)], "response": ["no"] * 4 + ["yes"] * 6})
+    # Only responders come on day 21, so that day is no test and must not enter any shuffle's maximum.
+    attending = {0: range(9), 7: (1, 2, 3, 5, 6, 7), 21: range(3, 9)}
     values = pd.DataFrame(
-        [(s, day, float(s + day * (s % 2)), float(s % 3)) for s in range(9) for day in (0, 7) if s % 4 or not day],
+        [(s, day, float(s + day * (s % 2)), float(s % 3)) for day, own in attending.items() for s in own],
         columns=["subject", DAY, "x", "y"],
     )
     frames = map(spark.createDataFrame, (units, values))
