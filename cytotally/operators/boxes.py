@@ -1,80 +1,85 @@
 """The exact numbers of box plots, without sorting a box's values.
 
-A histogram tells which few slices hold the quartiles, and only those are sorted. The rows are
-scanned three times, so checkpoint or cache them if they are costly.
+A histogram tells which few slices can hold a quartile or a whisker's end, and only their distinct
+values are sorted. The rows are scanned more than once, so checkpoint them if they are costly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Measure
-from cytotally.operators.ordered import SLICE, magnitude_slice
+from cytotally.operators.ordered import SLICE, magnitude_slice, whole
 from cytotally.runtime import measured
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Tukey's fences: 1.5 interquartile ranges beyond the box.
-_LOWER_FENCE = "q1 - 1.5D * (q3 - q1)"
-_UPPER_FENCE = "q3 + 1.5D * (q3 - q1)"
+# Where each quartile stands among n sorted values: definition 5 of Hyndman and Fan (1996), which
+# box plots use and Spark's `percentile` does not.
+_POSITIONS = {name: f"least(greatest(n * {share}D + 0.5D, 1), n)" for name, share in QUARTILES.items()}
 
 
-def quartiles(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
-    """`n`, `q1`, `median` and `q3` per box.
+def _fences(q1: str = "q1", q3: str = "q3") -> tuple[str, str]:
+    """Tukey's fences, 1.5 interquartile ranges below and above the box."""
+    return f"{q1} - 1.5D * ({q3} - {q1})", f"{q3} + 1.5D * ({q3} - {q1})"
 
-    The quartile for p is interpolated at position ``n * p + 0.5`` of the sorted values. That is
-    definition 5 of Hyndman and Fan (1996), which box plots use and Spark's `percentile` does not.
-    """
-    positions = {name: f"least(greatest(n * {p}D + 0.5D, 1), n)" for name, p in QUARTILES.items()}
-    values = measure.present(rows, *keys).withColumn(SLICE, magnitude_slice("_value"))
-    slice_keys = [SLICE, *keys]
 
-    box = Window.partitionBy(*keys).orderBy(SLICE)
-    whole = box.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = values.groupBy(*slice_keys).agg(F.expr("sum(_weight) AS _held"))
-    holds_quartile = " OR ".join(
-        f"({at} > _end - _held AND {at} < _end + 1)" for at in positions.values()
-    )
-    wanted = (
-        histogram.withColumns({"_end": F.sum("_held").over(box), "n": F.sum("_held").over(whole)})
-        .where(holds_quartile)
-        .select(*slice_keys, "n", F.expr("_end - _held AS _before"))
-    )
+def _with_quartile_bounds(runs: DataFrame, box: WindowSpec, least: str, greatest: str) -> DataFrame:
+    """Add ``<quartile>_low`` and ``_high`` to runs of values that end at position `_through`."""
+    bounds = {}
+    for name, position in _POSITIONS.items():
+        bounds[f"{name}_low"] = f"min(if(_through >= floor({position}), {least}, NULL))"
+        bounds[f"{name}_high"] = f"min(if(_through >= ceil({position}), {greatest}, NULL))"
+    return runs.withColumns({name: F.expr(bound).over(whole(box)) for name, bound in bounds.items()})
 
-    inside = Window.partitionBy(*slice_keys).orderBy("_value")
-    levels = (
-        skew_join(values, measured(wanted), slice_keys, null_safe=True)
-        .groupBy(*slice_keys, "n", "_before", "_value")
-        .agg(F.expr("sum(_weight) AS _tied"))
-        .withColumn("_through", F.col("_before") + F.sum("_tied").over(inside))
-    )
 
-    def interpolated(at: str) -> str:
-        low, high = (f"min(if(_through >= {end}({at}), _value, NULL))" for end in ("floor", "ceil"))
-        return f"{low} + ({at} - floor({at})) * ({high} - {low})"
+def _telling_slices(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The slices in or beside the possible range of a quartile or fence.
 
-    return levels.groupBy(*keys, "n").agg(
-        *[F.expr(f"{interpolated(at)} AS {name}") for name, at in positions.items()]
+    Each has its box's size `n`, and the weight `_skipped` in the other slices before it.
+    """
+    box = Window.partitionBy(*keys).orderBy(SLICE)
+    histogram = values.groupBy(SLICE, *keys).agg(
+        F.expr("sum(_weight) AS _held"), F.expr("min(_value) AS _min"), F.expr("max(_value) AS _max")
     )
-
-
-def _with_quartiles(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
-    boxes = measured(quartiles(rows, keys, measure))
-    return skew_join(measure.present(rows, "*"), boxes, keys, null_safe=True)
+    placed = histogram.withColumns(
+        {
+            "n": F.sum("_held").over(whole(box)),
+            "_through": F.sum("_held").over(box),
+            "_previous": F.lag("_max").over(box),
+            "_next": F.lead("_min").over(box),
+        }
+    )
+    outer, inner = _fences("q1_low", "q3_high"), _fences("q1_high", "q3_low")
+    ranges = [(outer[0], inner[0]), (inner[1], outer[1]), *[(f"{q}_low", f"{q}_high") for q in QUARTILES]]
+    near = " OR ".join(f"(_next <= {low} OR _previous >= {high}) IS NOT TRUE" for low, high in ranges)
+    skipped = (F.col("_through") - F.sum("_held").over(box)).alias("_skipped")
+    return _with_quartile_bounds(placed, box, "_min", "_max").where(near).select(SLICE, *keys, "n", skipped)
 
 
 def box_summary(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
-    """Quartiles and whiskers per box. A whisker ends at the furthest value within its fence."""
+    """`n`, the quartiles and the whiskers per box. A whisker ends at the furthest value within its fence."""
+    values = measure.present(rows, *keys).withColumn(SLICE, magnitude_slice("_value"))
+    box = Window.partitionBy(*keys).orderBy("_value")
+    levels = (
+        skew_join(values, measured(_telling_slices(values, keys)), [SLICE, *keys], null_safe=True)
+        .groupBy(*keys, "n", "_skipped", "_value")
+        .agg(F.expr("sum(_weight) AS _tied"))
+        .withColumn("_through", F.col("_skipped") + F.sum("_tied").over(box))
+    )
+    quartiles = [f"{q}_low + ({at} - floor({at})) * ({q}_high - {q}_low) AS {q}" for q, at in _POSITIONS.items()]
+    lower, upper = _fences()
     return (
-        _with_quartiles(rows, keys, measure)
+        _with_quartile_bounds(levels, box, "_value", "_value")
+        .selectExpr("*", *quartiles)
         .groupBy(*keys, "n", *QUARTILES)
         .agg(
-            F.expr(f"least(q1, min(if(_value >= {_LOWER_FENCE}, _value, NULL))) AS lower_whisker"),
-            F.expr(f"greatest(q3, max(if(_value <= {_UPPER_FENCE}, _value, NULL))) AS upper_whisker"),
+            F.expr(f"least(q1, min(if(_value >= {lower}, _value, NULL))) AS lower_whisker"),
+            F.expr(f"greatest(q3, max(if(_value <= {upper}, _value, NULL))) AS upper_whisker"),
         )
         .select(*keys, "n", "lower_whisker", *QUARTILES, "upper_whisker")
     )
@@ -82,5 +87,7 @@ def box_summary(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataF
 
 def box_outliers(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
     """The rows whose value lies strictly beyond a fence of their box."""
-    beyond = f"_value < {_LOWER_FENCE} OR _value > {_UPPER_FENCE}"
-    return _with_quartiles(rows, keys, measure).where(beyond).select(rows.columns)
+    hinges = measured(box_summary(rows, keys, measure).select(*keys, "q1", "q3"))
+    lower, upper = _fences()
+    fenced = skew_join(measure.present(rows, "*"), hinges, keys, null_safe=True)
+    return fenced.where(f"_value < {lower} OR _value > {upper}").select(rows.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytotally.operators.joins import skew_join
-from cytotally.operators.ordered import SLICE, magnitude_slice, running
+from cytotally.operators.ordered import SLICE, earlier, magnitude_slice, running, whole
 from cytotally.runtime import checkpoint
 
 
@@ -23,11 +23,9 @@ def benjamini_hochberg(tests: DataFrame, family: Sequence[str] = ()) -> DataFram
     `benjamini_hochberg_sliced`.
     """
     falling = Window.partitionBy(*family).orderBy(F.desc_nulls_first("p_value"))
-    first, here, last = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
-    so_far = falling.rowsBetween(first, here)
-    size = F.count("p_value").over(falling.rowsBetween(first, last))
-    rank = size + 1 - F.count("p_value").over(so_far)
-    scaled = tests.withColumn("p_adj", F.col("p_value") * (size / rank))
+    size = F.count("p_value").over(whole(falling))
+    rank = size - F.count("p_value").over(earlier(falling))
+    scaled = tests.withColumn("p_adj", F.col("p_value") * F.try_divide(size, rank))
     return scaled.withColumn("p_adj", F.min("p_adj").over(falling))
 
 

@@ -41,6 +41,12 @@ def with_flag(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) ->
     return skew_join(rows, marks, on, "left").withColumn(flag, F.isnotnull(flag))
 
 
+def for_every(summary: DataFrame, column: str, values: Sequence) -> DataFrame:
+    """One row of a summary for each of `values` in `column`; nulls where the summary has none."""
+    wanted = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
+    return wanted.join(summary, column, "left")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

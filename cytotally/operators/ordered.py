@@ -18,6 +18,18 @@ from cytotally.runtime import checkpoint
 SLICE = "_slice"
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def magnitude_slice(value: str, resolution: int = 1024) -> Column:
     """Slices for *distinct* numbers, found without looking at the data.
 
@@ -52,9 +64,8 @@ def running(
     came before it, so the rows are shuffled once and joined to nothing.
     """
     aggregate = getattr(F, how)
-    first, here, last = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
     across = Window.partitionBy(*keys).orderBy(SLICE)
-    inside = Window.partitionBy(SLICE, *keys).orderBy(F.desc("_opening"), *order).rowsBetween(first, here)
+    inside = so_far(Window.partitionBy(SLICE, *keys).orderBy(F.desc("_opening"), *order))
 
     valued = rows.withColumns(dict(values))
     summaries = valued.groupBy(SLICE, *keys).agg(*[aggregate(name).alias(name) for name in values])
@@ -62,8 +73,8 @@ def running(
         SLICE,
         *keys,
         F.expr("true AS _opening"),
-        *[aggregate(name).over(across.rowsBetween(first, -1)).alias(name) for name in values],
-        *[aggregate(name).over(across.rowsBetween(first, last)).alias(f"{name}_total") for name in values],
+        *[aggregate(name).over(earlier(across)).alias(name) for name in values],
+        *[aggregate(name).over(whole(across)).alias(f"{name}_total") for name in values],
     )
     results = {name: aggregate(name).over(inside) for name in values}
     results |= {f"{name}_total": F.first(f"{name}_total").over(inside) for name in values}
@@ -89,7 +100,7 @@ def nearby(
     group, together with the neighbours that they need: at most ``4 * reach`` rows per slice.
     """
     inside = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    size = F.count("*").over(inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    size = F.count("*").over(whole(inside))
     number = F.row_number().over(inside)
     placed = rows.withColumn("_depth", F.least(number, size - number + 1))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from cytotally.functions.text import folded
-from cytotally.operators.joins import skew_join
+from cytotally.operators.joins import for_every, skew_join
 
 
 def _cells(rows: DataFrame, columns: Sequence[str], *ids: str) -> DataFrame:
@@ -25,10 +25,8 @@ def _cells(rows: DataFrame, columns: Sequence[str], *ids: str) -> DataFrame:
 
 def _for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Name the rows of a summary by `_at`. Columns without a row get one, with counts of 0."""
-    names = summary.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(list(columns))).alias("_at", "column_name")
-    )
-    return names.join(summary, "_at", "left").drop("_at").fillna(0)
+    named = summary.withColumn("column_name", F.get(F.lit(list(columns)), "_at")).drop("_at")
+    return for_every(named, "column_name", columns).fillna(0)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cytotally.functions import tails
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Arms, Measure
-from cytotally.operators.ordered import SLICE, magnitude_slice, running
+from cytotally.operators.ordered import SLICE, earlier, magnitude_slice, running
 from cytotally.runtime import checkpoint
 
 # Mann-Whitney's test is exact if an arm has at most this many values and nothing ties.
@@ -26,24 +26,34 @@ _U_MEAN = "(double(n1) * n2 / 2)"
 _U_VARIANCE = "(double(n1) * n2 / 12 * (n1 + n2 + 1 - ties / (n1 + n2) / (n1 + n2 - 1)))"
 
 
-def with_ranks(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
-    """Add `n`, the weight of the row's group, and `centred_rank`: its average rank less the mean.
+def _ranked_levels(rows: DataFrame, keys: Sequence[str], measure: Measure, *apart: str) -> DataFrame:
+    """Each group's distinct `_value`s, with their `_count`, `centred_rank` and the group's `n`.
 
-    A row of weight 0 is placed among the others without moving them. Rows without a value are
-    dropped. The input is read twice, so checkpoint it if it is costly.
+    A value gets one row for each combination of the columns `apart`, and these share its rank.
     """
     levels = (
-        measure.present(rows, *keys)
-        .groupBy(*keys, "_value")
-        .agg(F.expr("sum(_weight) AS _tied"))
+        measure.present(rows, *keys, *apart)
+        .groupBy(*keys, *apart, "_value")
+        .agg(F.expr("sum(_weight) AS _count"))
         .withColumn(SLICE, magnitude_slice("_value"))
     )
-    ranks = running(levels, keys, ["_value"], "sum", {"_through": F.col("_tied")}).select(
-        *keys,
-        "_value",
-        F.expr("_through_total AS n"),
-        F.expr("_through - (_tied + _through_total) / 2 AS centred_rank"),
+    through, tied = F.col("_through"), F.col("_count")
+    if apart:
+        peers = Window.partitionBy(SLICE, *keys, "_value")
+        through, tied = F.max(through).over(peers), F.sum(tied).over(peers)
+    size = F.col("_through_total")
+    return running(levels, keys, ["_value"], "sum", {"_through": F.col("_count")}).select(
+        *keys, *apart, "_value", "_count", size.alias("n"), (through - (tied + size) / 2).alias("centred_rank")
     )
+
+
+def with_ranks(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
+    """Add `n`, the weight of the row's group, and `centred_rank`: its average rank less the mean.
+
+    A row of weight 0 is placed among the others without moving them. Rows without a value are
+    dropped. The input is read twice, so checkpoint it if it is costly.
+    """
+    ranks = _ranked_levels(rows, keys, measure).drop("_count")
     valued = measure.present(rows, "*")
     return skew_join(valued, ranks, [*keys, "_value"], null_safe=True).drop("_value", "_weight")
 
@@ -69,9 +79,8 @@ def _u_statistics(rows: DataFrame, keys: Sequence[str], measure: Measure, arms:
     )
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("n1", "n2", "ties", "levels")]
     for group, order in (([SLICE, *keys], "_level"), (list(keys), SLICE)):
-        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         runs = (
-            runs.withColumn("_below", F.sum("n2").over(earlier))
+            runs.withColumn("_below", F.sum("n2").over(earlier(Window.partitionBy(*group).orderBy(order))))
             .groupBy(*group)
             .agg(*sums, F.expr("sum(u + double(n1) * coalesce(_below, 0)) AS u"))
         )
@@ -155,9 +164,7 @@ def kruskal_wallis(rows: DataFrame, keys: Sequence[str], group: str, measure: Me
     H is the share of the ranks' variance that lies between groups, times n - 1, which includes
     the tie correction. It is null with fewer than two groups or if all values tie.
     """
-    counted = measure.present(rows, *keys, group).groupBy(*keys, group, F.expr("_value AS _level"))
-    levels = checkpoint(counted.agg(F.expr("sum(_weight) AS _count")))
-    groups = with_ranks(levels, keys, Measure("_level", "_count")).groupBy(*keys, group).agg(
+    groups = _ranked_levels(rows, keys, measure, group).groupBy(*keys, group).agg(
         F.expr("sum(_count) AS n"),
         F.expr("pow(sum(_count * centred_rank), 2) / sum(_count) AS _between"),
         F.expr("sum(_count * centred_rank * centred_rank) AS _all"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.operators.composition import Composition
-from cytotally.operators.counting import matching
+from cytotally.operators.counting import matching, recurring
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Arms, Measure
 from cytotally.schemas import BASELINE_DAY, DAY, POPULATIONS
@@ -22,6 +22,7 @@ CELLS = Composition(POPULATIONS)
 RESPONSES = Arms("response", "no", "yes")
 IS_ASSESSED = "response IN ('no', 'yes')"
 PERCENTAGE = Measure("percentage", "weight")
+CONTROL = "healthy"
 
 # Responders are compared within each population and day. Days are never pooled.
 STRATUM = ("population", DAY)
@@ -48,6 +49,12 @@ class Cohort:
         return matching(samples, sample_type=self.sample_type, **on_day)
 
 
+def unambiguous(subjects: DataFrame) -> DataFrame:
+    """The subjects that have exactly one stored row, so that their attributes are not in doubt."""
+    named = subjects.dropna(subset="subject")
+    return skew_join(named, recurring(named, ["subject"]), ["subject"], "left_anti")
+
+
 def with_attributes(rows: DataFrame, subjects: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Join rows to their subject's `attributes`. `weight` counts the subjects rows that agree."""
     variants = subjects.groupBy("subject", *attributes).agg(F.expr("count(*) AS weight"))
@@ -76,6 +83,6 @@ def visit_profiles(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     return CELLS.wide(CELLS.pooled(samples.dropna(subset=list(keys)), keys)).drop("total_count")
 
 
-def baseline_profiles(samples: DataFrame, cohort: Cohort) -> DataFrame:
-    """Each subject's pooled percentages at baseline, in the cohort's sample type."""
-    return visit_profiles(cohort.samples(samples, BASELINE_DAY), ["subject"])
+def baseline_profiles(samples: DataFrame, sample_type: str) -> DataFrame:
+    """Each subject's pooled percentages at baseline, in one sample type."""
+    return visit_profiles(matching(samples, sample_type=sample_type, **{DAY: BASELINE_DAY}), ["subject"])

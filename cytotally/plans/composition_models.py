@@ -31,7 +31,7 @@ def immune_profiles(
     store: Store, clusters: int = 4, sample_type: str = Cohort.sample_type, seed: int = 0
 ) -> DataFrame:
     """Cluster the subjects by their baseline percentages, and save the `MEAN_PROFILES`."""
-    profiles = checkpoint(baseline_profiles(store.read(SAMPLES), Cohort(sample_type=sample_type)))
+    profiles = checkpoint(baseline_profiles(store.read(SAMPLES), sample_type))
     clustering = fit_kmeans(profiles, "subject", POPULATIONS, clusters, seed)
     columns = [range(len(clustering.sizes)), clustering.sizes.astype(int), *clustering.means.T]
     means = store.spark.createDataFrame(pa.table(columns, MEAN_PROFILES.columns), MEAN_PROFILES.schema)

@@ -11,7 +11,7 @@ from cytotally.operators import approximate, components, moments
 from cytotally.operators.counting import recurring
 from cytotally.operators.joins import skew_join, union_all
 from cytotally.operators.measure import Measure
-from cytotally.plans.cohort import COHORT_COLUMNS, IS_ASSESSED, RESPONSES, Cohort, with_attributes
+from cytotally.plans.cohort import COHORT_COLUMNS, IS_ASSESSED, RESPONSES, Cohort, unambiguous, with_attributes
 from cytotally.runtime import concurrently, measured
 from cytotally.schemas import BASELINE_DAY, DAY, SCHEDULED_DAYS
 
@@ -140,6 +140,22 @@ def baseline_balance(samples: DataFrame, subjects: DataFrame, cohort: Cohort = C
     return moments.standardized_difference(values, ["project", "variable"], Measure("value"), RESPONSES)
 
 
+def response_rates(subjects: DataFrame, z: float = 1.96) -> DataFrame:
+    """Per condition and treatment, the share of assessed subjects who respond, with Wilson's interval."""
+    arms = unambiguous(subjects).where(IS_ASSESSED).groupBy("condition", "treatment").agg(
+        F.expr("count(*) AS n_assessed"), F.expr("count_if(response = 'yes') AS n_responders")
+    )
+    n, responders = F.col("n_assessed"), F.col("n_responders")
+    centre, margin = responders + z * z / 2, z * F.sqrt(responders * (1 - responders / n) + z * z / 4)
+    return arms.withColumns(
+        {
+            "rate": responders / n,
+            "ci_low": (centre - margin) / (n + z * z),
+            "ci_high": (centre + margin) / (n + z * z),
+        }
+    )
+
+
 def linked_subjects(samples: DataFrame) -> DataFrame:
     """Groups of subjects tied together, directly or in chains, by sample ids filed under several."""
     edges = components.shared_value_edges(samples, "subject", "sample")

@@ -62,19 +62,20 @@ def load_delivery(store: Store, csv_path: str, strict: bool = False, multi_line:
     """Replace subjects and samples with a CSV delivery, and extend the lookups.
 
     Rows that break a constraint are loaded too and listed in `VIOLATIONS`. If `strict`, they stop
-    the job before anything is written. New names are no violation, since the lookups take them.
+    the job before anything is written. Foreign keys need no check: every sample brings its own
+    subject, and the lookups take all new names.
     """
     spark = store.spark
     with cached(read_csv(spark, csv_path, DELIVERY, multi_line=multi_line)) as delivery:
         if strict:
-            found = quality.all_violations(split(delivery, SUBJECTS), split(delivery, SAMPLES), {})
+            found = quality.table_violations(split(delivery, SUBJECTS), split(delivery, SAMPLES))
             quality.Check("The delivery breaks constraints", found).enforce()
         subjects, samples = concurrently(
             spark, *[partial(store.replace, table, split(delivery, table)) for table in TABLES]
         )
     concurrently(
         spark,
-        lambda: store.replace(VIOLATIONS, quality.all_violations(subjects, samples, {})),
+        lambda: store.replace(VIOLATIONS, quality.table_violations(subjects, samples)),
         *[
             partial(extend_lookup, store, column, subjects if column in SUBJECTS.columns else samples)
             for column in LOOKUPS

@@ -12,7 +12,7 @@ from cytotally.operators.counting import recurring
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Measure
 from cytotally.operators.temporal import trailing_moments
-from cytotally.plans.cohort import CELLS, RESPONSES, STRATUM, Cohort, visit_profiles, with_attributes
+from cytotally.plans.cohort import CELLS, CONTROL, RESPONSES, STRATUM, Cohort, visit_profiles, with_attributes
 from cytotally.runtime import checkpoint, measured
 from cytotally.schemas import BASELINE_DAY, DAY, IS_RESULT, POPULATIONS
 
@@ -62,7 +62,7 @@ def shifts_within_arms(samples: DataFrame, subjects: DataFrame, cohort: Cohort =
     return ranks.signed_rank(_arm_changes(samples, subjects, cohort), [*STRATUM, "response"], _CHANGE)
 
 
-def healthy_percentiles(samples: DataFrame, subjects: DataFrame, control: str = "healthy") -> DataFrame:
+def healthy_percentiles(samples: DataFrame, subjects: DataFrame, control: str = CONTROL) -> DataFrame:
     """Where each patient's baseline percentages lie among those of the controls, per sample type."""
     roles = subjects.groupBy("subject").agg(
         F.bool_or(F.col("condition").eqNullSafe(control)).cast("int").alias("_control")

@@ -89,17 +89,18 @@ def foreign_key_violations(
     return union_all(found)
 
 
-def all_violations(
-    subjects: DataFrame, samples: DataFrame, lookups: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Every violation of a declared constraint, with its kind in `constraint`."""
+def table_violations(subjects: DataFrame, samples: DataFrame) -> DataFrame:
+    """What breaks a row rule or a primary key, with the kind of violation in `constraint`."""
     tables = {SUBJECTS: subjects, SAMPLES: samples}
-    return union_all(
-        [
-            *[constraints.row_violations(rows, table, RULES[table]) for table, rows in tables.items()],
-            key_violations(tables),
-            foreign_key_violations(subjects, samples, lookups),
-        ]
+    in_rows = [constraints.row_violations(rows, table, RULES[table]) for table, rows in tables.items()]
+    return union_all([*in_rows, key_violations(tables)])
+
+
+def constraint_summary(subjects: DataFrame, samples: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per violated constraint of any kind: its number of rows, and the least offending key."""
+    found = union_all([table_violations(subjects, samples), foreign_key_violations(subjects, samples, lookups)])
+    return found.groupBy("table_name", "constraint", "rule").agg(
+        F.expr("sum(n_rows) AS n_rows"), F.expr("min(key) AS first_key")
     )
 
 
@@ -170,3 +171,21 @@ def duplicate_measurements(samples: DataFrame) -> DataFrame:
         F.expr("min(sample) AS first_sample"),
     )
     return findings.where("n_samples > 1")
+
+
+def replicate_precision(samples: DataFrame) -> DataFrame:
+    """How closely tubes of the same visit agree, per sample type and population.
+
+    `repeatability_sd` is the pooled standard deviation of the percentages within visits that have
+    several complete tubes. Changes smaller than it are within the assay's own noise.
+    """
+    visit = ["subject", "sample_type", DAY]
+    visits = CELLS.wide(CELLS.complete(samples.dropna(subset=visit))).groupBy(visit).agg(
+        F.expr("count(*) AS tubes"), *[F.expr(f"var_samp({p}) AS {p}") for p in POPULATIONS]
+    )
+    variances = CELLS.unpivot(visits.where("tubes > 1"), ["sample_type", "tubes"], "variance")
+    return variances.groupBy("sample_type", "population").agg(
+        F.expr("count(*) AS n_visits"),
+        F.expr("sum(tubes) AS n_tubes"),
+        F.expr("sqrt(sum((tubes - 1) * variance) / sum(tubes - 1)) AS repeatability_sd"),
+    )

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.models import imputation
 from cytotally.models.logistic import Scaling, Scorer, fit_logistic
 from cytotally.models.mixed import fit_random_intercept
-from cytotally.operators import fdr, ranks
-from cytotally.operators.approximate import approximate_rank_effect
-from cytotally.operators.counting import recurring
+from cytotally.operators import ranks
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Measure
 from cytotally.plans.cohort import (
@@ -25,10 +20,11 @@ from cytotally.plans.cohort import (
     Cohort,
     arm_points,
     baseline_profiles,
+    unambiguous,
     with_attributes,
 )
 from cytotally.runtime import checkpoint, concurrently
-from cytotally.schemas import BASELINE_DAY, DAY, POPULATIONS, SAMPLES, SCHEDULED_DAYS, SUBJECTS, Dataset
+from cytotally.schemas import BASELINE_DAY, DAY, POPULATIONS, SAMPLES, SUBJECTS, Dataset
 from cytotally.sources.store import Store
 
 MODEL = Dataset("response_model", Scorer.SCHEMA)
@@ -39,15 +35,9 @@ BASELINE_FEATURES = ("age", "female", *POPULATIONS)
 INTERCEPT_PENALTY = 0.01
 
 
-def unambiguous(subjects: DataFrame) -> DataFrame:
-    """The subjects that have exactly one stored row, so that their attributes are not in doubt."""
-    named = subjects.dropna(subset="subject")
-    return skew_join(named, recurring(named, ["subject"]), ["subject"], "left_anti")
-
-
-def baseline_features(samples: DataFrame, patients: DataFrame, cohort: Cohort) -> DataFrame:
+def baseline_features(samples: DataFrame, patients: DataFrame, sample_type: str) -> DataFrame:
     """The patients that have a complete baseline sample, with `BASELINE_FEATURES`."""
-    return skew_join(patients, baseline_profiles(samples, cohort), ["subject"]).withColumns(
+    return skew_join(patients, baseline_profiles(samples, sample_type), ["subject"]).withColumns(
         {
             "age": F.expr("CASE WHEN age >= 0 THEN double(age) END"),
             "female": F.expr("CASE sex WHEN 'F' THEN 1D WHEN 'M' THEN 0D END"),
@@ -76,7 +66,7 @@ def adjusted_odds(samples: DataFrame, subjects: DataFrame, cohort: Cohort = Coho
 
 
 def _patients_to_score(samples: DataFrame, subjects: DataFrame, cohort: Cohort) -> DataFrame:
-    patients = baseline_features(samples, cohort.subjects(unambiguous(subjects)), cohort)
+    patients = baseline_features(samples, cohort.subjects(unambiguous(subjects)), cohort.sample_type)
     return patients.select("subject", "response", *BASELINE_FEATURES)
 
 
@@ -134,60 +124,3 @@ def response_trends(samples: DataFrame, subjects: DataFrame, cohort: Cohort = Co
     points = arm_points(samples.where(f"{DAY} >= {BASELINE_DAY}"), subjects, cohort).withColumns(terms)
     fits = fit_random_intercept(points, ["population"], "subject", list(terms), "percentage", "weight")
     return fits.withColumnRenamed("group_variance", "subject_variance")
-
-
-def completed_visits(
-    samples: DataFrame,
-    subjects: DataFrame,
-    cohort: Cohort = Cohort(),
-    days: Sequence[int] = SCHEDULED_DAYS,
-    imputations: int = 10,
-    seed: int = 0,
-) -> DataFrame:
-    """Percentages at all scheduled days, once per `imputation`, for assessed patients seen at any.
-
-    A visit's count is the mean over its tubes. A visit is `imputed` if it was missed or lacks a
-    usable count. Its shares are then drawn from the patient's other visits and their arm, on the
-    square-root scale, where zero and wild counts do little harm. Populations that were counted
-    keep their proportions to each other.
-    """
-    patients = cohort.assessed(unambiguous(subjects)).select("subject", "response")
-    tubes = CELLS.passing(cohort.samples(samples).where(F.col(DAY).isin(*days)))
-    counts, roots, visits = [], {}, []
-    for visit, day in enumerate(days):
-        total = " + ".join(f"{p}_{visit}" for p in POPULATIONS)
-        counts += [F.expr(f"avg(if({DAY} = {day} AND {p} >= 0, {p}, NULL)) AS {p}_{visit}") for p in POPULATIONS]
-        roots |= {f"{p}_root{visit}": F.expr(f"sqrt({p}_{visit} * 100 / ({total}))") for p in POPULATIONS}
-        fields = ", ".join(f"{p}_{visit} AS {p}, {p}_root{visit} * {p}_root{visit} AS {p}_drawn" for p in POPULATIONS)
-        visits.append(f"struct({day}L AS {DAY}, {total} IS NULL AS imputed, {fields})")
-
-    wide = checkpoint(skew_join(tubes, patients, ["subject"]).groupBy("subject", "response").agg(*counts))
-    drawn = imputation.impute(wide.withColumns(roots), ["subject"], "response", list(roots), imputations, seed)
-
-    ids = ["imputation", "subject", "response"]
-    all_drawn = " + ".join(f"{p}_drawn" for p in POPULATIONS)
-    drawn_for_counted = " + ".join(f"if({p} IS NULL, 0, {p}_drawn)" for p in POPULATIONS)
-    per_visit = CELLS.with_total(drawn.selectExpr(*ids, f"inline(array({', '.join(visits)}))")).selectExpr(
-        "*", f"{all_drawn} AS _drawn", f"({drawn_for_counted}) / ({all_drawn}) AS _counted_share"
-    )
-    percentage = "if({} IS NULL, {}_drawn * 100 / _drawn, {} * 100 / total_count * _counted_share)"
-    return CELLS.stack(per_visit, [*ids, DAY, "imputed"], percentage=percentage)
-
-
-def compare_with_imputation(
-    samples: DataFrame, subjects: DataFrame, cohort: Cohort = Cohort(), imputations: int = 10, seed: int = 0
-) -> DataFrame:
-    """The responder comparison on `completed_visits`, pooled by Rubin's rules.
-
-    `effect` is the chance that a non-responder's frequency exceeds a responder's; it is tested
-    against one half. `missing_information` is the share of its variance that the gaps cause.
-    """
-    completed = completed_visits(samples, subjects, cohort, imputations=imputations, seed=seed)
-    # Binning moves an effect by a small fraction of its standard error, and spares sorting every
-    # completed data set.
-    effects = approximate_rank_effect(completed, ["imputation", *STRATUM], Measure("percentage"), RESPONSES)
-    estimates = effects.selectExpr(
-        "*", "effect AS estimate", "(n_no + n_yes + 1) / (12D * n_no * n_yes) AS variance"
-    )
-    pooled = imputation.pool(estimates, [*STRATUM, "n_no", "n_yes"], null_value=0.5)
-    return fdr.benjamini_hochberg(pooled.withColumnRenamed("estimate", "effect"))

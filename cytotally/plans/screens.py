@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.operators import approximate, fdr, moments, ranks, resampling, shift
-from cytotally.operators.joins import skew_join
+from cytotally.operators.counting import matching
+from cytotally.operators.joins import for_every, skew_join
 from cytotally.operators.measure import Measure
 from cytotally.plans.cohort import (
     CELLS,
     COHORT_COLUMNS,
+    CONTROL,
     IS_ASSESSED,
     PERCENTAGE,
     RESPONSES,
@@ -89,19 +91,43 @@ def estimate_shifts(samples: DataFrame, subjects: DataFrame, cohort: Cohort = Co
     return shift.hodges_lehmann(arm_points(samples, subjects, cohort), STRATUM, PERCENTAGE, RESPONSES)
 
 
-def compare_conditions(
-    samples: DataFrame, subjects: DataFrame, conditions: DataFrame, sample_type: str = Cohort.sample_type
+def compare_groups(
+    samples: DataFrame, subjects: DataFrame, group: str, sample_type: str = Cohort.sample_type
 ) -> DataFrame:
-    """For each population, test whether baseline frequencies differ between the listed conditions."""
+    """For each population, test whether baseline frequencies differ between the subjects' `group`s."""
+    members = subjects.select("subject", group).dropna().distinct()
+    labelled = skew_join(baseline_profiles(samples, sample_type), members, ["subject"])
+    points = CELLS.unpivot(labelled, [group], "percentage")
+    tests = ranks.kruskal_wallis(points, ["population"], group, Measure("percentage"))
+    return for_every(tests, "population", POPULATIONS).fillna({"n": 0, "n_groups": 0})
+
+
+def compare_conditions(samples: DataFrame, subjects: DataFrame, conditions: DataFrame) -> DataFrame:
+    """`compare_groups` across the conditions that the lookup lists, healthy controls included."""
     listed = skew_join(subjects, conditions.toDF("condition"), ["condition"], "left_semi")
-    profiles = baseline_profiles(samples, Cohort(sample_type=sample_type))
-    labelled = skew_join(profiles, listed.select("subject", "condition").distinct(), ["subject"])
-    points = CELLS.unpivot(labelled, ["condition"], "percentage")
-    tests = ranks.kruskal_wallis(points, ["population"], "condition", Measure("percentage"))
-    populations = samples.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(POPULATIONS))).alias("population")
-    )
-    return populations.join(tests, "population", "left").fillna({"n": 0, "n_groups": 0})
+    return compare_groups(samples, listed, "condition")
+
+
+def project_effects(samples: DataFrame, subjects: DataFrame, control: str = CONTROL) -> DataFrame:
+    """`compare_groups` across projects, on the controls alone, who should look alike everywhere.
+
+    `rank_share` is the part of the ranks' variance that lies between projects, beyond chance.
+    """
+    tests = compare_groups(samples, matching(subjects, condition=control), "project")
+    return tests.withColumn("rank_share", F.expr("try_divide(h - n_groups + 1, n - n_groups)"))
+
+
+def compare_ratio(
+    samples: DataFrame,
+    subjects: DataFrame,
+    cohort: Cohort = Cohort(),
+    numerator: str = "cd4_t_cell",
+    denominator: str = "cd8_t_cell",
+) -> DataFrame:
+    """Test responders per day on the ratio of two counts, which no other population can move."""
+    tubes = arm_samples(samples, subjects, cohort).where(f"{numerator} >= 0 AND {denominator} > 0")
+    ratios = tubes.withColumn("ratio", F.try_divide(numerator, denominator))
+    return fdr.benjamini_hochberg(ranks.mann_whitney(ratios, [DAY], Measure("ratio", "weight"), RESPONSES))
 
 
 def correlate_populations(samples: DataFrame, subjects: DataFrame, cohort: Cohort = Cohort()) -> DataFrame:

@@ -11,13 +11,8 @@ from cytotally.operators.joins import union_all
 from cytotally.operators.measure import Arms, Measure
 from cytotally.operators.moments import standardized_difference
 from cytotally.operators.pairing import match_pairs
-from cytotally.plans.cohort import IS_ASSESSED, Cohort
-from cytotally.plans.response_models import (
-    BASELINE_FEATURES,
-    INTERCEPT_PENALTY,
-    baseline_features,
-    unambiguous,
-)
+from cytotally.plans.cohort import IS_ASSESSED, Cohort, unambiguous
+from cytotally.plans.response_models import BASELINE_FEATURES, INTERCEPT_PENALTY, baseline_features
 from cytotally.runtime import checkpoint, concurrently
 from cytotally.schemas import SAMPLES, SUBJECTS, Dataset
 from cytotally.sources.store import Store
@@ -42,7 +37,7 @@ def candidates(
         F.col("treatment").isin(treatments.first, treatments.second)
         & F.expr(f"{IS_ASSESSED} AND condition IS NOT NULL AND age >= 0")
     )
-    features = baseline_features(samples, patients, Cohort(sample_type=sample_type))
+    features = baseline_features(samples, patients, sample_type)
     return features.select("subject", "condition", "treatment", "response", *BASELINE_FEATURES)
 
 

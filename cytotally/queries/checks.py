@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.operators import profiling
 from cytotally.plans import quality
-from cytotally.queries.sql_parts import COUNTS, IS_COMPLETE, TOTAL, union
+from cytotally.queries.sql_parts import COUNTS, IS_COMPLETE, TOTAL, percentages, union
 from cytotally.queries.tables import read_lookups, read_table, samples_and_subjects
 from cytotally.schemas import DAY, DELIVERY, LOOKUPS, POPULATIONS, SAMPLES, SUBJECTS, Dataset
 
@@ -118,6 +118,28 @@ BAD_RESPONSES_SQL = _offences_sql(
 )
 
 
+def constraint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which declared constraints the stored tables break, and on how many rows."""
+    samples, subjects = samples_and_subjects(spark, data_dir)
+    return quality.constraint_summary(subjects, samples, read_lookups(spark, data_dir))
+
+
+CONSTRAINT_SUMMARY_SQL = union(
+    f"""SELECT table_name, '{constraint}' AS "constraint", rule, sum(n_rows)::BIGINT AS n_rows,
+               min(key) AS first_key
+        FROM ({violations}) GROUP BY ALL"""
+    for constraint, violations in {
+        "not_null": NULL_VALUES_SQL,
+        "primary_key": BAD_KEYS_SQL,
+        "foreign_key": UNMATCHED_VALUES_SQL,
+        "id_pattern": BAD_PREFIXES_SQL,
+        "non_negative": NEGATIVE_NUMBERS_SQL,
+        "allowed_values": BAD_SEX_CODES_SQL,
+        "conditional": BAD_RESPONSES_SQL,
+    }.items()
+)
+
+
 def check_positive_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples whose total is not above 0. `quality.check_totals` also gives a pass or fail verdict."""
     return quality.check_totals(read_table(spark, data_dir, SAMPLES)).violations.drop("constraint")
@@ -193,3 +215,19 @@ DUPLICATE_MEASUREMENTS_SQL = f"""
 SELECT {COUNTS}, count(DISTINCT sample) AS n_samples, count(DISTINCT subject) AS n_subjects,
        min(sample) AS first_sample
 FROM samples WHERE sample IS NOT NULL AND {IS_COMPLETE} GROUP BY ALL HAVING n_samples > 1"""
+
+
+def replicate_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assay's noise, from visits at which several tubes were measured."""
+    return quality.replicate_precision(read_table(spark, data_dir, SAMPLES))
+
+
+REPLICATE_PRECISION_SQL = f"""
+WITH replicates AS (
+    SELECT *, percentage - avg(percentage) OVER visit AS deviation
+    FROM ({percentages(f"FROM samples WHERE {IS_COMPLETE}")})
+    WHERE subject IS NOT NULL AND sample_type IS NOT NULL AND {DAY} IS NOT NULL
+    WINDOW visit AS (PARTITION BY subject, sample_type, {DAY}, population) QUALIFY count(*) OVER visit > 1)
+SELECT sample_type, population, count(DISTINCT (subject, {DAY})) AS n_visits, count(*) AS n_tubes,
+       sqrt(sum(deviation * deviation) / (n_tubes - n_visits)) AS repeatability_sd
+FROM replicates GROUP BY sample_type, population"""

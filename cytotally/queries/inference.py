@@ -9,6 +9,7 @@ from cytotally.queries.sql_parts import (
     IN_COHORT,
     IS_COMPLETE,
     JOINED,
+    TOTAL,
     adjusted,
     percentages,
     pooled,
@@ -73,22 +74,48 @@ def condition_kruskal_wallis(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.compare_conditions(*samples_and_subjects(spark, data_dir), conditions)
 
 
-_CONDITION_POINTS_SQL = f"""
+def _kruskal_wallis_sql(group: str, members: str) -> str:
+    points = f"""
 SELECT * FROM ({pooled(f"FROM samples WHERE sample_type = 'PBMC' AND {DAY} = 0", "subject")})
-JOIN (SELECT DISTINCT subject, condition FROM subjects WHERE condition IN (FROM condition_ref)) USING (subject)"""
-_H_STATISTICS_SQL = f"""
+JOIN (SELECT DISTINCT subject, {group} FROM subjects WHERE {members}) USING (subject)"""
+    statistics = f"""
 SELECT population, sum(size)::BIGINT AS n, count(*) AS n_groups,
        if(n_groups > 1, greatest(12 / (n * (n + 1)) * sum(ranks * ranks / size) - 3 * (n + 1), 0)
                         / nullif(1 - sum(ties) / (n ** 3 - n), 0), NULL) AS h, sqrt(h) AS z
 FROM (SELECT population, count(*) AS size, sum(rank) AS ranks, sum(tied * tied - 1) AS ties
-      FROM ({ranked(_CONDITION_POINTS_SQL, "population", "percentage")}) GROUP BY population, condition)
+      FROM ({ranked(points, "population", "percentage")}) GROUP BY population, {group})
 GROUP BY population"""
-CONDITION_TEST_SQL = f"""
+    return f"""
 SELECT population, coalesce(n, 0) AS n, coalesce(n_groups, 0) AS n_groups, h,
        (1 - n_groups % 2) * tail + coalesce(list_sum(list_transform(range(n_groups - 3, -1, -2),
-           lambda k: exp(-h / 2) * (h / 2) ** (k / 2) / gamma(k / 2 + 1))), 0) AS p_value
+           lambda k: exp(k / 2 * ln(greatest(h / 2, 1e-300)) - h / 2 - lgamma(k / 2 + 1)))), 0) AS p_value
 FROM (SELECT unnest({list(POPULATIONS)}) AS population)
-LEFT JOIN ({with_normal_tail(_H_STATISTICS_SQL)}) USING (population)"""
+LEFT JOIN ({with_normal_tail(statistics)}) USING (population)"""
+
+
+CONDITION_TEST_SQL = _kruskal_wallis_sql("condition", "condition IN (FROM condition_ref)")
+
+
+def project_batch_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether healthy controls look different from one project to the next."""
+    return screens.project_effects(*samples_and_subjects(spark, data_dir))
+
+
+PROJECT_EFFECTS_SQL = f"""
+SELECT *, (h - n_groups + 1) / nullif(n - n_groups, 0) AS rank_share
+FROM ({_kruskal_wallis_sql("project", "condition = 'healthy' AND project IS NOT NULL")})"""
+
+
+def cd4_cd8_ratio_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responders against non-responders per day, on the ratio of CD4 to CD8 T-cells."""
+    return screens.compare_ratio(*samples_and_subjects(spark, data_dir))
+
+
+_RATIOS_SQL = f"""
+SELECT *, cd4_t_cell / cd8_t_cell AS ratio FROM ({_ASSESSED_SQL})
+WHERE {IN_COHORT} AND {TOTAL} > 0 AND cd4_t_cell >= 0 AND cd8_t_cell > 0"""
+RATIO_COMPARISON_SQL = f"""
+SELECT {DAY}, n_no, n_yes, u, method, p_value, p_adj FROM ({adjusted(rank_tests(_RATIOS_SQL, DAY, "ratio"))})"""
 
 
 def responder_shift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

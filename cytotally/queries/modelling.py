@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.plans import composition_models, response_models, treatments
+from cytotally.plans import composition_models, missing_visits, response_models, treatments
 from cytotally.queries.tables import new_store, read_table, samples_and_subjects
 from cytotally.schemas import SAMPLES, SUBJECTS
 
@@ -26,7 +26,7 @@ def response_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_visit_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responder comparison pooled over ten imputations of missed visits and missing counts."""
-    return response_models.compare_with_imputation(*samples_and_subjects(spark, data_dir))
+    return missing_visits.compare_with_imputation(*samples_and_subjects(spark, data_dir))
 
 
 def propensity_matched_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

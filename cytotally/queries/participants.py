@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cytotally.plans import enrolment, registry
 from cytotally.queries.sql_parts import JOINED, union
 from cytotally.queries.tables import new_store, read_table, samples_and_subjects
-from cytotally.schemas import AMENDMENTS, DAY, DELIVERY, FEED, SAMPLES, SCHEDULED_DAYS
+from cytotally.schemas import AMENDMENTS, DAY, DELIVERY, FEED, SAMPLES, SCHEDULED_DAYS, SUBJECTS
 
 
 def head_counts_all_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,24 @@ FROM (SELECT *, if(response = 'no', x, NULL) AS a, if(response = 'yes', x, NULL)
 GROUP BY project, variable"""
 
 
+def response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response rate per condition and treatment, with a 95% interval."""
+    return enrolment.response_rates(read_table(spark, data_dir, SUBJECTS))
+
+
+RESPONSE_RATES_SQL = """
+WITH single AS (
+    FROM subjects WHERE subject IS NOT NULL QUALIFY count(*) OVER (PARTITION BY subject) = 1),
+rates AS (
+    SELECT condition, treatment, count(*) AS n_assessed, count(*) FILTER (response = 'yes') AS n_responders,
+           n_responders / n_assessed AS rate, 1.96 * 1.96 / n_assessed AS k,
+           sqrt(k * rate * (1 - rate) + k * k / 4) AS margin
+    FROM single WHERE response IN ('no', 'yes') GROUP BY condition, treatment)
+SELECT * EXCLUDE (k, margin), (rate + k / 2 - margin) / (1 + k) AS ci_low,
+       (rate + k / 2 + margin) / (1 + k) AS ci_high
+FROM rates"""
+
+
 def linked_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of subjects that share sample ids, directly or through chains."""
     return enrolment.linked_subjects(read_table(spark, data_dir, SAMPLES))

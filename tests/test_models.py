@@ -9,7 +9,7 @@ from cytotally.models import imputation
 from cytotally.models.kmeans import fit_kmeans
 from cytotally.models.logistic import fit_logistic
 from cytotally.models.mixed import fit_random_intercept
-from cytotally.plans import composition_models, response_models, treatments
+from cytotally.plans import composition_models, missing_visits, response_models, treatments
 from cytotally.queries import inference, modelling
 from cytotally.queries.tables import new_store, samples_and_subjects
 from cytotally.schemas import DAY, SAMPLES, SCHEDULED_DAYS, SUBJECTS
@@ -202,7 +202,7 @@ def test_pooling_follows_rubins_rules(spark):
 
 
 def test_completed_visits_have_no_gaps_even_on_faulty_tables(spark, odd_dir):
-    completed = response_models.completed_visits(*samples_and_subjects(spark, odd_dir), imputations=2).toPandas()
+    completed = missing_visits.completed_visits(*samples_and_subjects(spark, odd_dir), imputations=2).toPandas()
     visits = completed.groupby(["imputation", "subject", DAY]).percentage
     assert len(visits) == 2 * completed.subject.nunique() * len(SCHEDULED_DAYS)
     assert np.allclose(visits.sum(), 100) and (visits.count() == 5).all() and completed.percentage.min() >= 0
@@ -213,7 +213,7 @@ def test_completed_visits_have_no_gaps_even_on_faulty_tables(spark, odd_dir):
 def test_imputed_comparison_recovers_effects_after_many_visits_are_hidden(spark, trial_dir):
     samples, subjects = samples_and_subjects(spark, trial_dir)
     hidden = samples.where(f"{DAY} <> 14 OR pmod(hash(subject), 3) > 0")
-    pooled = response_models.compare_with_imputation(hidden, subjects).toPandas().set_index(["population", DAY])
+    pooled = missing_visits.compare_with_imputation(hidden, subjects).toPandas().set_index(["population", DAY])
     units = brute.patients(trial_dir).merge(brute.visits(trial_dir))
     assert len(pooled) == 15
     for (population, day), effect in pooled.effect.items():

@@ -62,6 +62,11 @@ STATEMENTS = {
     streams.stream_daily_intake: streams.DAILY_INTAKE_SQL,
     streams.stream_baseline_head_counts: streams.CURRENT_HEAD_COUNTS_SQL,
     streams.stream_responder_monitor: streams.CURRENT_COMPARISON_SQL,
+    checks.constraint_summary: checks.CONSTRAINT_SUMMARY_SQL,
+    checks.replicate_precision: checks.REPLICATE_PRECISION_SQL,
+    participants.response_rates: participants.RESPONSE_RATES_SQL,
+    inference.project_batch_effects: inference.PROJECT_EFFECTS_SQL,
+    inference.cd4_cd8_ratio_comparison: inference.RATIO_COMPARISON_SQL,
     steps.table_scan: steps.SAMPLE_COUNTS_SQL,
     steps.parquet_scan: steps.SAMPLE_VISITS_SQL,
     steps.table_replace: steps.DELIVERED_SAMPLES_SQL,
