@@ -1,4 +1,4 @@
-"""Run the trial analysis, a streaming job or a single query, or show saved results."""
+"""Run the trial analysis, update its tables, start a stream, run a query or show saved results."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.plans import dashboard, run
+from cytotally.plans import dashboard, frequencies, load, maintenance, run
 from cytotally.plans.cohort import Cohort
 from cytotally.plans.comparison import ALPHA
 from cytotally.queries import (
@@ -25,7 +25,8 @@ from cytotally.queries import (
     streams,
 )
 from cytotally.runtime import build_session, session_scratch
-from cytotally.schemas import BASELINE_DAY, POPULATION_LABELS, SUBJECTS
+from cytotally.schemas import AMENDMENTS, BASELINE_DAY, DELIVERY, FEED, POPULATION_LABELS, SUBJECTS
+from cytotally.sources import csv_files, csv_lines
 from cytotally.sources.store import Store
 from cytotally.streaming import monitors, tables
 from cytotally.streaming.runner import Pace
@@ -36,6 +37,15 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+UPDATES = {
+    "validated-load": (load.validated_load, DELIVERY),
+    "lookups": (load.extend_lookups, DELIVERY),
+    "append": (maintenance.append_samples, DELIVERY),
+    "reload": (maintenance.reload_samples, DELIVERY),
+    "frequencies": (frequencies.refresh_frequencies, DELIVERY),
+    "feed": (maintenance.merge_feed, FEED),
+    "amendments": (maintenance.merge_amendments, AMENDMENTS),
+}
 STREAMS = {
     "deliveries": tables.stream_deliveries,
     "frequencies": tables.stream_frequencies,
@@ -77,6 +87,24 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     return [dashboard.population_view(store, options.view, options.significant_only)]
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    store, (job, source) = Store(spark, options.store), UPDATES[options.job]
+    if source != DELIVERY:
+        rows = spark.read.schema(source.schema).parquet(options.source)
+    elif options.lenient:
+        rows = load.accept_lines(store, csv_lines.read_lines(spark, options.source))
+    else:
+        rows = csv_files.read_csv(spark, options.source, DELIVERY)
+    return [job(store, rows)]
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    store = Store(spark, options.store)
+    maintenance.export_flat(store)
+    print(*store.paths(maintenance.EXPORT))
+    return []
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     store, pace = Store(spark, options.store), Pace(max_files=options.max_files, interval=options.interval)
     if options.job in STREAMS:
@@ -119,6 +147,15 @@ def parser() -> argparse.ArgumentParser:
     command.add_argument("--significant-only", action="store_true")
     command.set_defaults(handle=_show)
 
+    command = commands.add_parser("update", parents=[stored], help="change the stored tables")
+    command.add_argument("job", choices=UPDATES)
+    command.add_argument("--source", required=True, help="a CSV delivery; Parquet for feed and amendments")
+    command.add_argument("--lenient", action="store_true", help="allow mixed headers, set bad lines aside")
+    command.set_defaults(handle=_update)
+
+    command = commands.add_parser("export", parents=[stored], help="write the tables as a flat CSV")
+    command.set_defaults(handle=_export)
+
     command = commands.add_parser("stream", parents=[stored, cohort], help="start or resume a stream")
     command.add_argument("job", choices=[*STREAMS, *COHORT_STREAMS])
     command.add_argument("--source", required=True, help="the folder in which files arrive")
@@ -128,12 +165,12 @@ def parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser(
         "query",
-        help="run one query on a folder of Parquet tables",
+        help="run one query, without changing its tables",
         epilog="\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     command.add_argument("name", choices=QUERIES, metavar="name")
-    command.add_argument("--tables", required=True, help="folder with one <table>.parquet per table")
+    command.add_argument("--tables", required=True, help="a store, or a folder of <table>.parquet files")
     command.add_argument("--output", help="a new folder for the result as Parquet")
     command.set_defaults(handle=_query)
     return top

@@ -55,71 +55,6 @@ def _fit(products: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return mean, covariance
 
 
-def impute(
-    rows: DataFrame,
-    unit: Sequence[str],
-    group: str,
-    columns: Sequence[str],
-    imputations: int,
-    seed: int = 0,
-) -> DataFrame:
-    """Each row once per `imputation`, with the nulls of `columns` drawn given its other values.
-
-    `unit` identifies a row. Each of the few values of `group`, such as a trial's arms, has a
-    model of its own. The rows are read twice, so checkpoint them.
-    """
-    columns, bits = list(columns), 1 << np.arange(len(columns))
-    pattern = " + ".join(f"if({column} IS NULL, 0L, {bit}L)" for column, bit in zip(columns, bits))
-    tagged = rows.withColumns({"_lot": F.xxhash64(*unit, F.lit(seed)), "_pattern": F.expr(pattern)})
-    group_field = f"{group} {rows.schema[group].dataType.simpleString()}"
-
-    def cross_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = {}
-        for batch in batches:
-            x = np.column_stack([np.ones(len(batch)), batch[columns].fillna(0.0)])
-            lots = batch["_lot"].to_numpy()
-            weights = -np.log(np.stack([_uniforms(lots, m, 1).T for m in range(imputations)]))
-            for key, at in batch.groupby([group, "_pattern"]).indices.items():
-                sums[key] = sums.get(key, 0) + (x[at].T * weights[:, :, at]) @ x[at]
-        if sums:
-            yield pd.DataFrame(
-                (*key, m, cells.ravel()) for key, own in sums.items() for m, cells in enumerate(own)
-            )
-
-    def fit_model(patterns: pd.DataFrame) -> pd.DataFrame:
-        table = patterns.pivot(index="_pattern", columns="_cell", values="_sum")
-        products = table.to_numpy().reshape(len(table), len(columns) + 1, -1)
-        mean, covariance = _fit(products, table.index.to_numpy()[:, None] & bits > 0)
-        return patterns[[group, "imputation"]].head(1).assign(mean=[mean], covariance=[covariance.ravel()])
-
-    fitted = (
-        tagged.select(group, "_lot", "_pattern", *columns)
-        .mapInPandas(cross_products, f"{group_field}, _pattern bigint, imputation int, _cells array<double>")
-        .select(group, "imputation", "_pattern", F.posexplode("_cells").alias("_cell", "_part"))
-        .groupBy(group, "imputation", "_pattern", "_cell")
-        .agg(F.expr("sum(_part) AS _sum"))
-        .groupBy(group, "imputation")
-        .applyInPandas(fit_model, f"{group_field}, imputation int, mean array<double>, covariance array<double>")
-    )
-    models = {
-        (label, m): (np.array(mean), np.reshape(covariance, (len(columns), -1)))
-        for label, m, mean, covariance in fitted.collect()
-    }
-
-    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            members, lots = batch.groupby([group, "_pattern"]).indices, batch["_lot"].to_numpy()
-            for m in range(imputations):
-                values = batch[columns].to_numpy(dtype=float, copy=True)
-                for (label, code), at in members.items():
-                    mean, covariance = models[label, m]
-                    values[at] = _drawn(values[at], code & bits > 0, mean, covariance, lots[at], m)
-                completed = batch.assign(imputation=m, **dict(zip(columns, values.T)))
-                yield completed.drop(columns=["_lot", "_pattern"])
-
-    return tagged.mapInPandas(draw, rows.withColumn("imputation", F.lit(0)).schema)
-
-
 def _drawn(
     values: np.ndarray,
     seen: np.ndarray,
@@ -140,6 +75,89 @@ def _drawn(
     return values
 
 
+def _seen(patterns: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` columns have a value, from the bits of each pattern."""
+    return np.bitwise_and.outer(patterns, 1 << np.arange(size)) > 0
+
+
+def _cross_products(tagged: DataFrame, columns: list[str], imputations: int) -> DataFrame:
+    """The cells of each `_group` and `_pattern`'s cross products, under each imputation's weights."""
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {}
+        for batch in batches:
+            x = np.column_stack([np.ones(len(batch)), batch[columns].fillna(0.0)])
+            lots = batch["_lot"].to_numpy()
+            # Exponential weights are the Bayesian bootstrap, which never leaves a row out.
+            weights = -np.log(np.stack([_uniforms(lots, number, 1).T for number in range(imputations)]))
+            for key, at in batch.groupby(["_group", "_pattern"]).indices.items():
+                sums[key] = sums.get(key, 0) + (x[at].T * weights[:, :, at]) @ x[at]
+        for key, matrices in sums.items():
+            yield pd.DataFrame([(*key, number, matrix.ravel()) for number, matrix in enumerate(matrices)])
+
+    fields = "_group string, _pattern bigint, imputation int, _cells array<double>"
+    return (
+        tagged.select("_group", "_pattern", "_lot", *columns)
+        .mapInPandas(per_partition, fields)
+        .selectExpr("_group", "imputation", "_pattern", "posexplode(_cells) AS (_cell, _part)")
+        .groupBy("_group", "imputation", "_pattern", "_cell")
+        .agg(F.expr("sum(_part) AS _sum"))
+    )
+
+
+def _models(cross_products: DataFrame, size: int) -> dict[tuple, tuple[np.ndarray, np.ndarray]]:
+    """The mean and covariance for each group and imputation."""
+
+    def fit(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+        table = cells.pivot(index="_pattern", columns="_cell", values="_sum")
+        products = table.to_numpy().reshape(len(table), size + 1, size + 1)
+        mean, covariance = _fit(products, _seen(table.index.to_numpy(), size))
+        return pd.DataFrame([(*key, mean, covariance.ravel())])
+
+    fields = "_group string, imputation int, mean array<double>, covariance array<double>"
+    fitted = cross_products.groupBy("_group", "imputation").applyInPandas(fit, fields)
+    return {
+        (group, number): (np.array(mean), np.reshape(covariance, (size, size)))
+        for group, number, mean, covariance in fitted.collect()
+    }
+
+
+def impute(
+    rows: DataFrame,
+    unit: Sequence[str],
+    group: str,
+    columns: Sequence[str],
+    imputations: int,
+    seed: int = 0,
+) -> DataFrame:
+    """Each row once per `imputation`, with the nulls of `columns` drawn given its other values.
+
+    `unit` identifies a row. Each of the few non-null values of `group`, such as a trial's arms,
+    has a model of its own. The rows are read twice, so checkpoint them.
+    """
+    columns = list(columns)
+    pattern = " + ".join(f"if({column} IS NULL, 0L, {1 << at}L)" for at, column in enumerate(columns))
+    tags = {
+        "_group": F.col(group).cast("string"),
+        "_pattern": F.expr(pattern),
+        "_lot": F.xxhash64(*unit, F.lit(seed)),
+    }
+    tagged, kept = rows.withColumns(tags), rows.columns
+    models = _models(_cross_products(tagged, columns, imputations), len(columns))
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            alike, lots = batch.groupby(["_group", "_pattern"]).indices, batch["_lot"].to_numpy()
+            for number in range(imputations):
+                values = batch[columns].to_numpy(dtype=float, copy=True)
+                for (own_group, own_pattern), at in alike.items():
+                    seen = _seen(own_pattern, len(columns))
+                    values[at] = _drawn(values[at], seen, *models[own_group, number], lots[at], number)
+                yield batch[kept].assign(imputation=number, **dict(zip(columns, values.T)))
+
+    return tagged.mapInPandas(draw, rows.withColumn("imputation", F.lit(0)).schema)
+
+
 def pool(estimates: DataFrame, keys: Sequence[str], null_value: float = 0.0) -> DataFrame:
     """Combine one `estimate` and `variance` per imputation by Rubin's rules.
 

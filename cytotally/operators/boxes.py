@@ -71,7 +71,10 @@ def box_summary(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataF
         .agg(F.expr("sum(_weight) AS _tied"))
         .withColumn("_through", F.col("_skipped") + F.sum("_tied").over(box))
     )
-    quartiles = [f"{q}_low + ({at} - floor({at})) * ({q}_high - {q}_low) AS {q}" for q, at in _POSITIONS.items()]
+    quartiles = [
+        f"{name}_low + ({at} - floor({at})) * ({name}_high - {name}_low) AS {name}"
+        for name, at in _POSITIONS.items()
+    ]
     lower, upper = _fences()
     return (
         _with_quartile_bounds(levels, box, "_value", "_value")

@@ -43,7 +43,8 @@ def with_flag(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) ->
 
 def for_every(summary: DataFrame, column: str, values: Sequence) -> DataFrame:
     """One row of a summary for each of `values` in `column`; nulls where the summary has none."""
-    wanted = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
+    one_row = summary.sparkSession.range(1, numPartitions=1)
+    wanted = one_row.select(F.explode(F.lit(list(values))).alias(column))
     return wanted.join(summary, column, "left")
 
 

@@ -42,8 +42,9 @@ def _ranked_levels(rows: DataFrame, keys: Sequence[str], measure: Measure, *apar
         peers = Window.partitionBy(SLICE, *keys, "_value")
         through, tied = F.max(through).over(peers), F.sum(tied).over(peers)
     size = F.col("_through_total")
+    centred = through - (tied + size) / 2
     return running(levels, keys, ["_value"], "sum", {"_through": F.col("_count")}).select(
-        *keys, *apart, "_value", "_count", size.alias("n"), (through - (tied + size) / 2).alias("centred_rank")
+        *keys, *apart, "_value", "_count", size.alias("n"), centred.alias("centred_rank")
     )
 
 

@@ -1,81 +1,48 @@
-"""The bootstrap and the permutation test, exact and without copying rows per replicate.
+"""The bootstrap and the permutation test, without copying rows per replicate.
 
-Units are numbered and cut into blocks of equal size, and one task computes all replicates for
-its block with a matrix product. How many of a replicate's draws fall into the block follows from
-halving the units repeatedly and splitting the draws at random. Each halving has its own seed, so
-all blocks agree without talking, and a retried task gives the same answer.
+One task computes all replicates for a block of units with a matrix product, and Spark adds up the
+blocks. Replicate 0 is always the data as observed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytotally.operators.joins import skew_join, spread
+from cytotally.operators.draws import Blocks, with_replacement, without_replacement
+from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Arms, Measure
-from cytotally.operators.ordered import with_position
 from cytotally.operators.ranks import with_ranks
 from cytotally.runtime import checkpoint, measured
 
-# NumPy's hypergeometric sampler takes fewer than this many units a side.
-_HYPERGEOMETRIC_LIMIT = 10**9
-
-
-def _split_with_replacement(rng, left: int, right: int, draws: np.ndarray) -> np.ndarray:
-    return rng.binomial(draws, left / (left + right))
-
-
-def _split_without_replacement(rng, left: int, right: int, draws: np.ndarray) -> np.ndarray:
-    if max(left, right) < _HYPERGEOMETRIC_LIMIT:
-        return rng.hypergeometric(left, right, draws)
-    # Mark every unit with a fair coin. If the marked ones do not exceed the draws they are all
-    # drawn and the rest come from the unmarked; otherwise all draws come from the marked.
-    taken, draws = np.zeros_like(draws), draws.copy()
-    sides = np.array([np.full_like(draws, left), np.full_like(draws, right)])
-    while sides.max() >= _HYPERGEOMETRIC_LIMIT:
-        marked = rng.binomial(sides, 0.5)
-        all_drawn = marked.sum(axis=0) <= draws
-        taken += marked[0] * all_drawn
-        draws -= marked.sum(axis=0) * all_drawn
-        sides = np.where(all_drawn, sides - marked, marked)
-    return taken + rng.hypergeometric(*sides, draws)
-
-
-def _block_draws(
-    seed: list[int], split: Callable, draws: np.ndarray, units: int, block: int, block_size: int
-) -> tuple[np.ndarray, np.random.Generator]:
-    """The block's part of each replicate's `draws`, and a generator for its own use."""
-    first, end = 0, -(-units // block_size)
-    while True:
-        rng = np.random.default_rng([*seed, first, end])
-        if end - first == 1:
-            return draws, rng
-        middle = (first + end) // 2
-        right = min(end * block_size, units) - middle * block_size
-        to_left = split(rng, (middle - first) * block_size, right, draws)
-        if block < middle:
-            end, draws = middle, to_left
-        else:
-            first, draws = middle, draws - to_left
-
-
-def _in_blocks(units: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
-    placed = with_position(units, keys, order)
-    return placed.selectExpr("*", f"(position - 1) DIV {size} AS _block").withColumnRenamed(
-        "position_total", "_units"
-    )
 
+def _fields(rows: DataFrame, columns: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.select(*columns).dtypes)
 
-def _by_block(rows: DataFrame, *keys: str) -> GroupedData:
-    return spread(rows, [*keys, "_block"]).groupBy(*keys, "_block")
 
+def _resampled_sums(
+    units: DataFrame, keys: list[str], columns: list[str], resamples: int, seed: int, blocks: Blocks
+) -> DataFrame:
+    """Per block and `_replicate`, the sums of `columns` over a resample of each group in `keys`."""
 
-def _fields(rows: DataFrame, columns: Sequence[str]) -> str:
-    return "".join(f"`{name}` {rows.schema[name].dataType.simpleString()}, " for name in columns)
+    def resample(block: pd.DataFrame) -> pd.DataFrame:
+        values, head = block.sort_values("_slot")[columns].to_numpy(), block.head(1)
+        sizes = np.full(resamples, head["_units"].item())
+        draws, rng = blocks.share(block, sizes, with_replacement, [seed, head["_stream"].item()])
+        times_drawn = np.ones((resamples + 1, len(block)))
+        for replicate, count in enumerate(draws, start=1):
+            times_drawn[replicate] = np.bincount(rng.integers(len(block), size=count), minlength=len(block))
+        sums = head[[*keys, "_units"]].iloc[[0] * len(times_drawn)].reset_index(drop=True)
+        return sums.assign(_replicate=sums.index, **dict(zip(columns, (times_drawn @ values).T)))
+
+    own_stream = F.shiftrightunsigned(F.xxhash64(*keys), 1)
+    assigned = blocks.assign(units, keys, columns).withColumn("_stream", own_stream)
+    fields = _fields(assigned, [*keys, "_units"]) + "".join(f", `{column}` double" for column in columns)
+    return blocks.grouped(assigned, keys).applyInPandas(resample, f"{fields}, _replicate int")
 
 
 def bootstrap_mean_difference(
@@ -87,7 +54,7 @@ def bootstrap_mean_difference(
     seed: int = 0,
     confidence: float = 0.95,
     min_arm: int = 30,
-    block_size: int = 2048,
+    blocks: Blocks = Blocks(),
 ) -> DataFrame:
     """Per stratum and `column`: the second arm's mean less the first's, with a percentile interval.
 
@@ -95,29 +62,11 @@ def bootstrap_mean_difference(
     its own size. The interval is null if an arm has fewer than `min_arm` units.
     """
     columns, arm_keys = list(columns), [*keys, "_arm"]
+    armed = units.select("*", arms.number()).dropna(subset=["_arm", *columns])
+    sums = _resampled_sums(armed, arm_keys, columns, resamples, seed, blocks)
 
-    def resample(block: pd.DataFrame) -> pd.DataFrame:
-        values = block.sort_values("position")[columns].to_numpy()
-        size, stream, number = (int(block[name].iloc[0]) for name in ("_units", "_stream", "_block"))
-        draws, rng = _block_draws(
-            [seed, stream], _split_with_replacement, np.full(resamples, size), size, number, block_size
-        )
-        # Replicate 0 is the sample itself.
-        times = np.ones((resamples + 1, len(values)))
-        for replicate, count in enumerate(draws, start=1):
-            times[replicate] = np.bincount(rng.integers(len(values), size=count), minlength=len(values))
-        sums = block[[*arm_keys, "_units"]].iloc[[0] * len(times)].reset_index(drop=True)
-        return sums.assign(_replicate=sums.index, **dict(zip(columns, (times @ values).T)))
-
-    armed = units.select(*keys, arms.number(), *columns).dropna(subset=["_arm", *columns])
-    blocks = _in_blocks(armed, arm_keys, columns, block_size).withColumn(
-        "_stream", F.shiftrightunsigned(F.xxhash64(*arm_keys), 1)
-    )
-    schema = _fields(blocks, [*arm_keys, "_units", *columns]) + "_replicate int"
-    sums = _by_block(blocks, *arm_keys).applyInPandas(resample, schema)
-
-    # Decimal sums do not depend on their order, so a seed gives the same result to the last bit.
     def mean(arm: int) -> str:
+        # Decimal sums do not depend on their order, so a seed gives the same result to the last bit.
         own = f"FILTER (WHERE _arm = {arm})"
         return f"double(sum(CAST(_sum AS decimal(38, 16))) {own}) / max(_units) {own}"
 
@@ -139,6 +88,58 @@ def bootstrap_mean_difference(
     return arms.name_columns(intervals)
 
 
+def _shuffled_rank_sums(
+    ranked: DataFrame, keys: list[str], first_arm: int, shuffles: int, seed: int, blocks: Blocks
+) -> DataFrame:
+    """Per test and `_replicate`: `n1` of its `n` values are in the first arm, with rank sum `_sum`."""
+
+    def shuffle(block: pd.DataFrame) -> pd.DataFrame:
+        slot = block["_slot"].to_numpy()
+        slots = slot.max() + 1
+        draws, rng = blocks.share(block, np.full(shuffles, first_arm), without_replacement, [seed])
+        in_first = np.zeros((shuffles + 1, slots))
+        in_first[0, slot] = block["_arm"] == 1
+        in_first[1:] = rng.permuted(np.arange(slots) < draws[:, None], axis=1)
+
+        test = block.groupby(keys, dropna=False).ngroup().to_numpy()
+        counts, ranks = np.zeros((2, test.max() + 1, slots))
+        np.add.at(counts, (test, slot), 1)
+        np.add.at(ranks, (test, slot), block["centred_rank"].to_numpy())
+        tests = block[[*keys, "n"]].iloc[np.unique(test, return_index=True)[1]]
+        return tests.assign(_sizes=list(counts @ in_first.T), _sums=list(ranks @ in_first.T))
+
+    fields = f"{_fields(ranked, [*keys, 'n'])}, _sizes array<double>, _sums array<double>"
+    return (
+        blocks.grouped(ranked)
+        .applyInPandas(shuffle, fields)
+        .select(*keys, "n", F.expr("posexplode(arrays_zip(_sizes, _sums)) AS (_replicate, _part)"))
+        .groupBy(*keys, "n", "_replicate")
+        .agg(F.expr("sum(_part._sizes) AS n1"), F.expr("sum(_part._sums) AS _sum"))
+    )
+
+
+def _family_wise(rank_sums: DataFrame, keys: list[str], shuffles: int) -> DataFrame:
+    """Each test's observed `statistic`, and the share of shuffles whose greatest one reaches it."""
+    observed = F.expr("max(if(_replicate = 0, _z, NULL))").over(Window.partitionBy(*keys))
+    statistics = (
+        rank_sums.withColumn("_z", F.expr("try_divide(abs(_sum), sqrt(n1 * (n - n1) * (n + 1) / 12))"))
+        .withColumn("_observed", observed)
+        .where("_observed IS NOT NULL")
+    )
+    # This leaves one row per shuffle and one per test. A shuffle is nudged ahead of a test whose
+    # statistic equals its own but for the last bits.
+    test = F.when(F.expr("_replicate = 0"), F.struct(*keys)).alias("_test")
+    contest = statistics.groupBy("_replicate", test).agg(
+        F.expr("if(_replicate = 0, max(_z), coalesce(max(_z), 0) * (1 + 1E-12)) AS statistic")
+    )
+    reached = F.count_if(F.expr("_replicate > 0")).over(Window.orderBy(F.desc("statistic")))
+    return (
+        contest.withColumn("p_family", (reached + 1) / (shuffles + 1))
+        .where("_replicate = 0")
+        .select("_test.*", "statistic", "p_family")
+    )
+
+
 def max_rank_permutation_test(
     units: DataFrame,
     values: DataFrame,
@@ -148,7 +149,7 @@ def max_rank_permutation_test(
     arms: Arms,
     shuffles: int = 999,
     seed: int = 0,
-    block_size: int = 2048,
+    blocks: Blocks = Blocks(),
 ) -> DataFrame:
     """Family-wise p-values by the greatest standardised U (Westfall and Young, 1993).
 
@@ -157,56 +158,16 @@ def max_rank_permutation_test(
     the units, for all tests at once. Returns each test's `statistic`, and `p_family`: how often a
     shuffle's greatest statistic reaches it.
     """
-    armed = units.select(on, arms.number()).dropna()
+    armed = units.select("*", arms.number()).dropna(subset=[on, "_arm"])
     values = values.select(on, *keys, *columns).dropna(how="all", subset=list(columns))
     values = checkpoint(skew_join(values, armed.select(on).distinct(), [on], "left_semi"))
     members = skew_join(armed, values.select(on).distinct(), [on], "left_semi")
-    blocks = measured(_in_blocks(members, [], [on, "_arm"], block_size))
-    first_arm = blocks.where("_arm = 1").count()
-    unit_columns = ["position", "_units", "_block", "_arm"]
-    cells = skew_join(values, blocks, [on]).unpivot([*keys, *unit_columns], list(columns), "column", "_cell")
-    keys = [*keys, "column"]
-
-    def shuffle(block: pd.DataFrame) -> pd.DataFrame:
-        size, number = int(block["_units"].iloc[0]), int(block["_block"].iloc[0])
-        slots = (block["position"].to_numpy() - 1) % block_size
-        draws, rng = _block_draws(
-            [seed], _split_without_replacement, np.full(shuffles, first_arm), size, number, block_size
-        )
-        # Replicate 0 holds the true arms.
-        in_first = np.zeros((shuffles + 1, slots.max() + 1))
-        in_first[0, slots] = block["_arm"] == 1
-        in_first[1:] = rng.permuted(np.arange(slots.max() + 1) < draws[:, None], axis=1)
-
-        test = block.groupby(keys, dropna=False).ngroup().to_numpy()
-        by_unit = np.zeros((2, test.max() + 1, slots.max() + 1))
-        np.add.at(by_unit[0], (test, slots), 1)
-        np.add.at(by_unit[1], (test, slots), block["centred_rank"].to_numpy())
-        sizes, sums = by_unit @ in_first.T
-        tests = block[[*keys, "n"]].iloc[np.unique(test, return_index=True)[1]]
-        return tests.assign(_sizes=list(sizes), _sums=list(sums))
-
-    ranked = with_ranks(cells, keys, Measure("_cell")).drop("_cell")
-    schema = _fields(ranked, [*keys, "n"]) + "_sizes array<double>, _sums array<double>"
-    replicates = (
-        _by_block(ranked)
-        .applyInPandas(shuffle, schema)
-        .select(*keys, "n", F.expr("posexplode(arrays_zip(_sizes, _sums)) AS (_replicate, _part)"))
-        .groupBy(*keys, "n", "_replicate")
-        .agg(F.expr("sum(_part._sizes) AS n1"), F.expr("sum(_part._sums) AS _sum"))
-        .withColumn("_z", F.expr("try_divide(abs(_sum), sqrt(n1 * (n - n1) * (n + 1) / 12))"))
-        .withColumn("_observed", F.expr("max(if(_replicate = 0, _z, NULL))").over(Window.partitionBy(*keys)))
-        .where("_observed IS NOT NULL")
-    )
-    # One row per shuffle and one per test are left. A shuffle is nudged ahead of a test
-    # whose statistic equals its own but for the last bits.
-    stratum = F.when(F.expr("_replicate = 0"), F.struct(*keys)).alias("_stratum")
-    contest = replicates.groupBy("_replicate", stratum).agg(
-        F.expr("if(_replicate = 0, max(_z), coalesce(max(_z), 0) * (1 + 1E-12)) AS statistic")
-    )
-    reached = F.count_if(F.expr("_replicate > 0")).over(Window.orderBy(F.desc("statistic")))
-    return (
-        contest.withColumn("p_family", (reached + 1) / (shuffles + 1))
-        .where("_replicate = 0")
-        .select("_stratum.*", "statistic", "p_family")
-    )
+    assigned = measured(blocks.assign(members, [], [on, "_arm"]))
+
+    tests = [*keys, "column"]
+    ids = [*keys, *assigned.drop(on).columns]
+    cells = skew_join(values, assigned, [on]).unpivot(ids, list(columns), "column", "_cell")
+    ranked = with_ranks(cells, tests, Measure("_cell")).drop("_cell")
+    first_arm = assigned.where("_arm = 1").count()
+    rank_sums = _shuffled_rank_sums(ranked, tests, first_arm, shuffles, seed, blocks)
+    return _family_wise(rank_sums, tests, shuffles)

@@ -2,8 +2,8 @@
 
 The n1 * n2 differences are never formed. With both arms sorted, binary search counts how many
 lie at or below a threshold, and thresholds close in on the wanted one until a single value is
-left. A stratum that is counted to be small enough does this inside one task. A larger one is cut
-into blocks, and every pass counts on the block pairs that straddle the answer.
+left. A stratum that is counted to be small does this inside one task. A larger one is cut into
+blocks, and every pass counts on just the block pairs that reach into the answer's range.
 """
 
 from __future__ import annotations
@@ -11,119 +11,49 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cytotally.operators.differences import Block, Differences, select, thresholds
 from cytotally.operators.joins import skew_join, spread
 from cytotally.operators.measure import Arms, Measure
 from cytotally.operators.ordered import range_sliced, running
 from cytotally.runtime import checkpoint, measured
 
-_ESTIMATE = "_stratum bigint, shift double, ci_low double, ci_high double"
-_THRESHOLDS_PER_PASS = 15
+# A search finds one of the differences that a stratum needs. Counts of pairs can exceed a long.
+_SEARCH = ["_stratum", "_target"]
+_SEARCH_FIELDS = "_stratum bigint, _target string"
+_PAIR_COUNT = "decimal(38, 0)"
 
 
-class _Values(NamedTuple):
-    """Sorted distinct values with their counts."""
+def _arms(levels: pd.DataFrame, column: str) -> tuple[Block, Block]:
+    ordered = levels.sort_values(column)
+    first, second = (ordered[ordered["_arm"] == arm] for arm in (1, 2))
+    return tuple(Block(arm[column].to_numpy(), arm["_weight"].to_numpy()) for arm in (first, second))
 
-    values: np.ndarray
-    weights: np.ndarray
 
-
-class _Probe(NamedTuple):
-    """How many differences are at most a threshold, and the nearest one on either side."""
-
-    count: int
-    below: float
-    above: float
-
-
-class _Differences:
-    """The differences y - x in double arithmetic. Probes get cheaper as their range narrows."""
-
-    def __init__(self, x: _Values, y: _Values):
-        self._x = np.concatenate([[-np.inf], x.values, [np.inf]])
-        fits = int(x.weights.sum()) * int(y.weights.sum()) < 2**63
-        self._from_here = np.append(np.cumsum(x.weights[::-1])[::-1], 0).astype(int if fits else object)
-        self._y, self._weights = y
-        self._starts, self._ends = np.zeros(len(y.values), int), np.full(len(y.values), len(x.values))
-        self._settled = 0
-
-    def cuts(self, threshold: float) -> np.ndarray:
-        """For each y, the index of the first x with ``y - x <= threshold``."""
-        x, y = self._x, self._y
-        cuts = np.searchsorted(x[1:-1], y - threshold)
-        # The search is on y - threshold, which can be off from the true test in the last bit.
-        while (step := (y - x[cuts + 1] > threshold) * 1 - (y - x[cuts] <= threshold)).any():
-            cuts += step
-        return cuts
-
-    def probe(self, cuts: np.ndarray) -> _Probe:
-        return _Probe(
-            self._settled + int(np.dot(self._from_here[cuts], self._weights)),
-            (self._y - self._x[cuts + 1]).max(initial=-np.inf),
-            (self._y - self._x[cuts]).min(initial=np.inf),
-        )
-
-    def keep(self, cuts: np.ndarray, below: bool) -> None:
-        """Look only at one side of the cuts from now on, and drop each y with nothing left there."""
-        starts, ends = (cuts, self._ends) if below else (self._starts, cuts)
-        left = starts < ends
-        self._settled += int(np.dot(self._from_here[ends[~left]], self._weights[~left]))
-        self._y, self._weights = self._y[left], self._weights[left]
-        self._starts, self._ends = starts[left], ends[left]
-
-
-def _thresholds(low: float, high: float, number: int) -> np.ndarray:
-    """Evenly spaced thresholds from `low` up to just below `high`."""
-    return np.unique(np.linspace(low, high, number + 2)[1:-1].clip(low, np.nextafter(high, low)))
-
-
-def _narrowed(low: float, high: float, rank: int, probe: _Probe) -> tuple[float, float]:
-    return (low, min(high, probe.below)) if probe.count >= rank else (max(low, probe.above), high)
-
-
-def _select(x: _Values, y: _Values, rank: int) -> float:
-    """The `rank`-th smallest difference y - x, counting from 1."""
-    low, high = y.values[0] - x.values[-1], y.values[-1] - x.values[0]
-    differences = _Differences(x, y)
-    while low < high:
-        cuts = differences.cuts(_thresholds(low, high, 1)[0])
-        probe = differences.probe(cuts)
-        differences.keep(cuts, below=probe.count >= rank)
-        low, high = _narrowed(low, high, rank, probe)
-    return float(low)
-
-
-def _wanted_ranks(x: _Values, y: _Values, z: float) -> list[int]:
+def _target_ranks(x: Block, y: Block, z: float) -> dict[str, int]:
     """The ranks of the two middle differences and, if it exists, of the interval's ends."""
     n1, n2 = int(x.weights.sum()), int(y.weights.sum())
     pairs = n1 * n2
+    ranks = {"lower_middle": (pairs + 1) // 2, "upper_middle": pairs // 2 + 1}
     depth = math.floor(pairs / 2 - z * math.sqrt(pairs * (n1 + n2 + 1) / 12))
-    return [(pairs + 1) // 2, pairs // 2 + 1] + ([depth, pairs + 1 - depth] if depth >= 1 else [])
-
-
-def _estimate(stratum: int, differences: list[float]) -> tuple:
-    lower, upper, *interval = differences
-    return int(stratum), (lower + upper) / 2, *(interval or (None, None))
+    if depth >= 1:
+        ranks |= {"ci_low": depth, "ci_high": pairs + 1 - depth}
+    return ranks
 
 
-def _arm(levels: pd.DataFrame, arm: int, column: str = "_value") -> _Values:
-    own = levels[levels["_arm"] == arm].sort_values(column)
-    return _Values(own[column].to_numpy(), own["_weight"].to_numpy())
+def _search_in_tasks(levels: DataFrame, z: float) -> DataFrame:
+    def search(key: tuple, stratum: pd.DataFrame) -> pd.DataFrame:
+        x, y = _arms(stratum, "_value")
+        ranks = _target_ranks(x, y, z)
+        return pd.DataFrame([(*key, target, select(x, y, rank)) for target, rank in ranks.items()])
 
-
-def _small_strata(levels: DataFrame, z: float) -> DataFrame:
-    def solve(stratum: pd.DataFrame) -> pd.DataFrame:
-        x, y = _arm(stratum, 1), _arm(stratum, 2)
-        differences = [_select(x, y, rank) for rank in _wanted_ranks(x, y, z)]
-        return pd.DataFrame([_estimate(stratum["_stratum"].iloc[0], differences)])
-
-    return spread(levels, ["_stratum"]).groupBy("_stratum").applyInPandas(solve, _ESTIMATE)
+    by_stratum = spread(levels, ["_stratum"]).groupBy("_stratum")
+    return by_stratum.applyInPandas(search, f"{_SEARCH_FIELDS}, _difference double")
 
 
 def _blocks(levels: DataFrame, block_size: int) -> DataFrame:
@@ -145,89 +75,77 @@ def _blocks(levels: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-class _Search:
-    """The search for one difference of a large stratum, started from its blocks' outlines.
+def _start_searches(blocks: DataFrame, z: float) -> DataFrame:
+    """Bound each wanted difference from the blocks' ends alone.
 
-    It knows a range for the answer, the block `pairs` that reach into that range, and the number
-    of differences `settled` below it by all other pairs.
+    A search has the range `_low` to `_high`, the pairs of blocks `_x` and `_y` that reach into
+    it, and the `_rank` of the wanted difference among theirs.
     """
 
-    def __init__(self, outline: pd.DataFrame, rank: int):
-        x_first, x_last = _arm(outline, 1, "_first"), _arm(outline, 1, "_last")
-        y_first, y_last = _arm(outline, 2, "_first"), _arm(outline, 2, "_last")
-        self.rank = rank
-        self.low, self.high = _select(x_last, y_first, rank), _select(x_first, y_last, rank)
-
-        least, greatest = _Differences(x_last, y_first), _Differences(x_first, y_last)
-        starts, ends = least.cuts(self.high), greatest.cuts(np.nextafter(self.low, -np.inf))
-        self.settled = greatest.probe(ends).count
-        x_blocks, y_blocks = _arm(outline, 1, "_block").values, _arm(outline, 2, "_block").values
-        self.pairs = [
-            (int(x), int(y)) for y, start, end in zip(y_blocks, starts, ends) for x in x_blocks[start:end]
-        ]
-
-    def narrow(self, probe: _Probe) -> None:
-        whole = probe._replace(count=probe.count + self.settled)
-        self.low, self.high = _narrowed(self.low, self.high, self.rank, whole)
-
-
-def _probe_range(x: _Values, y: _Values, low: float, high: float) -> Iterator[tuple]:
-    differences = _Differences(x, y)
-    differences.keep(differences.cuts(high), below=True)
-    differences.keep(differences.cuts(np.nextafter(low, -np.inf)), below=False)
-    for threshold in _thresholds(low, high, _THRESHOLDS_PER_PASS):
-        count, below, above = differences.probe(differences.cuts(threshold))
-        yield threshold, Decimal(count), below, above
-
-
-def _count_pass(pairs: DataFrame, ranges: dict[int, tuple[float, float]]) -> list:
-    """Probe every block pair across its searches' ranges, and add up per search and threshold."""
-
-    def probe_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            probes = [
-                (search, *probe)
-                for searches, *arrays in batch.itertuples(index=False)
-                for search in ranges.keys() & set(searches)
-                for probe in _probe_range(_Values(*arrays[:2]), _Values(*arrays[2:]), *ranges[search])
-            ]
-            if probes:
-                yield pd.DataFrame(probes)
-
-    schema = "search int, threshold double, count decimal(38, 0), below double, above double"
-    probes = pairs.mapInPandas(probe_pairs, schema).groupBy("search", "threshold")
-    return probes.agg(F.sum("count"), F.max("below"), F.min("above")).collect()
-
-
-def _large_strata(levels: DataFrame, z: float, block_size: int) -> DataFrame:
-    spark = levels.sparkSession
-    blocks = checkpoint(_blocks(levels, block_size))
-    by_stratum = {
-        int(stratum): [
-            _Search(outline, rank)
-            for rank in _wanted_ranks(_arm(outline, 1, "_first"), _arm(outline, 2, "_first"), z)
-        ]
-        for stratum, outline in blocks.drop("_levels").toPandas().groupby("_stratum")
-    }
-    searches = [(stratum, search) for stratum, own in by_stratum.items() for search in own]
-
-    needs = [(at, stratum, *pair) for at, (stratum, s) in enumerate(searches) for pair in s.pairs]
-    pairs = (
-        spark.createDataFrame(needs, "search int, _stratum bigint, x bigint, y bigint")
-        .groupBy("_stratum", "x", "y")
-        .agg(F.expr("collect_list(search) AS searches"))
+    def start(key: tuple, outline: pd.DataFrame) -> pd.DataFrame:
+        x_first, y_first = _arms(outline, "_first")
+        x_last, y_last = _arms(outline, "_last")
+        x_blocks, y_blocks = (arm.values for arm in _arms(outline, "_block"))
+        least, greatest = Differences(x_last, y_first), Differences(x_first, y_last)
+        searches = []
+        for target, rank in _target_ranks(x_first, y_first, z).items():
+            low, high = select(x_last, y_first, rank), select(x_first, y_last, rank)
+            starts, ends = least.cuts(high), greatest.cuts_below(low)
+            xs = np.concatenate([x_blocks[start:end] for start, end in zip(starts, ends)])
+            ys = np.repeat(y_blocks, ends - starts)
+            searches.append((*key, target, Decimal(rank - greatest.probe(ends).count), low, high, xs, ys))
+        return pd.DataFrame(searches)
+
+    fields = f"_rank {_PAIR_COUNT}, _low double, _high double, _x array<bigint>, _y array<bigint>"
+    return blocks.drop("_levels").groupBy("_stratum").applyInPandas(start, f"{_SEARCH_FIELDS}, {fields}")
+
+
+def _block_pairs(searches: DataFrame, blocks: DataFrame) -> DataFrame:
+    """One row per search and pair of blocks, with both blocks' values and weights."""
+    pairs = searches.selectExpr(*_SEARCH, "inline(arrays_zip(_x, _y))")
+    for arm, side in ((1, "x"), (2, "y")):
+        contents = blocks.where(f"_arm = {arm}").selectExpr(
+            "_stratum", f"_block AS _{side}", f"_levels._value AS {side}", f"_levels._weight AS {side}_weight"
+        )
+        pairs = pairs.join(contents, ["_stratum", f"_{side}"])
+    return spread(pairs, [*_SEARCH, "_x", "_y"])
+
+
+def _probe_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        probes = []
+        for pair in batch.to_dict("records"):
+            x, y = Block(pair["x"], pair["x_weight"]), Block(pair["y"], pair["y_weight"])
+            differences = Differences(x, y)
+            differences.keep(differences.cuts(pair["_high"]), smaller=True)
+            differences.keep(differences.cuts_below(pair["_low"]), smaller=False)
+            for threshold in thresholds(pair["_low"], pair["_high"], 15):
+                count, below, above = differences.probe(differences.cuts(threshold))
+                probes.append((pair["_stratum"], pair["_target"], threshold, Decimal(count), below, above))
+        yield pd.DataFrame(probes)
+
+
+def _narrowed(searches: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One pass: shrink each open range to the differences between two neighbouring thresholds."""
+    fields = f"{_SEARCH_FIELDS}, _threshold double, _count {_PAIR_COUNT}, _below double, _above double"
+    probes = pairs.join(searches.where("_low < _high"), _SEARCH).mapInPandas(_probe_pairs, fields)
+    totals = probes.groupBy(*_SEARCH, "_threshold").agg(
+        F.expr("sum(_count) AS _count"), F.expr("max(_below) AS _below"), F.expr("min(_above) AS _above")
+    )
+    return searches.join(totals, _SEARCH, "left").groupBy(*_SEARCH, "_rank").agg(
+        F.expr("max(if(_count < _rank, _above, _low)) AS _low"),
+        F.expr("min(if(_count >= _rank, _below, _high)) AS _high"),
     )
-    for arm, side in enumerate("xy", start=1):
-        arrays = (f"_levels._value AS {side}_values", f"_levels._weight AS {side}_weights")
-        own = blocks.where(f"_arm = {arm}").selectExpr("_stratum", f"_block AS {side}", *arrays)
-        pairs = pairs.join(own.hint("merge"), ["_stratum", side])
-    pairs = checkpoint(spread(pairs, ["_stratum", "x", "y"]).drop("_stratum", "x", "y"))
 
-    while ranges := {at: (s.low, s.high) for at, (_, s) in enumerate(searches) if s.low < s.high}:
-        for at, _, count, below, above in _count_pass(pairs, ranges):
-            searches[at][1].narrow(_Probe(int(count), below, above))
-    found = [_estimate(stratum, [s.low for s in own]) for stratum, own in by_stratum.items()]
-    return spark.createDataFrame(found, _ESTIMATE)
+
+def _search_in_blocks(levels: DataFrame, z: float, block_size: int) -> DataFrame:
+    blocks = checkpoint(_blocks(levels, block_size))
+    started = checkpoint(_start_searches(blocks, z))
+    pairs = checkpoint(_block_pairs(started, blocks))
+    searches = measured(started.drop("_x", "_y"))
+    while not searches.where("_low < _high").isEmpty():
+        searches = measured(_narrowed(searches, pairs))
+    return searches.selectExpr(*_SEARCH, "_low AS _difference")
 
 
 def hodges_lehmann(
@@ -237,15 +155,15 @@ def hodges_lehmann(
     arms: Arms,
     z: float = 1.96,
     task_values: int = 2_000_000,
-    block_size: int = 65_536,
+    block_size: int = 32_768,
 ) -> DataFrame:
     """Per stratum with both arms: the median `shift` of second-arm less first-arm values.
 
     `ci_low` and `ci_high` are Moses' interval for the normal quantile `z`, and null if the arms
     are too small to have one. No task takes more than `task_values` distinct values of a stratum.
     """
-    counted = measure.present(rows, *keys, arms.number()).where("_arm IS NOT NULL")
-    levels = checkpoint(counted.groupBy(*keys, "_arm", "_value").agg(F.expr("sum(_weight) AS _weight")))
+    values = measure.present(rows, *keys, arms.number()).where("_arm IS NOT NULL")
+    levels = checkpoint(values.groupBy(*keys, "_arm", "_value").agg(F.expr("sum(_weight) AS _weight")))
     sizes = levels.groupBy(*keys).agg(
         *[F.expr(f"sum(if(_arm = {arm}, _weight, 0)) AS n{arm}") for arm in (1, 2)],
         F.expr(f"count(*) > {task_values} AS _large"),
@@ -253,12 +171,18 @@ def hodges_lehmann(
     strata = measured(
         sizes.where("n1 > 0 AND n2 > 0").withColumn("_stratum", F.monotonically_increasing_id())
     )
-    numbered = skew_join(levels, strata, keys, null_safe=True)
-    columns = ["_stratum", "_arm", "_value", "_weight"]
+    numbered = skew_join(levels, strata, keys, null_safe=True).drop(*keys, "n1", "n2")
 
-    estimates = _small_strata(numbered.where("NOT _large").select(columns), z)
+    found = _search_in_tasks(numbered.where("NOT _large"), z)
     if not strata.where("_large").isEmpty():
-        large = _large_strata(numbered.where("_large").select(columns), z, block_size)
-        estimates = estimates.unionByName(large)
-    result = strata.join(estimates, "_stratum")
-    return arms.name_columns(result.select(*keys, "n1", "n2", "shift", "ci_low", "ci_high"))
+        found = found.unionByName(_search_in_blocks(numbered.where("_large"), z, block_size))
+
+    def difference(target: str) -> Column:
+        return F.expr(f"max(if(_target = '{target}', _difference, NULL))")
+
+    estimates = found.join(strata, "_stratum").groupBy(*keys, "n1", "n2").agg(
+        ((difference("lower_middle") + difference("upper_middle")) / 2).alias("shift"),
+        difference("ci_low").alias("ci_low"),
+        difference("ci_high").alias("ci_high"),
+    )
+    return arms.name_columns(estimates)

@@ -11,7 +11,14 @@ from cytotally.operators import approximate, components, moments
 from cytotally.operators.counting import recurring
 from cytotally.operators.joins import skew_join, union_all
 from cytotally.operators.measure import Measure
-from cytotally.plans.cohort import COHORT_COLUMNS, IS_ASSESSED, RESPONSES, Cohort, unambiguous, with_attributes
+from cytotally.plans.cohort import (
+    COHORT_COLUMNS,
+    IS_ASSESSED,
+    RESPONSES,
+    Cohort,
+    unambiguous,
+    with_attributes,
+)
 from cytotally.runtime import concurrently, measured
 from cytotally.schemas import BASELINE_DAY, DAY, SCHEDULED_DAYS
 

@@ -13,7 +13,7 @@ from cytotally.operators.counting import recurring
 from cytotally.operators.joins import union_all, with_flag
 from cytotally.plans import quality
 from cytotally.runtime import cached, checkpoint, concurrently
-from cytotally.schemas import DELIVERY, LOOKUPS, SAMPLES, SUBJECTS, Dataset
+from cytotally.schemas import DAY, DELIVERY, LOOKUPS, SAMPLES, SUBJECTS, Dataset
 from cytotally.sources import csv_lines
 from cytotally.sources.csv_files import read_csv
 from cytotally.sources.store import Store
@@ -21,6 +21,9 @@ from cytotally.sources.store import Store
 TABLES = (SUBJECTS, SAMPLES)
 STORED = (*TABLES, *LOOKUPS.values())
 
+# Files are sorted by the columns that define a cohort, so that Parquet can skip the other cohorts.
+_FILE_ORDER = {SUBJECTS: ["condition", "treatment"], SAMPLES: ["sample_type", DAY]}
+
 VIOLATIONS = Dataset(
     "violations",
     "table_name string, constraint string, rule string, key string, value string, n_rows bigint",
@@ -67,11 +70,12 @@ def load_delivery(store: Store, csv_path: str, strict: bool = False, multi_line:
     """
     spark = store.spark
     with cached(read_csv(spark, csv_path, DELIVERY, multi_line=multi_line)) as delivery:
+        tables = {table: split(delivery, table).sortWithinPartitions(_FILE_ORDER[table]) for table in TABLES}
         if strict:
-            found = quality.table_violations(split(delivery, SUBJECTS), split(delivery, SAMPLES))
+            found = quality.table_violations(tables[SUBJECTS], tables[SAMPLES])
             quality.Check("The delivery breaks constraints", found).enforce()
         subjects, samples = concurrently(
-            spark, *[partial(store.replace, table, split(delivery, table)) for table in TABLES]
+            spark, *[partial(store.replace, table, rows) for table, rows in tables.items()]
         )
     concurrently(
         spark,

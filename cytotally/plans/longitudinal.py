@@ -100,7 +100,5 @@ def measurement_drift(feed: DataFrame, history: int = 20, limit: float = 3.0) ->
         trailing_sd="{}_sd",
     )
     beyond = f"trailing_sd > 0 AND abs(percentage - trailing_mean) > {limit}D * trailing_sd"
-    return chart.selectExpr(
-        "message_id", "population", *SERIES, "percentage", "trailing_mean", "trailing_sd",
-        f"{beyond} AS out_of_control",
-    )
+    columns = ["message_id", "population", *SERIES, "percentage", "trailing_mean", "trailing_sd"]
+    return chart.selectExpr(*columns, f"{beyond} AS out_of_control")

@@ -22,7 +22,9 @@ def _summed(term: str) -> str:
     return "(" + " + ".join(term.replace("{}", population) for population in POPULATIONS) + ")"
 
 
-def _scheduled_counts(samples: DataFrame, subjects: DataFrame, cohort: Cohort, days: Sequence[int]) -> DataFrame:
+def _scheduled_counts(
+    samples: DataFrame, subjects: DataFrame, cohort: Cohort, days: Sequence[int]
+) -> DataFrame:
     """One row per patient, with the mean usable count ``<population>_<visit>`` for each of `days`."""
     patients = cohort.assessed(unambiguous(subjects)).select("subject", "response")
     tubes = CELLS.passing(cohort.samples(samples).where(F.col(DAY).isin(*days)))

@@ -96,9 +96,12 @@ def table_violations(subjects: DataFrame, samples: DataFrame) -> DataFrame:
     return union_all([*in_rows, key_violations(tables)])
 
 
-def constraint_summary(subjects: DataFrame, samples: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+def constraint_summary(
+    subjects: DataFrame, samples: DataFrame, lookups: Mapping[str, DataFrame]
+) -> DataFrame:
     """One row per violated constraint of any kind: its number of rows, and the least offending key."""
-    found = union_all([table_violations(subjects, samples), foreign_key_violations(subjects, samples, lookups)])
+    unmatched = foreign_key_violations(subjects, samples, lookups)
+    found = table_violations(subjects, samples).unionByName(unmatched)
     return found.groupBy("table_name", "constraint", "rule").agg(
         F.expr("sum(n_rows) AS n_rows"), F.expr("min(key) AS first_key")
     )

@@ -16,7 +16,6 @@ from cytotally.plans.cohort import (
     CELLS,
     IS_ASSESSED,
     RESPONSES,
-    STRATUM,
     Cohort,
     arm_points,
     baseline_profiles,
@@ -70,7 +69,9 @@ def _patients_to_score(samples: DataFrame, subjects: DataFrame, cohort: Cohort)
     return patients.select("subject", "response", *BASELINE_FEATURES)
 
 
-def train_response_model(store: Store, cohort: Cohort = Cohort(), folds: int = 10, seed: int = 0) -> DataFrame:
+def train_response_model(
+    store: Store, cohort: Cohort = Cohort(), folds: int = 10, seed: int = 0
+) -> DataFrame:
     """Predict each patient's `probability` of response from baseline data alone.
 
     An assessed patient is scored by the model fitted without their fold. Everyone else is scored
@@ -79,7 +80,8 @@ def train_response_model(store: Store, cohort: Cohort = Cohort(), folds: int = 1
     """
     own_fold = F.pmod(F.xxhash64("subject", F.lit(seed)), F.lit(folds)).cast("int")
     patients = _patients_to_score(store.read(SAMPLES), store.read(SUBJECTS), cohort)
-    patients = checkpoint(patients.withColumn("_fold", F.when(F.expr(IS_ASSESSED), own_fold).otherwise(folds)))
+    fold = F.when(F.expr(IS_ASSESSED), own_fold).otherwise(folds)
+    patients = checkpoint(patients.withColumn("_fold", fold))
 
     scaling = Scaling.of(patients, BASELINE_FEATURES)
     fit = fit_logistic(

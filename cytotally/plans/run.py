@@ -130,7 +130,10 @@ def run_trial(store: Store, settings: Settings, stages: Sequence[str] = STAGE_NA
             continue
         logger.info("Running stage %s, attempt %d", stage.name, attempt)
         stage.run(store, settings)
-        _record(store, stage.name, attempt, inputs=inputs, outputs=_outputs(store, stage))
+        outputs = _outputs(store, stage)
+        _record(store, stage.name, attempt, inputs=inputs, outputs=outputs)
+        for folders in outputs.values():
+            logger.info("Saved %s", folders[-1])
         ran.append(stage.name)
     return ran
 

@@ -142,7 +142,7 @@ def bootstrap_differences(
 ) -> DataFrame:
     """Responders' mean frequency less the others', with a 95% interval from resampling patients."""
     visits = visit_profiles(cohort.samples(samples), ["subject", DAY])
-    units = skew_join(cohort.assessed(subjects).select("subject", "response"), visits, ["subject"])
+    units = skew_join(cohort.assessed(subjects), visits, ["subject"])
     intervals = resampling.bootstrap_mean_difference(units, [DAY], POPULATIONS, RESPONSES, resamples, seed)
     return intervals.withColumnRenamed("column", "population").select(
         *STRATUM, "n_no", "n_yes", "difference", "ci_low", "ci_high"

@@ -74,14 +74,16 @@ def paired_response_rates(pairs: DataFrame, treatments: Arms) -> DataFrame:
         *[F.expr(f"avg(_yes{arm}) AS rate{arm}") for arm in (1, 2)],
         F.expr("avg(_yes2 - _yes1) AS difference"),
         F.expr("1.96D * stddev_samp(_yes2 - _yes1) / sqrt(count(*)) AS _margin"),
-        F.expr("greatest(abs(sum(_yes2 - _yes1)) - 1, 0) / sqrt(greatest(count_if(_yes1 <> _yes2), 1)) AS _z"),
+        F.expr("greatest(abs(sum(_yes2 - _yes1)) - 1, 0) AS _excess"),
+        F.expr("greatest(count_if(_yes1 <> _yes2), 1) AS _discordant"),
     )
     results = {
         "ci_low": F.expr("difference - _margin"),
         "ci_high": F.expr("difference + _margin"),
-        "p_value": tails.normal_two_sided(F.col("_z")),
+        "p_value": tails.normal_two_sided(F.expr("_excess / sqrt(_discordant)")),
     }
-    return treatments.name_columns(rates.withColumns(results).drop("_margin", "_z"), ["rate"])
+    tested = rates.withColumns(results).drop("_margin", "_excess", "_discordant")
+    return treatments.name_columns(tested, ["rate"])
 
 
 def compare_treatments(

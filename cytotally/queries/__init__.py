@@ -1,6 +1,7 @@
 """Every job as a function of ``(spark, data_dir)``, with its default parameters.
 
-``data_dir`` holds one ``<table>.parquet`` per table and is only read. Jobs that write do so in a
-new store in the session's scratch folder; call `cytotally.plans` to choose the store yourself.
+``data_dir`` is a store, or holds one ``<table>.parquet`` per table. It is only read: jobs that write
+do so in a new store in the session's scratch folder. Call `cytotally.plans` to choose the store.
+
 Each ``*_SQL`` constant restates a query's result in plain DuckDB SQL, and the tests compare them.
 """

@@ -130,7 +130,8 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BOX_OUTLIERS_SQL = f"""
-SELECT points.* FROM ({COHORT_POINTS_SQL}) points JOIN ({_FENCED_BOXES_SQL}) USING (population, {DAY}, response)
+SELECT points.*
+FROM ({COHORT_POINTS_SQL}) points JOIN ({_FENCED_BOXES_SQL}) USING (population, {DAY}, response)
 WHERE percentage < q1 - w OR percentage > q3 + w"""
 
 
@@ -147,7 +148,8 @@ def dashboard_population_view(spark: SparkSession, data_dir: str, label: str = "
 
 
 B_CELL_VIEW_SQL = f"""
-SELECT {DAY}, response, label, population, n, q1, median, q3, p_adj, coalesce(p_adj < 0.05, false) AS significant
+SELECT {DAY}, response, label, population, n, q1, median, q3, p_adj,
+       coalesce(p_adj < 0.05, false) AS significant
 FROM ({BOX_SUMMARY_SQL}) LEFT JOIN ({RESPONDER_COMPARISON_SQL}) USING (population, {DAY})
 WHERE label = 'B Cell'"""
 
@@ -158,7 +160,8 @@ def baseline_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BASELINE_SUBSET_SQL = f"""
-SELECT {SUBJECT_COLUMNS}, sample, sample_type, {DAY}, {COUNTS} FROM ({JOINED}) WHERE {IN_COHORT} AND {DAY} = 0"""
+SELECT {SUBJECT_COLUMNS}, sample, sample_type, {DAY}, {COUNTS}
+FROM ({JOINED}) WHERE {IN_COHORT} AND {DAY} = 0"""
 
 
 def _head_count(spark: SparkSession, data_dir: str, report: subset.HeadCount) -> DataFrame:

@@ -149,7 +149,7 @@ FAILED_TOTALS_SQL = _offences_sql(SAMPLES, "total_count", f"{TOTAL} <= 0", TOTAL
 
 
 def project_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A delivery's repeats and faults per project, to judge it before loading."""
+    """A delivery's repeats and faults per project, to assess it before loading."""
     return quality.project_quality(read_table(spark, data_dir, DELIVERY), read_lookups(spark, data_dir))
 
 

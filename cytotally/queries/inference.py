@@ -60,7 +60,8 @@ SELECT population, {DAY}, count(*) AS n_projects,
        sum((u - n_no * n_yes / 2) / (n_no + n_yes + 1)) / sqrt(sum(v / (n_no + n_yes + 1) ** 2)) AS z
 FROM ({u_statistics(_PROJECT_POINTS_SQL, f"project, population, {DAY}")})
 WHERE u IS NOT NULL AND NOT all_tie GROUP BY ALL"""
-STRATIFIED_TEST_SQL = f"SELECT * EXCLUDE (tail), tail AS p_value FROM ({with_normal_tail(_COMBINED_PROJECTS_SQL)})"
+STRATIFIED_TEST_SQL = f"""
+SELECT * EXCLUDE (tail), tail AS p_value FROM ({with_normal_tail(_COMBINED_PROJECTS_SQL)})"""
 
 
 def responder_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,8 @@ _RATIOS_SQL = f"""
 SELECT *, cd4_t_cell / cd8_t_cell AS ratio FROM ({_ASSESSED_SQL})
 WHERE {IN_COHORT} AND {TOTAL} > 0 AND cd4_t_cell >= 0 AND cd8_t_cell > 0"""
 RATIO_COMPARISON_SQL = f"""
-SELECT {DAY}, n_no, n_yes, u, method, p_value, p_adj FROM ({adjusted(rank_tests(_RATIOS_SQL, DAY, "ratio"))})"""
+SELECT {DAY}, n_no, n_yes, u, method, p_value, p_adj
+FROM ({adjusted(rank_tests(_RATIOS_SQL, DAY, "ratio"))})"""
 
 
 def responder_shift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +130,11 @@ def population_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     return screens.correlate_populations(*samples_and_subjects(spark, data_dir))
 
 
-_NUMBERED_SQL = f"SELECT *, row_number() OVER () AS id FROM ({_ASSESSED_SQL} AND {IN_COHORT} AND {IS_COMPLETE})"
+_NUMBERED_SQL = f"""
+SELECT *, row_number() OVER () AS id FROM ({_ASSESSED_SQL} AND {IN_COHORT} AND {IS_COMPLETE})"""
 RANK_CORRELATION_SQL = f"""
-WITH ranks AS MATERIALIZED ({ranked(percentages(_NUMBERED_SQL), f"population, {DAY}, response", "percentage")})
+WITH ranks AS MATERIALIZED (
+    {ranked(percentages(_NUMBERED_SQL), f"population, {DAY}, response", "percentage")})
 SELECT {DAY}, response, a.population AS population_a, b.population AS population_b, count(*) AS n,
        if(min(a.rank) < max(a.rank) AND min(b.rank) < max(b.rank), corr(a.rank, b.rank), NULL) AS rho
 FROM ranks a JOIN ranks b USING (id, {DAY}, response)

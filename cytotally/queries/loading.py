@@ -55,7 +55,8 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ACCEPTED_LINES_SQL = f"""{_PARSED_LINES_SQL}
-SELECT file_name, line_no, {", ".join(f"TRY_CAST({c} AS {kind}) AS {c}" for c, kind in DELIVERY.types.items())}
+SELECT file_name, line_no,
+       {", ".join(f"TRY_CAST({column} AS {kind}) AS {column}" for column, kind in DELIVERY.types.items())}
 FROM parsed WHERE outcome = 'accepted'"""
 
 
@@ -66,7 +67,8 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILE_AUDIT_SQL = f"""{_PARSED_LINES_SQL}
 SELECT file_name,
-       len(list_filter({DELIVERY.columns}, lambda c: c NOT IN coalesce(headers.names, []))) AS missing_columns,
+       len(list_filter({DELIVERY.columns}, lambda c: c NOT IN coalesce(headers.names, [])))
+           AS missing_columns,
        coalesce(len(list_filter(headers.names, lambda n: n NOT IN {DELIVERY.columns})), 0) AS extra_columns,
        count(outcome) AS data_lines,
        {", ".join(f"count(*) FILTER (outcome = '{o}') AS {o}" for o in (*csv_lines.REASONS, "accepted"))}
@@ -132,7 +134,8 @@ def samples_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RELOAD_CHANGES_SQL = f"""
 WITH stored AS (SELECT sample, list_sort(list(({SAMPLE_COLUMNS}))) AS content FROM samples GROUP BY sample),
-fresh AS (SELECT sample, list_sort(list(({SAMPLE_COLUMNS}))) AS content FROM ({DELIVERED_SAMPLES}) GROUP BY sample)
+fresh AS (
+    SELECT sample, list_sort(list(({SAMPLE_COLUMNS}))) AS content FROM ({DELIVERED_SAMPLES}) GROUP BY sample)
 SELECT coalesce(stored.sample, fresh.sample) AS sample,
        CASE WHEN stored.content IS NULL THEN 'added' WHEN fresh.content IS NULL THEN 'removed'
             ELSE 'changed' END AS change,

@@ -32,7 +32,8 @@ CHANGE_FROM_BASELINE_SQL = f"""
 WITH visits AS ({_VISITS_SQL})
 SELECT subject, sample_type, {DAY}, population, percentage, baseline, percentage - baseline AS change,
        percentage / nullif(baseline, 0) AS fold_change
-FROM visits LEFT JOIN (SELECT subject, sample_type, population, percentage AS baseline FROM visits WHERE {DAY} = 0)
+FROM visits
+LEFT JOIN (SELECT subject, sample_type, population, percentage AS baseline FROM visits WHERE {DAY} = 0)
      USING (subject, sample_type, population)
 WHERE {DAY} > 0"""
 
@@ -61,7 +62,8 @@ SELECT population, {DAY}, response, count(*) AS n, sum(if(change > 0, rank, 0))
        (w_plus - sum(rank) / 2) / sqrt(sum(rank * rank) / 4) AS z
 FROM ({ranked(f"{_ARM_CHANGES_SQL} AND change <> 0", f"population, {DAY}, response", "abs(change)")})
 GROUP BY population, {DAY}, response"""
-SIGNED_RANK_SQL = f"SELECT * EXCLUDE (z, tail), tail AS p_value FROM ({with_normal_tail(_SIGNED_RANK_SUMS_SQL)})"
+SIGNED_RANK_SQL = f"""
+SELECT * EXCLUDE (z, tail), tail AS p_value FROM ({with_normal_tail(_SIGNED_RANK_SUMS_SQL)})"""
 
 
 def healthy_reference_percentile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ ALL_HEAD_COUNTS_SQL = union(
     f"""SELECT condition, treatment, sample_type, {DAY}, '{breakdown}' AS breakdown, {value} AS value,
                count(DISTINCT [sample]) AS n_samples, count(DISTINCT subject) AS n_subjects
         FROM ({JOINED}) GROUP BY ALL"""
-    for breakdown, value in {"all": "NULL", "project": "project", "response": "response", "sex": "sex"}.items()
+    for breakdown, value in [("all", "NULL"), *[(name, name) for name in ("project", "response", "sex")]]
 )
 
 
@@ -127,7 +127,8 @@ def subject_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUBJECT_HISTORY_SQL = """
 WITH states AS (
-    SELECT *, if(amendment_kind = 'withdraw', NULL, (project, condition, age, sex, treatment, response)) AS state
+    SELECT *,
+           if(amendment_kind = 'withdraw', NULL, (project, condition, age, sex, treatment, response)) AS state
     FROM subject_amendments
     QUALIFY row_number() OVER (PARTITION BY subject, amended_at ORDER BY amendment_id DESC) = 1),
 starts AS (

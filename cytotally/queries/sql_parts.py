@@ -5,7 +5,7 @@ They favour the obvious over the fast: rows multiply in joins, and windows span
 
 from __future__ import annotations
 
-from cytotally.schemas import DAY, POPULATION_LABELS, POPULATIONS, SAMPLES, SUBJECTS
+from cytotally.schemas import POPULATION_LABELS, POPULATIONS, SAMPLES, SUBJECTS
 
 COUNTS = ", ".join(POPULATIONS)
 SAMPLE_COLUMNS = ", ".join(SAMPLES.columns)
@@ -90,7 +90,8 @@ orderings AS (
     SELECT few, many, 0 AS step, k, (k = 0)::HUGEINT AS ways
     FROM (SELECT few, many, unnest(range(max(low) + 1)) AS k FROM tests WHERE method = 'exact' GROUP BY 1, 2)
     UNION ALL
-    SELECT few, many, step + 1, k, sum(ways - earlier) OVER (PARTITION BY few, many, k % (step + 1) ORDER BY k)
+    SELECT few, many, step + 1, k,
+           sum(ways - earlier) OVER (PARTITION BY few, many, k % (step + 1) ORDER BY k)
     FROM (SELECT *, lag(ways, many + step + 1, 0) OVER (PARTITION BY few, many ORDER BY k) AS earlier
           FROM orderings WHERE step < few)),
 exact AS (

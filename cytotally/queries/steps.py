@@ -257,7 +257,8 @@ def benjamini_hochberg(spark: SparkSession, data_dir: str) -> DataFrame:
     return fdr.benjamini_hochberg(screens.project_tests(*samples_and_subjects(spark, data_dir)), ["project"])
 
 
-ADJUSTED_PER_PROJECT_SQL = f"SELECT * EXCLUDE (scaled) FROM ({adjusted(inference.PROJECT_TESTS_SQL, 'project')})"
+ADJUSTED_PER_PROJECT_SQL = f"""
+SELECT * EXCLUDE (scaled) FROM ({adjusted(inference.PROJECT_TESTS_SQL, "project")})"""
 
 
 # Scalar functions
@@ -294,7 +295,8 @@ def population_slug(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells counted per population, with its listed label and the code that the label selects."""
-    labelled = _cells_per_population(spark, data_dir).withColumn("label", look_up("population", POPULATION_LABELS))
+    cells = _cells_per_population(spark, data_dir)
+    labelled = cells.withColumn("label", look_up("population", POPULATION_LABELS))
     return labelled.withColumn("selects", look_up("label", dashboard.POPULATION_BY_LABEL))
 
 

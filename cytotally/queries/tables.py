@@ -1,4 +1,4 @@
-"""Access to a folder that holds one ``<table>.parquet`` per table."""
+"""Access to a folder of tables: one ``<table>.parquet`` each, or else a store."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.runtime import session_scratch
 from cytotally.schemas import LOOKUPS, SAMPLES, SUBJECTS, Dataset
+from cytotally.sources import files
 from cytotally.sources.store import Store, load
 
 
@@ -13,8 +14,14 @@ def table_path(data_dir: str, table: Dataset) -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
 
+def _is_plain(spark: SparkSession, data_dir: str, table: Dataset) -> bool:
+    return bool(files.glob(spark, files.escape(table_path(data_dir, table))))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Dataset) -> DataFrame:
-    return load(spark, table, table_path(data_dir, table))
+    if _is_plain(spark, data_dir, table):
+        return load(spark, table, table_path(data_dir, table))
+    return Store(spark, data_dir).read(table)
 
 
 def samples_and_subjects(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -26,6 +33,10 @@ def read_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def new_store(spark: SparkSession, data_dir: str, *starting_with: Dataset) -> Store:
-    """A scratch store that starts with some of the folder's tables, without copying them."""
-    adopted = {table.name: table_path(data_dir, table) for table in starting_with}
-    return Store(spark, session_scratch(spark).new_path(), adopted)
+    """A scratch store that starts with some of the folder's tables. Plain ones are not copied."""
+    adopted = {t.name: table_path(data_dir, t) for t in starting_with if _is_plain(spark, data_dir, t)}
+    store = Store(spark, session_scratch(spark).new_path(), adopted)
+    for table in starting_with:
+        if table.name not in adopted:
+            store.replace(table, read_table(spark, data_dir, table))
+    return store

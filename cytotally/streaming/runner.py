@@ -104,10 +104,12 @@ def run_stream(
     """Call `apply` on each batch until the stream ends or is stopped. Failures are raised."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        # The id lasts as long as the checkpoint, and so as long as the batches' numbering.
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Spilling runs the stateful step exactly once. It also moves the rows to the store's
         # session, which has adaptive execution, and tells the planner how small they are.
         with closing(Scratch(store.spark)) as scratch:
-            apply(Batch(scratch.spill(rows), f"{name}-{number}", scratch))
+            apply(Batch(scratch.spill(rows), f"{query_id}-{number}", scratch))
         for dataset in outputs:
             store.prune(dataset)
 

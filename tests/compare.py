@@ -64,4 +64,5 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def local_files(store: Store, dataset: Dataset, pattern: str) -> list[Path]:
     """The dataset's current files, in the order in which they were written."""
-    return sorted(path for folder in store.paths(dataset) for path in Path(folder.removeprefix("file:")).glob(pattern))
+    folders = [Path(folder.removeprefix("file:")) for folder in store.paths(dataset)]
+    return sorted(path for folder in folders for path in folder.glob(pattern))

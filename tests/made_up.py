@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.schemas import (
     AMENDMENTS,
-    DAY,
     DELIVERY,
     DELIVERY_LINES,
     FEED,
@@ -26,7 +25,15 @@ from cytotally.schemas import (
 )
 
 START = datetime(2025, 3, 29, tzinfo=UTC)
-AWKWARD_TEXTS = [" padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "#1", "\u518d\U0001f9ea"]
+AWKWARD_TEXTS = [
+    " padded ",
+    'say "hi", twice',
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\slash\\",
+    "#1",
+    "50\N{MICRO SIGN}l \N{TEST TUBE}",
+]
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 
@@ -162,7 +169,8 @@ def odd_trial(seed: int = 1) -> dict[Dataset, list[dict]]:
     feed = [draw.message(number) for number in range(900)]
     amendments = [draw.amendment(number) for number in range(240)]
     columns = DELIVERY.columns
-    headers = [columns, columns[::-1], [*columns, "notes"], columns[1:], [*columns, "age"], ["", " age", *columns]]
+    headers = [columns, columns[::-1], [*columns, "notes"], columns[1:], [*columns, "age"]]
+    headers.append(["", " age", *columns])
     lines = [line for at, header in enumerate(headers * 2) for line in draw.lines(f"file{at}.csv", header)]
     lines += draw.lines("quoted.csv", columns, quoting=csv.QUOTE_ALL)
     lines += draw.lines("broken.csv", ['a"b', *columns], quotechar="'")

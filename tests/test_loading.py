@@ -38,7 +38,8 @@ def test_raw_files_are_numbered_across_splits_and_bad_lines_set_aside(spark, sto
     # Made-up damage: an open quote, a field too many, and a bound in place of a number.
     bad = ['"' + good[0], good[0] + ",", good[0].replace(",10,", ",<10,")]
     header = csv_line(DELIVERY.columns)
-    (tmp_path / "a.csv").write_text("\n".join(["\N{BYTE ORDER MARK}" + header, *good, "", header, *bad]), "utf-8")
+    lines = ["\N{BYTE ORDER MARK}" + header, *good, "", header, *bad]
+    (tmp_path / "a.csv").write_text("\n".join(lines), "utf-8")
     write_csv(tmp_path / "b.csv", [flat()], DELIVERY.columns[1:])
 
     accepted = load.accept_lines(store, csv_lines.read_lines(spark, f"{tmp_path}/*.csv"))
@@ -48,11 +49,13 @@ def test_raw_files_are_numbered_across_splits_and_bad_lines_set_aside(spark, sto
 
 
 def test_load_keeps_and_reports_bad_rows_and_lookups_only_grow(store, tmp_path):
-    load.load_delivery(store, write_csv(tmp_path / "first.csv", [flat("sample9", "sbj9", condition="glioma")]))
+    earlier = [flat("sample9", "sbj9", condition="glioma")]
+    load.load_delivery(store, write_csv(tmp_path / "first.csv", earlier))
     rows = [flat(), flat(), flat("sample2", age=51), flat("sample3", "sbj2", condition="", nk_cell=-1)]
     load.load_delivery(store, write_csv(tmp_path / "second.csv", rows))
 
-    assert rows_of(store.read(SUBJECTS).select("subject", "age")) == [("sbj1", 50), ("sbj1", 51), ("sbj2", 50)]
+    ages = rows_of(store.read(SUBJECTS).select("subject", "age"))
+    assert ages == [("sbj1", 50), ("sbj1", 51), ("sbj2", 50)]
     assert rows_of(store.read(SAMPLES).select("sample")) == [("sample1",), ("sample2",), ("sample3",)]
     assert rows_of(store.read(LOOKUPS["condition"])) == [("glioma",), ("melanoma",)]
     assert rows_of(store.read(LOOKUPS["treatment"])) == [("miraclib",)]
@@ -77,7 +80,8 @@ def test_validated_load_quarantines_whole_rows(spark, store):
     load.validated_load(store, frame(spark, DELIVERY, rows))
     assert rows_of(store.read(SUBJECTS)) == [tuple(subject().values())]
     assert rows_of(store.read(SAMPLES)) == [tuple(sample().values())]
-    assert rows_of(store.read(load.QUARANTINES[SUBJECTS])) == [(*subject("sbj2", sex="m").values(), "invalid")]
+    invalid = subject("sbj2", sex="m")
+    assert rows_of(store.read(load.QUARANTINES[SUBJECTS])) == [(*invalid.values(), "invalid")]
     assert rows_of(store.read(load.QUARANTINES[SAMPLES])) == [
         (*sample("sample2", "sbj2").values(), "orphan"),
         (*sample("sample3", b_cell=None).values(), "missing"),
@@ -111,7 +115,8 @@ def test_changing_the_samples_twice_changes_nothing_more(spark, store):
         assert rows_of(frequencies.refresh_frequencies(store, delivery).drop("refreshed")) == saved
 
     corrected = sample(b_cell=11)
-    feed = [message(1, 5, corrected), message(2, 4, sample()), message(3, 0, {"sample": "sample2"}, "retract")]
+    retraction = message(3, 0, {"sample": "sample2"}, "retract")
+    feed = [message(1, 5, corrected), message(2, 4, sample()), retraction]
     for _ in range(2):
         maintenance.merge_feed(store, frame(spark, FEED, feed))
         assert rows_of(store.read(SAMPLES)) == [tuple(sample(None, None).values()), tuple(corrected.values())]
@@ -119,7 +124,8 @@ def test_changing_the_samples_twice_changes_nothing_more(spark, store):
 
 def test_a_withdrawal_that_was_stopped_between_the_tables_is_finished_by_a_rerun(spark, store):
     store.replace(SUBJECTS, frame(spark, SUBJECTS, [subject(), subject("sbj2")]))
-    store.replace(SAMPLES, frame(spark, SAMPLES, [sample(), sample("sample2", "sbj2"), sample("sample3", None)]))
+    tubes = [sample(), sample("sample2", "sbj2"), sample("sample3", None)]
+    store.replace(SAMPLES, frame(spark, SAMPLES, tubes))
     withdrawal = {"amendment_id": 1, "amendment_kind": "withdraw", "amended_at": START, "subject": "sbj1"}
     amendments = frame(spark, AMENDMENTS, [withdrawal])
     with pytest.raises(Interrupted):
@@ -142,7 +148,7 @@ def test_typo_candidates_match_brute_force(spark, odd_dir):
     for column, lookup in LOOKUPS.items():
         names = set(brute.table(odd_dir, lookup.name).name)
         counts = delivery[column].value_counts().items()
-        expected += [(column, value, n, *nearest_name(value, names)) for value, n in counts if value not in names]
+        expected += [(column, v, n, *nearest_name(v, names)) for v, n in counts if v not in names]
     assert rows_of(checks.lookup_typo_candidates(spark, odd_dir)) == sorted(expected)
 
 
@@ -152,5 +158,5 @@ def test_typo_distance_counts_code_points_and_folds_only_ascii(spark):
     names = ["abab", " Ba\N{LATIN SMALL LETTER E WITH ACUTE}", "\N{TEST TUBE}" * 5, "bbb", "BBB "]
     delivery = spark.createDataFrame([(value,) for value in values], "condition string")
     lookups = {"condition": spark.createDataFrame([(name,) for name in names], "name string")}
-    expected = [("condition", value, 1, *nearest_name(value, names)) for value in values if value not in names]
+    expected = [("condition", v, 1, *nearest_name(v, names)) for v in values if v not in names]
     assert rows_of(quality.typo_candidates(delivery, lookups)) == expected

@@ -32,7 +32,8 @@ def test_logistic_coefficients_zero_the_penalised_gradient(spark, odd_dir):
 
 
 def test_logistic_fit_survives_separation_and_declines_a_single_label(spark):
-    rows = spark.createDataFrame([(x, x > 0) for x in (-900.0, -2.0, -1.0, 1.0, 5000.0)], "x double, y boolean")
+    separated = [(x, x > 0) for x in (-900.0, -2.0, -1.0, 1.0, 5000.0)]
+    rows = spark.createDataFrame(separated, "x double, y boolean")
     assert 0 < fit_logistic(rows, ["x"], F.col("y")).coefficients[1] < 2
     assert fit_logistic(rows.where("y"), ["x"], F.col("y")) is None
 
@@ -60,7 +61,8 @@ def test_no_prediction_depends_on_the_patients_own_label(spark, odd_dir):
     store = new_store(spark, odd_dir, SUBJECTS, SAMPLES)
     before = response_models.train_response_model(store).toPandas().set_index("subject").sort_index()
     single = brute.table(odd_dir, "subjects").drop_duplicates("subject", keep=False)
-    expected = single.query("condition == 'melanoma' and treatment == 'miraclib'").merge(brute.visits(odd_dir))
+    in_cohort = single.query("condition == 'melanoma' and treatment == 'miraclib'")
+    expected = in_cohort.merge(brute.visits(odd_dir))
     assert list(before.index) == sorted(expected.query(f"{DAY} == 0").subject)
     assert before.probability.between(0, 1).all()
 
@@ -103,7 +105,8 @@ def test_mixed_model_has_a_closed_form_when_balanced_and_no_estimates_when_degen
     }
     rows = [(case, *row, 1) for case, own in cases.items() for row in own]
     table = spark.createDataFrame(rows, "kind string, unit int, x int, y double, weight int")
-    fits = {row[0]: row[2:] for row in rows_of(fit_random_intercept(table, ["kind"], "unit", ["x"], "y", "weight"))}
+    fitted = fit_random_intercept(table, ["kind"], "unit", ["x"], "y", "weight")
+    fits = {row[0]: row[2:] for row in rows_of(fitted)}
     assert fits.pop("balanced") == pytest.approx((6, 2, np.var([2.5, 6.5, 12]) - 1 / 6, 1 / 3))
     assert set(fits.values()) == {(None,) * 4} and len(fits) == 3
 
@@ -132,18 +135,21 @@ def test_anomaly_scores_match_a_matrix_inverse(spark, odd_dir):
     expected = log_counts(odd_dir).dropna(subset="sample_type").assign(score=np.nan)
     for _, rows in expected.groupby("sample_type"):
         if len(rows) >= 30:
-            x = rows[COUNTS[:4]].sub(rows.monocyte, axis=0).pipe(lambda ratios: ratios - ratios.mean()).to_numpy()
+            ratios = rows[COUNTS[:4]].sub(rows.monocyte, axis=0)
+            x = (ratios - ratios.mean()).to_numpy()
             expected.loc[rows.index, "score"] = (x @ np.linalg.inv(np.cov(x.T)) * x).sum(axis=1)
     expected = expected.assign(unusual=expected.score > 18.467)[scores.columns]
     assert scores.unusual.any() and scores.score.isna().any()
-    pd.testing.assert_frame_equal(*[f.sort_values(list(f.columns), ignore_index=True) for f in (scores, expected)])
+    in_order = [rows.sort_values(list(rows.columns), ignore_index=True) for rows in (scores, expected)]
+    pd.testing.assert_frame_equal(*in_order)
 
 
 def test_degenerate_compositions_have_no_axes_and_no_scores(spark):
     level = frame(spark, SAMPLES, [sample(counts=[at] * 5) for at in range(1, 40)])
     assert composition_models.composition_axes(level).isEmpty()
     collinear = frame(spark, SAMPLES, [sample(counts=(at, at, at * at, at % 7, 9)) for at in range(40)])
-    assert set(rows_of(composition_models.anomaly_scores(collinear).select("score", "unusual"))) == {(None, False)}
+    scores = composition_models.anomaly_scores(collinear)
+    assert set(rows_of(scores.select("score", "unusual"))) == {(None, False)}
 
 
 def test_immune_profiles_are_stable_tight_and_saved(spark, trial_dir):
@@ -169,7 +175,8 @@ def test_immune_profiles_are_stable_tight_and_saved(spark, trial_dir):
 
 def test_clusters_ignore_partitioning_and_find_rare_points_that_the_sample_missed(spark):
     def clusters(rows, **options):
-        return rows_of(fit_kmeans(rows, "id", ["x", "y"], 4, **options).assign(rows).select("id", "cluster", "distance"))
+        clustering = fit_kmeans(rows, "id", ["x", "y"], 4, **options)
+        return rows_of(clustering.assign(rows).select("id", "cluster", "distance"))
 
     cloud = spark.range(900).selectExpr("id", "id % 4 * 10 + sin(id) AS x", "cos(id * id) AS y")
     assert clusters(cloud, sample_size=50) == clusters(cloud.repartition(7), sample_size=50)
@@ -195,14 +202,16 @@ def test_imputation_removes_the_bias_of_gaps_that_depend_on_other_values(spark):
 
 
 def test_pooling_follows_rubins_rules(spark):
-    estimates = spark.createDataFrame([(1.0, 0.5), (2.0, 1.0), (3.0, 1.5)], "estimate double, variance double")
+    rows = [(1.0, 0.5), (2.0, 1.0), (3.0, 1.5)]
+    estimates = spark.createDataFrame(rows, "estimate double, variance double")
     total = 1 + 4 / 3
     p_value = brute.student_p(2 / total**0.5, 2 * (1 + 3 / 4) ** 2)
     assert tuple(imputation.pool(estimates, []).first()) == pytest.approx((2, total**0.5, 4 / 7, p_value))
 
 
 def test_completed_visits_have_no_gaps_even_on_faulty_tables(spark, odd_dir):
-    completed = missing_visits.completed_visits(*samples_and_subjects(spark, odd_dir), imputations=2).toPandas()
+    samples, subjects = samples_and_subjects(spark, odd_dir)
+    completed = missing_visits.completed_visits(samples, subjects, imputations=2).toPandas()
     visits = completed.groupby(["imputation", "subject", DAY]).percentage
     assert len(visits) == 2 * completed.subject.nunique() * len(SCHEDULED_DAYS)
     assert np.allclose(visits.sum(), 100) and (visits.count() == 5).all() and completed.percentage.min() >= 0
@@ -213,7 +222,8 @@ def test_completed_visits_have_no_gaps_even_on_faulty_tables(spark, odd_dir):
 def test_imputed_comparison_recovers_effects_after_many_visits_are_hidden(spark, trial_dir):
     samples, subjects = samples_and_subjects(spark, trial_dir)
     hidden = samples.where(f"{DAY} <> 14 OR pmod(hash(subject), 3) > 0")
-    pooled = missing_visits.compare_with_imputation(hidden, subjects).toPandas().set_index(["population", DAY])
+    pooled = missing_visits.compare_with_imputation(hidden, subjects).toPandas()
+    pooled = pooled.set_index(["population", DAY])
     units = brute.patients(trial_dir).merge(brute.visits(trial_dir))
     assert len(pooled) == 15
     for (population, day), effect in pooled.effect.items():
@@ -243,9 +253,10 @@ def test_matching_removes_confounding_by_age(spark, store):
     assert rates[None].ci_low < 0 < rates[None].ci_high and rates[None].p_value > 0.05
     assert rates[None].n_pairs == rates["melanoma"].n_pairs + rates["carcinoma"].n_pairs > 1000
 
-    balance = {(row.variable, row.patients): row.std_difference for row in store.read(treatments.BALANCE).collect()}
+    balance = {row[:2]: row.std_difference for row in store.read(treatments.BALANCE).collect()}
     assert balance["age", "all"] > 0.5 and abs(balance["age", "matched"]) < 0.03
-    matched = store.read(treatments.PAIRS).toPandas().merge(pd.DataFrame(subjects)[["subject", "sex"]].fillna(""))
+    sexes = pd.DataFrame(subjects)[["subject", "sex"]].fillna("")
+    matched = store.read(treatments.PAIRS).toPandas().merge(sexes)
     assert matched.subject.is_unique and "sbj0" not in set(matched.subject)
     variety = matched.groupby("pair")[["subject", "treatment", "condition", "sex"]].nunique()
     assert (variety == [2, 2, 1, 1]).all(axis=None)

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from cytotally.operators import resampling
+from cytotally.operators.draws import Blocks, without_replacement
 from cytotally.plans import comparison
 from cytotally.plans.cohort import BOX, RESPONSES
 from cytotally.queries import analysis, inference
@@ -17,10 +18,8 @@ from tests.compare import rows_of, sql_frame
 @pytest.mark.parametrize("units, block_size", [(103, 10), (10**12 + 7, 3 * 10**11)])
 def test_blocks_share_out_a_draw_without_replacement(units, block_size):
     draws = np.full(4000, units // 3)
-    parts = [
-        resampling._block_draws([5], resampling._split_without_replacement, draws, units, block, block_size)[0]
-        for block in range(-(-units // block_size))
-    ]
+    blocks = [pd.DataFrame({"_units": [units], "_block": at}) for at in range(-(-units // block_size))]
+    parts = [Blocks(block_size).share(block, draws, without_replacement, [5])[0] for block in blocks]
     assert (sum(parts) == draws).all()
     share = draws[0] / units
     variance = block_size * share * (1 - share) * (units - block_size) / (units - 1)
@@ -46,10 +45,11 @@ def test_bootstrap_interval_lies_where_many_more_resamples_put_it(spark, trial_d
 
 def test_bootstrap_in_many_blocks_has_the_right_spread_and_ignores_row_order(spark):
     rng = np.random.default_rng(5)
-    rows = pd.DataFrame({"x": rng.normal(size=700).round(1), "response": rng.choice(["no", "yes", None], 700)})
+    responses = rng.choice(["no", "yes", None], 700)
+    rows = pd.DataFrame({"x": rng.normal(size=700).round(1), "response": responses})
     first, second = (
-        resampling.bootstrap_mean_difference(spark.createDataFrame(r), [], ["x"], RESPONSES, block_size=7).first()
-        for r in (rows, rows[::-1])
+        resampling.bootstrap_mean_difference(units, [], ["x"], RESPONSES, blocks=Blocks(7)).first()
+        for units in map(spark.createDataFrame, (rows, rows[::-1]))
     )
     assert first == second
     error = sum(arm.var() / len(arm) for arm in brute.arms(rows, "x")) ** 0.5
@@ -99,9 +99,12 @@ def test_permutation_test_in_several_blocks_matches_full_enumeration(spark):
         columns=["subject", DAY, "x", "y"],
     )
     frames = map(spark.createDataFrame, (units, values))
-    tests = resampling.max_rank_permutation_test(*frames, "subject", [DAY], ["x", "y"], RESPONSES, block_size=3)
+    tests = resampling.max_rank_permutation_test(
+        *frames, "subject", [DAY], ["x", "y"], RESPONSES, blocks=Blocks(3)
+    )
     every = np.array([np.isin(range(10), chosen) for chosen in combinations(range(10), 4)])
-    assert_family_p_values(tests.select("column", DAY, "statistic", "p_family").collect(), units, values, "xy", every)
+    results = tests.select("column", DAY, "statistic", "p_family").collect()
+    assert_family_p_values(results, units, values, ["x", "y"], every)
 
 
 def test_plotted_points_are_a_fair_and_repeatable_draw(spark, trial_dir):
@@ -112,12 +115,13 @@ def test_plotted_points_are_a_fair_and_repeatable_draw(spark, trial_dir):
         assert len(draw) == min(500, len(box)) and (draw.box_size == len(box)).all()
         counts = [rows.fillna({"sample": ""}).value_counts(["sample", "percentage"]) for rows in (draw, box)]
         assert counts[0].sub(counts[1], fill_value=0).max() <= 0
-        below = [np.searchsorted(np.sort(r.percentage), box.percentage, "right") / len(r) for r in (draw, box)]
+        below = [np.sort(r.percentage).searchsorted(box.percentage, "right") / len(r) for r in (draw, box)]
         assert np.abs(below[0] - below[1]).max() <= 0.12
 
 
 def test_small_draws_from_faulty_tables_ignore_row_order(spark, odd_dir):
     samples, subjects = samples_and_subjects(spark, odd_dir)
-    first, second = (rows_of(comparison.plot_points(s, subjects, size=5)) for s in (samples, samples.repartition(3)))
+    first = rows_of(comparison.plot_points(samples, subjects, size=5))
+    second = rows_of(comparison.plot_points(samples.repartition(3), subjects, size=5))
     sizes = sql_frame(odd_dir, inference.ARM_POINTS_SQL).groupby(list(BOX)).size()
     assert first == second and len(first) == sizes.clip(upper=5).sum()

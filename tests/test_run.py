@@ -7,11 +7,12 @@ import pytest
 from cytotally import cli
 from cytotally.plans import comparison, dashboard, run, subset
 from cytotally.plans.cohort import Cohort
-from cytotally.schemas import DAY, POPULATIONS
+from cytotally.schemas import DAY, DELIVERY, POPULATIONS
+from cytotally.sources.csv_files import read_csv
 from cytotally.sources.store import Store
 from tests.compare import local_files, rows_of
 from tests.interruption import Interrupted, InterruptedStore
-from tests.made_up import flat, write_csv
+from tests.made_up import flat, frame, write_csv
 
 
 def two_day_trial() -> list[dict]:
@@ -21,7 +22,8 @@ def two_day_trial() -> list[dict]:
         for day in (0, 7):
             lift = number + (50 if day and number % 2 else 0)
             attributes = {"response": ["no", "yes"][number % 2], "sex": "FFM"[number % 3], DAY: day}
-            rows.append(flat(f"sample{number}-{day}", f"sbj{number}", b_cell=lift, monocyte=135 - lift, **attributes))
+            counts = {"b_cell": lift, "monocyte": 135 - lift}
+            rows.append(flat(f"sample{number}-{day}", f"sbj{number}", **counts, **attributes))
     return rows
 
 
@@ -69,7 +71,8 @@ def test_saved_reports_hold_the_known_answers_in_order(finished):
         comparison.SIGNIFICANT: [["b_cell", "7"], ["monocyte", "7"]],
     }.items():
         (report,) = local_files(store, dataset, "*.csv")
-        assert [line.split(",")[:2] for line in report.read_text().splitlines()] == [["population", DAY], *strata]
+        header, *lines = [line.split(",")[:2] for line in report.read_text().splitlines()]
+        assert header == ["population", DAY] and lines == strata
 
 
 def test_the_dashboard_filters_and_warns(finished, store):
@@ -80,16 +83,31 @@ def test_the_dashboard_filters_and_warns(finished, store):
             assert dashboard.population_view(source, label).isEmpty()
 
 
-def test_the_command_line_shows_results_and_saves_a_query(spark, finished, odd_dir, tmp_path, capsys):
-    def command(*arguments):
+@pytest.fixture
+def command(spark, capsys):
+    def printed(*arguments) -> str:
         cli.execute(spark, cli.parser().parse_args(arguments))
         return capsys.readouterr().out
 
+    return printed
+
+
+def test_the_command_line_appends_mixed_files_and_exports_them(store, tmp_path, command):
+    first = write_csv(tmp_path / "in" / "a.csv", [flat()])
+    later = [flat("sample2"), flat("sample3", age="old")]
+    write_csv(tmp_path / "in" / "b.csv", later, DELIVERY.columns[::-1])
+    command("update", "validated-load", "--source", first, "--store", store.root)
+    command("update", "append", "--lenient", "--source", str(tmp_path / "in"), "--store", store.root)
+    exported = read_csv(store.spark, command("export", "--store", store.root).strip(), DELIVERY)
+    assert rows_of(exported) == rows_of(frame(store.spark, DELIVERY, [flat(), flat("sample2")]))
+
+
+def test_the_command_line_shows_results_and_queries_a_store(spark, finished, tmp_path, command):
     shown = command("show", "tests", "--significant-only", "--store", finished[0].root)
     assert "monocyte" in shown and "nk_cell" not in shown
     assert "prj1" in command("show", "subset", "--store", finished[0].root)
-    command("query", "cohort_attrition", "--tables", odd_dir, "--output", str(tmp_path / "out"))
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 7
+    command("query", "subjects_by_sex", "--tables", finished[0].root, "--output", str(tmp_path / "out"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("F", 8), ("M", 4)]
 
 
 def test_stages_run_alone_and_again_only_when_something_changed(store, tmp_path):

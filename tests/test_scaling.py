@@ -42,7 +42,10 @@ def test_running_aggregate_equals_a_plain_window(unevenly_sliced, how):
 
 def test_bounded_window_equals_a_plain_window(unevenly_sliced):
     def columns(window):
-        return {"behind": F.sum("value").over(window.rowsBetween(-3, -1)), "ahead": F.lead("value", 3).over(window)}
+        return {
+            "behind": F.sum("value").over(window.rowsBetween(-3, -1)),
+            "ahead": F.lead("value", 3).over(window),
+        }
 
     expected = unevenly_sliced.withColumns(columns(Window.partitionBy("key").orderBy("at")))
     assert rows_of(nearby(unevenly_sliced, ["key"], ["at"], 3, columns)) == rows_of(expected)
@@ -51,7 +54,8 @@ def test_bounded_window_equals_a_plain_window(unevenly_sliced):
 def test_magnitude_slices_follow_the_order_of_all_doubles(spark):
     positive = [5e-324, 1e-300, 0.5, 1.0, 1.002, 100.0, 1e308, float("inf")]
     values = [(value,) for value in [*[-v for v in reversed(positive)], 0.0, *positive]]
-    slices = [row[0] for row in spark.createDataFrame(values, "x double").select(magnitude_slice("x")).collect()]
+    sliced = spark.createDataFrame(values, "x double").select(magnitude_slice("x"))
+    slices = [row[0] for row in sliced.collect()]
     assert slices == sorted(set(slices))
 
 
@@ -70,7 +74,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, settings, c
             "spark.sql.shuffle.partitions": "24",
         }
     )
-    facts = spark.range(60_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS x")
+    ids = spark.range(60_000, numPartitions=4)
+    facts = ids.selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS x")
     totals = spark.range(2000).groupBy(F.expr("id % 1000 AS key")).count()
     result = skew_join(facts, totals, ["key"], how, null_safe).groupBy("key").max()
     assert len(result.collect()) == 1000
@@ -89,7 +94,8 @@ def test_one_id_on_every_row_of_both_tables_stays_linear(spark):
         "if(id < 5000, 'no', 'yes') AS response",
     )
     effects = comparison.responder_effects(comparison.cohort_points(samples, subjects))
-    assert rows_of(effects.select("n_no", "n_yes", "effect")) == [(2 * 10**12, 6 * 10**12, pytest.approx(0.5))] * 5
+    expected = (2 * 10**12, 6 * 10**12, pytest.approx(0.5))
+    assert rows_of(effects.select("n_no", "n_yes", "effect")) == [expected] * len(POPULATIONS)
 
 
 def test_repeating_rows_across_chunks(spark):
@@ -102,7 +108,8 @@ def test_long_chains_and_large_stars_contract_to_their_least_node(spark):
     chain = random.Random(8).sample([f"c{number}" for number in range(120)], 120)
     star = [f"s{number}" for number in range(500)]
     rows = [(node, f"link{at + end}") for at, node in enumerate(chain) for end in (0, 1)]
-    rows += [(node, "hub") for node in star] + [("alone", "x"), ("alone", "x"), (None, "x"), ("c1", None), ("s1", None)]
+    rows += [(node, "hub") for node in star]
+    rows += [("alone", "x"), ("alone", "x"), (None, "x"), ("c1", None), ("s1", None)]
     edges = shared_value_edges(spark.createDataFrame(rows, "node string, value string"), "node", "value")
     assert edges.count() == 119 + 499
     expected = sorted((node, min(group), len(group)) for group in (chain, star) for node in group)

@@ -13,6 +13,9 @@ from tests.compare import rows_of, sql_frame
 
 ARMS = Arms("response", "no", "yes")
 WEIGHTED = Measure("percentage", "weight")
+BOTH_WAYS = pytest.mark.parametrize(
+    "limits", [{}, {"task_values": 5, "block_size": 16}], ids=["in one task", "in blocks"]
+)
 
 
 def all_pairs(points: pd.DataFrame, keys: list[str]) -> list[tuple]:
@@ -32,7 +35,7 @@ def test_responder_shift_equals_the_median_of_all_pairs(spark, odd_dir):
     assert rows_of(inference.responder_shift_estimate(spark, odd_dir)) == expected
 
 
-@pytest.mark.parametrize("limits", [{}, {"task_values": 5, "block_size": 16}], ids=["in one task", "in blocks"])
+@BOTH_WAYS
 def test_shift_is_exact_to_the_last_bit(spark, limits):
     rng = np.random.default_rng(3)
     shapes = {
@@ -53,7 +56,9 @@ def test_shift_is_exact_to_the_last_bit(spark, limits):
     assert rows_of(estimates) == all_pairs(rows.loc[rows.index.repeat(rows.weight)], ["stratum"])
 
 
-def test_more_pairs_than_a_long_can_count(spark):
+@BOTH_WAYS
+def test_more_pairs_than_a_long_can_count(spark, limits):
     rows = [(arm, value + lift, 10**12) for arm, lift in (("no", 0), ("yes", 5)) for value in (1.0, 2.0, 4.0)]
     frame = spark.createDataFrame(rows, "response string, percentage double, weight bigint")
-    assert rows_of(hodges_lehmann(frame.selectExpr("*", "1 AS k"), ["k"], WEIGHTED, ARMS))[0][3:] == (5, 5, 5)
+    estimate = hodges_lehmann(frame.selectExpr("*", "1 AS stratum"), ["stratum"], WEIGHTED, ARMS, **limits)
+    assert estimate.first()[3:] == (5, 5, 5)

@@ -75,10 +75,12 @@ def test_false_discovery_adjustment_matches_its_definition(spark, adjust):
     spread = (np.random.default_rng(1).random(200).round(2) ** 4).tolist()
     families = {"small": [0.01, 0.04, 0.03, 0.5, None], None: [*spread, 0.0, 1e-310, 1.0], "none": [None]}
     rows = [(family, at, p) for family, p_values in families.items() for at, p in enumerate(p_values)]
-    adjusted = rows_of(adjust(spark.createDataFrame(rows, "family string, at int, p_value double"), ["family"]))
+    tests = spark.createDataFrame(rows, "family string, at int, p_value double")
+    adjusted = rows_of(adjust(tests, ["family"]))
     for family, p_values in families.items():
         actual = [row[-1] for row in adjusted if row[0] == family]
-        assert actual == [p and pytest.approx(p, rel=1e-12, abs=0) for p in brute.benjamini_hochberg(p_values)]
+        expected = brute.benjamini_hochberg(p_values)
+        assert actual == [p and pytest.approx(p, rel=1e-12, abs=0) for p in expected]
 
 
 def test_a_p_value_at_alpha_is_significant_only_inclusively(spark):
@@ -103,9 +105,14 @@ def test_boxes_follow_hazen_quartiles_and_tukey_fences(spark):
 
 
 def test_t_is_null_without_variance_and_stable_far_from_zero(spark):
-    cases = {"flat": ([0.1] * 3, [0.7] * 3), "lone": ([1, 2], []), "far": ([1e9, 1e9 + 2], [1e9 + 4, 1e9 + 6])}
+    cases = {
+        "flat": ([0.1] * 3, [0.7] * 3),
+        "lone": ([1, 2], []),
+        "far": ([1e9, 1e9 + 2], [1e9 + 4, 1e9 + 6]),
+    }
     tests = moments.student_t(two_arms(spark, cases), ["stratum"], VALUE, ARMS)
-    assert rows_of(tests.select("stratum", "t")) == [("far", pytest.approx(8**0.5)), ("flat", None), ("lone", None)]
+    expected = [("far", pytest.approx(8**0.5)), ("flat", None), ("lone", None)]
+    assert rows_of(tests.select("stratum", "t")) == expected
 
 
 def test_responder_t_test_matches_brute_force(spark, odd_dir):

@@ -89,7 +89,8 @@ def test_csv_reports_keep_all_text_and_their_header(store, items):
 def test_json_is_written_once_per_group(store, items):
     grouped = ITEMS.renamed("grouped", format="json", partition_by=("name",))
     assert rows_of(store.replace(grouped, items(("a", 1), ("b", 2)))) == [("a", 1), ("b", 2)]
-    written = {path.parent.name: json.loads(path.read_text()) for path in local_files(store, grouped, "*/*.json")}
+    paths = local_files(store, grouped, "*/*.json")
+    written = {path.parent.name: json.loads(path.read_text()) for path in paths}
     assert written == {"name=a": {"size": 1}, "name=b": {"size": 2}}
 
 
@@ -104,6 +105,7 @@ def test_scratch_lives_in_the_configured_folder_and_removes_only_itself(spark):
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)

@@ -1,5 +1,8 @@
 """Streams end with the batch result, though split into batches and stopped in the middle of one."""
 
+import json
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -45,6 +48,8 @@ def test_feed_job_resumes_and_ends_with_the_batch_result(spark, store, odd_dir,
 
     with pytest.raises(StreamingQueryException, match="Interrupted"):
         job(InterruptedStore(store, last_output, after=1), *arguments, pace=FILE_BY_FILE)
+    (metadata,) = Path(store.root).glob("_streams/*/metadata")
+    assert store.paths(last_output)[-1].endswith(json.loads(metadata.read_text())["id"] + "-0")
     assert not store.read(last_output).isEmpty()
     assert_matches_sql(job(store, *arguments, pace=FILE_BY_FILE), odd_dir, statement)
 
