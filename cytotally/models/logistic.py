@@ -81,7 +81,7 @@ def fit_logistic(
         better = loss <= best * (1 + 1e-12)
         accepted[better], best[better] = trial[better], loss[better]
         step = np.where(better[:, None], newton, step / 2)
-        if better.all() and (-(gradient * newton).sum(axis=1) <= 1e-10 * (1 + loss)).all():
+        if better.all() and (-(gradient * newton).sum(axis=1) <= 1e-14 * (1 + loss)).all():
             final = accepted + step
             return LogisticFit(final[-1], final[:-1], int(n[-1]))
     raise ArithmeticError(f"The logistic fit did not converge in {_MAX_PASSES} passes.")

@@ -35,10 +35,12 @@ def skew_join(
     return rows.join(other.withColumnsRenamed(theirs), equal, how).drop("_route", *theirs.values())
 
 
-def with_flag(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+def with_flag(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str, null_safe: bool = False
+) -> DataFrame:
     """Add a column that tells whether each row's key is among `keys`, which must be distinct."""
     marks = keys.select(*on, F.lit(True).alias(flag))
-    return skew_join(rows, marks, on, "left").withColumn(flag, F.isnotnull(flag))
+    return skew_join(rows, marks, on, "left", null_safe).withColumn(flag, F.isnotnull(flag))
 
 
 def for_every(summary: DataFrame, column: str, values: Sequence) -> DataFrame:

@@ -59,33 +59,45 @@ def with_ranks(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFr
     return skew_join(valued, ranks, [*keys, "_value"], null_safe=True).drop("_value", "_weight")
 
 
+def _merge_runs(
+    runs: DataFrame, keys: Sequence[str], order: str, u: str = "u", ties: str = "ties", levels: str = "levels"
+) -> DataFrame:
+    """Merge each key's consecutive runs of values, given SQL for a run's own statistics.
+
+    A run brings its own U, plus its first-arm count times the second-arm count of the runs before.
+    """
+    below = F.sum("n2").over(earlier(Window.partitionBy(*keys).orderBy(order)))
+    return runs.withColumn("_below", below).groupBy(*keys).agg(
+        F.expr("sum(n1) AS n1"),
+        F.expr("sum(n2) AS n2"),
+        F.expr(f"sum({u} + double(n1) * coalesce(_below, 0)) AS u"),
+        F.expr(f"sum({ties}) AS ties"),
+        F.expr(f"sum({levels}) AS levels"),
+    )
+
+
 def _u_statistics(rows: DataFrame, keys: Sequence[str], measure: Measure, arms: Arms) -> DataFrame:
     """Per stratum: `n1`, `n2`, `u`, the tie term `ties` and the number of distinct `levels`.
 
-    U adds up over consecutive runs of values: each run brings its own U, plus its first-arm count
-    times the second-arm count of the runs before it. Values merge into slices and slices into
-    the stratum, with no join back to the rows.
+    Values merge into slices and slices into the stratum, with no join back to the rows.
     """
-    runs = (
+    # Rows outside the arms, or without a value, keep their stratum alive as a null level of size 0.
+    sizes = [F.expr(f"sum(if(_arm = {arm} AND _value IS NOT NULL, _weight, 0)) AS n{arm}") for arm in (1, 2)]
+    levels = (
         measure.of(rows, *keys, arms.number())
         .groupBy(*keys, F.expr("if(_arm IS NULL, NULL, _value) AS _level"))
-        .agg(*[F.expr(f"sum(if(_arm = {a} AND _value IS NOT NULL, _weight, 0)) AS n{a}") for a in (1, 2)])
-        .select(
-            "*",
-            magnitude_slice("_level").alias(SLICE),
-            F.expr("double(n1) * n2 / 2 AS u"),
-            F.expr("double(n1 + n2) * (n1 + n2 - 1) * (n1 + n2 + 1) AS ties"),
-            F.expr("if(_level IS NULL, 0, 1) AS levels"),
-        )
+        .agg(*sizes)
+        .withColumn(SLICE, magnitude_slice("_level"))
     )
-    sums = [F.expr(f"sum({name}) AS {name}") for name in ("n1", "n2", "ties", "levels")]
-    for group, order in (([SLICE, *keys], "_level"), (list(keys), SLICE)):
-        runs = (
-            runs.withColumn("_below", F.sum("n2").over(earlier(Window.partitionBy(*group).orderBy(order))))
-            .groupBy(*group)
-            .agg(*sums, F.expr("sum(u + double(n1) * coalesce(_below, 0)) AS u"))
-        )
-    return runs.withColumn("u", F.expr("if(n1 > 0 AND n2 > 0, u, NULL)"))
+    slices = _merge_runs(
+        levels,
+        [SLICE, *keys],
+        "_level",
+        u="double(n1) * n2 / 2",
+        ties="double(n1 + n2) * (n1 + n2 - 1) * (n1 + n2 + 1)",
+        levels="if(_level IS NULL, 0, 1)",
+    )
+    return _merge_runs(slices, keys, SLICE).withColumn("u", F.expr("if(n1 > 0 AND n2 > 0, u, NULL)"))
 
 
 def rank_effect(rows: DataFrame, keys: Sequence[str], measure: Measure, arms: Arms) -> DataFrame:

@@ -99,10 +99,11 @@ def _graded(rows: DataFrame, table: Dataset) -> DataFrame:
     """Add to distinct rows the first fault that applies, or ``loaded``, as `status`."""
     required = [*map(not_null, table.key), *quality.rules_of(table, "not_null")]
     others = [rule for rule in quality.RULES[table] if rule not in required]
-    contested = recurring(rows, table.key)
+    # A null-safe join filters neither side, which lets both reuse the shuffle that made `rows` distinct.
+    flagged = with_flag(rows, recurring(rows, table.key), table.key, "_contested", null_safe=True)
     status = f"""CASE WHEN {any_fails(required)} THEN 'missing' WHEN {any_fails(others)} THEN 'invalid'
                       WHEN _contested THEN 'conflict' ELSE 'loaded' END AS status"""
-    return with_flag(rows, contested, table.key, "_contested").selectExpr(*table.columns, status)
+    return flagged.selectExpr(*table.columns, status)
 
 
 def validated_load(store: Store, delivery: DataFrame, strict: bool = False) -> DataFrame:
@@ -112,12 +113,8 @@ def validated_load(store: Store, delivery: DataFrame, strict: bool = False) -> D
     ``orphan`` sample whose subject was not loaded, or ``loaded``. If `strict`, any fault stops the
     job before anything is written. Returns the number of rows per table, key and status.
     """
-    spark = store.spark
-    subjects, samples = concurrently(
-        spark,
-        lambda: checkpoint(_graded(checkpoint(split(delivery, SUBJECTS)), SUBJECTS)),
-        lambda: _graded(checkpoint(split(delivery, SAMPLES)), SAMPLES),
-    )
+    subjects = checkpoint(_graded(split(delivery, SUBJECTS), SUBJECTS))
+    samples = _graded(split(delivery, SAMPLES), SAMPLES)
     samples = with_flag(samples, subjects.where("status = 'loaded'"), ["subject"], "_known")
     orphaned = "if(status = 'loaded' AND NOT _known, 'orphan', status) AS status"
     graded = {SUBJECTS: subjects, SAMPLES: checkpoint(samples.selectExpr(*SAMPLES.columns, orphaned))}
@@ -129,7 +126,7 @@ def validated_load(store: Store, delivery: DataFrame, strict: bool = False) -> D
     if strict:
         quality.Check("The delivery breaks constraints", statuses.where("status <> 'loaded'")).enforce()
     concurrently(
-        spark,
+        store.spark,
         *[
             partial(store.replace, target, rows.where(f"status {test} 'loaded'"))
             for table, rows in graded.items()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cytotally.functions import tails
@@ -18,6 +18,7 @@ from cytotally.schemas import SAMPLES, SUBJECTS, Dataset
 from cytotally.sources.store import Store
 
 TREATMENTS = Arms("treatment", "phauximab", "miraclib")
+OVERALL = "(all conditions)"
 
 PAIRS = Dataset(
     "matched_pairs",
@@ -61,15 +62,31 @@ def balance(patients: DataFrame, pairs: DataFrame, treatments: Arms) -> DataFram
     return standardized_difference(values, ["variable", "patients"], Measure("value"), treatments)
 
 
+def _by_condition(rows: DataFrame) -> GroupedData:
+    """Group by condition, with one more group, `OVERALL`, that holds every row."""
+    scopes = F.explode(F.array_distinct(F.array("condition", F.lit(OVERALL))))
+    return rows.withColumn("condition", scopes).groupBy("condition")
+
+
+def crude_response_rates(patients: DataFrame, treatments: Arms) -> DataFrame:
+    """The patients on each treatment, and the difference of their rates before any matching."""
+    rate = "avg(int(response = 'yes')) FILTER (WHERE _arm = {})".format
+    crude = _by_condition(patients.select("*", treatments.number())).agg(
+        *[F.expr(f"count_if(_arm = {arm}) AS n{arm}") for arm in (1, 2)],
+        F.expr(f"{rate(2)} - {rate(1)} AS crude_difference"),
+    )
+    return treatments.name_columns(crude)
+
+
 def paired_response_rates(pairs: DataFrame, treatments: Arms) -> DataFrame:
-    """Per condition, and over all under a null one: both rates and McNemar's test.
+    """Both treatments' rates among the matched patients, and McNemar's test.
 
     `difference` is the second treatment's rate less the first's, with a 95% interval for pairs.
     """
     outcomes = pairs.select("*", treatments.number()).groupBy("pair", "condition").agg(
         *[F.expr(f"count_if(_arm = {arm} AND response = 'yes') AS _yes{arm}") for arm in (1, 2)]
     )
-    rates = outcomes.rollup("condition").agg(
+    rates = _by_condition(outcomes).agg(
         F.expr("count(*) AS n_pairs"),
         *[F.expr(f"avg(_yes{arm}) AS rate{arm}") for arm in (1, 2)],
         F.expr("avg(_yes2 - _yes1) AS difference"),
@@ -89,7 +106,10 @@ def paired_response_rates(pairs: DataFrame, treatments: Arms) -> DataFrame:
 def compare_treatments(
     store: Store, treatments: Arms = TREATMENTS, sample_type: str = Cohort.sample_type, seed: int = 0
 ) -> DataFrame:
-    """Match the patients, save the `PAIRS` and their `BALANCE`, and compare the response rates."""
+    """Match the patients, and save the `PAIRS` and their `BALANCE`.
+
+    Returns the crude and the matched comparison for each condition that has pairs, and `OVERALL`.
+    """
     patients = checkpoint(candidates(store.read(SAMPLES), store.read(SUBJECTS), treatments, sample_type))
     pairs = matched(patients, treatments, seed)
     saved, _ = concurrently(
@@ -97,4 +117,5 @@ def compare_treatments(
         lambda: store.replace(PAIRS, pairs),
         lambda: store.replace(BALANCE, balance(patients, pairs, treatments)),
     )
-    return paired_response_rates(saved, treatments)
+    crude = crude_response_rates(patients, treatments)
+    return crude.join(paired_response_rates(saved, treatments), "condition")

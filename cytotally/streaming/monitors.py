@@ -12,7 +12,7 @@ from cytotally.plans.maintenance import deciding_messages
 from cytotally.plans.subset import HEAD_COUNTS
 from cytotally.schemas import BASELINE_DAY, COUNT_FIELDS, DAY, IS_RESULT, Dataset
 from cytotally.sources.store import Store
-from cytotally.streaming.runner import Batch, Pace, read_feed, run_stream
+from cytotally.streaming.runner import Batch, Pace, read_feed, run_stream, with_first_sighting
 
 DAILY_INTAKE = Dataset(
     "daily_intake",
@@ -37,11 +37,18 @@ LIVE_TESTS = Dataset(
 _MICROS_PER_HOUR = 3_600_000_000
 
 
+def _added_up(store: Store, report: Dataset, keys: list[str], gains: DataFrame, batch: Batch) -> DataFrame:
+    """The report as it was before the batch, plus the batch's gains. A replay gives the same."""
+    before = store.read(report, missing_ok=True, before=batch.label)
+    sums = [F.sum(column).alias(column) for column in report.columns if column not in keys]
+    return before.unionByName(gains).groupBy(keys).agg(*sums)
+
+
 def stream_daily_intake(
     store: Store, feed_path: str, late_after_hours: int = 24, pace: Pace = Pace()
 ) -> DataFrame:
     """Per UTC day of measurement and sample type: messages, late ones, failed ones and cells."""
-    day = 24 * _MICROS_PER_HOUR
+    keys, day = ["measured_on", "sample_type"], 24 * _MICROS_PER_HOUR
     results = read_feed(store.spark, feed_path, pace).where(f"{IS_RESULT} AND measured_at IS NOT NULL")
     # Counting in microseconds keeps the session's time zone out of dates and delays.
     messages = CELLS.with_total(results).withColumn("_at", F.unix_micros("measured_at")).selectExpr(
@@ -51,17 +58,18 @@ def stream_daily_intake(
         f"unix_micros(sent_at) - _at > {late_after_hours * _MICROS_PER_HOUR} AS late",
         "total_count",
     )
-    days = messages.dropDuplicates(["message_id"]).groupBy("measured_on", "sample_type").agg(
-        F.expr("count(*) AS n_messages"),
-        F.expr("count_if(late) AS n_late"),
-        F.expr("count_if(total_count <= 0) AS n_failed"),
-        F.expr("sum(greatest(total_count, 0)) AS total_cells"),
-    )
 
     def apply(batch: Batch) -> None:
-        store.replace(DAILY_INTAKE, batch.rows, batch.label)
+        gains = batch.rows.where("is_new").selectExpr(
+            *keys,
+            "1L AS n_messages",
+            "bigint(late) AS n_late",
+            "bigint(total_count <= 0) AS n_failed",
+            "greatest(total_count, 0) AS total_cells",
+        )
+        store.replace(DAILY_INTAKE, _added_up(store, DAILY_INTAKE, keys, gains, batch), batch.label)
 
-    run_stream(days, store, "intake", apply, [DAILY_INTAKE], pace, "complete")
+    run_stream(with_first_sighting(messages), store, "intake", apply, [DAILY_INTAKE], pace)
     return store.read(DAILY_INTAKE, missing_ok=True)
 
 
@@ -104,9 +112,8 @@ def stream_head_counts(
         tubes = net.join(held, "subject", "left").selectExpr(
             "subject", "coalesce(count, 0) AS before", "coalesce(count, 0) + net AS after"
         )
-        published = store.read(LIVE_HEAD_COUNTS, missing_ok=True, before=batch.label)
-        counts = union_all([published, _head_count_changes(tubes, members)]).groupBy("report", "label")
-        current = counts.agg(F.expr("sum(count) AS count")).where("count > 0")
+        gains = _head_count_changes(tubes, members)
+        current = _added_up(store, LIVE_HEAD_COUNTS, ["report", "label"], gains, batch).where("count > 0")
         store.upsert(BASELINE_TUBES, new, touched, batch.label)
         store.replace(LIVE_HEAD_COUNTS, current.sortWithinPartitions("report", "label"), batch.label)
 

@@ -14,6 +14,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cytotally.runtime import Scratch
 from cytotally.schemas import DELIVERY, FEED, Dataset
@@ -79,6 +80,16 @@ def read_deliveries(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     return reader.csv(folder).select(DELIVERY.columns)
 
 
+def with_first_sighting(stream: DataFrame) -> DataFrame:
+    """Each batch's distinct rows, with `is_new` true for those that no earlier batch had.
+
+    `dropDuplicates` would send all copies of a row to one task. An aggregate merges them before
+    the shuffle. In a stream, the current timestamp is that of the batch, also when it is replayed.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    return stamped.groupBy(stream.columns).agg(F.expr("min(_batch) = max(_batch) AS is_new"))
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the user has not made."""
@@ -99,7 +110,6 @@ def run_stream(
     apply: Callable[[Batch], object],
     outputs: Sequence[Dataset],
     pace: Pace,
-    output_mode: str = "update",
 ) -> None:
     """Call `apply` on each batch until the stream ends or is stopped. Failures are raised."""
 
@@ -115,7 +125,7 @@ def run_stream(
 
     with _defaults(store.spark, _STATE_DEFAULTS):
         query = (
-            stream.writeStream.outputMode(output_mode)
+            stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{store.root}/_streams/{name}")
             .trigger(**pace.trigger())
             .foreachBatch(on_batch)

@@ -43,7 +43,7 @@ def stream_deliveries(store: Store, folder: str, pace: Pace = Pace()) -> DataFra
         )
 
     arriving = read_deliveries(store.spark, folder, pace)
-    run_stream(arriving, store, "deliveries", apply, load.STORED, pace, "append")
+    run_stream(arriving, store, "deliveries", apply, load.STORED, pace)
     return load.stored_rows(store)
 
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from cytotally.runtime import build_session, session_scratch
+from cytotally.runtime import build_session
 from cytotally.sources.store import Store
 from tests import made_up
 
@@ -20,9 +20,7 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    session_scratch(session).close()
-    session.stop()
+    return session
 
 
 @pytest.fixture(scope="session")

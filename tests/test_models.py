@@ -250,8 +250,10 @@ def test_matching_removes_confounding_by_age(spark, store):
     store.replace(SAMPLES, frame(spark, SAMPLES, samples))
 
     rates = {row.condition: row for row in treatments.compare_treatments(store).collect()}
-    assert rates[None].ci_low < 0 < rates[None].ci_high and rates[None].p_value > 0.05
-    assert rates[None].n_pairs == rates["melanoma"].n_pairs + rates["carcinoma"].n_pairs > 1000
+    overall = rates[treatments.OVERALL]
+    assert overall.crude_difference < -0.1 and overall.n_miraclib + overall.n_phauximab == 3999
+    assert overall.ci_low < 0 < overall.ci_high and overall.p_value > 0.05
+    assert overall.n_pairs == rates["melanoma"].n_pairs + rates["carcinoma"].n_pairs > 1000
 
     balance = {row[:2]: row.std_difference for row in store.read(treatments.BALANCE).collect()}
     assert balance["age", "all"] > 0.5 and abs(balance["age", "matched"]) < 0.03

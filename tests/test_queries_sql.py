@@ -2,7 +2,17 @@
 
 import pytest
 
-from cytotally.queries import analysis, checks, inference, loading, over_time, participants, steps, streams
+from cytotally.queries import (
+    analysis,
+    checks,
+    inference,
+    loading,
+    modelling,
+    over_time,
+    participants,
+    steps,
+    streams,
+)
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -111,3 +121,19 @@ def test_query_matches_sql(spark, odd_dir, query):
 )
 def test_core_query_matches_sql_on_a_whole_trial(spark, trial_dir, query):
     assert_matches_sql(query(spark, trial_dir), trial_dir, STATEMENTS[query])
+
+
+@pytest.mark.parametrize(
+    "query, rows",
+    [
+        (analysis.responder_comparison, 0),
+        (checks.column_profile, 15),
+        (checks.attribute_level_check, 14),
+        (participants.cohort_attrition, 7),
+        (inference.condition_kruskal_wallis, 5),
+        (modelling.response_logistic_fit, 0),
+        (modelling.immune_profile_clusters, 0),
+    ],
+)
+def test_empty_tables_give_only_the_rows_that_a_report_always_has(spark, empty_dir, query, rows):
+    assert len(query(spark, empty_dir).collect()) == rows
