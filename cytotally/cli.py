@@ -70,7 +70,6 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
         baseline_day=options.day,
         alpha=options.alpha,
         strict=options.strict,
-        multi_line=not options.single_line,
     )
     run.run_trial(store, settings, options.stage or run.STAGE_NAMES)
     return [run.run_status(store)]
@@ -139,7 +138,6 @@ def parser() -> argparse.ArgumentParser:
     command.add_argument("--day", type=int, default=BASELINE_DAY, help="the day of the subset")
     command.add_argument("--alpha", type=float, default=ALPHA)
     command.add_argument("--strict", action="store_true", help="stop at bad rows")
-    command.add_argument("--single-line", action="store_true", help="no field holds a line break")
     command.set_defaults(handle=_run)
 
     command = commands.add_parser("show", parents=[stored], help="print saved results")

@@ -61,7 +61,7 @@ def append_unseen(store: Store, table: Dataset, delivery: DataFrame) -> None:
     store.append(table, unseen_rows(delivery.select(table.columns), stored))
 
 
-def load_delivery(store: Store, csv_path: str, strict: bool = False, multi_line: bool = True) -> None:
+def load_delivery(store: Store, csv_path: str, strict: bool = False) -> None:
     """Replace subjects and samples with a CSV delivery, and extend the lookups.
 
     Rows that break a constraint are loaded too and listed in `VIOLATIONS`. If `strict`, they stop
@@ -69,7 +69,7 @@ def load_delivery(store: Store, csv_path: str, strict: bool = False, multi_line:
     subject, and the lookups take all new names.
     """
     spark = store.spark
-    with cached(read_csv(spark, csv_path, DELIVERY, multi_line=multi_line)) as delivery:
+    with cached(read_csv(spark, csv_path, DELIVERY)) as delivery:
         tables = {table: split(delivery, table).sortWithinPartitions(_FILE_ORDER[table]) for table in TABLES}
         if strict:
             found = quality.table_violations(tables[SUBJECTS], tables[SAMPLES])

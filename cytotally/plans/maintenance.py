@@ -11,7 +11,7 @@ from cytotally.plans.load import append_unseen, split
 from cytotally.runtime import concurrently, measured
 from cytotally.schemas import DELIVERY, IS_RESULT, IS_WITHDRAWAL, SAMPLES, SUBJECTS, Dataset
 from cytotally.sources import files
-from cytotally.sources.csv_files import read_csv
+from cytotally.sources.csv_files import READ_OPTIONS
 from cytotally.sources.store import Store
 
 RELOAD_REPORT = Dataset("reload_report", "sample string, change string, old_rows bigint, new_rows bigint")
@@ -98,7 +98,8 @@ def export_flat(store: Store) -> DataFrame:
     """Write every sample with its subject's attributes as a flat CSV delivery, and read it back.
 
     The files are in ``store.paths(EXPORT)``. A sample of an unknown subject has null attributes.
+    As in any delivery, empty text reads back as null.
     """
     store.replace(EXPORT, skew_join(store.read(SAMPLES), store.read(SUBJECTS), ["subject"], "left"))
     (folder,) = store.paths(EXPORT)
-    return read_csv(store.spark, files.escape(folder), EXPORT)
+    return store.spark.read.schema(EXPORT.schema).options(**READ_OPTIONS).csv(files.escape(folder))

@@ -34,7 +34,6 @@ class Settings:
     baseline_day: int = BASELINE_DAY
     alpha: float = comparison.ALPHA
     strict: bool = False
-    multi_line: bool = True
 
 
 @dataclass(frozen=True)
@@ -50,8 +49,8 @@ class Stage:
 STAGES = (
     Stage(
         "load",
-        lambda store, s: load.load_delivery(store, s.delivery, s.strict, s.multi_line),
-        settings=("delivery", "strict", "multi_line"),
+        lambda store, s: load.load_delivery(store, s.delivery, s.strict),
+        settings=("delivery", "strict"),
         inputs=(),
         outputs=(SUBJECTS, SAMPLES),
         side_outputs=(load.VIOLATIONS,),
@@ -87,8 +86,7 @@ def _delivery_fingerprint(store: Store, path: str | None) -> list:
     """The number of delivered files and a hash of their names, sizes and times. Reads no content."""
     if not path:
         raise ValueError("The load stage needs the path of a delivery.")
-    files.require(store.spark, path)
-    listing = store.spark.read.format("binaryFile").load(path)
+    listing = files.listing(store.spark, path)
     return list(listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
 
 

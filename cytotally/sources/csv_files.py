@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cytotally.operators.ordered import running
 from cytotally.schemas import Dataset
 from cytotally.sources import files
+from cytotally.sources.csv_lines import sliced_lines
 
-WRITE_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+WRITE_OPTIONS = {**_DIALECT, "header": True, "encoding": "UTF-8"}
 
 # With enforceSchema off, Spark compares every file's header with the schema instead of binding
 # by position. An empty field is null, quoted or not.
@@ -26,34 +28,68 @@ READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": True, "enforceSchema": False, "mod
 LOSSLESS_READ_OPTIONS = {**READ_OPTIONS, "nullValue": uuid.uuid4().hex}
 
 
-def bind_header(spark: SparkSession, path: str, dataset: Dataset, separator: str = ",") -> str:
-    """The dataset's declared types in the order of the files' header, as DDL text.
-
-    Columns that the dataset does not declare are read as text.
-    """
+def read_header(spark: SparkSession, path: str, dataset: Dataset) -> list[str]:
+    """The column names of a file, or of one file of a folder. All declared ones must be there."""
     files.require(spark, path)
-    header = spark.read.options(**READ_OPTIONS, sep=separator).csv(path).columns
+    header = spark.read.options(**READ_OPTIONS).csv(path).columns
     missing = [column for column in dataset.columns if column not in header]
     if missing:
         raise ValueError(f"The header of {path} lacks or repeats: {', '.join(missing)}")
-    return ", ".join(
-        f"`{column.replace('`', '``')}` {dataset.types.get(column, 'string')}" for column in header
+    return header
+
+
+def schema_for(header: Sequence[str], types: Mapping[str, str]) -> str:
+    """DDL text with the declared types in the header's order. Undeclared columns are text."""
+    return ", ".join(f"`{name.replace('`', '``')}` {types.get(name, 'string')}" for name in header)
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Each record's `text`, and the `line_no` on which it starts, reading files split by split.
+
+    A line with an odd number of quotes opens or closes a record that runs over several lines.
+    Counting such lines through the file tells every line which record it belongs to.
+    """
+    lines = sliced_lines(spark, path, separator="\n").selectExpr(
+        "*", """(octet_length(text) - octet_length(replace(text, '"'))) % 2 AS _odd"""
+    )
+    counted = running(lines, ["file_name"], ["_order"], "sum", {"line_no": F.lit(1), "_odds": F.col("_odd")})
+    is_piece = """CASE WHEN _odds_total % 2 = 0 THEN _odd = 1 OR _odds % 2 = 1
+                       ELSE raise_error('A quote is never closed in ' || file_name) END"""
+    pieced = counted.where(is_piece).groupBy("file_name", F.expr("(_odds + 1) DIV 2")).agg(
+        F.expr("min(line_no) AS line_no"),
+        F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text"),
     )
+    columns = ["file_name", "line_no", F.regexp_replace("text", r"\r\z", "").alias("text")]
+    return counted.where(f"NOT ({is_piece})").select(columns).union(pieced.select(columns))
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    dataset: Dataset,
-    separator: str = ",",
-    multi_line: bool = True,
-) -> DataFrame:
+def _read_in_splits(spark: SparkSession, path: str, header: list[str], dataset: Dataset) -> DataFrame:
+    options = {**_DIALECT, "mode": "FAILFAST"}
+    names = F.from_csv("text", schema_for(header, {}), options)
+    as_expected = reduce(and_, (names[column] == column for column in dataset.columns))
+    refusal = F.raise_error(F.concat(F.lit("A different header in "), "file_name"))
+    is_data = F.when(F.col("line_no") > 1, F.col("text") != "").when(as_expected, False).otherwise(refusal)
+    row = F.from_csv("text", schema_for(header, dataset.types), options)
+    return _records(spark, path).where(is_data).select(F.inline(F.array(row)))
+
+
+def read_csv(spark: SparkSession, path: str, dataset: Dataset, task_bytes: int | None = None) -> DataFrame:
     """Read a file, or a folder of files with one header, binding columns by name.
 
     A missing input or column, a file with another header and an unreadable record are all
-    errors; `csv_lines` reads such deliveries leniently. Spark cannot split a file whose fields
-    may hold line breaks, so turn `multi_line` off for huge files that have none.
+    errors; `csv_lines` reads such deliveries leniently.
+
+    Fields may hold line breaks, so Spark's CSV reader gives each file to a single task. If a file
+    is larger than `task_bytes`, the records are instead put together from lines, in parallel.
+    That is about eight times the work, so by default it takes a file of over 1 GiB that is also
+    eight times one core's share of the delivery.
     """
-    options = {**READ_OPTIONS, "sep": separator, "multiLine": multi_line}
-    schema = bind_header(spark, path, dataset, separator)
-    return spark.read.schema(schema).options(**options).csv(path).select(dataset.columns)
+    header = read_header(spark, path, dataset)
+    largest, total = files.listing(spark, path).selectExpr("max(length)", "sum(length)").first()
+    if task_bytes is None:
+        task_bytes = max(1 << 30, 8 * total // spark.sparkContext.defaultParallelism)
+    if largest > task_bytes:
+        rows = _read_in_splits(spark, path, header, dataset)
+    else:
+        rows = spark.read.schema(schema_for(header, dataset.types)).options(**READ_OPTIONS).csv(path)
+    return rows.select(dataset.columns)

@@ -40,17 +40,21 @@ def _unquoted(field: str) -> str:
     return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Number the lines of text files. A large file is read, and numbered, split by split."""
+def sliced_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """The `text` of each line of each `file_name`. A file's splits are its slices, ordered by `_order`."""
     files.require(spark, path)
-    lines = spark.read.text(path).selectExpr(
+    return spark.read.text(path, lineSep=separator).selectExpr(
         "_metadata.file_path AS file_name",
         f"_metadata.file_block_start AS {SLICE}",
         "monotonically_increasing_id() AS _order",
-        "value AS line_text",
+        "value AS text",
     )
-    numbered = running(lines, ["file_name"], ["_order"], "sum", {"line_no": F.lit(1)})
-    return numbered.select("file_name", "line_no", "line_text")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Number the lines of text files. A large file is read, and numbered, split by split."""
+    numbered = running(sliced_lines(spark, path), ["file_name"], ["_order"], "sum", {"line_no": F.lit(1)})
+    return numbered.selectExpr("file_name", "line_no", "text AS line_text")
 
 
 def file_layouts(lines: DataFrame, dataset: Dataset) -> DataFrame:

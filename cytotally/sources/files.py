@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -29,6 +29,12 @@ def require(spark: SparkSession, pattern: str) -> None:
         raise FileNotFoundError(f"No input at {pattern}")
 
 
+def listing(spark: SparkSession, pattern: str) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of the data files. Their content is not read."""
+    require(spark, pattern)
+    return spark.read.format("binaryFile").load(pattern).select("path", "length", "modificationTime")
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
     system, path = _resolve(spark, location)

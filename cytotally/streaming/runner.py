@@ -75,7 +75,8 @@ def read_deliveries(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     All must have the header of the files already there or, if there are none, the declared one.
     """
     waiting = files.glob(spark, f"{folder}/[^._]*")
-    schema = csv_files.bind_header(spark, folder, DELIVERY) if waiting else DELIVERY.schema
+    header = csv_files.read_header(spark, folder, DELIVERY) if waiting else DELIVERY.columns
+    schema = csv_files.schema_for(header, DELIVERY.types)
     reader = spark.readStream.schema(schema).options(**csv_files.READ_OPTIONS, **pace.source_options())
     return reader.csv(folder).select(DELIVERY.columns)
 

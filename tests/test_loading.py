@@ -1,10 +1,12 @@
 """Reading deliveries, loading them and changing the stored tables."""
 
+import csv
 from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from cytotally.plans import frequencies, load, maintenance, quality
 from cytotally.queries import checks
@@ -16,20 +18,47 @@ from tests.compare import local_files, rows_of
 from tests.interruption import Interrupted, InterruptedStore
 from tests.made_up import AWKWARD_TEXTS, START, csv_line, flat, frame, message, sample, subject, write_csv
 
+BOTH_WAYS = pytest.mark.parametrize("task_bytes", [10**6, 0], ids=["whole files", "in splits"])
 
-def test_csv_columns_bind_by_name_and_text_survives(spark, tmp_path):
-    rows = [flat(f"sample{at}", condition=text, response=None) for at, text in enumerate(AWKWARD_TEXTS)]
+
+@BOTH_WAYS
+def test_csv_columns_bind_by_name_and_text_survives(spark, tmp_path, settings, task_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": "700"})
+    texts = [*AWKWARD_TEXTS, 'over\n\n"many"\nsplits, ' * 99, "\n", '"\n"'] * 2
+    rows = [flat(f"sample{at}", condition=text, project=text, response=None) for at, text in enumerate(texts)]
     path = write_csv(tmp_path / "in.csv", rows, ["lab `no.`", *reversed(DELIVERY.columns)])
-    assert rows_of(read_csv(spark, path, DELIVERY)) == rows_of(frame(spark, DELIVERY, rows))
+    assert rows_of(read_csv(spark, path, DELIVERY, task_bytes)) == rows_of(frame(spark, DELIVERY, rows))
+
+
+@BOTH_WAYS
+def test_a_spreadsheet_export_is_read(spark, tmp_path, task_bytes):
+    row = flat(response=None)
+    lines = [csv_line(DELIVERY.columns), csv_line(map(row.get, DELIVERY.columns), quoting=csv.QUOTE_ALL), ""]
+    (tmp_path / "in.csv").write_bytes("".join(f"{line}\r\n" for line in lines).encode("utf-8-sig"))
+    assert [r.asDict() for r in read_csv(spark, str(tmp_path), DELIVERY, task_bytes).collect()] == [row]
+
 
+@BOTH_WAYS
+def test_unreadable_deliveries_are_errors(spark, tmp_path, task_bytes):
+    def read(path):
+        return read_csv(spark, str(path), DELIVERY, task_bytes).collect()
 
-def test_unreadable_deliveries_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.csv"):
-        read_csv(spark, str(tmp_path / "absent.csv"), DELIVERY)
+        read(tmp_path / "absent.csv")
     with pytest.raises(ValueError, match="project, age"):
-        read_csv(spark, write_csv(tmp_path / "short.csv", [], [*DELIVERY.columns[1:], "age"]), DELIVERY)
-    with pytest.raises(Py4JJavaError):
-        read_csv(spark, write_csv(tmp_path / "text.csv", [flat(b_cell="<10")]), DELIVERY).collect()
+        read(write_csv(tmp_path / "short.csv", [], [*DELIVERY.columns[1:], "age"]))
+    with pytest.raises(Py4JJavaError, match="<10"):
+        read(write_csv(tmp_path / "text.csv", [flat(b_cell="<10")]))
+
+    # A made-up open quote, which would swallow the rest of the file.
+    (tmp_path / "open.csv").write_text(csv_line(DELIVERY.columns) + '\n"prj1,sbj1\nprj1,sbj2\n')
+    with pytest.raises((Py4JJavaError, SparkRuntimeException), match="open.csv"):
+        read(tmp_path / "open.csv")
+
+    write_csv(tmp_path / "mixed" / "a.csv", [flat()])
+    write_csv(tmp_path / "mixed" / "b.csv", [flat()], ["subject", "project", *DELIVERY.columns[2:]])
+    with pytest.raises((Py4JJavaError, SparkRuntimeException), match="header"):
+        read(tmp_path / "mixed")
 
 
 def test_raw_files_are_numbered_across_splits_and_bad_lines_set_aside(spark, store, tmp_path, settings):
