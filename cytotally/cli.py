@@ -72,7 +72,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
         strict=options.strict,
     )
     run.run_trial(store, settings, options.stage or run.STAGE_NAMES)
-    return [run.run_status(store)]
+    return [run.run_status(store, side_outputs=True)]
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:

@@ -19,6 +19,8 @@ from cytotally.models.sums import summed
 _MAX_PASSES = 200
 # Sums differ in their last bits with the order of the rows; cutting them here hides that.
 _DECIMALS = 6
+# A squared distance below this is floating-point noise.
+_SAME_POINT = 1e-24
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -47,9 +49,8 @@ class Clustering:
         """Add `cluster`, and the Euclidean `distance` to that cluster's mean."""
         to_centres = _distance_array(self.columns, self.centres).cast("array<double>")
         to_means = _distance_array(self.columns, self.means).cast("array<double>")
-        return rows.withColumn(
-            "cluster", F.array_position(to_centres, F.array_min(to_centres)) - 1
-        ).withColumn("distance", F.sqrt(F.get(to_means, F.col("cluster").cast("int"))))
+        assigned = rows.withColumn("cluster", F.array_position(to_centres, F.array_min(to_centres)) - 1)
+        return assigned.withColumn("distance", F.sqrt(F.get(to_means, F.col("cluster").cast("int"))))
 
 
 def _coreset(
@@ -102,7 +103,7 @@ def _lloyd_pass(
         members = nearest == np.arange(len(centres))[:, None]
         return members @ np.column_stack([np.ones(len(points)), points, moved])
 
-    sums = summed(table, summarise).reshape(len(centres), -1)
+    sums = summed(table, summarise, (len(centres), centres.shape[1] + 2))
     return sums[:, 0], sums[:, 1:-1], sums[:, -1].sum()
 
 
@@ -131,9 +132,10 @@ def fit_kmeans(
             return candidate
         centres, sizes, sums = centres[sizes > 0], sizes[sizes > 0], sums[sizes > 0]
         if len(centres) < k:
+            # A cluster is unused: start it at the row that is furthest from all centres, if any is.
             gap = F.array_min(_distance_array(columns, centres))
             distance, *remotest = table.agg(F.max(F.struct(gap, *columns))).first()[0]
-            if distance > 10.0 ** (-4 * _DECIMALS):
+            if distance > _SAME_POINT:
                 centres, candidate = np.vstack([centres, remotest]), None
                 continue
         means = centres + np.round(sums / sizes[:, None] - centres, _DECIMALS)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,24 @@ class LogisticFit:
     n: int
 
 
+def _likelihood_sums(batch: np.ndarray, models: np.ndarray) -> np.ndarray:
+    """Per model, over the rows outside its fold: weight, positives, loss, gradient and Hessian.
+
+    The batch's columns are the fold, the weight, the label and then the terms.
+    """
+    fold, weight, y, x = batch[:, 0], batch[:, 1], batch[:, 2], batch[:, 3:]
+    sums = []
+    for held_out, coefficients in enumerate(models):
+        w = weight * (fold != held_out)
+        logit = x @ coefficients
+        loss_if_true, loss_if_false = np.logaddexp(0, -logit), np.logaddexp(0, logit)
+        loss = w @ np.where(y, loss_if_true, loss_if_false)
+        gradient = (w * (np.exp(-loss_if_true) - y)) @ x
+        hessian = (x.T * (w * np.exp(-loss_if_true - loss_if_false))) @ x
+        sums.append([w.sum(), w @ y, loss, *gradient, *hessian.ravel()])
+    return np.array(sums)
+
+
 def fit_logistic(
     rows: DataFrame,
     features: Sequence[Column | str],
@@ -49,26 +68,11 @@ def fit_logistic(
     ridge = np.array([intercept_penalty] + [penalty] * len(features))
     table = rows.select(fold or F.lit(-1), weight or F.lit(1), label.cast("int"), F.lit(1), *features)
 
-    def evaluate(models: np.ndarray) -> np.ndarray:
-        """Per model: rows, positives, loss, gradient and Hessian."""
-
-        def summarise(batch: np.ndarray) -> np.ndarray:
-            y, x, sums = batch[:, 2], batch[:, 3:], []
-            for held_out, coefficients in enumerate(models):
-                w, logit = batch[:, 1] * (batch[:, 0] != held_out), x @ coefficients
-                softplus = np.logaddexp(0, logit)
-                p = np.exp(logit - softplus)
-                head = [w.sum(), w @ y, w @ (softplus - y * logit)]
-                sums.append([*head, *(w * (p - y)) @ x, *((x.T * (w * p * (1 - p))) @ x).ravel()])
-            return np.array(sums)
-
-        return np.resize(summed(table, summarise), (len(models), 3 + size + size * size))
-
     accepted, step = np.zeros((2, folds + 1, size))
     best = np.full(folds + 1, np.inf)
     for _ in range(_MAX_PASSES):
         trial = accepted + step
-        sums = evaluate(trial)
+        sums = summed(table, partial(_likelihood_sums, models=trial), (folds + 1, 3 + size + size * size))
         n, positives = sums[:, 0], sums[:, 1]
         if not intercept_penalty and ((positives == 0) | (positives == n)).any():
             return None
@@ -78,10 +82,11 @@ def fit_logistic(
         newton = -np.linalg.solve(hessian, gradient[..., None])[..., 0]
 
         # A step that made things worse is halved instead of taken.
-        better = loss <= best * (1 + 1e-12)
+        better = loss <= best * (1 + 1e-9)
         accepted[better], best[better] = trial[better], loss[better]
         step = np.where(better[:, None], newton, step / 2)
-        if better.all() and (-(gradient * newton).sum(axis=1) <= 1e-14 * (1 + loss)).all():
+        gain_left = -(gradient * newton).sum(axis=1)
+        if better.all() and (gain_left <= 1e-14 * (1 + loss)).all():
             final = accepted + step
             return LogisticFit(final[-1], final[:-1], int(n[-1]))
     raise ArithmeticError(f"The logistic fit did not converge in {_MAX_PASSES} passes.")

@@ -9,11 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def summed(rows: DataFrame, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Add up the vector that `summarise` gives for each batch of rows, passed as a matrix.
-
-    The result is empty if there are no rows.
-    """
+def summed(
+    rows: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up the array of `shape` that `summarise` gives for each batch of rows, passed as a matrix."""
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrices = (np.column_stack(batch.columns).astype(float) for batch in batches)
@@ -23,4 +22,7 @@ def summed(rows: DataFrame, summarise: Callable[[np.ndarray], np.ndarray]) -> np
 
     numbered = rows.toDF(*[f"_{at}" for at in range(len(rows.columns))])
     totals = numbered.mapInArrow(per_partition, "at bigint, part double").groupBy("at").sum("part")
-    return np.array([total for _, total in sorted(totals.collect())])
+    result = np.zeros(shape)
+    for at, total in totals.collect():
+        result.flat[at] = total
+    return result

@@ -56,7 +56,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by key over all shuffle partitions, for groups of few bytes but much work.
+    """Partition by key over all shuffle partitions, for rows of few bytes but much work.
 
     Left alone, Spark would merge such partitions by their size and leave most cores idle.
     """

@@ -25,7 +25,7 @@ from cytotally.plans.cohort import (
     with_attributes,
 )
 from cytotally.plans.frequencies import FREQUENCIES
-from cytotally.runtime import checkpoint, concurrently
+from cytotally.runtime import checkpoint, concurrently, measured
 from cytotally.schemas import DAY, POPULATION_LABELS, POPULATIONS, SAMPLES, SUBJECTS, Dataset
 from cytotally.sources.store import Store
 
@@ -59,7 +59,7 @@ def label_frequencies(frequencies: DataFrame, labels: DataFrame) -> DataFrame:
 def saved_points(store: Store, cohort: Cohort = Cohort()) -> DataFrame:
     """The cohort's points, from the saved frequencies and the stored tables."""
     labels = cohort_labels(store.read(SAMPLES), store.read(SUBJECTS), cohort)
-    return label_frequencies(store.read(FREQUENCIES), labels)
+    return label_frequencies(store.read(FREQUENCIES), measured(labels))
 
 
 def cohort_points(

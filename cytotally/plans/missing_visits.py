@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cytotally.models import imputation
 from cytotally.operators import fdr
 from cytotally.operators.approximate import approximate_rank_effect
-from cytotally.operators.joins import skew_join
+from cytotally.operators.joins import skew_join, spread
 from cytotally.operators.measure import Measure
 from cytotally.plans.cohort import CELLS, RESPONSES, STRATUM, Cohort, unambiguous
 from cytotally.runtime import checkpoint
@@ -56,7 +56,8 @@ def completed_visits(
         roots |= {f"{p}_root{visit}": F.expr(f"sqrt({p}_{visit} * 100 / {total})") for p in POPULATIONS}
         fields = ", ".join(f"{p}_{visit} AS {p}, {p}_root{visit} AS {p}_root" for p in POPULATIONS)
         visits.append(f"struct({day}L AS {DAY}, {total} IS NULL AS imputed, {fields})")
-    wide = checkpoint(_scheduled_counts(samples, subjects, cohort, days)).withColumns(roots)
+    patients = spread(_scheduled_counts(samples, subjects, cohort, days), ["subject"])
+    wide = checkpoint(patients).withColumns(roots)
     drawn = imputation.impute(wide, ["subject"], "response", list(roots), imputations, seed)
 
     ids = ["imputation", "subject", "response"]

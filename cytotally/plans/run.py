@@ -136,8 +136,11 @@ def run_trial(store: Store, settings: Settings, stages: Sequence[str] = STAGE_NA
     return ran
 
 
-def run_status(store: Store) -> DataFrame:
-    """Each main `output` with its `stage`, the `attempt` that finished it, and its `row_count`."""
+def run_status(store: Store, side_outputs: bool = False) -> DataFrame:
+    """Each main `output` with its `stage`, the `attempt` that finished it, and its `row_count`.
+
+    `side_outputs` adds the others, such as the violations and the rows set aside.
+    """
     return union_all(
         store.read(dataset, missing_ok=True).select(
             F.lit(dataset.name).alias("output"),
@@ -146,7 +149,7 @@ def run_status(store: Store) -> DataFrame:
             F.expr("count(*) AS row_count"),
         )
         for stage in STAGES
-        for dataset in stage.outputs
+        for dataset in stage.outputs + (stage.side_outputs if side_outputs else ())
     )
 
 

@@ -130,8 +130,8 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BOX_OUTLIERS_SQL = f"""
-SELECT points.*
-FROM ({COHORT_POINTS_SQL}) points JOIN ({_FENCED_BOXES_SQL}) USING (population, {DAY}, response)
+WITH points AS MATERIALIZED ({COHORT_POINTS_SQL})
+SELECT points.* FROM points JOIN ({_FENCED_BOXES_SQL}) USING (population, {DAY}, response)
 WHERE percentage < q1 - w OR percentage > q3 + w"""
 
 

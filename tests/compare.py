@@ -17,7 +17,7 @@ TABLES = (DELIVERY, DELIVERY_LINES, SUBJECTS, SAMPLES, *LOOKUPS.values(), FEED,
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB"}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in TABLES:
             path = Path(data_dir, f"{table.name}.parquet")

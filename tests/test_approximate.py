@@ -5,11 +5,13 @@ import math
 import numpy as np
 import pytest
 
-from cytotally.plans.cohort import COHORT_COLUMNS, STRATUM
+from cytotally.operators.approximate import approximate_rank_effect
+from cytotally.operators.measure import Measure
+from cytotally.plans.cohort import COHORT_COLUMNS, RESPONSES, STRATUM
 from cytotally.queries import inference, participants
 from cytotally.queries.sql_parts import JOINED, percentages
 from tests import brute
-from tests.compare import run_sql, sql_frame
+from tests.compare import rows_of, run_sql, sql_frame
 
 KEYS = [*COHORT_COLUMNS, *STRATUM]
 
@@ -61,3 +63,12 @@ def test_binned_effect_is_within_a_hundredth_in_every_stratum(spark, data_dir):
             expected[key] = (*sizes, pytest.approx(effect, abs=0.01))
     effects = inference.approx_responder_effect(spark, data_dir).collect()
     assert {row[:5]: row[5:] for row in effects} == expected and len(effects) == len(expected)
+
+
+def test_a_stratum_crowded_into_one_bin_is_ranked_exactly(spark):
+    no, yes = 50 + np.array([1, 2, 3, 7]) * 1e-9, 50 + np.array([3, 4, 5, 8]) * 1e-9
+    rows = [(None, "no", value) for value in no.tolist()] + [(None, "yes", value) for value in yes.tolist()]
+    rows += [("apart", "no", 2.0), ("apart", "yes", 1.0)]
+    frame = spark.createDataFrame(rows, "stratum string, response string, value double")
+    effects = approximate_rank_effect(frame, ["stratum"], Measure("value"), RESPONSES)
+    assert rows_of(effects) == [(None, 4, 4, brute.u_statistic(no, yes) / 16), ("apart", 1, 1, 1)]

@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 
 from cytotally.plans import frequencies, load, maintenance, quality
 from cytotally.queries import checks
+from cytotally.queries.tables import read_table
 from cytotally.schemas import AMENDMENTS, DELIVERY, FEED, LOOKUPS, SAMPLES, SUBJECTS
 from cytotally.sources import csv_lines
 from cytotally.sources.csv_files import read_csv
@@ -95,6 +96,22 @@ def test_load_keeps_and_reports_bad_rows_and_lookups_only_grow(store, tmp_path):
     ]
 
 
+def test_exporting_a_load_gives_back_the_distinct_delivery(spark, store, tmp_path):
+    rows = [
+        flat(f"sample{at}-{tube}", f"sbj{at}", condition=text, b_cell=tube or None)
+        for at, text in enumerate(AWKWARD_TEXTS)
+        for tube in range(3)
+    ]
+    load.load_delivery(store, write_csv(tmp_path / "in.csv", rows * 2))
+    assert rows_of(maintenance.export_flat(store)) == rows_of(frame(spark, DELIVERY, rows))
+
+
+def test_each_rows_percentages_add_up_to_100(spark, odd_dir):
+    shares = frequencies.relative_frequencies(read_table(spark, odd_dir, SAMPLES))
+    by_sample = shares.toPandas().groupby("sample")
+    assert by_sample.percentage.sum().tolist() == pytest.approx((by_sample.size() / 5 * 100).tolist())
+
+
 def test_strict_loads_write_nothing(spark, store, tmp_path):
     rows = [flat(), flat("sample2", age=51)]
     with pytest.raises(quality.ValidationError, match="duplicate"):

@@ -103,6 +103,7 @@ def test_the_command_line_appends_mixed_files_and_exports_them(store, tmp_path,
 
 
 def test_the_command_line_shows_results_and_queries_a_store(spark, finished, tmp_path, command):
+    assert "failed_totals" in command("run", "--delivery", finished[1].delivery, "--store", finished[0].root)
     shown = command("show", "tests", "--significant-only", "--store", finished[0].root)
     assert "monocyte" in shown and "nk_cell" not in shown
     assert "prj1" in command("show", "subset", "--store", finished[0].root)
