@@ -11,17 +11,34 @@ from cytotally.operators.joins import skew_join
 from cytotally.runtime import measured
 
 
-def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Draw `size` of each group's distinct rows without replacement, and add `group_size`.
+def _wait(copy: str) -> str:
+    """The exponential time until the next of a row's copies arrives, after `copy` of them have."""
+    uniform = f"(shiftrightunsigned(xxhash64(_content, {copy}), 11) + 1) / pow(2, 53)"
+    return f"-ln({uniform}) / (_weight - {copy})"
 
-    A row's lot is a hash of its content, and the lowest lots win, so the order of the input does
-    not matter. Only lots low enough to win are shuffled: about ``2 * size + 100`` per group,
+
+def sample_per_group(rows: DataFrame, keys: Sequence[str], weight: str, size: int, seed: int) -> DataFrame:
+    """Draw `size` rows per group without replacement, and add `group_size`.
+
+    Each of the distinct `rows` stands for `weight` copies. Every copy arrives after a random time
+    that follows from a hash of its content, and the first to arrive win, so the order of the input
+    does not matter. Only the early copies are made and shuffled: about ``2 * size + 100`` per group,
     which falls short of `size` with a probability below 1e-40.
     """
-    sizes = measured(rows.groupBy(*keys).agg(F.expr("count(*) AS group_size")))
-    lot = F.xxhash64(F.lit(seed), *rows.columns) / 2.0**64 + 0.5
-    contenders = skew_join(rows.withColumn("_lot", lot), sizes, keys, null_safe=True).where(
-        f"_lot <= {2 * size + 100} / group_size"
+    sizes = measured(rows.groupBy(*keys).agg(F.sum(weight).alias("group_size")))
+    hashed = rows.withColumn("_content", F.xxhash64(F.lit(seed), *rows.columns))
+    is_early = f"-expm1(-({{}})) <= {2 * size + 100} / group_size".format
+    arrivals = f"""aggregate(
+        sequence(0L, least(_weight, {size}) - 1),
+        array(0D),
+        (times, copy) -> if({is_early("times[0]")}, array_prepend(times, times[0] + {_wait("copy")}), times),
+        times -> slice(times, 1, size(times) - 1))"""
+    contenders = (
+        skew_join(hashed.withColumnRenamed(weight, "_weight"), sizes, keys, null_safe=True)
+        .where(is_early(_wait("0L")))
+        .withColumn("_arrival", F.explode(F.expr(arrivals)))
+        .where(is_early("_arrival"))
     )
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_lot", *rows.columns))
-    return contenders.withColumn("_place", place).where(f"_place <= {size}").drop("_lot", "_place")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_arrival", "_content"))
+    drawn = contenders.withColumn("_place", place).where(f"_place <= {size}")
+    return drawn.drop("_content", "_weight", "_arrival", "_place")

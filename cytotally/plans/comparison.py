@@ -108,10 +108,9 @@ def plot_points(
     """A uniform draw of `size` points from each responder and non-responder box, for plotting."""
     # The hash of the whole row tells apart tubes that share an id and a percentage.
     tubes = samples.withColumn("_tube", F.xxhash64(F.struct(SAMPLES.columns).cast("string")))
-    labelled = arm_samples(tubes, subjects, cohort).drop("subject", "sample_type")
-    copies = checkpoint(repeated(labelled, "weight"))
-    points = CELLS.long(copies, ["sample", "_tube", "copy", "response", DAY]).where("count IS NOT NULL")
-    drawn = sample_per_group(points, BOX, size, seed)
+    labelled = checkpoint(arm_samples(tubes, subjects, cohort).drop("subject", "sample_type"))
+    points = CELLS.long(labelled, ["sample", "_tube", "response", DAY, "weight"]).where("count IS NOT NULL")
+    drawn = sample_per_group(points, BOX, "weight", size, seed)
     return drawn.select(*BOX, F.col("group_size").alias("box_size"), "sample", "percentage")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytotally.plans import comparison, dashboard, frequencies, subset
+from cytotally.plans.cohort import Cohort
 from cytotally.queries.sql_parts import (
     COUNTS,
     DELIVERED_SAMPLES,
@@ -19,7 +20,7 @@ from cytotally.queries.sql_parts import (
     u_statistics,
 )
 from cytotally.queries.tables import new_store, read_table, samples_and_subjects
-from cytotally.schemas import DAY, DELIVERY, SAMPLES, SUBJECTS
+from cytotally.schemas import BASELINE_DAY, DAY, DELIVERY, SAMPLES, SUBJECTS
 from cytotally.sources.store import Store
 
 
@@ -57,9 +58,9 @@ SELECT *, false AS refreshed FROM ({FREQUENCIES_SQL}) ANTI JOIN cell_counts USIN
 UNION ALL SELECT *, true FROM ({_frequencies_sql(DELIVERED_SAMPLES)})"""
 
 
-def cohort_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_frequencies(spark: SparkSession, data_dir: str, cohort: Cohort = Cohort()) -> DataFrame:
     """The saved frequencies of the compared cohort, labelled with response and day."""
-    return comparison.listed(comparison.saved_points(_store_with_frequencies(spark, data_dir)))
+    return comparison.listed(comparison.saved_points(_store_with_frequencies(spark, data_dir), cohort))
 
 
 COHORT_SAMPLES_SQL = f"SELECT sample, response, {DAY} FROM ({JOINED}) WHERE {IN_COHORT}"
@@ -69,10 +70,10 @@ FROM ({FREQUENCIES_SQL}) JOIN ({COHORT_SAMPLES_SQL}) USING (sample)"""
 _DATED_POINTS_SQL = f"{COHORT_POINTS_SQL} WHERE {DAY} IS NOT NULL"
 
 
-def responder_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def responder_comparison(spark: SparkSession, data_dir: str, cohort: Cohort = Cohort()) -> DataFrame:
     """Responders against non-responders per population and day, with all reports saved."""
     store = _store_with_frequencies(spark, data_dir)
-    return comparison.save_statistics(store, comparison.saved_points(store))
+    return comparison.save_statistics(store, comparison.saved_points(store, cohort))
 
 
 RESPONDER_TESTS_SQL = adjusted(rank_tests(_DATED_POINTS_SQL, f"population, {DAY}"))
@@ -140,11 +141,13 @@ def plot_point_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.plot_points(*samples_and_subjects(spark, data_dir))
 
 
-def dashboard_population_view(spark: SparkSession, data_dir: str, label: str = "B Cell") -> DataFrame:
+def dashboard_population_view(
+    spark: SparkSession, data_dir: str, label: str = "B Cell", significant_only: bool = False
+) -> DataFrame:
     """One population's boxes and adjusted p-values, served from the saved statistics."""
     store = new_store(spark, data_dir)
     comparison.save_statistics(store, _points(spark, data_dir))
-    return dashboard.population_view(store, label)
+    return dashboard.population_view(store, label, significant_only)
 
 
 B_CELL_VIEW_SQL = f"""
@@ -154,9 +157,11 @@ FROM ({BOX_SUMMARY_SQL}) LEFT JOIN ({RESPONDER_COMPARISON_SQL}) USING (populatio
 WHERE label = 'B Cell'"""
 
 
-def baseline_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_subset(
+    spark: SparkSession, data_dir: str, cohort: Cohort = Cohort(), day: int = BASELINE_DAY
+) -> DataFrame:
     """The cohort's day-0 samples with all columns, saved together with their head counts."""
-    return subset.save_subset(new_store(spark, data_dir, SUBJECTS, SAMPLES))
+    return subset.save_subset(new_store(spark, data_dir, SUBJECTS, SAMPLES), cohort, day)
 
 
 BASELINE_SUBSET_SQL = f"""

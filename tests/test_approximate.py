@@ -7,9 +7,11 @@ import pytest
 
 from cytotally.operators.approximate import approximate_rank_effect
 from cytotally.operators.measure import Measure
+from cytotally.plans import screens
 from cytotally.plans.cohort import COHORT_COLUMNS, RESPONSES, STRATUM
 from cytotally.queries import inference, participants
 from cytotally.queries.sql_parts import JOINED, percentages
+from cytotally.queries.tables import samples_and_subjects
 from tests import brute
 from tests.compare import rows_of, run_sql, sql_frame
 
@@ -26,11 +28,11 @@ def by_key(data_dir: str, statement: str, keys: int) -> dict:
     return {row[:keys]: row[keys:] for row in rows}
 
 
-def test_sketched_quartiles_are_within_a_thousandth_in_rank(spark, data_dir):
+def assert_quartiles_within_a_thousandth(summary, data_dir):
     statement = f"""SELECT {", ".join(KEYS)}, response, list_sort(list(percentage))
                     FROM ({percentages(JOINED)}) WHERE count IS NOT NULL GROUP BY ALL"""
     expected = by_key(data_dir, statement, 6)
-    for *key, n, least, q1, median, q3, greatest in inference.approx_box_summary(spark, data_dir).collect():
+    for *key, n, least, q1, median, q3, greatest in summary.collect():
         (values,) = expected.pop(tuple(key))
         assert (n, least, greatest) == (len(values), values[0], values[-1]) and q1 <= median <= q3
         for share, quartile in ((0.25, q1), (0.5, median), (0.75, q3)):
@@ -39,6 +41,15 @@ def test_sketched_quartiles_are_within_a_thousandth_in_rank(spark, data_dir):
     assert not expected
 
 
+def test_sketched_quartiles_are_within_a_thousandth_in_rank(spark, data_dir):
+    assert_quartiles_within_a_thousandth(inference.approx_box_summary(spark, data_dir), data_dir)
+
+
+def test_often_repeated_subjects_are_weighted_instead_of_sketched(spark, odd_dir):
+    summary = screens.screen_boxes(*samples_and_subjects(spark, odd_dir), max_repeats=1)
+    assert_quartiles_within_a_thousandth(summary, odd_dir)
+
+
 def test_estimated_head_counts_are_within_five_percent(spark, data_dir):
     statement = f"""
         WITH tagged AS (SELECT 'stored' AS source, * FROM ({JOINED})

@@ -6,6 +6,7 @@ import pytest
 
 from cytotally.operators import resampling
 from cytotally.operators.draws import Blocks, without_replacement
+from cytotally.operators.sampling import sample_per_group
 from cytotally.plans import comparison
 from cytotally.plans.cohort import BOX, RESPONSES
 from cytotally.queries import analysis, inference
@@ -125,3 +126,14 @@ def test_small_draws_from_faulty_tables_ignore_row_order(spark, odd_dir):
     second = rows_of(comparison.plot_points(samples.repartition(3), subjects, size=5))
     sizes = sql_frame(odd_dir, inference.ARM_POINTS_SQL).groupby(list(BOX)).size()
     assert first == second and len(first) == sizes.clip(upper=5).sum()
+
+
+def test_weighted_rows_are_drawn_like_their_copies(spark):
+    names = "inline(array(('rare', 2L), ('common', 3L), ('usual', 5L))) AS (name, weight)"
+    small = spark.range(3000).selectExpr("id AS box", names)
+    huge = small.where("box = 0").selectExpr("-1L AS box", "name", "weight * 1000000000000 AS weight")
+    drawn = sample_per_group(small.union(huge), ["box"], "weight", size=4, seed=1).toPandas()
+    counts = pd.crosstab(drawn.box, drawn.name)
+    assert len(counts) == 3001 and (counts.sum(axis=1) == 4).all()
+    hypergeometric = [70 / 210, 112 / 210, 28 / 210]
+    assert (np.bincount(counts.rare.loc[0:]) / 3000).tolist() == pytest.approx(hypergeometric, abs=0.03)
