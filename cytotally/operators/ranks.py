@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytotally.functions import tails
+from cytotally.operators.counting import recurring
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Arms, Measure
 from cytotally.operators.ordered import SLICE, earlier, magnitude_slice, running
@@ -26,37 +27,42 @@ _U_MEAN = "(double(n1) * n2 / 2)"
 _U_VARIANCE = "(double(n1) * n2 / 12 * (n1 + n2 + 1 - ties / (n1 + n2) / (n1 + n2 - 1)))"
 
 
-def _ranked_levels(rows: DataFrame, keys: Sequence[str], measure: Measure, *apart: str) -> DataFrame:
-    """Each group's distinct `_value`s, with their `_count`, `centred_rank` and the group's `n`.
+def _levels(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge each key's equal `_value`s, adding up their `_weight`."""
+    return values.groupBy(*keys, "_value").agg(F.expr("sum(_weight) AS _weight"))
 
-    A value gets one row for each combination of the columns `apart`, and these share its rank.
-    """
-    levels = (
-        measure.present(rows, *keys, *apart)
-        .groupBy(*keys, *apart, "_value")
-        .agg(F.expr("sum(_weight) AS _count"))
-        .withColumn(SLICE, magnitude_slice("_value"))
-    )
-    through, tied = F.col("_through"), F.col("_count")
-    if apart:
+
+def _ranked(values: DataFrame, keys: Sequence[str], distinct: bool = False) -> DataFrame:
+    """Add `n` and `centred_rank` to rows among which no `_value` is very frequent."""
+    through, tied, size = F.col("_through"), F.col("_weight"), F.col("_through_total")
+    if not distinct:
         peers = Window.partitionBy(SLICE, *keys, "_value")
         through, tied = F.max(through).over(peers), F.sum(tied).over(peers)
-    size = F.col("_through_total")
-    centred = through - (tied + size) / 2
-    return running(levels, keys, ["_value"], "sum", {"_through": F.col("_count")}).select(
-        *keys, *apart, "_value", "_count", size.alias("n"), centred.alias("centred_rank")
+    sliced = values.withColumn(SLICE, magnitude_slice("_value"))
+    return running(sliced, keys, ["_value"], "sum", {"_through": F.col("_weight")}).select(
+        *values.columns, size.alias("n"), (through - (tied + size) / 2).alias("centred_rank")
     )
 
 
-def with_ranks(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
+def with_ranks(
+    rows: DataFrame, keys: Sequence[str], measure: Measure, task_rows: int = 100_000
+) -> DataFrame:
     """Add `n`, the weight of the row's group, and `centred_rank`: its average rank less the mean.
 
     A row of weight 0 is placed among the others without moving them. Rows without a value are
-    dropped. The input is read twice, so checkpoint it if it is costly.
+    dropped. The input is read several times, so checkpoint it if it is costly.
+
+    If no slice has more than `task_rows` rows, they are ranked as they are, in one shuffle.
+    Otherwise the distinct values are ranked and joined back.
     """
-    ranks = _ranked_levels(rows, keys, measure).drop("_count")
-    valued = measure.present(rows, "*")
-    return skew_join(valued, ranks, [*keys, "_value"], null_safe=True).drop("_value", "_weight")
+    values = measure.present(rows, "*")
+    sliced = values.withColumn(SLICE, magnitude_slice("_value"))
+    if recurring(sliced, [SLICE, *keys], more_than=task_rows).isEmpty():
+        ranked = _ranked(values, keys)
+    else:
+        levels = _ranked(_levels(values, keys), keys, distinct=True).drop("_weight")
+        ranked = skew_join(values, levels, [*keys, "_value"], null_safe=True)
+    return ranked.drop("_value", "_weight")
 
 
 def _merge_runs(
@@ -177,10 +183,11 @@ def kruskal_wallis(rows: DataFrame, keys: Sequence[str], group: str, measure: Me
     H is the share of the ranks' variance that lies between groups, times n - 1, which includes
     the tie correction. It is null with fewer than two groups or if all values tie.
     """
-    groups = _ranked_levels(rows, keys, measure, group).groupBy(*keys, group).agg(
-        F.expr("sum(_count) AS n"),
-        F.expr("pow(sum(_count * centred_rank), 2) / sum(_count) AS _between"),
-        F.expr("sum(_count * centred_rank * centred_rank) AS _all"),
+    levels = _levels(measure.present(rows, *keys, group), [*keys, group])
+    groups = _ranked(levels, keys).groupBy(*keys, group).agg(
+        F.expr("sum(_weight) AS n"),
+        F.expr("pow(sum(_weight * centred_rank), 2) / sum(_weight) AS _between"),
+        F.expr("sum(_weight * centred_rank * centred_rank) AS _all"),
     )
     tests = groups.groupBy(*keys).agg(
         F.expr("sum(n) AS n"),

@@ -96,9 +96,10 @@ def measured(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for the length of a block. Lost partitions are recomputed."""
+    """Compute the rows once and keep them for the length of a block. Lost partitions are recomputed."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -10,6 +10,7 @@ from cytotally.plans import comparison
 from cytotally.plans.cohort import CELLS, Cohort, with_attributes
 from cytotally.plans.maintenance import deciding_messages
 from cytotally.plans.subset import HEAD_COUNTS
+from cytotally.runtime import concurrently
 from cytotally.schemas import BASELINE_DAY, COUNT_FIELDS, DAY, IS_RESULT, Dataset
 from cytotally.sources.store import Store
 from cytotally.streaming.runner import Batch, Pace, read_feed, run_stream, with_first_sighting
@@ -95,7 +96,7 @@ def stream_head_counts(
 
     `subjects` must stay the same for the life of the stream.
     """
-    members = cohort.subjects(subjects)
+    members, keys = cohort.subjects(subjects), ["report", "label"]
 
     def apply(batch: Batch) -> None:
         touched = batch.rows.select("sample")
@@ -113,9 +114,12 @@ def stream_head_counts(
             "subject", "coalesce(count, 0) AS before", "coalesce(count, 0) + net AS after"
         )
         gains = _head_count_changes(tubes, members)
-        current = _added_up(store, LIVE_HEAD_COUNTS, ["report", "label"], gains, batch).where("count > 0")
-        store.upsert(BASELINE_TUBES, new, touched, batch.label)
-        store.replace(LIVE_HEAD_COUNTS, current.sortWithinPartitions("report", "label"), batch.label)
+        current = _added_up(store, LIVE_HEAD_COUNTS, keys, gains, batch).where("count > 0")
+        concurrently(
+            store.spark,
+            lambda: store.upsert(BASELINE_TUBES, new, touched, batch.label),
+            lambda: store.replace(LIVE_HEAD_COUNTS, current.sortWithinPartitions(keys), batch.label),
+        )
 
     decided = deciding_messages(read_feed(store.spark, feed_path, pace))
     run_stream(decided, store, "head_counts", apply, [BASELINE_TUBES, LIVE_HEAD_COUNTS], pace)
