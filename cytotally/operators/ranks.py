@@ -1,7 +1,7 @@
 """Exact ranks, and the tests built on them, for all strata at once.
 
-Equal values are counted first, so a value that fills a third of a stratum is one row. The
-distinct values are then ranked slice by slice, so no task sees a whole stratum.
+Values are ranked slice by slice, so no task sees a whole stratum. Frequent values are counted
+first, so one that fills a third of a stratum is a single row.
 """
 
 from __future__ import annotations

@@ -38,12 +38,15 @@ class Settings:
 
 @dataclass(frozen=True)
 class Stage:
+    """A step of the run. With `keeps_updates`, other jobs' changes to its outputs are not undone."""
+
     name: str
     run: Callable[[Store, Settings], object]
     settings: tuple[str, ...]
     inputs: tuple[Dataset, ...]
     outputs: tuple[Dataset, ...]
     side_outputs: tuple[Dataset, ...] = ()
+    keeps_updates: bool = False
 
 
 STAGES = (
@@ -54,6 +57,7 @@ STAGES = (
         inputs=(),
         outputs=(SUBJECTS, SAMPLES),
         side_outputs=(load.VIOLATIONS,),
+        keeps_updates=True,
     ),
     Stage(
         "frequencies",
@@ -101,6 +105,14 @@ def _outputs(store: Store, stage: Stage) -> dict:
     return {dataset.name: store.paths(dataset) for dataset in stage.outputs + stage.side_outputs}
 
 
+def _outputs_stand(store: Store, stage: Stage, recorded: dict) -> bool:
+    """Whether the store still holds what the stage wrote or, where allowed, a later version of it."""
+    current = _outputs(store, stage)
+    if stage.keeps_updates:
+        return all(current[name][-1:] >= folders[-1:] for name, folders in recorded.items())
+    return current == recorded
+
+
 def _last_record(store: Store, name: str) -> dict:
     records = files.glob(store.spark, f"{files.escape(store.root)}/_runs/*/{name}.json")
     return json.loads(files.read_text(store.spark, records[-1])) if records else {}
@@ -123,7 +135,7 @@ def run_trial(store: Store, settings: Settings, stages: Sequence[str] = STAGE_NA
     ran = []
     for stage in (stage for stage in STAGES if stage.name in stages):
         inputs, last = _inputs(store, stage, settings), _last_record(store, stage.name)
-        if last.get("inputs") == inputs and last["outputs"] == _outputs(store, stage):
+        if last.get("inputs") == inputs and _outputs_stand(store, stage, last["outputs"]):
             logger.info("Stage %s is up to date from attempt %d", stage.name, last["attempt"])
             continue
         logger.info("Running stage %s, attempt %d", stage.name, attempt)

@@ -7,7 +7,7 @@ import pytest
 from cytotally import cli
 from cytotally.plans import comparison, dashboard, run, subset
 from cytotally.plans.cohort import Cohort
-from cytotally.schemas import DAY, DELIVERY, POPULATIONS
+from cytotally.schemas import DAY, DELIVERY, POPULATIONS, SAMPLES, SUBJECTS
 from cytotally.sources.csv_files import read_csv
 from cytotally.sources.store import Store
 from tests.compare import local_files, rows_of
@@ -130,6 +130,14 @@ def test_stages_run_alone_and_again_only_when_something_changed(store, tmp_path)
     assert run.run_trial(store, settings, stages) == stages
     assert store.read(subset.SUBSET).count() == 2
 
+    # A subject removed since the load must not come back with the unchanged delivery.
+    store.replace(SUBJECTS, store.read(SUBJECTS).where("subject <> 'sbj0'"))
+    assert run.run_trial(store, settings, stages) == ["subset"]
+    assert store.read(subset.SUBSET).count() == 1
+
+    local_files(store, SAMPLES, "_SUCCESS")[0].unlink()
+    assert run.run_trial(store, settings, ["load"]) == ["load"]
+
 
 def test_a_missing_delivery_stops_the_run(store, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.csv"):

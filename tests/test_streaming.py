@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cytotally import cli
 from cytotally.plans import load
 from cytotally.queries import streams
 from cytotally.queries.tables import read_table, table_path
@@ -79,3 +80,12 @@ def test_streamed_deliveries_equal_one_load(spark, store, inbox, tmp_path):
     at_once = Store(spark, tmp_path / "at_once")
     load.load_delivery(at_once, str(inbox))
     assert rows_of(streamed) == rows_of(load.stored_rows(at_once))
+
+
+def test_the_command_line_starts_a_stream_before_any_file_has_arrived(spark, store, inbox):
+    options = cli.parser().parse_args(["stream", "deliveries", "--source", str(inbox), "--store", store.root])
+    cli.execute(spark, options)
+    assert not store.paths(SAMPLES)
+    made_up.write_csv(inbox / "first.csv", [made_up.flat()])
+    cli.execute(spark, options)
+    assert rows_of(store.read(SAMPLES)) == [tuple(sample().values())]
