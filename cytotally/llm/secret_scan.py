@@ -48,7 +48,10 @@ _CASE_SHARES = np.array([np.bincount(_CASES[own >= 0], minlength=3) / (own >= 0)
 _TOKEN_FOLDING = bytes(code if chr(code) in ENCODINGS["mixed"] else ord(" ") for code in range(256))
 
 _FINDINGS = "array<struct<start: long, kind: int, end: long, encoding: int, p_value: double>>"
-_erfc = np.vectorize(math.erfc, otypes=[float])
+
+
+def _erfc(values: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(math.erfc, values), float)
 
 
 def _chi_squared_tail(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -63,9 +66,10 @@ def randomness(characters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     """For tokens laid end to end: each one's encoding, and the p-value of its being uniform noise in it.
 
     The encoding is the smallest alphabet that holds the token. Only a token with both digits and
-    letters is given one of a single case, or any word or number would pass as one. Four tests are
-    combined by Fisher's method: chi-squared over the symbols, chi-squared over lower case, upper
-    case and the rest, runs above and below the alphabet's middle, and lag-one serial correlation.
+    letters is given one of a single case, or any word or number would pass as one. Two chi-squared tests
+    look at uniformity: over the symbols, and over lower case, upper case and the rest. Two look at
+    order: runs above and below the alphabet's middle, and lag-one serial correlation. Each two overlap,
+    so the smaller p-value counts, with Sidak's correction. Fisher's method then combines both kinds.
     """
     owner, count = owners_of(lengths), len(lengths)
     cases = np.bincount(3 * owner + _CASES[characters], minlength=3 * count).reshape(count, 3)
@@ -82,14 +86,14 @@ def randomness(characters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     steps = lengths - 1
     at = ranges(bounds_of(lengths)[:-1], steps)
     products = standard[at] * standard[at + 1]
-    p_values = [
+    uniformity = np.minimum(
         _chi_squared_tail(observed, expected),
         _chi_squared_tail(cases, _CASE_SHARES[encoding] * lengths[:, None]),
-        _erfc(np.abs(row_sums(np.sign(products), steps)) / np.sqrt(2 * steps)),
-        _erfc(np.abs(row_sums(products, steps)) / np.sqrt(2 * steps)),
-    ]
-    surprise = -np.log(np.maximum(p_values, 1e-70)).sum(axis=0)
-    return encoding, np.exp(-surprise) * sum(surprise**k / math.factorial(k) for k in range(len(p_values)))
+    )
+    runs, correlation = row_sums(np.sign(products), steps), row_sums(products, steps)
+    disorder = _erfc(np.maximum(np.abs(runs), np.abs(correlation)) / np.sqrt(2 * steps))
+    both = np.maximum(uniformity * (2 - uniformity) * disorder * (2 - disorder), 1e-300)
+    return encoding, both * (1 - np.log(both))
 
 
 def _known_shapes(data: bytes, tokens: Words) -> Iterator[tuple[int, int, int]]:
