@@ -23,6 +23,8 @@ from cytotally.runtime import measured
 
 BUCKETS = 1 << 20
 NGRAM_SIZES = (4, 5, 6)
+# Each class is credited with a few uses of every bucket. A log ratio of uses below the second is ignored.
+_PRIOR_USES, _CHANCE_LOG_RATIO = 5, 1.5
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,14 @@ class Bags:
         totals = row_sums(per_word[codes] * repeats, per_text)
         return cls(buckets, per_word, codes, repeats / np.repeat(totals, per_text), per_text)
 
+    def only(self, buckets: np.ndarray) -> Bags:
+        """The same matrix with just these sorted buckets, renumbered from 0."""
+        wanted = np.isin(self.buckets, buckets)
+        per_word = row_sums(wanted, self.buckets_per_word)
+        used = per_word[self.words] > 0
+        renumbered = np.searchsorted(buckets, self.buckets[wanted])
+        return Bags(renumbered, per_word, self.words[used], self.shares[used], row_sums(used, self.words_per_text))
+
     def average(self, per_bucket: np.ndarray) -> np.ndarray:
         """Each text's mean of a value per bucket; 0 without words."""
         per_word = row_sums(per_bucket[self.buckets], self.buckets_per_word)
@@ -61,13 +71,14 @@ class Bags:
 
     def distribute(self, per_text: np.ndarray, shares: np.ndarray | float) -> np.ndarray:
         """Each bucket's sum of a value per text. With `self.shares`, this is the transpose of `average`."""
-        per_word = np.bincount(self.words, np.repeat(per_text, self.words_per_text) * shares)
-        return np.bincount(self.buckets, np.repeat(per_word, self.buckets_per_word), BUCKETS)
+        per_use = np.repeat(per_text, self.words_per_text) * shares
+        per_word = np.bincount(self.words, per_use, len(self.buckets_per_word))
+        return np.bincount(self.buckets, np.repeat(per_word, self.buckets_per_word))
 
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """The `embeddings` of the `buckets` seen in training, all others being 0, and the softmax layer."""
+    """The `embeddings` of the `buckets` that were trained, all others being 0, and the softmax layer."""
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -106,12 +117,13 @@ class _Adam:
 
 
 def train(
-    texts: list[bytes], labels: np.ndarray, prior: float, dimensions: int = 8, epochs: int = 30, rate: float = 30
+    texts: list[bytes], labels: np.ndarray, prior: float, dimensions: int = 8, epochs: int = 30, rate: float = 15
 ) -> SubwordModel:
     """Fit embeddings and softmax together by cross-entropy, with label 1 weighing `prior` in all.
 
-    A bucket's learning rate grows with how unevenly the two classes use it. Otherwise the many
-    rare n-grams would memorise the texts before the few telling ones were learnt.
+    A bucket's learning rate grows with the log of how much more toxic texts use it than the others,
+    and is 0 where that could be chance. Otherwise the many rare n-grams would memorise the texts
+    before the few telling ones were learnt.
     """
     random = np.random.default_rng(0)
     weights = random.standard_normal((dimensions, 2), np.float32)
@@ -121,23 +133,23 @@ def train(
     if not uses.any(axis=1).all():
         return SubwordModel(np.empty(0, np.int64), np.empty((0, dimensions), np.float32), weights, bias)
 
-    buckets = np.flatnonzero(uses.any(axis=0))
-    smoothed = np.log(uses[:, buckets] * uses.sum() / uses.sum(axis=1, keepdims=True) + 5)
-    contrast = ((smoothed[1] - smoothed[0]) ** 4).astype(np.float32)[:, None]
-    contrast /= max(contrast.max(), 1)
+    smoothed = np.log(uses * uses.sum() / uses.sum(axis=1, keepdims=True) + _PRIOR_USES)
+    log_ratio = smoothed[1] - smoothed[0]
+    excess = log_ratio - min(_CHANCE_LOG_RATIO, log_ratio.max() / 2)
+    buckets = np.flatnonzero(excess > 0)
+    contrast = (excess[buckets, None] / excess.max()).astype(np.float32)
     embeddings = 0.1 * contrast * random.standard_normal((len(buckets), dimensions), np.float32)
-    model = SubwordModel(buckets, embeddings, weights, bias)
 
     importance = (np.array([1 - prior, prior]) / np.bincount(labels))[labels]
     optimisers = _Adam(embeddings, rate * contrast), _Adam(weights, 0.15), _Adam(bias, 0.15)
-    sides = np.array([-1, 1], np.float32)
+    bags, sides = bags.only(buckets), np.array([-1, 1], np.float32)
     for _ in range(epochs):
-        errors = importance * (_probability(bags, *model.margins()) - labels)
-        blame = bags.distribute(errors, bags.shares)[buckets].astype(np.float32)
+        errors = importance * (_probability(bags, embeddings @ weights @ sides, bias @ sides) - labels)
+        blame = bags.distribute(errors, bags.shares).astype(np.float32)
         gradients = np.outer(blame, weights @ sides), np.outer(blame @ embeddings, sides), errors.sum() * sides
         for optimiser, gradient in zip(optimisers, gradients):
             optimiser.step(gradient)
-    return model
+    return SubwordModel(buckets, embeddings, weights, bias)
 
 
 def fit(

@@ -19,11 +19,12 @@ def rude(seed: int, *insults: str) -> str:
 
 @pytest.mark.parametrize(
     ("query", "label", "precision", "recall"),
-    [(queries.quality_scores, "1 - quality", 0.95, 0.95), (queries.toxicity_scores, "toxic", 0.9, 0.7)],
+    [(queries.quality_scores, "1 - quality", 0.95, 0.95), (queries.toxicity_scores, "toxic", 0.9, 0.9)],
 )
-def test_held_out_documents_are_classified_well(spark, trial_dir, query, label, precision, recall):
-    labels = queries.read(spark, trial_dir, "labels").selectExpr("doc_id", f"{label} AS bad")
-    scores = query(spark, trial_dir).join(labels, "doc_id").where("held_out").toPandas()
+def test_held_out_documents_are_classified_well(spark, data_root, query, label, precision, recall):
+    data_dir = data_root / "sf0.1"
+    labels = queries.read(spark, data_dir, "labels").selectExpr("doc_id", f"{label} AS bad")
+    scores = query(spark, data_dir).join(labels, "doc_id").where("held_out").toPandas()
     rejected = scores.predicted == (label == "toxic")
     assert scores.bad[rejected].mean() >= precision
     assert rejected[scores.bad == 1].mean() >= recall
@@ -71,7 +72,7 @@ def test_unseen_misspellings_are_caught_through_their_ngrams():
 
 def test_gradients_flow_back_through_the_transposed_average():
     bags, draws = toxicity.Bags.of([b"a b a", b"", b"longer words, too"]), np.random.default_rng(0)
-    per_bucket, per_text = draws.normal(size=toxicity.BUCKETS), draws.normal(size=3)
+    per_bucket, per_text = draws.normal(size=bags.buckets.max() + 1), draws.normal(size=3)
     assert bags.average(np.ones(toxicity.BUCKETS)) == pytest.approx([1, 0, 1])
     assert bags.average(per_bucket) @ per_text == pytest.approx(bags.distribute(per_text, bags.shares) @ per_bucket)
 

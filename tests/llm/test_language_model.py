@@ -40,7 +40,7 @@ def test_unigram_scores_are_exact_however_many_tokens_are_broadcast(spark, corpu
         expected.append((doc_id, *CLASHING, len(own), sum(map(bool, own)), score))
     found = vocabulary.unigram_scores(frame(spark, training + unseen), counted, broadcast_tokens).collect()
     assert counted.n_tokens == counts.total()
-    assert ordered(found) == [pytest.approx(row, rel=1e-11) for row in ordered(expected)]
+    assert ordered(found) == [(*row[:-1], pytest.approx(row[-1], rel=1e-11)) for row in ordered(expected)]
 
 
 def test_filter_never_underestimates_and_seldom_overestimates():
