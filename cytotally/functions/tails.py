@@ -1,7 +1,7 @@
 """Tail probabilities of test statistics. They run once per test, never per measurement.
 
-Spark SQL has no special functions, so the continuous tails call Apache Commons Math, which
-ships with Spark, and stay in the JVM.
+Spark SQL has no special functions, so the normal and chi-square tails call Apache Commons Math,
+which ships with Spark, and stay in the JVM.
 """
 
 from __future__ import annotations
@@ -27,13 +27,21 @@ def normal_two_sided(z: Column) -> Column:
 
 
 def student_two_sided(t: Column, freedom: Column) -> Column:
-    """The probability that Student's t is further from 0 than `t`."""
-    square, half = t * t, F.lit(0.5)
-    # Near 0 the usual argument is too close to 1 to hold its digits, so take the complement.
-    centre = _special("Beta", "regularizedBeta", square / (freedom + square), half, freedom / 2)
-    tails = _special("Beta", "regularizedBeta", freedom / (freedom + square), freedom / 2, half)
-    # With this many degrees of freedom the normal curve is closer than the beta function's digits.
-    return F.when(freedom > 1e9, normal_two_sided(t)).when(square < 9, 1 - centre).otherwise(tails)
+    """The probability that Student's t is further from 0 than `t`, at any degrees of freedom v.
+
+    By Craig's formula (1991) it is the integral of (1 + t² cosh² s / v) ^ (-v / 2) / (pi cosh s) over
+    all s. The trapezoid rule gives that to twelve digits, which the beta function loses as v grows.
+    """
+    step, reach = 1 / 64, 36
+
+    def height(at: Column) -> Column:
+        stretch = F.cosh(at * step)
+        return F.exp(-freedom / 2 * F.log1p(F.pow(t * stretch, 2) / freedom)) / stretch
+
+    steps = F.sequence(F.lit(int(reach / step)), F.lit(1))
+    one_side = F.aggregate(steps, F.lit(0.0), lambda total, at: total + height(at))
+    area = (2 * one_side + height(F.lit(0))) * step / math.pi
+    return F.when((t + freedom).isNotNull(), F.least(area, F.lit(1.0)))
 
 
 def chi_square_upper(statistic: Column, freedom: Column) -> Column:

@@ -18,7 +18,7 @@ from cytotally.functions import tails
 
 # One imagined row with this variance in every column keeps small samples' covariance invertible.
 _PRIOR_VARIANCE = 0.1
-_MAX_EM_STEPS = 500
+_MAX_EM_STEPS = 100_000
 
 
 def _uniforms(lots: np.ndarray, imputation: int, count: int) -> np.ndarray:
@@ -51,8 +51,8 @@ def _fit(products: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray
         scatter = squares - weights.sum() * np.outer(mean, mean)
         covariance = (scatter + _PRIOR_VARIANCE * np.eye(size)) / (weights.sum() + 1)
         if np.abs(np.vstack([mean, covariance]) - previous).max() < 1e-7:
-            break
-    return mean, covariance
+            return mean, covariance
+    raise ArithmeticError(f"The imputation model did not converge in {_MAX_EM_STEPS} steps.")
 
 
 def _drawn(

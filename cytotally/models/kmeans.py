@@ -1,22 +1,25 @@
 """k-means that gives the same clusters for a seed, however the rows are partitioned.
 
-A single start often ends in a poor optimum, and restarts on all rows are dear. So the restarts
-run on a small weighted sample that favours remote points (Bachem, Lucic and Krause, 2018). Only
-the best start is then refined by Lloyd's passes over all rows.
+A single start often ends in a poor optimum. So several starts are seeded by k-means++ (Arthur and
+Vassilvitskii, 2007) and improved by a few of Lloyd's passes, sharing each pass over all rows. The
+one with the least cost on all rows is then refined until it settles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.models.sums import summed
 
-_MAX_PASSES = 200
+_TRIAL_PASSES, _MAX_PASSES = 6, 200
 # Sums differ in their last bits with the order of the rows; cutting them here hides that.
 _DECIMALS = 6
 # A squared distance below this is floating-point noise.
@@ -53,43 +56,58 @@ class Clustering:
         return assigned.withColumn("distance", F.sqrt(F.get(to_means, F.col("cluster").cast("int"))))
 
 
-def _coreset(
-    rows: DataFrame, unit: str, columns: Sequence[str], size: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of at most `size` points, and the number of rows that each stands for."""
-    centre = f"array({', '.join(f'coalesce(avg({c}), 0)' for c in columns)})"
-    spread = f"coalesce({' + '.join(f'var_pop({c})' for c in columns)}, 0)"
-    n, *moments = rows.selectExpr("count(*)", centre, spread).first()
-    centre, spread = (np.round(moment, _DECIMALS) for moment in moments)
-    importance = 1 + _distance_array(columns, centre[None])[0] / float(spread or 1)
-    chance = (F.shiftrightunsigned(F.xxhash64(unit, F.lit(seed)), 11) + 1) / 2.0**53
-    ranked = rows.select((importance / chance).alias("_priority"), importance.alias("_importance"), *columns)
-    # Without this filter, which leaves a few times `size` rows, every partition would send its best.
-    contenders = ranked.where(F.col("_priority") >= n / (2 * size + 100))
-    drawn = np.column_stack(contenders.orderBy(F.desc("_priority")).limit(size + 1).toArrow().columns)
-    cutoff = drawn[size, 0] if len(drawn) > size else 0
-    return drawn[:size, 2:], np.maximum(1, cutoff / drawn[:size, 1])
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int, restarts: int, seed: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs; fewer than k centres if fewer points differ."""
-    rng, outcomes = np.random.default_rng(seed), []
-    for _ in range(restarts):
-        centres, pull = points[:0], weights
-        while len(centres) < k and pull.sum() > 0:
-            centres = np.vstack([centres, points[rng.choice(len(points), p=pull / pull.sum())]])
-            pull = weights * _distances(points, centres).min(axis=0)
-        cost = np.inf
-        while True:
+def _next_centres(lots_and_points: DataFrame, starts: np.ndarray) -> np.ndarray:
+    """For each start, a row drawn in proportion to its squared distance from the start's centres.
+
+    Every row draws an exponential waiting time at that rate from its lot, and the first one wins.
+    Returns no rows if all rows are centres already.
+    """
+
+    def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lots, points = batch[0].to_numpy().view(np.uint64), np.column_stack(
+                batch.columns[1:]
+            ).astype(float)
+            for start, centres in enumerate(starts):
+                chance = ((pd.util.hash_array(lots + (len(centres) << 32) + start) >> 12) + 0.5) / 2.0**52
+                speed = (_distances(points, centres).min(axis=0) if len(centres) else 1) / -np.log(chance)
+                best = speed.argmax()
+                yield pa.record_batch({"start": [start], "speed": [speed[best]], "point": [points[best]]})
+
+    entrants = lots_and_points.mapInArrow(winners, "start long, speed double, point array<double>")
+    drawn = entrants.where("speed > 0").groupBy("start").agg(F.expr("max(struct(speed, point)).point"))
+    return np.array([point for _, point in sorted(drawn.collect())])
+
+
+def _seeded(
+    rows: DataFrame, unit: str, columns: Sequence[str], k: int, restarts: int, seed: int
+) -> np.ndarray:
+    """The centres of each start; fewer than k if fewer rows differ."""
+    table = rows.select(F.xxhash64(unit, F.lit(seed)).alias("_lot"), *columns)
+    starts = np.empty((restarts, 0, len(columns)))
+    while starts.shape[1] < k and len(drawn := _next_centres(table, starts)) == restarts:
+        starts = np.concatenate([starts, drawn[:, None]], axis=1)
+    return starts
+
+
+def _best_start(table: DataFrame, starts: np.ndarray) -> np.ndarray:
+    """Improve all starts together, and return the sorted centres of the one with the least cost."""
+
+    def summarise(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        sums = []
+        for centres in starts:
             distances = _distances(points, centres)
-            cost, previous = weights @ distances.min(axis=0), cost
-            if cost >= previous * (1 - 1e-4):
-                break
-            members = (distances.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-            members = members[members.any(axis=1)]
-            centres = members @ points / members.sum(axis=1, keepdims=True)
-        outcomes.append((cost, sorted(centres.tolist())))
-    return np.array(min(outcomes)[1])
+            members = distances.argmin(axis=0) == np.arange(len(centres))[:, None]
+            sums.append(members @ np.column_stack([np.ones(len(points)), points, distances.min(axis=0)]))
+        return np.array(sums)
+
+    for _ in range(_TRIAL_PASSES):
+        sums = summed(table, partial(summarise, starts=starts), (*starts.shape[:2], starts.shape[2] + 2))
+        sizes, costs = sums[..., :1], sums[..., -1].sum(axis=1)
+        means = np.divide(sums[..., 1:-1], sizes, out=starts.copy(), where=sizes > 0)
+        starts = starts + np.round(means - starts, _DECIMALS)
+    best = np.isclose(costs, costs.min(), rtol=1e-9, atol=_SAME_POINT).argmax()
+    return np.array(sorted(starts[best].tolist()))
 
 
 def _lloyd_pass(
@@ -114,18 +132,17 @@ def fit_kmeans(
     k: int,
     seed: int = 0,
     tolerance: float = 0.005,
-    sample_size: int = 10_000,
     restarts: int = 16,
 ) -> Clustering:
     """Cluster rows, identified by `unit`, until at most the share `tolerance` would still move.
 
     All k clusters are used if k rows differ. The rows are read once per pass, so checkpoint them.
     """
-    points, weights = _coreset(rows, unit, columns, sample_size, seed)
-    if not len(points):
-        return Clustering(columns, points, points, weights)
+    starts = _seeded(rows, unit, columns, k, restarts, seed)
+    if not starts.size:
+        return Clustering(columns, starts[0], starts[0], np.empty(0))
     table = rows.select(*columns)
-    centres, candidate = _best_start(points, weights, k, restarts, seed), None
+    centres, candidate = _best_start(table, starts), None
     for _ in range(_MAX_PASSES):
         sizes, sums, moved = _lloyd_pass(table, centres, candidate.centres if candidate else centres)
         if candidate and moved <= tolerance * sizes.sum():
