@@ -4,37 +4,63 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytotally.operators.boxes import QUARTILES
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Arms, Measure
-from cytotally.operators.ordered import SLICE, magnitude_slice
+from cytotally.operators.ordered import so_far, whole
 from cytotally.operators.ranks import rank_effect
 from cytotally.runtime import measured
 
 
+def magnitude_bin(value: str, resolution: int) -> Column:
+    """Bins for numbers, found without looking at the data.
+
+    Each spans a relative width of 1/`resolution`, whatever the scale or sign. Adding 750 makes
+    the logarithm of every non-zero double positive, so the bins are in the order of the values.
+    """
+    return F.expr(
+        f"if({value} = 0, 0, "
+        f"bigint(sign({value})) * floor(least(ln(abs({value})) + 750, 1500) * {resolution}))"
+    )
+
+
 def five_number_summaries(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], rank_error: float = 0.001
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], weight: str, rank_error: float = 0.001
 ) -> DataFrame:
     """Per group and `column` with values: exact `n` and extremes, and sketched quartiles.
 
-    A quartile's rank is off by at most `rank_error` times n. The sketch is four times finer,
-    which leaves room for the merges across partitions.
+    A quartile's rank is off by at most `rank_error` times n. Spark's sketch takes no weights, so
+    the rows of each `weight` get their own. It is read off at evenly spaced ranks, which spends
+    half of the error, and these points are weighed together. The sketch itself spends an eighth.
     """
-    shares = ", ".join(f"{share}D" for share in QUARTILES.values())
-    summaries = ", ".join(
-        f"struct('{c}' AS column, count(`{c}`) AS n, min(`{c}`) AS min_value, max(`{c}`) AS max_value, "
-        f"percentile_approx(`{c}`, array({shares}), {int(4 / rank_error)}) AS _quartiles)"
+    size = round(1 / rank_error)
+    midpoints = ",".join(f"{(at + 0.5) / size:.9g}" for at in range(size))
+    shares = f"cast(split('{midpoints}', ',') AS array<double>)"
+    sketches = ", ".join(
+        f"struct('{c}' AS column, count(`{c}`) AS _rows, min(`{c}`) AS _min, max(`{c}`) AS _max, "
+        f"percentile_approx(`{c}`, {shares}, {8 * size}) AS _grid)"
         for c in columns
     )
-    groups = rows.groupBy(*keys).agg(F.expr(f"array({summaries}) AS _summaries"))
-    quartiles = [F.expr(f"_quartiles[{at}] AS {name}") for at, name in enumerate(QUARTILES)]
-    return (
-        groups.select(*keys, F.inline("_summaries"))
-        .where("n > 0")
-        .select(*keys, "column", "n", "min_value", *quartiles, "max_value")
+    parts = rows.groupBy(*keys, weight).agg(F.expr(f"array({sketches}) AS _sketches"))
+    parts = parts.select(*keys, weight, F.inline("_sketches")).where("_rows > 0")
+    # Of fewer rows than the grid has points, each is picked once.
+    picks = f"transform(sequence(0, _points - 1), at -> _grid[int((at + 0.5D) * {size} / _points)])"
+    points = parts.withColumn("_points", F.least("_rows", F.lit(size))).selectExpr(
+        "*", f"_rows * {weight} AS _n", f"posexplode({picks}) AS (_at, _value)"
+    )
+    group, mass = Window.partitionBy(*keys, "column").orderBy("_value"), F.expr("sum(_n / _points)")
+    placed = points.withColumn("_share", mass.over(so_far(group)) / mass.over(whole(group)))
+    return placed.groupBy(*keys, "column").agg(
+        F.expr("sum(_n) FILTER (WHERE _at = 0) AS n"),
+        F.expr("min(_min) AS min_value"),
+        *[
+            F.expr(f"min(_value) FILTER (WHERE _share >= {share}) AS {name}")
+            for name, share in QUARTILES.items()
+        ],
+        F.expr("max(_max) AS max_value"),
     )
 
 
@@ -75,9 +101,9 @@ def approximate_rank_effect(
     """
     bins = (
         measure.present(rows, *keys, arms.number())
-        .groupBy(*keys, magnitude_slice("_value", 256).alias(SLICE))
+        .groupBy(*keys, magnitude_bin("_value", 256).alias("_bin"))
         .agg(*[F.expr(f"sum(if(_arm = {arm}, _weight, 0)) AS _n{arm}") for arm in (1, 2)])
-        .withColumn("_through", F.sum("_n2").over(Window.partitionBy(*keys).orderBy(SLICE)))
+        .withColumn("_through", F.sum("_n2").over(Window.partitionBy(*keys).orderBy("_bin")))
     )
     pairs = "double(sum(_n1)) * sum(_n2)"
     strata = bins.groupBy(*keys).agg(

@@ -1,19 +1,19 @@
-"""The exact numbers of box plots, without sorting a box's values.
+"""The exact numbers of box plots, without sorting a whole box.
 
-A histogram tells which few slices can hold a quartile or a whisker's end, and only their distinct
-values are sorted. The rows are scanned more than once, so checkpoint them if they are costly.
+The distinct values are counted and cut into slices of about equal size. The slices' totals tell
+which few hold a quartile, and only those are sorted, each by itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Measure
-from cytotally.operators.ordered import SLICE, magnitude_slice, whole
+from cytotally.operators.ordered import COUNTED, SLICE, value_counts, whole
 from cytotally.runtime import measured
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -22,75 +22,44 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # box plots use and Spark's `percentile` does not.
 _POSITIONS = {name: f"least(greatest(n * {share}D + 0.5D, 1), n)" for name, share in QUARTILES.items()}
 
+# Tukey's fences, 1.5 interquartile ranges below and above the box.
+_LOWER_FENCE, _UPPER_FENCE = "q1 - 1.5D * (q3 - q1)", "q3 + 1.5D * (q3 - q1)"
 
-def _fences(q1: str = "q1", q3: str = "q3") -> tuple[str, str]:
-    """Tukey's fences, 1.5 interquartile ranges below and above the box."""
-    return f"{q1} - 1.5D * ({q3} - {q1})", f"{q3} + 1.5D * ({q3} - {q1})"
 
+def _telling_slices(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The slices that hold a value beside a quartile, with the box's size `n` and the weight `_before`."""
+    box = Window.partitionBy(*keys).orderBy(SLICE)
+    slices = counts.groupBy(SLICE, *keys).agg(F.expr("sum(_weight) AS _held"))
+    placed = slices.withColumns({"n": F.sum("_held").over(whole(box)), "_through": F.sum("_held").over(box)})
+    holds = " OR ".join(f"_through >= floor({at}) AND _before < ceil({at})" for at in _POSITIONS.values())
+    return placed.withColumn("_before", F.expr("_through - _held")).where(holds).drop("_held", "_through")
 
-def _with_quartile_bounds(runs: DataFrame, box: WindowSpec, least: str, greatest: str) -> DataFrame:
-    """Add ``<quartile>_low`` and ``_high`` to runs of values that end at position `_through`."""
-    bounds = {}
-    for name, position in _POSITIONS.items():
-        bounds[f"{name}_low"] = f"min(if(_through >= floor({position}), {least}, NULL))"
-        bounds[f"{name}_high"] = f"min(if(_through >= ceil({position}), {greatest}, NULL))"
-    return runs.withColumns({name: F.expr(bound).over(whole(box)) for name, bound in bounds.items()})
 
-
-def _telling_slices(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The slices in or beside the possible range of a quartile or fence.
-
-    Each has its box's size `n`, and the weight `_skipped` in the other slices before it.
-    """
-    box = Window.partitionBy(*keys).orderBy(SLICE)
-    histogram = values.groupBy(SLICE, *keys).agg(
-        F.expr("sum(_weight) AS _held"), F.expr("min(_value) AS _min"), F.expr("max(_value) AS _max")
-    )
-    placed = histogram.withColumns(
-        {
-            "n": F.sum("_held").over(whole(box)),
-            "_through": F.sum("_held").over(box),
-            "_previous": F.lag("_max").over(box),
-            "_next": F.lead("_min").over(box),
-        }
-    )
-    outer, inner = _fences("q1_low", "q3_high"), _fences("q1_high", "q3_low")
-    ranges = [(outer[0], inner[0]), (inner[1], outer[1]), *[(f"{q}_low", f"{q}_high") for q in QUARTILES]]
-    near = " OR ".join(f"(_next <= {low} OR _previous >= {high}) IS NOT TRUE" for low, high in ranges)
-    skipped = (F.col("_through") - F.sum("_held").over(box)).alias("_skipped")
-    return _with_quartile_bounds(placed, box, "_min", "_max").where(near).select(SLICE, *keys, "n", skipped)
+def _quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    telling = skew_join(counts, measured(_telling_slices(counts, keys)), [SLICE, *keys], null_safe=True)
+    through = F.col("_before") + F.sum("_weight").over(Window.partitionBy(SLICE, *keys).orderBy("_value"))
+    low, high = (f"min(if(_through >= {rounded}({{0}}), _value, NULL))" for rounded in ("floor", "ceil"))
+    interpolated = f"{low} + ({{0}} - floor({{0}})) * ({high} - {low})".format
+    quartiles = [F.expr(interpolated(at)).alias(name) for name, at in _POSITIONS.items()]
+    return measured(telling.withColumn("_through", through).groupBy(*keys, "n").agg(*quartiles))
 
 
 def box_summary(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
     """`n`, the quartiles and the whiskers per box. A whisker ends at the furthest value within its fence."""
-    values = measure.present(rows, *keys).withColumn(SLICE, magnitude_slice("_value"))
-    box = Window.partitionBy(*keys).orderBy("_value")
-    levels = (
-        skew_join(values, measured(_telling_slices(values, keys)), [SLICE, *keys], null_safe=True)
-        .groupBy(*keys, "n", "_skipped", "_value")
-        .agg(F.expr("sum(_weight) AS _tied"))
-        .withColumn("_through", F.col("_skipped") + F.sum("_tied").over(box))
-    )
-    quartiles = [
-        f"{name}_low + ({at} - floor({at})) * ({name}_high - {name}_low) AS {name}"
-        for name, at in _POSITIONS.items()
-    ]
-    lower, upper = _fences()
+    counts = (rows if measure == COUNTED else value_counts(rows, keys, measure)).where("_value IS NOT NULL")
     return (
-        _with_quartile_bounds(levels, box, "_value", "_value")
-        .selectExpr("*", *quartiles)
+        skew_join(counts, _quartiles(counts, keys), keys, null_safe=True)
         .groupBy(*keys, "n", *QUARTILES)
         .agg(
-            F.expr(f"least(q1, min(if(_value >= {lower}, _value, NULL))) AS lower_whisker"),
-            F.expr(f"greatest(q3, max(if(_value <= {upper}, _value, NULL))) AS upper_whisker"),
+            F.expr(f"least(q1, min(if(_value >= {_LOWER_FENCE}, _value, NULL))) AS lower_whisker"),
+            F.expr(f"greatest(q3, max(if(_value <= {_UPPER_FENCE}, _value, NULL))) AS upper_whisker"),
         )
         .select(*keys, "n", "lower_whisker", *QUARTILES, "upper_whisker")
     )
 
 
 def box_outliers(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
-    """The rows whose value lies strictly beyond a fence of their box."""
-    hinges = measured(box_summary(rows, keys, measure).select(*keys, "q1", "q3"))
-    lower, upper = _fences()
-    fenced = skew_join(measure.present(rows, "*"), hinges, keys, null_safe=True)
-    return fenced.where(f"_value < {lower} OR _value > {upper}").select(rows.columns)
+    """The rows whose value lies strictly beyond a fence of their box. They are read twice."""
+    hinges = _quartiles(value_counts(rows, keys, measure).where("_value IS NOT NULL"), keys)
+    fenced = skew_join(measure.present(rows, "*"), hinges.select(*keys, "q1", "q3"), keys, null_safe=True)
+    return fenced.where(f"_value < {_LOWER_FENCE} OR _value > {_UPPER_FENCE}").select(rows.columns)

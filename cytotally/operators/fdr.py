@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytotally.operators.joins import skew_join
-from cytotally.operators.ordered import SLICE, earlier, magnitude_slice, running, whole
+from cytotally.operators.ordered import SLICE, earlier, range_sliced, running, whole
 from cytotally.runtime import checkpoint
 
 
@@ -33,12 +33,8 @@ def benjamini_hochberg_sliced(tests: DataFrame, family: Sequence[str] = ()) -> D
     """The same adjustment for families of any size, at the price of a few more stages."""
     tests = checkpoint(tests)
     falling = [F.desc("p_value")]
-    levels = (
-        tests.where("p_value IS NOT NULL")
-        .groupBy(*family, "p_value")
-        .agg(F.expr("count(*) AS _tied"))
-        .withColumn(SLICE, -magnitude_slice("p_value"))
-    )
+    levels = tests.where("p_value IS NOT NULL").groupBy(*family, "p_value").agg(F.expr("count(*) AS _tied"))
+    levels = range_sliced(levels, [*family, *falling])
     counted = running(levels, family, falling, "sum", {"_seen": F.col("_tied")})
     ratio = F.expr("p_value * (_seen_total / (_seen_total - _seen + _tied)) AS _scaled")
     scaled = checkpoint(counted.select(*family, "p_value", SLICE, ratio))

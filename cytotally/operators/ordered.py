@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cytotally.operators.joins import union_all
+from cytotally.operators.measure import Measure
 from cytotally.runtime import checkpoint
 
 SLICE = "_slice"
+# The measure of `value_counts`. Rank tests and box plots that are given it use its slices as they are.
+COUNTED = Measure("_value", "_weight")
 
 
 def whole(window: WindowSpec) -> WindowSpec:
@@ -30,24 +33,26 @@ def earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def magnitude_slice(value: str, resolution: int = 1024) -> Column:
-    """Slices for *distinct* numbers, found without looking at the data.
+def sliced_for_one_reader(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Cut any rows into slices of about equal size. `order` starts with the group's keys.
 
-    Each spans a relative width of 1/`resolution`, whatever the scale or sign. Adding 750 makes
-    the logarithm of every non-zero double positive, so the slices are in the order of the values.
+    The cuts come from sampling, so two readers of the result may see different ones.
     """
-    return F.expr(
-        f"if({value} = 0, 0, "
-        f"bigint(sign({value})) * floor(least(ln(abs({value})) + 750, 1500) * {resolution}))"
-    )
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def range_sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut any rows into slices of about equal size. `order` starts with the group's keys.
+def range_sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """The same slices, checkpointed for all readers to see the same."""
+    return checkpoint(sliced_for_one_reader(rows, order))
+
+
+def value_counts(rows: DataFrame, keys: Sequence[str], measure: Measure, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's distinct `_value`s, null included, with their `_weight` for each value of `by`.
 
-    The cuts come from sampling, so the result is checkpointed for all readers to see the same.
+    They are sliced in order of value, and one value never lies in two slices.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    counts = measure.of(rows, *keys, *by).groupBy(*keys, *by, "_value").agg(F.expr("sum(_weight) AS _weight"))
+    return range_sliced(counts, [*keys, "_value"])
 
 
 def running(

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytotally.functions import tails
-from cytotally.operators.counting import recurring
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Arms, Measure
-from cytotally.operators.ordered import SLICE, earlier, magnitude_slice, running
+from cytotally.operators.ordered import COUNTED, SLICE, earlier, running, sliced_for_one_reader, value_counts
 from cytotally.runtime import checkpoint
 
 # Mann-Whitney's test is exact if an arm has at most this many values and nothing ties.
@@ -27,41 +26,28 @@ _U_MEAN = "(double(n1) * n2 / 2)"
 _U_VARIANCE = "(double(n1) * n2 / 12 * (n1 + n2 + 1 - ties / (n1 + n2) / (n1 + n2 - 1)))"
 
 
-def _levels(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge each key's equal `_value`s, adding up their `_weight`."""
-    return values.groupBy(*keys, "_value").agg(F.expr("sum(_weight) AS _weight"))
-
-
-def _ranked(values: DataFrame, keys: Sequence[str], distinct: bool = False) -> DataFrame:
-    """Add `n` and `centred_rank` to rows among which no `_value` is very frequent."""
+def _ranked_counts(
+    rows: DataFrame, keys: Sequence[str], measure: Measure, by: Sequence[str] = ()
+) -> DataFrame:
+    """The `value_counts` of the rows that have a value, with `n` and `centred_rank`."""
+    counts = value_counts(rows, keys, measure, by).where("_value IS NOT NULL")
     through, tied, size = F.col("_through"), F.col("_weight"), F.col("_through_total")
-    if not distinct:
+    if by:
         peers = Window.partitionBy(SLICE, *keys, "_value")
         through, tied = F.max(through).over(peers), F.sum(tied).over(peers)
-    sliced = values.withColumn(SLICE, magnitude_slice("_value"))
-    return running(sliced, keys, ["_value"], "sum", {"_through": F.col("_weight")}).select(
-        *values.columns, size.alias("n"), (through - (tied + size) / 2).alias("centred_rank")
+    return running(counts, keys, ["_value"], "sum", {"_through": F.col("_weight")}).select(
+        *keys, *by, "_value", "_weight", size.alias("n"), (through - (tied + size) / 2).alias("centred_rank")
     )
 
 
-def with_ranks(
-    rows: DataFrame, keys: Sequence[str], measure: Measure, task_rows: int = 100_000
-) -> DataFrame:
+def with_ranks(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
     """Add `n`, the weight of the row's group, and `centred_rank`: its average rank less the mean.
 
     A row of weight 0 is placed among the others without moving them. Rows without a value are
-    dropped. The input is read several times, so checkpoint it if it is costly.
-
-    If no slice has more than `task_rows` rows, they are ranked as they are, in one shuffle.
-    Otherwise the distinct values are ranked and joined back.
+    dropped. The input is read twice, so checkpoint it if it is costly.
     """
-    values = measure.present(rows, "*")
-    sliced = values.withColumn(SLICE, magnitude_slice("_value"))
-    if recurring(sliced, [SLICE, *keys], more_than=task_rows).isEmpty():
-        ranked = _ranked(values, keys)
-    else:
-        levels = _ranked(_levels(values, keys), keys, distinct=True).drop("_weight")
-        ranked = skew_join(values, levels, [*keys, "_value"], null_safe=True)
+    levels = _ranked_counts(rows, keys, measure).drop("_weight")
+    ranked = skew_join(measure.present(rows, "*"), levels, [*keys, "_value"], null_safe=True)
     return ranked.drop("_value", "_weight")
 
 
@@ -89,12 +75,13 @@ def _u_statistics(rows: DataFrame, keys: Sequence[str], measure: Measure, arms:
     """
     # Rows outside the arms, or without a value, keep their stratum alive as a null level of size 0.
     sizes = [F.expr(f"sum(if(_arm = {arm} AND _value IS NOT NULL, _weight, 0)) AS n{arm}") for arm in (1, 2)]
-    levels = (
-        measure.of(rows, *keys, arms.number())
-        .groupBy(*keys, F.expr("if(_arm IS NULL, NULL, _value) AS _level"))
-        .agg(*sizes)
-        .withColumn(SLICE, magnitude_slice("_level"))
-    )
+    level = F.expr("if(_arm IS NULL, NULL, _value) AS _level")
+    if measure == COUNTED:
+        by_slice = rows.select("*", arms.number()).repartition(SLICE, *keys)
+        levels = by_slice.groupBy(SLICE, *keys, level).agg(*sizes)
+    else:
+        levels = measure.of(rows, *keys, arms.number()).groupBy(*keys, level).agg(*sizes)
+        levels = sliced_for_one_reader(levels, [*keys, "_level"])
     slices = _merge_runs(
         levels,
         [SLICE, *keys],
@@ -117,6 +104,14 @@ def rank_effect(rows: DataFrame, keys: Sequence[str], measure: Measure, arms: Ar
     return arms.name_columns(statistics.select(*keys, "n1", "n2", "u", effect))
 
 
+def effect_estimates(rows: DataFrame, keys: Sequence[str], measure: Measure, arms: Arms) -> DataFrame:
+    """Per stratum with both arms: their sizes, the effect as `estimate`, its tie-corrected `variance`."""
+    statistics = _u_statistics(rows, keys, measure, arms).where("u IS NOT NULL")
+    estimate = F.expr("u / (double(n1) * n2) AS estimate")
+    variance = F.expr(f"if(levels = 1, 0, {_U_VARIANCE} / pow(double(n1) * n2, 2)) AS variance")
+    return arms.name_columns(statistics.select(*keys, "n1", "n2", estimate, variance))
+
+
 def mann_whitney(
     rows: DataFrame,
     keys: Sequence[str],
@@ -183,8 +178,7 @@ def kruskal_wallis(rows: DataFrame, keys: Sequence[str], group: str, measure: Me
     H is the share of the ranks' variance that lies between groups, times n - 1, which includes
     the tie correction. It is null with fewer than two groups or if all values tie.
     """
-    levels = _levels(measure.present(rows, *keys, group), [*keys, group])
-    groups = _ranked(levels, keys).groupBy(*keys, group).agg(
+    groups = _ranked_counts(rows, keys, measure, [group]).groupBy(*keys, group).agg(
         F.expr("sum(_weight) AS n"),
         F.expr("pow(sum(_weight * centred_rank), 2) / sum(_weight) AS _between"),
         F.expr("sum(_weight * centred_rank * centred_rank) AS _all"),

@@ -6,13 +6,17 @@ cohort holds that sample id, and a `weight` for how often it does.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.text import look_up, slug
 from cytotally.operators import boxes, fdr, ranks
-from cytotally.operators.counting import repeated
-from cytotally.operators.joins import skew_join
+from cytotally.operators.counting import recurring, repeated
+from cytotally.operators.joins import probably_among, skew_join
+from cytotally.operators.measure import Measure
+from cytotally.operators.ordered import COUNTED, value_counts
 from cytotally.operators.sampling import sample_per_group
 from cytotally.plans.cohort import (
     BOX,
@@ -51,15 +55,21 @@ def cohort_labels(samples: DataFrame, subjects: DataFrame, cohort: Cohort = Coho
     return labelled.groupBy("sample", "response", DAY).agg(F.expr("sum(weight) AS weight"))
 
 
-def label_frequencies(frequencies: DataFrame, labels: DataFrame) -> DataFrame:
-    """The cohort's points, from frequencies that already exist."""
-    return skew_join(frequencies.select("sample", "population", "percentage"), labels, ["sample"])
+def chosen(populations: Sequence[str]) -> list[str]:
+    """The named populations, each once and in the usual order."""
+    if not populations or not set(populations) <= set(POPULATIONS):
+        raise ValueError(f"Choose populations from {POPULATIONS}, not {tuple(populations)}.")
+    return [population for population in POPULATIONS if population in populations]
 
 
-def saved_points(store: Store, cohort: Cohort = Cohort()) -> DataFrame:
+def saved_points(
+    store: Store, cohort: Cohort = Cohort(), populations: Sequence[str] = POPULATIONS
+) -> DataFrame:
     """The cohort's points, from the saved frequencies and the stored tables."""
-    labels = cohort_labels(store.read(SAMPLES), store.read(SUBJECTS), cohort)
-    return label_frequencies(store.read(FREQUENCIES), measured(labels))
+    labels = measured(cohort_labels(store.read(SAMPLES), store.read(SUBJECTS), cohort))
+    saved = store.read(FREQUENCIES).select("sample", "population", "percentage")
+    wanted = probably_among(saved.where(F.col("population").isin(chosen(populations))), labels, ["sample"])
+    return skew_join(wanted, labels, ["sample"])
 
 
 def cohort_points(
@@ -67,11 +77,19 @@ def cohort_points(
 ) -> DataFrame:
     """The same points straight from the tables, joined before the unpivot multiplies the rows.
 
-    Set `reused` to checkpoint the join for operators that scan the points several times.
+    A row whose id is its own has its counts with it. Only the ids on several rows are joined by id.
+    Set `reused` to checkpoint the joins for operators that scan the points several times.
     """
-    tubes = CELLS.passing(samples.select("sample", *POPULATIONS))
-    labelled = skew_join(tubes, cohort_labels(samples, subjects, cohort), ["sample"])
-    return CELLS.long(checkpoint(labelled) if reused else labelled, ["sample", "response", DAY, "weight"])
+    ids = ["sample", "response", DAY, "weight"]
+    named = samples.dropna(subset="sample")
+    shared_ids = measured(recurring(named, ["sample"]))
+    single = skew_join(CELLS.passing(cohort.samples(named)), shared_ids, ["sample"], "left_anti")
+    single = with_attributes(single, cohort.subjects(subjects), ["response"])
+    shared = skew_join(named, shared_ids, ["sample"], "left_semi")
+    tubes = CELLS.passing(shared.select("sample", *POPULATIONS))
+    shared = skew_join(tubes, cohort_labels(shared, subjects, cohort), ["sample"])
+    labelled = single.select(shared.columns).union(shared)
+    return CELLS.long(checkpoint(labelled) if reused else labelled, ids)
 
 
 def listed(points: DataFrame) -> DataFrame:
@@ -79,9 +97,9 @@ def listed(points: DataFrame) -> DataFrame:
     return repeated(points, "weight").select(*POINT_COLUMNS)
 
 
-def compare_responders(points: DataFrame) -> DataFrame:
+def compare_responders(points: DataFrame, measure: Measure = PERCENTAGE) -> DataFrame:
     """A Mann-Whitney test per population and day, adjusted for false discovery as one family."""
-    tests = ranks.mann_whitney(points.dropna(subset=DAY), STRATUM, PERCENTAGE, RESPONSES)
+    tests = ranks.mann_whitney(points.dropna(subset=DAY), STRATUM, measure, RESPONSES)
     return fdr.benjamini_hochberg(tests.drop("u", "method"))
 
 
@@ -90,9 +108,9 @@ def responder_effects(points: DataFrame) -> DataFrame:
     return ranks.rank_effect(points.dropna(subset=DAY), STRATUM, PERCENTAGE, RESPONSES)
 
 
-def population_boxes(points: DataFrame) -> DataFrame:
+def population_boxes(points: DataFrame, measure: Measure = PERCENTAGE) -> DataFrame:
     """One box plot per population, day and response, with the population's slug and label."""
-    summary = boxes.box_summary(points.dropna(subset=[DAY, "response"]), BOX, PERCENTAGE)
+    summary = boxes.box_summary(points.dropna(subset=[DAY, "response"]), BOX, measure)
     names = {"slug": slug("population"), "label": look_up("population", POPULATION_LABELS)}
     return summary.withColumns(names).select(BOXES.columns)
 
@@ -127,12 +145,14 @@ def save_significant(store: Store, tests: DataFrame, alpha: float = ALPHA) -> Da
 
 def save_statistics(store: Store, points: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Save the box plots, all tests and the significant tests. Returns the tests as saved."""
-    points = checkpoint(points.select(*BOX, "percentage", "weight"))
+    counts = value_counts(points.dropna(subset=DAY), STRATUM, PERCENTAGE, by=["response"])
 
     def save_tests() -> DataFrame:
-        tests = store.replace(TESTS, in_report_order(compare_responders(points)))
+        tests = store.replace(TESTS, in_report_order(compare_responders(counts, COUNTED)))
         save_significant(store, tests, alpha)
         return tests
 
-    tests, _ = concurrently(store.spark, save_tests, lambda: store.replace(BOXES, population_boxes(points)))
-    return tests
+    def save_boxes() -> None:
+        store.replace(BOXES, population_boxes(counts, COUNTED))
+
+    return concurrently(store.spark, save_tests, save_boxes)[0]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.operators import approximate, boxes, fdr, moments, ranks, resampling, shift
-from cytotally.operators.counting import matching, recurring
+from cytotally.operators import approximate, boxes, cutoffs, fdr, moments, ranks, resampling, shift
+from cytotally.operators.counting import matching
 from cytotally.operators.joins import for_every, skew_join
 from cytotally.operators.measure import Measure
 from cytotally.plans.cohort import (
@@ -24,7 +24,6 @@ from cytotally.plans.cohort import (
     visit_profiles,
     with_attributes,
 )
-from cytotally.runtime import checkpoint
 from cytotally.schemas import DAY, POPULATIONS
 
 _COHORT_STRATUM = (*COHORT_COLUMNS, *STRATUM)
@@ -50,26 +49,15 @@ def screen_effects(samples: DataFrame, subjects: DataFrame, tolerance: float = 0
     return approximate.approximate_rank_effect(points, _COHORT_STRATUM, PERCENTAGE, RESPONSES, tolerance)
 
 
-def screen_boxes(samples: DataFrame, subjects: DataFrame, max_repeats: int = 16) -> DataFrame:
-    """Sketched quartiles for every cohort, population, day and response. Null is a group too.
-
-    The sketch takes no weights, so a subject's repeated rows multiply their samples. If a subject
-    has more than `max_repeats` of them, the quartiles are computed exactly, with weights.
-    """
-    attributes, box = ["condition", "treatment", "response"], [*_COHORT_STRATUM, "response"]
-    members = subjects.select("subject", *attributes).dropna(subset="subject")
-    if recurring(members, members.columns, more_than=max_repeats).isEmpty():
-        labelled = skew_join(CELLS.wide(CELLS.passing(samples)), members, ["subject"])
-        groups = [*COHORT_COLUMNS, DAY, "response"]
-        sketched = approximate.five_number_summaries(labelled, groups, POPULATIONS)
-        summary = sketched.withColumnRenamed("column", "population")
-    else:
-        labelled = checkpoint(with_attributes(CELLS.passing(samples), members, attributes))
-        points = CELLS.long(labelled, [*COHORT_COLUMNS, DAY, "response", "weight"])
-        extremes = points.groupBy(box).agg(
-            F.expr("min(percentage) AS min_value"), F.expr("max(percentage) AS max_value")
-        )
-        summary = skew_join(boxes.box_summary(points, box, PERCENTAGE), extremes, box, null_safe=True)
+def screen_boxes(samples: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Sketched quartiles for every cohort, population, day and response. Null is a group too."""
+    labelled = with_attributes(
+        CELLS.wide(CELLS.passing(samples)), subjects, ["condition", "treatment", "response"]
+    )
+    sketched = approximate.five_number_summaries(
+        labelled, [*COHORT_COLUMNS, DAY, "response"], POPULATIONS, "weight"
+    )
+    summary, box = sketched.withColumnRenamed("column", "population"), [*_COHORT_STRATUM, "response"]
     return summary.select(*box, "n", "min_value", *boxes.QUARTILES, "max_value")
 
 
@@ -105,6 +93,11 @@ def estimate_shifts(samples: DataFrame, subjects: DataFrame, cohort: Cohort = Co
     return shift.hodges_lehmann(arm_points(samples, subjects, cohort), STRATUM, PERCENTAGE, RESPONSES)
 
 
+def response_cutoffs(samples: DataFrame, subjects: DataFrame, cohort: Cohort = Cohort()) -> DataFrame:
+    """Per population and day, the frequency that best tells responders from the others."""
+    return cutoffs.best_cutoffs(arm_points(samples, subjects, cohort), STRATUM, PERCENTAGE, RESPONSES)
+
+
 def compare_groups(
     samples: DataFrame, subjects: DataFrame, group: str, sample_type: str = Cohort.sample_type
 ) -> DataFrame:

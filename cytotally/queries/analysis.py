@@ -103,7 +103,7 @@ FROM ({u_statistics(_DATED_POINTS_SQL, f"population, {DAY}")})"""
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of each box plot, saved as one JSON output per population and read back."""
-    boxes = comparison.population_boxes(_points(spark, data_dir, reused=True))
+    boxes = comparison.population_boxes(_points(spark, data_dir))
     return new_store(spark, data_dir).replace(comparison.BOXES, boxes)
 
 

@@ -160,3 +160,25 @@ def bootstrap_mean_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responder tests adjusted for multiplicity by shuffling responses among subjects."""
     return screens.permutation_test(*samples_and_subjects(spark, data_dir))
+
+
+def biomarker_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequency that best tells responders from non-responders, with its sensitivity and specificity."""
+    return screens.response_cutoffs(*samples_and_subjects(spark, data_dir))
+
+
+BEST_CUTOFFS_SQL = f"""
+WITH counted AS (
+    SELECT population, {DAY}, count(*) FILTER (response = 'no') OVER stratum AS n_no,
+           count(*) FILTER (response = 'yes') OVER stratum AS n_yes, percentage AS cutoff,
+           count(*) FILTER (response = 'no') OVER (stratum ORDER BY percentage) AS low_no,
+           count(*) FILTER (response = 'yes') OVER (stratum ORDER BY percentage) AS low_yes
+    FROM ({ARM_POINTS_SQL}) WINDOW stratum AS (PARTITION BY population, {DAY})),
+called AS (
+    SELECT *, 'high' AS direction, n_yes - low_yes AS hits, low_no AS passes FROM counted
+    UNION ALL SELECT *, 'low', low_yes, n_no - low_no FROM counted)
+SELECT population, {DAY}, n_no, n_yes, cutoff, direction, hits / n_yes AS sensitivity,
+       passes / n_no AS specificity
+FROM called WHERE n_no > 0 AND n_yes > 0
+QUALIFY row_number() OVER (
+    PARTITION BY population, {DAY} ORDER BY hits * n_no + passes * n_yes DESC, cutoff, direction) = 1"""

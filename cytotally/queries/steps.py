@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cytotally.functions.text import display_name, look_up, slug
 from cytotally.operators import fdr, ranks
-from cytotally.operators.counting import count_distinct_by, repeated
+from cytotally.operators.counting import count_distinct_by
 from cytotally.operators.joins import skew_join
 from cytotally.operators.ordered import with_position
 from cytotally.plans import comparison, dashboard, frequencies, load, screens, subset
@@ -27,8 +27,8 @@ from cytotally.queries.tables import new_store, read_table, samples_and_subjects
 from cytotally.schemas import DAY, DELIVERY, LOOKUPS, POPULATION_LABELS, POPULATIONS, SAMPLES, SUBJECTS
 
 
-def _points(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
-    return comparison.cohort_points(*samples_and_subjects(spark, data_dir), reused=reused)
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparison.cohort_points(*samples_and_subjects(spark, data_dir))
 
 
 def _cells_per_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ SUBJECTS_SQL = f"SELECT {SUBJECT_COLUMNS} FROM subjects"
 def json_scan_group(spark: SparkSession, data_dir: str, label: str = "CD4 T-Cell") -> DataFrame:
     """One population's boxes, read from its own JSON output alone."""
     store = new_store(spark, data_dir)
-    store.replace(comparison.BOXES, comparison.population_boxes(_points(spark, data_dir, reused=True)))
+    store.replace(comparison.BOXES, comparison.population_boxes(_points(spark, data_dir)))
     return dashboard.saved_boxes(store, label)
 
 
@@ -163,10 +163,11 @@ SELECT row_number() OVER (ORDER BY subject NULLS FIRST, {DAY} NULLS FIRST, sampl
 # Joins
 
 
-def join_samples_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_samples_subjects(spark: SparkSession, data_dir: str, cohort: Cohort = Cohort()) -> DataFrame:
     """The cohort's samples with their subject's response and their day."""
-    labels = comparison.cohort_labels(*samples_and_subjects(spark, data_dir))
-    return repeated(labels, "weight").drop("copy")
+    samples, subjects = samples_and_subjects(spark, data_dir)
+    joined = skew_join(cohort.samples(samples), cohort.subjects(subjects), ["subject"])
+    return joined.select("sample", "response", DAY)
 
 
 def join_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,17 @@ import math
 import numpy as np
 import pytest
 
-from cytotally.operators.approximate import approximate_rank_effect
+from cytotally.operators.approximate import approximate_rank_effect, five_number_summaries, magnitude_bin
 from cytotally.operators.measure import Measure
 from cytotally.plans import screens
 from cytotally.plans.cohort import COHORT_COLUMNS, RESPONSES, STRATUM
 from cytotally.queries import inference, participants
 from cytotally.queries.sql_parts import JOINED, percentages
 from cytotally.queries.tables import samples_and_subjects
+from cytotally.schemas import SUBJECTS
 from tests import brute
 from tests.compare import rows_of, run_sql, sql_frame
+from tests.made_up import frame, subject
 
 KEYS = [*COHORT_COLUMNS, *STRATUM]
 
@@ -45,9 +47,31 @@ def test_sketched_quartiles_are_within_a_thousandth_in_rank(spark, data_dir):
     assert_quartiles_within_a_thousandth(inference.approx_box_summary(spark, data_dir), data_dir)
 
 
-def test_often_repeated_subjects_are_weighted_instead_of_sketched(spark, odd_dir):
-    summary = screens.screen_boxes(*samples_and_subjects(spark, odd_dir), max_repeats=1)
-    assert_quartiles_within_a_thousandth(summary, odd_dir)
+def test_repeated_rows_of_a_subject_without_samples_move_no_quartile(spark, trial_dir):
+    samples, subjects = samples_and_subjects(spark, trial_dir)
+    stranger = frame(spark, SUBJECTS, [subject("sbj-unsampled", age=age) for age in range(17)])
+    with_stranger = screens.screen_boxes(samples, subjects.union(stranger))
+    assert rows_of(with_stranger) == rows_of(screens.screen_boxes(samples, subjects))
+
+
+def test_sketches_of_very_different_weights_merge_within_the_bound(spark):
+    weight = "CASE WHEN id % 9000 = 7 THEN 5000 WHEN id < 20000 THEN 3 ELSE 1 END AS weight"
+    rows = spark.range(120_000, numPartitions=7).selectExpr("double(id) AS x", weight)
+    table = rows.toPandas()
+    values = np.repeat(table.x.to_numpy(), table.weight)
+    _, n, least, *quartiles, greatest = five_number_summaries(rows, [], ["x"], "weight").first()
+    assert (n, least, greatest) == (len(values), values[0], values[-1])
+    for share, quartile in zip((0.25, 0.5, 0.75), quartiles):
+        assert values[int((share - 0.001) * n)] <= quartile <= values[int((share + 0.001) * n)]
+
+
+def test_magnitude_bins_follow_the_order_of_all_doubles(spark):
+    positive = [5e-324, 1e-300, 0.5, 1.0, 1.002, 100.0, 1e308, float("inf")]
+    values = [(value,) for value in [*[-v for v in reversed(positive)], 0.0, *positive]]
+    bins = [
+        row[0] for row in spark.createDataFrame(values, "x double").select(magnitude_bin("x", 1024)).collect()
+    ]
+    assert bins == sorted(set(bins))
 
 
 def test_estimated_head_counts_are_within_five_percent(spark, data_dir):
@@ -80,6 +104,6 @@ def test_a_stratum_crowded_into_one_bin_is_ranked_exactly(spark):
     no, yes = 50 + np.array([1, 2, 3, 7]) * 1e-9, 50 + np.array([3, 4, 5, 8]) * 1e-9
     rows = [(None, "no", value) for value in no.tolist()] + [(None, "yes", value) for value in yes.tolist()]
     rows += [("apart", "no", 2.0), ("apart", "yes", 1.0)]
-    frame = spark.createDataFrame(rows, "stratum string, response string, value double")
-    effects = approximate_rank_effect(frame, ["stratum"], Measure("value"), RESPONSES)
+    table = spark.createDataFrame(rows, "stratum string, response string, value double")
+    effects = approximate_rank_effect(table, ["stratum"], Measure("value"), RESPONSES)
     assert rows_of(effects) == [(None, 4, 4, brute.u_statistic(no, yes) / 16), ("apart", 1, 1, 1)]

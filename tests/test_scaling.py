@@ -7,15 +7,26 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cytotally.operators import boxes, ranks
 from cytotally.operators.components import connected_components, shared_value_edges
 from cytotally.operators.counting import repeated
-from cytotally.operators.joins import skew_join
-from cytotally.operators.ordered import SLICE, magnitude_slice, nearby, range_sliced, running
+from cytotally.operators.joins import probably_among, skew_join
+from cytotally.operators.measure import Arms, Measure
+from cytotally.operators.ordered import SLICE, nearby, range_sliced, running
 from cytotally.plans import comparison, frequencies
-from cytotally.queries import analysis, checks
-from cytotally.queries.tables import read_table
-from cytotally.schemas import DAY, POPULATIONS, SAMPLES
+from cytotally.queries import analysis, checks, steps
+from cytotally.queries.tables import new_store, read_table, table_path
+from cytotally.schemas import DAY, POPULATIONS, SAMPLES, SUBJECTS
 from tests.compare import rows_of
+from tests.tasks import logged_tasks
+
+# Settings under which small tables are joined and split as large ones would be.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
+    "spark.sql.shuffle.partitions": "24",
+}
 
 
 def plan_of(frame, capsys) -> str:
@@ -51,14 +62,6 @@ def test_bounded_window_equals_a_plain_window(unevenly_sliced):
     assert rows_of(nearby(unevenly_sliced, ["key"], ["at"], 3, columns)) == rows_of(expected)
 
 
-def test_magnitude_slices_follow_the_order_of_all_doubles(spark):
-    positive = [5e-324, 1e-300, 0.5, 1.0, 1.002, 100.0, 1e308, float("inf")]
-    values = [(value,) for value in [*[-v for v in reversed(positive)], 0.0, *positive]]
-    sliced = spark.createDataFrame(values, "x double").select(magnitude_slice("x"))
-    slices = [row[0] for row in sliced.collect()]
-    assert slices == sorted(set(slices))
-
-
 def test_range_slices_split_a_single_key(spark):
     rows = spark.range(4000).withColumn("key", F.lit("hot"))
     assert range_sliced(rows, ["key", "id"]).groupBy(SLICE).count().agg(F.max("count")).first()[0] < 1500
@@ -66,14 +69,7 @@ def test_range_slices_split_a_single_key(spark):
 
 @pytest.mark.parametrize("how, null_safe", [("inner", False), ("left", True), ("left_semi", False)])
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, settings, capsys, how, null_safe):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
-            "spark.sql.shuffle.partitions": "24",
-        }
-    )
+    settings(AS_IF_LARGE)
     ids = spark.range(60_000, numPartitions=4)
     facts = ids.selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS x")
     totals = spark.range(2000).groupBy(F.expr("id % 1000 AS key")).count()
@@ -82,6 +78,59 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, settings, c
     assert "skew=true" in plan_of(result, capsys)
 
 
+def test_null_sample_ids_do_not_gather_in_one_task(spark, settings, tmp_path):
+    ids = spark.range(30_000)
+    samples = ids.selectExpr(
+        "if(id % 3 = 0, NULL, string(id)) AS sample", "string(id) AS subject", "'PBMC' AS sample_type"
+    )
+    subjects = ids.selectExpr("string(id) AS subject", "'melanoma' AS condition", "'miraclib' AS treatment")
+    for table, rows in {SAMPLES: samples, SUBJECTS: subjects}.items():
+        rows.write.parquet(table_path(tmp_path, table))
+    settings(AS_IF_LARGE)
+    joined = steps.join_samples_subjects(spark, tmp_path)
+    per_task = joined.select(F.spark_partition_id()).toPandas().value_counts()
+    assert per_task.sum() == 30_000 and per_task.max() < 2000
+
+
+@pytest.mark.parametrize(
+    "operator, expected",
+    [
+        (
+            lambda rows: ranks.rank_effect(rows, [], Measure("x"), Arms("arm", 0, 1)).select("u"),
+            124_999_750_000,
+        ),
+        (lambda rows: ranks.with_ranks(rows, [], Measure("x")).agg(F.max("centred_rank")), 499_999.5),
+        (lambda rows: boxes.box_summary(rows, ["kind"], Measure("x")).select("median"), 20.005999995),
+    ],
+    ids=["u", "ranks", "box"],
+)
+def test_a_million_values_in_a_narrow_range_spread_over_the_tasks(
+    spark, settings, tmp_path, operator, expected
+):
+    settings({"spark.sql.shuffle.partitions": "24"})
+    rows = spark.range(10**6).selectExpr("20.001D + id / 1e8 AS x", "id % 2 AS arm", "'one' AS kind")
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        assert rows_of(operator(rows)) == [(pytest.approx(expected, rel=1e-12),)]
+    assert max(task.fetched for task in tasks) < 250_000
+
+
+def test_only_the_cohorts_frequencies_are_shuffled(spark, settings, trial_dir, tmp_path):
+    store = new_store(spark, trial_dir, SUBJECTS, SAMPLES)
+    saved = frequencies.save_frequencies(store).count()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    points = comparison.saved_points(store)
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        needed = points.count()
+    assert sum(task.shuffled for task in tasks) < 1.5 * needed < saved / 2
+
+
+def test_a_screen_keeps_every_match_even_when_it_is_full(spark):
+    rows, keys = spark.range(5000), spark.range(0, 5000, 10)
+    for words, most in ((1, 5000), (500, 550)):
+        passing = {row.id for row in probably_among(rows, keys, ["id"], words).collect()}
+        assert passing >= set(range(0, 5000, 10)) and len(passing) <= most
+
+
 def test_one_id_on_every_row_of_both_tables_stays_linear(spark):
     """Multiplied out, these joins would have 8e12 rows per population."""
     ids = spark.range(20_000)

@@ -63,8 +63,7 @@ def test_weighted_u_counts_pairs_at_any_scale_and_swapping_arms_keeps_p(spark):
     assert (swapped.u, swapped.p_value) == (len(no) * len(yes) - test.u, pytest.approx(test.p_value))
 
 
-@pytest.mark.parametrize("task_rows", [1000, 5], ids=["as they are", "joined back"])
-def test_ranks_average_ties_and_respect_weights(spark, task_rows):
+def test_ranks_average_ties_and_respect_weights(spark):
     rng = np.random.default_rng(12)
     groups, values, weights = rng.choice(["a", None], 200), rng.integers(-9, 9, 200), rng.integers(0, 3, 200)
     rows = list(zip(range(200), groups, (values / 7).tolist(), weights.tolist()))
@@ -74,7 +73,7 @@ def test_ranks_average_ties_and_respect_weights(spark, task_rows):
     for row, group, value in zip(rows, groups, values):
         own = groups == group
         expected.append((*row, weights[own].sum(), weights[own] @ np.sign(value - values[own]) / 2))
-    assert rows_of(ranks.with_ranks(frame, ["kind"], Measure("value", "weight"), task_rows)) == expected
+    assert rows_of(ranks.with_ranks(frame, ["kind"], Measure("value", "weight"))) == expected
 
 
 def test_weights_in_the_trillions_do_not_overflow(spark):
