@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.operators.composition import Composition
 from cytotally.operators.counting import matching, recurring
-from cytotally.operators.joins import skew_join
+from cytotally.operators.joins import skew_join, with_flag
 from cytotally.operators.measure import Arms, Measure
 from cytotally.schemas import BASELINE_DAY, DAY, POPULATIONS
 
@@ -55,6 +55,26 @@ def unambiguous(subjects: DataFrame) -> DataFrame:
     return skew_join(named, recurring(named, ["subject"]), ["subject"], "left_anti")
 
 
+def with_doubts(subjects: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each subject's distinct values of `columns`, and the reason why they must be `left_out`, if any.
+
+    A subject whose rows agree on these columns has one row and no reason. The rows of the others are
+    ``in_doubt``. Rows without an id cannot be told from each other, so each is kept as ``unnamed``.
+    """
+    variants = subjects.dropna(subset="subject").select("subject", *columns).distinct()
+    flagged = with_flag(variants, recurring(variants, ["subject"]), ["subject"], "_in_doubt")
+    named = flagged.selectExpr("subject", *columns, "if(_in_doubt, 'in_doubt', NULL) AS left_out")
+    return named.union(subjects.where("subject IS NULL").select("subject", *columns, F.lit("unnamed")))
+
+
+def left_out_counts(*reasons: str) -> list[Column]:
+    """Aggregates ``n_<reason>`` of the subjects left out by `with_doubts` and for further `reasons`."""
+    distinct = "count(DISTINCT if(left_out = 'in_doubt', subject, NULL)) AS n_in_doubt"
+    return [
+        F.expr(distinct), *[F.expr(f"count_if(left_out = '{r}') AS n_{r}") for r in ("unnamed", *reasons)]
+    ]
+
+
 def with_attributes(rows: DataFrame, subjects: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Join rows to their subject's `attributes`. `weight` counts the subjects rows that agree."""
     variants = subjects.groupBy("subject", *attributes).agg(F.expr("count(*) AS weight"))

@@ -16,8 +16,9 @@ from cytotally.plans.cohort import (
     IS_ASSESSED,
     RESPONSES,
     Cohort,
-    unambiguous,
+    left_out_counts,
     with_attributes,
+    with_doubts,
 )
 from cytotally.runtime import concurrently, measured
 from cytotally.schemas import BASELINE_DAY, DAY, SCHEDULED_DAYS
@@ -148,11 +149,18 @@ def baseline_balance(samples: DataFrame, subjects: DataFrame, cohort: Cohort = C
 
 
 def response_rates(subjects: DataFrame, z: float = 1.96) -> DataFrame:
-    """Per condition and treatment, the share of assessed subjects who respond, with Wilson's interval."""
-    arms = unambiguous(subjects).where(IS_ASSESSED).groupBy("condition", "treatment").agg(
-        F.expr("count(*) AS n_assessed"), F.expr("count_if(response = 'yes') AS n_responders")
+    """Per condition and treatment, the share of assessed subjects who respond, with Wilson's interval.
+
+    `n_in_doubt` counts the subjects left out because their rows disagree on these three columns,
+    and `n_unnamed` the rows without an id. The rate is null if nobody is left.
+    """
+    assessed = with_doubts(subjects, ["condition", "treatment", "response"]).where(IS_ASSESSED)
+    arms = assessed.groupBy("condition", "treatment").agg(
+        F.expr("count_if(left_out IS NULL) AS n_assessed"),
+        F.expr("count_if(left_out IS NULL AND response = 'yes') AS n_responders"),
+        *left_out_counts(),
     )
-    n, responders = F.col("n_assessed"), F.col("n_responders")
+    n, responders = F.expr("nullif(n_assessed, 0)"), F.col("n_responders")
     centre, margin = responders + z * z / 2, z * F.sqrt(responders * (1 - responders / n) + z * z / 4)
     return arms.withColumns(
         {

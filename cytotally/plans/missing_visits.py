@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.models import imputation
-from cytotally.operators import fdr
-from cytotally.operators.approximate import approximate_rank_effect
+from cytotally.operators import fdr, ranks
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Measure
-from cytotally.plans.cohort import CELLS, RESPONSES, STRATUM, Cohort, unambiguous
+from cytotally.plans.cohort import CELLS, RESPONSES, STRATUM, Cohort, left_out_counts, with_doubts
 from cytotally.runtime import checkpoint
 from cytotally.schemas import DAY, POPULATIONS, SCHEDULED_DAYS
 
@@ -22,29 +22,38 @@ def _summed(term: str) -> str:
     return "(" + " + ".join(term.replace("{}", population) for population in POPULATIONS) + ")"
 
 
-def _scheduled_counts(
-    samples: DataFrame, subjects: DataFrame, cohort: Cohort, days: Sequence[int]
+def attendance(
+    samples: DataFrame, subjects: DataFrame, cohort: Cohort = Cohort(), days: Sequence[int] = SCHEDULED_DAYS
 ) -> DataFrame:
-    """One row per patient, with the mean usable count ``<population>_<visit>`` for each of `days`."""
-    patients = cohort.assessed(unambiguous(subjects)).select("subject", "response")
-    tubes = CELLS.passing(cohort.samples(samples).where(F.col(DAY).isin(*days)))
-    means = [
-        F.expr(f"avg(if({DAY} = {day} AND {population} >= 0, {population}, NULL)) AS {population}_{visit}")
-        for visit, day in enumerate(days)
-        for population in POPULATIONS
-    ]
-    return skew_join(tubes, patients, ["subject"]).groupBy("subject", "response").agg(*means)
+    """The cohort's assessed patients, with the mean usable count ``<population>_<visit>`` at each of `days`.
+
+    Every dated tube belongs to the nearest of the rising `days`, the earlier on a tie. Of several
+    days around one visit the nearest stands for it, and is ``day_<visit>``. Besides the doubts of
+    `with_doubts`, a patient is `left_out` as ``unsampled`` without any dated tube that has a total.
+    """
+    midpoints = " ".join(f"WHEN {DAY} <= {(day + later) / 2} THEN {day}" for day, later in pairwise(days))
+    scheduled = F.expr(f"CASE {midpoints} WHEN true THEN {days[-1]} END")
+    tubes = CELLS.passing(cohort.samples(samples).dropna(subset=["subject", DAY]))
+    means = [F.expr(f"avg(if({p} >= 0, {p}, NULL)) AS {p}") for p in POPULATIONS]
+    seen = tubes.groupBy("subject", DAY).agg(*means).withColumn("_scheduled", scheduled)
+    tube = f"struct(abs(double({DAY}) - _scheduled), {DAY} AS day, {', '.join(POPULATIONS)})"
+    visits = seen.groupBy("subject").agg(
+        *[F.expr(f"min({tube}) FILTER (WHERE _scheduled = {day}) AS _{at}") for at, day in enumerate(days)]
+    )
+    patients = cohort.assessed(with_doubts(subjects, ["condition", "treatment", "response"]))
+    unseen = " AND ".join(f"_{at} IS NULL" for at in range(len(days)))
+    return skew_join(patients, visits, ["subject"], "left").selectExpr(
+        "subject",
+        "response",
+        f"coalesce(left_out, if({unseen}, 'unsampled', NULL)) AS left_out",
+        *[f"_{at}.{field} AS {field}_{at}" for at in range(len(days)) for field in ("day", *POPULATIONS)],
+    )
 
 
 def completed_visits(
-    samples: DataFrame,
-    subjects: DataFrame,
-    cohort: Cohort = Cohort(),
-    days: Sequence[int] = SCHEDULED_DAYS,
-    imputations: int = 10,
-    seed: int = 0,
+    attended: DataFrame, days: Sequence[int] = SCHEDULED_DAYS, imputations: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Percentages at all scheduled days, once per `imputation`, for assessed patients seen at any.
+    """Percentages at all scheduled days, once per `imputation`, from a checkpointed `attendance`.
 
     A visit is `imputed` if it was missed or lacks a usable count. Its shares are then drawn from
     the patient's other visits and their arm, on the square-root scale, where zero and wild counts
@@ -56,7 +65,8 @@ def completed_visits(
         roots |= {f"{p}_root{visit}": F.expr(f"sqrt({p}_{visit} * 100 / {total})") for p in POPULATIONS}
         fields = ", ".join(f"{p}_{visit} AS {p}, {p}_root{visit} AS {p}_root" for p in POPULATIONS)
         visits.append(f"struct({day}L AS {DAY}, {total} IS NULL AS imputed, {fields})")
-    wide = checkpoint(_scheduled_counts(samples, subjects, cohort, days)).withColumns(roots)
+    counts = [f"{population}_{visit}" for visit in range(len(days)) for population in POPULATIONS]
+    wide = attended.where("left_out IS NULL").select("subject", "response", *counts).withColumns(roots)
     drawn = imputation.impute(wide, ["subject"], "response", list(roots), imputations, seed)
 
     ids = ["imputation", "subject", "response"]
@@ -74,14 +84,20 @@ def compare_with_imputation(
     """The responder comparison on `completed_visits`, pooled by Rubin's rules.
 
     `effect` is the chance that a non-responder's frequency exceeds a responder's; it is tested
-    against one half. `missing_information` is the share of its variance that the gaps cause.
+    against one half by the exact U. `missing_information` is the share of its variance that the gaps
+    cause. `n_off_schedule` counts the patients whose visit is from another day. The other counts,
+    the same in every row, are of the patients whom `attendance` leaves out.
     """
-    completed = completed_visits(samples, subjects, cohort, imputations=imputations, seed=seed)
-    # Binning moves an effect by a small fraction of its standard error, and spares sorting every
-    # completed data set.
-    effects = approximate_rank_effect(completed, ["imputation", *STRATUM], Measure("percentage"), RESPONSES)
-    estimates = effects.selectExpr(
-        "*", "effect AS estimate", "(n_no + n_yes + 1) / (12D * n_no * n_yes) AS variance"
-    )
+    attended = checkpoint(attendance(samples, subjects, cohort))
+    completed = completed_visits(attended, imputations=imputations, seed=seed)
+    estimates = ranks.effect_estimates(completed, ["imputation", *STRATUM], Measure("percentage"), RESPONSES)
     pooled = imputation.pool(estimates, [*STRATUM, "n_no", "n_yes"], null_value=0.5)
-    return fdr.benjamini_hochberg(pooled.withColumnRenamed("estimate", "effect"))
+    tests = fdr.benjamini_hochberg(pooled.withColumnRenamed("estimate", "effect"))
+
+    visits = ", ".join(f"{day}L, day_{at}" for at, day in enumerate(SCHEDULED_DAYS))
+    visits = attended.selectExpr(
+        "subject", "left_out", f"stack({len(SCHEDULED_DAYS)}, {visits}) AS ({DAY}, _day)"
+    )
+    moved = F.expr(f"count_if(left_out IS NULL AND _day <> {DAY}) AS n_off_schedule")
+    counts = visits.groupBy(DAY).agg(moved, *left_out_counts("unsampled"))
+    return tests.join(counts, DAY).select(*tests.columns, *counts.columns[1:])

@@ -34,9 +34,11 @@ BASELINE_FEATURES = ("age", "female", *POPULATIONS)
 INTERCEPT_PENALTY = 0.01
 
 
-def baseline_features(samples: DataFrame, patients: DataFrame, sample_type: str) -> DataFrame:
-    """The patients that have a complete baseline sample, with `BASELINE_FEATURES`."""
-    return skew_join(patients, baseline_profiles(samples, sample_type), ["subject"]).withColumns(
+def baseline_features(
+    samples: DataFrame, patients: DataFrame, sample_type: str, how: str = "inner"
+) -> DataFrame:
+    """The patients that have a complete baseline sample, with `BASELINE_FEATURES`; if `how` is left, all."""
+    return skew_join(patients, baseline_profiles(samples, sample_type), ["subject"], how).withColumns(
         {
             "age": F.expr("CASE WHEN age >= 0 THEN double(age) END"),
             "female": F.expr("CASE sex WHEN 'F' THEN 1D WHEN 'M' THEN 0D END"),

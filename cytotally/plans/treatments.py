@@ -11,10 +11,10 @@ from cytotally.operators.joins import union_all
 from cytotally.operators.measure import Arms, Measure
 from cytotally.operators.moments import standardized_difference
 from cytotally.operators.pairing import match_pairs
-from cytotally.plans.cohort import IS_ASSESSED, Cohort, unambiguous
+from cytotally.plans.cohort import IS_ASSESSED, Cohort, left_out_counts, with_doubts
 from cytotally.plans.response_models import BASELINE_FEATURES, INTERCEPT_PENALTY, baseline_features
 from cytotally.runtime import checkpoint, concurrently
-from cytotally.schemas import SAMPLES, SUBJECTS, Dataset
+from cytotally.schemas import POPULATIONS, SAMPLES, SUBJECTS, Dataset
 from cytotally.sources.store import Store
 
 TREATMENTS = Arms("treatment", "phauximab", "miraclib")
@@ -33,13 +33,18 @@ CALIPER = 0.1
 def candidates(
     samples: DataFrame, subjects: DataFrame, treatments: Arms, sample_type: str
 ) -> DataFrame:
-    """The assessed patients of both treatments with a known condition, age and baseline."""
-    patients = unambiguous(subjects).where(
-        F.col("treatment").isin(treatments.first, treatments.second)
-        & F.expr(f"{IS_ASSESSED} AND condition IS NOT NULL AND age >= 0")
+    """The assessed patients of both treatments, with the reason why they are `left_out`, if any.
+
+    Besides the doubts of `with_doubts`, a patient is ``incomplete`` without a condition or a valid
+    age, and ``unsampled`` without a complete baseline sample.
+    """
+    patients = with_doubts(subjects, ["condition", "age", "sex", "treatment", "response"]).where(
+        F.col("treatment").isin(treatments.first, treatments.second) & F.expr(IS_ASSESSED)
     )
-    features = baseline_features(samples, patients, sample_type)
-    return features.select("subject", "condition", "treatment", "response", *BASELINE_FEATURES)
+    left_out = f"""coalesce(left_out, CASE WHEN condition IS NULL OR age IS NULL THEN 'incomplete'
+                                           WHEN {POPULATIONS[0]} IS NULL THEN 'unsampled' END) AS left_out"""
+    features = baseline_features(samples, patients, sample_type, "left")
+    return features.selectExpr("subject", "condition", "treatment", "response", *BASELINE_FEATURES, left_out)
 
 
 def matched(patients: DataFrame, treatments: Arms, seed: int = 0) -> DataFrame:
@@ -69,10 +74,11 @@ def _by_condition(rows: DataFrame) -> GroupedData:
 
 
 def crude_response_rates(patients: DataFrame, treatments: Arms) -> DataFrame:
-    """The patients on each treatment, and the difference of their rates before any matching."""
-    rate = "avg(int(response = 'yes')) FILTER (WHERE _arm = {})".format
+    """The patients on each treatment, those left out, and the difference of the rates before matching."""
+    rate = "avg(int(response = 'yes')) FILTER (WHERE _arm = {} AND left_out IS NULL)".format
     crude = _by_condition(patients.select("*", treatments.number())).agg(
-        *[F.expr(f"count_if(_arm = {arm}) AS n{arm}") for arm in (1, 2)],
+        *[F.expr(f"count_if(_arm = {arm} AND left_out IS NULL) AS n{arm}") for arm in (1, 2)],
+        *left_out_counts("incomplete", "unsampled"),
         F.expr(f"{rate(2)} - {rate(1)} AS crude_difference"),
     )
     return treatments.name_columns(crude)
@@ -108,14 +114,15 @@ def compare_treatments(
 ) -> DataFrame:
     """Match the patients, and save the `PAIRS` and their `BALANCE`.
 
-    Returns the crude and the matched comparison for each condition that has pairs, and `OVERALL`.
+    Returns the crude and the matched comparison for each condition of the `candidates`, and `OVERALL`.
     """
-    patients = checkpoint(candidates(store.read(SAMPLES), store.read(SUBJECTS), treatments, sample_type))
+    everyone = checkpoint(candidates(store.read(SAMPLES), store.read(SUBJECTS), treatments, sample_type))
+    patients = everyone.where("left_out IS NULL").drop("left_out")
     pairs = matched(patients, treatments, seed)
     saved, _ = concurrently(
         store.spark,
         lambda: store.replace(PAIRS, pairs),
         lambda: store.replace(BALANCE, balance(patients, pairs, treatments)),
     )
-    crude = crude_response_rates(patients, treatments)
-    return crude.join(paired_response_rates(saved, treatments), "condition")
+    crude = crude_response_rates(everyone, treatments)
+    return crude.join(paired_response_rates(saved, treatments), "condition", "left").fillna({"n_pairs": 0})

@@ -92,13 +92,17 @@ def response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESPONSE_RATES_SQL = """
-WITH single AS (
-    FROM subjects WHERE subject IS NOT NULL QUALIFY count(*) OVER (PARTITION BY subject) = 1),
+WITH marked AS (
+    SELECT *, subject IS NOT NULL
+              AND count(DISTINCT (condition, treatment, response)) OVER (PARTITION BY subject) = 1 AS sound
+    FROM subjects),
 rates AS (
-    SELECT condition, treatment, count(*) AS n_assessed, count(*) FILTER (response = 'yes') AS n_responders,
-           n_responders / n_assessed AS rate, 1.96 * 1.96 / n_assessed AS k,
+    SELECT condition, treatment, count(DISTINCT subject) FILTER (sound) AS n_assessed,
+           count(DISTINCT subject) FILTER (sound AND response = 'yes') AS n_responders,
+           count(DISTINCT subject) - n_assessed AS n_in_doubt, count(*) - count(subject) AS n_unnamed,
+           n_responders / nullif(n_assessed, 0) AS rate, 1.96 * 1.96 / nullif(n_assessed, 0) AS k,
            sqrt(k * rate * (1 - rate) + k * k / 4) AS margin
-    FROM single WHERE response IN ('no', 'yes') GROUP BY condition, treatment)
+    FROM marked WHERE response IN ('no', 'yes') GROUP BY condition, treatment)
 SELECT * EXCLUDE (k, margin), (rate + k / 2 - margin) / (1 + k) AS ci_low,
        (rate + k / 2 + margin) / (1 + k) AS ci_high
 FROM rates"""

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from cytotally.models import imputation
@@ -173,15 +174,15 @@ def test_immune_profiles_are_stable_tight_and_saved(spark, trial_dir):
     assert (result.distance**2).sum() <= 1.02 * min(costs)
 
 
-def test_clusters_ignore_partitioning_and_find_rare_points_that_the_sample_missed(spark):
-    def clusters(rows, **options):
-        clustering = fit_kmeans(rows, "id", ["x", "y"], 4, **options)
+def test_clusters_ignore_partitioning_and_find_rare_points(spark):
+    def clusters(rows):
+        clustering = fit_kmeans(rows, "id", ["x", "y"], 4)
         return rows_of(clustering.assign(rows).select("id", "cluster", "distance"))
 
     cloud = spark.range(900).selectExpr("id", "id % 4 * 10 + sin(id) AS x", "cos(id * id) AS y")
-    assert clusters(cloud, sample_size=50) == clusters(cloud.repartition(7), sample_size=50)
+    assert clusters(cloud) == clusters(cloud.repartition(7))
     mostly_equal = spark.range(500).selectExpr("id", "double(least(id, 3)) AS x", "1 / 3 AS y")
-    assert {row[1:] for row in clusters(mostly_equal, sample_size=2)} == {(number, 0) for number in range(4)}
+    assert {row[1:] for row in clusters(mostly_equal)} == {(number, 0) for number in range(4)}
     assert {row[1] for row in clusters(mostly_equal.where("id > 1"))} == {0, 1}
 
 
@@ -201,6 +202,13 @@ def test_imputation_removes_the_bias_of_gaps_that_depend_on_other_values(spark):
     assert draws[x > 0.3].var(axis=1).mean() == pytest.approx(0.25, rel=0.2)
 
 
+def test_an_imputation_model_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(imputation, "_MAX_EM_STEPS", 2)
+    table = spark.range(50).selectExpr("id", "'a' AS arm", "sin(id) AS x", "if(id < 10, cos(id), NULL) AS y")
+    with pytest.raises(PythonException, match="did not converge"):
+        imputation.impute(table, ["id"], "arm", ["x", "y"], imputations=1)
+
+
 def test_pooling_follows_rubins_rules(spark):
     rows = [(1.0, 0.5), (2.0, 1.0), (3.0, 1.5)]
     estimates = spark.createDataFrame(rows, "estimate double, variance double")
@@ -211,7 +219,9 @@ def test_pooling_follows_rubins_rules(spark):
 
 def test_completed_visits_have_no_gaps_even_on_faulty_tables(spark, odd_dir):
     samples, subjects = samples_and_subjects(spark, odd_dir)
-    completed = missing_visits.completed_visits(samples, subjects, imputations=2).toPandas()
+    completed = missing_visits.completed_visits(
+        missing_visits.attendance(samples, subjects), imputations=2
+    ).toPandas()
     visits = completed.groupby(["imputation", "subject", DAY]).percentage
     assert len(visits) == 2 * completed.subject.nunique() * len(SCHEDULED_DAYS)
     assert np.allclose(visits.sum(), 100) and (visits.count() == 5).all() and completed.percentage.min() >= 0
@@ -232,6 +242,50 @@ def test_imputed_comparison_recovers_effects_after_many_visits_are_hidden(spark,
     assert uncertainty[14] > uncertainty[0] and (pooled.p_value <= pooled.p_adj).all()
 
 
+def test_imputed_comparison_uses_visits_off_schedule_and_counts_whom_it_leaves_out(spark):
+    subjects = [subject(f"sbj{at}", response=["no", "yes"][at % 2]) for at in range(6)]
+    subjects += [subject("sbj1", age=51), subject("torn"), subject("torn", response="no"), subject(None)]
+    subjects += [subject("undated")]
+    days = {at: (0, 7, 14) for at in range(4)} | {4: (1, 8, 13), 5: (-2, 7, 28)}
+    b_cells = [1, 2, 2, 4, 3, 5]
+    samples = [
+        sample(f"sample{at}-{day}", f"sbj{at}", day, (b_cells[at], 20, 30, 15, 35 - b_cells[at]))
+        for at, own in days.items()
+        for day in own
+    ]
+    samples += [
+        sample("farther", "sbj4", 9, (90, 1, 1, 1, 7)), sample(of="torn"), sample("x", "undated", None)
+    ]
+    pooled = missing_visits.compare_with_imputation(
+        frame(spark, SAMPLES, samples), frame(spark, SUBJECTS, subjects), imputations=2
+    )
+    counts = ["n_no", "n_yes", "n_off_schedule", "n_in_doubt", "n_unnamed", "n_unsampled"]
+    # Nothing is missing. Of 1, 2, 3 against 2, 4, 5, U is 1.5 with the variance 9 / 12 * (7 - 6 / 30).
+    exact = pytest.approx(1.5 / 9), pytest.approx(5.1**0.5 / 9)
+    assert rows_of(pooled.where("population = 'b_cell'").select(DAY, *counts, "effect", "std_error")) == [
+        (day, 3, 3, moved, 1, 1, 1, *exact) for day, moved in ((0, 2), (7, 1), (14, 2))
+    ]
+
+
+def test_matching_keeps_conditions_without_pairs_and_counts_whom_it_leaves_out(spark, store):
+    other = {"treatment": "phauximab", "response": "no"}
+    subjects = [
+        subject("a"), subject("a", project="prj2"), subject("b", **other), subject("c", condition="glioma")
+    ]
+    subjects += [subject("torn"), subject("torn", **other), subject("ageless", age=-1), subject(None)]
+    samples = [sample(f"sample{at}", row["subject"]) for at, row in enumerate(subjects)]
+    store.replace(SUBJECTS, frame(spark, SUBJECTS, [*subjects, subject("unsampled")]))
+    store.replace(SAMPLES, frame(spark, SAMPLES, samples))
+    counts = [
+        "n_phauximab", "n_miraclib", "n_pairs", "n_in_doubt", "n_unnamed", "n_incomplete", "n_unsampled"
+    ]
+    assert rows_of(treatments.compare_treatments(store).select("condition", *counts, "difference")) == [
+        (treatments.OVERALL, 1, 2, 1, 1, 1, 1, 1, 1),
+        ("glioma", 0, 1, 0, 0, 0, 0, 0, None),
+        ("melanoma", 1, 1, 1, 1, 1, 1, 1, 1),
+    ]
+
+
 def test_matching_removes_confounding_by_age(spark, store):
     """In this made-up trial the old get miraclib and respond less, and the drugs are equally good."""
     rng, subjects, samples = np.random.default_rng(11), [subject(None), subject("sbj0", age=1)], []
