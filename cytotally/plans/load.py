@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from cytotally.operators.constraints import any_fails, not_null
 from cytotally.operators.counting import recurring
 from cytotally.operators.joins import union_all, with_flag
 from cytotally.plans import quality
-from cytotally.runtime import cached, checkpoint, concurrently
+from cytotally.runtime import Scratch, checkpoint, concurrently
 from cytotally.schemas import DAY, DELIVERY, LOOKUPS, SAMPLES, SUBJECTS, Dataset
 from cytotally.sources import csv_lines
 from cytotally.sources.csv_files import read_csv
@@ -39,41 +41,63 @@ def split(delivery: DataFrame, table: Dataset) -> DataFrame:
     return delivery.select(table.columns).distinct()
 
 
-def extend_lookup(store: Store, column: str, rows: DataFrame) -> None:
-    """Add the column's unseen, non-empty values to its lookup, creating that if it is absent."""
+def _append(store: Store, table: Dataset, rows: DataFrame, mark: str) -> DataFrame:
+    """Append rows, and return the table with the column `mark` true for them."""
+    if store.append(table, checkpoint(rows)):
+        return store.read(table, mark_latest=mark)
+    return store.read(table).withColumn(mark, F.lit(False))
+
+
+def extend_lookup(store: Store, column: str, rows: DataFrame) -> DataFrame:
+    """Add the column's unseen, non-empty values to its lookup, creating that if it is absent.
+
+    Returns the lookup as stored: `table_name`, `name` and whether just `added`.
+    """
     lookup = LOOKUPS[column]
     names = rows.select(F.col(column).alias("name")).where("name <> ''").distinct()
-    store.append(lookup, names.join(store.read(lookup, missing_ok=True), "name", "left_anti"))
+    unseen = names.join(store.read(lookup, missing_ok=True), "name", "left_anti")
+    return _append(store, lookup, unseen, "added").select(F.lit(lookup.name).alias("table_name"), "*")
 
 
 def extend_lookups(store: Store, delivery: DataFrame) -> DataFrame:
-    """Extend all lookups. Returns them as stored: `table_name`, `name` and whether just `added`."""
-    concurrently(store.spark, *[partial(extend_lookup, store, c, delivery) for c in LOOKUPS])
+    """`extend_lookup` for all lookups."""
     return union_all(
-        store.read(lookup, mark_latest="added").select(F.lit(lookup.name).alias("table_name"), "*")
-        for lookup in LOOKUPS.values()
+        concurrently(store.spark, *[partial(extend_lookup, store, c, delivery) for c in LOOKUPS])
     )
 
 
-def append_unseen(store: Store, table: Dataset, delivery: DataFrame) -> None:
-    """Append the delivered rows that the table lacks. A retry finds nothing left to add."""
+def append_unseen(store: Store, table: Dataset, delivery: DataFrame) -> DataFrame:
+    """Append the delivered rows that the table lacks. A retry finds nothing left to add.
+
+    Returns the table, those rows marked as `appended`.
+    """
     stored = store.read(table, missing_ok=True)
-    store.append(table, unseen_rows(delivery.select(table.columns), stored))
+    return _append(store, table, unseen_rows(delivery.select(table.columns), stored), "appended")
 
 
-def load_delivery(store: Store, csv_path: str, strict: bool = False) -> None:
+def load_delivery(
+    store: Store,
+    csv_path: str,
+    strict: bool = False,
+    single_line: bool = False,
+    before_writing: Callable[[], object] = lambda: None,
+) -> None:
     """Replace subjects and samples with a CSV delivery, and extend the lookups.
 
     Rows that break a constraint are loaded too and listed in `VIOLATIONS`. If `strict`, they stop
     the job before anything is written. Foreign keys need no check: every sample brings its own
-    subject, and the lookups take all new names.
+    subject, and the lookups take all new names. For `single_line`, see `read_csv`.
+
+    `before_writing` is called once the delivery is accepted and the tables are about to change.
     """
     spark = store.spark
-    with cached(read_csv(spark, csv_path, DELIVERY)) as delivery:
+    with closing(Scratch(spark)) as scratch:
+        delivery = scratch.spill(read_csv(spark, csv_path, DELIVERY, single_line))
         tables = {table: split(delivery, table).sortWithinPartitions(_FILE_ORDER[table]) for table in TABLES}
         if strict:
             found = quality.table_violations(tables[SUBJECTS], tables[SAMPLES])
             quality.Check("The delivery breaks constraints", found).enforce()
+        before_writing()
         subjects, samples = concurrently(
             spark, *[partial(store.replace, table, rows) for table, rows in tables.items()]
         )

@@ -34,8 +34,7 @@ def _with_outcome(changes: DataFrame, stored: DataFrame, key: str, name: str) ->
 
 def append_samples(store: Store, delivery: DataFrame) -> DataFrame:
     """Append a delivery's new sample rows. Returns the table, those rows marked as `appended`."""
-    append_unseen(store, SAMPLES, delivery)
-    return store.read(SAMPLES, mark_latest="appended")
+    return append_unseen(store, SAMPLES, delivery)
 
 
 def reload_samples(store: Store, delivery: DataFrame) -> DataFrame:
@@ -68,7 +67,8 @@ def merge_amendments(store: Store, amendments: DataFrame) -> DataFrame:
     """Apply each subject's last amendment, rewriting both tables without the withdrawn.
 
     Returns the saved report: the merged subjects and the withdrawn ones, each with its `outcome`
-    and the number of `sample_rows` that it had before.
+    and the number of `sample_rows` that it had before. The writes are labelled with the amendments
+    and the tables that they started from, so a rerun only makes up the missing ones.
     """
     subjects, samples = store.read(SUBJECTS), store.read(SAMPLES)
     decided = measured(latest_per_key(amendments, ["subject"], ["amended_at", "amendment_id"]))
@@ -85,11 +85,14 @@ def merge_amendments(store: Store, amendments: DataFrame) -> DataFrame:
     tubes = samples.groupBy("subject").agg(F.expr("count(*) AS sample_rows"))
     counted = skew_join(outcomes, tubes, ["subject"], "left").fillna({"sample_rows": 0})
 
-    report = store.replace(AMENDMENT_REPORT, counted)
+    digest = decided.selectExpr("hex(bit_xor(xxhash64(to_json(struct(*)))))").first()[0]
+    job = f"amended-{digest or 0}-"
+    label = job + "-".join(str(store.version(table, ignoring=job)) for table in (SUBJECTS, SAMPLES))
+    report = store.replace(AMENDMENT_REPORT, counted, label)
     concurrently(
         store.spark,
-        lambda: store.replace(SUBJECTS, report.where("outcome <> 'withdrawn'")),
-        lambda: store.replace(SAMPLES, skew_join(samples, withdrawn, ["subject"], "left_anti")),
+        lambda: store.replace(SUBJECTS, outcomes.where("outcome <> 'withdrawn'"), label),
+        lambda: store.replace(SAMPLES, skew_join(samples, withdrawn, ["subject"], "left_anti"), label),
     )
     return report
 

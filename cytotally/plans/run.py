@@ -3,14 +3,18 @@
 A finished stage leaves a record of what it read and wrote under ``<store>/_runs``. A later attempt
 skips the stage for as long as that record still describes the delivery, the settings and the
 store. Redoing a stage gives its outputs new versions, which in turn outdates the stages after it.
+
+The load replaces two tables, one after the other, so it also leaves a record before the first.
+Until it has finished, the tables may be of different deliveries, and no other stage runs.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,22 +22,30 @@ from pyspark.sql import functions as F
 from cytotally.operators.joins import union_all
 from cytotally.plans import comparison, frequencies, load, subset
 from cytotally.plans.cohort import Cohort
-from cytotally.schemas import BASELINE_DAY, DAY, SAMPLES, SUBJECTS, Dataset
+from cytotally.schemas import BASELINE_DAY, DAY, POPULATIONS, SAMPLES, SUBJECTS, Dataset
 from cytotally.sources import files
 from cytotally.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
+_LOAD_BEGUN = "load-begun"
+
 
 @dataclass(frozen=True)
 class Settings:
-    """What to run on. `strict` stops at bad rows instead of reporting them or setting them aside."""
+    """What to run on. `strict` stops at bad rows instead of reporting them or setting them aside.
+
+    Only the `populations` are plotted and tested. `single_line` declares that no delivered field
+    holds a line break, so that large files can be split.
+    """
 
     delivery: str | None = None
     cohort: Cohort = Cohort()
     baseline_day: int = BASELINE_DAY
     alpha: float = comparison.ALPHA
     strict: bool = False
+    populations: tuple[str, ...] = POPULATIONS
+    single_line: bool = False
 
 
 @dataclass(frozen=True)
@@ -49,10 +61,20 @@ class Stage:
     keeps_updates: bool = False
 
 
+def _load(store: Store, settings: Settings) -> None:
+    begin = partial(_record, store, _LOAD_BEGUN, _last_attempt(store, "started"))
+    load.load_delivery(store, settings.delivery, settings.strict, settings.single_line, begin)
+
+
+def _statistics(store: Store, settings: Settings) -> None:
+    points = comparison.saved_points(store, settings.cohort, settings.populations)
+    comparison.save_statistics(store, points, settings.alpha)
+
+
 STAGES = (
     Stage(
         "load",
-        lambda store, s: load.load_delivery(store, s.delivery, s.strict),
+        _load,
         settings=("delivery", "strict"),
         inputs=(),
         outputs=(SUBJECTS, SAMPLES),
@@ -69,8 +91,8 @@ STAGES = (
     ),
     Stage(
         "statistics",
-        lambda store, s: comparison.save_statistics(store, comparison.saved_points(store, s.cohort), s.alpha),
-        settings=("cohort", "alpha"),
+        _statistics,
+        settings=("cohort", "alpha", "populations"),
         inputs=(SUBJECTS, SAMPLES, frequencies.FREQUENCIES),
         outputs=(comparison.TESTS,),
         side_outputs=(comparison.SIGNIFICANT, comparison.BOXES),
@@ -84,6 +106,7 @@ STAGES = (
     ),
 )
 STAGE_NAMES = tuple(stage.name for stage in STAGES)
+REPORT_STAGES = tuple(stage.name for stage in STAGES if stage.inputs)
 
 
 def _delivery_fingerprint(store: Store, path: str | None) -> list:
@@ -95,7 +118,7 @@ def _delivery_fingerprint(store: Store, path: str | None) -> list:
 
 
 def _inputs(store: Store, stage: Stage, settings: Settings) -> dict:
-    described = {name: asdict(settings)[name] for name in stage.settings}
+    described = json.loads(json.dumps({name: asdict(settings)[name] for name in stage.settings}))
     if "delivery" in described:
         described["files"] = _delivery_fingerprint(store, settings.delivery)
     return described | {dataset.name: store.paths(dataset) for dataset in stage.inputs}
@@ -109,7 +132,8 @@ def _outputs_stand(store: Store, stage: Stage, recorded: dict) -> bool:
     """Whether the store still holds what the stage wrote or, where allowed, a later version of it."""
     current = _outputs(store, stage)
     if stage.keeps_updates:
-        return all(current[name][-1:] >= folders[-1:] for name, folders in recorded.items())
+        later = all(current[name][-1:] >= folders[-1:] for name, folders in recorded.items())
+        return later and not _load_is_half_done(store)
     return current == recorded
 
 
@@ -118,6 +142,20 @@ def _last_record(store: Store, name: str) -> dict:
     return json.loads(files.read_text(store.spark, records[-1])) if records else {}
 
 
+def _last_attempt(store: Store, name: str) -> int:
+    return _last_record(store, name).get("attempt", 0)
+
+
+def _load_is_half_done(store: Store) -> bool:
+    return _last_attempt(store, _LOAD_BEGUN) > _last_attempt(store, "load")
+
+
+def require_whole_load(store: Store) -> None:
+    """Refuse a store whose last load was stopped after it had begun to replace the tables."""
+    if _load_is_half_done(store):
+        raise ValueError(f"A load into {store.root} was stopped half way. Run the load stage again first.")
+
+
 def _record(store: Store, name: str, attempt: int, **content) -> None:
     text = json.dumps({"attempt": attempt, **content}, indent=2)
     files.write_text(store.spark, f"{store.root}/_runs/{attempt:06d}/{name}.json", text)
@@ -130,10 +168,12 @@ def run_trial(store: Store, settings: Settings, stages: Sequence[str] = STAGE_NA
     """
     if unknown := set(stages) - set(STAGE_NAMES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGE_NAMES}.")
-    attempt = _last_record(store, "started").get("attempt", 0) + 1
+    attempt = _last_attempt(store, "started") + 1
     _record(store, "started", attempt, settings=asdict(settings))
     ran = []
     for stage in (stage for stage in STAGES if stage.name in stages):
+        if stage.inputs:
+            require_whole_load(store)
         inputs, last = _inputs(store, stage, settings), _last_record(store, stage.name)
         if last.get("inputs") == inputs and _outputs_stand(store, stage, last["outputs"]):
             logger.info("Stage %s is up to date from attempt %d", stage.name, last["attempt"])
@@ -165,11 +205,16 @@ def run_status(store: Store, side_outputs: bool = False) -> DataFrame:
     )
 
 
-def saved_reports(store: Store) -> DataFrame:
-    """The test report and the three head counts as saved, stacked under `report` and `label`."""
-    labels = {comparison.TESTS: "population"} | {r.dataset: r.group for r in subset.HEAD_COUNTS}
-    reports = union_all(
-        store.read(dataset).withColumnRenamed(label, "label").withColumn("report", F.lit(dataset.name))
-        for dataset, label in labels.items()
+def stacked(reports: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """Tests and head counts under the name of their `report`, with their first column as `label`."""
+    rows = union_all(
+        own.withColumnRenamed(dataset.columns[0], "label").withColumn("report", F.lit(dataset.name))
+        for dataset, own in reports.items()
     )
-    return reports.select("report", "label", DAY, "count", "p_value", "p_adj")
+    return rows.select("report", "label", DAY, "count", "p_value", "p_adj")
+
+
+def saved_reports(store: Store) -> DataFrame:
+    """The test report and the three head counts as saved, `stacked`."""
+    datasets = [comparison.TESTS, *[report.dataset for report in subset.HEAD_COUNTS]]
+    return stacked({dataset: store.read(dataset) for dataset in datasets})

@@ -29,8 +29,11 @@ class HeadCount:
     def dataset(self) -> Dataset:
         return Dataset(self.name, f"{self.group} string, count bigint", "csv")
 
+    def of(self, subset: DataFrame) -> DataFrame:
+        return count_distinct_by(subset, self.entity, self.group)
+
     def save(self, store: Store, subset: DataFrame) -> DataFrame:
-        return store.replace(self.dataset, count_distinct_by(subset, self.entity, self.group))
+        return store.replace(self.dataset, self.of(subset))
 
 
 SAMPLES_PER_PROJECT = HeadCount("samples_per_project", "sample", "project")

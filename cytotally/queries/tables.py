@@ -15,7 +15,7 @@ def table_path(data_dir: str, table: Dataset) -> str:
 
 
 def _is_plain(spark: SparkSession, data_dir: str, table: Dataset) -> bool:
-    return bool(files.glob(spark, files.escape(table_path(data_dir, table))))
+    return files.exists(spark, table_path(data_dir, table))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Dataset) -> DataFrame:

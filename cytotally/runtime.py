@@ -6,11 +6,12 @@ survives the loss of any executor.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +43,18 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster must name one, since
-    its executors cannot see each other's disks.
+    A local session without the setting gets a temporary folder, which goes when the process ends.
+    A cluster must name one, since its executors cannot see each other's disks.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cytotally-"))
+        if not folder:
+            folder = tempfile.mkdtemp(prefix="cytotally-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -94,17 +98,6 @@ def measured(rows: DataFrame) -> DataFrame:
     return session_scratch(rows.sparkSession).spill(rows)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows once and keep them for the length of a block. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions together. Wait for all, then raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -80,3 +80,8 @@ AMENDMENTS = Dataset(
     f"amendment_id bigint, amendment_kind string, amended_at timestamp, {SUBJECTS.schema}",
 )
 IS_WITHDRAWAL = "amendment_kind = 'withdraw'"
+
+# The clinics' log of treatment starts, assessments and other contacts.
+FOLLOW_UP = Dataset(
+    "follow_up", "entry_id bigint, entry_kind string, subject string, seen_at timestamp, response string"
+)

@@ -1,95 +1,94 @@
-"""CSV with a header, in the RFC 4180 dialect. Text is never trimmed or altered."""
+"""CSV with a header, in the RFC 4180 dialect. Text is never trimmed or altered.
+
+Spark's reader parses every record, but takes one column order and one line ending at a time. So
+files are first sorted by how they begin, and each kind is read with its own options.
+"""
 
 from __future__ import annotations
 
+import csv
+import io
+import re
 import uuid
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cytotally.operators.ordered import running
+from cytotally.operators.joins import union_all
 from cytotally.schemas import Dataset
 from cytotally.sources import files
-from cytotally.sources.csv_lines import sliced_lines
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-WRITE_OPTIONS = {**_DIALECT, "header": True, "encoding": "UTF-8"}
+# Left to detect the line ending, Spark would also rewrite it inside quoted fields.
+WRITE_OPTIONS = {**_DIALECT, "header": True, "encoding": "UTF-8", "lineSep": "\n"}
 
-# With enforceSchema off, Spark compares every file's header with the schema instead of binding
-# by position. An empty field is null, quoted or not.
-READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+# An empty field is null, quoted or not. Pruning columns would hide records of the wrong length.
+READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": True, "mode": "FAILFAST", "columnPruning": False}
 
 # Reports must tell the empty string ("") from null (nothing). Spark does so if the null marker
 # is some text that no field holds.
-LOSSLESS_READ_OPTIONS = {**READ_OPTIONS, "nullValue": uuid.uuid4().hex}
+LOSSLESS_READ_OPTIONS = {**READ_OPTIONS, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
 
+_HEADER_BYTES = 1 << 16
+_OPEN_FILES = 32
 
-def read_header(spark: SparkSession, path: str, dataset: Dataset) -> list[str]:
-    """The column names of a file, or of one file of a folder. All declared ones must be there."""
-    files.require(spark, path)
-    header = spark.read.options(**READ_OPTIONS).csv(path).columns
-    missing = [column for column in dataset.columns if column not in header]
-    if missing:
-        raise ValueError(f"The header of {path} lacks or repeats: {', '.join(missing)}")
-    return header
 
+@dataclass(frozen=True)
+class _Layout:
+    """A file's fields as DDL text, undeclared ones under made-up names, and its line ending."""
 
-def schema_for(header: Sequence[str], types: Mapping[str, str]) -> str:
-    """DDL text with the declared types in the header's order. Undeclared columns are text."""
-    return ", ".join(f"`{name.replace('`', '``')}` {types.get(name, 'string')}" for name in header)
+    schema: str
+    line_ending: str
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """Each record's `text`, and the `line_no` on which it starts, reading files split by split.
+def _layout(spark: SparkSession, dataset: Dataset, path: str) -> _Layout | None:
+    """What the file's header says; None if it has only blank lines."""
+    start = files.read_start(spark, path, _HEADER_BYTES).decode("utf-8-sig", "replace")
+    lines = io.StringIO(start, newline="")
+    header = next(filter(None, csv.reader(lines)), None)
+    if header is None:
+        return None
+    if wrong := [column for column in dataset.columns if header.count(column) != 1]:
+        raise ValueError(f"The header of {path} lacks or repeats: {', '.join(wrong)}")
+    types = dataset.types
+    fields = [f"{name} {types[name]}" if name in types else f"_{at} string" for at, name in enumerate(header)]
+    ending = re.search(r"\r\n?\Z", start[: lines.tell()])
+    return _Layout(", ".join(fields), ending[0] if ending else "\n")
 
-    A line with an odd number of quotes opens or closes a record that runs over several lines.
-    Counting such lines through the file tells every line which record it belongs to.
-    """
-    lines = sliced_lines(spark, path, separator="\n").selectExpr(
-        "*", """(octet_length(text) - octet_length(replace(text, '"'))) % 2 AS _odd"""
-    )
-    counted = running(lines, ["file_name"], ["_order"], "sum", {"line_no": F.lit(1), "_odds": F.col("_odd")})
-    is_piece = """CASE WHEN _odds_total % 2 = 0 THEN _odd = 1 OR _odds % 2 = 1
-                       ELSE raise_error('A quote is never closed in ' || file_name) END"""
-    pieced = counted.where(is_piece).groupBy("file_name", F.expr("(_odds + 1) DIV 2")).agg(
-        F.expr("min(line_no) AS line_no"),
-        F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text"),
-    )
-    columns = ["file_name", "line_no", F.regexp_replace("text", r"\r\z", "").alias("text")]
-    return counted.where(f"NOT ({is_piece})").select(columns).union(pieced.select(columns))
-
-
-def _read_in_splits(spark: SparkSession, path: str, header: list[str], dataset: Dataset) -> DataFrame:
-    options = {**_DIALECT, "mode": "FAILFAST"}
-    names = F.from_csv("text", schema_for(header, {}), options)
-    as_expected = reduce(and_, (names[column] == column for column in dataset.columns))
-    refusal = F.raise_error(F.concat(F.lit("A different header in "), "file_name"))
-    is_data = F.when(F.col("line_no") > 1, F.col("text") != "").when(as_expected, False).otherwise(refusal)
-    row = F.from_csv("text", schema_for(header, dataset.types), options)
-    return _records(spark, path).where(is_data).select(F.inline(F.array(row)))
-
-
-def read_csv(spark: SparkSession, path: str, dataset: Dataset, task_bytes: int | None = None) -> DataFrame:
-    """Read a file, or a folder of files with one header, binding columns by name.
-
-    A missing input or column, a file with another header and an unreadable record are all
-    errors; `csv_lines` reads such deliveries leniently.
-
-    Fields may hold line breaks, so Spark's CSV reader gives each file to a single task. If a file
-    is larger than `task_bytes`, the records are instead put together from lines, in parallel.
-    That is about eight times the work, so by default it takes a file of over 1 GiB that is also
-    eight times one core's share of the delivery.
+
+def read_files(
+    spark: SparkSession, paths: Sequence[str], dataset: Dataset, single_line: bool = False
+) -> DataFrame | None:
+    """Like `read_csv` for the named files; None if none of them has even a header."""
+    alike = defaultdict(list)
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        for path, layout in zip(paths, pool.map(partial(_layout, spark, dataset), paths)):
+            if layout:
+                alike[layout].append(files.escape(path))
+
+    def read(layout: _Layout) -> DataFrame:
+        options = READ_OPTIONS | {"lineSep": layout.line_ending, "multiLine": not single_line}
+        return spark.read.schema(layout.schema).options(**options).csv(alike[layout]).select(dataset.columns)
+
+    return union_all(map(read, alike)) if alike else None
+
+
+def read_csv(spark: SparkSession, path: str, dataset: Dataset, single_line: bool = False) -> DataFrame:
+    """Read a file or a folder of files, binding each file's columns by the names in its own header.
+
+    A missing input or column and an unreadable record are errors; `csv_lines` reads such
+    deliveries leniently.
+
+    Fields may hold line breaks, so one task reads each file. With `single_line` the caller declares
+    that none does. Spark then splits large files, and the halves of a broken record are errors.
     """
-    header = read_header(spark, path, dataset)
-    largest, total = files.listing(spark, path).selectExpr("max(length)", "sum(length)").first()
-    if task_bytes is None:
-        task_bytes = max(1 << 30, 8 * total // spark.sparkContext.defaultParallelism)
-    if largest > task_bytes:
-        rows = _read_in_splits(spark, path, header, dataset)
-    else:
-        rows = spark.read.schema(schema_for(header, dataset.types)).options(**READ_OPTIONS).csv(path)
-    return rows.select(dataset.columns)
+    paths = files.listing(spark, path).select("path").toArrow()["path"].to_pylist()
+    rows = read_files(spark, sorted(paths), dataset, single_line)
+    if rows is None:
+        raise ValueError(f"No file at {path} has a header.")
+    return rows

@@ -24,6 +24,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def require(spark: SparkSession, pattern: str) -> None:
     if not glob(spark, pattern):
         raise FileNotFoundError(f"No input at {pattern}")
@@ -35,17 +40,23 @@ def listing(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(pattern).select("path", "length", "modificationTime")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    system, path = _resolve(spark, target)
+    if system.exists(path) or not system.rename(_resolve(spark, source)[1], path):
+        raise FileExistsError(f"Cannot create {target}")
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
-    system, path = _resolve(spark, location)
-    _, draft = _resolve(spark, f"{location}.{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    system, path = _resolve(spark, draft)
+    stream = system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(draft, path):
-        raise FileExistsError(f"Cannot create {location}")
+    move(spark, draft, location)
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -57,6 +68,30 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, location: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, unpacked if its name says that it is compressed."""
+    system, path = _resolve(spark, location)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    stream = system.open(path)
+    try:
+        if codec := codecs.getCodec(path):
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of everything in a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+
+
 def remove(spark: SparkSession, own_folder: str) -> None:
     """Remove a folder that the caller itself named and created during this run."""
     system, path = _resolve(spark, own_folder)

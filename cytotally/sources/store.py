@@ -6,10 +6,12 @@ put ``_SUCCESS`` there::
     <root>/samples/000001-replace/
     <root>/samples/000002-append/
     <root>/samples/000003-upsert/
+    <root>/samples/000004-upsert-merged-2-3/
 
 A dataset is its last finished replacement with the later finished writes applied. Nothing is
 overwritten, so a job may read a table while it writes the next version, and appends and upserts
-cost only their own rows. A dataset takes one writer at a time.
+cost only their own rows. A merged write stands for the earlier ones that it names. A dataset takes
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from cytotally.sources import csv_files, files
 
 _READ_OPTIONS = {"csv": csv_files.LOSSLESS_READ_OPTIONS, "json": {"mode": "FAILFAST"}}
 _WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS}
+_MERGED = "merged-"
 
 
 @dataclass(frozen=True)
@@ -41,11 +44,20 @@ class _Write:
         number, mode, *label = path.rsplit("/", 1)[1].split("-", 2)
         return cls(int(number), mode, "".join(label), path)
 
+    @property
+    def since(self) -> int:
+        """The number from which this write stands for all writes up to itself."""
+        if self.mode == "replace":
+            return 0
+        return int(self.label.split("-")[1]) if self.label.startswith(_MERGED) else self.number
+
 
 def _in_force(writes: list[_Write]) -> list[_Write]:
-    """The last replacement and everything after it."""
-    start = max((at for at, write in enumerate(writes) if write.mode == "replace"), default=0)
-    return writes[start:]
+    """The writes for which no later one stands."""
+    standing: list[_Write] = []
+    for write in writes:
+        standing = [*(earlier for earlier in standing if earlier.number < write.since), write]
+    return standing
 
 
 def load(spark: SparkSession, dataset: Dataset, *paths: str) -> DataFrame:
@@ -55,12 +67,28 @@ def load(spark: SparkSession, dataset: Dataset, *paths: str) -> DataFrame:
     return rows.select(dataset.columns) if dataset.partition_by else rows
 
 
+def save(dataset: Dataset, rows: DataFrame, path: str) -> None:
+    """Write rows in the dataset's format to a new folder, which gets ``_SUCCESS`` once it is whole."""
+    (
+        rows.write.format(dataset.format)
+        .options(**_WRITE_OPTIONS.get(dataset.format, {}))
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        .save(path, mode="errorifexists", partitionBy=list(dataset.partition_by) or None)
+    )
+
+
+def _with_removals(dataset: Dataset, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    removals = keys.select(*dataset.key, F.lit(True).alias("_removal"))
+    return union_all([rows.select(dataset.columns), removals])
+
+
 class Store:
     """The datasets under `root`.
 
     `adopted` maps dataset names to existing files that serve, in place and read-only, as their
-    first version. Reading has to merge upserts, so an upsert first rewrites a dataset that has
-    grown to `max_writes` folders into one.
+    first version. Once a dataset has `max_writes` folders, an append or upsert first merges the
+    latest ones. A folder is rewritten only when those after it have grown to half its size, so both
+    the number of folders and the times that a row is rewritten stay logarithmic.
 
     A write may carry a label in `once`. It is skipped if a finished write of that dataset has
     the same label, which makes a replayed streaming batch harmless.
@@ -83,17 +111,27 @@ class Store:
         """The folders that make up the dataset now; none if it does not exist."""
         return [write.path for write in _in_force(self._finished(dataset))]
 
+    def version(self, dataset: Dataset, ignoring: str) -> int:
+        """The number of the last change whose label does not start with `ignoring`; 0 if there is none.
+
+        Adopted files are version -1.
+        """
+        changes = [w for w in self._finished(dataset) if not w.label.startswith((ignoring, _MERGED))]
+        return (changes[-1].number or -1) if changes else 0
+
     def read(
         self,
         dataset: Dataset,
         missing_ok: bool = False,
         before: str | None = None,
         mark_latest: str | None = None,
+        among: DataFrame | None = None,
     ) -> DataFrame:
         """The dataset's rows, unaffected by later writes.
 
         `before` goes back to the state before the write with that label. `mark_latest` names an
-        extra column that is true for the rows of the most recent write.
+        extra column that is true for the rows of the most recent write. `among` holds values of
+        some key columns; other rows are dropped as they are scanned, before upserts are applied.
         """
         history = takewhile(lambda write: write.label != before, self._finished(dataset))
         writes = _in_force(list(history))
@@ -102,8 +140,8 @@ class Store:
         if not writes:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in dataset.types.items()]
             rows = self.spark.range(1).limit(0).selectExpr(*nulls, "0 AS _write")
-        elif mark_latest or any(write.mode == "upsert" for write in writes):
-            rows = self._merged(dataset, writes)
+        elif mark_latest or among is not None or any(write.mode == "upsert" for write in writes):
+            rows = self._applied(dataset, writes, among)
         else:
             return load(self.spark, dataset, *[write.path for write in writes])
         if mark_latest:
@@ -121,18 +159,21 @@ class Store:
         self._write(dataset, rows.select(dataset.columns), "replace", once)
         return self.read(dataset)
 
-    def append(self, dataset: Dataset, rows: DataFrame, once: str | None = None) -> None:
-        """Add rows, creating the dataset if it is absent."""
-        self._write(dataset, rows.select(dataset.columns), "append", once)
+    def append(self, dataset: Dataset, rows: DataFrame, once: str | None = None) -> bool:
+        """Add rows, creating the dataset if it is absent. Returns whether there were any.
+
+        Without rows, an existing dataset is left alone. Checkpoint rows that are costly to look at.
+        """
+        has_rows = not rows.isEmpty()
+        if has_rows or not self.paths(dataset):
+            self._write(dataset, rows.select(dataset.columns), "append", once)
+        return has_rows
 
     def upsert(
         self, dataset: Dataset, rows: DataFrame, keys: DataFrame, once: str | None = None
     ) -> None:
         """Remove all rows whose `dataset.key` is among the non-null `keys`, then add `rows`."""
-        if len(self.paths(dataset)) >= self._max_writes and not self._has(dataset, once):
-            self.replace(dataset, self.read(dataset))
-        removals = keys.select(*dataset.key, F.lit(True).alias("_removal"))
-        self._write(dataset, union_all([rows.select(dataset.columns), removals]), "upsert", once)
+        self._write(dataset, _with_removals(dataset, rows, keys), "upsert", once)
 
     def superseded(self, dataset: Dataset) -> list[str]:
         """Folders that are no longer, or never became, part of the dataset.
@@ -145,12 +186,11 @@ class Store:
     def prune(self, dataset: Dataset) -> None:
         """Remove superseded folders that this very object wrote, as a long stream must.
 
-        The version before the current one stays for readers that have it open.
+        What the last replacement or merge superseded stays, for readers that have it open.
         """
-        older = self._finished(dataset)
-        for _ in ("current", "previous"):
-            older = older[: len(older) - len(_in_force(older))]
-        for write in older:
+        writes = self._finished(dataset)
+        last = max((at for at, write in enumerate(writes) if write.since < write.number), default=0)
+        for write in set(writes[:last]) - set(_in_force(writes[:last])):
             if own_folder := self._own.pop((dataset.name, write.number), None):
                 files.remove(self.spark, own_folder)
 
@@ -167,34 +207,58 @@ class Store:
             writes.append(_Write(0, "replace", "", self._adopted[dataset.name]))
         return sorted(writes, key=lambda write: write.number)
 
-    def _has(self, dataset: Dataset, label: str | None) -> bool:
-        return bool(label) and any(write.label == label for write in self._finished(dataset))
-
     def _write(self, dataset: Dataset, rows: DataFrame, mode: str, label: str | None) -> None:
-        if self._has(dataset, label):
+        finished = self._finished(dataset)
+        if any(write.label == label for write in finished):
             return
+        if mode != "replace" and len(_in_force(finished)) >= self._max_writes:
+            self._merge_latest(dataset, _in_force(finished))
+        self._save(dataset, rows, mode, label)
+
+    def _merge_latest(self, dataset: Dataset, writes: list[_Write]) -> None:
+        sizes = [files.size(self.spark, write.path) for write in writes]
+        while writes and sizes[0] > 2 * sum(sizes[1:]):
+            writes, sizes = writes[1:], sizes[1:]
+        if len(writes) < 2:
+            return
+        label = f"{_MERGED}{writes[0].since}-{writes[-1].number}"
+        upserts = [write for write in writes if write.mode == "upsert"]
+        rows = self._applied(dataset, writes) if upserts else load(
+            self.spark, dataset, *[w.path for w in writes]
+        )
+        if writes == _in_force(self._finished(dataset)):
+            self._save(dataset, rows.select(dataset.columns), "replace", label)
+        elif upserts:
+            self._save(
+                dataset, _with_removals(dataset, rows, self._removed(dataset, upserts)), "upsert", label
+            )
+        else:
+            self._save(dataset, rows, "append", label)
+
+    def _save(self, dataset: Dataset, rows: DataFrame, mode: str, label: str | None) -> None:
         number = 1 + max((write.number for write in self._started(dataset)), default=0)
         path = f"{self.root}/{dataset.name}/{number:06d}-{mode}" + (f"-{label}" if label else "")
-        (
-            rows.write.format(dataset.format)
-            .options(**_WRITE_OPTIONS.get(dataset.format, {}))
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .save(path, mode="errorifexists", partitionBy=list(dataset.partition_by) or None)
-        )
+        save(dataset, rows, path)
         self._own[dataset.name, number] = path
 
-    def _merged(self, dataset: Dataset, writes: list[_Write]) -> DataFrame:
-        """The rows that no later upsert removed, each with the number of its write."""
+    def _records(self, dataset: Dataset, writes: list[_Write], among: DataFrame | None) -> DataFrame:
+        """The rows and removals in these writes, each with the number of its write."""
         stored = dataset.extended("_removal boolean")
-        parts = [
-            load(self.spark, stored, write.path).withColumn("_write", F.lit(write.number))
-            for write in writes
-        ]
-        rows = [part.where("_removal IS NULL") for part in parts]
-        upserts = [part for part, write in zip(parts[1:], writes[1:]) if write.mode == "upsert"]
+        records = union_all(
+            load(self.spark, stored, write.path).withColumn("_write", F.lit(write.number)) for write in writes
+        )
+        return records if among is None else skew_join(records, among, among.columns, "left_semi")
+
+    def _removed(self, dataset: Dataset, upserts: list[_Write], among: DataFrame | None = None) -> DataFrame:
+        removals = self._records(dataset, upserts, among).where("_removal")
+        return removals.groupBy(*dataset.key).agg(F.max("_write").alias("_removed_in"))
+
+    def _applied(self, dataset: Dataset, writes: list[_Write], among: DataFrame | None = None) -> DataFrame:
+        """The rows that no later upsert removed, each with the number of its write."""
+        upserts = [write for write in writes[1:] if write.mode == "upsert"]
         if not upserts:
-            return union_all(rows)
-        removals = union_all(upserts).where("_removal").groupBy(*dataset.key)
-        last_removal = removals.agg(F.max("_write").alias("_removed_in"))
-        earlier = skew_join(union_all(rows[:-1]), last_removal, dataset.key, "left")
-        return union_all([earlier.where("_removed_in IS NULL OR _removed_in <= _write"), rows[-1]])
+            return self._records(dataset, writes, among).where("_removal IS NULL")
+        earlier, latest = (self._records(dataset, part, among) for part in (writes[:-1], writes[-1:]))
+        earlier = skew_join(earlier, self._removed(dataset, upserts, among), dataset.key, "left")
+        standing = union_all([earlier.where("_removed_in IS NULL OR _removed_in <= _write"), latest])
+        return standing.where("_removal IS NULL")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.operators.joins import skew_join, union_all
+from cytotally.functions.dates import MICROS_PER_HOUR, utc_day
+from cytotally.operators.joins import skew_join
 from cytotally.plans import comparison
 from cytotally.plans.cohort import CELLS, Cohort, with_attributes
 from cytotally.plans.maintenance import deciding_messages
@@ -13,7 +14,15 @@ from cytotally.plans.subset import HEAD_COUNTS
 from cytotally.runtime import concurrently
 from cytotally.schemas import BASELINE_DAY, COUNT_FIELDS, DAY, IS_RESULT, Dataset
 from cytotally.sources.store import Store
-from cytotally.streaming.runner import Batch, Pace, read_feed, run_stream, with_first_sighting
+from cytotally.streaming.runner import (
+    Batch,
+    Pace,
+    Step,
+    add_to_sums,
+    read_feed,
+    run_steps,
+    with_first_sighting,
+)
 
 DAILY_INTAKE = Dataset(
     "daily_intake",
@@ -21,6 +30,7 @@ DAILY_INTAKE = Dataset(
     "n_messages bigint, n_late bigint, n_failed bigint, total_cells bigint",
 )
 BASELINE_TUBES = Dataset("live_baseline_tubes", "sample string, subject string", key=("sample",))
+TUBES_PER_SUBJECT = Dataset("live_baseline_tube_counts", "subject string, tubes bigint", key=("subject",))
 LIVE_HEAD_COUNTS = Dataset(
     "live_head_counts", "report string, label string, count bigint", "csv", partition_by=("report",)
 )
@@ -35,8 +45,6 @@ LIVE_TESTS = Dataset(
     "csv",
 )
 
-_MICROS_PER_HOUR = 3_600_000_000
-
 
 def _added_up(store: Store, report: Dataset, keys: list[str], gains: DataFrame, batch: Batch) -> DataFrame:
     """The report as it was before the batch, plus the batch's gains. A replay gives the same."""
@@ -49,14 +57,14 @@ def stream_daily_intake(
     store: Store, feed_path: str, late_after_hours: int = 24, pace: Pace = Pace()
 ) -> DataFrame:
     """Per UTC day of measurement and sample type: messages, late ones, failed ones and cells."""
-    keys, day = ["measured_on", "sample_type"], 24 * _MICROS_PER_HOUR
+    keys = ["measured_on", "sample_type"]
     results = read_feed(store.spark, feed_path, pace).where(f"{IS_RESULT} AND measured_at IS NOT NULL")
-    # Counting in microseconds keeps the session's time zone out of dates and delays.
-    messages = CELLS.with_total(results).withColumn("_at", F.unix_micros("measured_at")).selectExpr(
+    delay = F.unix_micros("sent_at") - F.unix_micros("measured_at")
+    messages = CELLS.with_total(results).select(
         "message_id",
-        f"date_from_unix_date(int((_at - pmod(_at, {day})) DIV {day})) AS measured_on",
+        F.date_from_unix_date(utc_day("measured_at").cast("int")).alias("measured_on"),
         "sample_type",
-        f"unix_micros(sent_at) - _at > {late_after_hours * _MICROS_PER_HOUR} AS late",
+        (delay > late_after_hours * MICROS_PER_HOUR).alias("late"),
         "total_count",
     )
 
@@ -70,19 +78,19 @@ def stream_daily_intake(
         )
         store.replace(DAILY_INTAKE, _added_up(store, DAILY_INTAKE, keys, gains, batch), batch.label)
 
-    run_stream(with_first_sighting(messages), store, "intake", apply, [DAILY_INTAKE], pace)
+    run_steps(store, pace, Step("intake", with_first_sighting(messages), apply, [DAILY_INTAKE]))
     return store.read(DAILY_INTAKE, missing_ok=True)
 
 
 def _head_count_changes(tubes: DataFrame, members: DataFrame) -> DataFrame:
-    """What each report gains, from the subjects' numbers of baseline tubes `before` and `after`.
+    """What each report gains, from the subjects' numbers of baseline `tubes` and their `tubes_gain`.
 
     A current sample has one subject, so even the distinct counts add up over subjects.
     """
-    gains = {"sample": "after - before", "subject": "bigint(sign(after) - sign(before))"}
+    gains = {"sample": "tubes_gain", "subject": "bigint(sign(tubes) - sign(tubes - tubes_gain))"}
     reports = ", ".join(f"'{r.name}', {r.group}, {gains[r.entity]}" for r in HEAD_COUNTS)
     return (
-        skew_join(members, tubes.where("after <> before"), ["subject"])
+        skew_join(members, tubes.where("changed"), ["subject"])
         .selectExpr("subject", f"stack({len(HEAD_COUNTS)}, {reports}) AS (report, label, count)")
         .distinct()
         .drop("subject")
@@ -101,28 +109,20 @@ def stream_head_counts(
     def apply(batch: Batch) -> None:
         touched = batch.rows.select("sample")
         new = cohort.samples(batch.rows.where(IS_RESULT), BASELINE_DAY).dropna(subset="subject")
-        stored = store.read(BASELINE_TUBES, missing_ok=True, before=batch.label)
-        moves = union_all(
-            [
-                new.selectExpr("subject", "1 AS step"),
-                stored.join(touched, "sample", "left_semi").selectExpr("subject", "-1 AS step"),
-            ]
-        )
-        net = batch.scratch.spill(moves.groupBy("subject").agg(F.expr("sum(step) AS net")))
-        held = skew_join(stored, net, ["subject"], "left_semi").groupBy("subject").count()
-        tubes = net.join(held, "subject", "left").selectExpr(
-            "subject", "coalesce(count, 0) AS before", "coalesce(count, 0) + net AS after"
-        )
-        gains = _head_count_changes(tubes, members)
+        replaced = store.read(BASELINE_TUBES, missing_ok=True, before=batch.label, among=touched)
+        replaced = batch.scratch.spill(replaced)
+        moves = new.selectExpr("subject", "1 AS tubes").union(replaced.selectExpr("subject", "-1 AS tubes"))
+        gains = _head_count_changes(add_to_sums(store, TUBES_PER_SUBJECT, moves, batch), members)
         current = _added_up(store, LIVE_HEAD_COUNTS, keys, gains, batch).where("count > 0")
         concurrently(
             store.spark,
-            lambda: store.upsert(BASELINE_TUBES, new, touched, batch.label),
+            lambda: store.upsert(BASELINE_TUBES, new, replaced, batch.label),
             lambda: store.replace(LIVE_HEAD_COUNTS, current.sortWithinPartitions(keys), batch.label),
         )
 
     decided = deciding_messages(read_feed(store.spark, feed_path, pace))
-    run_stream(decided, store, "head_counts", apply, [BASELINE_TUBES, LIVE_HEAD_COUNTS], pace)
+    outputs = [BASELINE_TUBES, TUBES_PER_SUBJECT, LIVE_HEAD_COUNTS]
+    run_steps(store, pace, Step("head_counts", decided, apply, outputs))
     return store.read(LIVE_HEAD_COUNTS, missing_ok=True)
 
 
@@ -144,5 +144,5 @@ def stream_responder_monitor(
         store.replace(LIVE_TESTS, comparison.in_report_order(tests), batch.label)
 
     decided = deciding_messages(read_feed(store.spark, feed_path, pace))
-    run_stream(decided, store, "responders", apply, [COHORT_TUBES, LIVE_TESTS], pace)
+    run_steps(store, pace, Step("responders", decided, apply, [COHORT_TUBES, LIVE_TESTS]))
     return store.read(LIVE_TESTS, missing_ok=True)

@@ -10,15 +10,16 @@ No job sets a watermark: a correction may come at any time and must still count.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cytotally.runtime import Scratch
-from cytotally.schemas import DELIVERY, FEED, Dataset
-from cytotally.sources import csv_files, files
+from cytotally.schemas import FEED, Dataset
+from cytotally.sources import files
 from cytotally.sources.store import Store
 
 # State grows with the number of samples, so it belongs on disk, not on the executors' heaps.
@@ -60,6 +61,16 @@ class Batch:
     scratch: Scratch
 
 
+@dataclass(frozen=True)
+class Step:
+    """A stream, what to `apply` to each of its batches, and the datasets that this writes."""
+
+    name: str
+    stream: DataFrame
+    apply: Callable[[Batch], object]
+    outputs: Sequence[Dataset] = ()
+
+
 def read_feed(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """The laboratories' messages, from a folder of Parquet files or a single file."""
     files.require(spark, files.escape(path))
@@ -69,26 +80,45 @@ def read_feed(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
-def read_deliveries(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
-    """Flat CSV files arriving in a folder.
+def read_file_names(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
+    """The `path` of each file that arrives in a folder. Its content is not read."""
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
+    return reader.options(**pace.source_options()).load(folder, "binaryFile").select("path")
 
-    All must have the header of the files already there or, if there are none, the declared one.
-    """
-    waiting = files.glob(spark, f"{folder}/[^._]*")
-    header = csv_files.read_header(spark, folder, DELIVERY) if waiting else DELIVERY.columns
-    schema = csv_files.schema_for(header, DELIVERY.types)
-    reader = spark.readStream.schema(schema).options(**csv_files.READ_OPTIONS, **pace.source_options())
-    return reader.csv(folder).select(DELIVERY.columns)
 
-
-def with_first_sighting(stream: DataFrame) -> DataFrame:
+def with_first_sighting(stream: DataFrame, known: str | None = None) -> DataFrame:
     """Each batch's distinct rows, with `is_new` true for those that no earlier batch had.
 
+    A row for which the column `known` is true counts as seen long ago.
+
     `dropDuplicates` would send all copies of a row to one task. An aggregate merges them before
     the shuffle. In a stream, the current timestamp is that of the batch, also when it is replayed.
     """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    return stamped.groupBy(stream.columns).agg(F.expr("min(_batch) = max(_batch) AS is_new"))
+    stamped = stream.withColumn(
+        "_batch", F.expr(f"if({known or False}, 0, unix_micros(current_timestamp()))")
+    )
+    is_new = F.expr("min(_batch) = max(_batch) AND min(_batch) > 0 AS is_new")
+    return stamped.groupBy([column for column in stream.columns if column != known]).agg(is_new)
+
+
+def add_to_sums(store: Store, sums: Dataset, gains: DataFrame, batch: Batch) -> DataFrame:
+    """Add a batch's gains to stored sums per key, and drop the keys whose sums are all 0.
+
+    Returns the keys of `gains`: each sum, its ``<name>_gain``, and whether any has `changed`.
+    """
+    types = {name: kind for name, kind in sums.types.items() if name not in sums.key}
+    net = gains.groupBy(*sums.key).agg(
+        *[F.sum(F.col(n).cast(t)).alias(f"{n}_gain") for n, t in types.items()]
+    )
+    before = store.read(sums, missing_ok=True, before=batch.label, among=gains.select(*sums.key))
+    totals = {name: F.expr(f"coalesce({name}, 0) + {name}_gain") for name in types}
+    changed = F.expr(" OR ".join(f"{name}_gain <> 0" for name in types))
+    after = batch.scratch.spill(
+        net.join(before, list(sums.key), "left").withColumns(totals | {"changed": changed})
+    )
+    altered = after.where("changed")
+    store.upsert(sums, altered.where(" OR ".join(f"{name} <> 0" for name in types)), altered, batch.label)
+    return after
 
 
 @contextmanager
@@ -104,35 +134,38 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def run_stream(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    apply: Callable[[Batch], object],
-    outputs: Sequence[Dataset],
-    pace: Pace,
-) -> None:
-    """Call `apply` on each batch until the stream ends or is stopped. Failures are raised."""
-
+def _start(store: Store, pace: Pace, step: Step) -> StreamingQuery:
     def on_batch(rows: DataFrame, number: int) -> None:
         # The id lasts as long as the checkpoint, and so as long as the batches' numbering.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Spilling runs the stateful step exactly once. It also moves the rows to the store's
         # session, which has adaptive execution, and tells the planner how small they are.
         with closing(Scratch(store.spark)) as scratch:
-            apply(Batch(scratch.spill(rows), f"{query_id}-{number}", scratch))
-        for dataset in outputs:
+            step.apply(Batch(scratch.spill(rows), f"{step.name}-{query_id}-{number}", scratch))
+        for dataset in step.outputs:
             store.prune(dataset)
 
     with _defaults(store.spark, _STATE_DEFAULTS):
-        query = (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{store.root}/_streams/{name}")
+        return (
+            step.stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{store.root}/_streams/{step.name}")
             .trigger(**pace.trigger())
             .foreachBatch(on_batch)
             .start()
         )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+
+def run_steps(store: Store, pace: Pace, *steps: Step) -> None:
+    """Run steps, of which each may feed the next, until they end or one is stopped. Failures are raised.
+
+    With an interval they run side by side. Without, each catches up before the next one starts.
+    """
+    with ExitStack() as running:
+        queries = []
+        for step in steps:
+            queries.append(_start(store, pace, step))
+            running.callback(queries[-1].stop)
+            if not pace.interval:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            pass

@@ -9,21 +9,38 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cytotally.operators.joins import skew_join, union_all
 from cytotally.plans import load
-from cytotally.plans.cohort import CELLS, visit_profiles
+from cytotally.plans.cohort import CELLS
 from cytotally.plans.frequencies import FAILED_TOTALS, FREQUENCIES, relative_frequencies
 from cytotally.plans.longitudinal import SERIES
 from cytotally.plans.maintenance import deciding_messages
 from cytotally.runtime import concurrently
-from cytotally.schemas import BASELINE_DAY, DAY, IS_RESULT, LOOKUPS, POPULATIONS, SAMPLES, Dataset
+from cytotally.schemas import BASELINE_DAY, DAY, DELIVERY, IS_RESULT, LOOKUPS, POPULATIONS, SAMPLES, Dataset
+from cytotally.sources import csv_files, files
 from cytotally.sources.store import Store
-from cytotally.streaming.runner import Batch, Pace, read_deliveries, read_feed, run_stream
+from cytotally.streaming.runner import (
+    Batch,
+    Pace,
+    Step,
+    add_to_sums,
+    read_feed,
+    read_file_names,
+    run_steps,
+    with_first_sighting,
+)
 
 LIVE_FREQUENCIES = FREQUENCIES.renamed("live_frequencies").extended("message_id bigint")
 LIVE_FAILED_TOTALS = FAILED_TOTALS.renamed("live_failed_totals").extended("message_id bigint")
 LIVE_RESULTS = SAMPLES.renamed("live_complete_results")
+LIVE_FOLLOW_UPS = SAMPLES.renamed("live_follow_ups", key=(*SERIES, "sample"))
+LIVE_BASELINES = Dataset(
+    "live_baseline_sums",
+    "subject string, sample_type string, " + ", ".join(f"{p} decimal(38)" for p in POPULATIONS),
+    key=tuple(SERIES),
+)
 LIVE_CHANGES = Dataset(
     "live_baseline_changes",
     f"sample string, population string, subject string, sample_type string, {DAY} bigint, "
@@ -31,19 +48,54 @@ LIVE_CHANGES = Dataset(
     key=("sample",),
 )
 
+# A row of subjects or of samples on its way into the state. It is `stored` if the table has it already.
+_LANDED = DELIVERY.extended("table_name string, stored boolean")
+_UNSEEN_ROWS = "unseen_rows"
 
-def stream_deliveries(store: Store, folder: str, pace: Pace = Pace()) -> DataFrame:
-    """Add the unseen rows of arriving CSV files to the five stored tables, and return those."""
 
-    def apply(batch: Batch) -> None:
+def stream_deliveries(store: Store, folder: str, pace: Pace = Pace(), single_line: bool = False) -> DataFrame:
+    """Add the unseen rows of arriving CSV files to the five stored tables, and return those.
+
+    One step reads new files as `read_csv` does and lands their rows as Parquet. A second one keeps
+    every distinct row in Spark's state, so no batch reads the stored subjects or samples. Rows that
+    other jobs have stored enter the state at the start. A row that was seen once is never added
+    again, even if it has since been withdrawn.
+    """
+    spark, landing = store.spark, f"{store.root}/_streams/landed"
+
+    def land(tables: dict[Dataset, DataFrame], stored: bool) -> None:
+        named = (rows.withColumn("table_name", F.lit(table.name)) for table, rows in tables.items())
+        union_all(named).withColumn("stored", F.lit(stored)).write.parquet(landing, mode="append")
+
+    def land_files(batch: Batch) -> None:
+        paths = [row.path for row in batch.rows.collect()]
+        if (rows := csv_files.read_files(spark, paths, DELIVERY, single_line)) is not None:
+            rows = batch.scratch.spill(rows)
+            land({table: rows.select(table.columns) for table in load.TABLES}, stored=False)
+
+    def append_unseen(batch: Batch) -> None:
+        new = batch.rows.where("is_new")
         concurrently(
-            store.spark,
-            *[partial(load.append_unseen, store, table, batch.rows) for table in load.TABLES],
-            *[partial(load.extend_lookup, store, column, batch.rows) for column in LOOKUPS],
+            spark,
+            *[
+                partial(store.append, t, new.where(new.table_name == t.name), batch.label)
+                for t in load.TABLES
+            ],
+            *[partial(load.extend_lookup, store, column, new) for column in LOOKUPS],
         )
 
-    arriving = read_deliveries(store.spark, folder, pace)
-    run_stream(arriving, store, "deliveries", apply, load.STORED, pace)
+    files.make_folder(spark, landing)
+    landed = spark.readStream.schema(_LANDED.schema).options(**pace.source_options())
+    sightings = with_first_sighting(landed.parquet(files.escape(landing)), known="stored")
+    unseen = Step(_UNSEEN_ROWS, sightings, append_unseen, load.STORED)
+
+    versions = [store.version(table, ignoring=_UNSEEN_ROWS) for table in load.TABLES]
+    marker = f"{landing}/_knows-{'-'.join(map(str, versions))}"
+    if any(versions) and not files.exists(spark, marker):
+        land({table: store.read(table, missing_ok=True) for table in load.TABLES}, stored=True)
+        run_steps(store, Pace(), unseen)
+        files.write_text(spark, marker, "")
+    run_steps(store, pace, Step("delivered_files", read_file_names(spark, folder, pace), land_files), unseen)
     return load.stored_rows(store)
 
 
@@ -65,13 +117,14 @@ def stream_frequencies(store: Store, feed_path: str, pace: Pace = Pace()) -> Dat
         )
 
     decided = deciding_messages(read_feed(store.spark, feed_path, pace))
-    run_stream(decided, store, "frequencies", apply, list(outputs), pace)
+    run_steps(store, pace, Step("frequencies", decided, apply, list(outputs)))
     return store.read(LIVE_FREQUENCIES, missing_ok=True)
 
 
-def _changes(follow_ups: DataFrame, baseline_results: DataFrame) -> DataFrame:
-    baselines = visit_profiles(baseline_results, SERIES).withColumnsRenamed(
-        {population: f"{population}_baseline" for population in POPULATIONS}
+def _changes(follow_ups: DataFrame, baseline_sums: DataFrame) -> DataFrame:
+    counts = baseline_sums.select(*SERIES, *[F.col(p).cast("double") for p in POPULATIONS])
+    baselines = CELLS.wide(CELLS.passing(counts)).select(
+        *SERIES, *[F.col(population).alias(f"{population}_baseline") for population in POPULATIONS]
     )
     return CELLS.stack(
         skew_join(CELLS.wide(CELLS.with_total(follow_ups)), baselines, SERIES),
@@ -85,30 +138,34 @@ def _changes(follow_ups: DataFrame, baseline_results: DataFrame) -> DataFrame:
 def stream_baseline_changes(store: Store, feed_path: str, pace: Pace = Pace()) -> DataFrame:
     """Keep each follow-up result's change from its series' pooled baseline, whichever comes first.
 
-    A batch recomputes its own follow-ups, and those of the series whose baseline it alters.
+    Baselines are kept as sums per series, which a batch adjusts. It recomputes its own follow-ups,
+    and those of the series whose sums it alters.
     """
-    at_baseline, later = f"{DAY} = {BASELINE_DAY}", f"{DAY} > {BASELINE_DAY}"
+    later = f"{DAY} > {BASELINE_DAY}"
+
+    def baseline_counts(results: DataFrame, sign: int) -> DataFrame:
+        return results.selectExpr(*SERIES, *[f"if({later}, 0, {sign} * {p}) AS {p}" for p in POPULATIONS])
 
     def apply(batch: Batch) -> None:
+        stored = partial(store.read, missing_ok=True, before=batch.label)
         touched = batch.rows.select("sample")
         usable = batch.rows.where(f"{IS_RESULT} AND {DAY} >= {BASELINE_DAY}").dropna(subset=list(SERIES))
         new = CELLS.complete(usable).select(LIVE_RESULTS.columns)
-        before = store.read(LIVE_RESULTS, missing_ok=True, before=batch.label)
-        replaced = before.join(touched, "sample", "left_semi")
-        untouched = before.join(touched, "sample", "left_anti")
-
-        altered = union_all([replaced, new]).where(at_baseline).select(*SERIES).distinct()
-        dependent = skew_join(untouched.where(later), batch.scratch.spill(altered), SERIES, "left_semi")
-        stale = batch.scratch.spill(union_all([new.where(later), dependent]))
-        baselines = union_all([untouched, new]).where(at_baseline)
-        needed = skew_join(baselines, stale.select(*SERIES).distinct(), SERIES, "left_semi")
+        replaced = batch.scratch.spill(stored(LIVE_RESULTS, among=touched))
+        gains = union_all([baseline_counts(new, 1), baseline_counts(replaced, -1)])
+        sums = add_to_sums(store, LIVE_BASELINES, gains, batch)
+
+        dependent = stored(LIVE_FOLLOW_UPS, among=sums.where("changed").select(*SERIES))
+        stale = batch.scratch.spill(union_all([new.where(later), dependent.join(touched, "sample", "anti")]))
         outdated = union_all([touched, stale.select("sample")])
         concurrently(
             store.spark,
-            partial(store.upsert, LIVE_RESULTS, new, touched, batch.label),
-            partial(store.upsert, LIVE_CHANGES, _changes(stale, needed), outdated, batch.label),
+            partial(store.upsert, LIVE_RESULTS, new, replaced, batch.label),
+            partial(store.upsert, LIVE_FOLLOW_UPS, new.where(later), replaced.where(later), batch.label),
+            partial(store.upsert, LIVE_CHANGES, _changes(stale, sums), outdated, batch.label),
         )
 
     decided = deciding_messages(read_feed(store.spark, feed_path, pace))
-    run_stream(decided, store, "changes", apply, [LIVE_RESULTS, LIVE_CHANGES], pace)
+    outputs = [LIVE_RESULTS, LIVE_BASELINES, LIVE_FOLLOW_UPS, LIVE_CHANGES]
+    run_steps(store, pace, Step("changes", decided, apply, outputs))
     return store.read(LIVE_CHANGES, missing_ok=True)

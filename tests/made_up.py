@@ -17,6 +17,7 @@ from cytotally.schemas import (
     DELIVERY,
     DELIVERY_LINES,
     FEED,
+    FOLLOW_UP,
     LOOKUPS,
     POPULATIONS,
     SAMPLES,
@@ -84,6 +85,33 @@ def write_csv(path: Path, rows: list[dict], columns=tuple(DELIVERY.columns)) ->
     return str(path)
 
 
+def write_odd_files(folder: Path) -> list[dict]:
+    """Delivered files as different programs write them, and the rows that they hold."""
+    columns, text_last = DELIVERY.columns, DELIVERY.columns[::-1]
+    awkward = ["a\r\nb", "a\nb", "a\rb", "end\r", "\r\n", 'say "hi"', " padded ", None]
+    kinds = {
+        "one stray quote": ("", columns, "\n", ['5" lesion', "plain"], "'"),
+        "two stray quotes": ("", columns, "\n", ['5" lesion', "plain", "plain", '6" lesion'], "'"),
+        "lf [1]": ("", text_last, "\n", awkward, '"'),
+        "crlf": ("\N{BYTE ORDER MARK}", text_last, "\r\n", awkward, '"'),
+        "cr": ("", text_last, "\r", awkward, '"'),
+        "blank line first": ("\n", ["notes", *columns, "notes"], "\n", ["plain"], '"'),
+        "blank crlf line first": ("\r\n", columns, "\r\n", ["plain"], '"'),
+        "only a header": ("", columns, "\n", [], '"'),
+    }
+    folder.mkdir(exist_ok=True)
+    (folder / "blank.csv").write_text("\n")
+    delivered = []
+    for name, (start, header, ending, texts, quote) in kinds.items():
+        rows = [
+            flat(f"{name} {at}", f"sbj{at}", project=text, condition=text) for at, text in enumerate(texts)
+        ]
+        lines = [csv_line(header), *[csv_line(map(row.get, header), quotechar=quote) for row in rows]]
+        (folder / f"{name}.csv").write_bytes((start + ending.join(lines) + ending).encode())
+        delivered += rows
+    return delivered
+
+
 class _Faulty(random.Random):
     """Draws rows in which each field is sometimes wrong."""
 
@@ -139,6 +167,18 @@ class _Faulty(random.Random):
             "amended_at": START + timedelta(hours=self.randrange(60)),
         }
 
+    def entry(self, number: int) -> dict:
+        kind = self.choice(["start", "assessment", "assessment", "contact"])
+        hours = self.randrange(300 if kind == "start" else 1500)
+        found = self.either(self.choice(["yes", "no", "no"]), "", "Yes")
+        return {
+            "entry_id": number,
+            "entry_kind": kind,
+            "subject": self.either(self.subject_id(), "SBJ1"),
+            "seen_at": self.either(START + timedelta(hours=hours)),
+            "response": found if kind == "assessment" else None,
+        }
+
     def lines(self, file_name: str, header: list[str], **dialect) -> list[dict]:
         first = csv_line(header, **dialect)
         texts = [self.choice(["", "\N{BYTE ORDER MARK}"]) + first]
@@ -174,7 +214,7 @@ def odd_trial(seed: int = 1) -> dict[Dataset, list[dict]]:
     lines = [line for at, header in enumerate(headers * 2) for line in draw.lines(f"file{at}.csv", header)]
     lines += draw.lines("quoted.csv", columns, quoting=csv.QUOTE_ALL)
     lines += draw.lines("broken.csv", ['a"b', *columns], quotechar="'")
-    return {
+    tables = {
         SUBJECTS: subjects,
         SAMPLES: samples,
         DELIVERY: delivery + delivery[::7],
@@ -185,3 +225,5 @@ def odd_trial(seed: int = 1) -> dict[Dataset, list[dict]]:
         LOOKUPS["treatment"]: [{"name": name} for name in ("miraclib", "phauximab", "none")],
         LOOKUPS["sample_type"]: [{"name": name} for name in ("PBMC", "WB")],
     }
+    entries = [draw.entry(number) for number in range(1200)]
+    return tables | {FOLLOW_UP: draw.shuffled(entries + entries[::9])}

@@ -1,12 +1,12 @@
 """Reading deliveries, loading them and changing the stored tables."""
 
 import csv
+import gzip
 from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import SparkRuntimeException
 
 from cytotally.plans import frequencies, load, maintenance, quality
 from cytotally.queries import checks
@@ -17,32 +17,66 @@ from cytotally.sources.csv_files import read_csv
 from tests import brute
 from tests.compare import local_files, rows_of
 from tests.interruption import Interrupted, InterruptedStore
-from tests.made_up import AWKWARD_TEXTS, START, csv_line, flat, frame, message, sample, subject, write_csv
-
-BOTH_WAYS = pytest.mark.parametrize("task_bytes", [10**6, 0], ids=["whole files", "in splits"])
-
-
-@BOTH_WAYS
-def test_csv_columns_bind_by_name_and_text_survives(spark, tmp_path, settings, task_bytes):
+from tests.made_up import (
+    AWKWARD_TEXTS,
+    START,
+    csv_line,
+    flat,
+    frame,
+    message,
+    sample,
+    subject,
+    write_csv,
+    write_odd_files,
+)
+
+BOTH_WAYS = pytest.mark.parametrize("single_line", [False, True], ids=["whole files", "in splits"])
+
+
+def test_csv_columns_bind_by_name_and_text_survives(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "700"})
     texts = [*AWKWARD_TEXTS, 'over\n\n"many"\nsplits, ' * 99, "\n", '"\n"'] * 2
     rows = [flat(f"sample{at}", condition=text, project=text, response=None) for at, text in enumerate(texts)]
     path = write_csv(tmp_path / "in.csv", rows, ["lab `no.`", *reversed(DELIVERY.columns)])
-    assert rows_of(read_csv(spark, path, DELIVERY, task_bytes)) == rows_of(frame(spark, DELIVERY, rows))
+    assert rows_of(read_csv(spark, path, DELIVERY)) == rows_of(frame(spark, DELIVERY, rows))
+
+
+def test_each_file_is_read_by_its_own_header_and_line_ending(spark, tmp_path):
+    rows = write_odd_files(tmp_path)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress((tmp_path / "crlf.csv").read_bytes()))
+    rows += [row for row in rows if row["sample"].startswith("crlf")]
+    assert rows_of(read_csv(spark, str(tmp_path), DELIVERY)) == rows_of(frame(spark, DELIVERY, rows))
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_files_declared_to_have_one_record_per_line_are_split(spark, tmp_path, settings, ending):
+    settings({"spark.sql.files.maxPartitionBytes": "700"})
+    columns, rows = DELIVERY.columns[::-1], [flat(f"sample{at}", project=' "a", b ') for at in range(40)]
+    lines = ["", csv_line(columns), *[csv_line(map(row.get, columns)) for row in rows]]
+    (tmp_path / "in.csv").write_bytes(ending.join(lines).encode())
+    split = read_csv(spark, str(tmp_path), DELIVERY, single_line=True)
+    assert split.rdd.getNumPartitions() > 3 and rows_of(split) == rows_of(frame(spark, DELIVERY, rows))
+
+
+@pytest.mark.parametrize("column", ["project", "condition", "notes"])
+def test_a_false_declaration_of_one_record_per_line_is_an_error(spark, tmp_path, column):
+    path = write_csv(tmp_path / "in.csv", [flat(**{column: "two\nlines"})], [*DELIVERY.columns, "notes"])
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        read_csv(spark, path, DELIVERY, single_line=True).select("sample").collect()
 
 
 @BOTH_WAYS
-def test_a_spreadsheet_export_is_read(spark, tmp_path, task_bytes):
+def test_a_spreadsheet_export_is_read(spark, tmp_path, single_line):
     row = flat(response=None)
     lines = [csv_line(DELIVERY.columns), csv_line(map(row.get, DELIVERY.columns), quoting=csv.QUOTE_ALL), ""]
     (tmp_path / "in.csv").write_bytes("".join(f"{line}\r\n" for line in lines).encode("utf-8-sig"))
-    assert [r.asDict() for r in read_csv(spark, str(tmp_path), DELIVERY, task_bytes).collect()] == [row]
+    assert [r.asDict() for r in read_csv(spark, str(tmp_path), DELIVERY, single_line).collect()] == [row]
 
 
 @BOTH_WAYS
-def test_unreadable_deliveries_are_errors(spark, tmp_path, task_bytes):
+def test_unreadable_deliveries_are_errors(spark, tmp_path, single_line):
     def read(path):
-        return read_csv(spark, str(path), DELIVERY, task_bytes).collect()
+        return read_csv(spark, str(path), DELIVERY, single_line).collect()
 
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         read(tmp_path / "absent.csv")
@@ -53,13 +87,12 @@ def test_unreadable_deliveries_are_errors(spark, tmp_path, task_bytes):
 
     # A made-up open quote, which would swallow the rest of the file.
     (tmp_path / "open.csv").write_text(csv_line(DELIVERY.columns) + '\n"prj1,sbj1\nprj1,sbj2\n')
-    with pytest.raises((Py4JJavaError, SparkRuntimeException), match="open.csv"):
+    with pytest.raises(Py4JJavaError, match="open.csv"):
         read(tmp_path / "open.csv")
 
-    write_csv(tmp_path / "mixed" / "a.csv", [flat()])
-    write_csv(tmp_path / "mixed" / "b.csv", [flat()], ["subject", "project", *DELIVERY.columns[2:]])
-    with pytest.raises((Py4JJavaError, SparkRuntimeException), match="header"):
-        read(tmp_path / "mixed")
+    (tmp_path / "nothing.csv").touch()
+    with pytest.raises(ValueError, match="has a header"):
+        read(tmp_path / "nothing.csv")
 
 
 def test_raw_files_are_numbered_across_splits_and_bad_lines_set_aside(spark, store, tmp_path, settings):
@@ -168,18 +201,38 @@ def test_changing_the_samples_twice_changes_nothing_more(spark, store):
         assert rows_of(store.read(SAMPLES)) == [tuple(sample(None, None).values()), tuple(corrected.values())]
 
 
-def test_a_withdrawal_that_was_stopped_between_the_tables_is_finished_by_a_rerun(spark, store):
-    store.replace(SUBJECTS, frame(spark, SUBJECTS, [subject(), subject("sbj2")]))
+def test_a_refresh_sets_failing_rows_aside_and_removes_their_frequencies(spark, store):
+    store.replace(SAMPLES, frame(spark, SAMPLES, [sample(), sample("sample2")]))
+    frequencies.save_frequencies(store)
+    delivery = [flat(b_cell=-91), flat(b_cell=-91), flat("sample3")]
+    refreshed = frequencies.refresh_frequencies(store, frame(spark, DELIVERY, delivery))
+    assert set(rows_of(refreshed.select("sample", "refreshed"))) == {("sample2", False), ("sample3", True)}
+    assert rows_of(store.read(frequencies.FAILED_IN_REFRESH)) == [(*sample(b_cell=-91).values(), -1)]
+
+
+def test_amendments_stopped_between_the_tables_are_finished_by_a_rerun_with_the_first_report(spark, store):
+    subjects = frame(spark, SUBJECTS, [subject(), subject("sbj2")])
+    store.replace(SUBJECTS, subjects)
     tubes = [sample(), sample("sample2", "sbj2"), sample("sample3", None)]
     store.replace(SAMPLES, frame(spark, SAMPLES, tubes))
     withdrawal = {"amendment_id": 1, "amendment_kind": "withdraw", "amended_at": START, "subject": "sbj1"}
-    amendments = frame(spark, AMENDMENTS, [withdrawal])
+    newcomer = withdrawal | subject("sbj3") | {"amendment_id": 2, "amendment_kind": "record"}
+    amendments = frame(spark, AMENDMENTS, [withdrawal, newcomer])
+
+    def outcomes(target):
+        return rows_of(maintenance.merge_amendments(target, amendments).select("outcome", "sample_rows"))
+
     with pytest.raises(Interrupted):
-        maintenance.merge_amendments(InterruptedStore(store, SAMPLES), amendments)
-    maintenance.merge_amendments(store, amendments)
-    assert rows_of(store.read(SUBJECTS).select("subject")) == [("sbj2",)]
+        outcomes(InterruptedStore(store, SAMPLES))
+    assert outcomes(store) == [("inserted", 0), ("kept", 1), ("withdrawn", 1)]
+    assert rows_of(store.read(SUBJECTS).select("subject")) == [("sbj2",), ("sbj3",)]
     assert rows_of(store.read(SAMPLES).select("sample")) == [("sample2",), ("sample3",)]
 
+    # After a reload the same amendments are new work.
+    store.replace(SUBJECTS, subjects)
+    assert outcomes(store) == [("inserted", 0), ("kept", 1), ("withdrawn", 0)]
+    assert rows_of(store.read(SUBJECTS).select("subject")) == [("sbj2",), ("sbj3",)]
+
 
 def nearest_name(value: str, names) -> tuple:
     def fold(text):

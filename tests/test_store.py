@@ -1,4 +1,5 @@
 import json
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -53,6 +54,11 @@ def test_upserts_replace_and_remove_by_key_and_happen_once(store, items):
     assert rows_of(store.read(ITEMS, before="batch-2")) == [(None, 5), ("a", 6), ("c", 4)]
 
 
+def test_an_empty_append_creates_a_dataset_but_adds_no_folder(store, items):
+    assert [store.append(ITEMS, rows) for rows in (items(), items(("a", 1)), items())] == [False, True, False]
+    assert len(list(Path(store.root, ITEMS.name).iterdir())) == 2
+
+
 def test_many_upserts_are_compacted_and_only_own_folders_pruned(spark, store, items):
     store.replace(ITEMS, items(("old", 0)))
     inherited = store.paths(ITEMS)
@@ -65,6 +71,31 @@ def test_many_upserts_are_compacted_and_only_own_folders_pruned(spark, store, it
     assert later.superseded(ITEMS)[:1] == inherited and len(later.superseded(ITEMS)) == 3
 
 
+def test_small_writes_merge_with_each_other_and_leave_a_large_table_alone(spark, store, items):
+    expected = rows_of(
+        store.replace(ITEMS, spark.range(20_000).selectExpr("string(id) AS name", "id AS size"))
+    )
+    (base,) = store.paths(ITEMS)
+    store.append(ITEMS, items(("inherited", 0)))
+    expected.append(("inherited", 0))
+    later, draw = Store(spark, store.root, max_writes=4), random.Random(3)
+    for step in range(14):
+        row, removed = (str(draw.randrange(4)), -step), str(draw.randrange(8))
+        if step < 4 or step % 3 == 0:
+            later.append(ITEMS, items(row))
+        else:
+            later.upsert(ITEMS, items(row), items((removed, 0)))
+            expected = [kept for kept in expected if kept[0] != removed]
+        expected.append(row)
+        later.prune(ITEMS)
+        assert later.paths(ITEMS)[0] == base and len(list(Path(store.root, ITEMS.name).iterdir())) <= 9
+    assert rows_of(later.read(ITEMS)) == sorted(expected)
+    some = items(*[(str(name), 0) for name in range(8)]).select("name")
+    assert rows_of(later.read(ITEMS, among=some)) == sorted(
+        row for row in expected if row[0] in set("01234567")
+    )
+
+
 def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path, items):
     source = tmp_path / "given [1]"
     items(("a", 1)).write.parquet(str(source))

@@ -1,6 +1,8 @@
 """Streams end with the batch result, though split into batches and stopped in the middle of one."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from cytotally import cli
 from cytotally.plans import load
 from cytotally.queries import streams
+from cytotally.queries.sql_parts import CURRENT_RESULTS, SAMPLE_COLUMNS, TOTAL
 from cytotally.queries.tables import read_table, table_path
 from cytotally.schemas import DELIVERY, FEED, SAMPLES, SUBJECTS
 from cytotally.sources.store import Store
@@ -19,6 +22,7 @@ from tests import made_up
 from tests.compare import assert_matches_sql, rows_of
 from tests.interruption import InterruptedStore
 from tests.made_up import message, sample, subject
+from tests.tasks import logged_tasks
 
 FILE_BY_FILE = Pace(max_files=1)
 
@@ -53,6 +57,9 @@ def test_feed_job_resumes_and_ends_with_the_batch_result(spark, store, odd_dir,
     assert store.paths(last_output)[-1].endswith(json.loads(metadata.read_text())["id"] + "-0")
     assert not store.read(last_output).isEmpty()
     assert_matches_sql(job(store, *arguments, pace=FILE_BY_FILE), odd_dir, statement)
+    if last_output == tables.LIVE_FAILED_TOTALS:
+        failing = f"SELECT {SAMPLE_COLUMNS}, {TOTAL} AS total_count, message_id FROM ({CURRENT_RESULTS})"
+        assert_matches_sql(store.read(last_output), odd_dir, f"{failing} WHERE total_count <= 0")
 
 
 def test_a_baseline_that_comes_late_and_is_then_retracted(spark, store, inbox):
@@ -89,3 +96,62 @@ def test_the_command_line_starts_a_stream_before_any_file_has_arrived(spark, sto
     made_up.write_csv(inbox / "first.csv", [made_up.flat()])
     cli.execute(spark, options)
     assert rows_of(store.read(SAMPLES)) == [tuple(sample().values())]
+
+
+def test_streamed_files_are_bound_by_their_own_headers_and_keep_their_text(spark, store, inbox, tmp_path):
+    rows = made_up.frame(spark, DELIVERY, made_up.write_odd_files(inbox))
+    streamed = tables.stream_deliveries(store, str(inbox), Pace(max_files=5))
+    at_once = Store(spark, tmp_path / "at_once")
+    load.load_delivery(at_once, str(inbox))
+    assert rows_of(streamed) == rows_of(load.stored_rows(at_once))
+    assert rows_of(store.read(SUBJECTS)) == rows_of(load.split(rows, SUBJECTS))
+
+
+def test_delivery_batches_read_no_stored_rows_and_leave_few_folders(spark, inbox, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    store = Store(spark, tmp_path / "store", max_writes=3)
+    rows = [made_up.flat(f"sample{at}") for at in range(5008)]
+    load.load_delivery(store, made_up.write_csv(tmp_path / "first.csv", rows[:5000]))
+    tables.stream_deliveries(store, str(inbox))
+    for at in range(8):
+        made_up.write_csv(inbox / f"{at}.csv", rows[4999 : 5001 + at])
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        tables.stream_deliveries(store, str(inbox), FILE_BY_FILE)
+    assert sum(task.scanned for task in tasks) < 2000
+    assert rows_of(store.read(SAMPLES)) == rows_of(made_up.frame(spark, SAMPLES, rows))
+    folders = {table: len(list(Path(store.root, table.name).iterdir())) for table in load.STORED}
+    assert folders.pop(SAMPLES) <= 7 and set(folders.values()) == {1}
+
+
+@pytest.mark.parametrize(
+    "job, scans",
+    [(tables.stream_frequencies, 0), (tables.stream_baseline_changes, 1), (monitors.stream_head_counts, 1)],
+)
+def test_a_feed_batch_shuffles_no_history_and_scans_the_results_at_most_once(
+    spark, store, inbox, tmp_path, job, scans
+):
+    arguments = [
+        store, str(inbox), *([made_up.frame(spark, SUBJECTS, [subject()])] if job in NEED_SUBJECTS else [])
+    ]
+    history = [message(at, 0, sample(f"sample{at}", f"sbj{at % 20}")) for at in range(5000)]
+    pq.write_table(made_up.arrow(FEED, history), inbox / "history.parquet")
+    job(*arguments)
+    pq.write_table(made_up.arrow(FEED, [message(9000, 1, sample("sample1", day=7))]), inbox / "news.parquet")
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        job(*arguments)
+    assert sum(task.scanned for task in tasks) < 5000 * scans + 500
+    assert sum(task.shuffled for task in tasks) < 100
+
+
+def test_with_an_interval_deliveries_are_loaded_until_the_stream_is_stopped(spark, store, inbox):
+    made_up.write_csv(inbox / "first.csv", [made_up.flat()])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(tables.stream_deliveries, store, str(inbox), Pace(interval="1 second"))
+        deadline = time.monotonic() + 120
+        while not (list(Path(store.root).glob("_streams/unseen_rows/commits/0")) or running.done()):
+            if time.monotonic() > deadline:
+                break
+            time.sleep(0.2)
+        for query in spark.streams.active[:1]:
+            query.stop()
+        assert running.result().count() == 5 and not spark.streams.active
