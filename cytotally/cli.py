@@ -10,7 +10,7 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.plans import dashboard, frequencies, load, maintenance, run
+from cytotally.plans import dashboard, frequencies, load, maintenance, publishing, run, update
 from cytotally.plans.cohort import Cohort
 from cytotally.plans.comparison import ALPHA
 from cytotally.queries import (
@@ -21,19 +21,31 @@ from cytotally.queries import (
     modelling,
     over_time,
     participants,
+    reporting,
     steps,
     streams,
 )
 from cytotally.runtime import build_session, session_scratch
-from cytotally.schemas import AMENDMENTS, BASELINE_DAY, DELIVERY, FEED, POPULATION_LABELS, SUBJECTS
+from cytotally.schemas import (
+    AMENDMENTS,
+    BASELINE_DAY,
+    DELIVERY,
+    FEED,
+    POPULATION_LABELS,
+    POPULATIONS,
+    SUBJECTS,
+)
 from cytotally.sources import csv_files, csv_lines
 from cytotally.sources.store import Store
 from cytotally.streaming import monitors, tables
 from cytotally.streaming.runner import Pace
 
+_QUERY_MODULES = (
+    analysis, reporting, loading, checks, participants, over_time, inference, modelling, streams, steps
+)
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (analysis, loading, checks, participants, over_time, inference, modelling, streams, steps)
+    for module in _QUERY_MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -47,7 +59,6 @@ UPDATES = {
     "amendments": (maintenance.merge_amendments, AMENDMENTS),
 }
 STREAMS = {
-    "deliveries": tables.stream_deliveries,
     "frequencies": tables.stream_frequencies,
     "changes": tables.stream_baseline_changes,
     "intake": monitors.stream_daily_intake,
@@ -62,19 +73,40 @@ def _cohort(options: argparse.Namespace) -> Cohort:
     return Cohort(options.condition, options.treatment, options.sample_type)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    store = Store(spark, options.store)
-    settings = run.Settings(
-        delivery=options.delivery,
+def _settings(options: argparse.Namespace, **more) -> run.Settings:
+    return run.Settings(
         cohort=_cohort(options),
         baseline_day=options.day,
         alpha=options.alpha,
         strict=options.strict,
+        populations=tuple(options.population or POPULATIONS),
+        **more,
     )
+
+
+def _whole_store(spark: SparkSession, options: argparse.Namespace) -> Store:
+    store = Store(spark, options.store)
+    run.require_whole_load(store)
+    return store
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    store = Store(spark, options.store)
+    settings = _settings(options, delivery=options.delivery, single_line=options.single_line)
     run.run_trial(store, settings, options.stage or run.STAGE_NAMES)
     return [run.run_status(store, side_outputs=True)]
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    return [publishing.publish(Store(spark, options.store), options.output, _settings(options))]
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    feed = spark.read.schema(FEED.schema).parquet(options.feed)
+    amendments = spark.read.schema(AMENDMENTS.schema).parquet(options.amendments)
+    return [update.update_trial(Store(spark, options.store), feed, amendments, _settings(options))]
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     store = Store(spark, options.store)
     if options.view == "frequencies":
@@ -87,25 +119,27 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    store, (job, source) = Store(spark, options.store), UPDATES[options.job]
+    store, (job, source) = _whole_store(spark, options), UPDATES[options.job]
     if source != DELIVERY:
         rows = spark.read.schema(source.schema).parquet(options.source)
     elif options.lenient:
         rows = load.accept_lines(store, csv_lines.read_lines(spark, options.source))
     else:
-        rows = csv_files.read_csv(spark, options.source, DELIVERY)
+        rows = csv_files.read_csv(spark, options.source, DELIVERY, options.single_line)
     return [job(store, rows)]
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    store = Store(spark, options.store)
+    store = _whole_store(spark, options)
     maintenance.export_flat(store)
     print(*store.paths(maintenance.EXPORT))
     return []
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    store, pace = Store(spark, options.store), Pace(max_files=options.max_files, interval=options.interval)
+    store, pace = _whole_store(spark, options), Pace(max_files=options.max_files, interval=options.interval)
+    if options.job == "deliveries":
+        return [tables.stream_deliveries(store, options.source, pace, options.single_line)]
     if options.job in STREAMS:
         return [STREAMS[options.job](store, options.source, pace=pace)]
     return [COHORT_STREAMS[options.job](store, options.source, store.read(SUBJECTS), _cohort(options), pace)]
@@ -126,26 +160,43 @@ def parser() -> argparse.ArgumentParser:
     cohort.add_argument("--condition", default=Cohort.condition)
     cohort.add_argument("--treatment", default=Cohort.treatment)
     cohort.add_argument("--sample-type", default=Cohort.sample_type)
+    reports = argparse.ArgumentParser(add_help=False, parents=[stored, cohort])
+    reports.add_argument("--day", type=int, default=BASELINE_DAY, help="the day of the subset")
+    reports.add_argument("--alpha", type=float, default=ALPHA)
+    reports.add_argument("--strict", action="store_true", help="stop at bad rows")
+    reports.add_argument(
+        "--population", action="append", choices=POPULATIONS, help="plot and test only these"
+    )
+    csv = argparse.ArgumentParser(add_help=False)
+    csv.add_argument(
+        "--single-line", action="store_true", help="no field holds a line break: split large files"
+    )
 
     top = argparse.ArgumentParser(prog="cytotally", description=__doc__)
     top.add_argument("--master", help="Spark master URL, if not given to spark-submit")
     top.add_argument("--rows", type=int, default=40, help="how many rows to print")
     commands = top.add_subparsers(required=True, metavar="command")
 
-    command = commands.add_parser("run", parents=[stored, cohort], help="run or resume the analysis")
+    command = commands.add_parser("run", parents=[reports, csv], help="run or resume the analysis")
     command.add_argument("--delivery", help="the flat CSV file, or a folder of them")
     command.add_argument("--stage", action="append", choices=run.STAGE_NAMES, help="only this stage")
-    command.add_argument("--day", type=int, default=BASELINE_DAY, help="the day of the subset")
-    command.add_argument("--alpha", type=float, default=ALPHA)
-    command.add_argument("--strict", action="store_true", help="stop at bad rows")
     command.set_defaults(handle=_run)
 
+    command = commands.add_parser("publish", parents=[reports], help="write all reports under fixed names")
+    command.add_argument("--output", required=True, help="the folder in which other programs look")
+    command.set_defaults(handle=_publish)
+
+    command = commands.add_parser("refresh", parents=[reports], help="merge both feeds and redo the reports")
+    command.add_argument("--feed", required=True, help="the laboratories' messages, as Parquet")
+    command.add_argument("--amendments", required=True, help="the registry's changes, as Parquet")
+    command.set_defaults(handle=_refresh)
+
     command = commands.add_parser("show", parents=[stored], help="print saved results")
     command.add_argument("view", choices=["frequencies", "tests", "subset", *POPULATION_LABELS.values()])
     command.add_argument("--significant-only", action="store_true")
     command.set_defaults(handle=_show)
 
-    command = commands.add_parser("update", parents=[stored], help="change the stored tables")
+    command = commands.add_parser("update", parents=[stored, csv], help="change the stored tables")
     command.add_argument("job", choices=UPDATES)
     command.add_argument("--source", required=True, help="a CSV delivery; Parquet for feed and amendments")
     command.add_argument("--lenient", action="store_true", help="allow mixed headers, set bad lines aside")
@@ -154,8 +205,8 @@ def parser() -> argparse.ArgumentParser:
     command = commands.add_parser("export", parents=[stored], help="write the tables as a flat CSV")
     command.set_defaults(handle=_export)
 
-    command = commands.add_parser("stream", parents=[stored, cohort], help="start or resume a stream")
-    command.add_argument("job", choices=[*STREAMS, *COHORT_STREAMS])
+    command = commands.add_parser("stream", parents=[stored, cohort, csv], help="start or resume a stream")
+    command.add_argument("job", choices=["deliveries", *STREAMS, *COHORT_STREAMS])
     command.add_argument("--source", required=True, help="the folder in which files arrive")
     command.add_argument("--interval", help="keep running, with batches this far apart, such as '5 minutes'")
     command.add_argument("--max-files", type=int, help="files per batch")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.plans import composition_models, missing_visits, response_models, treatments
+from cytotally.plans import composition_models, missing_visits, response_models, response_times, treatments
 from cytotally.queries.tables import new_store, read_table, samples_and_subjects
-from cytotally.schemas import SAMPLES, SUBJECTS
+from cytotally.schemas import FOLLOW_UP, SAMPLES, SUBJECTS
 
 
 def response_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,18 @@ def response_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_models.train_response_model(new_store(spark, data_dir, SUBJECTS, SAMPLES))
 
 
+def time_to_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier curves and log-rank tests of the time until response, by treatment and immune profile."""
+    follow_up = read_table(spark, data_dir, FOLLOW_UP)
+    return response_times.response_curves(follow_up, *samples_and_subjects(spark, data_dir))
+
+
+def response_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How treatment and baseline frequencies hasten response, adjusted for each other, age and sex."""
+    follow_up = read_table(spark, data_dir, FOLLOW_UP)
+    return response_times.response_hazards(follow_up, *samples_and_subjects(spark, data_dir))
+
+
 def missing_visit_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responder comparison pooled over ten imputations of missed visits and missing counts."""
     return missing_visits.compare_with_imputation(*samples_and_subjects(spark, data_dir))

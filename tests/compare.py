@@ -53,8 +53,11 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
         np.testing.assert_allclose(got.drop_null(), wanted.drop_null(), 1e-8, floor, False, name)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    assert_same(result, run_sql(data_dir, statement))
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, empty: bool = False) -> None:
+    """An empty result proves little, so it passes only if it is expected."""
+    expected = run_sql(data_dir, statement)
+    assert (expected.num_rows == 0) == empty
+    assert_same(result, expected)
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

@@ -10,6 +10,7 @@ from cytotally.queries import (
     modelling,
     over_time,
     participants,
+    reporting,
     steps,
     streams,
 )
@@ -29,6 +30,8 @@ STATEMENTS = {
     analysis.samples_per_project: analysis.SAMPLES_PER_PROJECT_SQL,
     analysis.subjects_by_response: analysis.SUBJECTS_BY_RESPONSE_SQL,
     analysis.subjects_by_sex: analysis.SUBJECTS_BY_SEX_SQL,
+    reporting.trial_update_run: reporting.CHANGED_FINDINGS_SQL,
+    reporting.reports_publish: reporting.PUBLISHED_REPORTS_SQL,
     loading.csv_scan: loading.ACCEPTED_LINES_SQL,
     loading.csv_file_audit: loading.FILE_AUDIT_SQL,
     loading.validated_load: loading.LOAD_STATUSES_SQL,
@@ -67,6 +70,7 @@ STATEMENTS = {
     inference.project_stratified_rank_test: inference.STRATIFIED_TEST_SQL,
     inference.condition_kruskal_wallis: inference.CONDITION_TEST_SQL,
     inference.population_rank_correlation: inference.RANK_CORRELATION_SQL,
+    inference.biomarker_cutoffs: inference.BEST_CUTOFFS_SQL,
     streams.stream_frequencies: streams.CURRENT_FREQUENCIES_SQL,
     streams.stream_baseline_changes: streams.CURRENT_CHANGES_SQL,
     streams.stream_daily_intake: streams.DAILY_INTAKE_SQL,
@@ -107,16 +111,18 @@ STATEMENTS = {
     steps.population_slug: steps.SLUGGED_CELLS_SQL,
     steps.label_lookup: steps.SELECTABLE_CELLS_SQL,
 }
+# The faulty tables have no effect to find, so these are also run on a whole trial.
+ONLY_FINDINGS = [analysis.significant_results, steps.significant_inclusive, steps.significant_strict]
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+    assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query], empty=query in ONLY_FINDINGS)
 
 
 @pytest.mark.parametrize(
     "query",
-    [analysis.responder_comparison, analysis.significant_results, analysis.box_summary, loading.csv_scan],
+    [analysis.responder_comparison, analysis.box_summary, loading.csv_scan, *ONLY_FINDINGS],
     ids=lambda query: query.__name__,
 )
 def test_core_query_matches_sql_on_a_whole_trial(spark, trial_dir, query):

@@ -1,18 +1,23 @@
 """The four stages from one entry point: restarts, the dashboard and the command line."""
 
+import csv
+import json
 from dataclasses import replace
 
 import pytest
 
 from cytotally import cli
-from cytotally.plans import comparison, dashboard, run, subset
+from cytotally.plans import comparison, dashboard, publishing, run, subset, update
 from cytotally.plans.cohort import Cohort
-from cytotally.schemas import DAY, DELIVERY, POPULATIONS, SAMPLES, SUBJECTS
+from cytotally.plans.frequencies import FREQUENCIES
+from cytotally.plans.quality import ValidationError
+from cytotally.queries.tables import new_store
+from cytotally.schemas import AMENDMENTS, DAY, DELIVERY, FEED, POPULATIONS, SAMPLES, SUBJECTS
 from cytotally.sources.csv_files import read_csv
 from cytotally.sources.store import Store
 from tests.compare import local_files, rows_of
 from tests.interruption import Interrupted, InterruptedStore
-from tests.made_up import flat, frame, write_csv
+from tests.made_up import START, flat, frame, message, sample, write_csv, write_tables
 
 
 def two_day_trial() -> list[dict]:
@@ -142,3 +147,106 @@ def test_stages_run_alone_and_again_only_when_something_changed(store, tmp_path)
 def test_a_missing_delivery_stops_the_run(store, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         run.run_trial(store, run.Settings(str(tmp_path / "absent.csv")))
+
+
+def test_a_load_stopped_between_its_tables_is_never_taken_as_finished(store, tmp_path):
+    first = run.Settings(write_csv(tmp_path / "first.csv", two_day_trial()))
+    other = run.Settings(write_csv(tmp_path / "other.csv", [flat("sample99", "sbj99", age=-1)]))
+    stages = ["load", "subset"]
+    run.run_trial(store, first, stages)
+    before = [rows_of(store.read(dataset)) for dataset in (SUBJECTS, SAMPLES, subset.SUBSET)]
+
+    # A delivery that is refused has not touched the tables.
+    with pytest.raises(ValidationError):
+        run.run_trial(store, replace(other, strict=True), stages)
+    assert run.run_trial(store, first, stages) == []
+
+    with pytest.raises(Interrupted):
+        run.run_trial(InterruptedStore(store, SAMPLES), other, stages)
+    assert rows_of(store.read(SUBJECTS).select("subject")) == [("sbj99",)]
+    with pytest.raises(ValueError, match="stopped half way"):
+        run.run_trial(store, first, ["statistics"])
+    assert run.run_trial(store, first, stages) == stages
+    assert [rows_of(store.read(dataset)) for dataset in (SUBJECTS, SAMPLES, subset.SUBSET)] == before
+
+
+def csv_records(paths) -> list[dict]:
+    """The records of CSV files in order. An unquoted empty field is None."""
+    records = []
+    for path in sorted(paths):
+        with path.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines, quoting=csv.QUOTE_NOTNULL)
+    return records
+
+
+def test_saved_and_published_subsets_are_sorted_with_nulls_first(spark, odd_dir, tmp_path):
+    store = new_store(spark, odd_dir, SUBJECTS, SAMPLES)
+    gaps = {"subject": "sbj999", "project": None, "sex": None, "response": None}
+    for table in (SUBJECTS, SAMPLES):
+        store.append(table, frame(spark, DELIVERY, [flat("sample0", "sbj999"), flat(None) | gaps]))
+    publishing.publish(store, str(tmp_path))
+    orders = {subset.SUBSET: ["subject", "project", "sample"]} | {
+        r.dataset: [r.group] for r in subset.HEAD_COUNTS
+    }
+    for dataset, order in orders.items():
+        for paths in (
+            local_files(store, dataset, "*.csv"), tmp_path.glob(f"{publishing.NAMES[dataset]}/*.csv")
+        ):
+            keys = [tuple(map(record.get, order)) for record in csv_records(paths)]
+            assert any(None in key for key in keys) and keys == rows_of(store.read(dataset).select(order))
+
+
+def test_publishing_again_replaces_the_reports_under_the_same_names(store, tmp_path, command):
+    run.run_trial(store, run.Settings(write_csv(tmp_path / "delivery.csv", two_day_trial())), ["load"])
+    out, exact = tmp_path / "out", 2 / 924
+
+    def publish(*populations) -> list[str]:
+        command(
+            "publish",
+            "--store",
+            store.root,
+            "--output",
+            str(out),
+            *[f"--population={p}" for p in populations],
+        )
+        return sorted(path.name for path in out.glob("3-box*"))
+
+    assert publish("nk_cell", "b_cell", "nk_cell") == ["3-boxplot-b-cell.json", "3-boxplot-nk-cell.json"]
+    (found,) = csv_records(out.glob("3-sig-stats.csv/*.csv"))
+    assert (found["population"], float(found["p_adj"])) == ("b_cell", pytest.approx(4 * exact))
+    (plot,) = out.glob("3-boxplot-b-cell.json/*.json")
+    assert [json.loads(line)["slug"] for line in plot.read_text().splitlines()] == ["b-cell"] * 4
+
+    assert publish("nk_cell") == ["3-boxplot-nk-cell.json"]
+    (findings,) = out.glob("3-sig-stats.csv/*.csv")
+    assert findings.read_text() == f"population,{DAY},p_value,p_adj\n"
+    assert len(csv_records(out.glob("3-stats.csv/*.csv"))) == 2
+    assert len(csv_records(out.glob("_editions/*/replaced-3-stats.csv/*.csv"))) == 4
+
+
+def test_a_refresh_tells_which_findings_were_lost_and_leaves_no_trace_of_the_withdrawn(
+    store, tmp_path, command
+):
+    run.run_trial(store, run.Settings(write_csv(tmp_path / "delivery.csv", two_day_trial())), ["load"])
+    feed = [message(1, 0, sample("late", "sbj1")), message(2, 0, {"sample": "sample0-0"}, "retract")]
+    withdrawal = {"amendment_kind": "withdraw", "amended_at": START}
+    amendments = [withdrawal | {"amendment_id": n, "subject": f"sbj{n}"} for n in (1, 3, 5)]
+    write_tables(tmp_path, {FEED: feed, AMENDMENTS: amendments})
+    sources = [f"--feed={tmp_path}/{FEED.name}.parquet", f"--amendments={tmp_path}/{AMENDMENTS.name}.parquet"]
+
+    command("refresh", "--store", store.root, *sources)
+    changes = store.read(update.CHANGED_FINDINGS).where(
+        "finding <> 'none' OR report = 'subjects_by_response'"
+    )
+    assert rows_of(changes.select("label", "count_before", "count_after", "finding")) == [
+        ("b_cell", None, None, "lost"),
+        ("monocyte", None, None, "lost"),
+        ("no", 6, 5, None),
+        ("yes", 6, 3, None),
+    ]
+    gone = "sample IN ('late', 'sample0-0', 'sample1-0', 'sample5-7')"
+    assert all(store.read(dataset).where(gone).isEmpty() for dataset in (SAMPLES, FREQUENCIES, subset.SUBSET))
+
+    tables = [rows_of(store.read(table)) for table in (SUBJECTS, SAMPLES)]
+    command("refresh", "--store", store.root, *sources)
+    assert [rows_of(store.read(table)) for table in (SUBJECTS, SAMPLES)] == tables
