@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks that an earlier document has. A document left blank goes, and `n_chars` is renewed."""
+    """Delete the blocks that an earlier document has, renew `n_chars`, and drop what is left blank."""
     cleaned = line_dedup.remove_shared_blocks(wrapped(docs, F.col("doc_id"), F.col("text")))
     cleaned = cleaned.where(r"size(removed_lines) = 0 OR text RLIKE '\\S'")
     renewed = {"text": F.col("text")}
@@ -43,7 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token `ids`, their checksum, its sequence and its offset there."""
+    """Every piece of every document with its token `ids`, their checksum, and its place in a sequence."""
     pieces = packing.cut_pieces(docs, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read by the next stage."""
+    """Apply the stages to `documents`. Each result is written to the shared folder and read back."""
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = measured(stage(spark, docs, sf_dir))
