@@ -69,7 +69,9 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return items.mapInArrow(all_windows, schema).withColumn("phrase", F.col("phrase").cast("string"))
 
 
-def _screened(words: Words, widths: list[int], screen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _screened(
+    words: Words, widths: list[int], screen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The shingles that pass the screen, in order: their hash, their first word and their text."""
     hashes = [window_hashes(words.hashes, width) for width in widths]
     passing = [np.flatnonzero(bloom.contains(screen, own)) for own in hashes]
@@ -99,10 +101,14 @@ def _prefixes(docs: DataFrame, windows: DataFrame, widths: list[int], containmen
         windows.select("phrase", "width", "shingles")
         .distinct()
         .withColumns({"needed": needed, "prefix_size": F.size("shingles") - needed + 1})
-        .select("phrase", "width", "needed", "prefix_size", F.posexplode("shingles").alias("offset", "shingle"))
+        .select(
+            "phrase", "width", "needed", "prefix_size", F.posexplode("shingles").alias("offset", "shingle")
+        )
     )
     by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
-    ranked = skew_join(members, frequencies, ["shingle"], "left").withColumn("rank", F.row_number().over(by_rarity))
+    ranked = skew_join(members, frequencies, ["shingle"], "left").withColumn(
+        "rank", F.row_number().over(by_rarity)
+    )
     return ranked.where("rank <= prefix_size AND frequency > 0").drop("rank", "prefix_size", "frequency")
 
 
@@ -123,7 +129,9 @@ def _probes(docs: DataFrame, prefixes: DataFrame, widths: list[int], window_word
         probes = as_structs(
             shingle=shingle, at=at - bounds[text], lead=at - first, context=pa.array(context, pa.binary())
         )
-        return as_structs(n_words=words.counts, probes=as_lists(probes, np.bincount(text, minlength=len(texts))))
+        return as_structs(
+            n_words=words.counts, probes=as_lists(probes, np.bincount(text, minlength=len(texts)))
+        )
 
     return docs.select(origin(), map_texts("text", probe, _PROBES).alias("scan")).select("origin", "scan.*")
 
@@ -168,9 +176,8 @@ def find_overlap(
     """
     windows, probes, matches = _overlap(docs, benchmark, window_words, containment)
     matches = measured(matches)
-    items = skew_join(
-        matches.select("origin", "phrase").distinct(), windows.select("phrase", "item_id").distinct(), ["phrase"]
-    )
+    found = matches.select("origin", "phrase").distinct()
+    items = skew_join(found, windows.select("phrase", "item_id").distinct(), ["phrase"])
     places = matches.selectExpr("origin", "explode(sequence(start, start + length - 1)) AS place")
     lists = {"hit_words": "place", "item_ids": "item_id"}
     hits = union_all([items.drop("phrase"), places]).groupBy("origin")

@@ -32,7 +32,9 @@ def wrapped(rows: DataFrame, *keys: Column) -> DataFrame:
 
 def unwrapped(rows: DataFrame, **added: Column) -> DataFrame:
     """The columns of `row`, then the added ones. An added column takes the place of its namesake."""
-    kept = [added.pop(name.lower(), F.col("row")[name]).alias(name) for name in rows.schema["row"].dataType.names]
+    kept = [
+        added.pop(name.lower(), F.col("row")[name]).alias(name) for name in rows.schema["row"].dataType.names
+    ]
     return rows.select(*kept, *(column.alias(name) for name, column in added.items()))
 
 

@@ -148,7 +148,9 @@ def fit(
                 once = _by_shard(keys[counts == 1])
                 yield pa.record_batch({**once, "counts": pa.nulls(len(once["shard"]), pa.list_(pa.int32()))})
 
-    def build_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build_shard(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         prints, counts = np.empty(0, np.int32), np.empty(0)
         for batch in batches:
             more, sizes = flat(batch["prints"])
@@ -157,7 +159,9 @@ def fit(
             prints, codes = np.unique(np.append(prints, more), return_inverse=True)
             counts = np.bincount(codes, np.append(counts, repeats))
         words = build_filter(prints, counts)
-        yield pa.record_batch({"shard": [key[0].as_py()], "n_words": [len(words)], "words": [words.tobytes()]})
+        yield pa.record_batch(
+            {"shard": [key[0].as_py()], "n_words": [len(words)], "words": [words.tobytes()]}
+        )
 
     texts = docs.select(utf8("text").alias("text"))
     counted = texts.mapInArrow(count_batches, "shard long, prints array<int>, counts array<int>")
@@ -186,7 +190,7 @@ def _broadcast_score(model: BloomModel) -> Column:
 
 
 def _routed_scores(texts: DataFrame, model: BloomModel) -> DataFrame:
-    """The `score` of each `number` and `text`. A block of texts asks each shard once about its distinct keys."""
+    """The `score` of each `number` and `text`. A block of texts asks each shard about its keys once."""
     layout, smoothing = model.layout, model.smoothing
 
     def index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,11 +226,14 @@ def _routed_scores(texts: DataFrame, model: BloomModel) -> DataFrame:
     lanes = blocks.count() // _BLOCKS_PER_LANE + 1
     questions = blocks.select("block", "keys").mapInArrow(ask, "shard long, prints array<int>, block long")
     questions = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes))).groupBy("shard", "lane")
-    shards = model.filters.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))")).groupBy("shard", "lane")
+    lane = F.expr(f"explode(sequence(0, {lanes - 1}))")
+    shards = model.filters.withColumn("lane", lane).groupBy("shard", "lane")
     answers = questions.cogroup(shards).applyInArrow(answer, "block long, shard long, levels array<byte>")
     levels = F.expr("flatten(sort_array(collect_list(struct(shard, levels))).levels) AS levels")
     answered = blocks.join(answers.groupBy("block").agg(levels), "block")
-    return answered.select("numbers", "counts", "codes", "levels").mapInArrow(score, "number long, score double")
+    return answered.select("numbers", "counts", "codes", "levels").mapInArrow(
+        score, "number long, score double"
+    )
 
 
 def with_scores(

@@ -73,7 +73,9 @@ def patience_diff(ours: Sequence[int], theirs: Sequence[int]) -> list[tuple[int,
 
 def common_blocks(ours: Sequence[int], theirs: Sequence[int]) -> list[list[int]]:
     """Our places of each run of aligned lines that is unbroken on both sides."""
-    shifts = ((here - rank, there - rank, here) for rank, (here, there) in enumerate(patience_diff(ours, theirs)))
+    shifts = (
+        (here - rank, there - rank, here) for rank, (here, there) in enumerate(patience_diff(ours, theirs))
+    )
     return [[here for *_, here in run] for _, run in groupby(shifts, key=lambda shift: shift[:2])]
 
 
@@ -114,7 +116,9 @@ def _doomed_lines(pages: DataFrame, pairs: DataFrame, block_bytes: int) -> DataF
 
     both = skew_join(pairs, pages.selectExpr("page AS earlier", "hashes AS theirs"), ["earlier"])
     both = skew_join(both, pages, ["page"])
-    aligned = both.select("page", F.arrow_udf(align, "array<int>")("hashes", "sizes", "theirs").alias("places"))
+    aligned = both.select(
+        "page", F.arrow_udf(align, "array<int>")("hashes", "sizes", "theirs").alias("places")
+    )
     # The outer form keeps the planner from aligning a second time just to filter out empty lists.
     lines = aligned.selectExpr("page", "explode_outer(places) AS place").groupBy("page.origin")
     return lines.agg(F.expr(f"sort_array(collect_set(page.number * {PAGE_LINES} + place)) AS doomed"))

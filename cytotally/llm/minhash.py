@@ -61,7 +61,8 @@ def signatures(elements: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarr
         if rank:
             shuffle = shuffle[active]
         else:
-            shuffles, shuffle = np.tile(np.arange(length, dtype=np.uint8), (len(owner), 1)), np.arange(len(owner))
+            shuffle = np.arange(len(owner))
+            shuffles = np.tile(np.arange(length, dtype=np.uint8), (len(owner), 1))
         shuffles[shuffle, chosen] = shuffles[shuffle, rank]
     return values
 

@@ -33,7 +33,9 @@ from cytotally.runtime import measured
 _WEIGHT = "n_shingles + 256"
 
 
-def unite_similar(roots: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+def unite_similar(
+    roots: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, threshold: Fraction
+) -> np.ndarray:
     """Union-find over one block: each set's least root after uniting all pairs that reach `threshold`.
 
     Shingles that only one set holds cannot be in an intersection, so they are dropped first. What
@@ -60,7 +62,9 @@ def unite_similar(roots: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, th
     return roots
 
 
-def _verified_links(places: DataFrame, keys: list[str], shingles: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified_links(
+    places: DataFrame, keys: list[str], shingles: DataFrame, threshold: Fraction
+) -> DataFrame:
     """Links from `member` to `root` within each block that the `keys` name. Members start at their `root`."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +83,7 @@ def _verified_links(places: DataFrame, keys: list[str], shingles: DataFrame, thr
 
 
 def _stars(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Each `hub` with every `member` of its buckets, the star's number of `blocks`, and the member's `block`."""
+    """Each `hub` with every `member` of its buckets, its number of `blocks`, and the member's `block`."""
     buckets = members.selectExpr("member", "n_shingles", "explode(bands) AS band")
     hubs = buckets.groupBy("band").agg(F.expr("min(member) AS hub"), F.expr("count(*) AS size"))
     stars = skew_join(buckets, hubs.where("size > 1"), ["band"]).select("hub", "member", "n_shingles")
@@ -118,13 +122,16 @@ def _tiles(
         F.expr(f"ceil((sum(weight) - max(weight)) / {block_shingles}) AS chunks"),
     )
     own_block = "transform(sequence(0, chunks - 1), chunk -> struct(chunk, block))"
-    own_chunk = "transform(sequence(0, blocks - 1), block -> struct(pmod(hash(member), chunks) AS chunk, block))"
+    chunk = "pmod(hash(member), chunks) AS chunk"
+    own_chunk = f"transform(sequence(0, blocks - 1), block -> struct({chunk}, block))"
     tiles = f"inline(if(root = heaviest, {own_block}, array_union({own_block}, {own_chunk})))"
     return skew_join(unsettled, stars.where("chunks > 0"), ["hub"]).selectExpr("hub", "member", "root", tiles)
 
 
-def _grouped(docs: DataFrame, width: int, threshold: float, miss_rate: float, block_shingles: int) -> DataFrame:
-    """Each row's `origin`, `n_shingles` and the origin of its group's `first` row, which is null without words."""
+def _grouped(
+    docs: DataFrame, width: int, threshold: float, miss_rate: float, block_shingles: int
+) -> DataFrame:
+    """Each row's `origin`, `n_shingles` and the origin of its group's `first` row; null without words."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and a threshold above 0 and at most 1.")
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
@@ -136,7 +143,9 @@ def _grouped(docs: DataFrame, width: int, threshold: float, miss_rate: float, bl
 
     stars = measured(_stars(members, block_shingles))
     shingles = measured(_shingles(docs, members, stars, width))
-    links = _verified_links(stars.withColumn("root", F.col("member")), ["hub", "block"], shingles, exact_threshold)
+    links = _verified_links(
+        stars.withColumn("root", F.col("member")), ["hub", "block"], shingles, exact_threshold
+    )
     crowded = stars.where("blocks > 1")
     if crowded.count():
         tiles = _tiles(crowded, links, shingles, exact_threshold, block_shingles)
@@ -151,7 +160,11 @@ def _grouped(docs: DataFrame, width: int, threshold: float, miss_rate: float, bl
 
 
 def find_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, miss_rate: float = 1e-6, block_shingles: int = 1 << 20
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    miss_rate: float = 1e-6,
+    block_shingles: int = 1 << 20,
 ) -> DataFrame:
     """Each row's `doc_id`, `n_shingles`, and the `component_id`: the least id that links lead to.
 
@@ -169,14 +182,20 @@ def find_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, miss_rate: float = 1e-6, block_shingles: int = 1 << 20
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    miss_rate: float = 1e-6,
+    block_shingles: int = 1 << 20,
 ) -> DataFrame:
     """One row of each of the groups of `find_groups`, with all its columns, and every row without words.
 
     The row with the least id stays. If it is repeated, it stays once.
     """
     groups = _grouped(docs, width, threshold, miss_rate, block_shingles).where("first IS NOT NULL")
-    fates = groups.groupBy("origin").agg(F.expr("every(origin = first) AS stays"), F.expr("count(*) AS copies"))
+    fates = groups.groupBy("origin").agg(
+        F.expr("every(origin = first) AS stays"), F.expr("count(*) AS copies")
+    )
     exceptions = broadcast_if_small(fates.where("NOT stays OR copies > 1").drop("copies"))
     rows = wrapped(docs, origin())
     single = skew_join(rows, exceptions, ["origin"], "left_anti")

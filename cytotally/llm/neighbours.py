@@ -38,7 +38,9 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     """
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     usable = rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
+        F.min("embedding").alias("embedding")
+    )
 
 
 def _nearest_centroid(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -130,7 +132,9 @@ def build_index(rows: DataFrame, cell_rows: int = 32, sample_rows: int = 20_000)
     return MultiIndex(entries, codebooks, cell_sizes)
 
 
-def _products(points: np.ndarray, visited: pa.ChunkedArray, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+def _products(
+    points: np.ndarray, visited: pa.ChunkedArray, vectors: np.ndarray, cells: np.ndarray
+) -> np.ndarray:
     """Each point's inner products with the vectors of its `visited` cells, else -inf. `cells` is sorted."""
     cells, sizes = np.unique(cells, return_counts=True)
     wanted, counts = flat(visited)
@@ -156,8 +160,10 @@ def _rerank(queries: pa.Table, entries: pa.Table, width: int, k: int) -> pa.Tabl
     found = [(ids[:0], ids[:0], np.empty(0), cells[:0])]
     for run in balanced_slices(np.full(len(queries), len(ids)), _SCORES_AT_ONCE):
         points = matrix(queries["embedding"][run], width)
-        everywhere = "cells" not in queries.column_names
-        products = points @ vectors.T if everywhere else _products(points, queries["cells"][run], vectors, cells)
+        if "cells" in queries.column_names:
+            products = _products(points, queries["cells"][run], vectors, cells)
+        else:
+            products = points @ vectors.T
         for query_id, point, own in zip(queries["vec_id"][run].to_pylist(), points, products):
             seen = np.flatnonzero((own > -np.inf) & (ids != query_id))
             if len(seen) > k:
@@ -165,7 +171,9 @@ def _rerank(queries: pa.Table, entries: pa.Table, width: int, k: int) -> pa.Tabl
             exact = np.cumsum(vectors[seen] * point, axis=1)[:, -1]
             best = np.lexsort((ids[seen], -exact))[:k]
             found.append((np.full(len(best), query_id), ids[seen[best]], exact[best], cells[seen[best]]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score", "cell"])
+    return pa.table(
+        [np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score", "cell"]
+    )
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -206,7 +214,12 @@ def budget_for_recall(
 
 
 def search(
-    index: MultiIndex, queries: DataFrame, k: int, budget: int, shard_rows: int = 8192, lane_queries: int = 20_000
+    index: MultiIndex,
+    queries: DataFrame,
+    k: int,
+    budget: int,
+    shard_rows: int = 8192,
+    lane_queries: int = 20_000,
 ) -> DataFrame:
     """For each query, the `k` rows with the largest inner product among the first `budget` that it visits.
 
@@ -235,13 +248,17 @@ def search(
                 spans = (bounds[cells + 1] - 1) // shard_size - first + 1
                 shards, counts = np.unique(ranges(first, spans), return_counts=True)
                 visits = batch.take(np.full(len(shards), row)).append_column("shard", pa.array(shards))
-                yield visits.append_column("cells", as_lists(np.repeat(cells, spans).astype(np.int32), counts))
+                yield visits.append_column(
+                    "cells", as_lists(np.repeat(cells, spans).astype(np.int32), counts)
+                )
 
     def scan(visits: pa.Table, entries: pa.Table) -> pa.Table:
         return _rerank(visits, entries, codebooks.width, k)
 
     keys = ["shard", "lane"]
-    visits = spread(queries, ["vec_id"]).mapInArrow(route, f"{queries.schema.toDDL()}, shard long, cells array<int>")
+    visits = spread(queries, ["vec_id"]).mapInArrow(
+        route, f"{queries.schema.toDDL()}, shard long, cells array<int>"
+    )
     visits = visits.withColumn("lane", F.pmod(F.hash("vec_id"), F.lit(lanes)))
     entries = index.entries.withColumn("shard", F.arrow_udf(shard, "long")("cell", F.xxhash64("vec_id")))
     entries = entries.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))

@@ -92,7 +92,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts and a digest of those with a known shape, and all spans."""
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
     shaped = "filter(spans, span -> span.kind != 'random')"
-    counts = [f"bigint(size(filter(spans, span -> span.kind = '{k}'))) AS n_{k}" for k in secret_scan.KINDS[:-1]]
+    counts = [
+        f"bigint(size(filter(spans, span -> span.kind = '{k}'))) AS n_{k}" for k in secret_scan.KINDS[:-1]
+    ]
     return secret_scan.find_secrets(_documents(spark, data_dir)).selectExpr(
         "doc_id", *counts, f"sha2({listed(shaped)}, 256) AS base_sha256", f"{listed('spans')} AS spans"
     )
@@ -137,42 +139,35 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 _FOLDED_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _ALPHANUMERIC_SQL = rf"regexp_extract_all({_FOLDED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _NON_BLANK_SQL = rf"regexp_extract_all({_FOLDED_SQL}, '[^\x20\x09-\x0D]+')"
+_RUNS_SQL = "[words[i:i + n - 1]::VARCHAR FOR i IN range(1, len(words) - n + 2)]"
 
 BENCHMARK_OVERLAP_SQL = f"""
 WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_SQL} AS words FROM documents),
-items AS (SELECT item_id, {_ALPHANUMERIC_SQL} AS words, least(len(words), 10) AS n FROM benchmark),
-windows AS (
-    SELECT item_id, n, unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
-    FROM items WHERE n > 0
-),
+items AS (SELECT item_id::VARCHAR AS item, {_ALPHANUMERIC_SQL} AS words FROM benchmark),
+sized AS (SELECT *, least(len(words), 10) AS n FROM items WHERE len(words) > 0),
+windows AS (SELECT item, n, unnest({_RUNS_SQL}) AS phrase FROM sized),
 stretches AS (
-    SELECT doc_id, unnest(range(1, len(words) - n + 2)) AS start,
-        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
-    FROM docs JOIN (SELECT DISTINCT n FROM windows) ON n <= len(words)
-),
-places AS (SELECT doc_id, item_id, unnest(range(start, start + n)) AS place FROM stretches JOIN windows USING (phrase))
-SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
-    sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
-    n_hit > 0 AS contaminated
-FROM docs LEFT JOIN places USING (doc_id) GROUP BY doc_id
-"""
+    SELECT doc_id, unnest(range(1, len(words) - n + 2)) AS start, unnest({_RUNS_SQL}) AS phrase
+    FROM docs JOIN (SELECT DISTINCT n FROM windows) ON n <= len(words)),
+places AS (
+    SELECT doc_id, item, unnest(range(start, start + n)) AS place FROM stretches JOIN windows USING (phrase))
+SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN places USING (doc_id) GROUP BY doc_id"""
 
 NEAR_DUPLICATE_GROUPS_SQL = f"""
-WITH RECURSIVE docs AS (SELECT doc_id, {_NON_BLANK_SQL} AS words FROM documents),
-sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 2, sign(len(words))) + 1)
-    ]) AS shingles FROM docs
-),
-held AS (SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),
-links AS (
-    SELECT a.doc_id AS one, b.doc_id AS other FROM held a JOIN held b USING (shingle)
-    WHERE a.doc_id <> b.doc_id AND 100 * least(a.n, b.n) >= 85 * greatest(a.n, b.n)
-    GROUP BY one, other, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))
-),
+WITH RECURSIVE docs AS (SELECT doc_id, {_NON_BLANK_SQL} AS words, least(len(words), 3) AS n FROM documents),
+held AS (SELECT DISTINCT doc_id, unnest({_RUNS_SQL}) AS shingle FROM docs WHERE n > 0),
+sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN held USING (doc_id) GROUP BY doc_id),
+pairs AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM held a JOIN held b USING (shingle) GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT one, other FROM pairs JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 85 * (a.size + b.size - common)),
 reached(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, links.other FROM reached JOIN links ON one = reached.other
-)
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id, doc_id = component_id AS kept
-FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
-"""
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, links.other FROM reached JOIN links ON one = reached.other)
+SELECT doc_id, any_value(size) AS n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id"""

@@ -116,8 +116,9 @@ def _findings(texts: list[bytes], min_length: int) -> pa.Array:
 
     long = tokens.lengths >= min_length
     starts, lengths = tokens.starts[long], tokens.lengths[long]
-    covered_to = np.maximum.accumulate(np.append(0, known[:, 2]))[np.searchsorted(known[:, 0], starts, "right")]
-    starts, lengths = starts[starts + lengths > covered_to], lengths[starts + lengths > covered_to]
+    covered_to = np.maximum.accumulate(np.append(0, known[:, 2]))
+    bare = starts + lengths > covered_to[np.searchsorted(known[:, 0], starts, "right")]
+    starts, lengths = starts[bare], lengths[bare]
     characters = np.frombuffer(data, np.uint8)
     encoding, p_value = randomness(characters[ranges(starts, lengths)], lengths)
 
@@ -177,7 +178,8 @@ def find_secrets(docs: DataFrame, min_length: int = 20, rate: float = 0.01) -> D
     findings = measured(docs.select("doc_id", found.alias("findings")))
     limits = _dismissal_limits(findings, rate)
     known_limits = F.create_map(*(F.lit(value) for pair in limits.items() for value in pair))
-    kept = f"filter(findings, span -> coalesce(span.p_value > try_element_at(limits, {_FAMILY('span')}), true))"
-    spans = f"transform({kept}, span -> struct(kinds[span.kind] AS kind, span.start AS start, span.end AS end))"
+    passes = f"coalesce(span.p_value > try_element_at(limits, {_FAMILY('span')}), true)"
+    named = "struct(kinds[span.kind] AS kind, span.start AS start, span.end AS end)"
+    spans = f"transform(filter(findings, span -> {passes}), span -> {named})"
     tables = {"limits": known_limits.cast("map<int, double>"), "kinds": F.lit(list(KINDS))}
     return findings.withColumns(tables).select("doc_id", F.expr(spans).alias("spans"))

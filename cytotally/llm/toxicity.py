@@ -62,7 +62,9 @@ class Bags:
         per_word = row_sums(wanted, self.buckets_per_word)
         used = per_word[self.words] > 0
         renumbered = np.searchsorted(buckets, self.buckets[wanted])
-        return Bags(renumbered, per_word, self.words[used], self.shares[used], row_sums(used, self.words_per_text))
+        return Bags(
+            renumbered, per_word, self.words[used], self.shares[used], row_sums(used, self.words_per_text)
+        )
 
     def average(self, per_bucket: np.ndarray) -> np.ndarray:
         """Each text's mean of a value per bucket; 0 without words."""
@@ -117,7 +119,12 @@ class _Adam:
 
 
 def train(
-    texts: list[bytes], labels: np.ndarray, prior: float, dimensions: int = 8, epochs: int = 30, rate: float = 15
+    texts: list[bytes],
+    labels: np.ndarray,
+    prior: float,
+    dimensions: int = 8,
+    epochs: int = 30,
+    rate: float = 15,
 ) -> SubwordModel:
     """Fit embeddings and softmax together by cross-entropy, with label 1 weighing `prior` in all.
 
@@ -146,14 +153,22 @@ def train(
     for _ in range(epochs):
         errors = importance * (_probability(bags, embeddings @ weights @ sides, bias @ sides) - labels)
         blame = bags.distribute(errors, bags.shares).astype(np.float32)
-        gradients = np.outer(blame, weights @ sides), np.outer(blame @ embeddings, sides), errors.sum() * sides
+        gradients = (
+            np.outer(blame, weights @ sides),
+            np.outer(blame @ embeddings, sides),
+            errors.sum() * sides,
+        )
         for optimiser, gradient in zip(optimisers, gradients):
             optimiser.step(gradient)
     return SubwordModel(buckets, embeddings, weights, bias)
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", class_rows: int = 5000, class_bytes: int = 4 << 20
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    class_rows: int = 5000,
+    class_bytes: int = 4 << 20,
 ) -> SubwordModel:
     """Train on a sample of whole labelled texts: per class at most `class_rows` and `class_bytes`.
 
@@ -167,12 +182,15 @@ def fit(
     prior = labels.selectExpr("(count_if(label = 1) + 0.5D) / (count(*) + 2)").first()[0]
 
     in_turn = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))
-    drawn = [labels.where(F.col("label") == own).orderBy(F.xxhash64("doc_id")).limit(class_rows) for own in (0, 1)]
+    drawn = [
+        labels.where(F.col("label") == own).orderBy(F.xxhash64("doc_id")).limit(class_rows) for own in (0, 1)
+    ]
     texts = labelled_texts(docs, drawn[0].union(drawn[1])).withColumn("text", utf8("text"))
     texts = texts.where(F.length("text") <= class_bytes // 10)
     texts = measured(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
     used = texts.select("doc_id", F.sum(F.length("text")).over(in_turn).alias("used"))
-    sample = skew_join(texts, used.where(F.col("used") <= class_bytes), ["doc_id"]).toArrow().sort_by("doc_id")
+    fitting = skew_join(texts, used.where(F.col("used") <= class_bytes), ["doc_id"])
+    sample = fitting.toArrow().sort_by("doc_id")
     return train(sample["text"].to_pylist(), sample["label"].to_numpy(), prior)
 
 

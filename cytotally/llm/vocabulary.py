@@ -30,7 +30,7 @@ def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """`counts` has each `token` with its `count`. `by_level[k]` tokens have a count from 2^k to below 2^(k+1)."""
+    """`counts` has each `token` with its `count`. `by_level[k]` tokens have a count of k + 1 bits."""
 
     counts: DataFrame
     n_tokens: int
@@ -82,7 +82,9 @@ def unigram_scores(docs: DataFrame, vocabulary: Vocabulary, broadcast_tokens: in
     common = vocabulary.counts.where(F.col("count") >= least).toArrow().sort_by("token")
     # A token's gain is its log probability above an unknown token's. The last entry answers for those.
     gains = np.append(np.log10(1 + common["count"].to_numpy() / pseudo_count), 0)
-    shared = docs.sparkSession.sparkContext.broadcast((np.append(common["token"].to_numpy(), 2**63 - 1), gains))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (np.append(common["token"].to_numpy(), 2**63 - 1), gains)
+    )
 
     def look_up(texts: list[bytes]) -> pa.Array:
         (known, known_gains), (tokens, counts) = shared.value, tokens_of(texts)

@@ -53,7 +53,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """Word i is `data[starts[i]:][:lengths[i]]`, with a space on either side. Text j has `counts[j]` words."""
+    """Word i is `data[starts[i]:][:lengths[i]]`, between spaces. Text j has `counts[j]` words."""
 
     data: bytes
     starts: np.ndarray

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Names that the operators use for their own columns.
-CLASHING = ("row", "origin", "number", "_route", "label", "count", "lines", "doomed", "member", "shard", "a.b")
+CLASHING = (
+    "row", "origin", "number", "_route", "label", "count", "lines", "doomed", "member", "shard", "a.b"
+)
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ré si tö vu".split()
 

@@ -32,7 +32,9 @@ def test_held_out_documents_are_classified_well(spark, data_root, query, label,
 
 @pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores])
 def test_held_out_labels_move_no_score(spark, tmp_path, query):
-    docs = spark.createDataFrame([(n, rude(n, "dolt") if n % 3 else prose(n, 50)) for n in range(60)], ["doc_id", "text"])
+    docs = spark.createDataFrame(
+        [(n, rude(n, "dolt") if n % 3 else prose(n, 50)) for n in range(60)], ["doc_id", "text"]
+    )
     truth = docs.doc_id % 3 > 0
     scores = []
     for name, label in (("true", truth), ("flipped", truth != queries.held_out(queries.LABEL_FOLDS))):
@@ -47,7 +49,9 @@ def test_discriminant_matches_the_textbook_formula():
     draws = np.random.default_rng(1)
     classes = [draws.normal(size=(200, 3)) * [3, 1, 2], draws.normal(size=(400, 3)) @ np.tri(3) + 1]
     lifted = [np.column_stack([np.ones(len(own)), own]) for own in classes]
-    model = quality.Discriminant.from_moments(np.array([own.T @ own for own in lifted]), pooling=0.2, ridge=0.1)
+    model = quality.Discriminant.from_moments(
+        np.array([own.T @ own for own in lifted]), pooling=0.2, ridge=0.1
+    )
 
     points = draws.normal(size=(50, 3))
     pooled = sum(len(own) * np.cov(own.T, ddof=0) for own in classes) / 600
@@ -74,7 +78,9 @@ def test_gradients_flow_back_through_the_transposed_average():
     bags, draws = toxicity.Bags.of([b"a b a", b"", b"longer words, too"]), np.random.default_rng(0)
     per_bucket, per_text = draws.normal(size=bags.buckets.max() + 1), draws.normal(size=3)
     assert bags.average(np.ones(toxicity.BUCKETS)) == pytest.approx([1, 0, 1])
-    assert bags.average(per_bucket) @ per_text == pytest.approx(bags.distribute(per_text, bags.shares) @ per_bucket)
+    assert bags.average(per_bucket) @ per_text == pytest.approx(
+        bags.distribute(per_text, bags.shares) @ per_bucket
+    )
 
 
 @pytest.mark.parametrize("classifier", [quality, toxicity])
@@ -92,7 +98,9 @@ def test_odd_rows_and_labels_give_every_row_a_score(spark, classifier):
     assert score[rude(5, "dolt!!")] > 0.5 > score[prose(4, 60)]
 
 
-@pytest.mark.parametrize(("classifier", "unlabelled", "one_class"), [(quality, 0.5, 0.75), (toxicity, 0.25, 0.625)])
+@pytest.mark.parametrize(
+    ("classifier", "unlabelled", "one_class"), [(quality, 0.5, 0.75), (toxicity, 0.25, 0.625)]
+)
 def test_without_both_classes_all_score_alike(spark, classifier, unlabelled, one_class):
     docs, nothing = frame(spark, [(1, "some words"), (2, None)]), frame(spark, [])
     models = {
@@ -100,5 +108,6 @@ def test_without_both_classes_all_score_alike(spark, classifier, unlabelled, one
         one_class: classifier.fit(docs, frame(spark, [(1, 1, 1), (2, 1, 1)], LABELS)),
     }
     for expected, model in models.items():
-        assert [row.score for row in classifier.with_scores(docs, model).collect()] == pytest.approx([expected] * 2)
+        scores = [row.score for row in classifier.with_scores(docs, model).collect()]
+        assert scores == pytest.approx([expected] * 2)
         assert classifier.with_scores(nothing, model).collect() == []

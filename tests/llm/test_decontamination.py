@@ -5,7 +5,7 @@ import pytest
 
 from cytotally.llm import decontamination, queries
 from tests.compare import assert_same
-from tests.llm.corpus import CLASHING, NO_BROADCASTS, alphanumeric_words, frame, odd_rows, ordered, prose, run_sql
+from tests.llm.corpus import CLASHING, NO_BROADCASTS, alphanumeric_words, frame, odd_rows, ordered, run_sql
 
 ITEMS = "item_id long, text string"
 
@@ -18,7 +18,10 @@ def brute_force(text: str | None, items: list[tuple], window_words: int, contain
         width = min(length, 3)
         for window in (item[at : at + length] for at in range(len(item) - length + 1) if item):
             for start in range(len(words) - length + 1):
-                same = [window[at : at + width] == words[start + at : start + at + width] for at in range(length - width + 1)]
+                same = [
+                    window[at : at + width] == words[start + at : start + at + width]
+                    for at in range(length - width + 1)
+                ]
                 if sum(same) >= math.ceil(containment * len(same)):
                     hit |= set(range(start, start + length))
                     found.add(item_id)
@@ -31,10 +34,20 @@ def tables():
     draws = random.Random(3)
 
     def babble(n_words: int) -> str:
-        return "".join(draws.choice(["a", "B", "cé"]) + draws.choice([" ", ", ", "_\n"]) for _ in range(n_words))
+        return "".join(
+            draws.choice(["a", "B", "cé"]) + draws.choice([" ", ", ", "_\n"]) for _ in range(n_words)
+        )
 
     items = [(n, babble(size)) for n, size in enumerate([5, 6, 7, 9, 14])]
-    items += [(10, "ONE"), (11, "a one"), (12, None), (13, "?!"), (4, "x y z"), (None, "lost item"), (20, items[3][1])]
+    items += [
+        (10, "ONE"),
+        (11, "a one"),
+        (12, None),
+        (13, "?!"),
+        (4, "x y z"),
+        (None, "lost item"),
+        (20, items[3][1]),
+    ]
     rows = [(n, babble(n)) for n in range(60)] + [(60, "x y"), (61, "z a"), (62, "One: X-Y-Z, lost item")]
     return odd_rows(2000) + rows + [(63, items[4][1])] * 3, items + items[:1]
 
@@ -43,7 +56,9 @@ def tables():
 def test_overlap_matches_brute_force(spark, settings, tables, window_words, containment, changes):
     settings(changes)
     rows, items = tables
-    found = decontamination.find_overlap(frame(spark, rows), frame(spark, items, ITEMS), window_words, containment)
+    found = decontamination.find_overlap(
+        frame(spark, rows), frame(spark, items, ITEMS), window_words, containment
+    )
     expected = [(doc_id, *brute_force(text, items, window_words, containment)) for doc_id, text in rows]
     assert 10 < sum(bool(row[2]) for row in expected) < len(rows) - 10
     assert ordered(found.collect()) == ordered(expected)

@@ -90,12 +90,14 @@ def test_empty_tables(spark):
     counted = vocabulary.count_tokens(nothing)
     model = language_model.fit(nothing, counted)
     scored = vocabulary.unigram_scores(language_model.with_scores(docs, model), counted)
-    assert ordered(scored.select("n_tokens", "n_known", "base_score", "score").collect()) == [(1, 0, 0, 0), (3, 0, 0, 0)]
+    figures = scored.select("n_tokens", "n_known", "base_score", "score").collect()
+    assert ordered(figures) == [(1, 0, 0, 0), (3, 0, 0, 0)]
     assert vocabulary.unigram_scores(language_model.with_scores(nothing, model), counted).collect() == []
 
 
 def test_the_model_beats_unigrams_on_held_out_documents(spark, trial_dir):
     scores = queries.language_model_scores(spark, trial_dir).toPandas()
     held_out, training = scores[scores.held_out], scores[~scores.held_out]
-    assert (scores.train_tokens == training.n_tokens.sum()).all() and (training.n_known == training.n_tokens).all()
+    assert (scores.train_tokens == training.n_tokens.sum()).all()
+    assert (training.n_known == training.n_tokens).all()
     assert held_out.base_score.sum() < held_out.score.sum() < 0

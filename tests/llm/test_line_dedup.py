@@ -53,7 +53,12 @@ def test_blocks_leave_the_later_document_only(spark, settings, changes):
     ]
     cleaned = line_dedup.remove_shared_blocks(frame(spark, [case[:2] for case in cases]))
     expected = [
-        (doc_id, text and "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone), *CLASHING, gone)
+        (
+            doc_id,
+            text and "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone),
+            *CLASHING,
+            gone,
+        )
         for doc_id, text, gone in cases
     ]
     assert cleaned.columns == ["doc_id", "text", *CLASHING, "removed_lines"]
@@ -62,7 +67,9 @@ def test_blocks_leave_the_later_document_only(spark, settings, changes):
 
 def test_a_frequent_passage_goes_but_a_frequent_heading_stays(spark):
     passage = [f"verse {n} of it" for n in range(15)]
-    rows = [(0, text_of(*passage))] + [(n, text_of(HEADING, 1000 + n, *passage * (n % 2))) for n in range(1, 300)]
+    rows = [(0, text_of(*passage))] + [
+        (n, text_of(HEADING, 1000 + n, *passage * (n % 2))) for n in range(1, 300)
+    ]
     texts = dict(line_dedup.remove_shared_blocks(frame(spark, rows)).select("doc_id", "text").collect())
     assert texts == {0: text_of(*passage)} | {n: text_of(HEADING, 1000 + n) for n in range(1, 300)}
 

@@ -8,12 +8,23 @@ import pytest
 from cytotally.llm import minhash, near_dedup, queries
 from cytotally.llm.words import draw
 from tests.compare import assert_same
-from tests.llm.corpus import CLASHING, NO_BROADCASTS, frame, non_blank_words, odd_rows, ordered, prose, run_sql
+from tests.llm.corpus import (
+    CLASHING,
+    NO_BROADCASTS,
+    frame,
+    non_blank_words,
+    odd_rows,
+    ordered,
+    prose,
+    run_sql,
+)
 
 
 def brute_force(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
     split = [non_blank_words(text) for _, text in rows]
-    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in split]
+    sets = [
+        {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in split
+    ]
     groups = [{n} for n in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
@@ -59,7 +70,9 @@ def test_early_stopping_gives_the_signatures_of_full_shuffles():
 
 def test_estimates_are_unbiased_and_vary_less_than_independent_minima():
     pool = np.random.default_rng(1).integers(0, 2**63, (1000, 40)).astype(np.uint64)
-    one, other = (minhash.signatures(half.ravel(), np.full(1000, 30), 128) for half in (pool[:, :30], pool[:, 10:]))
+    one, other = (
+        minhash.signatures(half.ravel(), np.full(1000, 30), 128) for half in (pool[:, :30], pool[:, 10:])
+    )
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.65 * 0.25 / 128

@@ -8,7 +8,9 @@ VECTORS = "vec_id long, embedding array<float>"
 
 
 def brute_force(rows: list[tuple], query_ids, k: int) -> list[tuple]:
-    ids, vectors = np.array([row[0] for row in rows]), np.array([row[1] for row in rows], np.float32).astype(float)
+    ids, vectors = np.array([row[0] for row in rows]), np.array(
+        [row[1] for row in rows], np.float32
+    ).astype(float)
     found = []
     for query_id in query_ids:
         scores = np.cumsum(vectors * vectors[ids == query_id], axis=1)[:, -1]
@@ -23,19 +25,24 @@ def recall(found, expected) -> float:
 
 def test_cells_come_in_order_of_summed_distance():
     draws = np.random.default_rng(0)
-    books, query = neighbours.Codebooks(draws.normal(size=(7, 2)), draws.normal(size=(5, 3))), draws.normal(size=5)
+    books = neighbours.Codebooks(draws.normal(size=(7, 2)), draws.normal(size=(5, 3)))
+    query = draws.normal(size=5)
     sizes = draws.integers(0, 4, 35)
     order = np.argsort(-np.add.outer(books.front @ query[:2], books.back @ query[2:]).ravel())
     order = order[sizes[order] > 0]
     assert books.traverse(query, sizes, 10**6).tolist() == order.tolist()
-    assert books.traverse(query, sizes, 9).tolist() == order[: np.searchsorted(sizes[order].cumsum(), 9) + 1].tolist()
+    assert books.traverse(
+        query, sizes, 9
+    ).tolist() == order[: np.searchsorted(sizes[order].cumsum(), 9) + 1].tolist()
 
 
 def test_a_full_traversal_is_exact_with_ties_hot_cells_and_odd_rows(spark):
     draws = np.random.default_rng(1)
     vectors = (draws.normal(size=(300, 5)) * draws.uniform(0.5, 2, (300, 1))).tolist()
     rows = [(n, vectors[0] if n % 3 == 0 else vector) for n, vector in enumerate(vectors)]
-    unusable = [None, [], [0.0] * 5, [1.0, None, 1.0, 1.0, 1.0], [float("nan")] * 5, [float("-inf")] * 5, [9.0] * 4]
+    unusable = [
+        None, [], [0.0] * 5, [1.0, None, 1.0, 1.0, 1.0], [float("nan")] * 5, [float("-inf")] * 5, [9.0] * 4
+    ]
     table = frame(spark, [*rows, *rows[:30], *zip(range(400, 999, 10), unusable), (None, [9.0] * 5)], VECTORS)
     index = neighbours.build_index(table, cell_rows=8)
     found = neighbours.search(index, table.where("vec_id % 10 = 0"), 7, 300, shard_rows=40, lane_queries=12)

@@ -10,7 +10,9 @@ from tests.llm.test_tokens import whole_text_encoder
 
 
 def write_tables(spark, folder, rows: list[tuple], labels: list[tuple], items: list[tuple]) -> None:
-    frame(spark, rows).withColumn("n_chars", F.length("text")).write.parquet(str(folder / "documents.parquet"))
+    frame(spark, rows).withColumn("n_chars", F.length("text")).write.parquet(
+        str(folder / "documents.parquet")
+    )
     frame(spark, labels, "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
     frame(spark, items, "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
 
@@ -33,11 +35,15 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
     kept = docs.collect()
     assert len(kept) == len(set(rows)) - sum(map(len, planted))
-    assert [(row.text, row.n_chars) for row in kept if row.doc_id == 201] == [(prose(201, 30), len(prose(201, 30)))]
+    assert [(row.text, row.n_chars) for row in kept if row.doc_id == 201] == [
+        (prose(201, 30), len(prose(201, 30)))
+    ]
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     encode = whole_text_encoder(PACKING_TOKENIZER)
     packed = [(piece.doc_id, token) for piece in pieces for token in np.frombuffer(piece.ids, "<u4").tolist()]
-    assert ordered(packed) == ordered((row.doc_id, token) for row in kept for token in [*encode(row.text or ""), END_ID])
+    assert ordered(packed) == ordered(
+        (row.doc_id, token) for row in kept for token in [*encode(row.text or ""), END_ID]
+    )
 
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):

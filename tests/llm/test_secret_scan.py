@@ -10,11 +10,15 @@ from cytotally.llm import queries, secret_scan
 from tests.llm.corpus import frame, odd_rows, ordered, prose
 
 SHAPES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8
+    ),
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]+", 0, 32),
 }
-FRAGMENTS = ["Token", "api_Key", "APIKEY", "passwd", "secret=", "AKIA", "TEST1234", "0123456789abcdef", *"=: '\"é😀\n"]
+FRAGMENTS = [
+    "Token", "api_Key", "APIKEY", "passwd", "secret=", "AKIA", "TEST1234", "0123456789abcdef", *"=: '\"é😀\n"
+]
 
 
 def known_spans(text: str | None) -> list[tuple]:
@@ -46,13 +50,16 @@ def test_known_shapes_match_plain_regular_expressions(spark):
 @pytest.mark.parametrize("encoding", ["hex", "upper hex", "base32", "base36", "base62", "base64"])
 def test_noise_has_about_uniform_p_values(encoding):
     draws = random.Random(1)
-    inferred, p_values = battery(["".join(draws.choices(secret_scan.ENCODINGS[encoding], k=48)) for _ in range(2000)])
+    inferred, p_values = battery(
+        ["".join(draws.choices(secret_scan.ENCODINGS[encoding], k=48)) for _ in range(2000)]
+    )
     assert inferred.count(encoding) > 1400
     assert (p_values < 0.01).mean() < 0.03 and 0.4 < (p_values < 0.5).mean() < 0.6
 
 
 def test_each_kind_of_structure_is_rejected():
-    skewed, alternating, sorted_digits = "a1a1aa11" * 5, "0f1e2d3c4b5a6978" * 2, "00112233445566778899aabbccddeeff"
+    skewed, alternating = "a1a1aa11" * 5, "0f1e2d3c4b5a6978" * 2
+    sorted_digits = "00112233445566778899aabbccddeeff"
     names = ["internationalisationally", "usr/local/share/doc/readme", "12345678901234567890"]
     assert (battery([skewed, alternating, sorted_digits, *names])[1] < 1e-3).all()
 
@@ -60,9 +67,15 @@ def test_each_kind_of_structure_is_rejected():
 def test_bare_keys_are_found_and_long_words_are_not(spark):
     draws = random.Random(2)
     keys = ["".join(draws.choices(secret_scan.ENCODINGS["base64"], k=24 + n % 40)) for n in range(200)]
-    words = [prose(n, 5).replace(" ", "").encode("ascii", "ignore").decode() + "ishnessfully" for n in range(200)]
+    words = [
+        prose(n, 5).replace(" ", "").encode("ascii", "ignore").decode() + "ishnessfully" for n in range(200)
+    ]
     rows = [(n, f"é😀 {key} {word}.") for n, (key, word) in enumerate(zip(keys, words))]
-    spans = [(row.doc_id, *span) for row in secret_scan.find_secrets(frame(spark, rows)).collect() for span in row.spans]
+    spans = [
+        (row.doc_id, *span)
+        for row in secret_scan.find_secrets(frame(spark, rows)).collect()
+        for span in row.spans
+    ]
     assert set(spans) <= {(n, "random", 3, 3 + len(key)) for n, key in enumerate(keys)}
     assert len(spans) >= 190
 

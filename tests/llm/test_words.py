@@ -32,7 +32,9 @@ def test_every_byte_of_a_long_word_counts():
 @given(TEXTS, st.integers(1, 5))
 def test_shingles_stay_inside_their_text(texts, width):
     split = [non_blank_words(text) for text in texts]
-    expected = [[tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))] for own in split]
+    expected = [
+        [tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))] for own in split
+    ]
     hashes, counts = Words.of([text.encode() for text in texts], NON_BLANK).shingles(width)
     assert_one_to_one(sum(expected, []), hashes)
     _, repeats, sizes = distinct_per_row(hashes, counts)
