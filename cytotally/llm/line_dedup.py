@@ -9,17 +9,18 @@ Only hashes are shuffled. Long documents are aligned page by page, which bounds
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
 from itertools import groupby, pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.llm.frames import broadcast_if_small, origin, unwrapped, wrapped
-from cytotally.operators.joins import skew_join
+from cytotally.operators.joins import probably_among, skew_join
 from cytotally.runtime import measured
 
 PAGE_LINES = 512
@@ -79,10 +80,14 @@ def common_blocks(ours: Sequence[int], theirs: Sequence[int]) -> list[list[int]]
     return [[here for *_, here in run] for _, run in groupby(shifts, key=lambda shift: shift[:2])]
 
 
-def _pages(docs: DataFrame) -> DataFrame:
+def _lines(text: str, ending: str) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), re.escape(ending))
+
+
+def _pages(docs: DataFrame, ending: str) -> DataFrame:
     """Each distinct `page`, which sorts by document, with the `hashes` and `sizes` of its trimmed lines."""
-    lines = F.expr(r"transform(split(text, '\n'), line -> btrim(line, ' \t\r')) AS lines")
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(origin(), lines)
+    lines = F.transform(_lines("text", ending), lambda line: F.btrim(line, F.lit(" \t\r"))).alias("lines")
+    texts = docs.where("doc_id IS NOT NULL").select(origin(), lines)
     cut = f"transform(sequence(1, size(lines), {PAGE_LINES}), first -> slice(lines, first, {PAGE_LINES}))"
     pages = texts.selectExpr("origin", f"posexplode({cut}) AS (number, lines)").selectExpr(
         "struct(origin, number) AS page",
@@ -96,11 +101,12 @@ def _overlapping(pages: DataFrame, rare_holders: int, passage_bytes: int) -> Dat
     """Each `page` with every page of an `earlier` document that it should be aligned with."""
     lines = pages.selectExpr("page", "inline(array_distinct(arrays_zip(hashes, sizes))) AS (line, size)")
     lines = lines.where("size > 0")
-    holders = lines.groupBy("line").agg(F.expr("min(page) AS earlier"), F.expr("count(*) AS holders"))
-    shared = skew_join(lines, holders.where("holders > 1"), ["line"])
-    pairs = shared.where("earlier.origin.doc_id < page.origin.doc_id").groupBy("page", "earlier")
+    holders = measured(lines.groupBy("line").agg(F.expr("count(*) AS holders")).where("holders > 1"))
+    shared = measured(skew_join(probably_among(lines, holders, ["line"]), holders, ["line"]))
+    firsts = shared.groupBy("line").agg(F.expr("min(page) AS earlier"))
+    pairs = skew_join(shared, firsts, ["line"]).where("earlier.origin.doc_id < page.origin.doc_id")
     evidence = (F.min("holders") <= rare_holders) | (F.sum(F.col("size") + 1) > passage_bytes)
-    return pairs.agg(evidence.alias("overlaps")).where("overlaps").drop("overlaps")
+    return pairs.groupBy("page", "earlier").agg(evidence.alias("overlaps")).where("overlaps").drop("overlaps")
 
 
 def _doomed_lines(pages: DataFrame, pairs: DataFrame, block_bytes: int) -> DataFrame:
@@ -125,11 +131,16 @@ def _doomed_lines(pages: DataFrame, pairs: DataFrame, block_bytes: int) -> DataF
 
 
 def remove_shared_blocks(
-    docs: DataFrame, rare_holders: int = 50, passage_bytes: int = 100, block_bytes: int = 40
+    docs: DataFrame,
+    rare_holders: int = 50,
+    passage_bytes: int = 100,
+    block_bytes: int = 40,
+    ending: str = "\n",
+    name: str = "removed_lines",
 ) -> DataFrame:
-    """All rows, with shared blocks deleted from `text`, and the numbers (from 0) of the `removed_lines`.
+    """All rows, with shared blocks deleted from `text`. The column `name` numbers those lines, from 0.
 
-    Lines end at a line feed and compare without the blanks around them. A document is later than
+    Lines end at `ending` and compare without the blanks around them. A document is later than
     those with a smaller `doc_id`. It is aligned with a line's first holder if the line is rare,
     that is on at most `rare_holders` pages. Frequent lines pair the two as well once they add up to
     `passage_bytes`, so a passage is found however often it is copied, while a common heading is no
@@ -137,13 +148,26 @@ def remove_shared_blocks(
     of lines, so of two blocks that have changed places only one goes.
 
     Null texts, rows without an id and repeats inside one document stay as they are. Rows that share
-    an id are not later than each other. Other columns pass through, but `removed_lines` is replaced.
+    an id are not later than each other. Other columns pass through, but `name` is replaced.
     """
-    pages = measured(_pages(docs))
+    pages = measured(_pages(docs, ending))
     doomed = _doomed_lines(pages, _overlapping(pages, rare_holders, passage_bytes), block_bytes)
     decided = skew_join(wrapped(docs, origin()), broadcast_if_small(doomed), ["origin"], "left")
+
+    def without_doomed(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "doomed")
+        return F.array_join(F.transform(kept, lambda at: lines[at]), ending)
+
     # The list of one element names the split text, so that it is split once and not once per line.
-    kept = "transform(array_except(sequence(0, size(lines) - 1), doomed), at -> lines[at])"
-    rest = rf"transform(array(split(row.text, '\n')), lines -> array_join({kept}, '\n'))[0]"
-    text = F.expr(f"if(doomed IS NULL, row.text, {rest})")
-    return unwrapped(decided, text=text, removed_lines=F.coalesce("doomed", F.array()))
+    rest = F.transform(F.array(_lines("row.text", ending)), without_doomed)[0]
+    text = F.when(F.isnull("doomed"), F.col("row.text")).otherwise(rest)
+    return unwrapped(decided, text=text, **{name: F.coalesce("doomed", F.array())})
+
+
+def remove_shared_sentences(docs: DataFrame, passage_bytes: int = 150) -> DataFrame:
+    """`remove_shared_blocks` with each sentence as a line, for passages copied into the middle of one.
+
+    Only runs of at least `passage_bytes` go, and are numbered in `removed_sentences`. A passage's
+    first and last sentence stay if they have merged with the words around them.
+    """
+    return remove_shared_blocks(docs, 0, passage_bytes, passage_bytes, ending=". ", name="removed_sentences")

@@ -52,9 +52,9 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the blocks of lines that an earlier one has, and which lines those were."""
-    cleaned = line_dedup.remove_shared_blocks(_documents(spark, data_dir))
-    return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
+    """Every document without the blocks that an earlier one has: first of lines, then inside lines."""
+    cleaned = line_dedup.remove_shared_sentences(line_dedup.remove_shared_blocks(_documents(spark, data_dir)))
+    return cleaned.withColumn("changed", F.expr("size(removed_lines) + size(removed_sentences) > 0"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import hypothesis
 import pytest
 from hypothesis import strategies as st
 
-from cytotally.llm import line_dedup
+from cytotally.llm import line_dedup, queries
 from tests.llm.corpus import CLASHING, NO_BROADCASTS, frame, odd_rows, ordered, prose
 
 LINES = st.lists(st.integers(0, 6), max_size=14)
@@ -80,5 +80,17 @@ def test_blocks_are_found_across_the_pages_of_long_documents(spark):
     assert texts == {1: rows[0][1], 2: text_of(*range(5000, 5300), 7000)}
 
 
+def test_the_report_also_removes_passages_from_inside_lines(spark, tmp_path):
+    def sentences(*seeds: int) -> str:
+        return ". ".join(prose(seed, 12) for seed in seeds)
+
+    rows = [(1, text_of(sentences(*range(8)), 50)), (2, text_of(50, sentences(20, *range(1, 6), 21)))]
+    rows += [(3, sentences(30, 2, 31)), *odd_rows()]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(*row, [], [], False) for row in rows if row[0] != 2]
+    expected.append((2, sentences(20, 21), [0], [1, 2, 3, 4, 5], True))
+    assert ordered(queries.deduplicated_lines(spark, tmp_path).collect()) == ordered(expected)
+
+
 def test_empty_table(spark):
     assert line_dedup.remove_shared_blocks(frame(spark, [])).collect() == []
