@@ -30,7 +30,7 @@ def balanced_slices(sizes: np.ndarray, budget: int) -> list[slice]:
 def text_batches(texts: pa.Array, budget: int = BATCH_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
     """The rows and the texts of each byte-balanced batch of a `utf8` column."""
     for rows in balanced_slices(pc.binary_length(texts).to_numpy(), budget):
-        yield rows, texts[rows].to_pylist()
+        yield rows, texts[rows].to_numpy(zero_copy_only=False).tolist()
 
 
 def map_texts(

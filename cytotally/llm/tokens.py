@@ -1,15 +1,16 @@
 """Token ids and token counts from a SentencePiece (.model) or a `tokenizers` (.json) file.
 
-A task takes its texts in batches of about equal bytes and splits them at safe boundaries: spaces
-that no token reaches across. The library encodes each distinct segment once, again in batches
-balanced by bytes. So a long text costs no more memory than short ones, and the result is exactly
-what the library gives for the whole text.
+A task takes its texts in batches of about equal bytes and splits them at safe boundaries, such as
+spaces that no token reaches across. The library encodes each distinct segment once, again in
+batches balanced by bytes. So a long text costs it no more memory than short ones, and the result
+is exactly what it gives for the whole text.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -32,9 +33,18 @@ _MEMO_BYTES = 32 << 20
 _PROBE = " It's 12  words, or so:\n été (not 字) . \t end ".encode()
 
 
+def _bytes_among(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+_IS_LETTER = _bytes_among(string.ascii_letters)
+_IS_VISIBLE = _bytes_among(string.ascii_letters + string.digits + string.punctuation)
+
+
 class _SentencePiece:
     # The library puts a space before what it encodes, so every segment leaves its own behind.
     lead = b" "
+    swallows_spaces = is_byte_level = False
 
     def __init__(self, content: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -54,6 +64,15 @@ class _Tokenizers:
         self.model = tokenizers.Tokenizer.from_buffer(content)
         self.model.no_truncation()
         self.model.no_padding()
+        added, splitter = self.model.get_added_tokens_decoder().values(), self.model.pre_tokenizer
+        self.swallows_spaces = any(token.rstrip for token in added)
+        # Whether the usual byte-level pattern alone decides where tokens must end.
+        self.is_byte_level = (
+            isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not (splitter.add_prefix_space or self.model.normalizer)
+            and not any(token.lstrip or token.single_word or "\n" in token.content for token in added)
+        )
 
     def spellings(self) -> list[str]:
         return [self.model.decode([token], False) for token in range(self.model.get_vocab_size())]
@@ -77,6 +96,14 @@ def _safe_boundaries(data: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
     return at[((last < 0x7F) | two_bytes | three_bytes) & ~text_ends[at + 1]]
 
 
+def _byte_level_boundaries(data: np.ndarray, marks: str) -> np.ndarray:
+    """The places between a letter and one of the `marks`, and on both sides of a lone line feed."""
+    at = np.flatnonzero(_bytes_among(marks)[data[1:]]) + 1
+    feeds = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+    feeds = feeds[_IS_VISIBLE[data[feeds - 1]] & _IS_VISIBLE[data[feeds + 1]]]
+    return np.concatenate([at[_IS_LETTER[data[at - 1]]], feeds, feeds + 1])
+
+
 class Encoder:
     """A tokenizer file for use inside tasks. It is read once and broadcast, so only this process needs it.
 
@@ -92,14 +119,16 @@ class Encoder:
         self._content = spark.sparkContext.broadcast(content)
         self._known = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
-        self.splits = self._can_split(self._kind(content))
-
-    def _can_split(self, library: _SentencePiece | _Tokenizers) -> bool:
-        def probe(split: bool) -> list[int]:
-            segments, _ = self._segments([_PROBE], split)
-            return library.encode([each.decode() for each in segments.to_pylist()]).values.to_pylist()
+        library = self._kind(content)
+        spellings = "\n".join(library.spellings())
+        unattached = set(string.punctuation) - set(re.findall("(?<=[A-Za-z])[^A-Za-z]", spellings))
+        self._marks = "".join(unattached) if library.is_byte_level else ""
+        crosses_spaces = library.swallows_spaces or re.search(r"\S ", spellings)
+        self.splits = not crosses_spaces and self._probe(library, True) == self._probe(library, False)
 
-        return probe(True) == probe(False) and not re.search(r"\S ", "\n".join(library.spellings()))
+    def _probe(self, library: _SentencePiece | _Tokenizers, split: bool) -> list[int]:
+        segments, _ = self._segments([_PROBE], split)
+        return library.encode([segment.decode() for segment in segments.to_pylist()]).values.to_pylist()
 
     @cached_property
     def _library(self) -> _SentencePiece | _Tokenizers:
@@ -112,6 +141,8 @@ class Encoder:
         is_cut[bounds] = True
         if split:
             is_cut[_safe_boundaries(np.frombuffer(data, np.uint8), is_cut)] = True
+        if split and self._marks:
+            is_cut[_byte_level_boundaries(np.frombuffer(data, np.uint8), self._marks)] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)

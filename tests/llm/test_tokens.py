@@ -14,7 +14,7 @@ from cytotally.llm import packing, queries, tokens
 from tests.llm.corpus import CLASHING, NO_BROADCASTS, frame, odd_rows, ordered, prose
 
 FILES = ("piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json")
-FRAGMENTS = [*"   \n\r\t.é字😀▁ \u0085 　\x00\x1f", "the", "The", "'s", "12", "<s>", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\n\r\t.'|_aé字😀▁ \u0085 　\x00\x1f", "the", "The", "'s", "12", "<s>", "<|endoftext|>"]
 
 
 def whole_text_encoder(name: str):
@@ -30,7 +30,7 @@ def test_segments_give_the_ids_of_the_whole_text(spark, name):
     encoder, encode = tokens.Encoder(spark, name), whole_text_encoder(name)
     assert encoder.splits
 
-    @settings(deadline=None, max_examples=300)
+    @settings(deadline=None, max_examples=500)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1, max_size=5))
     def agrees(texts):
         ids, counts = encoder.ids([text.encode() for text in texts])
