@@ -34,7 +34,10 @@ def text_batches(texts: pa.Array, budget: int = BATCH_BYTES) -> Iterator[tuple[s
 
 
 def map_texts(
-    text: Column | str, function: Callable[[list[bytes]], pa.Array], result_type: str, budget: int = BATCH_BYTES
+    text: Column | str,
+    function: Callable[[list[bytes]], pa.Array],
+    result_type: str,
+    budget: int = BATCH_BYTES,
 ) -> Column:
     """A column with one value per text, which `function` computes for a batch at a time."""
 

@@ -71,7 +71,9 @@ def test_each_item_takes_the_open_bin_with_the_least_sum_of_squares(lengths):
         return sum(n * n for gap, n in Counter(gaps.values()).items() if gap)
 
     gaps = {}
-    for item, (length, opener, offset) in enumerate(zip(lengths, *packing.sum_of_squares(np.array(lengths), 12))):
+    for item, (length, opener, offset) in enumerate(
+        zip(lengths, *packing.sum_of_squares(np.array(lengths), 12))
+    ):
         choices = [squares({**gaps, own: gap - length}) for own, gap in gaps.items() if gap >= length]
         assert offset == 12 - gaps.get(opener, 12) <= 12 - length
         gaps[opener] = 12 - offset - length
@@ -87,7 +89,9 @@ def test_packed_sequences_hold_every_id_once(spark, request, changes):
     for doc_id, text in rows:
         ids = np.array([*encode(text or ""), 2], "<u4")
         cuts = [0, *range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)]
-        expected += [(doc_id, n, a, b - a, ids[a:b].tobytes()) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        expected += [
+            (doc_id, n, a, b - a, ids[a:b].tobytes()) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))
+        ]
 
     packed = packing.pack(packing.cut_pieces(frame(spark, rows), FILES[1], 64, 2), 64, shard_pieces=60)
     pieces = packed.collect()
@@ -109,7 +113,9 @@ def test_packing_keeps_other_columns_and_refuses_what_cannot_fit(spark):
 
 def test_a_corpus_packs_close_to_the_lower_bound(spark, trial_dir):
     encode, filled = whole_text_encoder(FILES[1]), defaultdict(int)
-    ids = {row.doc_id: [*encode(row.text), 2] for row in queries.read(spark, trial_dir, "documents").collect()}
+    ids = {
+        row.doc_id: [*encode(row.text), 2] for row in queries.read(spark, trial_dir, "documents").collect()
+    }
     for piece in queries.packed_pieces(spark, trial_dir).orderBy("offset").collect():
         own = np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4")
         assert (piece.ids_crc32, piece.offset) == (zlib.crc32(own.tobytes()), filled[piece.sequence_id])
