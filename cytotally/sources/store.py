@@ -140,10 +140,10 @@ class Store:
         if not writes:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in dataset.types.items()]
             rows = self.spark.range(1).limit(0).selectExpr(*nulls, "0 AS _write")
-        elif mark_latest or among is not None or any(write.mode == "upsert" for write in writes):
+        elif mark_latest or among is not None:
             rows = self._applied(dataset, writes, among)
         else:
-            return load(self.spark, dataset, *[write.path for write in writes])
+            return self._current(dataset, writes)
         if mark_latest:
             latest = F.col("_write") == (writes[-1].number if writes else 0)
             return rows.select(*dataset.columns, latest.alias(mark_latest))
@@ -223,17 +223,12 @@ class Store:
             return
         label = f"{_MERGED}{writes[0].since}-{writes[-1].number}"
         upserts = [write for write in writes if write.mode == "upsert"]
-        rows = self._applied(dataset, writes) if upserts else load(
-            self.spark, dataset, *[w.path for w in writes]
-        )
+        rows, mode = self._current(dataset, writes), "append"
         if writes == _in_force(self._finished(dataset)):
-            self._save(dataset, rows.select(dataset.columns), "replace", label)
+            mode = "replace"
         elif upserts:
-            self._save(
-                dataset, _with_removals(dataset, rows, self._removed(dataset, upserts)), "upsert", label
-            )
-        else:
-            self._save(dataset, rows, "append", label)
+            rows, mode = _with_removals(dataset, rows, self._removed(dataset, upserts)), "upsert"
+        self._save(dataset, rows, mode, label)
 
     def _save(self, dataset: Dataset, rows: DataFrame, mode: str, label: str | None) -> None:
         number = 1 + max((write.number for write in self._started(dataset)), default=0)
@@ -241,6 +236,11 @@ class Store:
         save(dataset, rows, path)
         self._own[dataset.name, number] = path
 
+    def _current(self, dataset: Dataset, writes: list[_Write]) -> DataFrame:
+        if any(write.mode == "upsert" for write in writes):
+            return self._applied(dataset, writes).select(dataset.columns)
+        return load(self.spark, dataset, *[write.path for write in writes])
+
     def _records(self, dataset: Dataset, writes: list[_Write], among: DataFrame | None) -> DataFrame:
         """The rows and removals in these writes, each with the number of its write."""
         stored = dataset.extended("_removal boolean")
