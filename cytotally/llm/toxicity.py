@@ -177,8 +177,7 @@ def fit(
     ignored, and a repeated id counts once, with its least text. Without words from both classes,
     every text gets the same score: the smoothed share of label 1, which is 0.25 with no labels.
     """
-    present = docs.select(F.col("doc_id").cast("long")).distinct()
-    labels = measured(agreed_labels(labels, label).join(present, "doc_id", "left_semi"))
+    labels = measured(labelled_texts(docs, agreed_labels(labels, label)).drop("text").distinct())
     prior = labels.selectExpr("(count_if(label = 1) + 0.5D) / (count(*) + 2)").first()[0]
 
     in_turn = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))
