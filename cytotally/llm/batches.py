@@ -33,6 +33,19 @@ def text_batches(texts: pa.Array, budget: int = BATCH_BYTES) -> Iterator[tuple[s
         yield rows, texts[rows].to_numpy(zero_copy_only=False).tolist()
 
 
+def gathered(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least `n_bytes`, but for the last."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= n_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def map_texts(
     text: Column | str,
     function: Callable[[list[bytes]], pa.Array],

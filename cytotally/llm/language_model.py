@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.llm import bloom
-from cytotally.llm.batches import as_lists, bounds_of, flat, map_texts, row_sums, text_batches, utf8
+from cytotally.llm.batches import as_lists, bounds_of, flat, gathered, map_texts, row_sums, text_batches, utf8
 from cytotally.llm.frames import numbered, unwrapped, wrapped
 from cytotally.llm.vocabulary import END, Vocabulary, tokens_of
 from cytotally.llm.words import GOLDEN, draw
@@ -152,7 +152,7 @@ def fit(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         prints, counts = np.empty(0, np.int32), np.empty(0)
-        for batch in batches:
+        for batch in gathered(batches, _COUNTING_BYTES):
             more, sizes = flat(batch["prints"])
             repeats = np.ones(len(more))
             repeats[np.repeat(np.array(batch["counts"].is_valid()), sizes)] = batch["counts"].flatten()

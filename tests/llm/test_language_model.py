@@ -53,7 +53,9 @@ def test_filter_never_underestimates_and_seldom_overestimates():
     assert words.nbytes < 2.5 * len(counts)
 
 
-def test_scores_follow_the_counts_whether_broadcast_or_routed(spark, monkeypatch, corpus):
+def test_scores_follow_the_counts_whether_broadcast_or_routed(spark, settings, monkeypatch, corpus):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    monkeypatch.setattr(language_model, "_COUNTING_BYTES", 4000)
     monkeypatch.setattr(language_model, "_BLOCKS_PER_LANE", 2)
     training, unseen, counted = corpus
     model = language_model.fit(frame(spark, training), counted, order=3, shard_ngrams=4000)
