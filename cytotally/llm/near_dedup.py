@@ -3,8 +3,9 @@
 1. Documents with the same set of shingles become one *member*, so exact copies cost nothing more.
 2. The least member of a band's bucket is its *hub*. All buckets of one hub form a *star*, so a
    family of similar texts travels a few times and not once per band.
-3. Stars are cut into blocks of bounded size. A task compares a block's full sets and unites the
-   similar ones, skipping pairs that are already united. It returns a forest, never all pairs.
+3. Stars are cut into blocks of bounded size, each with a copy of the hub. A task compares a block's
+   full sets and unites the similar ones, skipping pairs that are already united. It returns a
+   forest, never all pairs.
 4. In a star of several blocks, the members that may still have a link into another block meet
    every block. In a large family of near copies these are few, and so is the work.
 5. The forests are merged into connected components.
@@ -104,8 +105,9 @@ def _tiles(
 ) -> DataFrame:
     """Places in tiles (`hub`, `chunk`, `block`) such that all pairs meet that could still add a link.
 
-    A link to another root needs enough shingles that some other root has too. Members without them
-    leave. Of the rest, those under a star's heaviest root need not meet each other.
+    A link to another root needs enough shingles that some other root has too, the more the larger
+    the partner is. Members with too few even for the star's smallest leave. Of the rest, those under
+    the star's heaviest root need not meet each other.
     """
     roots = links.groupBy("member").agg(F.min("root").alias("root"))
     rooted = crowded.select("member", "n_shingles").distinct().join(roots, "member", "left")
@@ -113,8 +115,10 @@ def _tiles(
     held = measured(rooted).selectExpr("member", "n_shingles", "root", "explode(shingles) AS shingle")
     crossing = held.groupBy("shingle").agg(F.expr("min(root) < max(root) AS crosses")).where("crosses")
     able = skew_join(held, crossing, ["shingle"]).groupBy("member", "n_shingles", "root").count()
-    able = able.where(f"count * {threshold.denominator} >= n_shingles * {threshold.numerator}")
-    unsettled = measured(skew_join(crowded, able.select("member", "root"), ["member"]))
+    reaches = f"count * {threshold.denominator} >= ({{}}) * {threshold.numerator}".format
+    able = measured(skew_join(crowded, able.where(reaches("n_shingles")).drop("n_shingles"), ["member"]))
+    smallest = able.groupBy("hub").agg(F.expr("min(n_shingles) AS smallest"))
+    unsettled = skew_join(able, smallest, ["hub"]).where(reaches("n_shingles + smallest - count"))
 
     weights = unsettled.groupBy("hub", "root").agg(F.expr(f"sum({_WEIGHT}) AS weight"))
     stars = weights.groupBy("hub").agg(
@@ -143,9 +147,9 @@ def _grouped(
 
     stars = measured(_stars(members, block_shingles))
     shingles = measured(_shingles(docs, members, stars, width))
-    links = _verified_links(
-        stars.withColumn("root", F.col("member")), ["hub", "block"], shingles, exact_threshold
-    )
+    blocks = "explode(if(member = hub, sequence(0, blocks - 1), array(block))) AS block"
+    places = stars.selectExpr("hub", "member", "member AS root", blocks)
+    links = _verified_links(places, ["hub", "block"], shingles, exact_threshold)
     crowded = stars.where("blocks > 1")
     if crowded.count():
         tiles = _tiles(crowded, links, shingles, exact_threshold, block_shingles)

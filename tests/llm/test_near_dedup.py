@@ -91,6 +91,26 @@ def test_groups_match_brute_force(spark, settings, rows, block_shingles, changes
     assert ordered(groups.collect()) == ordered(brute_force(rows, 3, "0.85"))
 
 
+def test_a_large_family_of_near_copies_costs_a_few_places_per_member(spark, monkeypatch):
+    words, places, verify = prose("template", 150).split(), [], near_dedup._verified_links
+
+    def counting(placed, *arguments):
+        places.append(placed.count())
+        return verify(placed, *arguments)
+
+    def edited(n: int) -> str:
+        """Every fifth copy has four words changed, a little too many to be linked. The others have one."""
+        changed = {(n + 30 * step) % 130 + 10 for step in range(4 if n % 5 == 4 else 1)}
+        return " ".join(f"edit{n}" if at in changed else word for at, word in enumerate(words))
+
+    monkeypatch.setattr(near_dedup, "_verified_links", counting)
+    family = [(n, edited(n)) for n in range(1500)]
+    groups = near_dedup.find_groups(frame(spark, family), block_shingles=8000).drop("n_shingles")
+    assert ordered(groups.collect()) == [(n, n if n % 5 == 4 else 0) for n in range(1500)]
+    in_blocks, in_tiles = places
+    assert in_blocks < 15 * len(family) and in_tiles < 8 * len(family)
+
+
 def test_one_row_of_each_group_stays(spark, rows):
     firsts = {row for row, (doc_id, _, first) in zip(rows, brute_force(rows, 5, "0.8")) if doc_id == first}
     kept = near_dedup.drop_near_duplicates(frame(spark, rows))
