@@ -12,13 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.llm.batches import map_texts, ranges, row_sums, utf8
 from cytotally.llm.frames import agreed_labels, labelled_texts
 from cytotally.llm.words import ALPHANUMERIC, Words, distinct_per_row, mix
-from cytotally.operators.joins import skew_join
 from cytotally.runtime import measured
 
 BUCKETS = 1 << 20
@@ -163,6 +162,20 @@ def train(
     return SubwordModel(buckets, embeddings, weights, bias)
 
 
+def _sample(docs: DataFrame, labels: DataFrame, class_rows: int, class_bytes: int) -> pa.Table:
+    """Each class's first texts by the hash of their ids, as many as keep to both bounds."""
+    lot = F.xxhash64("doc_id")
+    drawn = [labels.where(F.col("label") == own).orderBy(lot).limit(class_rows) for own in (0, 1)]
+    texts = labelled_texts(docs, drawn[0].union(drawn[1])).withColumn("text", utf8("text"))
+    texts = texts.where(F.length("text") <= class_bytes // 10)
+    texts = measured(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+    sizes = texts.select("label", lot.alias("lot"), F.length("text").alias("n_bytes")).toArrow()
+    sizes = sizes.sort_by("lot").to_pandas()
+    last = sizes[sizes.groupby("label").n_bytes.cumsum() <= class_bytes].groupby("label").lot.max()
+    last_lot = F.array(*(F.lit(int(last.get(own, 0))) for own in (0, 1)))[F.col("label")]
+    return texts.where(lot <= last_lot).toArrow().sort_by("doc_id")
+
+
 def fit(
     docs: DataFrame,
     labels: DataFrame,
@@ -179,17 +192,7 @@ def fit(
     """
     labels = measured(labelled_texts(docs, agreed_labels(labels, label)).drop("text").distinct())
     prior = labels.selectExpr("(count_if(label = 1) + 0.5D) / (count(*) + 2)").first()[0]
-
-    in_turn = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))
-    drawn = [
-        labels.where(F.col("label") == own).orderBy(F.xxhash64("doc_id")).limit(class_rows) for own in (0, 1)
-    ]
-    texts = labelled_texts(docs, drawn[0].union(drawn[1])).withColumn("text", utf8("text"))
-    texts = texts.where(F.length("text") <= class_bytes // 10)
-    texts = measured(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
-    used = texts.select("doc_id", F.sum(F.length("text")).over(in_turn).alias("used"))
-    fitting = skew_join(texts, used.where(F.col("used") <= class_bytes), ["doc_id"])
-    sample = fitting.toArrow().sort_by("doc_id")
+    sample = _sample(docs, labels, class_rows, class_bytes)
     return train(sample["text"].to_pylist(), sample["label"].to_numpy(), prior)
 
 
