@@ -43,18 +43,21 @@ def with_flag(
     return skew_join(rows, marks, on, "left", null_safe).withColumn(flag, F.isnotnull(flag))
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = 1 << 19) -> DataFrame:
+def probably_among(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = 1 << 19, how: str = "left_semi"
+) -> DataFrame:
     """The rows whose key is among `keys`, and a few others. Use it to thin rows out before a shuffle.
 
     The keys are broadcast as a Bloom filter of at most `words` rows of two numbers, however many
-    they are. It lets under a tenth of the other rows through up to ten keys per word.
+    they are. It lets under a tenth of the other rows through up to ten keys per word. Rows with one
+    key fare alike, also if it is null. ``left_anti`` gives the remaining rows.
     """
     digest = f"xxhash64({', '.join(on)})"
     word = F.expr(f"pmod(shiftright({digest}, 12), {words})")
     bits = F.expr(f"shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(shiftright({digest}, 6) & 63))")
     screen = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(screen), passes, "left_semi")
+    return rows.join(F.broadcast(screen), passes, how)
 
 
 def for_every(summary: DataFrame, column: str, values: Sequence) -> DataFrame:

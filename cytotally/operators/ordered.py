@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from cytotally.operators.joins import union_all
 from cytotally.operators.measure import Measure
-from cytotally.runtime import checkpoint
+from cytotally.runtime import checkpoint, measured
 
 SLICE = "_slice"
 # The measure of `value_counts`. Rank tests and box plots that are given it use its slices as they are.
 COUNTED = Measure("_value", "_weight")
 
+_CUTS_PER_PARTITION, _MAX_CUTS = 32, 1 << 16
+
 
 def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -33,26 +35,34 @@ def earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def sliced_for_one_reader(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+def range_sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Cut any rows into slices of about equal size. `order` starts with the group's keys.
 
-    The cuts come from sampling, so two readers of the result may see different ones.
+    The cuts come from sampling, so the result is checkpointed for all readers to see the same.
     """
-    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def range_sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """The same slices, checkpointed for all readers to see the same."""
-    return checkpoint(sliced_for_one_reader(rows, order))
+def value_sliced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Slice rows by their `_value` where they lie, without a shuffle. Equal values share a slice.
 
+    The cuts are a random draw of the groups' distinct values, a few dozen per shuffle partition.
+    Drawing them scans the rows twice, so checkpoint rows that are costly.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stride = rows.count() // min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS) + 2
+    drawn = rows.where(F.pmod(F.xxhash64(*keys, "_value"), F.lit(stride)) == 0)
+    cuts = ",".join(drawn.agg(F.expr("cast(sort_array(collect_set(_value)) AS array<string>)")).first()[0])
+    cut = f"get(try_cast(split('{cuts}', ',') AS array<double>), below + step - 1)"
+    halving = ", ".join(str(1 << bit) for bit in range(cuts.count(",").bit_length(), -1, -1))
+    search = f"aggregate(array({halving}), 0, (below, step) -> if({cut} <= _value, below + step, below))"
+    return rows.withColumn(SLICE, F.expr(search))
 
-def value_counts(rows: DataFrame, keys: Sequence[str], measure: Measure, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's distinct `_value`s, null included, with their `_weight` for each value of `by`.
 
-    They are sliced in order of value, and one value never lies in two slices.
-    """
+def value_counts(rows: DataFrame, keys: Sequence[str], measure: Measure, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's distinct `_value`s, null included, with their `_weight` per value of `by`, sliced."""
     counts = measure.of(rows, *keys, *by).groupBy(*keys, *by, "_value").agg(F.expr("sum(_weight) AS _weight"))
-    return range_sliced(counts, [*keys, "_value"])
+    return value_sliced(measured(counts), keys)
 
 
 def running(

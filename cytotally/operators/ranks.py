@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from cytotally.functions import tails
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Arms, Measure
-from cytotally.operators.ordered import COUNTED, SLICE, earlier, running, sliced_for_one_reader, value_counts
-from cytotally.runtime import checkpoint
+from cytotally.operators.ordered import COUNTED, SLICE, earlier, running, value_counts, value_sliced
+from cytotally.runtime import checkpoint, measured
 
 # Mann-Whitney's test is exact if an arm has at most this many values and nothing ties.
 EXACT_ARM_LIMIT = 8
@@ -75,20 +75,20 @@ def _u_statistics(rows: DataFrame, keys: Sequence[str], measure: Measure, arms:
     """
     # Rows outside the arms, or without a value, keep their stratum alive as a null level of size 0.
     sizes = [F.expr(f"sum(if(_arm = {arm} AND _value IS NOT NULL, _weight, 0)) AS n{arm}") for arm in (1, 2)]
-    level = F.expr("if(_arm IS NULL, NULL, _value) AS _level")
+    level = F.expr("if(_arm IS NULL, NULL, _value) AS _value")
     if measure == COUNTED:
-        by_slice = rows.select("*", arms.number()).repartition(SLICE, *keys)
-        levels = by_slice.groupBy(SLICE, *keys, level).agg(*sizes)
+        in_arms = rows.select("*", arms.number()).select(SLICE, *keys, level, "_arm", "_weight")
+        levels = in_arms.repartition(SLICE, *keys).groupBy(SLICE, *keys, "_value").agg(*sizes)
     else:
         levels = measure.of(rows, *keys, arms.number()).groupBy(*keys, level).agg(*sizes)
-        levels = sliced_for_one_reader(levels, [*keys, "_level"])
+        levels = value_sliced(measured(levels), keys)
     slices = _merge_runs(
         levels,
         [SLICE, *keys],
-        "_level",
+        "_value",
         u="double(n1) * n2 / 2",
         ties="double(n1 + n2) * (n1 + n2 - 1) * (n1 + n2 + 1)",
-        levels="if(_level IS NULL, 0, 1)",
+        levels="if(_value IS NULL, 0, 1)",
     )
     return _merge_runs(slices, keys, SLICE).withColumn("u", F.expr("if(n1 > 0 AND n2 > 0, u, NULL)"))
 

@@ -77,15 +77,15 @@ def cohort_points(
 ) -> DataFrame:
     """The same points straight from the tables, joined before the unpivot multiplies the rows.
 
-    A row whose id is its own has its counts with it. Only the ids on several rows are joined by id.
+    A row whose id is its own has its counts with it. Only ids that may be on several are joined by id.
     Set `reused` to checkpoint the joins for operators that scan the points several times.
     """
     ids = ["sample", "response", DAY, "weight"]
     named = samples.dropna(subset="sample")
     shared_ids = measured(recurring(named, ["sample"]))
-    single = skew_join(CELLS.passing(cohort.samples(named)), shared_ids, ["sample"], "left_anti")
-    single = with_attributes(single, cohort.subjects(subjects), ["response"])
-    shared = skew_join(named, shared_ids, ["sample"], "left_semi")
+    shared = probably_among(named, shared_ids, ["sample"])
+    single = probably_among(named, shared_ids, ["sample"], how="left_anti")
+    single = with_attributes(CELLS.passing(cohort.samples(single)), cohort.subjects(subjects), ["response"])
     tubes = CELLS.passing(shared.select("sample", *POPULATIONS))
     shared = skew_join(tubes, cohort_labels(shared, subjects, cohort), ["sample"])
     labelled = single.select(shared.columns).union(shared)

@@ -14,7 +14,7 @@ from cytotally.operators.joins import probably_among, skew_join
 from cytotally.operators.measure import Arms, Measure
 from cytotally.operators.ordered import SLICE, nearby, range_sliced, running
 from cytotally.plans import comparison, frequencies
-from cytotally.queries import analysis, checks, steps
+from cytotally.queries import checks, steps
 from cytotally.queries.tables import new_store, read_table, table_path
 from cytotally.schemas import DAY, POPULATIONS, SAMPLES, SUBJECTS
 from tests.compare import rows_of
@@ -171,7 +171,7 @@ def test_frequencies_need_no_join_shuffle_or_python(spark, odd_dir, capsys):
 
 
 def test_cohort_filters_and_column_pruning_reach_the_scans(spark, odd_dir, capsys):
-    plan = plan_of(analysis.mann_whitney_u(spark, odd_dir), capsys)
+    plan = plan_of(steps.strata_grid(spark, odd_dir), capsys)
     pushed = " ".join(re.findall("PushedFilters.*", plan))
     for criterion in ("condition,melanoma", "treatment,miraclib", "sample_type,PBMC"):
         assert f"EqualTo({criterion})" in pushed
