@@ -74,6 +74,15 @@ def test_unseen_misspellings_are_caught_through_their_ngrams():
     assert (log_odds[:50] > 0).mean() >= 0.9 and (log_odds[50:] < 0).all()
 
 
+@pytest.mark.parametrize(("class_rows", "expected"), [(15, [15, 10]), (500, [20, 10])])
+def test_the_training_sample_keeps_to_both_bounds_and_takes_whole_texts(spark, class_rows, expected):
+    docs = frame(spark, [(n, "x" * (50 + n % 2 * 50)) for n in range(200)] * 2)
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS label").distinct()
+    sample = toxicity._sample(docs, labels, class_rows, class_bytes=1000).to_pandas()
+    assert sample.doc_id.is_unique and sample.groupby("label").size().tolist() == expected
+    assert (sample.text.map(len) == 50 + 50 * sample.label).all()
+
+
 def test_gradients_flow_back_through_the_transposed_average():
     bags, draws = toxicity.Bags.of([b"a b a", b"", b"longer words, too"]), np.random.default_rng(0)
     per_bucket, per_text = draws.normal(size=bags.buckets.max() + 1), draws.normal(size=3)
