@@ -8,10 +8,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 1 << 20
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
+
+def use_small_transfers(spark: SparkSession) -> None:
+    """From now on, have the session send Python a few MiB at a time, unless the user has set a size.
+
+    A transfer is held several times over, outside the executor's heap, and may otherwise be 64 MiB.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
 
 
 def utf8(text: Column | str) -> Column:
