@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytotally.llm import decontamination, line_dedup, near_dedup, packing, toxicity
+from cytotally.llm.batches import use_small_transfers
 from cytotally.llm.frames import unwrapped, wrapped
 from cytotally.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, read, training_labels
 from cytotally.runtime import measured
@@ -18,6 +19,7 @@ from cytotally.runtime import measured
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop those that score 0.5 or more."""
+    use_small_transfers(spark)
     return toxicity.drop_toxic(docs, toxicity.fit(docs, training_labels(spark, sf_dir)))
 
 
@@ -34,16 +36,19 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that are 80% alike in their shingles of five words."""
+    use_small_transfers(spark)
     return near_dedup.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item."""
+    use_small_transfers(spark)
     return decontamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document with its token `ids`, their checksum, and its place in a sequence."""
+    use_small_transfers(spark)
     pieces = packing.cut_pieces(docs, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
