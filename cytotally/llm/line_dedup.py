@@ -5,26 +5,34 @@ A document is paired only with the first holder of each of its lines. So a passa
 documents makes a million pairs, not their square, and its first occurrence always survives.
 
 Only hashes are shuffled. Long documents are aligned page by page, which bounds the size of a pair.
+`remove_shared_blocks` works on the lines as they are written. `remove_shared_passages` lets a line
+start at every word, for text that was copied into the middle of a line or wrapped anew.
 """
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cytotally.llm.batches import as_lists, as_structs, bounds_of, map_texts, owners_of, ranges, utf8
 from cytotally.llm.frames import broadcast_if_small, origin, unwrapped, wrapped
+from cytotally.llm.words import NON_BLANK, Words, window_hashes
 from cytotally.operators.joins import probably_among, skew_join
 from cytotally.runtime import measured
 
 PAGE_LINES = 512
 BLANK = 0
+SLIDING_LINE_WORDS = 5
+_SPANS = "array<struct<start: int, stop: int>>"
+_ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -80,94 +88,211 @@ def common_blocks(ours: Sequence[int], theirs: Sequence[int]) -> list[list[int]]
     return [[here for *_, here in run] for _, run in groupby(shifts, key=lambda shift: shift[:2])]
 
 
-def _lines(text: str, ending: str) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), re.escape(ending))
+def shared_spans(ours: Sequence[int], sizes: Sequence[int], theirs: Sequence[int], least: int) -> list[tuple]:
+    """The start and stop of each of our common blocks whose `sizes` add up to `least`.
+
+    One alignment keeps the order of lines, so what it leaves is aligned again for blocks that have moved.
+    A stretch that only repeats lines of such blocks goes with them, which saves an alignment per repeat.
+    """
+
+    def large(blocks: Iterable[list[int]]) -> list[list[int]]:
+        return [block for block in blocks if sum(sizes[at] for at in block) >= least]
+
+    left, known, spans = list(ours), set(theirs), []
+    while sum(size for line, size in zip(left, sizes) if line in known) >= least:
+        aligned = {left[at] for block in large(common_blocks(left, theirs)) for at in block}
+        if not aligned:
+            break
+        stretches = groupby(range(len(left)), key=lambda at: left[at] in aligned)
+        for block in large(list(places) for is_aligned, places in stretches if is_aligned):
+            spans.append((block[0], block[-1] + 1))
+            left[block[0] : block[-1] + 1] = [None] * len(block)
+    return sorted(spans)
 
 
-def _pages(docs: DataFrame, ending: str) -> DataFrame:
+def _lines(text: str) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
+
+
+def _pages(docs: DataFrame) -> DataFrame:
     """Each distinct `page`, which sorts by document, with the `hashes` and `sizes` of its trimmed lines."""
-    lines = F.transform(_lines("text", ending), lambda line: F.btrim(line, F.lit(" \t\r"))).alias("lines")
+    lines = F.transform(_lines("text"), lambda line: F.btrim(line, F.lit(" \t\r"))).alias("lines")
     texts = docs.where("doc_id IS NOT NULL").select(origin(), lines)
     cut = f"transform(sequence(1, size(lines), {PAGE_LINES}), first -> slice(lines, first, {PAGE_LINES}))"
     pages = texts.selectExpr("origin", f"posexplode({cut}) AS (number, lines)").selectExpr(
-        "struct(origin, number) AS page",
+        f"struct(origin, number * {PAGE_LINES} AS first) AS page",
         f"transform(lines, line -> if(line = '', {BLANK}, xxhash64(line))) AS hashes",
         "transform(lines, line -> octet_length(line)) AS sizes",
     )
     return pages.distinct()
 
 
-def _overlapping(pages: DataFrame, rare_holders: int, passage_bytes: int) -> DataFrame:
-    """Each `page` with every page of an `earlier` document that it should be aligned with."""
-    lines = pages.selectExpr("page", "inline(array_distinct(arrays_zip(hashes, sizes))) AS (line, size)")
-    lines = lines.where("size > 0")
+def _with_first_holders(lines: DataFrame) -> DataFrame:
+    """The rows of `page` and `line` whose line an earlier document has: its `holders` and `earlier` page."""
     holders = measured(lines.groupBy("line").agg(F.expr("count(*) AS holders")).where("holders > 1"))
     shared = measured(skew_join(probably_among(lines, holders, ["line"]), holders, ["line"]))
     firsts = shared.groupBy("line").agg(F.expr("min(page) AS earlier"))
-    pairs = skew_join(shared, firsts, ["line"]).where("earlier.origin.doc_id < page.origin.doc_id")
+    return skew_join(shared, firsts, ["line"]).where("earlier.origin.doc_id < page.origin.doc_id")
+
+
+def _overlapping(pages: DataFrame, rare_holders: int, passage_bytes: int) -> DataFrame:
+    """Each `page` with every page of an `earlier` document that it should be aligned with."""
+    lines = pages.selectExpr("page", "inline(array_distinct(arrays_zip(hashes, sizes))) AS (line, size)")
+    pairs = _with_first_holders(lines.where("size > 0"))
     evidence = (F.min("holders") <= rare_holders) | (F.sum(F.col("size") + 1) > passage_bytes)
     return pairs.groupBy("page", "earlier").agg(evidence.alias("overlaps")).where("overlaps").drop("overlaps")
 
 
-def _doomed_lines(pages: DataFrame, pairs: DataFrame, block_bytes: int) -> DataFrame:
-    """Per `origin`, the sorted numbers of the lines that are `doomed`."""
+def _aligned_spans(pages: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
+    """Per `origin`, the sorted `spans` of its lines in common blocks. Without `sizes`, a line counts 1."""
 
     def align(ours: pa.Array, sizes: pa.Array, theirs: pa.Array) -> pa.Array:
-        def doomed(ours: list[int], sizes: list[int], theirs: list[int]) -> list[int]:
-            blocks = common_blocks(ours, theirs)
-            return [at for block in blocks if sum(sizes[at] for at in block) >= block_bytes for at in block]
+        def spans(*sides: pa.ListScalar) -> list[tuple]:
+            ones = [1] * len(sides[0])
+            return shared_spans(*(s.values.to_numpy().tolist() if s.is_valid else ones for s in sides), least)
 
-        rows = zip(ours, sizes, theirs)
-        return pa.array((doomed(*(side.as_py() for side in row)) for row in rows), pa.list_(pa.int32()))
+        return pa.array(map(spans, ours, sizes, theirs), _ARROW_SPANS)
 
-    both = skew_join(pairs, pages.selectExpr("page AS earlier", "hashes AS theirs"), ["earlier"])
-    both = skew_join(both, pages, ["page"])
-    aligned = both.select(
-        "page", F.arrow_udf(align, "array<int>")("hashes", "sizes", "theirs").alias("places")
-    )
+    pairs = measured(pairs)
+    theirs = probably_among(pages.selectExpr("page AS earlier", "hashes AS theirs"), pairs, ["earlier"])
+    both = skew_join(skew_join(pairs, theirs, ["earlier"]), probably_among(pages, pairs, ["page"]), ["page"])
+    aligned = both.select("page", F.arrow_udf(align, _SPANS)("hashes", "sizes", "theirs").alias("spans"))
     # The outer form keeps the planner from aligning a second time just to filter out empty lists.
-    lines = aligned.selectExpr("page", "explode_outer(places) AS place").groupBy("page.origin")
-    return lines.agg(F.expr(f"sort_array(collect_set(page.number * {PAGE_LINES} + place)) AS doomed"))
+    spans = aligned.selectExpr("page", "inline_outer(spans)").groupBy("page.origin")
+    span = "nvl2(start, struct(page.first + start AS start, page.first + stop AS stop), NULL)"
+    return spans.agg(F.expr(f"sort_array(collect_set({span})) AS spans")).where("size(spans) > 0")
 
 
 def remove_shared_blocks(
-    docs: DataFrame,
-    rare_holders: int = 50,
-    passage_bytes: int = 100,
-    block_bytes: int = 40,
-    ending: str = "\n",
-    name: str = "removed_lines",
+    docs: DataFrame, rare_holders: int = 50, passage_bytes: int = 100, block_bytes: int = 40
 ) -> DataFrame:
-    """All rows, with shared blocks deleted from `text`. The column `name` numbers those lines, from 0.
+    """All rows, with shared blocks deleted from `text`. `removed_lines` numbers those lines, from 0.
 
-    Lines end at `ending` and compare without the blanks around them. A document is later than
+    Lines end at a line feed and compare without the blanks around them. A document is later than
     those with a smaller `doc_id`. It is aligned with a line's first holder if the line is rare,
     that is on at most `rare_holders` pages. Frequent lines pair the two as well once they add up to
     `passage_bytes`, so a passage is found however often it is copied, while a common heading is no
-    sign of overlap. Aligned blocks of at least `block_bytes` are deleted. Alignment keeps the order
-    of lines, so of two blocks that have changed places only one goes.
+    sign of overlap. Aligned blocks of at least `block_bytes` are deleted, in whatever order they stand.
 
     Null texts, rows without an id and repeats inside one document stay as they are. Rows that share
-    an id are not later than each other. Other columns pass through, but `name` is replaced.
+    an id are not later than each other. Other columns pass through, but `removed_lines` is replaced.
     """
-    pages = measured(_pages(docs, ending))
-    doomed = _doomed_lines(pages, _overlapping(pages, rare_holders, passage_bytes), block_bytes)
+    pages = measured(_pages(docs))
+    spans = _aligned_spans(pages, _overlapping(pages, rare_holders, passage_bytes), block_bytes)
+    numbers = "flatten(transform(spans, span -> sequence(span.start, span.stop - 1)))"
+    doomed = spans.selectExpr("origin", f"sort_array(array_distinct({numbers})) AS doomed")
     decided = skew_join(wrapped(docs, origin()), broadcast_if_small(doomed), ["origin"], "left")
 
     def without_doomed(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "doomed")
-        return F.array_join(F.transform(kept, lambda at: lines[at]), ending)
+        return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
 
     # The list of one element names the split text, so that it is split once and not once per line.
-    rest = F.transform(F.array(_lines("row.text", ending)), without_doomed)[0]
+    rest = F.transform(F.array(_lines("row.text")), without_doomed)[0]
     text = F.when(F.isnull("doomed"), F.col("row.text")).otherwise(rest)
-    return unwrapped(decided, text=text, **{name: F.coalesce("doomed", F.array())})
+    return unwrapped(decided, text=text, removed_lines=F.coalesce("doomed", F.array()))
+
+
+def _sliding_pages(texts: list[bytes], mark_words: int) -> pa.Array:
+    """Each text's pages: the number of the `first` word, the `hashes` of the sliding lines, and the `marks`.
+
+    Marks are the hashes of some runs of `mark_words` words, chosen by winnowing (Schleimer, Wilkerson
+    and Aiken, 2003), so that all copies of a passage twice as long have one in common. Pages overlap
+    by enough to hold all of such a passage around each of their marks.
+    """
+    words = Words.of(texts, NON_BLANK)
+    bounds, runs = bounds_of(words.counts), window_hashes(words.hashes, mark_words)
+    padded = np.append(runs, np.zeros(mark_words, np.uint64))
+    at = np.arange(len(runs) + 1) + sliding_window_view(padded, mark_words).argmin(axis=1)
+    at = at[(np.diff(at, prepend=-1) > 0) & (at < len(runs))]
+    text = np.searchsorted(bounds, at, "right") - 1
+    inside = at + mark_words <= bounds[text + 1]
+    at, text = at[inside], text[inside]
+
+    n_pages = -(-words.counts // PAGE_LINES) * (words.counts >= mark_words)
+    owner, core = owners_of(n_pages), ranges(0, n_pages) * PAGE_LINES
+    first = np.maximum(core - mark_words - 1, 0)
+    n_words = np.minimum(core + PAGE_LINES + 2 * mark_words, words.counts[owner]) - first
+    n_lines = n_words - SLIDING_LINE_WORDS + 1
+    lines = window_hashes(words.hashes, SLIDING_LINE_WORDS)[ranges(bounds[owner] + first, n_lines)]
+    page = bounds_of(n_pages)[text] + (at - bounds[text]) // PAGE_LINES
+    pages = as_structs(
+        first=first.astype(np.int32),
+        hashes=as_lists(lines.astype(np.int32), n_lines),
+        marks=as_lists(runs[at].view(np.int64), np.bincount(page, minlength=len(owner))),
+    )
+    return as_lists(pages, n_pages)
 
 
-def remove_shared_sentences(docs: DataFrame, passage_bytes: int = 150) -> DataFrame:
-    """`remove_shared_blocks` with each sentence as a line, for passages copied into the middle of one.
+def cut_passages(text: bytes, spans: Iterable[tuple], least: int) -> tuple[bytes, list[tuple]]:
+    """The text without each stretch of `least` or more words that sorted `spans` cover, and those stretches.
 
-    Only runs of at least `passage_bytes` go, and are numbered in `removed_sentences`. A passage's
-    first and last sentence stay if they have merged with the words around them.
+    Of the white space on the two sides of a cut, the side with more line feeds stays.
     """
-    return remove_shared_blocks(docs, 0, passage_bytes, passage_bytes, ending=". ", name="removed_sentences")
+    stretches: list[tuple] = []
+    for start, stop in spans:
+        if stretches and start <= stretches[-1][1]:
+            start, reached = stretches.pop()
+            stop = max(stop, reached)
+        stretches.append((start, stop))
+    stretches = [(start, stop) for start, stop in stretches if stop - start >= least]
+    words = Words.of([text], NON_BLANK)
+    # Gap i is the white space before word i.
+    gap_starts = np.append(0, words.starts + words.lengths - 1)
+    gap_stops = np.append(words.starts - 1, len(text))
+    kept, done = [], 0
+    for start, stop in stretches:
+        gaps = (text[gap_starts[at] : gap_stops[at]] for at in (start, stop))
+        kept.append(text[done : gap_starts[start]])
+        if start > 0 and stop < len(words.starts):
+            kept.append(max(gaps, key=lambda gap: gap.count(b"\n")))
+        done = gap_stops[stop]
+    return b"".join([*kept, text[done:]]), stretches
+
+
+def remove_shared_passages(docs: DataFrame, passage_words: int = 50) -> DataFrame:
+    """All rows, with shared passages deleted from `text` wherever they begin and end.
+
+    Words lie between ASCII white space, with A-Z lower-cased, and every five in a row are a line.
+    A document is aligned with the first holder of each of its marks. Aligned blocks of half of
+    `passage_words` count, and are deleted where they cover `passage_words` or more without a gap. So
+    a passage also goes if its parts were first seen in different documents. `removed_words` has the
+    `start` and exclusive `stop` of each cut, in words from 0.
+
+    Null texts, rows without an id and repeats inside one document stay as they are. Rows that share
+    an id are not later than each other. Other columns pass through, but `removed_words` is replaced.
+    """
+    mark_words = passage_words // 2
+    if mark_words < SLIDING_LINE_WORDS:
+        raise ValueError(f"A passage needs at least {2 * SLIDING_LINE_WORDS} words.")
+    schema = "array<struct<first: int, hashes: array<int>, marks: array<long>>>"
+    paged = map_texts("text", lambda texts: _sliding_pages(texts, mark_words), schema)
+    pages = docs.where("doc_id IS NOT NULL").select(origin(), paged.alias("pages"))
+    pages = pages.selectExpr("origin", "inline_outer(pages)")
+    pages = measured(pages.selectExpr("struct(origin, first) AS page", "hashes", "marks"))
+    pairs = _with_first_holders(pages.selectExpr("page", "explode(marks) AS line")).select("page", "earlier")
+    pages = pages.selectExpr("page", "hashes", "cast(NULL AS array<int>) AS sizes")
+    spans = _aligned_spans(pages, pairs.distinct(), mark_words - SLIDING_LINE_WORDS + 1)
+    word_stops = f"transform(spans, span -> span.stop + {SLIDING_LINE_WORDS - 1}) AS stops"
+    spans = broadcast_if_small(spans.selectExpr("origin", "spans.start AS starts", word_stops))
+
+    def cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        rows = zip(texts, starts.to_pylist(), stops.to_pylist())
+        cuts = (own and cut_passages(text.as_py(), zip(own, ends), passage_words) for text, own, ends in rows)
+        return pa.array(cuts, pa.struct({"text": pa.binary(), "removed": _ARROW_SPANS}))
+
+    # Marked so that a later filter on the result does not cut every text a second time.
+    cutting = F.arrow_udf(cut, f"struct<text: binary, removed: {_SPANS}>").asNondeterministic()
+    decided = skew_join(wrapped(docs, origin()), spans, ["origin"], "left")
+    touched = F.when(F.isnotnull("starts"), utf8("row.text"))
+    return unwrapped(
+        decided.withColumn("cut", cutting(touched, "starts", "stops")),
+        text=F.expr("coalesce(string(cut.text), row.text)"),
+        removed_words=F.coalesce("cut.removed", F.array()),
+    )
+
+
+def remove_shared_text(docs: DataFrame) -> DataFrame:
+    """`remove_shared_blocks`, then `remove_shared_passages` on the rest. `changed` tells if either cut."""
+    cleaned = remove_shared_passages(remove_shared_blocks(docs))
+    return cleaned.withColumn("changed", F.expr("size(removed_lines) + size(removed_words) > 0"))

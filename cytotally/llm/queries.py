@@ -54,8 +54,8 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the blocks that an earlier one has: first of lines, then inside lines."""
-    cleaned = line_dedup.remove_shared_sentences(line_dedup.remove_shared_blocks(_documents(spark, data_dir)))
-    return cleaned.withColumn("changed", F.expr("size(removed_lines) + size(removed_sentences) > 0"))
+    use_small_transfers(spark)
+    return line_dedup.remove_shared_text(_documents(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

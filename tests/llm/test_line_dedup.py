@@ -1,3 +1,4 @@
+import random
 from itertools import combinations, pairwise
 
 import hypothesis
@@ -88,9 +89,49 @@ def test_the_report_also_removes_passages_from_inside_lines(spark, tmp_path):
     rows += [(3, sentences(30, 2, 31)), *odd_rows()]
     frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     expected = [(*row, [], [], False) for row in rows if row[0] != 2]
-    expected.append((2, sentences(20, 21), [0], [1, 2, 3, 4, 5], True))
+    expected.append((2, sentences(20, 21), [0], [(12, 72)], True))
     assert ordered(queries.deduplicated_lines(spark, tmp_path).collect()) == ordered(expected)
 
 
-def test_empty_table(spark):
-    assert line_dedup.remove_shared_blocks(frame(spark, [])).collect() == []
+def test_moved_and_repeated_blocks_are_all_found():
+    ours, theirs = [4, 5, 6, 9, 1, 2, 8, 3], [1, 2, 3, 4, 5, 6]
+    assert line_dedup.shared_spans(ours, [1] * 8, theirs, 2) == [(0, 3), (4, 6)]
+    assert line_dedup.shared_spans([7, 8, 7, 7], [2] * 4, [7], 2) == [(0, 1), (2, 4)]
+
+
+@pytest.mark.parametrize(
+    "spans, text, stretches",
+    [
+        ([(1, 3)], b"a\nd e f", [(1, 3)]),
+        ([(0, 2), (4, 6)], b"c\nd", [(0, 2), (4, 6)]),
+        ([(0, 1), (3, 4), (4, 5)], b"a b c\nf", [(3, 5)]),
+        ([(0, 6), (1, 2)], b"", [(0, 6)]),
+    ],
+)
+def test_cuts_join_their_spans_and_keep_line_ends(spans, text, stretches):
+    assert line_dedup.cut_passages(b"a b c\nd e f", spans, 2) == (text, stretches)
+
+
+@pytest.mark.parametrize("changes", [{}, NO_BROADCASTS])
+def test_passages_of_fifty_words_go_to_the_word_and_shorter_ones_stay(spark, settings, changes):
+    settings(changes)
+    draws, source = random.Random(0), [f"é{n}" for n in range(3000)]
+    cases = [(0, " ".join(source), " ".join(source), [])]
+    for doc_id in range(1, 400):
+        size, own = draws.choice([49, 50, 50, 51, 700]), [f"{doc_id}x{n}" for n in range(600)]
+        at, start = draws.choice([0, 600, draws.randrange(440, 540)]), draws.randrange(len(source) - size)
+        passage = "".join(word + draws.choice("   \n") for word in source[start : start + size]).strip()
+        text = " ".join([*own[:at], passage, *own[at:]])
+        cases.append((doc_id, text, *((text, []) if size < 50 else (" ".join(own), [(at, at + size)]))))
+    cases += [cases[-1], (None, cases[0][1], cases[0][1], [])]
+    cases += [(400, "la " * 60, "la " * 60, []), (401, "oh " + "LA " * 900, "oh", [(1, 901)])]
+    cases += [(doc_id, text, text, []) for doc_id, text in odd_rows()]
+    cleaned = line_dedup.remove_shared_passages(frame(spark, [case[:2] for case in cases]))
+    assert cleaned.columns == ["doc_id", "text", *CLASHING, "removed_words"]
+    assert ordered(cleaned.collect()) == ordered((n, text, *CLASHING, cuts) for n, _, text, cuts in cases)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
+@pytest.mark.parametrize("remove", [line_dedup.remove_shared_blocks, line_dedup.remove_shared_passages])
+def test_tables_without_words(spark, remove, rows):
+    assert ordered(remove(frame(spark, rows)).collect()) == [(*row, *CLASHING, []) for row in rows]
