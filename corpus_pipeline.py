@@ -24,13 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks that an earlier document has, renew `n_chars`, and drop what is left blank."""
-    cleaned = line_dedup.remove_shared_blocks(wrapped(docs, F.col("doc_id"), F.col("text")))
-    cleaned = cleaned.where(r"size(removed_lines) = 0 OR text RLIKE '\\S'")
+    """Delete the lines and passages that an earlier document has, renew `n_chars`, and drop emptied texts."""
+    use_small_transfers(spark)
+    cleaned = line_dedup.remove_shared_text(wrapped(docs, F.col("doc_id"), F.col("text")))
+    cleaned = cleaned.where(r"NOT changed OR text RLIKE '\\S'")
     renewed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        renewed["n_chars"] = F.when(F.size("removed_lines") > 0, n_chars).otherwise(F.col("row.n_chars"))
+        renewed["n_chars"] = F.when(F.col("changed"), n_chars).otherwise(F.col("row.n_chars"))
     return unwrapped(cleaned, **renewed)
 
 
