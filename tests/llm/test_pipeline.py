@@ -22,8 +22,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     rows += [
         (200, prose(1, 60)),
         (201, f"{prose(2, 60)}\n{prose(201, 30)}"),
-        (202, f"{prose(3, 60)} more"),
+        (202, " more ".join([prose(3, 30), prose(3, 60).split(" ", 30)[30]])),
         (203, f"{prose(203, 40)} {prose('exam', 12).replace(' ', ', ')}"),
+        (204, f"{prose(204, 30)} {prose(5, 55)}"),
     ]
     write_tables(spark, tmp_path, rows, [(n, int(n % 4 == 0)) for n in range(100)], [(1, prose("exam", 30))])
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
@@ -35,9 +36,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
     kept = docs.collect()
     assert len(kept) == len(set(rows)) - sum(map(len, planted))
-    assert [(row.text, row.n_chars) for row in kept if row.doc_id == 201] == [
-        (prose(201, 30), len(prose(201, 30)))
-    ]
+    for doc_id in (201, 204):
+        own = prose(doc_id, 30)
+        assert [(row.text, row.n_chars) for row in kept if row.doc_id == doc_id] == [(own, len(own))]
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     encode = whole_text_encoder(PACKING_TOKENIZER)
     packed = [(piece.doc_id, token) for piece in pieces for token in np.frombuffer(piece.ids, "<u4").tolist()]
