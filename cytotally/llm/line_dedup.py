@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +101,8 @@ def shared_spans(ours: Sequence[int], sizes: Sequence[int], theirs: Sequence[int
     left, known, spans = list(ours), set(theirs), []
     while sum(size for line, size in zip(left, sizes) if line in known) >= least:
         aligned = {left[at] for block in large(common_blocks(left, theirs)) for at in block}
+        # Short lines can outvote a line that has moved and is a block by itself.
+        aligned = aligned or {line for line, size in zip(left, sizes) if size >= least and line in known}
         if not aligned:
             break
         stretches = groupby(range(len(left)), key=lambda at: left[at] in aligned)
@@ -110,6 +112,27 @@ def shared_spans(ours: Sequence[int], sizes: Sequence[int], theirs: Sequence[int
     return sorted(spans)
 
 
+def squeezed(ours: np.ndarray, theirs: np.ndarray) -> tuple[list[int], list[int], list[int]]:
+    """Our lines, their sizes and their lines, with each run that can only align as a whole made one line.
+
+    These are the runs that the other side lacks, and those that each side has once. A size counts lines.
+    """
+    distinct, codes = np.unique(np.append(ours, theirs), return_inverse=True)
+    here, there = codes[: len(ours)] + 1, codes[len(ours) :] + 1
+    our_uses, their_uses = (np.bincount(side, minlength=len(distinct) + 1) for side in (here, there))
+    meetings, follower = our_uses * their_uses, np.zeros_like(our_uses)
+    follower[there[:-1]] = there[1:]
+    joined = (follower[here[:-1]] == here[1:]) & (meetings[here[:-1]] == 1) & (meetings[here[1:]] == 1)
+    continues, lone = np.zeros(len(meetings), bool), meetings == 0
+    continues[here[1:][joined]] = True
+    our_heads, their_heads = (
+        np.flatnonzero(np.append(True, ~(continues[side[1:]] | lone[side[1:]] & lone[side[:-1]])))
+        for side in (here, there)
+    )
+    sizes = [stop - start for start, stop in pairwise([*our_heads.tolist(), len(ours)])]
+    return here[our_heads].tolist(), sizes, there[their_heads].tolist()
+
+
 def _lines(text: str) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
@@ -143,20 +166,16 @@ def _overlapping(pages: DataFrame, rare_holders: int, passage_bytes: int) -> Dat
     return pairs.groupBy("page", "earlier").agg(evidence.alias("overlaps")).where("overlaps").drop("overlaps")
 
 
-def _aligned_spans(pages: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
-    """Per `origin`, the sorted `spans` of its lines in common blocks. Without `sizes`, a line counts 1."""
+def _aligned_spans(pages: DataFrame, pairs: DataFrame, spans_of: Callable[..., list[tuple]]) -> DataFrame:
+    """Per `origin`, the sorted `spans` that `spans_of` finds in the `lines` of a page and an earlier one."""
 
-    def align(ours: pa.Array, sizes: pa.Array, theirs: pa.Array) -> pa.Array:
-        def spans(*sides: pa.ListScalar) -> list[tuple]:
-            ones = [1] * len(sides[0])
-            return shared_spans(*(s.values.to_numpy().tolist() if s.is_valid else ones for s in sides), least)
-
-        return pa.array(map(spans, ours, sizes, theirs), _ARROW_SPANS)
+    def align(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        return pa.array(map(spans_of, ours, theirs), _ARROW_SPANS)
 
     pairs = measured(pairs)
-    theirs = probably_among(pages.selectExpr("page AS earlier", "hashes AS theirs"), pairs, ["earlier"])
+    theirs = probably_among(pages.selectExpr("page AS earlier", "lines AS theirs"), pairs, ["earlier"])
     both = skew_join(skew_join(pairs, theirs, ["earlier"]), probably_among(pages, pairs, ["page"]), ["page"])
-    aligned = both.select("page", F.arrow_udf(align, _SPANS)("hashes", "sizes", "theirs").alias("spans"))
+    aligned = both.select("page", F.arrow_udf(align, _SPANS)("lines", "theirs").alias("spans"))
     # The outer form keeps the planner from aligning a second time just to filter out empty lists.
     spans = aligned.selectExpr("page", "inline_outer(spans)").groupBy("page.origin")
     span = "nvl2(start, struct(page.first + start AS start, page.first + stop AS stop), NULL)"
@@ -177,8 +196,14 @@ def remove_shared_blocks(
     Null texts, rows without an id and repeats inside one document stay as they are. Rows that share
     an id are not later than each other. Other columns pass through, but `removed_lines` is replaced.
     """
+
+    def spans_of(ours: pa.StructScalar, theirs: pa.StructScalar) -> list[tuple]:
+        sides = ours["hashes"], ours["sizes"], theirs["hashes"]
+        return shared_spans(*(side.values.to_numpy().tolist() for side in sides), block_bytes)
+
     pages = measured(_pages(docs))
-    spans = _aligned_spans(pages, _overlapping(pages, rare_holders, passage_bytes), block_bytes)
+    pairs = _overlapping(pages, rare_holders, passage_bytes)
+    spans = _aligned_spans(pages.selectExpr("page", "struct(hashes, sizes) AS lines"), pairs, spans_of)
     numbers = "flatten(transform(spans, span -> sequence(span.start, span.stop - 1)))"
     doomed = spans.selectExpr("origin", f"sort_array(array_distinct({numbers})) AS doomed")
     decided = skew_join(wrapped(docs, origin()), broadcast_if_small(doomed), ["origin"], "left")
@@ -194,7 +219,7 @@ def remove_shared_blocks(
 
 
 def _sliding_pages(texts: list[bytes], mark_words: int) -> pa.Array:
-    """Each text's pages: the number of the `first` word, the `hashes` of the sliding lines, and the `marks`.
+    """Each text's pages: the number of the `first` word, its sliding `lines` as 32-bit hashes, its `marks`.
 
     Marks are the hashes of some runs of `mark_words` words, chosen by winnowing (Schleimer, Wilkerson
     and Aiken, 2003), so that all copies of a passage twice as long have one in common. Pages overlap
@@ -216,9 +241,10 @@ def _sliding_pages(texts: list[bytes], mark_words: int) -> pa.Array:
     n_lines = n_words - SLIDING_LINE_WORDS + 1
     lines = window_hashes(words.hashes, SLIDING_LINE_WORDS)[ranges(bounds[owner] + first, n_lines)]
     page = bounds_of(n_pages)[text] + (at - bounds[text]) // PAGE_LINES
+    buffers = [None, pa.py_buffer(4 * bounds_of(n_lines).astype(np.int32)), pa.py_buffer(lines.astype("<u4"))]
     pages = as_structs(
         first=first.astype(np.int32),
-        hashes=as_lists(lines.astype(np.int32), n_lines),
+        lines=pa.Array.from_buffers(pa.binary(), len(owner), buffers),
         marks=as_lists(runs[at].view(np.int64), np.bincount(page, minlength=len(owner))),
     )
     return as_lists(pages, n_pages)
@@ -265,14 +291,20 @@ def remove_shared_passages(docs: DataFrame, passage_words: int = 50) -> DataFram
     mark_words = passage_words // 2
     if mark_words < SLIDING_LINE_WORDS:
         raise ValueError(f"A passage needs at least {2 * SLIDING_LINE_WORDS} words.")
-    schema = "array<struct<first: int, hashes: array<int>, marks: array<long>>>"
+    schema = "array<struct<first: int, lines: binary, marks: array<long>>>"
     paged = map_texts("text", lambda texts: _sliding_pages(texts, mark_words), schema)
     pages = docs.where("doc_id IS NOT NULL").select(origin(), paged.alias("pages"))
     pages = pages.selectExpr("origin", "inline_outer(pages)")
-    pages = measured(pages.selectExpr("struct(origin, first) AS page", "hashes", "marks"))
+    pages = measured(pages.selectExpr("struct(origin, first) AS page", "lines", "marks"))
     pairs = _with_first_holders(pages.selectExpr("page", "explode(marks) AS line")).select("page", "earlier")
-    pages = pages.selectExpr("page", "hashes", "cast(NULL AS array<int>) AS sizes")
-    spans = _aligned_spans(pages, pairs.distinct(), mark_words - SLIDING_LINE_WORDS + 1)
+
+    def spans_of(*sides: pa.BinaryScalar) -> list[tuple]:
+        ours, sizes, theirs = squeezed(*(np.frombuffer(side.as_py(), "<u4") for side in sides))
+        spans = shared_spans(ours, sizes, theirs, mark_words - SLIDING_LINE_WORDS + 1)
+        places = [0, *accumulate(sizes)]
+        return [(places[start], places[stop]) for start, stop in spans]
+
+    spans = _aligned_spans(pages.drop("marks"), pairs.distinct(), spans_of)
     word_stops = f"transform(spans, span -> span.stop + {SLIDING_LINE_WORDS - 1}) AS stops"
     spans = broadcast_if_small(spans.selectExpr("origin", "spans.start AS starts", word_stops))
 

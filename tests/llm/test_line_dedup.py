@@ -2,6 +2,7 @@ import random
 from itertools import combinations, pairwise
 
 import hypothesis
+import numpy as np
 import pytest
 from hypothesis import strategies as st
 
@@ -97,6 +98,12 @@ def test_moved_and_repeated_blocks_are_all_found():
     ours, theirs = [4, 5, 6, 9, 1, 2, 8, 3], [1, 2, 3, 4, 5, 6]
     assert line_dedup.shared_spans(ours, [1] * 8, theirs, 2) == [(0, 3), (4, 6)]
     assert line_dedup.shared_spans([7, 8, 7, 7], [2] * 4, [7], 2) == [(0, 1), (2, 4)]
+    assert line_dedup.shared_spans([1, 9, 2, 3], [1, 1, 1, 5], [3, 1, 2], 5) == [(3, 4)]
+
+
+def test_runs_that_align_as_a_whole_are_squeezed():
+    ours, theirs = np.array([1, 2, 3, 4, 5, 6, 6]), np.array([3, 4, 5, 6, 7, 8])
+    assert line_dedup.squeezed(ours, theirs) == ([1, 3, 6, 6], [2, 3, 1, 1], [3, 6, 7])
 
 
 @pytest.mark.parametrize(
