@@ -189,22 +189,26 @@ def _broadcast_score(model: BloomModel) -> Column:
     return map_texts("text", score, "double")
 
 
-def _routed_scores(texts: DataFrame, model: BloomModel) -> DataFrame:
-    """The `score` of each `number` and `text`. A block of texts asks each shard about its keys once."""
-    layout, smoothing = model.layout, model.smoothing
+def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each `block` of about a MiB with its `rows` and their `texts`, and the number of blocks."""
+    place = map_texts("text", lambda batch: pa.array(np.arange(len(batch))), "long").alias("place")
+    rows = numbered(wrapped(docs, place), "number")
+    blocks = rows.groupBy(F.expr("number - place AS block")).agg(F.collect_list("row").alias("rows"))
+    texts = F.transform("rows", lambda row: utf8(row["text"]))
+    return blocks.withColumn("texts", texts), rows.where("place = 0").count()
 
-    def index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, block in text_batches(batch["text"]):
-                keys, counts = layout.keys(block)
-                distinct, codes = np.unique(keys.ravel().view(np.int64), return_inverse=True)
-                lists = {"numbers": batch["number"][rows], "counts": counts, "keys": distinct, "codes": codes}
-                yield pa.record_batch({name: as_lists(own, [len(own)]) for name, own in lists.items()})
+
+def _routed_scores(docs: DataFrame, model: BloomModel) -> DataFrame:
+    """Each `row` with its `score`. A block of texts asks each shard about its keys once.
+
+    Keys are several times as large as their texts, so they are computed twice and never stored.
+    """
+    layout, smoothing = model.layout, model.smoothing
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, keys in zip(batch["block"].to_pylist(), batch["keys"]):
-                questions = _by_shard(keys.values.to_numpy())
+            for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
+                questions = _by_shard(np.unique(layout.keys(texts.as_py())[0], return_counts=True)[0])
                 yield pa.record_batch({**questions, "block": np.full(len(questions["shard"]), block)})
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
@@ -213,27 +217,26 @@ def _routed_scores(texts: DataFrame, model: BloomModel) -> DataFrame:
         levels = probe_levels(words, np.array([0, len(words)]), prints.view(np.uint32).astype(np.uint64))
         return questions.select(["block", "shard"]).append_column("levels", as_lists(levels, sizes))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in zip(*batch.columns):
-                numbers, counts, codes, levels = (own.values.to_numpy() for own in block)
-                scores = smoothing.log_probabilities(levels[codes].reshape(layout.order, -1), counts)
-                yield pa.record_batch({"number": numbers, "score": scores})
+    def score_block(texts: pa.ListScalar, levels: pa.ListScalar) -> np.ndarray:
+        keys, counts = layout.keys(texts.as_py())
+        _, codes = np.unique(keys, return_inverse=True)
+        return smoothing.log_probabilities(levels.values.to_numpy()[codes], counts)
+
+    def score(texts: pa.Array, levels: pa.Array) -> pa.Array:
+        return pa.array(map(score_block, texts, levels), pa.list_(pa.float64()))
 
-    schema = ", ".join(f"{name} array<long>" for name in ("numbers", "counts", "keys", "codes"))
-    blocks = numbered(texts.mapInArrow(index_blocks, schema), "block")
+    blocks, n_blocks = _blocks(docs)
     # Every block asks for the commonest n-grams, so each lane of blocks has its own copy of a shard.
-    lanes = blocks.count() // _BLOCKS_PER_LANE + 1
-    questions = blocks.select("block", "keys").mapInArrow(ask, "shard long, prints array<int>, block long")
+    lanes = n_blocks // _BLOCKS_PER_LANE + 1
+    questions = blocks.select("block", "texts").mapInArrow(ask, "shard long, prints array<int>, block long")
     questions = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes))).groupBy("shard", "lane")
     lane = F.expr(f"explode(sequence(0, {lanes - 1}))")
     shards = model.filters.withColumn("lane", lane).groupBy("shard", "lane")
     answers = questions.cogroup(shards).applyInArrow(answer, "block long, shard long, levels array<byte>")
     levels = F.expr("flatten(sort_array(collect_list(struct(shard, levels))).levels) AS levels")
-    answered = blocks.join(answers.groupBy("block").agg(levels), "block")
-    return answered.select("numbers", "counts", "codes", "levels").mapInArrow(
-        score, "number long, score double"
-    )
+    answered = blocks.join(answers.groupBy("block").agg(levels), "block", "left")
+    scored = answered.select("rows", F.arrow_udf(score, "array<double>")("texts", "levels").alias("scores"))
+    return scored.selectExpr("inline_outer(arrays_zip(rows, scores)) AS (row, score)")
 
 
 def with_scores(
@@ -246,6 +249,4 @@ def with_scores(
     """
     if 8 * (model.filters.agg(F.sum("n_words")).first()[0] or 0) <= broadcast_bytes:
         return docs.withColumn(name, _broadcast_score(model))
-    rows = numbered(wrapped(docs), "number")
-    scores = _routed_scores(rows.select("number", utf8("row.text").alias("text")), model)
-    return unwrapped(rows.join(scores, "number"), **{name: F.col("score")})
+    return unwrapped(_routed_scores(docs, model), **{name: F.col("score")})
