@@ -1,7 +1,7 @@
 """The exact numbers of box plots, without sorting a whole box.
 
-The values are cut into slices of about equal size. A histogram tells which few hold a quartile or a
-fence, and only those are shuffled. The rows are scanned several times, so checkpoint costly ones.
+The values are cut into slices of about equal size. A histogram tells which few hold a quartile, and
+only those are shuffled. The rows are scanned several times, so checkpoint costly ones.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytotally.operators.joins import probably_among, skew_join
+from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Measure
 from cytotally.operators.ordered import COUNTED, SLICE, value_sliced, whole
 from cytotally.runtime import measured
@@ -32,21 +32,19 @@ def _sliced(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame
     return value_sliced(measure.present(rows, *keys), keys)
 
 
-def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each slice's `_min` and `_max`, its box's size `n`, and the weight `_before` and `_through` it."""
+def _quartile_slices(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The slices, six a box at most, that hold a quartile: the box's size `n` and the weight `_before`."""
     box = Window.partitionBy(*keys).orderBy(SLICE)
-    slices = values.groupBy(SLICE, *keys).agg(
-        F.expr("sum(_weight) AS _held"), F.expr("min(_value) AS _min"), F.expr("max(_value) AS _max")
-    )
+    slices = values.groupBy(SLICE, *keys).agg(F.expr("sum(_weight) AS _held"))
     placed = slices.withColumns({"n": F.sum("_held").over(whole(box)), "_through": F.sum("_held").over(box)})
-    return measured(placed.withColumn("_before", F.expr("_through - _held")))
+    holds = " OR ".join(f"_through >= floor({at}) AND _before < ceil({at})" for at in _POSITIONS.values())
+    placed = placed.withColumn("_before", F.expr("_through - _held"))
+    return measured(placed.where(holds).select(SLICE, *keys, "n", "_before"))
 
 
-def _quartiles(values: DataFrame, histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    holds = " OR ".join(f"_through >= floor({at}) AND _before < ceil({at})" for at in _POSITIONS.values())
-    slices, place = histogram.where(holds).select(SLICE, *keys, "n", "_before"), [SLICE, *keys]
-    levels = probably_among(values, slices, place).groupBy(*place, "_value")
-    telling = skew_join(levels.agg(F.expr("sum(_weight) AS _weight")), slices, place, null_safe=True)
+def _quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    telling = skew_join(values, _quartile_slices(values, keys), [SLICE, *keys], null_safe=True)
+    telling = telling.groupBy(SLICE, *keys, "n", "_before", "_value").agg(F.expr("sum(_weight) AS _weight"))
     through = F.col("_before") + F.sum("_weight").over(Window.partitionBy(SLICE, *keys).orderBy("_value"))
     low, high = (f"min(if(_through >= {rounded}({{0}}), _value, NULL))" for rounded in ("floor", "ceil"))
     interpolated = f"{low} + ({{0}} - floor({{0}})) * ({high} - {low})".format
@@ -56,16 +54,9 @@ def _quartiles(values: DataFrame, histogram: DataFrame, keys: Sequence[str]) ->
 
 def box_summary(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
     """`n`, the quartiles and the whiskers per box. A whisker ends at the furthest value within its fence."""
-    values = _sliced(rows, keys, measure)
-    histogram = _histogram(values, keys)
-    quartiles = _quartiles(values, histogram, keys)
-    # That value is the least or greatest of its slice, unless the fence runs through the slice.
-    crossed = " OR ".join(f"{fence} BETWEEN _min AND _max" for fence in (_LOWER_FENCE, _UPPER_FENCE))
-    fenced = skew_join(histogram.drop("n"), quartiles, keys, null_safe=True).where(crossed)
-    ends = histogram.select(*keys, F.expr("explode(array(_min, _max)) AS _value"))
-    candidates = ends.union(probably_among(values, fenced, [SLICE, *keys]).select(ends.columns))
+    quartiles = _quartiles(_sliced(rows, keys, measure), keys)
     return (
-        skew_join(candidates, quartiles, keys, null_safe=True)
+        skew_join(measure.present(rows, *keys), quartiles, keys, null_safe=True)
         .groupBy(*keys, "n", *QUARTILES)
         .agg(
             F.expr(f"least(q1, min(if(_value >= {_LOWER_FENCE}, _value, NULL))) AS lower_whisker"),
@@ -77,7 +68,6 @@ def box_summary(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataF
 
 def box_outliers(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
     """The rows whose value lies strictly beyond a fence of their box."""
-    values = _sliced(rows, keys, measure)
-    hinges = _quartiles(values, _histogram(values, keys), keys)
+    hinges = _quartiles(_sliced(rows, keys, measure), keys)
     fenced = skew_join(measure.present(rows, "*"), hinges.select(*keys, "q1", "q3"), keys, null_safe=True)
     return fenced.where(f"_value < {_LOWER_FENCE} OR _value > {_UPPER_FENCE}").select(rows.columns)

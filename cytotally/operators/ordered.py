@@ -8,7 +8,9 @@ summary of each slice is brought together per group. Results do not depend on wh
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -52,11 +54,11 @@ def value_sliced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stride = rows.count() // min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS) + 2
     drawn = rows.where(F.pmod(F.xxhash64(*keys, "_value"), F.lit(stride)) == 0)
-    cuts = ",".join(drawn.agg(F.expr("cast(sort_array(collect_set(_value)) AS array<string>)")).first()[0])
-    cut = f"get(try_cast(split('{cuts}', ',') AS array<double>), below + step - 1)"
-    halving = ", ".join(str(1 << bit) for bit in range(cuts.count(",").bit_length(), -1, -1))
-    search = f"aggregate(array({halving}), 0, (below, step) -> if({cut} <= _value, below + step, below))"
-    return rows.withColumn(SLICE, F.expr(search))
+    cuts = sorted({-inf, 0.0, inf, *drawn.agg(F.collect_set("_value")).first()[0]})
+    # Adding 0 turns -0.0, which the search would tell from 0.0, into 0.0.
+    placed = rows.withColumn("_place", F.expr("coalesce(_value, 0) + 0D"))
+    sliced = Bucketizer(splits=cuts, inputCol="_place", outputCol=SLICE).transform(placed)
+    return sliced.withColumn(SLICE, F.col(SLICE).cast("int")).drop("_place")
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], measure: Measure, by: Sequence[str] = ()) -> DataFrame:

@@ -78,7 +78,7 @@ def cohort_points(
     """The same points straight from the tables, joined before the unpivot multiplies the rows.
 
     A row whose id is its own has its counts with it. Only ids that may be on several are joined by id.
-    Set `reused` to checkpoint the joins for operators that scan the points several times.
+    Set `reused` to write the joined rows out for operators that scan the points several times.
     """
     ids = ["sample", "response", DAY, "weight"]
     named = samples.dropna(subset="sample")
@@ -89,7 +89,7 @@ def cohort_points(
     tubes = CELLS.passing(shared.select("sample", *POPULATIONS))
     shared = skew_join(tubes, cohort_labels(shared, subjects, cohort), ["sample"])
     labelled = single.select(shared.columns).union(shared)
-    return CELLS.long(checkpoint(labelled) if reused else labelled, ids)
+    return CELLS.long(measured(labelled) if reused else labelled, ids)
 
 
 def listed(points: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from cytotally.operators.components import connected_components, shared_value_ed
 from cytotally.operators.counting import repeated
 from cytotally.operators.joins import probably_among, skew_join
 from cytotally.operators.measure import Arms, Measure
-from cytotally.operators.ordered import SLICE, nearby, range_sliced, running
+from cytotally.operators.ordered import SLICE, nearby, range_sliced, running, value_sliced
 from cytotally.plans import comparison, frequencies
 from cytotally.queries import checks, steps
 from cytotally.queries.tables import new_store, read_table, table_path
@@ -62,6 +62,14 @@ def test_bounded_window_equals_a_plain_window(unevenly_sliced):
     assert rows_of(nearby(unevenly_sliced, ["key"], ["at"], 3, columns)) == rows_of(expected)
 
 
+def test_value_slices_rise_with_the_value_and_keep_both_zeros_together(spark):
+    values = [-float("inf"), *map(float, range(-40, 0)), -0.0, *map(float, range(40)), float("inf")]
+    rows = spark.createDataFrame(enumerate([*values, None]), "at int, _value double")
+    *slices, of_null = [row[SLICE] for row in value_sliced(rows, []).orderBy("at").collect()]
+    assert slices == sorted(slices) and len(set(slices)) > 10
+    assert slices[41] == slices[42] == of_null
+
+
 def test_range_slices_split_a_single_key(spark):
     rows = spark.range(4000).withColumn("key", F.lit("hot"))
     assert range_sliced(rows, ["key", "id"]).groupBy(SLICE).count().agg(F.max("count")).first()[0] < 1500
