@@ -1,7 +1,7 @@
 """Deleting the blocks of lines that a document shares with an earlier one.
 
 Overlapping documents are found through the hashes of their lines, and aligned by patience diff.
-A document is paired only with the first holder of each of its lines. So a passage in a million
+A document is paired only with the first holder of each of its hashes. So a passage in a million
 documents makes a million pairs, not their square, and its first occurrence always survives.
 
 Only hashes are shuffled. Long documents are aligned page by page, which bounds the size of a pair.
@@ -33,6 +33,8 @@ BLANK = 0
 SLIDING_LINE_WORDS = 5
 _SPANS = "array<struct<start: int, stop: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
+_RUNS = "array<struct<start: int, line: long>>"
+_IS_LATER = "earlier.origin.doc_id < page.origin.doc_id"
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -133,6 +135,25 @@ def squeezed(ours: np.ndarray, theirs: np.ndarray) -> tuple[list[int], list[int]
     return here[our_heads].tolist(), sizes, there[their_heads].tolist()
 
 
+def _joined(spans: Iterable[tuple]) -> list[tuple]:
+    """The stretches that sorted `spans` cover without a gap."""
+    stretches: list[tuple] = []
+    for start, stop in spans:
+        if stretches and start <= stretches[-1][1]:
+            start, reached = stretches.pop()
+            stop = max(stop, reached)
+        stretches.append((start, stop))
+    return stretches
+
+
+def _with_runs(spans: list[tuple], starts: np.ndarray, stops: np.ndarray) -> list[tuple]:
+    """Aligned `spans`, joined with runs that both sides have. Anchors elsewhere can outvote such a run."""
+    for start, stop in spans:
+        outside = (starts < start) | (stops > stop)
+        starts, stops = starts[outside], stops[outside]
+    return _joined(sorted([*spans, *zip(starts.tolist(), stops.tolist())]))
+
+
 def _lines(text: str) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
@@ -151,31 +172,30 @@ def _pages(docs: DataFrame) -> DataFrame:
 
 
 def _with_first_holders(lines: DataFrame) -> DataFrame:
-    """The rows of `page` and `line` whose line an earlier document has: its `holders` and `earlier` page."""
+    """The rows of `page` and `line` whose line another page has first: its `holders` and `earlier` page."""
     holders = measured(lines.groupBy("line").agg(F.expr("count(*) AS holders")).where("holders > 1"))
     shared = measured(skew_join(probably_among(lines, holders, ["line"]), holders, ["line"]))
     firsts = shared.groupBy("line").agg(F.expr("min(page) AS earlier"))
-    return skew_join(shared, firsts, ["line"]).where("earlier.origin.doc_id < page.origin.doc_id")
+    return skew_join(shared, firsts, ["line"]).where("earlier <> page")
 
 
 def _overlapping(pages: DataFrame, rare_holders: int, passage_bytes: int) -> DataFrame:
     """Each `page` with every page of an `earlier` document that it should be aligned with."""
     lines = pages.selectExpr("page", "inline(array_distinct(arrays_zip(hashes, sizes))) AS (line, size)")
-    pairs = _with_first_holders(lines.where("size > 0"))
+    pairs = _with_first_holders(lines.where("size > 0")).where(_IS_LATER)
     evidence = (F.min("holders") <= rare_holders) | (F.sum(F.col("size") + 1) > passage_bytes)
     return pairs.groupBy("page", "earlier").agg(evidence.alias("overlaps")).where("overlaps").drop("overlaps")
 
 
-def _aligned_spans(pages: DataFrame, pairs: DataFrame, spans_of: Callable[..., list[tuple]]) -> DataFrame:
-    """Per `origin`, the sorted `spans` that `spans_of` finds in the `lines` of a page and an earlier one."""
-
-    def align(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        return pa.array(map(spans_of, ours, theirs), _ARROW_SPANS)
-
+def _side_by_side(pages: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs, each with the `lines` of its `page` and with `theirs`, those of the `earlier` one."""
     pairs = measured(pairs)
     theirs = probably_among(pages.selectExpr("page AS earlier", "lines AS theirs"), pairs, ["earlier"])
-    both = skew_join(skew_join(pairs, theirs, ["earlier"]), probably_among(pages, pairs, ["page"]), ["page"])
-    aligned = both.select("page", F.arrow_udf(align, _SPANS)("lines", "theirs").alias("spans"))
+    return skew_join(skew_join(pairs, theirs, ["earlier"]), probably_among(pages, pairs, ["page"]), ["page"])
+
+
+def _spans_per_origin(aligned: DataFrame) -> DataFrame:
+    """Per `origin`, the sorted `spans` of its pages, counted from the start of the document."""
     # The outer form keeps the planner from aligning a second time just to filter out empty lists.
     spans = aligned.selectExpr("page", "inline_outer(spans)").groupBy("page.origin")
     span = "nvl2(start, struct(page.first + start AS start, page.first + stop AS stop), NULL)"
@@ -201,9 +221,14 @@ def remove_shared_blocks(
         sides = ours["hashes"], ours["sizes"], theirs["hashes"]
         return shared_spans(*(side.values.to_numpy().tolist() for side in sides), block_bytes)
 
+    def align(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        return pa.array(map(spans_of, ours, theirs), _ARROW_SPANS)
+
     pages = measured(_pages(docs))
     pairs = _overlapping(pages, rare_holders, passage_bytes)
-    spans = _aligned_spans(pages.selectExpr("page", "struct(hashes, sizes) AS lines"), pairs, spans_of)
+    both = _side_by_side(pages.selectExpr("page", "struct(hashes, sizes) AS lines"), pairs)
+    aligned = both.select("page", F.arrow_udf(align, _SPANS)("lines", "theirs").alias("spans"))
+    spans = _spans_per_origin(aligned)
     numbers = "flatten(transform(spans, span -> sequence(span.start, span.stop - 1)))"
     doomed = spans.selectExpr("origin", f"sort_array(array_distinct({numbers})) AS doomed")
     decided = skew_join(wrapped(docs, origin()), broadcast_if_small(doomed), ["origin"], "left")
@@ -242,26 +267,71 @@ def _sliding_pages(texts: list[bytes], mark_words: int) -> pa.Array:
     lines = window_hashes(words.hashes, SLIDING_LINE_WORDS)[ranges(bounds[owner] + first, n_lines)]
     page = bounds_of(n_pages)[text] + (at - bounds[text]) // PAGE_LINES
     buffers = [None, pa.py_buffer(4 * bounds_of(n_lines).astype(np.int32)), pa.py_buffer(lines.astype("<u4"))]
+    marks = as_structs(start=(at - bounds[text] - first[page]).astype(np.int32), line=runs[at].view(np.int64))
     pages = as_structs(
         first=first.astype(np.int32),
         lines=pa.Array.from_buffers(pa.binary(), len(owner), buffers),
-        marks=as_lists(runs[at].view(np.int64), np.bincount(page, minlength=len(owner))),
+        marks=as_lists(marks, np.bincount(page, minlength=len(owner))),
     )
     return as_lists(pages, n_pages)
 
 
+def _compare_pages(ours: np.ndarray, theirs: np.ndarray, marks: list[int], passage_words: int) -> tuple:
+    """Our spans that they share, then the starts and the hashes of the runs that they lack.
+
+    These are the runs of `passage_words` words that hold one of the marks which start at `marks`.
+    """
+    mark_words, run_lines = passage_words // 2, passage_words - SLIDING_LINE_WORDS + 1
+    our_lines, sizes, their_lines = squeezed(ours, theirs)
+    places = [0, *accumulate(sizes)]
+    blocks = shared_spans(our_lines, sizes, their_lines, mark_words - SLIDING_LINE_WORDS + 1)
+    spans = [(places[start], places[stop]) for start, stop in blocks]
+
+    hashes = window_hashes(np.append(ours, theirs).astype(np.uint64), run_lines).view(np.int64)
+    runs, their_runs = hashes[: max(len(ours) - run_lines + 1, 0)], np.sort(hashes[len(ours) :])
+    known = their_runs.searchsorted(runs) < their_runs.searchsorted(runs, "right")
+    marked = np.zeros(len(runs), bool)
+    for start in marks:
+        marked[max(start + mark_words - passage_words, 0) : start + 1] = True
+    held, lacking = np.flatnonzero(known), np.flatnonzero(marked & ~known)
+    return _with_runs(spans, held, held + run_lines), lacking.astype(np.int32), runs[lacking]
+
+
+def _passage_spans(pages: DataFrame, passage_words: int) -> DataFrame:
+    """Per `origin`, `spans` of sliding lines that cover every passage that an earlier document has.
+
+    All copies of a run of `passage_words` words have a mark in common. Either the mark's first holder
+    has the run too, or every copy finds it lacking there, and they meet by the hash of the whole run.
+    """
+
+    def compare(ours: pa.Array, theirs: pa.Array, marks: pa.Array) -> pa.Array:
+        sides = ((np.frombuffer(lines.as_py(), "<u4") for lines in side) for side in (ours, theirs))
+        rows = (_compare_pages(*pair, passage_words) for pair in zip(*sides, marks.to_pylist()))
+        spans, starts, hashes = zip(*rows)
+        runs = as_structs(start=np.concatenate(starts), line=np.concatenate(hashes))
+        return as_structs(spans=pa.array(spans, _ARROW_SPANS), lacking=as_lists(runs, list(map(len, starts))))
+
+    # Pages under the first holder's own id lose nothing to it, but a later document may repeat their runs.
+    shared = _with_first_holders(pages.selectExpr("page", "inline(marks)"))
+    pairs = shared.groupBy("page", "earlier").agg(F.collect_set("start").alias("marks"))
+    found = F.arrow_udf(compare, f"struct<spans: {_SPANS}, lacking: {_RUNS}>")("lines", "theirs", "marks")
+    both = _side_by_side(pages.drop("marks"), pairs)
+    compared = measured(both.select("page", F.expr(_IS_LATER).alias("is_later"), found.alias("found")))
+
+    runs = _with_first_holders(compared.selectExpr("page", "inline(found.lacking)")).where(_IS_LATER)
+    repeated = runs.groupBy("page").agg(F.expr("sort_array(collect_set(start)) AS starts"))
+    heads, tails = (f"array_except(starts, transform(starts, start -> start {sign} 1))" for sign in "+-")
+    span = f"struct(head AS start, tail + {passage_words - SLIDING_LINE_WORDS + 1} AS stop)"
+    repeated = repeated.selectExpr("page", f"zip_with({heads}, {tails}, (head, tail) -> {span}) AS spans")
+    return _spans_per_origin(compared.where("is_later").select("page", "found.spans").unionByName(repeated))
+
+
 def cut_passages(text: bytes, spans: Iterable[tuple], least: int) -> tuple[bytes, list[tuple]]:
     """The text without each stretch of `least` or more words that sorted `spans` cover, and those stretches.
 
     Of the white space on the two sides of a cut, the side with more line feeds stays.
     """
-    stretches: list[tuple] = []
-    for start, stop in spans:
-        if stretches and start <= stretches[-1][1]:
-            start, reached = stretches.pop()
-            stop = max(stop, reached)
-        stretches.append((start, stop))
-    stretches = [(start, stop) for start, stop in stretches if stop - start >= least]
+    stretches = [(start, stop) for start, stop in _joined(spans) if stop - start >= least]
     words = Words.of([text], NON_BLANK)
     # Gap i is the white space before word i.
     gap_starts = np.append(0, words.starts + words.lengths - 1)
@@ -282,7 +352,8 @@ def remove_shared_passages(docs: DataFrame, passage_words: int = 50) -> DataFram
     Words lie between ASCII white space, with A-Z lower-cased, and every five in a row are a line.
     A document is aligned with the first holder of each of its marks. Aligned blocks of half of
     `passage_words` count, and are deleted where they cover `passage_words` or more without a gap. So
-    a passage also goes if its parts were first seen in different documents. `removed_words` has the
+    a passage also goes if its parts were first seen in different documents. Every run of `passage_words`
+    that an earlier document has is deleted, whoever held a part of it first. `removed_words` has the
     `start` and exclusive `stop` of each cut, in words from 0.
 
     Null texts, rows without an id and repeats inside one document stay as they are. Rows that share
@@ -291,20 +362,12 @@ def remove_shared_passages(docs: DataFrame, passage_words: int = 50) -> DataFram
     mark_words = passage_words // 2
     if mark_words < SLIDING_LINE_WORDS:
         raise ValueError(f"A passage needs at least {2 * SLIDING_LINE_WORDS} words.")
-    schema = "array<struct<first: int, lines: binary, marks: array<long>>>"
+    schema = f"array<struct<first: int, lines: binary, marks: {_RUNS}>>"
     paged = map_texts("text", lambda texts: _sliding_pages(texts, mark_words), schema)
     pages = docs.where("doc_id IS NOT NULL").select(origin(), paged.alias("pages"))
     pages = pages.selectExpr("origin", "inline_outer(pages)")
     pages = measured(pages.selectExpr("struct(origin, first) AS page", "lines", "marks"))
-    pairs = _with_first_holders(pages.selectExpr("page", "explode(marks) AS line")).select("page", "earlier")
-
-    def spans_of(*sides: pa.BinaryScalar) -> list[tuple]:
-        ours, sizes, theirs = squeezed(*(np.frombuffer(side.as_py(), "<u4") for side in sides))
-        spans = shared_spans(ours, sizes, theirs, mark_words - SLIDING_LINE_WORDS + 1)
-        places = [0, *accumulate(sizes)]
-        return [(places[start], places[stop]) for start, stop in spans]
-
-    spans = _aligned_spans(pages.drop("marks"), pairs.distinct(), spans_of)
+    spans = _passage_spans(pages, passage_words)
     word_stops = f"transform(spans, span -> span.stop + {SLIDING_LINE_WORDS - 1}) AS stops"
     spans = broadcast_if_small(spans.selectExpr("origin", "spans.start AS starts", word_stops))
 

@@ -138,6 +138,30 @@ def test_passages_of_fifty_words_go_to_the_word_and_shorter_ones_stay(spark, set
     assert ordered(cleaned.collect()) == ordered((n, text, *CLASHING, cuts) for n, _, text, cuts in cases)
 
 
+@pytest.mark.parametrize("changes", [{}, NO_BROADCASTS])
+def test_a_passage_goes_although_a_fragment_of_it_came_first(spark, settings, changes):
+    settings(changes)
+    rows, expected = [], {}
+    for first in range(0, 800, 20):
+        words = [f"{first}w{at}" for at in range(55)]
+        for n, size in enumerate([45, 48, *[55] * 18], first):
+            rows.append((n, " ".join([f"a{n}", *words[:size], f"z{n}"])))
+            expected[n] = rows[-1][1] if n < first + 3 else f"a{n} z{n}"
+    cleaned = line_dedup.remove_shared_passages(frame(spark, rows))
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
+def test_a_passage_goes_although_its_first_document_quotes_it_on_an_earlier_page(spark):
+    rows, expected = [], {}
+    for n in range(0, 80, 2):
+        words = [f"{n}w{at}" for at in range(55)]
+        first = " ".join([*words[:45], prose(n, 920 + n), *words])
+        rows += [(n, first), (n + 1, " ".join(["so", *words, "ends"]))]
+        expected |= {n: first, n + 1: "so ends"}
+    cleaned = line_dedup.remove_shared_passages(frame(spark, rows))
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 @pytest.mark.parametrize("remove", [line_dedup.remove_shared_blocks, line_dedup.remove_shared_passages])
 def test_tables_without_words(spark, remove, rows):
