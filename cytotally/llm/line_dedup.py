@@ -22,9 +22,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.llm.batches import as_lists, as_structs, bounds_of, map_texts, owners_of, ranges, utf8
+from cytotally.llm.batches import as_lists, as_structs, bounds_of, flat, map_texts, owners_of, ranges, utf8
 from cytotally.llm.frames import broadcast_if_small, origin, unwrapped, wrapped
-from cytotally.llm.words import NON_BLANK, Words, window_hashes
+from cytotally.llm.words import GOLDEN, NON_BLANK, Words, window_hashes
 from cytotally.operators.joins import probably_among, skew_join
 from cytotally.runtime import measured
 
@@ -172,19 +172,44 @@ def _pages(docs: DataFrame) -> DataFrame:
 
 
 def _with_first_holders(lines: DataFrame) -> DataFrame:
-    """The rows of `page` and `line` whose line another page has first: its `holders` and `earlier` page."""
-    holders = measured(lines.groupBy("line").agg(F.expr("count(*) AS holders")).where("holders > 1"))
-    shared = measured(skew_join(probably_among(lines, holders, ["line"]), holders, ["line"]))
+    """The rows of `page` and `line` whose line another page has first, each with that `earlier` page."""
+    repeated = measured(lines.groupBy("line").count().where("count > 1").select("line"))
+    shared = measured(skew_join(probably_among(lines, repeated, ["line"]), repeated, ["line"]))
     firsts = shared.groupBy("line").agg(F.expr("min(page) AS earlier"))
     return skew_join(shared, firsts, ["line"]).where("earlier <> page")
 
 
-def _overlapping(pages: DataFrame, rare_holders: int, passage_bytes: int) -> DataFrame:
+def _shortest_blocks(hashes: np.ndarray, sizes: np.ndarray, counts: Sequence[int], least: int) -> tuple:
+    """The starts, stops and hashes of the shortest blocks of `least` bytes from and up to each line.
+
+    The lines of pages of `counts` lines lie end to end. Any larger block is covered by those inside it.
+    """
+    at, reached, least = np.flatnonzero(sizes), bounds_of(sizes), max(least, 1)
+    starts = np.column_stack([at, reached.searchsorted(reached[at + 1] - least, "right") - 1])
+    stops = np.column_stack([reached.searchsorted(reached[at] + least), at + 1])
+    bounds, page = bounds_of(counts), owners_of(counts)[at, None]
+    wanted = (starts >= bounds[page]) & (stops <= bounds[page + 1])
+    wanted[:, 1] &= sizes[at] < least
+    starts, stops = starts[wanted], stops[wanted]
+    # A polynomial hash from prefix sums. The inverse powers make it the same wherever the block stands.
+    powers, inverses = (
+        np.full(len(hashes), pow(int(GOLDEN), sign, 2**64), np.uint64).cumprod() for sign in (1, -1)
+    )
+    sums = np.append(np.uint64(0), (hashes.view(np.uint64) * powers).cumsum())
+    return starts, stops, ((sums[stops] - sums[starts]) * inverses[starts]).view(np.int64)
+
+
+def _overlapping(pages: DataFrame, block_bytes: int) -> DataFrame:
     """Each `page` with every page of an `earlier` document that it should be aligned with."""
-    lines = pages.selectExpr("page", "inline(array_distinct(arrays_zip(hashes, sizes))) AS (line, size)")
-    pairs = _with_first_holders(lines.where("size > 0")).where(_IS_LATER)
-    evidence = (F.min("holders") <= rare_holders) | (F.sum(F.col("size") + 1) > passage_bytes)
-    return pairs.groupBy("page", "earlier").agg(evidence.alias("overlaps")).where("overlaps").drop("overlaps")
+
+    def block_hashes(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
+        lines, counts = flat(hashes)
+        starts, _, blocks = _shortest_blocks(lines, flat(sizes)[0], counts, block_bytes)
+        return as_lists(blocks, np.bincount(owners_of(counts)[starts], minlength=len(counts)))
+
+    hashed = F.array_distinct(F.arrow_udf(block_hashes, "array<long>")("hashes", "sizes"))
+    pairs = _with_first_holders(pages.select("page", F.explode(hashed).alias("line")))
+    return pairs.where(_IS_LATER).select("page", "earlier").distinct()
 
 
 def _side_by_side(pages: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -202,30 +227,34 @@ def _spans_per_origin(aligned: DataFrame) -> DataFrame:
     return spans.agg(F.expr(f"sort_array(collect_set({span})) AS spans")).where("size(spans) > 0")
 
 
-def remove_shared_blocks(
-    docs: DataFrame, rare_holders: int = 50, passage_bytes: int = 100, block_bytes: int = 40
-) -> DataFrame:
+def remove_shared_blocks(docs: DataFrame, block_bytes: int = 40) -> DataFrame:
     """All rows, with shared blocks deleted from `text`. `removed_lines` numbers those lines, from 0.
 
     Lines end at a line feed and compare without the blanks around them. A document is later than
-    those with a smaller `doc_id`. It is aligned with a line's first holder if the line is rare,
-    that is on at most `rare_holders` pages. Frequent lines pair the two as well once they add up to
-    `passage_bytes`, so a passage is found however often it is copied, while a common heading is no
-    sign of overlap. Aligned blocks of at least `block_bytes` are deleted, in whatever order they stand.
+    those with a smaller `doc_id`. It is aligned with the first holder of each shortest block of lines
+    that has `block_bytes`, however many others hold it and whoever held its single lines first.
+    Shared blocks of at least `block_bytes` are deleted, in whatever order they stand.
 
     Null texts, rows without an id and repeats inside one document stay as they are. Rows that share
     an id are not later than each other. Other columns pass through, but `removed_lines` is replaced.
     """
 
     def spans_of(ours: pa.StructScalar, theirs: pa.StructScalar) -> list[tuple]:
-        sides = ours["hashes"], ours["sizes"], theirs["hashes"]
-        return shared_spans(*(side.values.to_numpy().tolist() for side in sides), block_bytes)
+        hashes, sizes, their_hashes, their_sizes = (
+            side[field].values.to_numpy() for side in (ours, theirs) for field in ("hashes", "sizes")
+        )
+        spans = shared_spans(hashes.tolist(), sizes.tolist(), their_hashes.tolist(), block_bytes)
+        lines = np.append(hashes, their_hashes), np.append(sizes, their_sizes)
+        starts, stops, blocks = _shortest_blocks(*lines, [len(sizes), len(their_sizes)], block_bytes)
+        own = starts < len(sizes)
+        held = np.flatnonzero(np.isin(blocks[own], blocks[~own]))
+        return _with_runs(spans, starts[held], stops[held])
 
     def align(ours: pa.Array, theirs: pa.Array) -> pa.Array:
         return pa.array(map(spans_of, ours, theirs), _ARROW_SPANS)
 
     pages = measured(_pages(docs))
-    pairs = _overlapping(pages, rare_holders, passage_bytes)
+    pairs = _overlapping(pages, block_bytes)
     both = _side_by_side(pages.selectExpr("page", "struct(hashes, sizes) AS lines"), pairs)
     aligned = both.select("page", F.arrow_udf(align, _SPANS)("lines", "theirs").alias("spans"))
     spans = _spans_per_origin(aligned)

@@ -67,13 +67,43 @@ def test_blocks_leave_the_later_document_only(spark, settings, changes):
     assert ordered(cleaned.collect()) == ordered(expected)
 
 
-def test_a_frequent_passage_goes_but_a_frequent_heading_stays(spark):
+@pytest.mark.parametrize("heading, stays", [(HEADING, False), (HEADING[:39], True)])
+def test_a_frequent_passage_goes_and_a_frequent_heading_stays_only_if_short(spark, heading, stays):
     passage = [f"verse {n} of it" for n in range(15)]
     rows = [(0, text_of(*passage))] + [
-        (n, text_of(HEADING, 1000 + n, *passage * (n % 2))) for n in range(1, 300)
+        (n, text_of(heading, 1000 + n, *passage * (n % 2))) for n in range(1, 300)
     ]
     texts = dict(line_dedup.remove_shared_blocks(frame(spark, rows)).select("doc_id", "text").collect())
-    assert texts == {0: text_of(*passage)} | {n: text_of(HEADING, 1000 + n) for n in range(1, 300)}
+    firsts = {0: text_of(*passage), 1: text_of(heading, 1001)}
+    assert texts == firsts | {n: text_of(*[heading] * stays, 1000 + n) for n in range(2, 300)}
+
+
+def test_a_block_goes_alike_with_any_number_of_holders(spark):
+    rows, expected = [], {}
+    for holders in (2, 50, 51, 300):
+        line, base = f"{holders} pages hold this line".ljust(40, "."), 1000 * holders
+        halves = [f"{half} half of {holders}".ljust(20, ".") for half in ("first", "last")]
+        firsts = [*halves, text_of(line, base, *halves)]
+        rows += enumerate(firsts, base)
+        expected.update(enumerate(firsts, base))
+        for n in range(base + 3, base + holders + 2):
+            rows.append((n, text_of(line, n, *halves)))
+            expected[n] = text_of(n)
+    cleaned = line_dedup.remove_shared_blocks(frame(spark, rows))
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
+def test_every_block_that_an_earlier_document_has_goes(spark):
+    draws, choices = random.Random(0), ["", *(letter * size for letter in "abc" for size in (1, 9, 20, 31))]
+    docs = [draws.choices(choices, k=draws.randint(1, 25)) for _ in range(200)]
+    cleaned = line_dedup.remove_shared_blocks(frame(spark, list(enumerate(map("\n".join, docs)))))
+    removed, seen = dict(cleaned.select("doc_id", "removed_lines").collect()), set()
+    for n, lines in enumerate(docs):
+        blocks = {(a, b): tuple(lines[a:b]) for a, b in combinations(range(len(lines) + 1), 2)}
+        for span, block in blocks.items():
+            if block in seen and block[0] and block[-1] and len("".join(block)) >= 40:
+                assert set(range(*span)) <= set(removed[n])
+        seen.update(blocks.values())
 
 
 def test_blocks_are_found_across_the_pages_of_long_documents(spark):
