@@ -10,11 +10,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from contextvars import ContextVar, copy_context
+from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast, inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cytotally.sources import files
 
@@ -27,9 +31,12 @@ SESSION_DEFAULTS = {
     # Neither helps a batch application, and both slow down the planning of every stage.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A run has several hundred generated classes, and streams need the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _THIS_PROCESS = uuid.uuid4()
+_SCOPE: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -58,23 +65,43 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the user has not made."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 class Scratch:
-    """A new folder inside the shared folder. Closing it removes that folder and nothing else."""
+    """A new folder inside the shared folder. Closing it removes that folder and its broadcasts, nothing else."""
 
     def __init__(self, spark: SparkSession, identity: uuid.UUID | None = None):
         self.spark = spark
         self._root = f"{shared_folder(spark)}/cytotally-{(identity or uuid.uuid4()).hex}"
+        self._broadcasts: list[Broadcast] = []
 
     def new_path(self) -> str:
         return f"{self._root}/{uuid.uuid4().hex}"
 
-    def spill(self, rows: DataFrame) -> DataFrame:
-        """Write the rows as Parquet and read them back in this scratch folder's session."""
-        path = self.new_path()
+    def spill(self, rows: DataFrame, path: str | None = None) -> DataFrame:
+        """Write the rows as Parquet to a `new_path`, and read them back in this scratch folder's session."""
+        path = path or self.new_path()
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def broadcast(self, value) -> Broadcast:
+        self._broadcasts.append(shared := self.spark.sparkContext.broadcast(value))
+        return shared
+
     def close(self) -> None:
+        while self._broadcasts:
+            self._broadcasts.pop().destroy()
         files.remove(self.spark, self._root)
 
 
@@ -83,6 +110,22 @@ def session_scratch(spark: SparkSession) -> Scratch:
     return Scratch(spark, _THIS_PROCESS)
 
 
+def current_scratch(spark: SparkSession) -> Scratch:
+    """That of the innermost `scratch_scope`, or else the session's."""
+    return _SCOPE.get() or session_scratch(spark)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scratch]:
+    """Free what operators write out or broadcast inside a block when it ends. Save its results inside it."""
+    with closing(Scratch(spark)) as scratch:
+        outer = _SCOPE.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _SCOPE.reset(outer)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and durably, for plans that read them several times."""
     shared_folder(rows.sparkSession)
@@ -95,11 +138,30 @@ def measured(rows: DataFrame) -> DataFrame:
     Use it on a summary that is joined back to a large table. Spark then broadcasts the summary
     if it is below the session's threshold, and shuffles if it is not.
     """
-    return session_scratch(rows.sparkSession).spill(rows)
+    return current_scratch(rows.sparkSession).spill(rows)
+
+
+@dataclass(frozen=True)
+class Sized:
+    """Rows that were written out, their number, and whether Spark will broadcast them in a join."""
+
+    rows: DataFrame
+    count: int
+    is_small: bool
+
+
+def sized(rows: DataFrame) -> Sized:
+    """Like `measured`, and the caller learns the size too. The rows are counted as they are written."""
+    spark, written = rows.sparkSession, Observation()
+    scratch = current_scratch(spark)
+    path = scratch.new_path()
+    rows = scratch.spill(rows.observe(written, F.expr("count(*) AS n_rows")), path)
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return Sized(rows, written.get["n_rows"], files.size(spark, path) <= threshold)
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions together. Wait for all, then raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(act)) for act in actions]
     return [future.result() for future in futures]
