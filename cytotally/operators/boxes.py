@@ -1,7 +1,8 @@
 """The exact numbers of box plots, without sorting a whole box.
 
-The values are cut into slices of about equal size. A histogram tells which few hold a quartile, and
-only those are shuffled. The rows are scanned several times, so checkpoint costly ones.
+The rows are read once, into a table of value counts that is cut into slices of about equal size. All
+else comes from that table: a histogram tells which few slices hold a quartile, only those are shuffled,
+and the whiskers are its extremes within the fences.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Measure
-from cytotally.operators.ordered import COUNTED, SLICE, value_sliced, whole
+from cytotally.operators.ordered import COUNTED, SLICE, value_counts, whole
 from cytotally.runtime import measured
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -26,10 +27,9 @@ _POSITIONS = {name: f"least(greatest(n * {share}D + 0.5D, 1), n)" for name, shar
 _LOWER_FENCE, _UPPER_FENCE = "q1 - 1.5D * (q3 - q1)", "q3 + 1.5D * (q3 - q1)"
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
-    if measure == COUNTED:
-        return rows.where("_value IS NOT NULL")
-    return value_sliced(measure.present(rows, *keys), keys)
+def _counts(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
+    counts = rows if measure == COUNTED else value_counts(rows, keys, measure)
+    return counts.where("_value IS NOT NULL")
 
 
 def _quartile_slices(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,21 +42,24 @@ def _quartile_slices(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return measured(placed.where(holds).select(SLICE, *keys, "n", "_before"))
 
 
-def _quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    telling = skew_join(values, _quartile_slices(values, keys), [SLICE, *keys], null_safe=True)
-    telling = telling.groupBy(SLICE, *keys, "n", "_before", "_value").agg(F.expr("sum(_weight) AS _weight"))
-    through = F.col("_before") + F.sum("_weight").over(Window.partitionBy(SLICE, *keys).orderBy("_value"))
+def quartiles(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
+    """`n`, `q1`, `median` and `q3` per group. The median of an even number is the mean of the middle two."""
+    counts = _counts(rows, keys, measure)
+    telling = skew_join(counts, _quartile_slices(counts, keys), [SLICE, *keys], null_safe=True)
+    through = F.col("_before") + F.sum("_weight").over(Window.partitionBy(*keys, SLICE).orderBy("_value"))
     low, high = (f"min(if(_through >= {rounded}({{0}}), _value, NULL))" for rounded in ("floor", "ceil"))
     interpolated = f"{low} + ({{0}} - floor({{0}})) * ({high} - {low})".format
-    quartiles = [F.expr(interpolated(at)).alias(name) for name, at in _POSITIONS.items()]
-    return measured(telling.withColumn("_through", through).groupBy(*keys, "n").agg(*quartiles))
+    found = [F.expr(interpolated(at)).alias(name) for name, at in _POSITIONS.items()]
+    # A box's few telling slices meet in one task, so that ranking and picking share a shuffle.
+    ranked = telling.repartition(*keys, "n").withColumn("_through", through)
+    return measured(ranked.groupBy(*keys, "n").agg(*found))
 
 
 def box_summary(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
     """`n`, the quartiles and the whiskers per box. A whisker ends at the furthest value within its fence."""
-    quartiles = _quartiles(_sliced(rows, keys, measure), keys)
+    counts = _counts(rows, keys, measure)
     return (
-        skew_join(measure.present(rows, *keys), quartiles, keys, null_safe=True)
+        skew_join(counts, quartiles(counts, keys, COUNTED), keys, null_safe=True)
         .groupBy(*keys, "n", *QUARTILES)
         .agg(
             F.expr(f"least(q1, min(if(_value >= {_LOWER_FENCE}, _value, NULL))) AS lower_whisker"),
@@ -67,7 +70,7 @@ def box_summary(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataF
 
 
 def box_outliers(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
-    """The rows whose value lies strictly beyond a fence of their box."""
-    hinges = _quartiles(_sliced(rows, keys, measure), keys)
-    fenced = skew_join(measure.present(rows, "*"), hinges.select(*keys, "q1", "q3"), keys, null_safe=True)
+    """The rows whose value lies strictly beyond a fence of their box. They are read a second time."""
+    hinges = quartiles(rows, keys, measure).select(*keys, "q1", "q3")
+    fenced = skew_join(measure.present(rows, "*"), hinges, keys, null_safe=True)
     return fenced.where(f"_value < {_LOWER_FENCE} OR _value > {_UPPER_FENCE}").select(rows.columns)

@@ -8,6 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytotally.runtime import Sized
+
+# A screen lets under a tenth of the other rows through up to this many keys per word, and then fills fast.
+SCREEN_WORDS, _KEYS_PER_WORD = 1 << 19, 10
+
 
 def skew_join(
     rows: DataFrame,
@@ -43,21 +48,29 @@ def with_flag(
     return skew_join(rows, marks, on, "left", null_safe).withColumn(flag, F.isnotnull(flag))
 
 
-def probably_among(
-    rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = 1 << 19, how: str = "left_semi"
-) -> DataFrame:
-    """The rows whose key is among `keys`, and a few others. Use it to thin rows out before a shuffle.
+def probably_among(rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = SCREEN_WORDS) -> DataFrame:
+    """The rows whose key is among `keys`, and a few others.
 
-    The keys are broadcast as a Bloom filter of at most `words` rows of two numbers, however many
-    they are. It lets under a tenth of the other rows through up to ten keys per word. Rows with one
-    key fare alike, also if it is null. ``left_anti`` gives the remaining rows.
+    The keys are broadcast as a screen: a Bloom filter of at most `words` rows of two numbers, however
+    many they are. Rows with one key fare alike, also if it is null.
     """
     digest = f"xxhash64({', '.join(on)})"
     word = F.expr(f"pmod(shiftright({digest}, 12), {words})")
     bits = F.expr(f"shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(shiftright({digest}, 6) & 63))")
     screen = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(screen), passes, how)
+    return rows.join(F.broadcast(screen), passes, "left_semi")
+
+
+def thinned(rows: DataFrame, keys: Sized, on: Sequence[str], words: int = SCREEN_WORDS) -> DataFrame:
+    """Rows that are about to be joined to `keys`, without most of those that will find no match.
+
+    The screen is built only where it saves a shuffle. Keys that Spark broadcasts need none, and keys
+    that would fill it let every row through. Then the rows stay as they are, and nothing is scanned.
+    """
+    if keys.is_small or keys.count > _KEYS_PER_WORD * words:
+        return rows
+    return probably_among(rows, keys.rows, on, words)
 
 
 def for_every(summary: DataFrame, column: str, values: Sequence) -> DataFrame:

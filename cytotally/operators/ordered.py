@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cytotally.operators.joins import union_all
 from cytotally.operators.measure import Measure
-from cytotally.runtime import checkpoint, measured
+from cytotally.runtime import checkpoint, sized
 
 SLICE = "_slice"
 # The measure of `value_counts`. Rank tests and box plots that are given it use its slices as they are.
@@ -45,16 +45,17 @@ def range_sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def value_sliced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Slice rows by their `_value` where they lie, without a shuffle. Equal values share a slice.
+def value_sliced(rows: DataFrame) -> DataFrame:
+    """Write rows out, and slice them by their `_value` where they lie. Equal values share a slice.
 
-    The cuts are a random draw of the groups' distinct values, a few dozen per shuffle partition.
-    Drawing them scans the rows twice, so checkpoint rows that are costly.
+    The cuts are a random draw, a few dozen per shuffle partition, which takes one scan of that column.
+    Count equal values first, or a frequent one takes most of the draw.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stride = rows.count() // min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS) + 2
-    drawn = rows.where(F.pmod(F.xxhash64(*keys, "_value"), F.lit(stride)) == 0)
-    cuts = sorted({-inf, 0.0, inf, *drawn.agg(F.collect_set("_value")).first()[0]})
+    written = sized(rows)
+    rows, partitions = written.rows, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS)
+    drawn = rows.select("_value").sample(wanted / max(written.count, 2 * wanted), seed=0).dropna()
+    cuts = sorted({-inf, 0.0, inf, *(value for (value,) in drawn.collect())})
     # Adding 0 turns -0.0, which the search would tell from 0.0, into 0.0.
     placed = rows.withColumn("_place", F.expr("coalesce(_value, 0) + 0D"))
     sliced = Bucketizer(splits=cuts, inputCol="_place", outputCol=SLICE).transform(placed)
@@ -64,7 +65,7 @@ def value_sliced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def value_counts(rows: DataFrame, keys: Sequence[str], measure: Measure, by: Sequence[str] = ()) -> DataFrame:
     """Each group's distinct `_value`s, null included, with their `_weight` per value of `by`, sliced."""
     counts = measure.of(rows, *keys, *by).groupBy(*keys, *by, "_value").agg(F.expr("sum(_weight) AS _weight"))
-    return value_sliced(measured(counts), keys)
+    return value_sliced(counts)
 
 
 def running(

@@ -16,7 +16,7 @@ from cytotally.functions import tails
 from cytotally.operators.joins import skew_join
 from cytotally.operators.measure import Arms, Measure
 from cytotally.operators.ordered import COUNTED, SLICE, earlier, running, value_counts, value_sliced
-from cytotally.runtime import checkpoint, measured
+from cytotally.runtime import checkpoint
 
 # Mann-Whitney's test is exact if an arm has at most this many values and nothing ties.
 EXACT_ARM_LIMIT = 8
@@ -80,8 +80,7 @@ def _u_statistics(rows: DataFrame, keys: Sequence[str], measure: Measure, arms:
         in_arms = rows.select("*", arms.number()).select(SLICE, *keys, level, "_arm", "_weight")
         levels = in_arms.repartition(SLICE, *keys).groupBy(SLICE, *keys, "_value").agg(*sizes)
     else:
-        levels = measure.of(rows, *keys, arms.number()).groupBy(*keys, level).agg(*sizes)
-        levels = value_sliced(measured(levels), keys)
+        levels = value_sliced(measure.of(rows, *keys, arms.number()).groupBy(*keys, level).agg(*sizes))
     slices = _merge_runs(
         levels,
         [SLICE, *keys],

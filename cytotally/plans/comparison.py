@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cytotally.functions.text import look_up, slug
 from cytotally.operators import boxes, fdr, ranks
-from cytotally.operators.counting import recurring, repeated
-from cytotally.operators.joins import probably_among, skew_join
+from cytotally.operators.counting import repeated
+from cytotally.operators.joins import skew_join, thinned
 from cytotally.operators.measure import Measure
 from cytotally.operators.ordered import COUNTED, value_counts
 from cytotally.operators.sampling import sample_per_group
@@ -28,8 +28,8 @@ from cytotally.plans.cohort import (
     arm_samples,
     with_attributes,
 )
-from cytotally.plans.frequencies import FREQUENCIES
-from cytotally.runtime import checkpoint, concurrently, measured
+from cytotally.plans.frequencies import FREQUENCIES, save_frequencies
+from cytotally.runtime import Sized, checkpoint, concurrently, measured, sized
 from cytotally.schemas import DAY, POPULATION_LABELS, POPULATIONS, SAMPLES, SUBJECTS, Dataset
 from cytotally.sources.store import Store
 
@@ -49,10 +49,15 @@ BOXES = Dataset(
 )
 
 
-def cohort_labels(samples: DataFrame, subjects: DataFrame, cohort: Cohort = Cohort()) -> DataFrame:
+def cohort_labels(samples: DataFrame, subjects: DataFrame, cohort: Cohort = Cohort()) -> Sized:
     """The cohort's sample ids, each with its response, day and `weight`."""
-    labelled = with_attributes(cohort.samples(samples), cohort.subjects(subjects), ["response"])
-    return labelled.groupBy("sample", "response", DAY).agg(F.expr("sum(weight) AS weight"))
+    named = cohort.samples(samples).where("sample IS NOT NULL")
+    labelled = with_attributes(named, cohort.subjects(subjects), ["response"])
+    return sized(labelled.groupBy("sample", "response", DAY).agg(F.expr("sum(weight) AS weight")))
+
+
+def _labelled(rows: DataFrame, labels: Sized) -> DataFrame:
+    return skew_join(thinned(rows, labels, ["sample"]), labels.rows, ["sample"])
 
 
 def chosen(populations: Sequence[str]) -> list[str]:
@@ -62,14 +67,27 @@ def chosen(populations: Sequence[str]) -> list[str]:
     return [population for population in POPULATIONS if population in populations]
 
 
+def _saved_shares(store: Store, populations: Sequence[str] = POPULATIONS) -> DataFrame:
+    saved = store.read(FREQUENCIES).select("sample", "population", "percentage")
+    return saved.where(F.col("population").isin(chosen(populations)))
+
+
 def saved_points(
     store: Store, cohort: Cohort = Cohort(), populations: Sequence[str] = POPULATIONS
 ) -> DataFrame:
     """The cohort's points, from the saved frequencies and the stored tables."""
-    labels = measured(cohort_labels(store.read(SAMPLES), store.read(SUBJECTS), cohort))
-    saved = store.read(FREQUENCIES).select("sample", "population", "percentage")
-    wanted = probably_among(saved.where(F.col("population").isin(chosen(populations))), labels, ["sample"])
-    return skew_join(wanted, labels, ["sample"])
+    labels = cohort_labels(store.read(SAMPLES), store.read(SUBJECTS), cohort)
+    return _labelled(_saved_shares(store, populations), labels)
+
+
+def save_frequencies_and_points(store: Store, cohort: Cohort = Cohort()) -> DataFrame:
+    """`save_frequencies`, then `saved_points`. The cohort is found while the frequencies are written."""
+    _, labels = concurrently(
+        store.spark,
+        lambda: save_frequencies(store),
+        lambda: cohort_labels(store.read(SAMPLES), store.read(SUBJECTS), cohort),
+    )
+    return _labelled(_saved_shares(store), labels)
 
 
 def cohort_points(
@@ -77,19 +95,11 @@ def cohort_points(
 ) -> DataFrame:
     """The same points straight from the tables, joined before the unpivot multiplies the rows.
 
-    A row whose id is its own has its counts with it. Only ids that may be on several are joined by id.
     Set `reused` to write the joined rows out for operators that scan the points several times.
     """
-    ids = ["sample", "response", DAY, "weight"]
-    named = samples.dropna(subset="sample")
-    shared_ids = measured(recurring(named, ["sample"]))
-    shared = probably_among(named, shared_ids, ["sample"])
-    single = probably_among(named, shared_ids, ["sample"], how="left_anti")
-    single = with_attributes(CELLS.passing(cohort.samples(single)), cohort.subjects(subjects), ["response"])
-    tubes = CELLS.passing(shared.select("sample", *POPULATIONS))
-    shared = skew_join(tubes, cohort_labels(shared, subjects, cohort), ["sample"])
-    labelled = single.select(shared.columns).union(shared)
-    return CELLS.long(measured(labelled) if reused else labelled, ids)
+    tubes = CELLS.passing(samples.select("sample", *POPULATIONS))
+    labelled = _labelled(tubes, cohort_labels(samples, subjects, cohort))
+    return CELLS.long(measured(labelled) if reused else labelled, ["sample", "response", DAY, "weight"])
 
 
 def listed(points: DataFrame) -> DataFrame:

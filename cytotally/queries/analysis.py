@@ -21,13 +21,6 @@ from cytotally.queries.sql_parts import (
 )
 from cytotally.queries.tables import new_store, read_table, samples_and_subjects
 from cytotally.schemas import BASELINE_DAY, DAY, DELIVERY, SAMPLES, SUBJECTS
-from cytotally.sources.store import Store
-
-
-def _store_with_frequencies(spark: SparkSession, data_dir: str) -> Store:
-    store = new_store(spark, data_dir, SUBJECTS, SAMPLES)
-    frequencies.save_frequencies(store)
-    return store
 
 
 def _points(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
@@ -49,7 +42,8 @@ FREQUENCIES_SQL = _frequencies_sql("FROM samples")
 
 def frequencies_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved frequencies after recomputing only a delivery's samples."""
-    store = _store_with_frequencies(spark, data_dir)
+    store = new_store(spark, data_dir, SAMPLES)
+    frequencies.save_frequencies(store)
     return frequencies.refresh_frequencies(store, read_table(spark, data_dir, DELIVERY))
 
 
@@ -60,7 +54,8 @@ UNION ALL SELECT *, true FROM ({_frequencies_sql(DELIVERED_SAMPLES)})"""
 
 def cohort_frequencies(spark: SparkSession, data_dir: str, cohort: Cohort = Cohort()) -> DataFrame:
     """The saved frequencies of the compared cohort, labelled with response and day."""
-    return comparison.listed(comparison.saved_points(_store_with_frequencies(spark, data_dir), cohort))
+    store = new_store(spark, data_dir, SUBJECTS, SAMPLES)
+    return comparison.listed(comparison.save_frequencies_and_points(store, cohort))
 
 
 COHORT_SAMPLES_SQL = f"SELECT sample, response, {DAY} FROM ({JOINED}) WHERE {IN_COHORT}"
@@ -72,8 +67,8 @@ _DATED_POINTS_SQL = f"{COHORT_POINTS_SQL} WHERE {DAY} IS NOT NULL"
 
 def responder_comparison(spark: SparkSession, data_dir: str, cohort: Cohort = Cohort()) -> DataFrame:
     """Responders against non-responders per population and day, with all reports saved."""
-    store = _store_with_frequencies(spark, data_dir)
-    return comparison.save_statistics(store, comparison.saved_points(store, cohort))
+    store = new_store(spark, data_dir, SUBJECTS, SAMPLES)
+    return comparison.save_statistics(store, comparison.save_frequencies_and_points(store, cohort))
 
 
 RESPONDER_TESTS_SQL = adjusted(rank_tests(_DATED_POINTS_SQL, f"population, {DAY}"))
@@ -103,7 +98,7 @@ FROM ({u_statistics(_DATED_POINTS_SQL, f"population, {DAY}")})"""
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of each box plot, saved as one JSON output per population and read back."""
-    boxes = comparison.population_boxes(_points(spark, data_dir, reused=True))
+    boxes = comparison.population_boxes(_points(spark, data_dir))
     return new_store(spark, data_dir).replace(comparison.BOXES, boxes)
 
 

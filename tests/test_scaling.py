@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from cytotally.operators import boxes, ranks
 from cytotally.operators.components import connected_components, shared_value_edges
 from cytotally.operators.counting import repeated
-from cytotally.operators.joins import probably_among, skew_join
+from cytotally.operators.joins import probably_among, skew_join, thinned
 from cytotally.operators.measure import Arms, Measure
 from cytotally.operators.ordered import SLICE, nearby, range_sliced, running, value_sliced
 from cytotally.plans import comparison, frequencies
 from cytotally.queries import checks, steps
 from cytotally.queries.tables import new_store, read_table, table_path
+from cytotally.runtime import measured, sized
 from cytotally.schemas import DAY, POPULATIONS, SAMPLES, SUBJECTS
 from tests.compare import rows_of
 from tests.tasks import logged_tasks
@@ -65,7 +66,7 @@ def test_bounded_window_equals_a_plain_window(unevenly_sliced):
 def test_value_slices_rise_with_the_value_and_keep_both_zeros_together(spark):
     values = [-float("inf"), *map(float, range(-40, 0)), -0.0, *map(float, range(40)), float("inf")]
     rows = spark.createDataFrame(enumerate([*values, None]), "at int, _value double")
-    *slices, of_null = [row[SLICE] for row in value_sliced(rows, []).orderBy("at").collect()]
+    *slices, of_null = [row[SLICE] for row in value_sliced(rows).orderBy("at").collect()]
     assert slices == sorted(slices) and len(set(slices)) > 10
     assert slices[41] == slices[42] == of_null
 
@@ -139,6 +140,22 @@ def test_a_screen_keeps_every_match_even_when_it_is_full(spark):
         assert passing >= set(range(0, 5000, 10)) and len(passing) <= most
 
 
+def test_a_screen_is_built_only_for_keys_too_many_to_broadcast_and_too_few_to_fill_it(spark, settings):
+    rows, keys = spark.range(5000), spark.range(0, 5000, 10)
+    assert thinned(rows, sized(keys), ["id"], words=500) is rows
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1kb"})
+    assert thinned(rows, sized(keys), ["id"], words=49) is rows
+    assert 500 <= thinned(rows, sized(keys), ["id"], words=50).count() < 1000
+
+
+def test_box_plots_read_their_rows_once(spark, tmp_path):
+    rows = measured(spark.range(100_000).selectExpr("id % 2 AS kind", "if(id < 10, 1000, id % 100) AS x"))
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        summary = rows_of(boxes.box_summary(rows, ["kind"], Measure("x")))
+    assert summary == [(0, 50_000, 0, 24, 50, 74, 98), (1, 50_000, 1, 25, 51, 75, 99)]
+    assert sum(task.scanned for task in tasks) < 101_000
+
+
 def test_one_id_on_every_row_of_both_tables_stays_linear(spark):
     """Multiplied out, these joins would have 8e12 rows per population."""
     ids = spark.range(20_000)
