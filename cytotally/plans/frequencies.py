@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cytotally.plans import quality
 from cytotally.plans.cohort import CELLS
 from cytotally.plans.load import split
-from cytotally.runtime import checkpoint, concurrently
+from cytotally.runtime import concurrently, measured
 from cytotally.schemas import POPULATIONS, SAMPLES, Dataset
 from cytotally.sources.store import Store
 
@@ -48,14 +48,14 @@ def save_frequencies(store: Store, strict: bool = False) -> DataFrame:
 
 
 def refresh_frequencies(store: Store, delivery: DataFrame) -> DataFrame:
-    """Replace the saved frequencies of the delivered sample ids, and touch no others.
+    """Replace the saved frequencies of the delivered sample ids, and compute no others.
 
     Returns the whole table, with the delivery's rows marked as `refreshed`.
     """
-    delivered = checkpoint(split(delivery, SAMPLES))
+    delivered = measured(split(delivery, SAMPLES))
     concurrently(
         store.spark,
         lambda: store.replace(FAILED_IN_REFRESH, CELLS.failing(delivered)),
-        lambda: store.upsert(FREQUENCIES, relative_frequencies(delivered), delivered),
+        lambda: store.merge(FREQUENCIES, relative_frequencies(delivered), delivered),
     )
-    return store.read(FREQUENCIES, mark_latest="refreshed")
+    return store.read_marked(FREQUENCIES, "refreshed")

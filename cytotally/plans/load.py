@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,8 +13,8 @@ from cytotally.operators.constraints import any_fails, not_null
 from cytotally.operators.counting import recurring
 from cytotally.operators.joins import union_all, with_flag
 from cytotally.plans import quality
-from cytotally.runtime import Scratch, checkpoint, concurrently
-from cytotally.schemas import DAY, DELIVERY, LOOKUPS, SAMPLES, SUBJECTS, Dataset
+from cytotally.runtime import checkpoint, concurrently, measured, scratch_scope
+from cytotally.schemas import DELIVERY, LOOKUPS, SAMPLES, SUBJECTS, Dataset
 from cytotally.sources import csv_lines
 from cytotally.sources.csv_files import read_csv
 from cytotally.sources.store import Store
@@ -23,9 +22,6 @@ from cytotally.sources.store import Store
 TABLES = (SUBJECTS, SAMPLES)
 STORED = (*TABLES, *LOOKUPS.values())
 
-# Files are sorted by the columns that define a cohort, so that Parquet can skip the other cohorts.
-_FILE_ORDER = {SUBJECTS: ["condition", "treatment"], SAMPLES: ["sample_type", DAY]}
-
 VIOLATIONS = Dataset(
     "violations",
     "table_name string, constraint string, rule string, key string, value string, n_rows bigint",
@@ -44,7 +40,7 @@ def split(delivery: DataFrame, table: Dataset) -> DataFrame:
 def _append(store: Store, table: Dataset, rows: DataFrame, mark: str) -> DataFrame:
     """Append rows, and return the table with the column `mark` true for them."""
     if store.append(table, checkpoint(rows)):
-        return store.read(table, mark_latest=mark)
+        return store.read_marked(table, mark)
     return store.read(table).withColumn(mark, F.lit(False))
 
 
@@ -91,9 +87,9 @@ def load_delivery(
     `before_writing` is called once the delivery is accepted and the tables are about to change.
     """
     spark = store.spark
-    with closing(Scratch(spark)) as scratch:
-        delivery = scratch.spill(read_csv(spark, csv_path, DELIVERY, single_line))
-        tables = {table: split(delivery, table).sortWithinPartitions(_FILE_ORDER[table]) for table in TABLES}
+    with scratch_scope(spark):
+        delivery = measured(read_csv(spark, csv_path, DELIVERY, single_line))
+        tables = {table: split(delivery, table).sortWithinPartitions(*table.sorted_by) for table in TABLES}
         if strict:
             found = quality.table_violations(tables[SUBJECTS], tables[SAMPLES])
             quality.Check("The delivery breaks constraints", found).enforce()

@@ -51,15 +51,15 @@ def reload_samples(store: Store, delivery: DataFrame) -> DataFrame:
 def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
     """Apply each sample's last message: a result replaces its rows, a retraction deletes them.
 
-    Only the changes are written. Returns the merged table, with each row's `origin`: ``kept``,
-    ``updated`` or ``inserted``.
+    The buckets of those samples are written anew. Returns the merged table, with each row's `origin`:
+    ``kept``, ``updated`` or ``inserted``.
     """
     messages = measured(deciding_messages(feed))
     stored = store.read(SAMPLES, missing_ok=True)
     results = _with_outcome(messages.where(IS_RESULT), stored, "sample", "origin")
     traced = SAMPLES.extended("origin string")
-    store.upsert(traced, results, messages)
-    merged = store.read(traced, mark_latest="_merged")
+    store.merge(traced, results, messages)
+    merged = store.read_marked(traced, "_merged")
     return merged.selectExpr(*SAMPLES.columns, "if(_merged, origin, 'kept') AS origin")
 
 

@@ -7,13 +7,17 @@ from dataclasses import dataclass, replace
 
 @dataclass(frozen=True)
 class Dataset:
-    """A named table or report: its schema as DDL text, and how it is kept in files."""
+    """A named table or report: its schema as DDL text, and how it is kept in files.
+
+    A load or a merge sorts each file by `sorted_by`, so that Parquet can skip the rows of other cohorts.
+    """
 
     name: str
     schema: str
     format: str = "parquet"
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -47,10 +51,16 @@ COUNT_FIELDS = ", ".join(f"{population} bigint" for population in POPULATIONS)
 MEASUREMENT_FIELDS = f"sample_type string, {DAY} bigint, {COUNT_FIELDS}"
 
 SUBJECTS = Dataset(
-    "subjects", f"subject string, project string, {ATTRIBUTE_FIELDS}", key=("subject",)
+    "subjects",
+    f"subject string, project string, {ATTRIBUTE_FIELDS}",
+    key=("subject",),
+    sorted_by=("condition", "treatment"),
 )
 SAMPLES = Dataset(
-    "samples", f"sample string, subject string, {MEASUREMENT_FIELDS}", key=("sample",)
+    "samples",
+    f"sample string, subject string, {MEASUREMENT_FIELDS}",
+    key=("sample",),
+    sorted_by=("sample_type", DAY),
 )
 
 # A flat delivery: one row per sample, with its subject's attributes repeated.

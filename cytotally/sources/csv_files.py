@@ -1,26 +1,19 @@
 """CSV with a header, in the RFC 4180 dialect. Text is never trimmed or altered.
 
-Spark's reader parses every record, but takes one column order and one line ending at a time. So
-files are first sorted by how they begin, and each kind is read with its own options.
+Spark's reader takes one column order and one line ending for all files, and cannot split a file whose
+fields hold line breaks. That suits the reports that cytotally writes. Deliveries come from many
+programs, so their records are found by `csv_records` and joined to their own file's header.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import re
 import uuid
-from collections import defaultdict
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.operators.joins import union_all
+from cytotally.runtime import measured
 from cytotally.schemas import Dataset
-from cytotally.sources import files
+from cytotally.sources import csv_lines, csv_records, files
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -34,61 +27,39 @@ READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": True, "mode": "FAILFAST", "columnP
 # is some text that no field holds.
 LOSSLESS_READ_OPTIONS = {**READ_OPTIONS, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
 
-_HEADER_BYTES = 1 << 16
-_OPEN_FILES = 32
+# A quote inside an unquoted field is text, as in 5" lesion, and a number may fill a bigint.
+_DELIVERED = csv_lines.Grammar(unquoted='(?!")[^,]*+', integer="[-+]?[0-9]+")
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """A file's fields as DDL text, undeclared ones under made-up names, and its line ending."""
-
-    schema: str
-    line_ending: str
-
-
-def _layout(spark: SparkSession, dataset: Dataset, path: str) -> _Layout | None:
-    """What the file's header says; None if it has only blank lines."""
-    start = files.read_start(spark, path, _HEADER_BYTES).decode("utf-8-sig", "replace")
-    lines = io.StringIO(start, newline="")
-    header = next(filter(None, csv.reader(lines)), None)
-    if header is None:
+def typed_rows(lines: DataFrame, dataset: Dataset) -> DataFrame | None:
+    """Like `read_csv`, from lines that `csv_records.scan_lines` gave. None if all of them are empty."""
+    records = csv_records.records(lines)
+    layouts = csv_lines.file_layouts(records.where("leading"), dataset, _DELIVERED)
+    worst = layouts.select("faulty_columns", "file_name").orderBy("usable", "file_name").first()
+    if worst is None:
         return None
-    if wrong := [column for column in dataset.columns if header.count(column) != 1]:
-        raise ValueError(f"The header of {path} lacks or repeats: {', '.join(wrong)}")
-    types = dataset.types
-    fields = [f"{name} {types[name]}" if name in types else f"_{at} string" for at, name in enumerate(header)]
-    ending = re.search(r"\r\n?\Z", start[: lines.tell()])
-    return _Layout(", ".join(fields), ending[0] if ending else "\n")
-
-
-def read_files(
-    spark: SparkSession, paths: Sequence[str], dataset: Dataset, single_line: bool = False
-) -> DataFrame | None:
-    """Like `read_csv` for the named files; None if none of them has even a header."""
-    alike = defaultdict(list)
-    with ThreadPoolExecutor(_OPEN_FILES) as pool:
-        for path, layout in zip(paths, pool.map(partial(_layout, spark, dataset), paths)):
-            if layout:
-                alike[layout].append(files.escape(path))
-
-    def read(layout: _Layout) -> DataFrame:
-        options = READ_OPTIONS | {"lineSep": layout.line_ending, "multiLine": not single_line}
-        return spark.read.schema(layout.schema).options(**options).csv(alike[layout]).select(dataset.columns)
-
-    return union_all(map(read, alike)) if alike else None
+    if worst.faulty_columns:
+        raise ValueError(f"The header of {worst.file_name} lacks or repeats: {', '.join(worst.faulty_columns)}")
+    complaint = "'Line %d of %s is unreadable (%s): %.300s', line_no.line, file_name, reason, line_text"
+    parsed = csv_lines.parse_lines(records, layouts, dataset, _DELIVERED)
+    readable = parsed.where(f"if(reason IS NULL, true, raise_error(format_string({complaint})) IS NULL)")
+    return readable.select(dataset.columns)
 
 
 def read_csv(spark: SparkSession, path: str, dataset: Dataset, single_line: bool = False) -> DataFrame:
     """Read a file or a folder of files, binding each file's columns by the names in its own header.
 
-    A missing input or column and an unreadable record are errors; `csv_lines` reads such
-    deliveries leniently.
+    The header is the first record, after any number of empty lines. Each record may end in its own
+    way, and line breaks inside quotes are kept as they are. Empty lines and repeats of the header are
+    not data. A missing input or column and an unreadable record are errors that name the file;
+    `csv_lines` reads such deliveries leniently.
 
-    Fields may hold line breaks, so one task reads each file. With `single_line` the caller declares
-    that none does. Spark then splits large files, and the halves of a broken record are errors.
+    Only executors open the files, and they share a large one at its line feeds. With `single_line` the
+    caller declares that no field holds a line break. Files are then also split at carriage returns,
+    and the halves of a broken record are errors.
     """
-    paths = files.listing(spark, path).select("path").toArrow()["path"].to_pylist()
-    rows = read_files(spark, sorted(paths), dataset, single_line)
+    files.require(spark, path)
+    rows = typed_rows(measured(csv_records.scan_lines(spark.read, path, single_line)), dataset)
     if rows is None:
         raise ValueError(f"No file at {path} has a header.")
     return rows

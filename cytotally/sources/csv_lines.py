@@ -7,6 +7,8 @@ The input has the columns ``file_name``, ``line_no`` and ``line_text``, one reco
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,24 +17,33 @@ from cytotally.operators.ordered import SLICE, running
 from cytotally.runtime import measured
 from cytotally.schemas import Dataset
 from cytotally.sources import files
+from cytotally.sources.csv_records import QUOTED_TEXT
 
 REASONS = ("bad_header", "bad_shape", "bad_number")
 
-# Possessive quantifiers keep matching linear, and off the stack, on very long fields.
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
-# Up to 18 digits always fit a bigint.
-_INTEGER = r"\A-?[0-9]{1,18}\z"
 
 
-def _raw_fields(line: str) -> Column:
-    """The fields of a line, still quoted. Null if the quoting is broken."""
-    return F.expr(
-        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                 WHEN {line} RLIKE r'{_RECORD}'
-                 THEN regexp_extract_all({line} || ',', r'({_FIELD}),') END"""
-    )
+@dataclass(frozen=True)
+class Grammar:
+    """The patterns of an unquoted field and of a whole number."""
+
+    unquoted: str = '[^",]*+'
+    integer: str = "-?[0-9]{1,18}"
+
+    def raw_fields(self, line: str) -> Column:
+        """The fields of a line, still quoted. Null if the quoting is broken."""
+        field = f'(?:"{QUOTED_TEXT}"|{self.unquoted})'
+        return F.expr(
+            rf"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+                      WHEN {line} RLIKE r'\A{field}(?:,{field})*+\z'
+                      THEN regexp_extract_all({line} || ',', r'({field}),') END"""
+        )
+
+    def is_no_integer(self, text: str) -> str:
+        """SQL that is true for a text that is not null and not a number that fits a bigint."""
+        fits = rf"{text} RLIKE r'\A{self.integer}\z' AND try_cast({text} AS bigint) IS NOT NULL"
+        return f"({text} IS NOT NULL AND NOT ({fits}))"
 
 
 def _unquoted(field: str) -> str:
@@ -53,14 +64,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "line_no", "text AS line_text")
 
 
-def file_layouts(lines: DataFrame, dataset: Dataset) -> DataFrame:
+def file_layouts(lines: DataFrame, dataset: Dataset, grammar: Grammar = Grammar()) -> DataFrame:
     """One row per file: its header, where the declared columns stand, and what is amiss."""
     headers = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"),
         F.regexp_replace(F.min_by("line_text", "line_no"), _BYTE_ORDER_MARK, "").alias("header"),
     )
     names = headers.select(
-        "*", _raw_fields("header").alias("_raw"), F.lit(dataset.columns).alias("_declared")
+        "*", grammar.raw_fields("header").alias("_raw"), F.lit(dataset.columns).alias("_declared")
     ).withColumn("_names", F.expr(f"coalesce(transform(_raw, f -> {_unquoted('f')}), array())"))
     layouts = names.selectExpr(
         "file_name",
@@ -70,12 +81,14 @@ def file_layouts(lines: DataFrame, dataset: Dataset) -> DataFrame:
         "transform(_declared, name -> int(array_position(_names, name)) - 1) AS positions",
         "bigint(size(array_except(_declared, _names))) AS missing_columns",
         "bigint(size(filter(_names, name -> NOT array_contains(_declared, name)))) AS extra_columns",
+        "filter(_declared, name -> size(array_remove(_names, name)) <> size(_names) - 1) AS faulty_columns",
     )
-    complete = F.expr("missing_columns = 0 AND width - extra_columns = size(positions)")
-    return measured(layouts.withColumn("usable", complete))
+    return measured(layouts.withColumn("usable", F.size("faulty_columns") == 0))
 
 
-def parse_lines(lines: DataFrame, layouts: DataFrame, dataset: Dataset) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, layouts: DataFrame, dataset: Dataset, grammar: Grammar = Grammar()
+) -> DataFrame:
     """Every data line with its typed columns and `reason`, which is null if it is accepted.
 
     Headers, their repeats and empty lines are not data. An empty field is null.
@@ -83,7 +96,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame, dataset: Dataset) -> DataF
     records = (
         skew_join(lines, layouts, ["file_name"])
         .where("line_no > header_line_no AND line_text NOT IN ('', header)")
-        .withColumn("_raw", _raw_fields("line_text"))
+        .withColumn("_raw", grammar.raw_fields("line_text"))
     )
     kept = ["file_name", "line_no", "line_text"]
     picked = records.selectExpr(
@@ -98,7 +111,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame, dataset: Dataset) -> DataF
     fields = picked.selectExpr(*kept, f"inline(array(struct(reason, {texts})))")
 
     numbers = [column for column, kind in dataset.types.items() if kind == "bigint"]
-    bad_number = " OR ".join(f"{column} NOT RLIKE r'{_INTEGER}'" for column in numbers) or "false"
+    bad_number = " OR ".join(map(grammar.is_no_integer, numbers)) or "false"
     return fields.selectExpr(
         *kept,
         f"coalesce(reason, CASE WHEN {bad_number} THEN 'bad_number' END) AS reason",

@@ -68,19 +68,6 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def read_start(spark: SparkSession, location: str, n_bytes: int) -> bytes:
-    """The first bytes of a file, unpacked if its name says that it is compressed."""
-    system, path = _resolve(spark, location)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
-    stream = system.open(path)
-    try:
-        if codec := codecs.getCodec(path):
-            stream = codec.createInputStream(stream)
-        return bytes(stream.readNBytes(n_bytes))
-    finally:
-        stream.close()
-
-
 def size(spark: SparkSession, location: str) -> int:
     """The bytes of a file, or of everything in a folder."""
     system, path = _resolve(spark, location)

@@ -4,32 +4,36 @@ Each write is an ordinary Spark write into a new numbered folder, and counts onl
 put ``_SUCCESS`` there::
 
     <root>/samples/000001-replace/
-    <root>/samples/000002-append/
-    <root>/samples/000003-upsert/
-    <root>/samples/000004-upsert-merged-2-3/
-
-A dataset is its last finished replacement with the later finished writes applied. Nothing is
-overwritten, so a job may read a table while it writes the next version, and appends and upserts
-cost only their own rows. A merged write stands for the earlier ones that it names. A dataset takes
-one writer at a time.
+    <root>/samples/000002-merge4/_bucket=0/ ... _bucket=3/
+    <root>/samples/000003-merge4/_bucket=2/
+    <root>/samples/000004-append/
+
+A merge partitions the table by a hash of its key, and writes the buckets that it touches whole. So a
+dataset is always a list of folders of plain rows, which one scan reads: here bucket 2 of the third
+write, the other buckets of the second, and the fourth. Nothing is overwritten, so a job may read a
+table while it writes the next version. A dataset takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytotally.operators.joins import skew_join, union_all
 from cytotally.schemas import Dataset
 from cytotally.sources import csv_files, files
 
+MAX_BUCKETS = 4096
+
 _READ_OPTIONS = {"csv": csv_files.LOSSLESS_READ_OPTIONS, "json": {"mode": "FAILFAST"}}
 _WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS}
-_MERGED = "merged-"
+_BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
@@ -38,57 +42,63 @@ class _Write:
     mode: str
     label: str
     path: str
+    n_buckets: int = 0
 
     @classmethod
     def at(cls, path: str) -> _Write:
-        number, mode, *label = path.rsplit("/", 1)[1].split("-", 2)
-        return cls(int(number), mode, "".join(label), path)
+        number, mode, n_buckets, label = re.search(r"/(\d+)-([a-z]+)(\d*)-?([^/]*)$", path).groups()
+        return cls(int(number), mode, label, path, int(n_buckets or 0))
+
 
-    @property
-    def since(self) -> int:
-        """The number from which this write stands for all writes up to itself."""
-        if self.mode == "replace":
-            return 0
-        return int(self.label.split("-")[1]) if self.label.startswith(_MERGED) else self.number
+@dataclass
+class _Folders:
+    """A version of a dataset: a folder for each of its `buckets`, and `loose` ones with rows of any key."""
 
+    buckets: dict[int, str] = field(default_factory=dict)
+    loose: list[str] = field(default_factory=list)
 
-def _in_force(writes: list[_Write]) -> list[_Write]:
-    """The writes for which no later one stands."""
-    standing: list[_Write] = []
-    for write in writes:
-        standing = [*(earlier for earlier in standing if earlier.number < write.since), write]
-    return standing
+    def holding(self, buckets: Iterable[int] | None = None) -> list[str]:
+        return [self.buckets[at] for at in sorted(self.buckets if buckets is None else buckets)] + self.loose
 
 
 def load(spark: SparkSession, dataset: Dataset, *paths: str) -> DataFrame:
     """Read files of the dataset's format with its declared schema."""
+    if not paths:
+        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in dataset.types.items()]
+        return spark.range(1).limit(0).selectExpr(*nulls)
     reader = spark.read.schema(dataset.schema).options(**_READ_OPTIONS.get(dataset.format, {}))
     rows = reader.load([files.escape(path) for path in paths], dataset.format)
     return rows.select(dataset.columns) if dataset.partition_by else rows
 
 
-def save(dataset: Dataset, rows: DataFrame, path: str) -> None:
+def save(dataset: Dataset, rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows in the dataset's format to a new folder, which gets ``_SUCCESS`` once it is whole."""
     (
         rows.write.format(dataset.format)
         .options(**_WRITE_OPTIONS.get(dataset.format, {}))
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .save(path, mode="errorifexists", partitionBy=list(dataset.partition_by) or None)
+        .save(path, mode=mode, partitionBy=list(dataset.partition_by) or None)
     )
 
 
-def _with_removals(dataset: Dataset, rows: DataFrame, keys: DataFrame) -> DataFrame:
-    removals = keys.select(*dataset.key, F.lit(True).alias("_removal"))
-    return union_all([rows.select(dataset.columns), removals])
+def _bucket(dataset: Dataset, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(dataset.key[0]), F.lit(n_buckets))
+
+
+def _buckets_of(dataset: Dataset, n_buckets: int, *frames: DataFrame) -> Sequence[int]:
+    """The buckets into which rows of the frames can fall."""
+    if n_buckets <= 1:
+        return range(n_buckets)
+    keys = union_all(rows.select(dataset.key[0]) for rows in frames)
+    return keys.agg(F.collect_set(_bucket(dataset, n_buckets))).first()[0]
 
 
 class Store:
     """The datasets under `root`.
 
     `adopted` maps dataset names to existing files that serve, in place and read-only, as their
-    first version. Once a dataset has `max_writes` folders, an append or upsert first merges the
-    latest ones. A folder is rewritten only when those after it have grown to half its size, so both
-    the number of folders and the times that a row is rewritten stay logarithmic.
+    first version. A merged table has at least `min_buckets`, and doubles them as it grows to keep
+    them below `bucket_bytes` on average, up to `MAX_BUCKETS`.
 
     A write may carry a label in `once`. It is skipped if a finished write of that dataset has
     the same label, which makes a replayed streaming batch harmless.
@@ -99,55 +109,56 @@ class Store:
         spark: SparkSession,
         root: str,
         adopted: Mapping[str, str] | None = None,
-        max_writes: int = 32,
+        min_buckets: int = 1,
+        bucket_bytes: int = 64 << 20,
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.min_buckets, self.bucket_bytes = min_buckets, bucket_bytes
         self._adopted = dict(adopted or {})
-        self._max_writes = max_writes
-        self._own: dict[tuple[str, int], str] = {}
+        self._own: set[tuple[str, int]] = set()
 
     def paths(self, dataset: Dataset) -> list[str]:
-        """The folders that make up the dataset now; none if it does not exist."""
-        return [write.path for write in _in_force(self._finished(dataset))]
+        """The folders that make up the dataset now, for any reader of its format; none if it does not exist."""
+        return self._folders(dataset, self._finished(dataset)).holding()
 
-    def version(self, dataset: Dataset, ignoring: str) -> int:
-        """The number of the last change whose label does not start with `ignoring`; 0 if there is none.
+    def version(self, dataset: Dataset, ignoring: str | tuple[str, ...] = ()) -> int:
+        """The number of the last write whose label does not start with `ignoring`; 0 if there is none.
 
         Adopted files are version -1.
         """
-        changes = [w for w in self._finished(dataset) if not w.label.startswith((ignoring, _MERGED))]
+        changes = [write for write in self._finished(dataset) if not write.label.startswith(ignoring)]
         return (changes[-1].number or -1) if changes else 0
 
+    def has_written(self, dataset: Dataset, label: str | None) -> bool:
+        return label is not None and any(write.label == label for write in self._finished(dataset))
+
     def read(
         self,
         dataset: Dataset,
         missing_ok: bool = False,
         before: str | None = None,
-        mark_latest: str | None = None,
         among: DataFrame | None = None,
     ) -> DataFrame:
         """The dataset's rows, unaffected by later writes.
 
-        `before` goes back to the state before the write with that label. `mark_latest` names an
-        extra column that is true for the rows of the most recent write. `among` holds values of
-        some key columns; other rows are dropped as they are scanned, before upserts are applied.
+        `before` goes back to the state before the write with that label. `among` holds the wanted values
+        of the first key column and maybe of further ones. Only their buckets are opened.
         """
-        history = takewhile(lambda write: write.label != before, self._finished(dataset))
-        writes = _in_force(list(history))
+        writes = list(takewhile(lambda write: write.label != before, self._finished(dataset)))
         if not writes and not missing_ok:
             raise FileNotFoundError(f"{self.root} holds no finished {dataset.name}")
-        if not writes:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in dataset.types.items()]
-            rows = self.spark.range(1).limit(0).selectExpr(*nulls, "0 AS _write")
-        elif mark_latest or among is not None:
-            rows = self._applied(dataset, writes, among)
-        else:
-            return self._current(dataset, writes)
-        if mark_latest:
-            latest = F.col("_write") == (writes[-1].number if writes else 0)
-            return rows.select(*dataset.columns, latest.alias(mark_latest))
-        return rows.select(dataset.columns)
+        folders = self._folders(dataset, writes)
+        if among is None:
+            return load(self.spark, dataset, *folders.holding())
+        rows = load(self.spark, dataset, *folders.holding(_buckets_of(dataset, len(folders.buckets), among)))
+        return skew_join(rows, among, among.columns, "left_semi").select(dataset.columns)
+
+    def read_marked(self, dataset: Dataset, mark: str) -> DataFrame:
+        """A Parquet table with the column `mark`, which is true for the rows that the last write added."""
+        rows = self.read(dataset.extended("_kept boolean"))
+        is_last = F.col("_metadata.file_path").contains(f"/{dataset.name}/{self.version(dataset):06d}-")
+        return rows.select(*dataset.columns, (is_last & F.isnull("_kept")).alias(mark))
 
     def sql(self, statement: str, *datasets: Dataset, **parameters) -> DataFrame:
         """Run SQL in which ``{name}`` stands for one of `datasets` and ``:name`` for a parameter."""
@@ -156,109 +167,120 @@ class Store:
 
     def replace(self, dataset: Dataset, rows: DataFrame, once: str | None = None) -> DataFrame:
         """Make `rows` the whole dataset, and return it as read back."""
-        self._write(dataset, rows.select(dataset.columns), "replace", once)
+        if not self.has_written(dataset, once):
+            save(dataset, rows.select(dataset.columns), self._new_path(dataset, "replace", once))
         return self.read(dataset)
 
     def append(self, dataset: Dataset, rows: DataFrame, once: str | None = None) -> bool:
-        """Add rows, creating the dataset if it is absent. Returns whether there were any.
+        """Add rows without rewriting any, creating the dataset if it is absent. Returns whether there were any.
 
         Without rows, an existing dataset is left alone. Checkpoint rows that are costly to look at.
         """
         has_rows = not rows.isEmpty()
-        if has_rows or not self.paths(dataset):
-            self._write(dataset, rows.select(dataset.columns), "append", once)
+        if (has_rows or not self.version(dataset)) and not self.has_written(dataset, once):
+            save(dataset, rows.select(dataset.columns), self._new_path(dataset, "append", once))
         return has_rows
 
-    def upsert(
-        self, dataset: Dataset, rows: DataFrame, keys: DataFrame, once: str | None = None
-    ) -> None:
-        """Remove all rows whose `dataset.key` is among the non-null `keys`, then add `rows`."""
-        self._write(dataset, _with_removals(dataset, rows, keys), "upsert", once)
+    def merge(self, dataset: Dataset, rows: DataFrame, keys: DataFrame, once: str | None = None) -> None:
+        """Remove all rows whose `dataset.key` is among the non-null `keys`, then add `rows`.
+
+        Only the buckets of those keys and rows are read and written, with those of any rows appended
+        since the last merge. A table that has too few buckets, or none yet, is written whole.
+        """
+        if self.has_written(dataset, once):
+            return
+        folders = self._folders(dataset, self._finished(dataset))
+        n_buckets = self._buckets_needed(folders)
+        touched, sources = range(n_buckets), folders.holding()
+        if n_buckets == len(folders.buckets):
+            touched = _buckets_of(dataset, n_buckets, keys, rows, load(self.spark, dataset, *folders.loose))
+            sources = folders.holding(touched)
+        kept = skew_join(load(self.spark, dataset, *sources), keys.select(*dataset.key), dataset.key, "anti")
+        merged = union_all([rows.select(dataset.columns), kept.withColumn("_kept", F.lit(True))])
+        # Rebalancing gives a small bucket one file, and shares the bucket of a hot key among many tasks.
+        placed = merged.withColumn(_BUCKET, _bucket(dataset, n_buckets)).hint("rebalance", _BUCKET)
+        placed = placed.sortWithinPartitions(_BUCKET, *dataset.sorted_by or dataset.key)
+
+        path = self._new_path(dataset, f"merge{n_buckets}", once)
+        # A bucket that loses its last row must still take the place of the old one.
+        for bucket in touched:
+            files.make_folder(self.spark, f"{path}/{_BUCKET}={bucket}")
+        save(dataset.renamed(dataset.name, partition_by=(_BUCKET,)), placed, path, "append")
 
     def superseded(self, dataset: Dataset) -> list[str]:
         """Folders that are no longer, or never became, part of the dataset.
 
         The owner of the store may delete them while no job is running.
         """
-        current = self.paths(dataset)
-        return [write.path for write in self._started(dataset) if write.path not in current]
+        return self._unused(dataset, self._started(dataset), self.paths(dataset))
 
     def prune(self, dataset: Dataset) -> None:
         """Remove superseded folders that this very object wrote, as a long stream must.
 
-        What the last replacement or merge superseded stays, for readers that have it open.
+        The version before the current one stays, for readers that have it open and for a replay.
         """
         writes = self._finished(dataset)
-        last = max((at for at, write in enumerate(writes) if write.since < write.number), default=0)
-        for write in set(writes[:last]) - set(_in_force(writes[:last])):
-            if own_folder := self._own.pop((dataset.name, write.number), None):
-                files.remove(self.spark, own_folder)
+        own = [write for write in writes if (dataset.name, write.number) in self._own]
+        needed = [path for some in (writes[:-1], writes) for path in self._folders(dataset, some).holding()]
+        for own_folder in self._unused(dataset, own, needed):
+            files.remove(self.spark, own_folder)
 
-    def _folders(self, dataset: Dataset) -> str:
+    def _pattern(self, dataset: Dataset) -> str:
         return f"{files.escape(self.root)}/{dataset.name}/[0-9]*-*"
 
     def _started(self, dataset: Dataset) -> list[_Write]:
-        return [_Write.at(path) for path in files.glob(self.spark, self._folders(dataset))]
+        return [_Write.at(path) for path in files.glob(self.spark, self._pattern(dataset))]
 
     def _finished(self, dataset: Dataset) -> list[_Write]:
-        markers = files.glob(self.spark, f"{self._folders(dataset)}/_SUCCESS")
+        markers = files.glob(self.spark, f"{self._pattern(dataset)}/_SUCCESS")
         writes = [_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
         if dataset.name in self._adopted:
             writes.append(_Write(0, "replace", "", self._adopted[dataset.name]))
         return sorted(writes, key=lambda write: write.number)
 
-    def _write(self, dataset: Dataset, rows: DataFrame, mode: str, label: str | None) -> None:
-        finished = self._finished(dataset)
-        if any(write.label == label for write in finished):
-            return
-        if mode != "replace" and len(_in_force(finished)) >= self._max_writes:
-            self._merge_latest(dataset, _in_force(finished))
-        self._save(dataset, rows, mode, label)
-
-    def _merge_latest(self, dataset: Dataset, writes: list[_Write]) -> None:
-        sizes = [files.size(self.spark, write.path) for write in writes]
-        while writes and sizes[0] > 2 * sum(sizes[1:]):
-            writes, sizes = writes[1:], sizes[1:]
-        if len(writes) < 2:
-            return
-        label = f"{_MERGED}{writes[0].since}-{writes[-1].number}"
-        upserts = [write for write in writes if write.mode == "upsert"]
-        rows, mode = self._current(dataset, writes), "append"
-        if writes == _in_force(self._finished(dataset)):
-            mode = "replace"
-        elif upserts:
-            rows, mode = _with_removals(dataset, rows, self._removed(dataset, upserts)), "upsert"
-        self._save(dataset, rows, mode, label)
-
-    def _save(self, dataset: Dataset, rows: DataFrame, mode: str, label: str | None) -> None:
+    def _buckets_written(self, dataset: Dataset, writes: list[_Write]) -> dict[str, dict[int, str]]:
+        """The folder of each bucket, by the path of the write."""
+        written = defaultdict(dict)
+        if any(write.n_buckets for write in writes):
+            for folder in files.glob(self.spark, f"{self._pattern(dataset)}/{_BUCKET}=*"):
+                path, bucket = folder.rsplit(f"/{_BUCKET}=", 1)
+                written[path][int(bucket)] = folder
+        return written
+
+    def _folders(self, dataset: Dataset, writes: list[_Write]) -> _Folders:
+        folders, written = _Folders(), self._buckets_written(dataset, writes)
+        for write in writes:
+            if write.mode == "append":
+                folders.loose.append(write.path)
+            elif write.mode == "replace":
+                folders = _Folders(loose=[write.path])
+            elif write.mode == "merge":
+                earlier = {at: path for at, path in folders.buckets.items() if at < write.n_buckets}
+                folders = _Folders(earlier | written[write.path])
+            else:
+                raise ValueError(f"{write.path} is not a replacement, an append or a merge.")
+        return folders
+
+    def _buckets_needed(self, folders: _Folders) -> int:
+        n_buckets = max(len(folders.buckets), self.min_buckets)
+        size = sum(files.size(self.spark, folder) for folder in folders.holding())
+        while size > n_buckets * self.bucket_bytes and 2 * n_buckets <= MAX_BUCKETS:
+            n_buckets *= 2
+        return n_buckets
+
+    def _unused(self, dataset: Dataset, writes: list[_Write], used: Iterable[str]) -> list[str]:
+        """The folders of these writes, or of their buckets, that hold nothing `used`. The last write stays."""
+        written, used, last = self._buckets_written(dataset, writes), set(used), self.version(dataset)
+        unused = []
+        for write in writes:
+            parts = set(written[write.path].values())
+            if write.number == last or write.path in used or parts & used:
+                unused += sorted(parts - used)
+            else:
+                unused.append(write.path)
+        return unused
+
+    def _new_path(self, dataset: Dataset, mode: str, label: str | None) -> str:
         number = 1 + max((write.number for write in self._started(dataset)), default=0)
-        path = f"{self.root}/{dataset.name}/{number:06d}-{mode}" + (f"-{label}" if label else "")
-        save(dataset, rows, path)
-        self._own[dataset.name, number] = path
-
-    def _current(self, dataset: Dataset, writes: list[_Write]) -> DataFrame:
-        if any(write.mode == "upsert" for write in writes):
-            return self._applied(dataset, writes).select(dataset.columns)
-        return load(self.spark, dataset, *[write.path for write in writes])
-
-    def _records(self, dataset: Dataset, writes: list[_Write], among: DataFrame | None) -> DataFrame:
-        """The rows and removals in these writes, each with the number of its write."""
-        stored = dataset.extended("_removal boolean")
-        records = union_all(
-            load(self.spark, stored, write.path).withColumn("_write", F.lit(write.number)) for write in writes
-        )
-        return records if among is None else skew_join(records, among, among.columns, "left_semi")
-
-    def _removed(self, dataset: Dataset, upserts: list[_Write], among: DataFrame | None = None) -> DataFrame:
-        removals = self._records(dataset, upserts, among).where("_removal")
-        return removals.groupBy(*dataset.key).agg(F.max("_write").alias("_removed_in"))
-
-    def _applied(self, dataset: Dataset, writes: list[_Write], among: DataFrame | None = None) -> DataFrame:
-        """The rows that no later upsert removed, each with the number of its write."""
-        upserts = [write for write in writes[1:] if write.mode == "upsert"]
-        if not upserts:
-            return self._records(dataset, writes, among).where("_removal IS NULL")
-        earlier, latest = (self._records(dataset, part, among) for part in (writes[:-1], writes[-1:]))
-        earlier = skew_join(earlier, self._removed(dataset, upserts, among), dataset.key, "left")
-        standing = union_all([earlier.where("_removed_in IS NULL OR _removed_in <= _write"), latest])
-        return standing.where("_removal IS NULL")
+        self._own.add((dataset.name, number))
+        return f"{self.root}/{dataset.name}/{number:06d}-{mode}" + (f"-{label}" if label else "")

@@ -11,8 +11,8 @@ from cytotally.plans import comparison
 from cytotally.plans.cohort import CELLS, Cohort, with_attributes
 from cytotally.plans.maintenance import deciding_messages
 from cytotally.plans.subset import HEAD_COUNTS
-from cytotally.runtime import concurrently
-from cytotally.schemas import BASELINE_DAY, COUNT_FIELDS, DAY, IS_RESULT, Dataset
+from cytotally.runtime import concurrently, measured
+from cytotally.schemas import BASELINE_DAY, COUNT_FIELDS, DAY, IS_RESULT, SUBJECTS, Dataset
 from cytotally.sources.store import Store
 from cytotally.streaming.runner import (
     Batch,
@@ -29,6 +29,7 @@ DAILY_INTAKE = Dataset(
     "measured_on date, sample_type string, "
     "n_messages bigint, n_late bigint, n_failed bigint, total_cells bigint",
 )
+COHORT_MEMBERS = SUBJECTS.renamed("live_cohort_members")
 BASELINE_TUBES = Dataset("live_baseline_tubes", "sample string, subject string", key=("sample",))
 TUBES_PER_SUBJECT = Dataset("live_baseline_tube_counts", "subject string, tubes bigint", key=("subject",))
 LIVE_HEAD_COUNTS = Dataset(
@@ -90,7 +91,7 @@ def _head_count_changes(tubes: DataFrame, members: DataFrame) -> DataFrame:
     gains = {"sample": "tubes_gain", "subject": "bigint(sign(tubes) - sign(tubes - tubes_gain))"}
     reports = ", ".join(f"'{r.name}', {r.group}, {gains[r.entity]}" for r in HEAD_COUNTS)
     return (
-        skew_join(members, tubes.where("changed"), ["subject"])
+        skew_join(members, tubes, ["subject"])
         .selectExpr("subject", f"stack({len(HEAD_COUNTS)}, {reports}) AS (report, label, count)")
         .distinct()
         .drop("subject")
@@ -102,21 +103,22 @@ def stream_head_counts(
 ) -> DataFrame:
     """Keep the baseline cohort's three head counts, adjusting them by what each batch changes.
 
-    `subjects` must stay the same for the life of the stream.
+    The cohort's `subjects` are stored by bucket when the stream first starts, and hold for its whole life.
     """
-    members, keys = cohort.subjects(subjects), ["report", "label"]
+    keys = ["report", "label"]
+    store.merge(COHORT_MEMBERS, cohort.subjects(subjects), subjects.limit(0), once="start")
 
     def apply(batch: Batch) -> None:
         touched = batch.rows.select("sample")
         new = cohort.samples(batch.rows.where(IS_RESULT), BASELINE_DAY).dropna(subset="subject")
-        replaced = store.read(BASELINE_TUBES, missing_ok=True, before=batch.label, among=touched)
-        replaced = batch.scratch.spill(replaced)
+        replaced = measured(store.read(BASELINE_TUBES, missing_ok=True, before=batch.label, among=touched))
         moves = new.selectExpr("subject", "1 AS tubes").union(replaced.selectExpr("subject", "-1 AS tubes"))
-        gains = _head_count_changes(add_to_sums(store, TUBES_PER_SUBJECT, moves, batch), members)
+        tubes = add_to_sums(store, TUBES_PER_SUBJECT, moves, batch).where("changed")
+        gains = _head_count_changes(tubes, store.read(COHORT_MEMBERS, among=tubes.select("subject")))
         current = _added_up(store, LIVE_HEAD_COUNTS, keys, gains, batch).where("count > 0")
         concurrently(
             store.spark,
-            lambda: store.upsert(BASELINE_TUBES, new, replaced, batch.label),
+            lambda: store.merge(BASELINE_TUBES, new, replaced, batch.label),
             lambda: store.replace(LIVE_HEAD_COUNTS, current.sortWithinPartitions(keys), batch.label),
         )
 
@@ -138,7 +140,7 @@ def stream_responder_monitor(
     def apply(batch: Batch) -> None:
         tubes = CELLS.passing(cohort.samples(batch.rows.where(IS_RESULT)))
         labelled = with_attributes(tubes, cohort.subjects(subjects), ["response"])
-        store.upsert(COHORT_TUBES, labelled, batch.rows, batch.label)
+        store.merge(COHORT_TUBES, labelled, batch.rows, batch.label)
         points = CELLS.long(CELLS.with_total(store.read(COHORT_TUBES)), ["response", DAY, "weight"])
         tests = comparison.compare_responders(points)
         store.replace(LIVE_TESTS, comparison.in_report_order(tests), batch.label)

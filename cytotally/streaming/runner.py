@@ -9,15 +9,15 @@ No job sets a watermark: a correction may come at any time and must still count.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, closing, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cytotally.runtime import Scratch
+from cytotally.runtime import measured, scratch_scope, session_defaults
 from cytotally.schemas import FEED, Dataset
 from cytotally.sources import files
 from cytotally.sources.store import Store
@@ -54,11 +54,10 @@ class Pace:
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch: its rows, the label for its writes, and scratch space that ends with it."""
+    """A micro-batch: its rows, and the label for its writes."""
 
     rows: DataFrame
     label: str
-    scratch: Scratch
 
 
 @dataclass(frozen=True)
@@ -80,12 +79,6 @@ def read_feed(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
-def read_file_names(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
-    """The `path` of each file that arrives in a folder. Its content is not read."""
-    reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
-    return reader.options(**pace.source_options()).load(folder, "binaryFile").select("path")
-
-
 def with_first_sighting(stream: DataFrame, known: str | None = None) -> DataFrame:
     """Each batch's distinct rows, with `is_new` true for those that no earlier batch had.
 
@@ -113,39 +106,24 @@ def add_to_sums(store: Store, sums: Dataset, gains: DataFrame, batch: Batch) ->
     before = store.read(sums, missing_ok=True, before=batch.label, among=gains.select(*sums.key))
     totals = {name: F.expr(f"coalesce({name}, 0) + {name}_gain") for name in types}
     changed = F.expr(" OR ".join(f"{name}_gain <> 0" for name in types))
-    after = batch.scratch.spill(
-        net.join(before, list(sums.key), "left").withColumns(totals | {"changed": changed})
-    )
+    after = measured(net.join(before, list(sums.key), "left").withColumns(totals | {"changed": changed}))
     altered = after.where("changed")
-    store.upsert(sums, altered.where(" OR ".join(f"{name} <> 0" for name in types)), altered, batch.label)
+    store.merge(sums, altered.where(" OR ".join(f"{name} <> 0" for name in types)), altered, batch.label)
     return after
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings that the user has not made."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def _start(store: Store, pace: Pace, step: Step) -> StreamingQuery:
     def on_batch(rows: DataFrame, number: int) -> None:
         # The id lasts as long as the checkpoint, and so as long as the batches' numbering.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Spilling runs the stateful step exactly once. It also moves the rows to the store's
         # session, which has adaptive execution, and tells the planner how small they are.
-        with closing(Scratch(store.spark)) as scratch:
-            step.apply(Batch(scratch.spill(rows), f"{step.name}-{query_id}-{number}", scratch))
+        with scratch_scope(store.spark) as scratch:
+            step.apply(Batch(scratch.spill(rows), f"{step.name}-{query_id}-{number}"))
         for dataset in step.outputs:
             store.prune(dataset)
 
-    with _defaults(store.spark, _STATE_DEFAULTS):
+    with session_defaults(store.spark, _STATE_DEFAULTS):
         return (
             step.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{store.root}/_streams/{step.name}")

@@ -1,4 +1,4 @@
-"""Streams that keep tables current. A batch writes only the rows that it changes.
+"""Streams that keep tables current. A batch reads and writes only the buckets of the keys that it touches.
 
 The jobs on the laboratory feed keep each sample's deciding message in Spark's state, and get the
 samples that a batch touched, each with the message that now decides.
@@ -17,20 +17,11 @@ from cytotally.plans.cohort import CELLS
 from cytotally.plans.frequencies import FAILED_TOTALS, FREQUENCIES, relative_frequencies
 from cytotally.plans.longitudinal import SERIES
 from cytotally.plans.maintenance import deciding_messages
-from cytotally.runtime import concurrently
+from cytotally.runtime import concurrently, measured
 from cytotally.schemas import BASELINE_DAY, DAY, DELIVERY, IS_RESULT, LOOKUPS, POPULATIONS, SAMPLES, Dataset
-from cytotally.sources import csv_files, files
+from cytotally.sources import csv_files, csv_records, files
 from cytotally.sources.store import Store
-from cytotally.streaming.runner import (
-    Batch,
-    Pace,
-    Step,
-    add_to_sums,
-    read_feed,
-    read_file_names,
-    run_steps,
-    with_first_sighting,
-)
+from cytotally.streaming.runner import Batch, Pace, Step, add_to_sums, read_feed, run_steps, with_first_sighting
 
 LIVE_FREQUENCIES = FREQUENCIES.renamed("live_frequencies").extended("message_id bigint")
 LIVE_FAILED_TOTALS = FAILED_TOTALS.renamed("live_failed_totals").extended("message_id bigint")
@@ -45,7 +36,7 @@ LIVE_CHANGES = Dataset(
     "live_baseline_changes",
     f"sample string, population string, subject string, sample_type string, {DAY} bigint, "
     "percentage double, baseline double, change double",
-    key=("sample",),
+    key=LIVE_FOLLOW_UPS.key,
 )
 
 # A row of subjects or of samples on its way into the state. It is `stored` if the table has it already.
@@ -68,9 +59,8 @@ def stream_deliveries(store: Store, folder: str, pace: Pace = Pace(), single_lin
         union_all(named).withColumn("stored", F.lit(stored)).write.parquet(landing, mode="append")
 
     def land_files(batch: Batch) -> None:
-        paths = [row.path for row in batch.rows.collect()]
-        if (rows := csv_files.read_files(spark, paths, DELIVERY, single_line)) is not None:
-            rows = batch.scratch.spill(rows)
+        if (rows := csv_files.typed_rows(batch.rows, DELIVERY)) is not None:
+            rows = measured(rows)
             land({table: rows.select(table.columns) for table in load.TABLES}, stored=False)
 
     def append_unseen(batch: Batch) -> None:
@@ -95,7 +85,8 @@ def stream_deliveries(store: Store, folder: str, pace: Pace = Pace(), single_lin
         land({table: store.read(table, missing_ok=True) for table in load.TABLES}, stored=True)
         run_steps(store, Pace(), unseen)
         files.write_text(spark, marker, "")
-    run_steps(store, pace, Step("delivered_files", read_file_names(spark, folder, pace), land_files), unseen)
+    lines = csv_records.scan_lines(spark.readStream.options(**pace.source_options()), folder, single_line)
+    run_steps(store, pace, Step("delivered_files", lines, land_files), unseen)
     return load.stored_rows(store)
 
 
@@ -111,7 +102,7 @@ def stream_frequencies(store: Store, feed_path: str, pace: Pace = Pace()) -> Dat
         concurrently(
             store.spark,
             *[
-                partial(store.upsert, dataset, derive(results), batch.rows, batch.label)
+                partial(store.merge, dataset, derive(results), batch.rows, batch.label)
                 for dataset, derive in outputs.items()
             ],
         )
@@ -151,18 +142,18 @@ def stream_baseline_changes(store: Store, feed_path: str, pace: Pace = Pace()) -
         touched = batch.rows.select("sample")
         usable = batch.rows.where(f"{IS_RESULT} AND {DAY} >= {BASELINE_DAY}").dropna(subset=list(SERIES))
         new = CELLS.complete(usable).select(LIVE_RESULTS.columns)
-        replaced = batch.scratch.spill(stored(LIVE_RESULTS, among=touched))
+        replaced = measured(stored(LIVE_RESULTS, among=touched))
         gains = union_all([baseline_counts(new, 1), baseline_counts(replaced, -1)])
         sums = add_to_sums(store, LIVE_BASELINES, gains, batch)
 
         dependent = stored(LIVE_FOLLOW_UPS, among=sums.where("changed").select(*SERIES))
-        stale = batch.scratch.spill(union_all([new.where(later), dependent.join(touched, "sample", "anti")]))
-        outdated = union_all([touched, stale.select("sample")])
+        stale = measured(union_all([new.where(later), dependent.join(touched, "sample", "anti")]))
+        outdated = union_all([replaced.where(later), stale])
         concurrently(
             store.spark,
-            partial(store.upsert, LIVE_RESULTS, new, replaced, batch.label),
-            partial(store.upsert, LIVE_FOLLOW_UPS, new.where(later), replaced.where(later), batch.label),
-            partial(store.upsert, LIVE_CHANGES, _changes(stale, sums), outdated, batch.label),
+            partial(store.merge, LIVE_RESULTS, new, replaced, batch.label),
+            partial(store.merge, LIVE_FOLLOW_UPS, new.where(later), replaced.where(later), batch.label),
+            partial(store.merge, LIVE_CHANGES, _changes(stale, sums), outdated, batch.label),
         )
 
     decided = deciding_messages(read_feed(store.spark, feed_path, pace))

@@ -49,7 +49,8 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    return Store(spark, tmp_path / "store")
+    """Its merged tables have several buckets, as large ones would."""
+    return Store(spark, tmp_path / "store", min_buckets=4)
 
 
 @pytest.fixture

@@ -11,12 +11,12 @@ class InterruptedStore(Store):
     """Raises in place of one write of `dataset`, after letting `after` of them through."""
 
     def __init__(self, store: Store, dataset, after: int = 0):
-        super().__init__(store.spark, store.root)
+        super().__init__(store.spark, store.root, min_buckets=store.min_buckets)
         self._target, self._remaining = dataset, after
 
-    def _write(self, dataset, *arguments) -> None:
+    def _new_path(self, dataset, *arguments) -> str:
         if dataset.name == self._target.name:
             self._remaining -= 1
             if self._remaining == -1:
                 raise Interrupted
-        super()._write(dataset, *arguments)
+        return super()._new_path(dataset, *arguments)

@@ -2,17 +2,20 @@
 
 import csv
 import gzip
+import io
+import random
 from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from cytotally.plans import frequencies, load, maintenance, quality
 from cytotally.queries import checks
 from cytotally.queries.tables import read_table
-from cytotally.schemas import AMENDMENTS, DELIVERY, FEED, LOOKUPS, SAMPLES, SUBJECTS
-from cytotally.sources import csv_lines
+from cytotally.runtime import measured
+from cytotally.schemas import AMENDMENTS, DELIVERY, FEED, LOOKUPS, SAMPLES, SUBJECTS, Dataset
+from cytotally.sources import csv_lines, csv_records
 from cytotally.sources.csv_files import read_csv
 from tests import brute
 from tests.compare import local_files, rows_of
@@ -29,7 +32,9 @@ from tests.made_up import (
     write_csv,
     write_odd_files,
 )
+from tests.tasks import logged_tasks
 
+NOTES = Dataset("notes", "number bigint, title string, body string")
 BOTH_WAYS = pytest.mark.parametrize("single_line", [False, True], ids=["whole files", "in splits"])
 
 
@@ -48,6 +53,63 @@ def test_each_file_is_read_by_its_own_header_and_line_ending(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path), DELIVERY)) == rows_of(frame(spark, DELIVERY, rows))
 
 
+@BOTH_WAYS
+def test_a_header_may_follow_any_number_of_empty_lines(spark, tmp_path, settings, single_line):
+    settings({"spark.sql.files.maxPartitionBytes": "50000"})
+    (tmp_path / "late.csv").write_bytes(b"\n\r\n" * 70_000 + b"body,title,number\nlate,,1\n")
+    (tmp_path / "wide.csv").write_bytes(b"x" * 70_000 + b",number,title,body\n,+9223372036854775807,,wide")
+    rows = rows_of(read_csv(spark, str(tmp_path), NOTES, single_line))
+    assert rows == [(1, None, "late"), (2**63 - 1, None, "wide")]
+
+
+@BOTH_WAYS
+def test_no_line_ending_sticks_to_the_last_field(spark, tmp_path, single_line):
+    (tmp_path / "in.csv").write_bytes(b'number,title,body\n1,,yes\r\n2,,"yes"\r\n3,,yes\r4,,yes\n5,,\r\n6,,yes\r')
+    bodies = [body for *_, body in rows_of(read_csv(spark, str(tmp_path), NOTES, single_line))]
+    assert bodies == ["yes", "yes", "yes", "yes", None, "yes"]
+
+
+def test_splits_may_fall_anywhere_among_quotes_and_mixed_line_endings(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    draw, expected = random.Random(5), []
+
+    def field() -> str:
+        if draw.random() < 0.4:
+            return draw.choice(["", "plain", '5" wide', 'a""'])
+        parts = draw.choices(["\n", "\r\n", "\r", ",", '""', "text"], k=draw.choice([0, 1, 2, 5, 5, 20]))
+        return '"' + "".join(parts) + "7,like,a record\n" * draw.choices([0, 70], [60, 1])[0] + '"'
+
+    for name in "ab":
+        lines = ['number,title,body,"two\nlines"', *[f"{at},{field()},{field()},{field()}" for at in range(120)]]
+        text = "".join(line + draw.choice(["\n", "\r\n", "\r", "\n\n"]) for line in lines)
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+        _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+        expected += [(int(number), title or None, body or None) for number, title, body, _ in records]
+    expected = rows_of(spark.createDataFrame(expected, NOTES.schema))
+    assert len(expected) == 240 and rows_of(read_csv(spark, str(tmp_path), NOTES)) == expected
+
+
+def test_tasks_share_one_large_file_and_shuffle_only_the_records_of_several_lines(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "60000"})
+    rows = [{"number": at, "body": "two\nlines" if at % 100 == 0 else "one line"} for at in range(30_000)]
+    path = write_csv(tmp_path / "in.csv", rows, NOTES.columns)
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        counts = rows_of(read_csv(spark, path, NOTES).groupBy("body").count())
+    assert counts == [("one line", 29_700), ("two\nlines", 300)]
+    assert max(task.scanned for task in tasks) < 5000 and sum(task.shuffled for task in tasks) < 1000
+
+
+def test_errors_name_the_line_and_a_runaway_quote_gathers_no_file_in_one_task(spark, tmp_path):
+    # Made-up damage: a bound in place of a number, and a quote that is never closed.
+    (tmp_path / "bound.csv").write_text('number,title,body\n1,"two\nlines",\n\n<10,,\n')
+    with pytest.raises(SparkRuntimeException, match="Line 5 of .*bound.csv is unreadable .bad_number"):
+        read_csv(spark, str(tmp_path / "bound.csv"), NOTES).count()
+    (tmp_path / "open.csv").write_text('number,title,body\n1,"open,\n' + "2,,\n" * 20)
+    lines = measured(csv_records.scan_lines(spark.read, str(tmp_path / "open.csv")))
+    with pytest.raises(SparkRuntimeException, match="line 2 of .*open.csv is never closed"):
+        csv_records.records(lines, max_record_lines=10).collect()
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
 def test_files_declared_to_have_one_record_per_line_are_split(spark, tmp_path, settings, ending):
     settings({"spark.sql.files.maxPartitionBytes": "700"})
@@ -61,7 +123,7 @@ def test_files_declared_to_have_one_record_per_line_are_split(spark, tmp_path, s
 @pytest.mark.parametrize("column", ["project", "condition", "notes"])
 def test_a_false_declaration_of_one_record_per_line_is_an_error(spark, tmp_path, column):
     path = write_csv(tmp_path / "in.csv", [flat(**{column: "two\nlines"})], [*DELIVERY.columns, "notes"])
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+    with pytest.raises(SparkRuntimeException, match="in.csv is unreadable .bad_shape"):
         read_csv(spark, path, DELIVERY, single_line=True).select("sample").collect()
 
 
@@ -82,12 +144,12 @@ def test_unreadable_deliveries_are_errors(spark, tmp_path, single_line):
         read(tmp_path / "absent.csv")
     with pytest.raises(ValueError, match="project, age"):
         read(write_csv(tmp_path / "short.csv", [], [*DELIVERY.columns[1:], "age"]))
-    with pytest.raises(Py4JJavaError, match="<10"):
+    with pytest.raises(SparkRuntimeException, match="<10"):
         read(write_csv(tmp_path / "text.csv", [flat(b_cell="<10")]))
 
     # A made-up open quote, which would swallow the rest of the file.
     (tmp_path / "open.csv").write_text(csv_line(DELIVERY.columns) + '\n"prj1,sbj1\nprj1,sbj2\n')
-    with pytest.raises(Py4JJavaError, match="open.csv"):
+    with pytest.raises(SparkRuntimeException, match="open.csv"):
         read(tmp_path / "open.csv")
 
     (tmp_path / "nothing.csv").touch()

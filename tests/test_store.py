@@ -1,8 +1,10 @@
 import json
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from cytotally.schemas import Dataset
 from cytotally.sources.store import Store
 from tests.compare import local_files, rows_of
 from tests.made_up import AWKWARD_TEXTS
+from tests.tasks import logged_tasks
 
 ITEMS = Dataset("items", "name string, size bigint", key=("name",))
 
@@ -32,7 +35,7 @@ def test_append_creates_and_extends_without_rewriting(store, items):
     first = store.paths(ITEMS)
     store.append(ITEMS, items(("a", 1), ("b", 2)))
     assert store.paths(ITEMS)[:1] == first
-    assert rows_of(store.read(ITEMS, mark_latest="new")) == [("a", 1, False), ("a", 1, True), ("b", 2, True)]
+    assert rows_of(store.read_marked(ITEMS, "new")) == [("a", 1, False), ("a", 1, True), ("b", 2, True)]
 
 
 def test_a_table_can_be_replaced_from_itself_and_a_failed_write_leaves_it_whole(store, items):
@@ -45,11 +48,11 @@ def test_a_table_can_be_replaced_from_itself_and_a_failed_write_leaves_it_whole(
     assert len(store.superseded(ITEMS)) == 2
 
 
-def test_upserts_replace_and_remove_by_key_and_happen_once(store, items):
+def test_merges_replace_and_remove_by_key_and_happen_once(store, items):
     store.replace(ITEMS, items(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
-    store.upsert(ITEMS, items(("a", 6)), items(("a", 0), ("b", 0), (None, 0)), once="batch-1")
-    store.upsert(ITEMS, items(("a", 99)), items(("a", 0)), once="batch-1")
-    store.upsert(ITEMS, items(("b", 7)), items(("b", 0)), once="batch-2")
+    store.merge(ITEMS, items(("a", 6)), items(("a", 0), ("b", 0), (None, 0)), once="batch-1")
+    store.merge(ITEMS, items(("a", 99)), items(("a", 0)), once="batch-1")
+    store.merge(ITEMS, items(("b", 7)), items(("b", 0)), once="batch-2")
     assert rows_of(store.read(ITEMS)) == [(None, 5), ("a", 6), ("b", 7), ("c", 4)]
     assert rows_of(store.read(ITEMS, before="batch-2")) == [(None, 5), ("a", 6), ("c", 4)]
 
@@ -59,41 +62,73 @@ def test_an_empty_append_creates_a_dataset_but_adds_no_folder(store, items):
     assert len(list(Path(store.root, ITEMS.name).iterdir())) == 2
 
 
-def test_many_upserts_are_compacted_and_only_own_folders_pruned(spark, store, items):
+def numbers(spark, count: int):
+    return spark.range(count).selectExpr("string(id) AS name", "id AS size")
+
+
+def test_any_history_of_writes_reads_as_one_scan_of_plain_files(store, items, capsys):
+    draw, expected = random.Random(3), []
+    for step, mode in enumerate("mamamramm"):
+        rows = [(str(draw.randrange(9)), step) for _ in range(3)]
+        removed = [(str(draw.randrange(9)), 0) for _ in range(2)]
+        if mode == "m":
+            store.merge(ITEMS, items(*rows), items(*removed))
+            expected = [row for row in expected if (row[0], 0) not in removed]
+        elif mode == "a":
+            store.append(ITEMS, items(*rows))
+        else:
+            store.replace(ITEMS, items(*rows))
+            expected = []
+        store.prune(ITEMS)
+        marked = sorted([(*row, False) for row in expected] + [(*row, True) for row in rows])
+        assert rows_of(store.read_marked(ITEMS, "new")) == marked
+        expected += rows
+    parts = [pq.ParquetFile(path).read(ITEMS.columns) for path in local_files(store, ITEMS, "*.parquet")]
+    assert sorted(tuple(row.values()) for part in parts for row in part.to_pylist()) == sorted(expected)
+    store.read(ITEMS).explain("formatted")
+    assert re.findall(r"^\(\d+\) (\w+)", capsys.readouterr().out, re.MULTILINE) == ["Scan", "ColumnarToRow"]
+
+
+def test_a_merge_and_a_keyed_read_open_only_their_buckets(spark, tmp_path, items):
+    store = Store(spark, tmp_path / "store", min_buckets=16)
+    store.merge(ITEMS, numbers(spark, 16_000), items())
+    before = set(store.paths(ITEMS))
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        store.merge(ITEMS, items(("7", -1)), items(("7", 0)))
+        assert rows_of(store.read(ITEMS, among=items(("7", 0)).select("name"))) == [("7", -1)]
+    assert sum(task.scanned for task in tasks) < 2400
+    assert len(before & set(store.paths(ITEMS))) == 15 and store.read(ITEMS).count() == 16_000
+
+
+def test_buckets_double_as_the_table_grows(spark, tmp_path, items):
+    store = Store(spark, tmp_path / "store", bucket_bytes=50_000)
+    store.merge(ITEMS, numbers(spark, 20_000), items())
+    assert len(store.paths(ITEMS)) == 1
+    store.merge(ITEMS, items(), items(("7", 0)))
+    assert len(store.paths(ITEMS)) in (4, 8) and store.read(ITEMS).count() == 19_999
+    assert rows_of(store.read(ITEMS, among=items(("7", 0), ("8", 0)).select("name"))) == [("8", 8)]
+
+
+def test_a_failed_merge_changes_nothing_and_an_emptied_bucket_stays_empty(store, items):
+    store.merge(ITEMS, items(("a", 1)), items())
+    with pytest.raises(SparkRuntimeException):
+        failing = items(("a", 2)).withColumn("size", F.expr("if(size = 2, raise_error('stop'), size)"))
+        store.merge(ITEMS, failing, items(("a", 0)))
+    assert rows_of(store.read(ITEMS)) == [("a", 1)]
+    store.merge(ITEMS, items(), items(("a", 0)))
+    assert rows_of(store.read(ITEMS)) == []
+
+
+def test_only_own_folders_are_pruned_and_the_last_two_versions_stay(spark, store, items):
     store.replace(ITEMS, items(("old", 0)))
     inherited = store.paths(ITEMS)
-    later = Store(spark, store.root, max_writes=2)
-    for size in range(5):
-        later.upsert(ITEMS, items(("a", size)), items(("a", 0)))
-        later.prune(ITEMS)
-    assert rows_of(later.read(ITEMS)) == [("a", 4), ("old", 0)]
-    assert len(later.paths(ITEMS)) == 2
-    assert later.superseded(ITEMS)[:1] == inherited and len(later.superseded(ITEMS)) == 3
-
-
-def test_small_writes_merge_with_each_other_and_leave_a_large_table_alone(spark, store, items):
-    expected = rows_of(
-        store.replace(ITEMS, spark.range(20_000).selectExpr("string(id) AS name", "id AS size"))
-    )
-    (base,) = store.paths(ITEMS)
-    store.append(ITEMS, items(("inherited", 0)))
-    expected.append(("inherited", 0))
-    later, draw = Store(spark, store.root, max_writes=4), random.Random(3)
-    for step in range(14):
-        row, removed = (str(draw.randrange(4)), -step), str(draw.randrange(8))
-        if step < 4 or step % 3 == 0:
-            later.append(ITEMS, items(row))
-        else:
-            later.upsert(ITEMS, items(row), items((removed, 0)))
-            expected = [kept for kept in expected if kept[0] != removed]
-        expected.append(row)
+    later = Store(spark, store.root)
+    for size in range(4):
+        later.merge(ITEMS, items(("a", size)), items(("a", 0)), once=f"batch-{size}")
         later.prune(ITEMS)
-        assert later.paths(ITEMS)[0] == base and len(list(Path(store.root, ITEMS.name).iterdir())) <= 9
-    assert rows_of(later.read(ITEMS)) == sorted(expected)
-    some = items(*[(str(name), 0) for name in range(8)]).select("name")
-    assert rows_of(later.read(ITEMS, among=some)) == sorted(
-        row for row in expected if row[0] in set("01234567")
-    )
+    assert rows_of(later.read(ITEMS)) == [("a", 3), ("old", 0)]
+    assert rows_of(later.read(ITEMS, before="batch-3")) == [("a", 2), ("old", 0)]
+    assert later.superseded(ITEMS)[:1] == inherited and len(later.superseded(ITEMS)) == 2
 
 
 def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path, items):
@@ -135,6 +170,15 @@ def test_scratch_lives_in_the_configured_folder_and_removes_only_itself(spark):
     assert rows.count() == 3 and not Path(gone.removeprefix("file://")).exists()
 
 
+def test_a_scope_frees_what_its_threads_wrote_and_nothing_else(spark):
+    outside = runtime.measured(spark.range(3))
+    with runtime.scratch_scope(spark):
+        (inside,) = runtime.concurrently(spark, lambda: runtime.sized(spark.range(5)))
+        written = Path(inside.rows.inputFiles()[0].removeprefix("file://"))
+        assert (inside.count, inside.is_small, written.exists()) == (5, True, True)
+    assert outside.count() == 3 and not written.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

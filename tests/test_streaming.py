@@ -54,7 +54,8 @@ def test_feed_job_resumes_and_ends_with_the_batch_result(spark, store, odd_dir,
     with pytest.raises(StreamingQueryException, match="Interrupted"):
         job(InterruptedStore(store, last_output, after=1), *arguments, pace=FILE_BY_FILE)
     (metadata,) = Path(store.root).glob("_streams/*/metadata")
-    assert store.paths(last_output)[-1].endswith(json.loads(metadata.read_text())["id"] + "-0")
+    stream = f"{metadata.parent.name}-{json.loads(metadata.read_text())['id']}"
+    assert [store.has_written(last_output, f"{stream}-{batch}") for batch in (0, 1)] == [True, False]
     assert not store.read(last_output).isEmpty()
     assert_matches_sql(job(store, *arguments, pace=FILE_BY_FILE), odd_dir, statement)
     if last_output == tables.LIVE_FAILED_TOTALS:
@@ -107,9 +108,8 @@ def test_streamed_files_are_bound_by_their_own_headers_and_keep_their_text(spark
     assert rows_of(store.read(SUBJECTS)) == rows_of(load.split(rows, SUBJECTS))
 
 
-def test_delivery_batches_read_no_stored_rows_and_leave_few_folders(spark, inbox, tmp_path, settings):
+def test_delivery_batches_read_no_stored_rows_and_write_only_new_ones(spark, store, inbox, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": "1"})
-    store = Store(spark, tmp_path / "store", max_writes=3)
     rows = [made_up.flat(f"sample{at}") for at in range(5008)]
     load.load_delivery(store, made_up.write_csv(tmp_path / "first.csv", rows[:5000]))
     tables.stream_deliveries(store, str(inbox))
@@ -120,27 +120,29 @@ def test_delivery_batches_read_no_stored_rows_and_leave_few_folders(spark, inbox
     assert sum(task.scanned for task in tasks) < 2000
     assert rows_of(store.read(SAMPLES)) == rows_of(made_up.frame(spark, SAMPLES, rows))
     folders = {table: len(list(Path(store.root, table.name).iterdir())) for table in load.STORED}
-    assert folders.pop(SAMPLES) <= 7 and set(folders.values()) == {1}
+    assert folders.pop(SAMPLES) <= 1 + 8 and set(folders.values()) == {1}
 
 
 @pytest.mark.parametrize(
-    "job, scans",
-    [(tables.stream_frequencies, 0), (tables.stream_baseline_changes, 1), (monitors.stream_head_counts, 1)],
+    "job",
+    [tables.stream_frequencies, tables.stream_baseline_changes, monitors.stream_head_counts],
+    ids=lambda job: job.__name__,
 )
-def test_a_feed_batch_shuffles_no_history_and_scans_the_results_at_most_once(
-    spark, store, inbox, tmp_path, job, scans
-):
-    arguments = [
-        store, str(inbox), *([made_up.frame(spark, SUBJECTS, [subject()])] if job in NEED_SUBJECTS else [])
-    ]
-    history = [message(at, 0, sample(f"sample{at}", f"sbj{at % 20}")) for at in range(5000)]
+def test_a_feed_batch_reads_and_shuffles_only_the_buckets_that_it_touches(spark, inbox, tmp_path, job):
+    store, arguments = Store(spark, tmp_path / "store", min_buckets=32), []
+    if job in NEED_SUBJECTS:
+        members = [subject(f"sbj{at}") for at in range(3000)]
+        arguments.append(read_table(spark, made_up.write_tables(tmp_path, {SUBJECTS: members}), SUBJECTS))
+    history = [message(at, 0, sample(f"sample{at}", f"sbj{at // 2}", 7 * (at % 2))) for at in range(6000)]
     pq.write_table(made_up.arrow(FEED, history), inbox / "history.parquet")
-    job(*arguments)
-    pq.write_table(made_up.arrow(FEED, [message(9000, 1, sample("sample1", day=7))]), inbox / "news.parquet")
+    job(store, str(inbox), *arguments)
+    stored = sum(pq.read_metadata(path).num_rows for path in Path(store.root).glob("live_*/**/*.parquet"))
+
+    pq.write_table(made_up.arrow(FEED, [message(9000, 1, sample("sample2", day=7))]), inbox / "news.parquet")
     with logged_tasks(spark, tmp_path / "log") as tasks:
-        job(*arguments)
-    assert sum(task.scanned for task in tasks) < 5000 * scans + 500
-    assert sum(task.shuffled for task in tasks) < 100
+        job(store, str(inbox), *arguments)
+    assert 0 < sum(task.scanned for task in tasks) < stored / 12
+    assert sum(task.shuffled for task in tasks) < stored / 20
 
 
 def test_with_an_interval_deliveries_are_loaded_until_the_stream_is_stopped(spark, store, inbox):
