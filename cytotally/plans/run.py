@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cytotally.operators.joins import union_all
 from cytotally.plans import comparison, frequencies, load, subset
 from cytotally.plans.cohort import Cohort
+from cytotally.runtime import scratch_scope
 from cytotally.schemas import BASELINE_DAY, DAY, POPULATIONS, SAMPLES, SUBJECTS, Dataset
 from cytotally.sources import files
 from cytotally.sources.store import Store
@@ -146,8 +147,13 @@ def _last_attempt(store: Store, name: str) -> int:
     return _last_record(store, name).get("attempt", 0)
 
 
+def last_load(store: Store) -> int:
+    """The attempt that last finished the load stage; 0 if none has."""
+    return _last_attempt(store, "load")
+
+
 def _load_is_half_done(store: Store) -> bool:
-    return _last_attempt(store, _LOAD_BEGUN) > _last_attempt(store, "load")
+    return _last_attempt(store, _LOAD_BEGUN) > last_load(store)
 
 
 def require_whole_load(store: Store) -> None:
@@ -179,7 +185,8 @@ def run_trial(store: Store, settings: Settings, stages: Sequence[str] = STAGE_NA
             logger.info("Stage %s is up to date from attempt %d", stage.name, last["attempt"])
             continue
         logger.info("Running stage %s, attempt %d", stage.name, attempt)
-        stage.run(store, settings)
+        with scratch_scope(store.spark):
+            stage.run(store, settings)
         outputs = _outputs(store, stage)
         _record(store, stage.name, attempt, inputs=inputs, outputs=outputs)
         for folders in outputs.values():

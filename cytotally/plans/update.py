@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from cytotally.operators.joins import union_all
 from cytotally.plans import comparison, maintenance, run, subset
+from cytotally.runtime import scratch_scope
 from cytotally.schemas import DAY, SAMPLES, SUBJECTS, Dataset
 from cytotally.sources.store import Store
 
+FINDINGS_BEFORE = Dataset(
+    "findings_before_update", f"report string, label string, {DAY} bigint, count bigint, p_adj double"
+)
 CHANGED_FINDINGS = Dataset(
     "changed_findings",
     f"report string, label string, {DAY} bigint, count_before bigint, count_after bigint, "
@@ -18,9 +22,8 @@ CHANGED_FINDINGS = Dataset(
 )
 
 
-def _findings(store: Store, settings: run.Settings) -> DataFrame:
-    """What `saved_reports` would give for the tables as they are now. Nothing is saved."""
-    samples, subjects = store.read(SAMPLES), store.read(SUBJECTS)
+def findings(samples: DataFrame, subjects: DataFrame, settings: run.Settings) -> DataFrame:
+    """What `saved_reports` would give for these tables. Nothing is saved."""
     points = comparison.cohort_points(samples, subjects, settings.cohort)
     tests = comparison.compare_responders(points.where(F.col("population").isin(*settings.populations)))
     baseline = subset.baseline_subset(samples, subjects, settings.cohort, settings.baseline_day)
@@ -51,12 +54,18 @@ def update_trial(
     """Merge both feeds, redo every report, and save and return how the findings have changed.
 
     The amendments come last, so a withdrawn subject also loses the results just merged. Updating
-    again with the same feeds leaves the tables' rows as they are.
+    again with the same feeds leaves the tables' rows as they are. The findings are saved before
+    anything changes, so a run that was stopped and repeated still compares with those.
     """
     run.require_whole_load(store)
-    before = _findings(store, settings)
-    maintenance.merge_feed(store, feed)
-    maintenance.merge_amendments(store, amendments)
+    # This label stays the same until a comparison is saved or another delivery is loaded.
+    this_update = f"update-{store.version(CHANGED_FINDINGS)}-{run.last_load(store)}"
+    with scratch_scope(store.spark):
+        if not store.has_written(FINDINGS_BEFORE, this_update):
+            before = findings(store.read(SAMPLES), store.read(SUBJECTS), settings)
+            store.replace(FINDINGS_BEFORE, before, this_update)
+        maintenance.merge_feed(store, feed)
+        maintenance.merge_amendments(store, amendments)
     run.run_trial(store, settings, run.REPORT_STAGES)
-    changes = compare_findings(before, run.saved_reports(store), settings.alpha)
+    changes = compare_findings(store.read(FINDINGS_BEFORE), run.saved_reports(store), settings.alpha)
     return store.replace(CHANGED_FINDINGS, changes.orderBy("report", "label", DAY))

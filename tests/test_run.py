@@ -224,8 +224,9 @@ def test_publishing_again_replaces_the_reports_under_the_same_names(store, tmp_p
     assert len(csv_records(out.glob("_editions/*/replaced-3-stats.csv/*.csv"))) == 4
 
 
+@pytest.mark.parametrize("stop_at", [None, SUBJECTS, FREQUENCIES], ids=["whole", "one merge", "both merges"])
 def test_a_refresh_tells_which_findings_were_lost_and_leaves_no_trace_of_the_withdrawn(
-    store, tmp_path, command
+    spark, store, tmp_path, command, stop_at
 ):
     run.run_trial(store, run.Settings(write_csv(tmp_path / "delivery.csv", two_day_trial())), ["load"])
     feed = [message(1, 0, sample("late", "sbj1")), message(2, 0, {"sample": "sample0-0"}, "retract")]
@@ -233,6 +234,11 @@ def test_a_refresh_tells_which_findings_were_lost_and_leaves_no_trace_of_the_wit
     amendments = [withdrawal | {"amendment_id": n, "subject": f"sbj{n}"} for n in (1, 3, 5)]
     write_tables(tmp_path, {FEED: feed, AMENDMENTS: amendments})
     sources = [f"--feed={tmp_path}/{FEED.name}.parquet", f"--amendments={tmp_path}/{AMENDMENTS.name}.parquet"]
+    if stop_at:
+        both = frame(spark, FEED, feed), frame(spark, AMENDMENTS, amendments)
+        with pytest.raises(Interrupted):
+            update.update_trial(InterruptedStore(store, stop_at), *both)
+        assert store.read(SAMPLES).where("sample = 'sample0-0'").isEmpty()
 
     command("refresh", "--store", store.root, *sources)
     changes = store.read(update.CHANGED_FINDINGS).where(
@@ -247,6 +253,7 @@ def test_a_refresh_tells_which_findings_were_lost_and_leaves_no_trace_of_the_wit
     gone = "sample IN ('late', 'sample0-0', 'sample1-0', 'sample5-7')"
     assert all(store.read(dataset).where(gone).isEmpty() for dataset in (SAMPLES, FREQUENCIES, subset.SUBSET))
 
-    tables = [rows_of(store.read(table)) for table in (SUBJECTS, SAMPLES)]
-    command("refresh", "--store", store.root, *sources)
-    assert [rows_of(store.read(table)) for table in (SUBJECTS, SAMPLES)] == tables
+    if not stop_at:
+        tables = [rows_of(store.read(table)) for table in (SUBJECTS, SAMPLES)]
+        assert "lost" not in command("refresh", "--store", store.root, *sources)
+        assert [rows_of(store.read(table)) for table in (SUBJECTS, SAMPLES)] == tables
