@@ -1,4 +1,4 @@
-"""Run the trial analysis, update its tables, start a stream, run a query or show saved results."""
+"""Run the trial analysis, update, clean or release its tables, start a stream, query or show results."""
 
 from __future__ import annotations
 
@@ -7,10 +7,23 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import closing
+from pathlib import Path
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.plans import dashboard, frequencies, load, maintenance, publishing, run, update
+from cytotally.plans import (
+    calibration,
+    cleaning,
+    dashboard,
+    frequencies,
+    load,
+    maintenance,
+    publishing,
+    release,
+    run,
+    update,
+)
 from cytotally.plans.cohort import Cohort
 from cytotally.plans.comparison import ALPHA
 from cytotally.queries import (
@@ -25,6 +38,7 @@ from cytotally.queries import (
     steps,
     streams,
 )
+from cytotally.queries.tables import read_lookups
 from cytotally.runtime import build_session, session_scratch
 from cytotally.schemas import (
     AMENDMENTS,
@@ -33,6 +47,7 @@ from cytotally.schemas import (
     FEED,
     POPULATION_LABELS,
     POPULATIONS,
+    SAMPLES,
     SUBJECTS,
 )
 from cytotally.sources import csv_files, csv_lines
@@ -107,6 +122,27 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame
     return [update.update_trial(Store(spark, options.store), feed, amendments, _settings(options))]
 
 
+def _clean(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    given, cleaned = _whole_store(spark, options), Store(spark, options.output)
+    if cleaned.root == given.root:
+        raise ValueError("The cleaned tables need a store of their own.")
+    samples, subjects, lookups = given.read(SAMPLES), given.read(SUBJECTS), read_lookups(spark, options.names)
+    return [cleaning.clean_trial(cleaned, samples, subjects, lookups, _settings(options))]
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    store = _whole_store(spark, options)
+    release.save_release(store, options.secret_file.read_bytes(), options.group_size)
+    print(*store.paths(release.RELEASE))
+    return [store.read(release.RELEASE_REPORT)]
+
+
+def _correct(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    store = Store(spark, options.store)
+    calibration.save_corrected(store, spark.read.schema(FEED.schema).parquet(options.feed), options.donor)
+    return [store.read(calibration.DAILY_FACTORS)]
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     store = Store(spark, options.store)
     if options.view == "frequencies":
@@ -168,9 +204,7 @@ def parser() -> argparse.ArgumentParser:
         "--population", action="append", choices=POPULATIONS, help="plot and test only these"
     )
     csv = argparse.ArgumentParser(add_help=False)
-    csv.add_argument(
-        "--single-line", action="store_true", help="no field holds a line break: split large files"
-    )
+    csv.add_argument("--single-line", action="store_true", help="a line break inside a field is an error")
 
     top = argparse.ArgumentParser(prog="cytotally", description=__doc__)
     top.add_argument("--master", help="Spark master URL, if not given to spark-submit")
@@ -191,6 +225,21 @@ def parser() -> argparse.ArgumentParser:
     command.add_argument("--amendments", required=True, help="the registry's changes, as Parquet")
     command.set_defaults(handle=_refresh)
 
+    command = commands.add_parser("clean", parents=[reports], help="repair typos and redo the reports")
+    command.add_argument("--names", required=True, help="a store or folder with the three curated lookups")
+    command.add_argument("--output", required=True, help="the store for the cleaned tables and their reports")
+    command.set_defaults(handle=_clean)
+
+    command = commands.add_parser("release", parents=[stored], help="write the counts for outside researchers")
+    command.add_argument("--secret-file", required=True, type=Path, help="random bytes that key the pseudonyms")
+    command.add_argument("--group-size", type=int, default=release.GROUP_SIZE, help="fewest subjects alike")
+    command.set_defaults(handle=_release)
+
+    command = commands.add_parser("correct", parents=[stored], help="remove day-to-day measurement effects")
+    command.add_argument("--feed", required=True, help="the laboratories' messages, as Parquet")
+    command.add_argument("--donor", default=calibration.CONTROL_DONOR, help="the control donor's subject id")
+    command.set_defaults(handle=_correct)
+
     command = commands.add_parser("show", parents=[stored], help="print saved results")
     command.add_argument("view", choices=["frequencies", "tests", "subset", *POPULATION_LABELS.values()])
     command.add_argument("--significant-only", action="store_true")
@@ -199,7 +248,7 @@ def parser() -> argparse.ArgumentParser:
     command = commands.add_parser("update", parents=[stored, csv], help="change the stored tables")
     command.add_argument("job", choices=UPDATES)
     command.add_argument("--source", required=True, help="a CSV delivery; Parquet for feed and amendments")
-    command.add_argument("--lenient", action="store_true", help="allow mixed headers, set bad lines aside")
+    command.add_argument("--lenient", action="store_true", help="set unreadable lines aside")
     command.set_defaults(handle=_update)
 
     command = commands.add_parser("export", parents=[stored], help="write the tables as a flat CSV")
@@ -237,5 +286,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with build_session(options.master) as spark, closing(session_scratch(spark)):
         try:
             execute(spark, options)
-        except (FileNotFoundError, ValueError) as problem:
+        except (FileNotFoundError, ValueError, SparkRuntimeException) as problem:
             raise SystemExit(f"cytotally: {problem}") from problem

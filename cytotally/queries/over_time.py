@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.plans import longitudinal
+from cytotally.plans import calibration, longitudinal
 from cytotally.queries.sql_parts import (
+    COUNTS,
+    CURRENT_RESULTS,
     IN_COHORT,
     IS_COMPLETE,
     adjusted,
@@ -15,7 +17,7 @@ from cytotally.queries.sql_parts import (
     ranked,
     with_normal_tail,
 )
-from cytotally.queries.tables import read_table, samples_and_subjects
+from cytotally.queries.tables import new_store, read_table, samples_and_subjects
 from cytotally.schemas import DAY, FEED, SAMPLES
 
 _VISITS_SQL = pooled(
@@ -98,3 +100,32 @@ FROM ({percentages(_MEASUREMENTS_SQL)})
 WINDOW recent AS (PARTITION BY subject, sample_type, population ORDER BY measured_at, message_id
                   ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER recent = 20"""
+
+
+def control_batch_correction(
+    spark: SparkSession, data_dir: str, donor: str = calibration.CONTROL_DONOR
+) -> DataFrame:
+    """The feed's current frequencies, corrected for their day of measurement by the control donor's tubes."""
+    return calibration.save_corrected(new_store(spark, data_dir), read_table(spark, data_dir, FEED), donor)
+
+
+CORRECTED_FREQUENCIES_SQL = f"""
+WITH used AS (
+    SELECT *, make_timestamp(epoch_us(measured_at))::DATE AS measured_on FROM ({percentages(CURRENT_RESULTS)})
+    WHERE measured_at IS NOT NULL AND sample_type IS NOT NULL AND {IS_COMPLETE} AND least({COUNTS}) >= 0),
+controls AS (FROM used WHERE subject = 'sbj000'),
+usual AS (SELECT sample_type, population, median(percentage) AS overall FROM controls GROUP BY ALL),
+daily AS (
+    SELECT sample_type, population, measured_on AS control_on, median(percentage) AS that_day
+    FROM controls GROUP BY ALL),
+nearest AS (
+    SELECT sample_type, measured_on, first(control_on ORDER BY abs(control_on - measured_on), control_on)
+               AS control_on
+    FROM (SELECT DISTINCT sample_type, measured_on FROM used) JOIN daily USING (sample_type) GROUP BY ALL),
+scaled AS (
+    SELECT sample, population, measured_on, control_on, percentage,
+           coalesce(nullif(overall, 0) / nullif(that_day, 0), 1) AS factor
+    FROM used LEFT JOIN nearest USING (sample_type, measured_on)
+    LEFT JOIN daily USING (sample_type, population, control_on) LEFT JOIN usual USING (sample_type, population))
+SELECT *, percentage * factor * 100 / sum(percentage * factor) OVER (PARTITION BY sample) AS corrected
+FROM scaled"""

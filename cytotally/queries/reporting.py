@@ -1,19 +1,23 @@
-"""Whole runs on the stored tables: publishing their reports, and updating them from the feeds."""
+"""Whole runs on the stored tables: publishing their reports, updating, cleaning and releasing them."""
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.plans import publishing, run, update
-from cytotally.queries import analysis, loading
-from cytotally.queries.sql_parts import SAMPLE_COLUMNS, SUBJECT_COLUMNS, adjusted, union
-from cytotally.queries.tables import new_store, read_table
+from cytotally.operators.anonymity import hmac_keys
+from cytotally.plans import cleaning, publishing, release, run, update
+from cytotally.queries import analysis, checks, loading
+from cytotally.queries.sql_parts import COUNTS, SAMPLE_COLUMNS, SUBJECT_COLUMNS, adjusted, union
+from cytotally.queries.tables import new_store, read_lookups, read_table, samples_and_subjects
 from cytotally.runtime import session_scratch
-from cytotally.schemas import AMENDMENTS, DAY, FEED, POPULATIONS, SAMPLES, SUBJECTS
+from cytotally.schemas import AMENDMENTS, DAY, FEED, LOOKUPS, POPULATIONS, SAMPLES, SUBJECTS
 
 LYMPHOCYTES = POPULATIONS[:4]
+# Anyone can read this, so it only serves to preview a release. The `release` command asks for a real one.
+PREVIEW_SECRET = b"preview only"
 
 
 def reports_publish(
@@ -58,16 +62,9 @@ _FINDINGS_SQL = f"""
 SELECT 'responder_comparison' AS report, population AS label, {DAY}, p_adj
 FROM ({analysis.RESPONDER_COMPARISON_SQL})
 UNION ALL BY NAME SELECT * FROM ({analysis.HEAD_COUNT_REPORTS_SQL})"""
-CHANGED_FINDINGS_SQL = f"""
-WITH amended AS MATERIALIZED ({loading.MERGED_SUBJECTS_SQL}),
-merged AS MATERIALIZED (
-    SELECT {SAMPLE_COLUMNS} FROM ({loading.MERGED_SAMPLES_SQL})
-    ANTI JOIN (FROM amended WHERE outcome = 'withdrawn') USING (subject)),
-earlier AS ({_FINDINGS_SQL}),
-later AS (
-    WITH samples AS (FROM merged),
-    subjects AS (SELECT {SUBJECT_COLUMNS} FROM amended WHERE outcome <> 'withdrawn')
-    {_FINDINGS_SQL})
+_COMPARED_SQL = f"""
+WITH earlier AS ({_FINDINGS_SQL}),
+later AS (WITH samples AS (FROM new_samples), subjects AS (FROM new_subjects) {_FINDINGS_SQL})
 SELECT report, coalesce(a.label, b.label) AS label, coalesce(a.{DAY}, b.{DAY}) AS {DAY},
        if(report = 'responder_comparison', NULL, coalesce(a.count, 0)) AS count_before,
        if(report = 'responder_comparison', NULL, coalesce(b.count, 0)) AS count_after,
@@ -77,3 +74,86 @@ SELECT report, coalesce(a.label, b.label) AS label, coalesce(a.{DAY}, b.{DAY}) A
             WHEN a.p_adj <= 0.05 THEN 'lost' WHEN b.p_adj <= 0.05 THEN 'gained' ELSE 'none' END AS finding
 FROM (SELECT *, to_json((label, {DAY})) AS key FROM earlier) a
 FULL JOIN (SELECT *, to_json((label, {DAY})) AS key FROM later) b USING (report, key)"""
+CHANGED_FINDINGS_SQL = f"""
+WITH amended AS MATERIALIZED ({loading.MERGED_SUBJECTS_SQL}),
+new_subjects AS (SELECT {SUBJECT_COLUMNS} FROM amended WHERE outcome <> 'withdrawn'),
+new_samples AS MATERIALIZED (
+    SELECT {SAMPLE_COLUMNS} FROM ({loading.MERGED_SAMPLES_SQL})
+    ANTI JOIN (FROM amended WHERE outcome = 'withdrawn') USING (subject))
+FROM ({_COMPARED_SQL})"""
+
+
+def trial_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings, table sizes and unmatched keys before and after repairing names, codes and ids."""
+    samples, subjects = samples_and_subjects(spark, data_dir)
+    return cleaning.clean_trial(new_store(spark, data_dir), samples, subjects, read_lookups(spark, data_dir))
+
+
+def _folded_sql(text: str) -> str:
+    return f"translate(trim({text}, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
+def _listed_name_sql(column: str) -> str:
+    # DuckDB counts edits in bytes. Against listed names in ASCII, one byte can stand for any other character.
+    distance = rf"levenshtein(regexp_replace({_folded_sql(column)}, '[^\x00-\x7F]', chr(1), 'g'), listed)"
+    return f"""coalesce((
+        SELECT if(distance <= 2 AND 2 * distance <= length(name), name, NULL)
+        FROM (SELECT name, {_folded_sql("name")} AS listed, {distance} AS distance FROM {column}_ref)
+        ORDER BY name <> {column}, distance, name LIMIT 1), {column}) AS {column}"""
+
+
+_HEALTH_SQL = f"""
+SELECT 'rows' AS report, 'subjects' AS label, count(*) AS count FROM subjects
+UNION ALL SELECT 'rows', 'samples', count(*) FROM samples
+UNION ALL SELECT 'unmatched', rule, coalesce(sum(n_rows), 0)::BIGINT
+FROM (SELECT unnest({["subject", *LOOKUPS]}) AS rule) LEFT JOIN ({checks.UNMATCHED_VALUES_SQL}) USING (rule)
+GROUP BY rule"""
+CLEANED_FINDINGS_SQL = f"""
+WITH new_subjects AS MATERIALIZED (
+    SELECT DISTINCT * REPLACE (
+        {_folded_sql("subject")} AS subject, {_folded_sql("project")} AS project,
+        {_listed_name_sql("condition")}, {_listed_name_sql("treatment")},
+        CASE {_folded_sql("sex")} WHEN 'm' THEN 'M' WHEN 'f' THEN 'F' WHEN 'unknown' THEN 'unknown'
+             ELSE sex END AS sex,
+        CASE {_folded_sql("response")} WHEN 'yes' THEN 'yes' WHEN 'no' THEN 'no' ELSE response END AS response)
+    FROM subjects),
+new_samples AS MATERIALIZED (
+    SELECT DISTINCT * REPLACE (
+        {_folded_sql("sample")} AS sample, {_folded_sql("subject")} AS subject,
+        {_listed_name_sql("sample_type")})
+    FROM samples)
+FROM ({_COMPARED_SQL})
+UNION ALL BY NAME
+SELECT report, label, a.count AS count_before, b.count AS count_after
+FROM ({_HEALTH_SQL}) a
+JOIN (WITH samples AS (FROM new_samples), subjects AS (FROM new_subjects) {_HEALTH_SQL}) b
+     USING (report, label)"""
+
+
+def deidentified_release(
+    spark: SparkSession, data_dir: str, secret: bytes = PREVIEW_SECRET, k: int = release.GROUP_SIZE
+) -> DataFrame:
+    """A preview of the counts as outside researchers get them. Its default secret is public."""
+    return release.save_release(new_store(spark, data_dir, SUBJECTS, SAMPLES), secret, k)
+
+
+_INNER_KEY, _OUTER_KEY = (f"unhex('{key.hex()}')" for key in hmac_keys(PREVIEW_SECRET))
+RELEASED_ROWS_SQL = f"""
+WITH candidates AS (
+    SELECT *, if(age >= 0, least(age // 10 * 10, 90), NULL) AS age_band
+    FROM subjects SEMI JOIN samples USING (subject) QUALIFY count(*) OVER (PARTITION BY subject) = 1),
+finest AS (
+    SELECT *, 0 AS level, count(*) OVER (PARTITION BY project, condition, treatment, sex, age_band) AS n
+    FROM candidates),
+coarser AS (
+    SELECT * REPLACE (NULL AS project, 1 AS level,
+                      count(*) OVER (PARTITION BY condition, treatment, sex, age_band) AS n)
+    FROM finest WHERE n < 5),
+coarsest AS (
+    SELECT * REPLACE (NULL AS sex, NULL AS age_band, 2 AS level,
+                      count(*) OVER (PARTITION BY condition, treatment) AS n)
+    FROM coarser WHERE n < 5)
+SELECT sha256({_OUTER_KEY} || unhex(sha256({_INNER_KEY} || encode(subject)))) AS pseudonym,
+       level::BIGINT AS level, project, condition, treatment, sex, age_band, n AS group_size, response,
+       sample_type, {DAY}, {COUNTS}
+FROM (FROM finest UNION ALL FROM coarser UNION ALL FROM coarsest) JOIN samples USING (subject) WHERE n >= 5"""

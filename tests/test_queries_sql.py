@@ -31,6 +31,8 @@ STATEMENTS = {
     analysis.subjects_by_response: analysis.SUBJECTS_BY_RESPONSE_SQL,
     analysis.subjects_by_sex: analysis.SUBJECTS_BY_SEX_SQL,
     reporting.trial_update_run: reporting.CHANGED_FINDINGS_SQL,
+    reporting.trial_cleaning_run: reporting.CLEANED_FINDINGS_SQL,
+    reporting.deidentified_release: reporting.RELEASED_ROWS_SQL,
     reporting.reports_publish: reporting.PUBLISHED_REPORTS_SQL,
     loading.csv_scan: loading.ACCEPTED_LINES_SQL,
     loading.csv_file_audit: loading.FILE_AUDIT_SQL,
@@ -65,6 +67,7 @@ STATEMENTS = {
     over_time.paired_signed_rank: over_time.SIGNED_RANK_SQL,
     over_time.healthy_reference_percentile: over_time.HEALTHY_PERCENTILES_SQL,
     over_time.repeat_measurement_drift: over_time.MEASUREMENT_DRIFT_SQL,
+    over_time.control_batch_correction: over_time.CORRECTED_FREQUENCIES_SQL,
     inference.all_cohorts_screen: inference.COHORT_SCREEN_SQL,
     inference.project_screen_fdr: inference.PROJECT_SCREEN_SQL,
     inference.project_stratified_rank_test: inference.STRATIFIED_TEST_SQL,
@@ -122,7 +125,14 @@ def test_query_matches_sql(spark, odd_dir, query):
 
 @pytest.mark.parametrize(
     "query",
-    [analysis.responder_comparison, analysis.box_summary, loading.csv_scan, *ONLY_FINDINGS],
+    [
+        analysis.responder_comparison,
+        analysis.box_summary,
+        loading.csv_scan,
+        over_time.control_batch_correction,
+        reporting.deidentified_release,
+        *ONLY_FINDINGS,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_core_query_matches_sql_on_a_whole_trial(spark, trial_dir, query):
