@@ -7,11 +7,13 @@ return texts, ids or lists.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytotally.llm import (
+    clustering,
     decontamination,
+    jaccard_join,
     language_model,
     line_dedup,
     near_dedup,
@@ -19,6 +21,7 @@ from cytotally.llm import (
     packing,
     quality,
     secret_scan,
+    spelling,
     tokens,
     toxicity,
     vocabulary,
@@ -138,6 +141,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of six letters that occurs five times, with the usual form of which it is a variant."""
+    return spelling.group_variants(spelling.count_words(spelling.occurrences(_documents(spark, data_dir), 6)))
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's exact group, where links need a Jaccard similarity of 0.85 on shingles of four words."""
+    return jaccard_join.find_groups(_documents(spark, data_dir), width=4, threshold=0.85)
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster of 40 after five rounds, with the inertias and a digest of its centroid."""
+    vectors = clustering.quantised(read(spark, data_dir, "embeddings"), width=64)
+    found = clustering.cluster(vectors, k=40, rounds=5, seed=2)
+    clusters = found.summary().select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.expr("sha2(array_join(cast(centroid AS array<string>), ','), 256) AS centroid_sha256"),
+    )
+    joined = found.members.join(F.broadcast(clusters), "cluster")
+    return joined.select(*found.members.columns, *clusters.columns[1:])
+
+
 _FOLDED_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _ALPHANUMERIC_SQL = rf"regexp_extract_all({_FOLDED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _NON_BLANK_SQL = rf"regexp_extract_all({_FOLDED_SQL}, '[^\x20\x09-\x0D]+')"
@@ -158,8 +185,11 @@ SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT place) AS n_hit, co
        n_hit > 0 AS contaminated
 FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN places USING (doc_id) GROUP BY doc_id"""
 
-NEAR_DUPLICATE_GROUPS_SQL = f"""
-WITH RECURSIVE docs AS (SELECT doc_id, {_NON_BLANK_SQL} AS words, least(len(words), 3) AS n FROM documents),
+
+def _groups_sql(width: int, last_column: str) -> str:
+    return f"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, {_NON_BLANK_SQL} AS words, least(len(words), {width}) AS n FROM documents),
 held AS (SELECT DISTINCT doc_id, unnest({_RUNS_SQL}) AS shingle FROM docs WHERE n > 0),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN held USING (doc_id) GROUP BY doc_id),
 pairs AS (
@@ -171,5 +201,9 @@ links AS MATERIALIZED (
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, links.other FROM reached JOIN links ON one = reached.other)
-SELECT doc_id, any_value(size) AS n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+SELECT doc_id, any_value(size) AS n_shingles, min(other) AS component_id, {last_column}
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id"""
+
+
+NEAR_DUPLICATE_GROUPS_SQL = _groups_sql(3, "doc_id = component_id AS kept")
+JACCARD_GROUPS_SQL = _groups_sql(4, "count(*) - 1 AS n_linked")
