@@ -158,13 +158,21 @@ def _lines(text: str) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _pages(docs: DataFrame) -> DataFrame:
-    """Each distinct `page`, which sorts by document, with the `hashes` and `sizes` of its trimmed lines."""
+def _pages(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """Each distinct `page`, which sorts by document, with the `hashes` and `sizes` of its trimmed lines.
+
+    A page starts every `PAGE_LINES` lines that are not blank, and overlaps the next by `block_bytes` of them.
+    So every shortest block lies whole on some page.
+    """
     lines = F.transform(_lines("text"), lambda line: F.btrim(line, F.lit(" \t\r"))).alias("lines")
     texts = docs.where("doc_id IS NOT NULL").select(origin(), lines)
-    cut = f"transform(sequence(1, size(lines), {PAGE_LINES}), first -> slice(lines, first, {PAGE_LINES}))"
-    pages = texts.selectExpr("origin", f"posexplode({cut}) AS (number, lines)").selectExpr(
-        f"struct(origin, number * {PAGE_LINES} AS first) AS page",
+    texts = texts.selectExpr("*", "filter(sequence(0, size(lines) - 1), at -> lines[at] <> '') AS filled")
+    first = "if(n = 0, 0, filled[n])"
+    length = f"coalesce(get(filled, n + {PAGE_LINES + block_bytes}), size(lines)) - {first}"
+    cut = f"""transform(sequence(0, greatest(size(filled) - 1, 0), {PAGE_LINES}),
+                        n -> struct({first} AS first, slice(lines, {first} + 1, {length}) AS lines))"""
+    pages = texts.selectExpr("origin", f"inline({cut})").selectExpr(
+        "struct(origin, first) AS page",
         f"transform(lines, line -> if(line = '', {BLANK}, xxhash64(line))) AS hashes",
         "transform(lines, line -> octet_length(line)) AS sizes",
     )
@@ -253,7 +261,7 @@ def remove_shared_blocks(docs: DataFrame, block_bytes: int = 40) -> DataFrame:
     def align(ours: pa.Array, theirs: pa.Array) -> pa.Array:
         return pa.array(map(spans_of, ours, theirs), _ARROW_SPANS)
 
-    pages = measured(_pages(docs))
+    pages = measured(_pages(docs, block_bytes))
     pairs = _overlapping(pages, block_bytes)
     both = _side_by_side(pages.selectExpr("page", "struct(hashes, sizes) AS lines"), pairs)
     aligned = both.select("page", F.arrow_udf(align, _SPANS)("lines", "theirs").alias("spans"))

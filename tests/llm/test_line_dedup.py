@@ -1,5 +1,5 @@
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise, product
 
 import hypothesis
 import numpy as np
@@ -103,6 +103,9 @@ def test_every_block_that_an_earlier_document_has_goes(spark):
         for span, block in blocks.items():
             if block in seen and block[0] and block[-1] and len("".join(block)) >= 40:
                 assert set(range(*span)) <= set(removed[n])
+        for _, run in groupby(enumerate(removed[n]), key=lambda pair: pair[1] - pair[0]):
+            gone = [lines[at] for _, at in run]
+            assert len("".join(gone)) >= 40 and all((line,) in seen for line in gone)
         seen.update(blocks.values())
 
 
@@ -112,6 +115,35 @@ def test_blocks_are_found_across_the_pages_of_long_documents(spark):
     assert texts == {1: rows[0][1], 2: text_of(*range(5000, 5300), 7000)}
 
 
+def test_a_block_goes_wherever_it_lies_around_the_end_of_a_page(spark):
+    rows, expected = [], {}
+    for case, (offset, side, blanks) in enumerate(product(range(505, 516), (0, 1), (0, 600))):
+        block = [f"first half {case}".ljust(25, "."), *[""] * blanks, f"last half {case}".ljust(25, ".")]
+        for doc_id in (2 * case, 2 * case + 1):
+            own, at = [f"line {n} of {doc_id}" for n in range(530)], offset if doc_id % 2 == side else 3
+            rows.append((doc_id, "\n".join([*own[:at], *block, *own[at:]])))
+            expected[doc_id] = list(range(at, at + len(block))) if doc_id % 2 else []
+    cleaned = line_dedup.remove_shared_blocks(frame(spark, rows))
+    assert dict(cleaned.select("doc_id", "removed_lines").collect()) == expected
+
+
+def test_exactly_the_words_in_earlier_passages_go_and_at_most_those_in_earlier_half_passages(spark):
+    draws, source = random.Random(3), [f"w{n}" for n in range(6000)]
+    starts = [draws.sample(range(5900), draws.choice([1, 2, 3, 14])) for _ in range(120)]
+    docs = [[word for at in own for word in source[at : at + draws.randint(10, 80)]] for own in starts]
+    cleaned = line_dedup.remove_shared_passages(frame(spark, list(enumerate(map(" ".join, docs)))))
+    cuts, seen = dict(cleaned.select("doc_id", "removed_words").collect()), set()
+    for n, words in enumerate(docs):
+        runs = {(at, size): tuple(words[at : at + size]) for size in (25, 50) for at in range(len(words) - size + 1)}
+        may_go, must_go = (
+            {at + step for (at, size), run in runs.items() if size == wanted and run in seen for step in range(size)}
+            for wanted in (25, 50)
+        )
+        assert must_go <= {at for cut in cuts[n] for at in range(*cut)} <= may_go
+        assert all(stop - start >= 50 for start, stop in cuts[n])
+        seen.update(runs.values())
+
+
 def test_the_report_also_removes_passages_from_inside_lines(spark, tmp_path):
     def sentences(*seeds: int) -> str:
         return ". ".join(prose(seed, 12) for seed in seeds)
