@@ -36,7 +36,6 @@ SESSION_DEFAULTS = {
 }
 
 _THIS_PROCESS = uuid.uuid4()
-_SCOPE: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -105,6 +104,19 @@ class Scratch:
         files.remove(self.spark, self._root)
 
 
+class _Scopes:
+    """Each thread's `innermost` scope. Code travels to tasks with what it refers to, so this pickles as empty."""
+
+    def __init__(self):
+        self.innermost: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+    def __reduce__(self):
+        return _Scopes, ()
+
+
+_SCOPES = _Scopes()
+
+
 def session_scratch(spark: SparkSession) -> Scratch:
     """The scratch folder behind lazy results. Close it once they have all been read."""
     return Scratch(spark, _THIS_PROCESS)
@@ -112,18 +124,18 @@ def session_scratch(spark: SparkSession) -> Scratch:
 
 def current_scratch(spark: SparkSession) -> Scratch:
     """That of the innermost `scratch_scope`, or else the session's."""
-    return _SCOPE.get() or session_scratch(spark)
+    return _SCOPES.innermost.get() or session_scratch(spark)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[Scratch]:
     """Free what operators write out or broadcast inside a block when it ends. Save its results inside it."""
     with closing(Scratch(spark)) as scratch:
-        outer = _SCOPE.set(scratch)
+        outer = _SCOPES.innermost.set(scratch)
         try:
             yield scratch
         finally:
-            _SCOPE.reset(outer)
+            _SCOPES.innermost.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
