@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -12,11 +13,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 1 << 20
-_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+# Arrow's buffers grow by doubling, so a transfer stops a little short of a power of two.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 18
 
 
 def use_small_transfers(spark: SparkSession) -> None:
-    """From now on, have the session send Python a few MiB at a time, unless the user has set a size.
+    """From now on, have the session send Python under 2 MiB at a time, unless the user has set a size.
 
     A transfer is held several times over, outside the executor's heap, and may otherwise be 64 MiB.
     """
@@ -24,6 +26,26 @@ def use_small_transfers(spark: SparkSession) -> None:
         spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
 
 
+def release_memory() -> None:
+    """Give the system back what this process has freed. Call it when a task ends.
+
+    Spark reuses its Python workers, whose allocators would otherwise keep the most that any task needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
+def shrink_heaps(spark: SparkSession) -> None:
+    """Ask the executors to collect their garbage, before a step that needs its memory in Python.
+
+    A heap that joins and sorts have grown goes back to the system only after a full collection. This sends
+    one empty task to each core, and no result depends on whether it reaches every executor.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(cores, numPartitions=cores).selectExpr("reflect('java.lang.System', 'gc')").collect()
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for a null."""
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -64,8 +86,10 @@ def map_texts(
 ) -> Column:
     """A column with one value per text, which `function` computes for a batch at a time."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch) for _, batch in text_batches(texts, budget)])
+    def apply(transfers: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in transfers:
+            yield pa.concat_arrays([function(batch) for _, batch in text_batches(texts, budget)])
+        release_memory()
 
     return F.arrow_udf(apply, result_type)(utf8(text))
 

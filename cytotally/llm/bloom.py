@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +24,8 @@ def contains(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return words[at] & bits == bits
 
 
-def screen(hashes: DataFrame) -> Broadcast:
-    """A broadcast filter of a column of hashes, built by the executors.
+def screen(hashes: DataFrame) -> np.ndarray:
+    """A filter of a column of hashes, built by the executors and small enough to broadcast.
 
     It takes at most 16 MiB. More hashes only let more false positives through.
     """
@@ -40,4 +39,4 @@ def screen(hashes: DataFrame) -> Broadcast:
     set_bits = hashes.mapInArrow(located, "at long, bits long").groupBy("at").agg(F.bit_or("bits")).toArrow()
     words = np.zeros(n_words, np.uint64)
     words[set_bits[0].to_numpy()] = set_bits[1].to_numpy().view(np.uint64)
-    return hashes.sparkSession.sparkContext.broadcast(words)
+    return words

@@ -32,7 +32,7 @@ from cytotally.llm.batches import (
 from cytotally.llm.frames import broadcast_if_small, origin, unwrapped, wrapped
 from cytotally.llm.words import ALPHANUMERIC, Words, window_hashes
 from cytotally.operators.joins import skew_join, union_all
-from cytotally.runtime import measured
+from cytotally.runtime import current_scratch, measured
 
 SHINGLE_WORDS = 3
 _PROBES = "struct<n_words: long, probes: array<struct<shingle: long, at: long, lead: long, context: binary>>>"
@@ -86,7 +86,7 @@ def _screened(
 
 def _prefixes(docs: DataFrame, windows: DataFrame, widths: list[int], containment: float) -> DataFrame:
     """Per distinct window, the rarest shingles of which a match needs one, each with its `offset`."""
-    screen = bloom.screen(windows.select(F.explode("shingles")))
+    screen = current_scratch(docs.sparkSession).broadcast(bloom.screen(windows.select(F.explode("shingles"))))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +118,7 @@ def _probes(docs: DataFrame, prefixes: DataFrame, widths: list[int], window_word
     A probe has its place `at`, and a `context` that starts `lead` words before it and holds every
     window that the shingle can be part of.
     """
-    screen = bloom.screen(prefixes.select("shingle"))
+    screen = current_scratch(docs.sparkSession).broadcast(bloom.screen(prefixes.select("shingle")))
 
     def probe(texts: list[bytes]) -> pa.Array:
         words = Words.of(texts, ALPHANUMERIC)
@@ -172,7 +172,8 @@ def find_overlap(
     places; 1 asks for the very words. All words of an occurrence are hit.
 
     Null and empty texts have no words and match nothing. Repeated rows are reported each. Items
-    that share an id count as one, and an item without an id hits words but is not listed.
+    that share an id count as one, and an item without an id hits words but is not listed. An empty
+    benchmark hits nothing, and an empty corpus gives no rows.
     """
     windows, probes, matches = _overlap(docs, benchmark, window_words, containment)
     matches = measured(matches)

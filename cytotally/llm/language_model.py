@@ -140,7 +140,7 @@ def fit(
     layout = NgramLayout(order, order * vocabulary.n_tokens // shard_ngrams + 1)
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches, _COUNTING_BYTES // 2):
             for _, texts in text_batches(batch[0], _COUNTING_BYTES):
                 keys, counts = np.unique(layout.keys(texts)[0], return_counts=True)
                 # Most n-grams occur once, so only the repeats carry a count.

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.llm.batches import bounds_of, owners_of, ranges, text_batches, utf8
+from cytotally.llm.batches import bounds_of, owners_of, ranges, release_memory, text_batches, utf8
 from cytotally.llm.frames import broadcast_if_small, numbered, unwrapped, wrapped
 from cytotally.llm.tokens import TEXT_BATCH_BYTES, Encoder
 from cytotally.operators.joins import skew_join, spread
@@ -45,6 +45,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
         for batch in batches:
             for rows, texts in text_batches(batch["text"], TEXT_BATCH_BYTES):
                 yield cut(batch["doc_id"][rows], texts)
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
     return texts.mapInArrow(cut_all, "doc_id long, piece int, start long, length long, ids binary")
@@ -82,7 +83,7 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 50_000) -> DataFr
     A piece that fills a sequence gets its own. The others are dealt evenly into shards of about
     `shard_pieces`, which are packed in parallel, longest piece first. Only numbers and lengths are
     dealt. Every row is placed, repeated ones too; pieces of equal length are interchangeable.
-    A length that is null, below 1 or above `capacity` is an error.
+    A length that is null, below 1 or above `capacity` is an error. An empty table gives no rows.
     """
     pieces = numbered(wrapped(pieces, F.col("length").cast("long").alias("length")), "number")
     fits, partial = F.col("length").between(1, capacity), F.col("length") < capacity

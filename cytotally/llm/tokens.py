@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cytotally.llm.batches import as_lists, bounds_of, flat, map_texts, row_sums, text_batches, utf8
 from cytotally.llm.words import SPACE
+from cytotally.runtime import current_scratch
 
 TEXT_BATCH_BYTES = 4 << 20
 _SEGMENT_BATCH_BYTES = 1 << 14
@@ -116,7 +117,7 @@ class Encoder:
         if file.suffix not in _LIBRARIES:
             raise ValueError(f"A tokenizer file ends in {' or '.join(_LIBRARIES)}: {path}")
         content, self._kind = file.read_bytes(), _LIBRARIES[file.suffix]
-        self._content = spark.sparkContext.broadcast(content)
+        self._content = current_scratch(spark).broadcast(content)
         self._known = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
         library = self._kind(content)

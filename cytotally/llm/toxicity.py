@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cytotally.llm.batches import map_texts, ranges, row_sums, utf8
 from cytotally.llm.frames import agreed_labels, labelled_texts
 from cytotally.llm.words import ALPHANUMERIC, Words, distinct_per_row, mix
-from cytotally.runtime import measured
+from cytotally.runtime import current_scratch, measured
 
 BUCKETS = 1 << 20
 NGRAM_SIZES = (4, 5, 6)
@@ -197,7 +197,7 @@ def fit(
 
 
 def _score(docs: DataFrame, model: SubwordModel) -> Column:
-    margins = docs.sparkSession.sparkContext.broadcast(model.margins())
+    margins = current_scratch(docs.sparkSession).broadcast(model.margins())
     return map_texts("text", lambda texts: pa.array(_probability(Bags.of(texts), *margins.value)), "double")
 
 

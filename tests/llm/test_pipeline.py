@@ -1,9 +1,11 @@
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cytotally.llm.queries import END_ID, PACKING_TOKENIZER
-from cytotally.runtime import measured
+from cytotally.runtime import measured, shared_folder
 from tests.llm.corpus import frame, odd_rows, ordered, prose
 from tests.llm.test_classifiers import rude
 from tests.llm.test_tokens import whole_text_encoder
@@ -47,6 +49,17 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     )
 
 
+def test_a_run_packs_what_is_kept_and_leaves_only_the_results_of_its_stages(spark, tmp_path):
+    rows = [(1, prose(1, 60)), (2, prose(1, 60)), (3, prose("exam", 30)), (4, None)]
+    write_tables(spark, tmp_path, rows, [], [(1, prose("exam", 30))])
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("*/*/_SUCCESS"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(set(shared.glob("*/*/_SUCCESS")) - before) == len(corpus_pipeline.STAGES)
+    n_tokens = len(whole_text_encoder(PACKING_TOKENIZER)(rows[0][1]))
+    assert ordered(pieces.select("doc_id", "length").collect()) == [(1, n_tokens + 1), (4, 1)]
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
