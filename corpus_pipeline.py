@@ -3,6 +3,7 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder that holds the `labels` and
 `benchmark` tables. All but the last return the columns of `docs`. Null and empty texts are never
 duplicates or contaminated, and pack as an end token alone. An empty table gives an empty result.
+Texts of any length are judged whole, and other columns pass through whatever their names.
 """
 
 from __future__ import annotations
@@ -11,20 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytotally.llm import decontamination, line_dedup, near_dedup, packing, toxicity
-from cytotally.llm.batches import use_small_transfers
+from cytotally.llm.batches import shrink_heaps, use_small_transfers
 from cytotally.llm.frames import unwrapped, wrapped
 from cytotally.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, read, training_labels
-from cytotally.runtime import measured
+from cytotally.runtime import current_scratch, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop those that score 0.5 or more."""
+    """Learn toxicity from the labelled documents, and drop those that score 0.5 or more.
+
+    Each row is scored by its own text, so repeated rows fare alike.
+    """
     use_small_transfers(spark)
     return toxicity.drop_toxic(docs, toxicity.fit(docs, training_labels(spark, sf_dir)))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the lines and passages that an earlier document has, renew `n_chars`, and drop emptied texts."""
+    """Delete the lines and passages that an earlier document has, renew `n_chars`, and drop emptied texts.
+
+    Earlier means a smaller id. Rows that tie on their id, or have none, take nothing from each other.
+    """
     use_small_transfers(spark)
     cleaned = line_dedup.remove_shared_text(wrapped(docs, F.col("doc_id"), F.col("text")))
     cleaned = cleaned.where(r"NOT changed OR text RLIKE '\\S'")
@@ -36,20 +43,27 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that are 80% alike in their shingles of five words."""
+    """Keep the first of each group of documents that are 80% alike in their shingles of five words.
+
+    The least id stays, and a repeated row stays once. Between texts with one id, their hash decides.
+    """
     use_small_transfers(spark)
     return near_dedup.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, with all their repeats."""
     use_small_transfers(spark)
     return decontamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token `ids`, their checksum, and its place in a sequence."""
+    """Every piece of every document with its token `ids`, their checksum, and its place in a sequence.
+
+    A long text is cut into pieces and loses nothing. A repeated row is packed each time.
+    """
     use_small_transfers(spark)
+    shrink_heaps(spark)
     pieces = packing.cut_pieces(docs, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
@@ -64,8 +78,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read back."""
-    docs = read(spark, sf_dir, "documents")
+    """Apply the stages to `documents`. Each result is written to the shared folder and read back.
+
+    A stage's working tables and broadcasts are freed as soon as its result is written.
+    """
+    docs, results = read(spark, sf_dir, "documents"), current_scratch(spark)
     for _, stage in STAGES:
-        docs = measured(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = results.spill(stage(spark, docs, sf_dir))
     return docs
