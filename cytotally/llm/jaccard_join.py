@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.llm.batches import as_lists, as_structs, bounds_of, flat, map_texts, ranges
+from cytotally.llm.batches import as_lists, as_structs, bounds_of, flat, map_texts, owners_of, ranges
 from cytotally.llm.divide_skip import link_block
 from cytotally.llm.frames import broadcast_if_small, numbered, origin
 from cytotally.llm.minhash import shingle_sets, shingles_of
@@ -100,19 +100,41 @@ def _with_sets(pools: DataFrame, docs: DataFrame, outlines: DataFrame, width: in
     return measured(skew_join(seats, sets, ["member"]))
 
 
+def _pool_lists(crowded: DataFrame) -> DataFrame:
+    """Two kinds of a pool's lists: those with one `member`, and those whose `shingle` most members hold."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, sizes = flat(batch["shingles"])
+            held = pa.table(batch.drop_columns("shingles").take(owners_of(sizes)))
+            lists = held.append_column("shingle", pa.array(shingles)).group_by(keys, use_threads=False)
+            yield from lists.aggregate([("member", "min"), ("member", "count")]).to_batches()
+
+    keys = ["pool", "size", "shingle"]
+    tallies = crowded.select("pool", "size", "member", "shingles").mapInArrow(
+        tally, "pool long, size long, shingle long, member_min long, member_count long"
+    )
+    lists = tallies.groupBy(keys).agg(F.expr("min(member_min) AS member"), F.expr("sum(member_count) AS length"))
+    return measured(lists.where("length = 1 OR 2 * length > size"))
+
+
 def _viable(crowded: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame:
     """The members of large pools that can have a link there, with the pool's `centre` and its `blocks`.
 
     What a member shares with the pool bounds the size of its partners by its `reach`, and the smaller of two
-    partners must reach itself. The centre differs least from the others in sum.
+    partners must reach itself. The centre differs least from the shingles that most of the pool holds.
     """
-    held = crowded.selectExpr("pool", "size", "member", "n_shingles", "explode(shingles) AS shingle")
-    lists = held.groupBy("pool", "shingle").agg(F.expr("count(*) AS length")).where("length > 1")
-    top, bottom = threshold.numerator, threshold.denominator
-    profiles = skew_join(held, lists, ["pool", "shingle"]).groupBy("pool", "size", "member", "n_shingles").agg(
-        F.expr(f"count(*) * {top + bottom} DIV {top} - n_shingles AS reach"),
-        F.expr("2 * sum(length - 1) - size * n_shingles AS closeness"),
+    lists, top, bottom = _pool_lists(crowded), threshold.numerator, threshold.denominator
+    unshared = lists.where("length = 1").groupBy("pool", "member").agg(F.expr("count(*) AS unshared"))
+    usual = lists.where("length > 1").groupBy("pool").agg(F.expr("collect_list(shingle) AS usual"))
+    profiles = skew_join(crowded, usual, ["pool"], "left").selectExpr(
+        "pool",
+        "member",
+        "n_shingles",
+        "2 * size(array_intersect(shingles, coalesce(usual, array()))) - n_shingles AS closeness",
     )
+    reach = F.expr(f"(n_shingles - coalesce(unshared, 0)) * {top + bottom} DIV {top} - n_shingles")
+    profiles = profiles.join(unshared, ["pool", "member"], "left").withColumn("reach", reach)
     profiles = measured(profiles.where(f"reach * {bottom} >= n_shingles * {top}"))
     pools = profiles.groupBy("pool").agg(
         F.expr("min(n_shingles) FILTER (WHERE reach >= n_shingles) AS smallest"),
