@@ -49,11 +49,11 @@ BOXES = Dataset(
 )
 
 
-def cohort_labels(samples: DataFrame, subjects: DataFrame, cohort: Cohort = Cohort()) -> Sized:
+def cohort_labels(samples: DataFrame, subjects: DataFrame, cohort: Cohort = Cohort()) -> DataFrame:
     """The cohort's sample ids, each with its response, day and `weight`."""
     named = cohort.samples(samples).where("sample IS NOT NULL")
     labelled = with_attributes(named, cohort.subjects(subjects), ["response"])
-    return sized(labelled.groupBy("sample", "response", DAY).agg(F.expr("sum(weight) AS weight")))
+    return labelled.groupBy("sample", "response", DAY).agg(F.expr("sum(weight) AS weight"))
 
 
 def _labelled(rows: DataFrame, labels: Sized) -> DataFrame:
@@ -76,7 +76,7 @@ def saved_points(
     store: Store, cohort: Cohort = Cohort(), populations: Sequence[str] = POPULATIONS
 ) -> DataFrame:
     """The cohort's points, from the saved frequencies and the stored tables."""
-    labels = cohort_labels(store.read(SAMPLES), store.read(SUBJECTS), cohort)
+    labels = sized(cohort_labels(store.read(SAMPLES), store.read(SUBJECTS), cohort))
     return _labelled(_saved_shares(store, populations), labels)
 
 
@@ -85,7 +85,7 @@ def save_frequencies_and_points(store: Store, cohort: Cohort = Cohort()) -> Data
     _, labels = concurrently(
         store.spark,
         lambda: save_frequencies(store),
-        lambda: cohort_labels(store.read(SAMPLES), store.read(SUBJECTS), cohort),
+        lambda: sized(cohort_labels(store.read(SAMPLES), store.read(SUBJECTS), cohort)),
     )
     return _labelled(_saved_shares(store), labels)
 
@@ -98,7 +98,7 @@ def cohort_points(
     Set `reused` to write the joined rows out for operators that scan the points several times.
     """
     tubes = CELLS.passing(samples.select("sample", *POPULATIONS))
-    labelled = _labelled(tubes, cohort_labels(samples, subjects, cohort))
+    labelled = _labelled(tubes, sized(cohort_labels(samples, subjects, cohort)))
     return CELLS.long(measured(labelled) if reused else labelled, ["sample", "response", DAY, "weight"])
 
 

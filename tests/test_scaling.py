@@ -15,7 +15,7 @@ from cytotally.operators.measure import Arms, Measure
 from cytotally.operators.ordered import SLICE, nearby, range_sliced, running, value_sliced
 from cytotally.plans import comparison, frequencies
 from cytotally.queries import checks, steps
-from cytotally.queries.tables import new_store, read_table, table_path
+from cytotally.queries.tables import new_store, read_table, samples_and_subjects, table_path
 from cytotally.runtime import measured, sized
 from cytotally.schemas import DAY, POPULATIONS, SAMPLES, SUBJECTS
 from tests.compare import rows_of
@@ -196,7 +196,8 @@ def test_frequencies_need_no_join_shuffle_or_python(spark, odd_dir, capsys):
 
 
 def test_cohort_filters_and_column_pruning_reach_the_scans(spark, odd_dir, capsys):
-    plan = plan_of(steps.strata_grid(spark, odd_dir), capsys)
+    labels = comparison.cohort_labels(*samples_and_subjects(spark, odd_dir))
+    plan = plan_of(labels, capsys) + plan_of(steps.strata_grid(spark, odd_dir), capsys)
     pushed = " ".join(re.findall("PushedFilters.*", plan))
     for criterion in ("condition,melanoma", "treatment,miraclib", "sample_type,PBMC"):
         assert f"EqualTo({criterion})" in pushed
