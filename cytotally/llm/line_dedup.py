@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from cytotally.llm.batches import as_lists, as_structs, bounds_of, flat, map_texts, owners_of, ranges, utf8
 from cytotally.llm.frames import broadcast_if_small, origin, unwrapped, wrapped
 from cytotally.llm.words import GOLDEN, NON_BLANK, Words, window_hashes
-from cytotally.operators.joins import probably_among, skew_join
-from cytotally.runtime import measured
+from cytotally.operators.joins import skew_join, thinned
+from cytotally.runtime import measured, sized
 
 PAGE_LINES = 512
 BLANK = 0
@@ -35,6 +35,7 @@ _SPANS = "array<struct<start: int, stop: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 _RUNS = "array<struct<start: int, line: long>>"
 _IS_LATER = "earlier.origin.doc_id < page.origin.doc_id"
+_BASE_AND_INVERSE = GOLDEN, np.uint64(pow(int(GOLDEN), -1, 2**64))
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -165,28 +166,35 @@ def _pages(docs: DataFrame, block_bytes: int) -> DataFrame:
     So every shortest block lies whole on some page.
     """
     lines = F.transform(_lines("text"), lambda line: F.btrim(line, F.lit(" \t\r"))).alias("lines")
-    texts = docs.where("doc_id IS NOT NULL").select(origin(), lines)
-    texts = texts.selectExpr("*", "filter(sequence(0, size(lines) - 1), at -> lines[at] <> '') AS filled")
-    first = "if(n = 0, 0, filled[n])"
-    length = f"coalesce(get(filled, n + {PAGE_LINES + block_bytes}), size(lines)) - {first}"
-    cut = f"""transform(sequence(0, greatest(size(filled) - 1, 0), {PAGE_LINES}),
-                        n -> struct({first} AS first, slice(lines, {first} + 1, {length}) AS lines))"""
-    pages = texts.selectExpr("origin", f"inline({cut})").selectExpr(
-        "struct(origin, first) AS page",
+    texts = docs.where("doc_id IS NOT NULL").select(origin(), lines).selectExpr(
+        "origin",
         f"transform(lines, line -> if(line = '', {BLANK}, xxhash64(line))) AS hashes",
         "transform(lines, line -> octet_length(line)) AS sizes",
     )
-    return pages.distinct()
+    texts = texts.selectExpr("*", "filter(sequence(0, size(sizes) - 1), at -> sizes[at] > 0) AS filled")
+    first = "if(n = 0, 0, filled[n])"
+    extent = f"{first} + 1, coalesce(get(filled, n + {PAGE_LINES + block_bytes}), size(sizes)) - {first}"
+    page = f"struct({first} AS first, slice(hashes, {extent}) AS hashes, slice(sizes, {extent}) AS sizes)"
+    cut = f"transform(sequence(0, greatest(size(filled) - 1, 0), {PAGE_LINES}), n -> {page})"
+    pages = texts.selectExpr("origin", f"inline({cut})")
+    return pages.selectExpr("struct(origin, first) AS page", "hashes", "sizes").distinct()
 
 
 def _with_first_holders(lines: DataFrame) -> DataFrame:
     """The rows of `page` and `line` whose line another page has first, each with that `earlier` page."""
-    repeated = measured(lines.groupBy("line").count().where("count > 1").select("line"))
-    shared = measured(skew_join(probably_among(lines, repeated, ["line"]), repeated, ["line"]))
+    repeated = sized(lines.groupBy("line").count().where("count > 1").select("line"))
+    shared = measured(skew_join(thinned(lines, repeated, ["line"]), repeated.rows, ["line"]))
     firsts = shared.groupBy("line").agg(F.expr("min(page) AS earlier"))
     return skew_join(shared, firsts, ["line"]).where("earlier <> page")
 
 
+def _block_hashes(lines: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each block, from prefix sums. Inverse powers make it the same anywhere."""
+    powers, inverses = (np.full(len(lines), base).cumprod() for base in _BASE_AND_INVERSE)
+    sums = np.append(np.uint64(0), (lines.astype(np.uint64) * powers).cumsum())
+    return ((sums[stops] - sums[starts]) * inverses[starts]).view(np.int64)
+
+
 def _shortest_blocks(hashes: np.ndarray, sizes: np.ndarray, counts: Sequence[int], least: int) -> tuple:
     """The starts, stops and hashes of the shortest blocks of `least` bytes from and up to each line.
 
@@ -199,12 +207,7 @@ def _shortest_blocks(hashes: np.ndarray, sizes: np.ndarray, counts: Sequence[int
     wanted = (starts >= bounds[page]) & (stops <= bounds[page + 1])
     wanted[:, 1] &= sizes[at] < least
     starts, stops = starts[wanted], stops[wanted]
-    # A polynomial hash from prefix sums. The inverse powers make it the same wherever the block stands.
-    powers, inverses = (
-        np.full(len(hashes), pow(int(GOLDEN), sign, 2**64), np.uint64).cumprod() for sign in (1, -1)
-    )
-    sums = np.append(np.uint64(0), (hashes.view(np.uint64) * powers).cumsum())
-    return starts, stops, ((sums[stops] - sums[starts]) * inverses[starts]).view(np.int64)
+    return starts, stops, _block_hashes(hashes, starts, stops)
 
 
 def _overlapping(pages: DataFrame, block_bytes: int) -> DataFrame:
@@ -222,9 +225,9 @@ def _overlapping(pages: DataFrame, block_bytes: int) -> DataFrame:
 
 def _side_by_side(pages: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs, each with the `lines` of its `page` and with `theirs`, those of the `earlier` one."""
-    pairs = measured(pairs)
-    theirs = probably_among(pages.selectExpr("page AS earlier", "lines AS theirs"), pairs, ["earlier"])
-    return skew_join(skew_join(pairs, theirs, ["earlier"]), probably_among(pages, pairs, ["page"]), ["page"])
+    paired = sized(pairs)
+    theirs = thinned(pages.selectExpr("page AS earlier", "lines AS theirs"), paired, ["earlier"])
+    return skew_join(skew_join(paired.rows, theirs, ["earlier"]), thinned(pages, paired, ["page"]), ["page"])
 
 
 def _spans_per_origin(aligned: DataFrame) -> DataFrame:
@@ -251,7 +254,12 @@ def remove_shared_blocks(docs: DataFrame, block_bytes: int = 40) -> DataFrame:
         hashes, sizes, their_hashes, their_sizes = (
             side[field].values.to_numpy() for side in (ours, theirs) for field in ("hashes", "sizes")
         )
-        spans = shared_spans(hashes.tolist(), sizes.tolist(), their_hashes.tolist(), block_bytes)
+        our_lines, their_lines = hashes.tolist(), their_hashes.tolist()
+        spans = shared_spans(our_lines, sizes.tolist(), their_lines, block_bytes)
+        if len(spans) == 1:
+            ((start, stop),) = spans
+            if {*our_lines[:start], *our_lines[stop:]}.intersection(their_lines) <= {BLANK}:
+                return spans
         lines = np.append(hashes, their_hashes), np.append(sizes, their_sizes)
         starts, stops, blocks = _shortest_blocks(*lines, [len(sizes), len(their_sizes)], block_bytes)
         own = starts < len(sizes)
@@ -316,7 +324,7 @@ def _sliding_pages(texts: list[bytes], mark_words: int) -> pa.Array:
 def _compare_pages(ours: np.ndarray, theirs: np.ndarray, marks: list[int], passage_words: int) -> tuple:
     """Our spans that they share, then the starts and the hashes of the runs that they lack.
 
-    These are the runs of `passage_words` words that hold one of the marks which start at `marks`.
+    These are runs of `passage_words` words around the `marks`. Only those that the alignment left are hashed.
     """
     mark_words, run_lines = passage_words // 2, passage_words - SLIDING_LINE_WORDS + 1
     our_lines, sizes, their_lines = squeezed(ours, theirs)
@@ -324,14 +332,19 @@ def _compare_pages(ours: np.ndarray, theirs: np.ndarray, marks: list[int], passa
     blocks = shared_spans(our_lines, sizes, their_lines, mark_words - SLIDING_LINE_WORDS + 1)
     spans = [(places[start], places[stop]) for start, stop in blocks]
 
-    hashes = window_hashes(np.append(ours, theirs).astype(np.uint64), run_lines).view(np.int64)
-    runs, their_runs = hashes[: max(len(ours) - run_lines + 1, 0)], np.sort(hashes[len(ours) :])
-    known = their_runs.searchsorted(runs) < their_runs.searchsorted(runs, "right")
-    marked = np.zeros(len(runs), bool)
+    uncut = np.zeros(max(len(ours) - run_lines + 1, 0), bool)
     for start in marks:
-        marked[max(start + mark_words - passage_words, 0) : start + 1] = True
-    held, lacking = np.flatnonzero(known), np.flatnonzero(marked & ~known)
-    return _with_runs(spans, held, held + run_lines), lacking.astype(np.int32), runs[lacking]
+        uncut[max(start + mark_words - passage_words, 0) : start + 1] = True
+    for start, stop in spans:
+        uncut[start : max(stop - run_lines + 1, 0)] = False
+    starts = np.flatnonzero(uncut).astype(np.int32)
+    if not len(starts):
+        return spans, starts, np.empty(0, np.int64)
+    both = np.append(starts, len(ours) + np.arange(len(theirs) - run_lines + 1))
+    runs, their_runs = np.split(_block_hashes(np.append(ours, theirs), both, both + run_lines), [len(starts)])
+    their_runs.sort()
+    held = their_runs.searchsorted(runs) < their_runs.searchsorted(runs, "right")
+    return _with_runs(spans, starts[held], starts[held] + run_lines), starts[~held], runs[~held]
 
 
 def _passage_spans(pages: DataFrame, passage_words: int) -> DataFrame:
@@ -425,6 +438,9 @@ def remove_shared_passages(docs: DataFrame, passage_words: int = 50) -> DataFram
 
 
 def remove_shared_text(docs: DataFrame) -> DataFrame:
-    """`remove_shared_blocks`, then `remove_shared_passages` on the rest. `changed` tells if either cut."""
+    """`remove_shared_blocks`, then `remove_shared_passages` on the rest. `changed` tells if either cut.
+
+    A column `changed` is replaced, and an empty table gives no rows.
+    """
     cleaned = remove_shared_passages(remove_shared_blocks(docs))
     return cleaned.withColumn("changed", F.expr("size(removed_lines) + size(removed_words) > 0"))
