@@ -1,10 +1,14 @@
 import random
+import string
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from cytotally.llm import quality, queries, toxicity
-from tests.llm.corpus import CLASHING, frame, odd_rows, prose
+from cytotally.llm.words import ALPHANUMERIC, Words, mix
+from tests.llm.corpus import CLASHING, alphanumeric_words, frame, non_blank_words, odd_rows, prose
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -41,8 +45,68 @@ def test_held_out_labels_move_no_score(spark, tmp_path, query):
         docs.write.parquet(str(tmp_path / name / "documents.parquet"))
         labels = docs.select("doc_id", *(label.cast("int").alias(column) for column in ("quality", "toxic")))
         labels.write.parquet(str(tmp_path / name / "labels.parquet"))
-        scores.append(query(spark, tmp_path / name).orderBy("doc_id").toPandas().score)
+        report = query(spark, tmp_path / name).orderBy("doc_id").toPandas()
+        scores.append(report.score)
     np.testing.assert_allclose(*scores, atol=1e-9)
+    assert report.held_out.tolist() == [zlib.crc32(str(n).encode()) % 5 == 0 for n in range(60)]
+
+
+@pytest.mark.parametrize(
+    "query, classifier, least",
+    [(queries.quality_scores, quality, 30), (queries.toxicity_scores, toxicity, 50)],
+)
+def test_predictions_start_at_the_threshold(spark, trial_dir, monkeypatch, query, classifier, least):
+    monkeypatch.setattr(classifier, "fit", lambda docs, labels: None)
+    monkeypatch.setattr(classifier, "with_scores", lambda own, _: own.withColumn("score", own.doc_id / 100))
+    assert query(spark, trial_dir).where("predicted = 1").selectExpr("min(doc_id)").first()[0] == least
+
+
+def plain_statistics(text: str) -> list[float]:
+    words, data = [word.encode() for word in non_blank_words(text)], text.encode()
+    n, size, lengths = max(len(words), 1), max(len(data), 1), np.array([len(word) for word in words])
+    triples = [tuple(words[at : at + 3]) for at in range(max(len(words) - 2, 1))]
+    kinds = string.ascii_uppercase, string.digits, ".,", "!?", "#$%&*+<=>@\\^_`{|}~", "\"'()-/:;[]", "\n"
+    shares = [
+        *(sum(character in kind for character in text) / size for kind in kinds),
+        sum(byte >= 128 for byte in data) / size,
+        sum(lengths == 1) / n,
+        sum(lengths <= 3) / n,
+        len(set(words)) / n,
+        sum(uses * (uses - 1) for uses in Counter(words).values()) / n**2,
+        1 - len(set(triples)) / len(triples),
+        sum(len(line) * (uses - 1) for line, uses in Counter(data.splitlines()).items()) / size,
+    ]
+    sizes = [len(words), lengths.sum() / n, np.sqrt((lengths**2).sum() / n)]
+    return [*np.log1p(sizes), *np.arcsin(np.sqrt(shares))]
+
+
+def test_quality_scores_equal_a_plain_fit_on_plain_statistics(spark):
+    draws, parts = random.Random(0), [*"aB7 \n\n.!#(é", " the ", prose(0, 4)]
+    texts = ["".join(draws.choices(parts[n % 2 :], k=n)) for n in range(120)]
+    docs = frame(spark, list(enumerate(texts)))
+    model = quality.fit(docs, frame(spark, [(n, n % 2, 0) for n in range(120)], LABELS))
+    lifted = np.array([[1, *plain_statistics(text)] for text in texts])
+    moments = np.array([lifted[label::2].T @ lifted[label::2] for label in (0, 1)])
+    expected = quality.Discriminant.from_moments(moments, 0.05, 0.1).probability(lifted[:, 1:])
+    scores = quality.with_scores(docs, model).orderBy("doc_id").select("score").toPandas().score
+    np.testing.assert_allclose(scores, expected, atol=1e-6)
+
+
+def test_toxicity_is_the_softmax_of_plainly_averaged_subword_vectors(spark):
+    draws = np.random.default_rng(3)
+    vectors, weights, bias = (draws.normal(size=shape) for shape in ((toxicity.BUCKETS, 2), (2, 2), 2))
+
+    def buckets(word: bytes) -> np.ndarray:
+        marked = b" " + word + b" "
+        grams = [marked[at : at + size] for size in (4, 5, 6) for at in range(len(marked) - size + 1)]
+        hashes = mix(np.frombuffer(b"".join(gram.rjust(8, b"\0") for gram in grams), "<u8"))
+        return np.append(hashes, Words.of([word], ALPHANUMERIC).hashes) % toxicity.BUCKETS
+
+    model = toxicity.SubwordModel(np.arange(toxicity.BUCKETS), vectors, weights, bias)
+    for row in toxicity.with_scores(frame(spark, odd_rows(200)), model).collect():
+        bag = [bucket for word in alphanumeric_words(row.text) for bucket in buckets(word.encode()).tolist()]
+        odds = np.exp(vectors[bag].sum(axis=0) / max(len(bag), 1) @ weights + bias)
+        assert row.score == pytest.approx(odds[1] / odds.sum(), abs=1e-4)
 
 
 def test_discriminant_matches_the_textbook_formula():

@@ -64,6 +64,20 @@ def test_each_kind_of_structure_is_rejected():
     assert (battery([skewed, alternating, sorted_digits, *names])[1] < 1e-3).all()
 
 
+def test_each_family_is_dismissed_as_by_plain_benjamini_hochberg(spark):
+    draws = random.Random(3)
+    families = {(encoding, length): 15 * encoding + length for encoding in (0, 5) for length in (32, 64)}
+    p_values = {key: [2 ** (-draws.randrange(top) / 8) for _ in range(80)] for key, top in families.items()}
+    tests = [([(0, 3, length, encoding, p) for p in own],) for (encoding, length), own in p_values.items()]
+    expected = {}
+    for (encoding, length), own in p_values.items():
+        if rejected := [p for rank, p in enumerate(sorted(own), 1) if p <= 0.05 * rank / len(own)]:
+            expected[100 * encoding + 2 * (length.bit_length() - 1)] = max(rejected)
+    findings = spark.createDataFrame(tests, f"findings {secret_scan._FINDINGS}")
+    assert len(expected) == 3
+    assert secret_scan._dismissal_limits(findings, 0.05) == pytest.approx(expected, 0.1)
+
+
 def test_bare_keys_are_found_and_long_words_are_not(spark):
     draws = random.Random(2)
     keys = ["".join(draws.choices(secret_scan.ENCODINGS["base64"], k=24 + n % 40)) for n in range(200)]

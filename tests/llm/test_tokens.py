@@ -57,6 +57,13 @@ def test_counts_of_odd_rows(spark):
     assert tokens.with_token_counts(frame(spark, []), FILES[0]).collect() == []
 
 
+def test_a_text_is_over_the_limit_from_one_token_beyond_the_context(spark, tmp_path):
+    rows = [(n, " ".join(["a"] * n)) for n in (4096, 4097)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.token_counts(spark, tmp_path).select("n_tokens", "over_limit")
+    assert ordered(report.collect()) == [(4096, False), (4097, True)]
+
+
 def test_invalid_utf8_reads_as_the_replacement_character(spark):
     # A text that is corrupted on purpose, made up for the test.
     broken = spark.sql("SELECT cast(X'61FF2062' AS string) AS text")
