@@ -105,7 +105,8 @@ def _rotation(vectors: DataFrame, width: int, variance_share: float) -> Rotation
         extended = np.column_stack([np.ones(len(batch)), _points(batch, width)])
         return extended.T @ extended
 
-    return Rotation.of(_summed(vectors.select("point"), moments, "double").reshape(width + 1, -1), variance_share)
+    sums = _summed(vectors.select("point"), moments, "double")
+    return Rotation.of(sums.reshape(width + 1, -1), variance_share)
 
 
 def _assigned(batch: pa.RecordBatch, centroids: np.ndarray, rotation: Rotation) -> list[np.ndarray]:
@@ -133,7 +134,7 @@ def _moved(stored: DataFrame, centroids: np.ndarray, rotation: Rotation) -> np.n
 
 @dataclass(frozen=True)
 class Clustering:
-    """`members` has each vector's `vec_id`, `cluster` and squared `distance`. `centroids` has a row per cluster."""
+    """`members` has each vector's `vec_id`, its `cluster` among `centroids`, and its squared `distance`."""
 
     members: DataFrame
     centroids: np.ndarray
@@ -153,8 +154,8 @@ def cluster(
     """Cluster `quantised` vectors. `variance_share` sets the length of the sketches and changes no result.
 
     The centroids start as the `k` vectors with the least SHA-256 of ``<seed>:<vec_id>``, or as all if there
-    are fewer. A round assigns each vector to its nearest centroid, the first on a tie, and moves each centroid
-    to the floor of its vectors' mean. One without vectors stays. At the end all are assigned once more.
+    are fewer. A round assigns each vector to its nearest centroid, the first on a tie, and moves centroids
+    to the floor of their vectors' mean. One without vectors stays. At the end all are assigned once more.
 
     Every row counts, also if it is repeated or has no id. As starts, rows with one id go by their points, and
     those without come last. Other columns are ignored, and an empty table gives no members. Points so large
@@ -171,7 +172,7 @@ def cluster(
     width = len(starts["point"][0])
     low, high = vectors.agg(F.min(F.array_min("point")), F.max(F.array_max("point"))).first()
     if max(high, 0) - min(low, 0) > math.isqrt(np.iinfo(np.int64).max // width):
-        raise ValueError(f"Components from {low} to {high} are too large for exact distances. Lower the scale.")
+        raise ValueError(f"Components from {low} to {high} are too large for exact distances.")
     centroids, rotation = _points(starts, width), _rotation(vectors, width, variance_share)
 
     def sketch(points: pa.Array) -> pa.Array:

@@ -83,7 +83,8 @@ def _pools(members: DataFrame) -> DataFrame:
     shortest = "array_distinct(slice(names, 1, size(names) - meetings + 1)) AS names"
     chosen = measured(ranked.where("size(names) >= meetings").selectExpr("member", "n_shingles", shortest))
     named = chosen.selectExpr("member", "n_shingles", "explode(names) AS name")
-    pooled = skew_join(named, chosen.selectExpr("member AS name", "array_min(names) AS pool"), ["name"], "left")
+    pools = chosen.selectExpr("member AS name", "array_min(names) AS pool")
+    pooled = skew_join(named, pools, ["name"], "left")
     return measured(pooled.selectExpr("coalesce(pool, name) AS pool", "member", "n_shingles").distinct())
 
 
@@ -114,7 +115,9 @@ def _pool_lists(crowded: DataFrame) -> DataFrame:
     tallies = crowded.select("pool", "size", "member", "shingles").mapInArrow(
         tally, "pool long, size long, shingle long, member_min long, member_count long"
     )
-    lists = tallies.groupBy(keys).agg(F.expr("min(member_min) AS member"), F.expr("sum(member_count) AS length"))
+    lists = tallies.groupBy(keys).agg(
+        F.expr("min(member_min) AS member"), F.expr("sum(member_count) AS length")
+    )
     return measured(lists.where("length = 1 OR 2 * length > size"))
 
 
@@ -146,7 +149,7 @@ def _viable(crowded: DataFrame, threshold: Fraction, block_weight: int) -> DataF
 
 
 def _tiles(viable: DataFrame, links: DataFrame, chunk_weight: int) -> DataFrame:
-    """Seats in tiles of two chunks each, in which all pairs meet but those that are both tied to the centre."""
+    """Seats in tiles of two chunks each, in which all pairs meet unless both are tied to the centre."""
     roots = links.groupBy("pool", "member").agg(F.expr("min(root) AS root"))
     rooted = viable.join(roots, ["pool", "member"], "left").withColumn("root", F.coalesce("root", "member"))
     chunks = rooted.groupBy("pool").agg(
@@ -191,7 +194,8 @@ def _links(sets: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame
 
     viable = _viable(crowded, threshold, block_weight)
     blocks = "explode(if(member = centre, sequence(0, blocks - 1), array(pmod(xxhash64(member), blocks))))"
-    cut = viable.selectExpr("pool", "member", "if(member = centre, ~member, member) AS root", f"{blocks} AS block")
+    root = "if(member = centre, ~member, member) AS root"
+    cut = viable.selectExpr("pool", "member", root, f"{blocks} AS block")
     links = _searched(whole.unionByName(filled(cut)), threshold)
     return links.union(_searched(filled(_tiles(viable, links, 4 * block_weight)), threshold))
 
@@ -219,7 +223,8 @@ def find_groups(
     links = _links(_with_sets(_pools(members), docs, outlines, width), exact_threshold, block_weight)
 
     components = connected_components(copies.union(links.drop("pool"))).withColumnRenamed("node", "member")
-    rows = measured(outlines.select("member", "origin.doc_id", "n_shingles").join(components, "member", "left"))
+    rows = outlines.select("member", "origin.doc_id", "n_shingles")
+    rows = measured(rows.join(components, "member", "left"))
     linked = rows.where("group_id IS NOT NULL")
     groups = linked.groupBy("group_id").agg(
         F.expr("min(doc_id) AS component_id"), F.expr("count(*) - 1 AS n_linked")

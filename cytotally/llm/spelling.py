@@ -45,13 +45,13 @@ def occurrences(docs: DataFrame, min_length: int = 1) -> DataFrame:
 
 
 def count_words(words: DataFrame, min_length: int = 6, min_count: int = 5) -> DataFrame:
-    """Each `word` of at least `min_length` code points that is on at least `min_count` rows, and their `n`."""
+    """Each `word` of `min_length` code points or more that is on at least `min_count` rows, as `n`."""
     counts = words.where(F.length("word") >= min_length).groupBy("word").agg(F.expr("count(*) AS n"))
     return counts.where(F.col("n") >= min_count)
 
 
 def _edges(frontier: DataFrame) -> DataFrame:
-    """The trie's edges out of the frontier's nodes: their first `letter`, their `label`, and if a word `ends`.
+    """The edges out of the frontier's nodes: their first `letter`, their `label`, and if a word `ends`.
 
     The states without an edit are the words below each node, and the least and greatest of those that go
     on with one letter agree exactly as far as all of them do.
@@ -107,12 +107,13 @@ def near_pairs(words: DataFrame) -> DataFrame:
         frontier = states.where("NOT ends").drop("ends")
 
     inner = "substr({0}, 2, length({0}) - 2)"
-    word, other = (f"if(startswith(word, '>'), {inner}, reverse({inner}))".format(c) for c in ("word", "node"))
-    return union_all(found).selectExpr(f"stack(2, {word}, {other}, {other}, {word}) AS (word, neighbour)").distinct()
+    word, other = map(f"if(startswith(word, '>'), {inner}, reverse({inner}))".format, ("word", "node"))
+    both_ways = f"stack(2, {word}, {other}, {other}, {word}) AS (word, neighbour)"
+    return union_all(found).selectExpr(both_ways).distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
-    """Each `word` that has a `form`, with the `root` at which its chain of forms ends, by pointer doubling."""
+    """Each `word` that has a `form`, with the `root` at which its chain ends, by pointer doubling."""
     hops = forms.where("form IS NOT NULL").selectExpr("word", "form AS root")
     while True:
         further = measured(skew_join(hops, hops.toDF("root", "beyond"), ["root"], "left"))

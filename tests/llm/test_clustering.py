@@ -61,7 +61,9 @@ def test_few_axes_rule_out_nearly_all_centroids_of_clustered_points():
 def test_odd_vectors_ties_and_empty_clusters(spark, k):
     grid = (np.random.default_rng(2).integers(-2, 2, (120, 3)) / 200).tolist()
     kept = [*enumerate(grid), (5, grid[5]), (6, [1.0, 0.0, -0.0]), (None, [0.0, 0.0, 0.0])]
-    unusable = [None, [], [1.0, 2.0], [1.0] * 4, [1.0, None, 1.0], [math.nan, 0.0, 0.0], [-math.inf, 0.0, 0.0]]
+    unusable = [
+        None, [], [1.0, 2.0], [1.0] * 4, [1.0, None, 1.0], [math.nan, 0.0, 0.0], [-math.inf, 0.0, 0.0]
+    ]
     rows = frame(spark, [*kept, *enumerate(unusable, 900)], VECTORS)
     found = clustering.cluster(clustering.quantised(rows, 3), k, rounds=3, seed=4, variance_share=0.5)
     assert (ordered(found.members.collect()), found.centroids.tolist()) == lloyd(kept, k, 3, 4)
@@ -74,7 +76,9 @@ def test_the_report_equals_measuring_every_distance(spark, data_root):
     digests = [sha256(",".join(map(str, centroid))) for centroid in centroids]
     report = queries.centroid_clusters(spark, data_root / "sf0.01")
     assert [kind for _, kind in report.dtypes] == ["bigint", "int", "bigint", "bigint", "bigint", "string"]
-    assert ordered(report.collect()) == [(*row, inertias[row[1]], sum(inertias), digests[row[1]]) for row in members]
+    assert ordered(report.collect()) == [
+        (*row, inertias[row[1]], sum(inertias), digests[row[1]]) for row in members
+    ]
 
 
 def test_no_usable_vector_gives_no_rows_and_huge_ones_are_refused(spark, tmp_path):

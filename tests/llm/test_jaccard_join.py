@@ -29,11 +29,15 @@ def components(sets: list[set], threshold: Fraction) -> list[int]:
 
 def groups(rows: list[tuple], width: int, threshold: Fraction) -> list[tuple]:
     texts = [non_blank_words(text) for _, text in rows]
-    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in texts]
+    sets = [
+        {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in texts
+    ]
     roots = components(sets, threshold)
     ids = [[doc_id for (doc_id, _), other in zip(rows, roots) if other == root] for root in roots]
     least = [min((doc_id for doc_id in own if doc_id is not None), default=None) for own in ids]
-    return ordered((row[0], len(own), first, len(all_) - 1) for row, own, first, all_ in zip(rows, sets, least, ids))
+    return ordered(
+        (row[0], len(own), first, len(all_) - 1) for row, own, first, all_ in zip(rows, sets, least, ids)
+    )
 
 
 def edited(text: str, draw: random.Random, edits: int) -> str:
@@ -49,7 +53,9 @@ def test_merging_and_probing_find_what_counting_finds(weighted, required, least)
     bounds = bounds_of([len(own) for own, _ in weighted]).tolist()
     lists = [(start, stop, weight) for start, stop, (_, weight) in zip(bounds, bounds[1:], weighted)]
     counts = sorted(Counter(entry for own, weight in weighted for entry in [*own] * weight).items())
-    assert list(divide_skip.merge_skip(entries, lists, least)) == [pair for pair in counts if pair[1] >= least]
+    assert list(divide_skip.merge_skip(entries, lists, least)) == [
+        pair for pair in counts if pair[1] >= least
+    ]
     reaching = [entry for entry, count in counts if count >= required.get(entry, 99)]
     assert list(divide_skip.divide_skip(entries, lists, required)) == reaching
 
@@ -73,9 +79,13 @@ def test_a_block_is_linked_as_by_comparing_all_pairs(seed):
     draw = random.Random(seed)
     bases = [set(draw.sample(range(90), draw.randint(1, 60))) for _ in range(draw.randint(1, 2))]
     changes = [set(draw.sample(range(90), draw.randint(2, 7))) for _ in range(draw.choice([1, 2, 20, 150]))]
-    sets, threshold = [draw.choice(bases) ^ own or {0} for own in changes], Fraction(draw.choice([16, 17, 19]), 20)
+    sets, threshold = [draw.choice(bases) ^ own or {0} for own in changes], Fraction(
+        draw.choice([16, 17, 19]), 20
+    )
     sizes = np.array([len(own) for own in sets])
-    roots = divide_skip.link_block(np.arange(len(sets)), np.fromiter(chain(*sets), np.int64), sizes, threshold)
+    roots = divide_skip.link_block(
+        np.arange(len(sets)), np.fromiter(chain(*sets), np.int64), sizes, threshold
+    )
     assert roots.tolist() == components(sets, threshold)
 
 
@@ -97,11 +107,15 @@ def test_groups_equal_all_pairs_on_families_around_the_threshold(spark, settings
     assert ordered(result.collect()) == groups(rows, 4, Fraction(17, 20))
 
 
-def test_a_family_linked_only_through_its_original_and_a_common_passage_stay_linear(spark, settings, tmp_path):
+def test_a_family_linked_only_through_its_original_and_a_common_passage_stay_linear(
+    spark, settings, tmp_path
+):
     settings({"spark.sql.shuffle.partitions": "8"})
     words, size = [f"w{at}" for at in range(20)], 3000
     rows = [(n, " ".join([*words[: n % 20], f"own{n}", *words[n % 20 + 1 :]])) for n in range(size)]
-    rows += [(size, " ".join(words))] + [(-n, f"{prose('passage', 18)} own{n} more{n}") for n in range(1, size)]
+    rows += [(size, " ".join(words))] + [
+        (-n, f"{prose('passage', 18)} own{n} more{n}") for n in range(1, size)
+    ]
     with logged_tasks(spark, tmp_path / "log") as tasks:
         result = jaccard_join.find_groups(frame(spark, rows), 1, 0.9, block_weight=10_000).collect()
     assert all(row.component_id == min(row.doc_id, 0) for row in result)
@@ -111,9 +125,13 @@ def test_a_family_linked_only_through_its_original_and_a_common_passage_stay_lin
 
 def test_very_long_texts_are_compared_whole(spark):
     words = [f"w{at}" for at in range(600_000)]
-    rows = [(1, " ".join(words)), (2, " ".join(words[60_000:])), (3, " ".join(words[:400_000])), (4, "x" * 2**23)]
+    rows = [
+        (1, " ".join(words)), (2, " ".join(words[60_000:])), (3, " ".join(words[:400_000])), (4, "x" * 2**23)
+    ]
     result = jaccard_join.find_groups(frame(spark, rows))
-    assert ordered(result.collect()) == [(1, 599_996, 1, 1), (2, 539_996, 1, 1), (3, 399_996, 3, 0), (4, 1, 4, 0)]
+    assert ordered(result.collect()) == [
+        (1, 599_996, 1, 1), (2, 539_996, 1, 1), (3, 399_996, 3, 0), (4, 1, 4, 0)
+    ]
 
 
 def test_the_report_matches_its_sql(spark, data_root):

@@ -46,7 +46,9 @@ def test_forms_need_the_ratio_take_the_first_on_a_tie_and_chain_to_a_root(spark)
     chain = [("x" * (6 + at), 5**at) for at in range(7)]
     rows = [("colour", 10), ("color", 49), ("grey", 1), ("grey", 1), ("gray", 10), ("gréy", 10), ("alone", 3)]
     odd = [(None, 9), ("grew", None), ("greg", 0)]
-    result = ordered(spelling.group_variants(frame(spark, rows + chain + odd, "word string, n long")).collect())
+    result = ordered(
+        spelling.group_variants(frame(spark, rows + chain + odd, "word string, n long")).collect()
+    )
     assert result[:6] == [
         ("alone", None, "alone", 3, 0, None),
         ("color", None, "color", 49, 1, None),
@@ -66,7 +68,9 @@ def test_odd_texts_and_words_of_a_million_letters(spark):
     result = ordered(spelling.group_variants(spelling.count_words(words, 2, 1)).collect())
     counts = Counter(word for _, text in rows for word in letter_runs(text) if len(word) >= 2)
     assert [row for row in result if len(row[0]) <= 5000] == variants(counts)
-    assert sorted((row[2] == long, *row[3:5]) for row in result if len(row[0]) > 5000) == [(True, 1, 1), (True, 5, 1)]
+    assert sorted((row[2] == long, *row[3:5]) for row in result if len(row[0]) > 5000) == [
+        (True, 1, 1), (True, 5, 1)
+    ]
 
 
 def test_words_that_share_a_long_prefix_are_not_paired(spark, settings, tmp_path):
@@ -79,4 +83,6 @@ def test_words_that_share_a_long_prefix_are_not_paired(spark, settings, tmp_path
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, rows):
-    assert spelling.group_variants(spelling.count_words(spelling.occurrences(frame(spark, rows)))).collect() == []
+    assert spelling.group_variants(
+        spelling.count_words(spelling.occurrences(frame(spark, rows)))
+    ).collect() == []
