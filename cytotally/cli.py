@@ -230,8 +230,8 @@ def parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="the store for the cleaned tables and their reports")
     command.set_defaults(handle=_clean)
 
-    command = commands.add_parser("release", parents=[stored], help="write the counts for outside researchers")
-    command.add_argument("--secret-file", required=True, type=Path, help="random bytes that key the pseudonyms")
+    command = commands.add_parser("release", parents=[stored], help="write a de-identified release")
+    command.add_argument("--secret-file", required=True, type=Path, help="the key of the pseudonyms")
     command.add_argument("--group-size", type=int, default=release.GROUP_SIZE, help="fewest subjects alike")
     command.set_defaults(handle=_release)
 

@@ -48,7 +48,9 @@ def with_flag(
     return skew_join(rows, marks, on, "left", null_safe).withColumn(flag, F.isnotnull(flag))
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = SCREEN_WORDS) -> DataFrame:
+def probably_among(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = SCREEN_WORDS
+) -> DataFrame:
     """The rows whose key is among `keys`, and a few others.
 
     The keys are broadcast as a screen: a Bloom filter of at most `words` rows of two numbers, however

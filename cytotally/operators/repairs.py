@@ -41,11 +41,12 @@ class Repairs:
 
     def applied(self) -> DataFrame:
         """Every row with its proposed values."""
-        proposals = {column: f"_new_{column}" for column in self.columns}
-        return self.rows.withColumns({c: F.col(new) for c, new in proposals.items()}).drop(*proposals.values())
+        proposals = {column: F.col(f"_new_{column}") for column in self.columns}
+        return self.rows.withColumns(proposals).drop(*proposals.values())
 
     def log(self) -> DataFrame:
         """Each change's `column_name`, `old_value` and `new_value`, and on how many `n_rows` it is made."""
         cells = ", ".join(f"'{column}', `{column}`, `_new_{column}`" for column in self.columns)
-        pairs = self.rows.selectExpr(f"stack({len(self.columns)}, {cells}) AS (column_name, old_value, new_value)")
+        stacked = f"stack({len(self.columns)}, {cells}) AS (column_name, old_value, new_value)"
+        pairs = self.rows.selectExpr(stacked)
         return pairs.where("old_value <> new_value").groupBy(pairs.columns).agg(F.expr("count(*) AS n_rows"))

@@ -53,12 +53,14 @@ def _control_days(controls: DataFrame) -> DataFrame:
     """Per sample type and day, a `control` with that day, its number of tubes and their factors."""
     # Each percentage counts for its own day and, under a null day, for all days together.
     twice = controls.withColumn("measured_on", F.expr("explode(array(measured_on, NULL))"))
-    medians = boxes.quartiles(CELLS.unpivot(twice, _BATCH, "share"), [*_BATCH, "population"], Measure("share"))
+    shares = CELLS.unpivot(twice, _BATCH, "share")
+    medians = boxes.quartiles(shares, [*_BATCH, "population"], Measure("share"))
     series = Window.partitionBy("sample_type", "population")
     usual = F.max(F.expr("if(measured_on IS NULL, nullif(median, 0), NULL)")).over(series)
     ratios = medians.withColumn("factor", F.try_divide(usual, "median")).dropna(subset="measured_on")
     factors = ", ".join(f"max(if(population = '{p}', factor, NULL)) AS {p}" for p in POPULATIONS)
-    return ratios.groupBy(_BATCH).agg(F.expr(f"struct(measured_on AS day, max(n) AS n, {factors}) AS control"))
+    control = F.expr(f"struct(measured_on AS day, max(n) AS n, {factors}) AS control")
+    return ratios.groupBy(_BATCH).agg(control)
 
 
 def daily_factors(results: DataFrame, donor: str = CONTROL_DONOR) -> DataFrame:
@@ -86,7 +88,7 @@ def daily_factors(results: DataFrame, donor: str = CONTROL_DONOR) -> DataFrame:
 
 
 def corrected_frequencies(results: DataFrame, factors: DataFrame) -> DataFrame:
-    """One row per result and population. `corrected` is percentage times factor, rescaled to add up to 100."""
+    """One row per result and population. `corrected` is percentage times factor, rescaled to a sum of 100."""
     total = F.expr(" + ".join(f"{population} * {population}_factor" for population in POPULATIONS))
     return CELLS.stack(
         skew_join(results, factors, _BATCH).withColumn("_total", total),

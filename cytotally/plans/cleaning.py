@@ -47,7 +47,8 @@ def propose_repairs(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> Repair
     if own := {column: names for column, names in lookups.items() if column in rows.columns}:
         typos = measured(quality.typo_candidates(rows, own).where("2 * distance <= length(suggestion)"))
         for column in own:
-            repairs = repairs.by_table(column, typos.where(typos.column_name == column)["value", "suggestion"])
+            suggestions = typos.where(F.col("column_name") == column).select("value", "suggestion")
+            repairs = repairs.by_table(column, suggestions)
     return repairs
 
 
@@ -56,7 +57,7 @@ def save_cleaned(store: Store, tables: Mapping[Dataset, DataFrame], lookups: Map
 
     Rows that have become equal are kept once. Rows that now share an id but still differ all stay.
     """
-    proposing = [partial(propose_repairs, rows.select(table.columns), lookups) for table, rows in tables.items()]
+    proposing = [partial(propose_repairs, rows.select(t.columns), lookups) for t, rows in tables.items()]
     repairs = dict(zip(tables, concurrently(store.spark, *proposing)))
     log = union_all(own.log().withColumn("table_name", F.lit(table.name)) for table, own in repairs.items())
     outputs = {t: own.applied().distinct().sortWithinPartitions(*t.sorted_by) for t, own in repairs.items()}
@@ -91,7 +92,8 @@ def clean_trial(
     given = {SUBJECTS: subjects, SAMPLES: samples}
 
     def before() -> DataFrame:
-        return measured(union_all([update.findings(samples, subjects, settings), table_health(given, lookups)]))
+        findings = update.findings(samples, subjects, settings)
+        return measured(union_all([findings, table_health(given, lookups)]))
 
     def after() -> DataFrame:
         save_cleaned(store, given, lookups)

@@ -126,6 +126,7 @@ scaled AS (
     SELECT sample, population, measured_on, control_on, percentage,
            coalesce(nullif(overall, 0) / nullif(that_day, 0), 1) AS factor
     FROM used LEFT JOIN nearest USING (sample_type, measured_on)
-    LEFT JOIN daily USING (sample_type, population, control_on) LEFT JOIN usual USING (sample_type, population))
+    LEFT JOIN daily USING (sample_type, population, control_on)
+    LEFT JOIN usual USING (sample_type, population))
 SELECT *, percentage * factor * 100 / sum(percentage * factor) OVER (PARTITION BY sample) AS corrected
 FROM scaled"""

@@ -115,7 +115,8 @@ WITH new_subjects AS MATERIALIZED (
         {_listed_name_sql("condition")}, {_listed_name_sql("treatment")},
         CASE {_folded_sql("sex")} WHEN 'm' THEN 'M' WHEN 'f' THEN 'F' WHEN 'unknown' THEN 'unknown'
              ELSE sex END AS sex,
-        CASE {_folded_sql("response")} WHEN 'yes' THEN 'yes' WHEN 'no' THEN 'no' ELSE response END AS response)
+        CASE {_folded_sql("response")} WHEN 'yes' THEN 'yes' WHEN 'no' THEN 'no'
+             ELSE response END AS response)
     FROM subjects),
 new_samples AS MATERIALIZED (
     SELECT DISTINCT * REPLACE (

@@ -78,7 +78,7 @@ def session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 
 class Scratch:
-    """A new folder inside the shared folder. Closing it removes that folder and its broadcasts, nothing else."""
+    """A new folder inside the shared folder. Closing it removes just that folder and its broadcasts."""
 
     def __init__(self, spark: SparkSession, identity: uuid.UUID | None = None):
         self.spark = spark
@@ -105,7 +105,7 @@ class Scratch:
 
 
 class _Scopes:
-    """Each thread's `innermost` scope. Code travels to tasks with what it refers to, so this pickles as empty."""
+    """Each thread's `innermost` scope. Code that refers to it may travel to tasks, so it pickles as empty."""
 
     def __init__(self):
         self.innermost: ContextVar[Scratch | None] = ContextVar("scratch", default=None)

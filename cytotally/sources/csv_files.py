@@ -38,8 +38,8 @@ def typed_rows(lines: DataFrame, dataset: Dataset) -> DataFrame | None:
     worst = layouts.select("faulty_columns", "file_name").orderBy("usable", "file_name").first()
     if worst is None:
         return None
-    if worst.faulty_columns:
-        raise ValueError(f"The header of {worst.file_name} lacks or repeats: {', '.join(worst.faulty_columns)}")
+    if faulty := ", ".join(worst.faulty_columns):
+        raise ValueError(f"The header of {worst.file_name} lacks or repeats: {faulty}")
     complaint = "'Line %d of %s is unreadable (%s): %.300s', line_no.line, file_name, reason, line_text"
     parsed = csv_lines.parse_lines(records, layouts, dataset, _DELIVERED)
     readable = parsed.where(f"if(reason IS NULL, true, raise_error(format_string({complaint})) IS NULL)")

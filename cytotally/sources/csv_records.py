@@ -70,9 +70,8 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, single_lin
     opens = f"""contains(value, '"') AND value RLIKE r'{_ENDS_IN_QUOTES}'"""
     stays_open = f"""NOT contains(value, '"') OR concat('"', value) RLIKE r'{_ENDS_IN_QUOTES}'"""
     file_name, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    place = F.arrow_udf(_place_lines, _PLACE).asNondeterministic()(
-        F.xxhash64(file_name, split), *(F.expr(f"{not single_line} AND ({sql})") for sql in (opens, stays_open))
-    )
+    quoting = (F.expr(f"{not single_line} AND ({sql})") for sql in (opens, stays_open))
+    place = F.arrow_udf(_place_lines, _PLACE).asNondeterministic()(F.xxhash64(file_name, split), *quoting)
     lines = text.select(file_name.alias("file_name"), split.alias("split"), "value", place.alias("place"))
     return lines.select(*_SPLIT, F.col("value").alias("text"), "place.*")
 

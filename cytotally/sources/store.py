@@ -119,7 +119,7 @@ class Store:
         self._own: set[tuple[str, int]] = set()
 
     def paths(self, dataset: Dataset) -> list[str]:
-        """The folders that make up the dataset now, for any reader of its format; none if it does not exist."""
+        """The folders that make up the dataset now, for any reader of its format; none if it is absent."""
         return self._folders(dataset, self._finished(dataset)).holding()
 
     def version(self, dataset: Dataset, ignoring: str | tuple[str, ...] = ()) -> int:
@@ -172,7 +172,7 @@ class Store:
         return self.read(dataset)
 
     def append(self, dataset: Dataset, rows: DataFrame, once: str | None = None) -> bool:
-        """Add rows without rewriting any, creating the dataset if it is absent. Returns whether there were any.
+        """Add rows without rewriting any, creating the dataset if need be. Returns whether there were any.
 
         Without rows, an existing dataset is left alone. Checkpoint rows that are costly to look at.
         """
@@ -269,7 +269,10 @@ class Store:
         return n_buckets
 
     def _unused(self, dataset: Dataset, writes: list[_Write], used: Iterable[str]) -> list[str]:
-        """The folders of these writes, or of their buckets, that hold nothing `used`. The last write stays."""
+        """The folders of these writes, or of their buckets, that hold nothing `used`.
+
+        The last write keeps its folder, whose label a replay looks for.
+        """
         written, used, last = self._buckets_written(dataset, writes), set(used), self.version(dataset)
         unused = []
         for write in writes:

@@ -21,7 +21,15 @@ from cytotally.runtime import concurrently, measured
 from cytotally.schemas import BASELINE_DAY, DAY, DELIVERY, IS_RESULT, LOOKUPS, POPULATIONS, SAMPLES, Dataset
 from cytotally.sources import csv_files, csv_records, files
 from cytotally.sources.store import Store
-from cytotally.streaming.runner import Batch, Pace, Step, add_to_sums, read_feed, run_steps, with_first_sighting
+from cytotally.streaming.runner import (
+    Batch,
+    Pace,
+    Step,
+    add_to_sums,
+    read_feed,
+    run_steps,
+    with_first_sighting,
+)
 
 LIVE_FREQUENCIES = FREQUENCIES.renamed("live_frequencies").extended("message_id bigint")
 LIVE_FAILED_TOTALS = FAILED_TOTALS.renamed("live_failed_totals").extended("message_id bigint")

@@ -17,7 +17,9 @@ from tests.made_up import START, frame, message, sample, subject, write_tables
 
 # Made up for the tests.
 SECRET = b"not a real secret"
-NAMES = {"condition": ["melanoma", "glioma"], "treatment": ["miraclib", "none"], "sample_type": ["PBMC", "WB"]}
+NAMES = {
+    "condition": ["melanoma", "glioma"], "treatment": ["miraclib", "none"], "sample_type": ["PBMC", "WB"]
+}
 
 
 def command(spark, *arguments) -> None:
@@ -30,7 +32,9 @@ def fill(store: Store, subjects: list[dict], samples: list[dict]) -> None:
 
 
 def test_cleaning_logs_every_repair_keeps_conflicts_and_is_done_after_one_run(spark, store, tmp_path):
-    beyond_repair = subject("sbj\N{KELVIN SIGN}", condition="sarcoma", sex="\tM", response="y", treatment=None)
+    beyond_repair = subject(
+        "sbj\N{KELVIN SIGN}", condition="sarcoma", sex="\tM", response="y", treatment=None
+    )
     subjects = [
         subject(),
         subject(" SBJ1", condition="mélanom", sex="f ", response="Yes"),
@@ -38,7 +42,9 @@ def test_cleaning_logs_every_repair_keeps_conflicts_and_is_done_after_one_run(sp
         subject("Sbj2", age=51),
         beyond_repair,
     ]
-    samples = [sample(), sample("SAMPLE1", "SBJ1", sample_type="pbmc"), sample("sample2", "sbj9", sample_type="xy")]
+    samples = [
+        sample(), sample("SAMPLE1", "SBJ1", sample_type="pbmc"), sample("sample2", "sbj9", sample_type="xy")
+    ]
     fill(store, subjects, samples)
     write_tables(tmp_path, {LOOKUPS[column]: [{"name": n} for n in names] for column, names in NAMES.items()})
     cleaned, again = Store(spark, tmp_path / "cleaned"), Store(spark, tmp_path / "again")
@@ -86,7 +92,9 @@ def test_pseudonyms_are_hmacs_whose_key_is_in_no_plan(spark, capsys, secret):
     assert rows_of(result) == [(None, None), *expected]
     result.explain(extended=True)
     plan = capsys.readouterr().out.lower()
-    assert "sha2" in plan and not any(key.hex()[:16] in plan for key in (secret, *anonymity.hmac_keys(secret)))
+    assert "sha2" in plan and not any(
+        key.hex()[:16] in plan for key in (secret, *anonymity.hmac_keys(secret))
+    )
     with pytest.raises(ValueError, match="secret"):
         anonymity.with_pseudonyms(rows, "subject", b"")
 
@@ -100,16 +108,21 @@ def test_a_release_coarsens_rare_subjects_and_withholds_the_rarest(spark, store,
     ]
     subjects = [subject(f"sbj{at}", **changes) for at, changes in enumerate(people)]
     subjects += [subject("sbj7"), subject("sbj7", age=51), subject("sbj8"), subject(None)]
-    fill(store, subjects, [sample(f"sample{at}", f"sbj{at % 8}") for at in range(9)] + [sample("sample9", None)])
+    fill(
+        store, subjects, [sample(f"sample{at}", f"sbj{at % 8}") for at in range(9)] + [sample("sample9", None)]
+    )
     (tmp_path / "secret").write_bytes(SECRET)
     command(spark, "release", "--store", store.root, "--secret-file", tmp_path / "secret", "--group-size", 2)
 
-    assert rows_of(store.read(release.RELEASE).select("level", "project", "sex", "age_band", "group_size")) == [
+    released = store.read(release.RELEASE)
+    assert rows_of(released.select("level", "project", "sex", "age_band", "group_size")) == [
         *[(0, "prj1", "F", 90, 2)] * 3,
         *[(1, None, "F", None, 2)] * 2,
         *[(2, None, None, None, 2)] * 2,
     ]
-    assert dict(store.read(release.RELEASE_REPORT).collect()) == dict(zip(release.OUTCOMES, [2, 2, 2, 1, 1, 1]))
+    assert dict(store.read(release.RELEASE_REPORT).collect()) == dict(
+        zip(release.OUTCOMES, [2, 2, 2, 1, 1, 1])
+    )
     written = pq.read_table(local_files(store, release.RELEASE, "*.parquet")).to_pydict()
     assert list(written) == release.RELEASE.columns and written["pseudonym"] == sorted(written["pseudonym"])
     assert not any(prefix in str(list(written.values())) for prefix in ("sbj", "sample"))
@@ -139,7 +152,9 @@ def test_a_day_that_doubles_the_controls_b_cells_is_undone_in_the_patients(spark
     ]
     feed = [message(at, 24 * day + 23.5, tube) for at, (day, tube) in enumerate(tubes)]
     write_tables(tmp_path, {FEED: [message(99, 999, {"sample": "retracted"}, "retract"), *feed * 2]})
-    command(spark, "correct", "--store", store.root, "--donor", "donor", "--feed", *tmp_path.glob("*.parquet"))
+    command(
+        spark, "correct", "--store", store.root, "--donor", "donor", "--feed", *tmp_path.glob("*.parquet")
+    )
 
     patients = store.read(calibration.CORRECTED).where("population = 'b_cell' AND sample NOT LIKE 'control%'")
     fourth, eighth = (START.date() + timedelta(days) for days in (4, 8))

@@ -64,13 +64,17 @@ def test_a_header_may_follow_any_number_of_empty_lines(spark, tmp_path, settings
 
 @BOTH_WAYS
 def test_no_line_ending_sticks_to_the_last_field(spark, tmp_path, single_line):
-    (tmp_path / "in.csv").write_bytes(b'number,title,body\n1,,yes\r\n2,,"yes"\r\n3,,yes\r4,,yes\n5,,\r\n6,,yes\r')
+    (tmp_path / "in.csv").write_bytes(
+        b'number,title,body\n1,,yes\r\n2,,"yes"\r\n3,,yes\r4,,yes\n5,,\r\n6,,yes\r'
+    )
     bodies = [body for *_, body in rows_of(read_csv(spark, str(tmp_path), NOTES, single_line))]
     assert bodies == ["yes", "yes", "yes", "yes", None, "yes"]
 
 
 def test_splits_may_fall_anywhere_among_quotes_and_mixed_line_endings(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    settings(
+        {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    )
     draw, expected = random.Random(5), []
 
     def field() -> str:
@@ -80,7 +84,9 @@ def test_splits_may_fall_anywhere_among_quotes_and_mixed_line_endings(spark, tmp
         return '"' + "".join(parts) + "7,like,a record\n" * draw.choices([0, 70], [60, 1])[0] + '"'
 
     for name in "ab":
-        lines = ['number,title,body,"two\nlines"', *[f"{at},{field()},{field()},{field()}" for at in range(120)]]
+        lines = [
+            'number,title,body,"two\nlines"', *[f"{at},{field()},{field()},{field()}" for at in range(120)]
+        ]
         text = "".join(line + draw.choice(["\n", "\r\n", "\r", "\n\n"]) for line in lines)
         (tmp_path / f"{name}.csv").write_bytes(text.encode())
         _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))

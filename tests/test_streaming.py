@@ -108,7 +108,9 @@ def test_streamed_files_are_bound_by_their_own_headers_and_keep_their_text(spark
     assert rows_of(store.read(SUBJECTS)) == rows_of(load.split(rows, SUBJECTS))
 
 
-def test_delivery_batches_read_no_stored_rows_and_write_only_new_ones(spark, store, inbox, tmp_path, settings):
+def test_delivery_batches_read_no_stored_rows_and_write_only_new_ones(
+    spark, store, inbox, tmp_path, settings
+):
     settings({"spark.sql.shuffle.partitions": "1"})
     rows = [made_up.flat(f"sample{at}") for at in range(5008)]
     load.load_delivery(store, made_up.write_csv(tmp_path / "first.csv", rows[:5000]))
