@@ -18,7 +18,6 @@ from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -288,6 +287,16 @@ def remove_shared_blocks(docs: DataFrame, block_bytes: int = 40) -> DataFrame:
     return unwrapped(decided, text=text, removed_lines=F.coalesce("doomed", F.array()))
 
 
+def winnowed(hashes: np.ndarray, window: int) -> np.ndarray:
+    """The places whose hash has the least upper half in some `window` of them; on a tie the first."""
+    least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < window:
+        step = min(covered, window - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    at = (least & 0xFFFFFFFF).view(np.int64)
+    return at[np.diff(at, prepend=-1) > 0]
+
+
 def _sliding_pages(texts: list[bytes], mark_words: int) -> pa.Array:
     """Each text's pages: the number of the `first` word, its sliding `lines` as 32-bit hashes, its `marks`.
 
@@ -297,9 +306,7 @@ def _sliding_pages(texts: list[bytes], mark_words: int) -> pa.Array:
     """
     words = Words.of(texts, NON_BLANK)
     bounds, runs = bounds_of(words.counts), window_hashes(words.hashes, mark_words)
-    padded = np.append(runs, np.zeros(mark_words, np.uint64))
-    at = np.arange(len(runs) + 1) + sliding_window_view(padded, mark_words).argmin(axis=1)
-    at = at[(np.diff(at, prepend=-1) > 0) & (at < len(runs))]
+    at = winnowed(runs, mark_words)
     text = np.searchsorted(bounds, at, "right") - 1
     inside = at + mark_words <= bounds[text + 1]
     at, text = at[inside], text[inside]

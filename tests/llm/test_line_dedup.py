@@ -127,18 +127,17 @@ def test_a_block_goes_wherever_it_lies_around_the_end_of_a_page(spark):
     assert dict(cleaned.select("doc_id", "removed_lines").collect()) == expected
 
 
-def test_exactly_the_words_in_earlier_passages_go_and_at_most_those_in_earlier_half_passages(spark):
+def test_all_words_in_earlier_passages_go_and_at_most_those_in_earlier_half_passages(spark):
     draws, source = random.Random(3), [f"w{n}" for n in range(6000)]
     starts = [draws.sample(range(5900), draws.choice([1, 2, 3, 14])) for _ in range(120)]
     docs = [[word for at in own for word in source[at : at + draws.randint(10, 80)]] for own in starts]
     cleaned = line_dedup.remove_shared_passages(frame(spark, list(enumerate(map(" ".join, docs)))))
     cuts, seen = dict(cleaned.select("doc_id", "removed_words").collect()), set()
     for n, words in enumerate(docs):
-        runs = {(at, size): tuple(words[at : at + size]) for size in (25, 50) for at in range(len(words) - size + 1)}
-        may_go, must_go = (
-            {at + step for (at, size), run in runs.items() if size == wanted and run in seen for step in range(size)}
-            for wanted in (25, 50)
-        )
+        spans = [(at, at + size) for size in (25, 50) for at in range(len(words) - size + 1)]
+        runs = {range(start, stop): tuple(words[start:stop]) for start, stop in spans}
+        repeated = [places for places, run in runs.items() if run in seen]
+        may_go, must_go = ({at for own in repeated if len(own) == size for at in own} for size in (25, 50))
         assert must_go <= {at for cut in cuts[n] for at in range(*cut)} <= may_go
         assert all(stop - start >= 50 for start, stop in cuts[n])
         seen.update(runs.values())
@@ -163,6 +162,12 @@ def test_moved_and_repeated_blocks_are_all_found():
     assert line_dedup.shared_spans([1, 9, 2, 3], [1, 1, 1, 5], [3, 1, 2], 5) == [(3, 4)]
 
 
+@hypothesis.given(LINES, st.integers(1, 9))
+def test_winnowing_takes_the_first_least_of_every_window(values, window):
+    firsts = {at + np.argmin(values[at : at + window]) for at in range(len(values) - window + 1)}
+    assert line_dedup.winnowed(np.array(values, np.uint64) << 32, window).tolist() == sorted(firsts)
+
+
 def test_runs_that_align_as_a_whole_are_squeezed():
     ours, theirs = np.array([1, 2, 3, 4, 5, 6, 6]), np.array([3, 4, 5, 6, 7, 8])
     assert line_dedup.squeezed(ours, theirs) == ([1, 3, 6, 6], [2, 3, 1, 1], [3, 6, 7])
