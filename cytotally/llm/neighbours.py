@@ -5,7 +5,8 @@ the cells in order of the summed distances of its halves, until they hold enough
 rows are reranked exactly. How many are enough is measured against brute force.
 
 The index is cut into shards of equal size, so a crowded cell lies in several. Queries travel to the
-shards that hold their cells. Only the codebooks and the cells' sizes are broadcast.
+shards that hold their cells, and a shard is copied only if more visit it than one task should take.
+Only the codebooks and the cells' sizes are broadcast.
 """
 
 from __future__ import annotations
@@ -22,10 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytotally.llm.batches import as_lists, balanced_slices, bounds_of, flat, matrix, owners_of, ranges
-from cytotally.operators.joins import spread
+from cytotally.operators.joins import skew_join, spread, union_all
 from cytotally.runtime import measured
 
-MAX_CENTROIDS = 1024
 _SCORES_AT_ONCE = 1 << 21
 _FOUND = "query_id long, vec_id long, score double, cell long"
 
@@ -107,19 +107,22 @@ class MultiIndex:
     cell_sizes: np.ndarray
 
 
-def build_index(rows: DataFrame, cell_rows: int = 32, sample_rows: int = 20_000) -> MultiIndex:
-    """Index all `usable_vectors` of the commonest length.
+def build_index(
+    rows: DataFrame, cell_rows: int = 32, sample_rows: int = 20_000, max_centroids: int = 1024
+) -> MultiIndex:
+    """Index all `usable_vectors`. They must have one length; `nearest` takes any mixture.
 
     The codebooks are fitted on at most `sample_rows` of them, and sized for about `cell_rows` rows
-    per cell, up to `MAX_CENTROIDS` per half.
+    per cell, up to `max_centroids` per half.
     """
     vectors = measured(usable_vectors(rows))
-    lengths = vectors.groupBy(F.size("embedding").alias("width")).count()
-    width, n_rows = lengths.orderBy(F.desc("count"), "width").first() or (2, 0)
-    vectors = vectors.where(F.size("embedding") == width)
+    lengths = vectors.groupBy(F.size("embedding")).count().take(2)
+    if len(lengths) > 1:
+        raise ValueError(f"An index holds vectors of one length, not of {lengths[0][0]} and {lengths[1][0]}.")
+    width, n_rows = lengths[0] if lengths else (2, 0)
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["embedding"]
     sample = matrix(sample, width) if n_rows else np.zeros((1, width))
-    k = min(math.isqrt(n_rows // cell_rows) + 1, MAX_CENTROIDS)
+    k = min(math.isqrt(n_rows // cell_rows) + 1, max_centroids)
     codebooks = Codebooks(*(_k_means(half, k) for half in np.hsplit(sample, [width // 2])))
 
     def cell(embeddings: pa.Array) -> pa.Array:
@@ -182,7 +185,11 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 
 def _usable_queries(index: MultiIndex, queries: DataFrame) -> DataFrame:
-    return usable_vectors(queries).where(F.size("embedding") == index.codebooks.width)
+    if not index.cell_sizes.any():
+        return usable_vectors(queries).limit(0)
+    width = index.codebooks.width
+    refused = f"raise_error('The index holds vectors of length {width}, and a query has another.') IS NULL"
+    return usable_vectors(queries).where(f"if(size(embedding) = {width}, true, {refused})")
 
 
 def budget_for_recall(
@@ -225,15 +232,15 @@ def search(
 
     `queries` has `vec_id` and `embedding`, and is cleaned as the index was. Returns `query_id`,
     `rank` (from 1), `vec_id` and the exact `score` in double precision. Ties go to the smaller id,
-    and a query never finds its own id. An empty index or no queries give no rows.
+    and a query never finds its own id. An empty index or no queries give no rows, and a query of
+    another length than the index is an error.
 
     A task holds at most about `shard_rows` entries and `lane_queries` queries. Neither changes the result.
     """
     codebooks, n_rows = index.codebooks, int(index.cell_sizes.sum())
     shard_size = n_rows // (n_rows // shard_rows + 1) + 1
     shared = queries.sparkSession.sparkContext.broadcast((index.cell_sizes, bounds_of(index.cell_sizes)))
-    queries = measured(_usable_queries(index, queries))
-    lanes = queries.count() // lane_queries + 1
+    queries = _usable_queries(index, queries)
 
     def shard(cell: pa.Array, scatter: pa.Array) -> pa.Array:
         (sizes, bounds), cell = shared.value, cell.to_numpy()
@@ -259,8 +266,25 @@ def search(
     visits = spread(queries, ["vec_id"]).mapInArrow(
         route, f"{queries.schema.toDDL()}, shard long, cells array<int>"
     )
-    visits = visits.withColumn("lane", F.pmod(F.hash("vec_id"), F.lit(lanes)))
+    visits = measured(visits)
+    lanes = measured(visits.groupBy("shard").agg(F.expr(f"ceil(count(*) / {lane_queries}) AS lanes")))
+    own_lane, every_lane = "pmod(xxhash64(vec_id), lanes) AS lane", "explode(sequence(0, lanes - 1)) AS lane"
+    visits = skew_join(visits, lanes, ["shard"]).selectExpr(*visits.columns, own_lane)
     entries = index.entries.withColumn("shard", F.arrow_udf(shard, "long")("cell", F.xxhash64("vec_id")))
-    entries = entries.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    entries = skew_join(entries, lanes, ["shard"]).selectExpr(*entries.columns, every_lane)
     meetings = spread(visits, keys).groupBy(*keys).cogroup(spread(entries, keys).groupBy(*keys))
     return _ranked(meetings.applyInArrow(scan, _FOUND), k).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest(rows: DataFrame, queries: DataFrame, k: int, recall: float = 0.95) -> DataFrame:
+    """`search` with the budget that reaches `recall`, for vectors of any lengths.
+
+    Only vectors of one length have an inner product, so each length that a query has gets its own index.
+    """
+    rows, queries = usable_vectors(rows), usable_vectors(queries)
+    found = []
+    for width in queries.agg(F.collect_set(F.size("embedding"))).first()[0] or [0]:
+        index = build_index(rows.where(F.size("embedding") == width))
+        asked = queries.where(F.size("embedding") == width)
+        found.append(search(index, asked, k, budget_for_recall(index, asked, k, recall)))
+    return union_all(found)

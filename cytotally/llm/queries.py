@@ -113,8 +113,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all vectors, by inner product, for each vector whose id is divisible by 20."""
     vectors = read(spark, data_dir, "embeddings")
-    index, queries = neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")
-    return neighbours.search(index, queries, 20, neighbours.budget_for_recall(index, queries, 20))
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +146,7 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's exact group, where links need a Jaccard similarity of 0.85 on shingles of four words."""
+    """Every document's exact group, where links need a Jaccard similarity of 0.85 on four-word shingles."""
     return jaccard_join.find_groups(_documents(spark, data_dir), width=4, threshold=0.85)
 
 

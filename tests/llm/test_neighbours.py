@@ -3,6 +3,7 @@ import pytest
 
 from cytotally.llm import neighbours, queries
 from tests.llm.corpus import frame, ordered
+from tests.tasks import logged_tasks
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -40,23 +41,33 @@ def test_a_full_traversal_is_exact_with_ties_hot_cells_and_odd_rows(spark):
     draws = np.random.default_rng(1)
     vectors = (draws.normal(size=(300, 5)) * draws.uniform(0.5, 2, (300, 1))).tolist()
     rows = [(n, vectors[0] if n % 3 == 0 else vector) for n, vector in enumerate(vectors)]
-    unusable = [
-        None, [], [0.0] * 5, [1.0, None, 1.0, 1.0, 1.0], [float("nan")] * 5, [float("-inf")] * 5, [9.0] * 4
-    ]
+    unusable = [None, [], [0.0] * 5, [1.0, None, 1.0, 1.0, 1.0], [float("nan")] * 5, [float("-inf")] * 5]
     table = frame(spark, [*rows, *rows[:30], *zip(range(400, 999, 10), unusable), (None, [9.0] * 5)], VECTORS)
     index = neighbours.build_index(table, cell_rows=8)
     found = neighbours.search(index, table.where("vec_id % 10 = 0"), 7, 300, shard_rows=40, lane_queries=12)
     assert ordered(found.collect()) == brute_force(rows, range(0, 300, 10), 7)
 
 
-def test_clustered_vectors_need_only_a_small_part_of_the_index(spark):
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    short, long = [(n, [1.0, n / 2]) for n in range(3)], [(n, [1.0, -n / 2, 2.0]) for n in range(3, 7)]
+    table = frame(spark, short + long, VECTORS)
+    expected = brute_force(short, range(3), 3) + brute_force(long, range(3, 7), 3)
+    assert ordered(neighbours.nearest(table, table, 3).collect()) == expected
+    with pytest.raises(ValueError, match="one length"):
+        neighbours.build_index(table)
+
+
+def test_clustered_vectors_need_only_a_small_part_of_the_index(spark, tmp_path):
     draws = np.random.default_rng(2)
     vectors = draws.normal(size=(40, 16))[draws.integers(0, 40, 4000)] + 0.2 * draws.normal(size=(4000, 16))
     rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
     table = frame(spark, rows, VECTORS)
     index, asked = neighbours.build_index(table, cell_rows=2), table.where("vec_id % 20 = 0")
     budget = neighbours.budget_for_recall(index, asked, 10, sample_queries=60)
-    found = neighbours.search(index, asked, 10, budget, shard_rows=500).collect()
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        found = neighbours.search(index, asked, 10, budget, shard_rows=50, lane_queries=10).collect()
+    # A copy of the whole index for every ten queries would be twenty copies.
+    assert sum(task.shuffled for task in tasks) < 5 * len(rows)
     assert budget < 400 and recall(found, brute_force(rows, range(0, 4000, 20), 10)) >= 0.9
 
 

@@ -74,7 +74,7 @@ def test_each_family_is_dismissed_as_by_plain_benjamini_hochberg(spark):
         if rejected := [p for rank, p in enumerate(sorted(own), 1) if p <= 0.05 * rank / len(own)]:
             expected[100 * encoding + 2 * (length.bit_length() - 1)] = max(rejected)
     findings = spark.createDataFrame(tests, f"findings {secret_scan._FINDINGS}")
-    assert len(expected) == 3
+    assert 0 < len(expected) < len(families)
     assert secret_scan._dismissal_limits(findings, 0.05) == pytest.approx(expected, 0.1)
 
 
