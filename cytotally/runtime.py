@@ -33,6 +33,8 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # A run has several hundred generated classes, and streams need the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregate clears a whole page of memory first, which may otherwise be 64 MiB.
+    "spark.buffer.pageSize": "4m",
 }
 
 _THIS_PROCESS = uuid.uuid4()

@@ -27,7 +27,7 @@ _ENDS_IN_QUOTES = rf'\A(?:{_FIELD}[,\r])*+"{QUOTED_TEXT}\z'
 _UP_TO_CARRIAGE_RETURN = rf"({_FIELD}(?:,{_FIELD})*+(?=\r)|(?s:.+))\r"
 
 _SPLIT = ["file_name", "split"]
-_PLACE = "struct<at: long, first0: long, open0: boolean, first1: long, open1: boolean>"
+_PLACE = "struct<at: long, leading: boolean, first0: long, open0: boolean, first1: long, open1: boolean>"
 
 
 def _follow_quotes(opens: np.ndarray, stays_open: np.ndarray, was_open: bool) -> np.ndarray:
@@ -37,26 +37,28 @@ def _follow_quotes(opens: np.ndarray, stays_open: np.ndarray, was_open: bool) ->
     return np.append(opens ^ flips, was_open)[last_certain] ^ flips
 
 
-def _place_lines(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _place_lines(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     """Where each line is `at` in its split, and its record if the split begins outside (0) or in (1) quotes.
 
     `first` is the record's first line, or -1 if that is in an earlier split. It is `open` if it goes on.
+    A split's `leading` line is its first that is not empty.
     """
-    split, n_lines, carried = None, 0, []
+    split, n_lines, n_filled, carried = None, 0, 0, []
     for batch in batches:
-        splits, opens, stays_open = (column.to_numpy(zero_copy_only=False) for column in batch)
+        splits, filled, opens, stays_open = (column.to_numpy(zero_copy_only=False) for column in batch)
         places = []
         for start, stop in pairwise([0, *np.flatnonzero(np.diff(splits)) + 1, len(splits)]):
             if splits[start] != split:
-                split, n_lines, carried = splits[start], 0, [(-1, False), (-1, True)]
+                split, n_lines, n_filled, carried = splits[start], 0, 0, [(-1, False), (-1, True)]
             at = np.arange(n_lines, n_lines + stop - start)
-            fields = {"at": at}
+            filled_so_far = n_filled + filled[start:stop].cumsum()
+            fields = {"at": at, "leading": filled[start:stop] & (filled_so_far == 1)}
             for assumed, (first, was_open) in enumerate(carried):
                 is_open = _follow_quotes(opens[start:stop], stays_open[start:stop], was_open)
                 firsts = np.maximum.accumulate(np.where(np.append(was_open, is_open[:-1]), first, at))
                 fields |= {f"first{assumed}": firsts, f"open{assumed}": is_open}
                 carried[assumed] = firsts[-1], is_open[-1]
-            n_lines += stop - start
+            n_lines, n_filled = at[-1] + 1, filled_so_far[-1]
             places.append(pa.StructArray.from_arrays(list(fields.values()), list(fields)))
         yield pa.concat_arrays(places)
 
@@ -71,19 +73,16 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, single_lin
     stays_open = f"""NOT contains(value, '"') OR concat('"', value) RLIKE r'{_ENDS_IN_QUOTES}'"""
     file_name, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     quoting = (F.expr(f"{not single_line} AND ({sql})") for sql in (opens, stays_open))
-    place = F.arrow_udf(_place_lines, _PLACE).asNondeterministic()(F.xxhash64(file_name, split), *quoting)
+    placing = F.arrow_udf(_place_lines, _PLACE).asNondeterministic()
+    place = placing(F.xxhash64(file_name, split), F.expr(r"btrim(value, '\r') <> ''"), *quoting)
     lines = text.select(file_name.alias("file_name"), split.alias("split"), "value", place.alias("place"))
     return lines.select(*_SPLIT, F.col("value").alias("text"), "place.*")
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split: the number of its first line, and whether it `continues` a record that was `begun` earlier.
-
-    Its `leading` line is the first that is not empty.
-    """
+    """Per split: the number of its first line, and whether it `continues` a record `begun` earlier."""
     splits = lines.groupBy(_SPLIT).agg(
         F.expr("count(*) AS n_lines"),
-        F.expr(r"min(at) FILTER (WHERE btrim(text, '\r') <> '') AS leading"),
         *[F.max_by(name, "at").alias(name) for name in ("first0", "open0", "first1", "open1")],
     )
     earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,7 +95,14 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     last_certain = F.last(F.expr("if(open0 = open1, open0 <> flipped, NULL)"), ignorenulls=True).over(earlier)
     settled = counted.withColumn("continues", F.coalesce(last_certain, F.lit(False)) != F.col("flipped"))
     begun = F.max(F.expr("start + nullif(if(continues, first1, first0), -1)")).over(earlier)
-    return measured(settled.select(*_SPLIT, "start", "leading", "continues", begun.alias("begun")))
+    return measured(settled.select(*_SPLIT, "start", "continues", begun.alias("begun")))
+
+
+def _with_starts(lines: DataFrame) -> DataFrame:
+    """Lines with their `_split_starts`. There is nothing to settle if every split is the start of a file."""
+    if lines.where("split > 0").isEmpty():
+        return lines.selectExpr("*", "1L AS start", "false AS continues", "bigint(NULL) AS begun")
+    return skew_join(lines, _split_starts(lines), _SPLIT)
 
 
 def records(lines: DataFrame, max_record_lines: int = 100_000) -> DataFrame:
@@ -107,10 +113,10 @@ def records(lines: DataFrame, max_record_lines: int = 100_000) -> DataFrame:
     the few that are `leading`. A record of more than `max_record_lines` is taken for a quote that was
     never closed, and is an error.
     """
-    placed = skew_join(lines, _split_starts(lines), _SPLIT).selectExpr(
+    placed = _with_starts(lines).selectExpr(
         "file_name",
         "text",
-        "at = leading AS leading",
+        "leading",
         "start + at AS own_line",
         "coalesce(start + nullif(if(continues, first1, first0), -1), begun) AS line",
         "if(continues, open1, open0) AS open",
