@@ -4,31 +4,54 @@ An n-gram seen c times has the level 1 + floor(log2 c), and is entered into the
 level up to that. Probing level after level until one fails gives the count back within a factor of
 two, at about a byte and a half per n-gram. No n-gram is pruned, so the filter grows with the corpus.
 
-The filter is built in shards, one per task. While it is small enough it is broadcast, and scoring
-needs no shuffle. Beyond that the probes travel to the shards, with the same result.
+The filter is built in shards, one per task, and in tiers by frequency. As many of the upper tiers as keep
+to a bound are broadcast, so the common n-grams are always probed where the text lies. Keys that those lack
+travel to the lower tiers without their texts. Scores do not depend on where that line is drawn.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.llm import bloom
-from cytotally.llm.batches import as_lists, bounds_of, flat, gathered, map_texts, row_sums, text_batches, utf8
-from cytotally.llm.frames import numbered, unwrapped, wrapped
+from cytotally.llm.batches import (
+    BATCH_BYTES,
+    as_lists,
+    as_structs,
+    balanced_slices,
+    bounds_of,
+    flat,
+    gathered,
+    map_texts,
+    release_memory,
+    row_sums,
+    text_batches,
+    utf8,
+)
+from cytotally.llm.frames import broadcast_if_small, numbered, origin, unwrapped, wrapped
 from cytotally.llm.vocabulary import END, Vocabulary, tokens_of
 from cytotally.llm.words import GOLDEN, draw
-from cytotally.runtime import measured
+from cytotally.operators.joins import skew_join
+from cytotally.runtime import current_scratch, measured
+
+BROADCAST_BYTES = 128 << 20
+# An n-gram belongs to the last tier whose floor its level exceeds.
+TIER_FLOORS = np.array([0, 2, 5, 9, 14, 20])
 
 _ENTRIES_PER_WORD = 7
 _COUNTING_BYTES = 4 << 20
-_BLOCKS_PER_LANE = 100_000
+# A task that answers probes holds about this much of the filter, and about so many keys.
+_RACK_BYTES, _LANE_KEYS = 8 << 20, 2 << 20
+_BLOCK = """origins array<struct<doc_id: long, text_hash: long>>, counts array<long>, levels binary,
+            codes binary, n_keys long, questions array<struct<rack: long, keys: binary>>"""
 
 
 @dataclass(frozen=True)
@@ -85,6 +108,51 @@ def probe_levels(words: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.
         levels[alive] += 1
 
 
+def build_tiers(shard: int, prints: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row of `BloomModel.filters` for each tier in which the shard has an n-gram."""
+    floors = TIER_FLOORS[np.searchsorted(TIER_FLOORS, np.frexp(counts)[1]) - 1]
+    for floor in np.unique(floors).tolist():
+        words = build_filter(prints[floors == floor], counts[floors == floor])
+        row = {"floor": floor, "shard": shard, "n_words": len(words), "words": words.tobytes()}
+        yield pa.RecordBatch.from_pylist([row])
+
+
+@dataclass(frozen=True)
+class Tier:
+    """The filters of some sorted `shards` for the n-grams above the level `floor`, laid end to end."""
+
+    floor: int
+    shards: np.ndarray
+    bounds: np.ndarray
+    words: np.ndarray
+
+    @classmethod
+    def all_of(cls, filters: pa.Table) -> list[Tier]:
+        """The tiers in rows of `BloomModel.filters`, from the top down."""
+        floors, shards, n_words = (filters[name].to_numpy() for name in ("floor", "shard", "n_words"))
+        order, tiers = np.argsort(shards), []
+        for floor in np.unique(floors)[::-1].tolist():
+            own = order[floors[order] == floor]
+            words = np.frombuffer(b"".join(filters["words"][at].as_buffer() for at in own), np.uint64)
+            tiers.append(cls(floor, shards[own].view(np.uint64), bounds_of(n_words[own]), words))
+        return tiers
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's level, or 0 if it is not here. A stranger must pass `floor` + 1 probes to get one."""
+        at = np.searchsorted(self.shards[:-1], keys >> 32)
+        levels = probe_levels(self.words, self.bounds, (at.view(np.uint64) << 32) | (keys & 0xFFFFFFFF))
+        return np.where((self.shards[at] == keys >> 32) & (levels > self.floor), levels, 0)
+
+
+def look_up(tiers: list[Tier], keys: np.ndarray) -> np.ndarray:
+    """Each key's level in the first tier that has it, or 0."""
+    levels, missing = np.zeros(len(keys), np.int8), np.arange(len(keys))
+    for tier in tiers:
+        levels[missing] = tier.levels(keys[missing])
+        missing = missing[levels[missing] == 0]
+    return levels
+
+
 @dataclass(frozen=True)
 class Smoothing:
     """Interpolation with shorter contexts, in the manner of Witten and Bell.
@@ -116,7 +184,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class BloomModel:
-    """`filters` has a row of `shard`, `n_words` and `words` for every shard that holds an n-gram."""
+    """`filters` has the `n_words` and `words` of each `shard` in each tier, which its `floor` names."""
 
     filters: DataFrame
     layout: NgramLayout
@@ -158,95 +226,155 @@ def fit(
             repeats[np.repeat(np.array(batch["counts"].is_valid()), sizes)] = batch["counts"].flatten()
             prints, codes = np.unique(np.append(prints, more), return_inverse=True)
             counts = np.bincount(codes, np.append(counts, repeats))
-        words = build_filter(prints, counts)
-        yield pa.record_batch(
-            {"shard": [key[0].as_py()], "n_words": [len(words)], "words": [words.tobytes()]}
-        )
+        yield from build_tiers(key[0].as_py(), prints, counts)
 
     texts = docs.select(utf8("text").alias("text"))
     counted = texts.mapInArrow(count_batches, "shard long, prints array<int>, counts array<int>")
-    filters = counted.groupBy("shard").applyInArrow(build_shard, "shard long, n_words long, words binary")
+    shards = counted.groupBy("shard")
+    filters = shards.applyInArrow(build_shard, "floor long, shard long, n_words long, words binary")
     smoothing = Smoothing(vocabulary.smoothed_total, vocabulary.pseudo_count, strength, growth)
     return BloomModel(measured(filters), layout, smoothing)
 
 
-def _broadcast_score(model: BloomModel) -> Column:
+@dataclass(frozen=True)
+class _Placement:
+    """The `upper` tiers as a broadcast, and the rows of the `lower` ones with their size."""
+
+    upper: Broadcast
+    lower: DataFrame
+    lower_bytes: int
+
+    @classmethod
+    def of(cls, model: BloomModel, broadcast_bytes: int) -> _Placement:
+        # Beside its words, a row takes a number in `shards` and one in `bounds`.
+        sizes = dict(model.filters.groupBy("floor").agg(F.expr("8 * sum(n_words + 2)")).collect())
+        while sizes and sizes[max(sizes)] <= broadcast_bytes:
+            broadcast_bytes -= sizes.pop(max(sizes))
+        is_lower = F.col("floor") <= max(sizes, default=-1)
+        upper = Tier.all_of(model.filters.where(~is_lower).toArrow())
+        shared = current_scratch(model.filters.sparkSession).broadcast(upper)
+        return cls(shared, model.filters.where(is_lower), sum(sizes.values()))
+
+
+def _probed(texts: list[bytes], layout: NgramLayout, tiers: list[Tier]) -> tuple[np.ndarray, ...]:
+    """The keys of the texts, their levels as far as the tiers know them, and the tokens per text."""
+    keys, counts = layout.keys(texts)
+    distinct, codes = np.unique(keys, return_inverse=True)
+    return keys, look_up(tiers, distinct)[codes], counts
+
+
+def _scored_in_place(docs: DataFrame, model: BloomModel, tiers: Broadcast, name: str) -> DataFrame:
     layout, smoothing = model.layout, model.smoothing
-    sizes = np.zeros(layout.shards, np.int64)
-    for shard, n_words in model.filters.select("shard", "n_words").collect():
-        sizes[shard] = n_words
-    bounds = bounds_of(sizes)
-    words = np.empty(bounds[-1], np.uint64)
-    for shard, content in model.filters.select("shard", "words").toLocalIterator():
-        words[bounds[shard] : bounds[shard + 1]] = np.frombuffer(content, np.uint64)
-    shared = model.filters.sparkSession.sparkContext.broadcast((words, bounds))
 
     def score(texts: list[bytes]) -> pa.Array:
-        keys, counts = layout.keys(texts)
-        distinct, codes = np.unique(keys, return_inverse=True)
-        return pa.array(smoothing.log_probabilities(probe_levels(*shared.value, distinct)[codes], counts))
+        _, levels, counts = _probed(texts, layout, tiers.value)
+        return pa.array(smoothing.log_probabilities(levels, counts))
 
-    return map_texts("text", score, "double")
+    return docs.withColumn(name, map_texts("text", score, "double"))
 
 
-def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Each `block` of about a MiB with its `rows` and their `texts`, and the number of blocks."""
-    place = map_texts("text", lambda batch: pa.array(np.arange(len(batch))), "long").alias("place")
-    rows = numbered(wrapped(docs, place), "number")
-    blocks = rows.groupBy(F.expr("number - place AS block")).agg(F.collect_list("row").alias("rows"))
-    texts = F.transform("rows", lambda row: utf8(row["text"]))
-    return blocks.withColumn("texts", texts), rows.where("place = 0").count()
+def _packed(keys: np.ndarray) -> bytes:
+    """All fingerprints and then all shards. Those of sorted keys come in runs, which compress well."""
+    return keys.view(np.uint32).reshape(-1, 2).T.tobytes()
 
 
-def _routed_scores(docs: DataFrame, model: BloomModel) -> DataFrame:
-    """Each `row` with its `score`. A block of texts asks each shard about its keys once.
+def _unpacked(keys: bytes) -> np.ndarray:
+    return np.frombuffer(keys, np.uint32).reshape(2, -1).T.ravel().view(np.uint64)
 
-    Keys are several times as large as their texts, so they are computed twice and never stored.
+
+def _blocks(docs: DataFrame, layout: NgramLayout, upper: Broadcast, rack_shards: int) -> DataFrame:
+    """Each `block` of about a MiB of texts, reduced to their `origins` and the `levels` known so far.
+
+    Its `n_keys` distinct keys without a level are `questions` to racks, which are runs of `rack_shards`
+    shards. `codes` tells which of those keys stands at each open place.
     """
-    layout, smoothing = model.layout, model.smoothing
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
-                questions = _by_shard(np.unique(layout.keys(texts.as_py())[0], return_counts=True)[0])
-                yield pa.record_batch({**questions, "block": np.full(len(questions["shard"]), block)})
-
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        words = np.frombuffer(b"".join(shard["words"].to_pylist()), np.uint64)
-        prints, sizes = flat(questions["prints"])
-        levels = probe_levels(words, np.array([0, len(words)]), prints.view(np.uint32).astype(np.uint64))
-        return questions.select(["block", "shard"]).append_column("levels", as_lists(levels, sizes))
-
-    def score_block(texts: pa.ListScalar, levels: pa.ListScalar) -> np.ndarray:
-        keys, counts = layout.keys(texts.as_py())
-        _, codes = np.unique(keys, return_inverse=True)
-        return smoothing.log_probabilities(levels.values.to_numpy()[codes], counts)
-
-    def score(texts: pa.Array, levels: pa.Array) -> pa.Array:
-        return pa.array(map(score_block, texts, levels), pa.list_(pa.float64()))
-
-    blocks, n_blocks = _blocks(docs)
-    # Every block asks for the commonest n-grams, so each lane of blocks has its own copy of a shard.
-    lanes = n_blocks // _BLOCKS_PER_LANE + 1
-    questions = blocks.select("block", "texts").mapInArrow(ask, "shard long, prints array<int>, block long")
-    questions = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes))).groupBy("shard", "lane")
-    lane = F.expr(f"explode(sequence(0, {lanes - 1}))")
-    shards = model.filters.withColumn("lane", lane).groupBy("shard", "lane")
-    answers = questions.cogroup(shards).applyInArrow(answer, "block long, shard long, levels array<byte>")
-    levels = F.expr("flatten(sort_array(collect_list(struct(shard, levels))).levels) AS levels")
-    answered = blocks.join(answers.groupBy("block").agg(levels), "block", "left")
-    scored = answered.select("rows", F.arrow_udf(score, "array<double>")("texts", "levels").alias("scores"))
-    return scored.selectExpr("inline_outer(arrays_zip(rows, scores)) AS (row, score)")
+            for rows, texts in text_batches(batch["text"]):
+                keys, levels, counts = _probed(texts, layout, upper.value)
+                missing, codes = np.unique(keys[levels == 0], return_inverse=True)
+                racks, sizes = np.unique((missing >> 32).view(np.int64) // rack_shards, return_counts=True)
+                asked = pa.array([_packed(missing[a:b]) for a, b in pairwise(bounds_of(sizes))], pa.binary())
+                block = {
+                    "origins": as_lists(batch["origin"][rows], [len(texts)]),
+                    "counts": as_lists(counts, [len(texts)]),
+                    "levels": [levels.tobytes()],
+                    "codes": [codes.astype(np.int32).tobytes()],
+                    "n_keys": [len(missing)],
+                    "questions": as_lists(as_structs(rack=racks, keys=asked), [len(racks)]),
+                }
+                yield pa.record_batch(block)
+        release_memory()
+
+    return numbered(docs.select(origin(), utf8("text").alias("text")).mapInArrow(ask, _BLOCK), "block")
+
+
+def _answers(blocks: DataFrame, racks: DataFrame, n_racks: int) -> DataFrame:
+    """Each `block` that has questions, with the levels of their keys as `answers`, in the same order."""
+
+    def answer(questions: pa.Table, filters: pa.Table) -> pa.Table:
+        asked = [_unpacked(keys) for keys in questions["keys"].to_pylist()]
+        tiers, sizes, answers = Tier.all_of(filters), np.fromiter(map(len, asked), np.int64), []
+        for run in balanced_slices(8 * sizes, BATCH_BYTES):
+            levels = look_up(tiers, np.concatenate(asked[run]))
+            answers += [levels[a:b].tobytes() for a, b in pairwise(bounds_of(sizes[run]))]
+        return questions.select(["block", "rack"]).append_column("levels", pa.array(answers, pa.binary()))
+
+    # However many texts are scored, each lane of blocks has its own copy of a rack.
+    lanes = (blocks.agg(F.sum("n_keys")).first()[0] or 0) // (n_racks * _LANE_KEYS) + 1
+    questions = blocks.selectExpr("block", "inline(questions)", f"pmod(hash(block), {lanes}) AS lane")
+    copies = racks.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    met = questions.groupBy("rack", "lane").cogroup(copies.groupBy("rack", "lane"))
+    answers = met.applyInArrow(answer, "block long, rack long, levels binary").groupBy("block")
+    return answers.agg(F.expr("sort_array(collect_list(struct(rack, levels))).levels AS answers"))
+
+
+def _scores(docs: DataFrame, model: BloomModel, placed: _Placement) -> DataFrame:
+    """Each row's `origin` and `score`."""
+    if not placed.lower_bytes:
+        return _scored_in_place(docs.select(origin(), "text"), model, placed.upper, "score").drop("text")
+    layout, smoothing = model.layout, model.smoothing
+
+    def score_block(counts: list[int], known: bytes, codes: bytes, answers: list[bytes] | None) -> np.ndarray:
+        levels = np.frombuffer(known, np.int8).reshape(layout.order, -1).copy()
+        levels[levels == 0] = np.frombuffer(b"".join(answers or ()), np.int8)[np.frombuffer(codes, np.int32)]
+        return smoothing.log_probabilities(levels, np.array(counts))
+
+    def score(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(score_block, *(own.to_pylist() for own in columns)), pa.list_(pa.float64()))
+
+    rack_shards = max(layout.shards * _RACK_BYTES // placed.lower_bytes, 1)
+    racks = placed.lower.withColumn("rack", F.expr(f"shard DIV {rack_shards}"))
+    blocks = _blocks(docs, layout, placed.upper, rack_shards)
+    answered = blocks.join(_answers(blocks, racks, -(-layout.shards // rack_shards)), "block", "left")
+    scores = F.arrow_udf(score, "array<double>")("counts", "levels", "codes", "answers")
+    scored = answered.select("origins", scores.alias("scores"))
+    return scored.selectExpr("inline_outer(arrays_zip(origins, scores)) AS (origin, score)")
+
+
+def _once_each(scores: DataFrame) -> DataFrame:
+    return scores.groupBy("origin").agg(F.expr("min(score) AS score"))
+
+
+def text_scores(docs: DataFrame, model: BloomModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Each distinct `origin` with its `score`: the model's log10 probability of its whole text and its end.
+
+    At most `broadcast_bytes` of the filter are broadcast, and no text is shuffled or copied. A null text
+    scores as the empty one, other columns are ignored, and an empty table gives no rows.
+    """
+    return _once_each(_scores(docs, model, _Placement.of(model, broadcast_bytes)))
 
 
 def with_scores(
-    docs: DataFrame, model: BloomModel, name: str = "score", broadcast_bytes: int = 128 << 20
+    docs: DataFrame, model: BloomModel, name: str = "score", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Add the model's log10 probability of each whole `text`, its end included.
+    """Add the `text_scores` to the rows. Repeated rows score alike, and a column `name` is replaced.
 
-    The filter is broadcast if it measures at most `broadcast_bytes`. A null text scores as the empty
-    one, repeated rows score alike, and a column `name` is replaced.
+    If the filter is not broadcast whole, this is a join, and many scores take the rows through a shuffle.
     """
-    if 8 * (model.filters.agg(F.sum("n_words")).first()[0] or 0) <= broadcast_bytes:
-        return docs.withColumn(name, _broadcast_score(model))
-    return unwrapped(_routed_scores(docs, model), **{name: F.col("score")})
+    placed = _Placement.of(model, broadcast_bytes)
+    if not placed.lower_bytes:
+        return _scored_in_place(docs, model, placed.upper, name)
+    scores = broadcast_if_small(_once_each(_scores(docs, model, placed)))
+    return unwrapped(skew_join(wrapped(docs, origin()), scores, ["origin"]), **{name: F.col("score")})

@@ -27,6 +27,8 @@ from cytotally.llm import (
     vocabulary,
 )
 from cytotally.llm.batches import use_small_transfers
+from cytotally.llm.frames import origin
+from cytotally.operators.joins import skew_join
 
 COUNTING_TOKENIZER, CONTEXT_TOKENS = "piece_bpe_32k.model", 4096
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 1024, 2
@@ -116,14 +118,17 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data_dir: str, broadcast_bytes: int = language_model.BROADCAST_BYTES
+) -> DataFrame:
     """Every document's log10 probability under the Bloom filter model, beside the exact unigram score."""
     use_small_transfers(spark)
     docs = _documents(spark, data_dir)
     training = docs.where(~held_out(TEXT_FOLDS))
     counts = vocabulary.count_tokens(training)
-    scored = language_model.with_scores(docs, language_model.fit(training, counts))
-    return vocabulary.unigram_scores(scored, counts).select(
+    scores = language_model.text_scores(docs, language_model.fit(training, counts), broadcast_bytes)
+    base = vocabulary.unigram_scores(docs.select("doc_id", origin(), "text"), counts)
+    return skew_join(base, scores, ["origin"]).select(
         "doc_id",
         held_out(TEXT_FOLDS).alias("held_out"),
         "n_tokens",

@@ -1,8 +1,10 @@
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cytotally.llm import language_model, queries, vocabulary
@@ -53,16 +55,49 @@ def test_filter_never_underestimates_and_seldom_overestimates():
     assert words.nbytes < 2.5 * len(counts)
 
 
+def test_tiers_never_underestimate_and_take_no_rare_key_for_a_frequent_one():
+    draws = np.random.default_rng(1)
+    keys = draws.permutation(200_000).astype(np.uint64) | draws.integers(0, 40, 200_000, np.uint64) << 32
+    counts = np.where((keys >> 32) % 3 * (keys & 1) > 0, np.minimum(draws.zipf(1.4, len(keys)), 2**40), 0)
+    filters = []
+    for shard in draws.permutation(40).tolist():
+        own = (keys >> 32 == shard) & (counts > 0)
+        filters += language_model.build_tiers(shard, keys[own], counts[own])
+    tiers = language_model.Tier.all_of(pa.Table.from_batches(filters))
+    excess = language_model.look_up(tiers, keys) - np.array([int(count).bit_length() for count in counts])
+    assert [tier.floor for tier in tiers] == sorted(language_model.TIER_FLOORS, reverse=True)
+    assert excess.min() == 0 and (excess > 0).mean() < 0.03 and excess.max() <= 4
+
+
+def test_only_rare_keys_travel_and_no_text_does(spark):
+    docs = frame(spark, [*((n, "a stock phrase") for n in range(50)), (50, "a stock oddity")])
+    model = language_model.fit(docs, vocabulary.count_tokens(docs))
+    bound = model.filters.where("floor > 0").selectExpr("8 * sum(n_words + 2)").first()[0]
+    blocks = language_model._blocks(docs, model.layout, language_model._Placement.of(model, bound).upper, 1)
+    assert blocks.selectExpr("sum(n_keys)").first()[0] == 3 and "text" not in blocks.columns
+    scores = language_model.text_scores(docs, model, bound)
+    assert not re.search(r"\btext#", scores._jdf.queryExecution().executedPlan().toString())
+    assert sorted(scores.collect()) == sorted(language_model.text_scores(docs, model).collect())
+    assert language_model.text_scores(docs.where("doc_id < 2"), model, bound).count() == 2
+    assert language_model.text_scores(frame(spark, []), model, bound).collect() == []
+
+
 def test_scores_follow_the_counts_whether_broadcast_or_routed(spark, settings, monkeypatch, corpus):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     monkeypatch.setattr(language_model, "_COUNTING_BYTES", 4000)
-    monkeypatch.setattr(language_model, "_BLOCKS_PER_LANE", 2)
+    monkeypatch.setattr(language_model, "_RACK_BYTES", 2000)
+    monkeypatch.setattr(language_model, "_LANE_KEYS", 1000)
     training, unseen, counted = corpus
     model = language_model.fit(frame(spark, training), counted, order=3, shard_ngrams=4000)
     docs = frame(spark, training + unseen)
     scored = ordered(language_model.with_scores(docs, model).collect())
     assert model.layout.shards > 5 and len(scored) == len(training + unseen)
-    assert scored == ordered(language_model.with_scores(docs, model, broadcast_bytes=0).collect())
+    whole = model.filters.selectExpr("8 * sum(n_words + 2)").first()[0]
+    for bound in (0, whole // 2, whole - 1):
+        placed = language_model._Placement.of(model, bound)
+        sent = sum(tier.words.nbytes + 2 * tier.shards.nbytes for tier in placed.upper.value)
+        assert bool(bound) <= sent <= bound and sent + placed.lower_bytes == whole
+        assert scored == ordered(language_model.with_scores(docs, model, broadcast_bytes=bound).collect())
 
     def ngrams(text: str | None) -> list[list[tuple]]:
         padded = [END, END, *tokens(text)]
