@@ -1,8 +1,9 @@
 """Finding credentials: by their known shapes, and by a battery of tests for randomness.
 
 A generated key is uniform noise over the alphabet of its encoding, and words, paths and
-identifiers are not. So every long token is tested against that hypothesis, and those that the
-tests cannot tell from noise are reported.
+identifiers are not. So every long token is tested against that hypothesis. On a short token the tests
+are weak, and passing them proves little. A token is therefore reported only if it passes for noise and
+is also too unlikely as a name, and the share of false discoveries is controlled on both sides.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytotally.llm.batches import as_lists, as_structs, bounds_of, map_texts, owners_of, ranges, row_sums
+from cytotally.llm.batches import as_lists, as_structs, bounds_of, map_texts
 from cytotally.llm.words import Words
 from cytotally.runtime import measured
 
@@ -46,8 +47,23 @@ _SYMBOLS = np.array([[alphabet.find(chr(code)) for code in range(256)] for alpha
 _CASES = np.array([chr(code).islower() + 2 * chr(code).isupper() for code in range(256)])
 _CASE_SHARES = np.array([np.bincount(_CASES[own >= 0], minlength=3) / (own >= 0).sum() for own in _SYMBOLS])
 _TOKEN_FOLDING = bytes(code if chr(code) in ENCODINGS["mixed"] else ord(" ") for code in range(256))
+_MIXED = np.frombuffer(ENCODINGS["mixed"].encode(), np.uint8)
+_STRETCH = 1 << 18
+
+# The percentages of the letters a to z in English text, rounded up.
+_LETTER_PERCENTAGES = [9, 2, 3, 5, 13, 3, 2, 7, 7, 1, 1, 4, 3, 7, 8, 2, 1, 6, 7, 10, 3, 1, 3, 1, 2, 1]
+# How names and paths go on: the chances of lower case, upper case, a digit and a separator after each.
+_NEXT_IN_NAME = {
+    "lower case": (0.80, 0.10, 0.03, 0.07),
+    "one capital": (0.78, 0.17, 0.02, 0.03),
+    "a digit": (0.08, 0.07, 0.70, 0.15),
+    "a separator or the start": (0.58, 0.24, 0.14, 0.04),
+    "two capitals": (0.08, 0.77, 0.04, 0.11),
+}
+_CAPITAL, _SEPARATOR, _CAPITALS = 1, 3, 4
+_NAME_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/-_")
 
-_FINDINGS = "array<struct<start: long, kind: int, end: long, encoding: int, p_value: double>>"
+_FINDINGS = "array<struct<start long, kind int, end long, encoding int, p_value double, as_name double>>"
 
 
 def _erfc(values: np.ndarray) -> np.ndarray:
@@ -62,6 +78,15 @@ def _chi_squared_tail(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return _erfc((np.cbrt(statistic / freedom) - 1 + variance) / np.sqrt(2 * variance)) / 2
 
 
+def _stretches(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Positions in tokens laid end to end, a bounded number at a time, with their token and place in it."""
+    bounds = bounds_of(lengths)
+    for start in range(0, bounds[-1], _STRETCH):
+        at = np.arange(start, min(start + _STRETCH, bounds[-1]))
+        owner = np.searchsorted(bounds, at, "right") - 1
+        yield at, owner, at - bounds[owner]
+
+
 def randomness(characters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For tokens laid end to end: each one's encoding, and the p-value of its being uniform noise in it.
 
@@ -71,31 +96,53 @@ def randomness(characters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     order: runs above and below the alphabet's middle, and lag-one serial correlation. Each two overlap,
     so the smaller p-value counts, with Sidak's correction. Fisher's method then combines both kinds.
     """
-    owner, count = owners_of(lengths), len(lengths)
-    cases = np.bincount(3 * owner + _CASES[characters], minlength=3 * count).reshape(count, 3)
-    holds = np.array([row_sums(own[characters] < 0, lengths) == 0 for own in _SYMBOLS])
+    count, alphabets = len(lengths), _SYMBOLS[:, _MIXED] >= 0
+    observed = np.zeros((count, len(_MIXED)))
+    for at, owner, _ in _stretches(lengths):
+        np.add.at(observed, (owner, _SYMBOLS[-1, characters[at]]), 1)
+    cases = observed @ np.eye(3)[_CASES[_MIXED]]
+    holds = ~alphabets @ observed.T == 0
     holds[_ALPHABET_SIZES < len(_BASE62)] &= (cases[:, 0] > 0) & (cases[:, 0] < lengths)
     encoding = holds.argmax(axis=0)
 
-    sizes, widest = _ALPHABET_SIZES[encoding], _ALPHABET_SIZES.max()
-    symbols = _SYMBOLS[encoding[owner], characters]
-    observed = np.bincount(widest * owner + symbols, minlength=widest * count).reshape(count, widest)
-    expected = (np.arange(widest) < sizes[:, None]) * (lengths / sizes)[:, None]
-
-    standard = (symbols - (sizes[owner] - 1) / 2) / np.sqrt((sizes[owner] ** 2 - 1) / 12)
-    steps = lengths - 1
-    at = ranges(bounds_of(lengths)[:-1], steps)
-    products = standard[at] * standard[at + 1]
+    sizes, steps = _ALPHABET_SIZES[encoding], lengths - 1
+    expected = alphabets[encoding] * (lengths / sizes)[:, None]
+    runs, correlation = np.zeros(count), np.zeros(count)
+    for at, owner, place in _stretches(lengths):
+        centred = _SYMBOLS[encoding[owner], characters[[at - 1, at]]] - (sizes[owner] - 1) / 2
+        products = centred.prod(axis=0) * (place > 0)
+        runs += np.bincount(owner, np.sign(products), count)
+        correlation += np.bincount(owner, products, count) * 12 / (sizes**2 - 1)
     uniformity = np.minimum(
         _chi_squared_tail(observed, expected),
         _chi_squared_tail(cases, _CASE_SHARES[encoding] * lengths[:, None]),
     )
-    runs, correlation = row_sums(np.sign(products), steps), row_sums(products, steps)
     disorder = _erfc(np.maximum(np.abs(runs), np.abs(correlation)) / np.sqrt(2 * steps))
     both = np.maximum(uniformity * (2 - uniformity) * disorder * (2 - disorder), 1e-300)
     return encoding, both * (1 - np.log(both))
 
 
+def name_likeness(characters: np.ndarray, lengths: np.ndarray, encoding: np.ndarray) -> np.ndarray:
+    """Each token's probability as a name over that as noise in its `encoding`, and 1 at most.
+
+    A name is a Markov chain over classes of characters, with the letters of English. For such names the
+    inverse of this ratio has a mean of about 1, so the ratio serves as a p-value (Wang and Ramdas, 2022).
+    """
+    classes, shares = np.full(256, _SEPARATOR), np.ones(256)
+    for number, members in enumerate(_NAME_CLASSES):
+        weights = np.array(_LETTER_PERCENTAGES) if members.isalpha() else np.ones(len(members))
+        classes[list(members.encode())], shares[list(members.encode())] = number, weights / weights.sum()
+    chances, log_ratio = np.array(list(_NEXT_IN_NAME.values())), lengths * np.log(_ALPHABET_SIZES[encoding])
+    for at, owner, place in _stretches(lengths):
+        own, last, earlier = (
+            np.where(place >= back, classes[characters[np.maximum(at - back, 0)]], _SEPARATOR)
+            for back in range(3)
+        )
+        state = np.where((last == _CAPITAL) & (earlier == _CAPITAL), _CAPITALS, last)
+        log_ratio += np.bincount(owner, np.log(chances[state, own] * shares[characters[at]]), len(lengths))
+    return np.exp(np.minimum(log_ratio, 0))
+
+
 def _known_shapes(data: bytes, tokens: Words) -> Iterator[tuple[int, int, int]]:
     """The start, kind and end of each match, in bytes. Keys and digests can only lie in long tokens."""
     for match in _ASSIGN.finditer(data.lower()):
@@ -119,25 +166,30 @@ def _findings(texts: list[bytes], min_length: int) -> pa.Array:
     covered_to = np.maximum.accumulate(np.append(0, known[:, 2]))
     bare = starts + lengths > covered_to[np.searchsorted(known[:, 0], starts, "right")]
     starts, lengths = starts[bare], lengths[bare]
-    characters = np.frombuffer(data, np.uint8)
-    encoding, p_value = randomness(characters[ranges(starts, lengths)], lengths)
+    characters = np.frombuffer(b"".join(data[a:b] for a, b in zip(starts, starts + lengths)), np.uint8)
+    encoding, p_value = randomness(characters, lengths)
+    as_name = name_likeness(characters, lengths, encoding)
 
     tested = np.column_stack([starts, np.full(len(starts), KINDS.index("random")), starts + lengths])
     order = np.argsort(np.append(known[:, 0], starts), kind="stable")
     start, kind, end = np.vstack([known, tested])[order].T
     text_starts = bounds_of([len(text) + 1 for text in texts]) + 1
     text = np.searchsorted(text_starts, start, "right") - 1
-    continuations = np.flatnonzero(characters & 0xC0 == 0x80)
+    continuations = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 == 0x80)
 
     def code_points(at: np.ndarray) -> np.ndarray:
         return at - np.searchsorted(continuations, at)
 
+    def if_tested(values: np.ndarray) -> pa.Array:
+        return pa.array(np.pad(values, (len(known), 0))[order], mask=order < len(known))
+
     findings = as_structs(
         start=code_points(start) - code_points(text_starts[text]),
         kind=kind.astype(np.int32),
         end=code_points(end) - code_points(text_starts[text]),
-        encoding=pa.array(np.append(known[:, 1], encoding)[order].astype(np.int32), mask=order < len(known)),
-        p_value=pa.array(np.append(known[:, 1], p_value)[order], mask=order < len(known)),
+        encoding=if_tested(encoding.astype(np.int32)),
+        p_value=if_tested(p_value),
+        as_name=if_tested(as_name),
     )
     return as_lists(findings, np.bincount(text, minlength=len(texts)))
 
@@ -146,20 +198,27 @@ def _findings(texts: list[bytes], min_length: int) -> pa.Array:
 _FAMILY = "100 * {0}.encoding + int(2 * log2({0}.end - {0}.start))".format
 
 
-def _dismissal_limits(findings: DataFrame, rate: float) -> dict[int, float]:
-    """Per family, the p-value up to which the Benjamini-Hochberg procedure rejects randomness.
+def _rejection_limits(findings: DataFrame, p_value: str, rate: float) -> dict[int, float]:
+    """Per family, up to which value the Benjamini-Hochberg procedure rejects `p_value`, SQL on a `span`.
 
     P-values are rounded up to eighth powers of two, so a family has a few hundred levels at any size.
     """
-    tests = findings.selectExpr("explode(findings) AS test").where("test.p_value IS NOT NULL")
-    level = "pow(2, ceil(8 * log2(greatest(test.p_value, 1e-20D))) / 8) AS level"
-    levels = tests.selectExpr(f"{_FAMILY('test')} AS family", level).groupBy("family", "level").count()
+    tests = findings.selectExpr("explode(findings) AS span").where("span.encoding IS NOT NULL")
+    level = f"pow(2, ceil(8 * log2(greatest({p_value}, 1e-20D))) / 8) AS level"
+    levels = tests.selectExpr(f"{_FAMILY('span')} AS family", level).groupBy("family", "level").count()
     family = Window.partitionBy("family")
     share = F.sum("count").over(family.orderBy("level")) / F.sum("count").over(family)
     rejected = levels.withColumn("share", share).where(F.col("level") <= rate * F.col("share"))
     return dict(rejected.groupBy("family").max("level").collect())
 
 
+def _is_rejected(findings: DataFrame, p_value: str, rate: float) -> str:
+    """SQL that is true for a `span` whose `p_value` is within its family's limit, and else false or null."""
+    limits = _rejection_limits(findings, p_value, rate)
+    entries = ", ".join(f"{family}, {limit!r}D" for family, limit in limits.items())
+    return f"{p_value} <= try_element_at(map({entries}), {_FAMILY('span')})" if limits else "false"
+
+
 def find_secrets(docs: DataFrame, min_length: int = 20, rate: float = 0.01) -> DataFrame:
     """Each row's `doc_id` and `spans`: the `kind`, `start` and `end` of its secrets, in code points.
 
@@ -167,19 +226,21 @@ def find_secrets(docs: DataFrame, min_length: int = 20, rate: float = 0.01) -> D
 
     - `assign`: a password, secret, token or API key that is given a value, from the name to the value's end.
     - `access`: a cloud access key id. `hex`: 32 or more lower-case hex digits.
-    - `random`: any other token of `min_length` characters or more that passes for noise.
+    - `random`: any other token of `min_length` characters or more that passes for noise and not for a name.
 
     A token is dismissed if `randomness` rejects it with the false-discovery `rate`, over all
     documents, among tokens of its encoding and about its length. So at most that share of the
     dismissed are expected to be real keys, and short tokens, on which the tests are weak, set no
-    limit for long ones. Null and empty texts have no spans; repeated rows are reported each.
+    limit for long ones. Of the others, those are reported whose `name_likeness` is rejected in the same
+    way. So at most that share of the reported are expected to be names, as far as names follow its model.
+
+    Null and empty texts have no spans, repeated rows are reported each, other columns are ignored, and an
+    empty table gives no rows. A very long token is tested whole, a stretch at a time.
     """
     found = map_texts("text", lambda texts: _findings(texts, min_length), _FINDINGS)
     findings = measured(docs.select("doc_id", found.alias("findings")))
-    limits = _dismissal_limits(findings, rate)
-    known_limits = F.create_map(*(F.lit(value) for pair in limits.items() for value in pair))
-    passes = f"coalesce(span.p_value > try_element_at(limits, {_FAMILY('span')}), true)"
+    dismissed = _is_rejected(findings, "span.p_value", rate)
+    passes = "span.encoding IS NULL OR " + _is_rejected(findings, f"if({dismissed}, 1, span.as_name)", rate)
     named = "struct(kinds[span.kind] AS kind, span.start AS start, span.end AS end)"
     spans = f"transform(filter(findings, span -> {passes}), span -> {named})"
-    tables = {"limits": known_limits.cast("map<int, double>"), "kinds": F.lit(list(KINDS))}
-    return findings.withColumns(tables).select("doc_id", F.expr(spans).alias("spans"))
+    return findings.withColumn("kinds", F.lit(list(KINDS))).select("doc_id", F.expr(spans).alias("spans"))

@@ -1,9 +1,14 @@
 """Every password and key in this file is made up for the test."""
 
+import math
 import random
 import re
+from itertools import pairwise
+from pathlib import Path
+from statistics import NormalDist, pvariance
 
 import numpy as np
+import pyspark
 import pytest
 
 from cytotally.llm import queries, secret_scan
@@ -57,6 +62,41 @@ def test_noise_has_about_uniform_p_values(encoding):
     assert (p_values < 0.01).mean() < 0.03 and 0.4 < (p_values < 0.5).mean() < 0.6
 
 
+def plain_p_value(token: str, alphabet: str) -> float:
+    def uniformity(groups: list[str]) -> float:
+        expected = [(own, len(token) * len(own) / len(alphabet)) for own in groups if own]
+        statistic = sum((sum(map(token.count, own)) - mean) ** 2 / mean for own, mean in expected)
+        variance = 2 / 9 / (len(expected) - 1)
+        return 1 - NormalDist(1 - variance, variance**0.5).cdf((statistic / (len(expected) - 1)) ** (1 / 3))
+
+    cases = ["".join(re.findall(case, alphabet)) for case in ("[a-z]", "[A-Z]", "[^a-zA-Z]")]
+    centred = [alphabet.index(symbol) - (len(alphabet) - 1) / 2 for symbol in token]
+    runs = sum(1 if (a > 0) == (b > 0) else -1 for a, b in pairwise(centred))
+    correlation = sum(a * b for a, b in pairwise(centred)) / pvariance(range(len(alphabet)))
+    order = 2 * NormalDist(0, (len(token) - 1) ** 0.5).cdf(-max(abs(runs), abs(correlation)))
+    both = math.prod(1 - (1 - p) ** 2 for p in (min(uniformity(list(alphabet)), uniformity(cases)), order))
+    return both * (1 - math.log(both))
+
+
+def test_the_battery_equals_testing_one_token_at_a_time(monkeypatch):
+    monkeypatch.setattr(secret_scan, "_STRETCH", 37)
+    draws = random.Random(4)
+    tokens = ["".join(draws.choices(own, k=n)) for own in secret_scan.ENCODINGS.values() for n in range(20, 60)]
+    encodings, p_values = battery(tokens)
+    expected = [plain_p_value(token, secret_scan.ENCODINGS[own]) for token, own in zip(tokens, encodings)]
+    assert p_values.tolist() == pytest.approx(expected, abs=1e-9)
+
+
+def test_few_of_the_reported_tokens_are_identifiers(spark):
+    sources = " ".join(path.read_text("utf-8") for path in Path(pyspark.__file__).parent.rglob("*.py"))
+    names = {*re.findall(r"(?:def |class |self\.)([A-Za-z0-9_]{20,})", sources), "getElementsByTagNameNS"}
+    draws, alphabets = random.Random(5), [secret_scan.ENCODINGS[own] for own in ("base32", "base36", "base62")]
+    keys = ["".join(draws.choices(alphabets[n % 3], k=20 + n % 25)) for n in range(200)]
+    found = secret_scan.find_secrets(frame(spark, list(enumerate([*keys, *sorted(names)]))))
+    is_name = [row.doc_id >= len(keys) for row in found.where("size(spans) > 0").collect()]
+    assert len(names) > 2 * len(keys) and np.mean(is_name) <= 0.01 and is_name.count(False) >= 190
+
+
 def test_each_kind_of_structure_is_rejected():
     skewed, alternating = "a1a1aa11" * 5, "0f1e2d3c4b5a6978" * 2
     sorted_digits = "00112233445566778899aabbccddeeff"
@@ -68,14 +108,14 @@ def test_each_family_is_dismissed_as_by_plain_benjamini_hochberg(spark):
     draws = random.Random(3)
     families = {(encoding, length): 15 * encoding + length for encoding in (0, 5) for length in (32, 64)}
     p_values = {key: [2 ** (-draws.randrange(top) / 8) for _ in range(80)] for key, top in families.items()}
-    tests = [([(0, 3, length, encoding, p) for p in own],) for (encoding, length), own in p_values.items()]
+    tests = [([(0, 3, length, code, p, 1.0) for p in own],) for (code, length), own in p_values.items()]
     expected = {}
     for (encoding, length), own in p_values.items():
         if rejected := [p for rank, p in enumerate(sorted(own), 1) if p <= 0.05 * rank / len(own)]:
             expected[100 * encoding + 2 * (length.bit_length() - 1)] = max(rejected)
     findings = spark.createDataFrame(tests, f"findings {secret_scan._FINDINGS}")
     assert 0 < len(expected) < len(families)
-    assert secret_scan._dismissal_limits(findings, 0.05) == pytest.approx(expected, 0.1)
+    assert secret_scan._rejection_limits(findings, "span.p_value", 0.05) == pytest.approx(expected, 0.1)
 
 
 def test_bare_keys_are_found_and_long_words_are_not(spark):
