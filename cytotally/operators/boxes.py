@@ -1,8 +1,8 @@
 """The exact numbers of box plots, without sorting a whole box.
 
 The rows are read once, into a table of value counts that is cut into slices of about equal size. All
-else comes from that table: a histogram tells which few slices hold a quartile, only those are shuffled,
-and the whiskers are its extremes within the fences.
+else takes two scans of that table. The first gives a histogram, which tells the few slices in which a
+quartile or a fence can fall. The second shuffles only those.
 """
 
 from __future__ import annotations
@@ -23,8 +23,20 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # box plots use and Spark's `percentile` does not.
 _POSITIONS = {name: f"least(greatest(n * {share}D + 0.5D, 1), n)" for name, share in QUARTILES.items()}
 
-# Tukey's fences, 1.5 interquartile ranges below and above the box.
-_LOWER_FENCE, _UPPER_FENCE = "q1 - 1.5D * (q3 - q1)", "q3 + 1.5D * (q3 - q1)"
+# Whether a slice holds one of the two values between which a quartile lies.
+_HOLDS = {name: f"_through >= floor({at}) AND _before < ceil({at})" for name, at in _POSITIONS.items()}
+_HOLDS_ANY = " OR ".join(_HOLDS.values())
+
+_LANE_SLICES = 16
+
+
+def _fences(q1: str = "q1", q3: str = "q3") -> tuple[str, str]:
+    """Tukey's fences, 1.5 interquartile ranges below and above the box."""
+    return f"{q1} - 1.5D * ({q3} - {q1})", f"{q3} + 1.5D * ({q3} - {q1})"
+
+
+def _over(keys: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY {', '.join(f'`{key}`' for key in keys)})" if keys else "OVER ()"
 
 
 def _counts(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
@@ -32,39 +44,78 @@ def _counts(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame
     return counts.where("_value IS NOT NULL")
 
 
-def _quartile_slices(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The slices, six a box at most, that hold a quartile: the box's size `n` and the weight `_before`."""
+def _histogram(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each slice's `_low` and `_high` value, the weight `_before` and `_through` it, and its box's `n`."""
     box = Window.partitionBy(*keys).orderBy(SLICE)
-    slices = values.groupBy(SLICE, *keys).agg(F.expr("sum(_weight) AS _held"))
+    sums = "sum(_weight) AS _held", "min(_value) AS _low", "max(_value) AS _high"
+    slices = counts.groupBy(SLICE, *keys).agg(*map(F.expr, sums))
     placed = slices.withColumns({"n": F.sum("_held").over(whole(box)), "_through": F.sum("_held").over(box)})
-    holds = " OR ".join(f"_through >= floor({at}) AND _before < ceil({at})" for at in _POSITIONS.values())
-    placed = placed.withColumn("_before", F.expr("_through - _held"))
-    return measured(placed.where(holds).select(SLICE, *keys, "n", "_before"))
+    return placed.withColumn("_before", F.expr("_through - _held"))
+
+
+def _telling_slices(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The slices that hold a quartile or in which a fence may fall, each in a `_lane` of its box.
+
+    The quartiles' slices give the narrowest and the widest that the box can be, and so bracket its fences.
+    Of slices that are inside a fence for sure, only the furthest values matter: `_sure_low` and `_sure_high`.
+    A gap in the values can put many slices into a bracket, so they are dealt into lanes of a fixed number,
+    and every lane gets the quartiles' slices, six at most.
+    """
+    box = _over(keys)
+    bracketed = histogram.selectExpr(
+        "*",
+        f"{_HOLDS_ANY} AS _holds",
+        *[f"min(if({_HOLDS[name]}, _low, NULL)) {box} AS _{name}_low" for name in ("q1", "q3")],
+        *[f"max(if({_HOLDS[name]}, _high, NULL)) {box} AS _{name}_high" for name in ("q1", "q3")],
+    )
+    near_lower, near_upper = _fences("_q1_high", "_q3_low")
+    far_lower, far_upper = _fences("_q1_low", "_q3_high")
+    marked = bracketed.selectExpr(
+        "*",
+        f"_low < {near_lower} AND _high >= {far_lower} AS _at_lower",
+        f"_high > {near_upper} AND _low <= {far_upper} AS _at_upper",
+        f"min(if(_low >= {near_lower}, _low, NULL)) {box} AS _sure_low",
+        f"max(if(_high <= {near_upper}, _high, NULL)) {box} AS _sure_high",
+    ).where("_holds OR _at_lower OR _at_upper")
+    order = Window.partitionBy(*keys).orderBy(SLICE)
+    own, last = (F.floor(F.count("*").over(rows) / _LANE_SLICES) for rows in (order, whole(order)))
+    lanes = F.when(F.col("_holds"), F.sequence(F.lit(0), last)).otherwise(F.array(own))
+    kept = SLICE, *keys, "n", "_before", "_sure_low", "_sure_high"
+    return marked.withColumn("_lanes", lanes).select(*kept, F.explode("_lanes").alias("_lane"))
+
+
+def _ranked(counts: DataFrame, slices: DataFrame, keys: Sequence[str], task: Sequence[str]) -> DataFrame:
+    """The values in some slices, each with its box's weight `_through` it, partitioned by `task`."""
+    values = skew_join(counts, measured(slices), [SLICE, *keys], null_safe=True)
+    through = F.col("_before") + F.sum("_weight").over(Window.partitionBy(*task, SLICE).orderBy("_value"))
+    return values.repartition(*task).withColumn("_through", through)
+
+
+def _picked(window: str = "") -> list[str]:
+    """SQL for the quartiles of `_ranked` values, as aggregates or over a window."""
+    low, high = (f"min(if(_through >= {way}({{0}}), _value, NULL)) {{1}}" for way in ("floor", "ceil"))
+    interpolated = f"{low} + ({{0}} - floor({{0}})) * ({high} - {low})".format
+    return [f"{interpolated(at, window)} AS {name}" for name, at in _POSITIONS.items()]
 
 
 def quartiles(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
     """`n`, `q1`, `median` and `q3` per group. The median of an even number is the mean of the middle two."""
     counts = _counts(rows, keys, measure)
-    telling = skew_join(counts, _quartile_slices(counts, keys), [SLICE, *keys], null_safe=True)
-    through = F.col("_before") + F.sum("_weight").over(Window.partitionBy(*keys, SLICE).orderBy("_value"))
-    low, high = (f"min(if(_through >= {rounded}({{0}}), _value, NULL))" for rounded in ("floor", "ceil"))
-    interpolated = f"{low} + ({{0}} - floor({{0}})) * ({high} - {low})".format
-    found = [F.expr(interpolated(at)).alias(name) for name, at in _POSITIONS.items()]
-    # A box's few telling slices meet in one task, so that ranking and picking share a shuffle.
-    ranked = telling.repartition(*keys, "n").withColumn("_through", through)
-    return measured(ranked.groupBy(*keys, "n").agg(*found))
+    slices = _histogram(counts, keys).where(_HOLDS_ANY).select(SLICE, *keys, "n", "_before")
+    ranked = _ranked(counts, slices, keys, [*keys, "n"])
+    return measured(ranked.groupBy(*keys, "n").agg(*map(F.expr, _picked())))
 
 
 def box_summary(rows: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
     """`n`, the quartiles and the whiskers per box. A whisker ends at the furthest value within its fence."""
-    counts = _counts(rows, keys, measure)
+    counts, lane, (lower, upper) = _counts(rows, keys, measure), [*keys, "_lane"], _fences()
+    ranked = _ranked(counts, _telling_slices(_histogram(counts, keys), keys), keys, lane)
+    lows = ", ".join(f"min(if({value} >= {lower}, {value}, NULL))" for value in ("_value", "_sure_low"))
+    highs = ", ".join(f"max(if({value} <= {upper}, {value}, NULL))" for value in ("_value", "_sure_high"))
     return (
-        skew_join(counts, quartiles(counts, keys, COUNTED), keys, null_safe=True)
+        ranked.selectExpr("*", *_picked(_over(lane)))
         .groupBy(*keys, "n", *QUARTILES)
-        .agg(
-            F.expr(f"least(q1, min(if(_value >= {_LOWER_FENCE}, _value, NULL))) AS lower_whisker"),
-            F.expr(f"greatest(q3, max(if(_value <= {_UPPER_FENCE}, _value, NULL))) AS upper_whisker"),
-        )
+        .agg(F.expr(f"least(q1, {lows}) AS lower_whisker"), F.expr(f"greatest(q3, {highs}) AS upper_whisker"))
         .select(*keys, "n", "lower_whisker", *QUARTILES, "upper_whisker")
     )
 
@@ -73,4 +124,4 @@ def box_outliers(rows: DataFrame, keys: Sequence[str], measure: Measure) -> Data
     """The rows whose value lies strictly beyond a fence of their box. They are read a second time."""
     hinges = quartiles(rows, keys, measure).select(*keys, "q1", "q3")
     fenced = skew_join(measure.present(rows, "*"), hinges, keys, null_safe=True)
-    return fenced.where(f"_value < {_LOWER_FENCE} OR _value > {_UPPER_FENCE}").select(rows.columns)
+    return fenced.where("_value < {} OR _value > {}".format(*_fences())).select(rows.columns)

@@ -107,6 +107,11 @@ def listed(points: DataFrame) -> DataFrame:
     return repeated(points, "weight").select(*POINT_COLUMNS)
 
 
+def point_counts(points: DataFrame) -> DataFrame:
+    """The one table from which tests and box plots are drawn, with the measure `COUNTED`."""
+    return value_counts(points.dropna(subset=DAY), STRATUM, PERCENTAGE, by=["response"])
+
+
 def compare_responders(points: DataFrame, measure: Measure = PERCENTAGE) -> DataFrame:
     """A Mann-Whitney test per population and day, adjusted for false discovery as one family."""
     tests = ranks.mann_whitney(points.dropna(subset=DAY), STRATUM, measure, RESPONSES)
@@ -155,7 +160,7 @@ def save_significant(store: Store, tests: DataFrame, alpha: float = ALPHA) -> Da
 
 def save_statistics(store: Store, points: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Save the box plots, all tests and the significant tests. Returns the tests as saved."""
-    counts = value_counts(points.dropna(subset=DAY), STRATUM, PERCENTAGE, by=["response"])
+    counts = point_counts(points)
 
     def save_tests() -> DataFrame:
         tests = store.replace(TESTS, in_report_order(compare_responders(counts, COUNTED)))

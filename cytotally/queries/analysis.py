@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytotally.operators.ordered import COUNTED
 from cytotally.plans import comparison, dashboard, frequencies, subset
 from cytotally.plans.cohort import Cohort
 from cytotally.queries.sql_parts import (
@@ -98,7 +99,7 @@ FROM ({u_statistics(_DATED_POINTS_SQL, f"population, {DAY}")})"""
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of each box plot, saved as one JSON output per population and read back."""
-    boxes = comparison.population_boxes(_points(spark, data_dir))
+    boxes = comparison.population_boxes(comparison.point_counts(_points(spark, data_dir)), COUNTED)
     return new_store(spark, data_dir).replace(comparison.BOXES, boxes)
 
 
