@@ -80,8 +80,8 @@ def plain_p_value(token: str, alphabet: str) -> float:
 
 def test_the_battery_equals_testing_one_token_at_a_time(monkeypatch):
     monkeypatch.setattr(secret_scan, "_STRETCH", 37)
-    draws = random.Random(4)
-    tokens = ["".join(draws.choices(own, k=n)) for own in secret_scan.ENCODINGS.values() for n in range(20, 60)]
+    draws, alphabets = random.Random(4), secret_scan.ENCODINGS.values()
+    tokens = ["".join(draws.choices(own, k=n)) for own in alphabets for n in range(20, 60)]
     encodings, p_values = battery(tokens)
     expected = [plain_p_value(token, secret_scan.ENCODINGS[own]) for token, own in zip(tokens, encodings)]
     assert p_values.tolist() == pytest.approx(expected, abs=1e-9)
@@ -90,7 +90,8 @@ def test_the_battery_equals_testing_one_token_at_a_time(monkeypatch):
 def test_few_of_the_reported_tokens_are_identifiers(spark):
     sources = " ".join(path.read_text("utf-8") for path in Path(pyspark.__file__).parent.rglob("*.py"))
     names = {*re.findall(r"(?:def |class |self\.)([A-Za-z0-9_]{20,})", sources), "getElementsByTagNameNS"}
-    draws, alphabets = random.Random(5), [secret_scan.ENCODINGS[own] for own in ("base32", "base36", "base62")]
+    draws = random.Random(5)
+    alphabets = [secret_scan.ENCODINGS[own] for own in ("base32", "base36", "base62")]
     keys = ["".join(draws.choices(alphabets[n % 3], k=20 + n % 25)) for n in range(200)]
     found = secret_scan.find_secrets(frame(spark, list(enumerate([*keys, *sorted(names)]))))
     is_name = [row.doc_id >= len(keys) for row in found.where("size(spans) > 0").collect()]
