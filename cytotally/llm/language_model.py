@@ -11,6 +11,7 @@ travel to the lower tiers without their texts. Scores do not depend on where tha
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise
@@ -23,10 +24,8 @@ from pyspark.sql import functions as F
 
 from cytotally.llm import bloom
 from cytotally.llm.batches import (
-    BATCH_BYTES,
     as_lists,
     as_structs,
-    balanced_slices,
     bounds_of,
     flat,
     gathered,
@@ -40,7 +39,7 @@ from cytotally.llm.frames import broadcast_if_small, numbered, origin, unwrapped
 from cytotally.llm.vocabulary import END, Vocabulary, tokens_of
 from cytotally.llm.words import GOLDEN, draw
 from cytotally.operators.joins import skew_join
-from cytotally.runtime import current_scratch, measured
+from cytotally.runtime import current_scratch, measured, session_defaults
 
 BROADCAST_BYTES = 128 << 20
 # An n-gram belongs to the last tier whose floor its level exceeds.
@@ -48,10 +47,12 @@ TIER_FLOORS = np.array([0, 2, 5, 9, 14, 20])
 
 _ENTRIES_PER_WORD = 7
 _COUNTING_BYTES = 4 << 20
+# The shuffled counts are about as large as the corpus, and are of no use once the filter is written.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A task that answers probes holds about this much of the filter, and about so many keys.
-_RACK_BYTES, _LANE_KEYS = 8 << 20, 2 << 20
+_RACK_BYTES, _LANE_KEYS = 2 << 20, 4 << 20
 _BLOCK = """origins array<struct<doc_id: long, text_hash: long>>, counts array<long>, levels binary,
-            codes binary, n_keys long, questions array<struct<rack: long, keys: binary>>"""
+            shards binary, n_keys long, questions array<struct<rack: long, keys: binary>>"""
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,10 @@ class NgramLayout:
     order: int
     shards: int
 
+    @property
+    def shard_type(self) -> type:
+        return np.min_scalar_type(self.shards).type
+
     def keys(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Row n - 1 holds the keys of the n-grams that end at each token. Also the tokens per text."""
         tokens, counts = tokens_of(texts)
@@ -233,7 +238,8 @@ def fit(
     shards = counted.groupBy("shard")
     filters = shards.applyInArrow(build_shard, "floor long, shard long, n_words long, words binary")
     smoothing = Smoothing(vocabulary.smoothed_total, vocabulary.pseudo_count, strength, growth)
-    return BloomModel(measured(filters), layout, smoothing)
+    with session_defaults(docs.sparkSession, _FREE_SHUFFLES):
+        return BloomModel(measured(filters), layout, smoothing)
 
 
 @dataclass(frozen=True)
@@ -273,34 +279,37 @@ def _scored_in_place(docs: DataFrame, model: BloomModel, tiers: Broadcast, name:
     return docs.withColumn(name, map_texts("text", score, "double"))
 
 
-def _packed(keys: np.ndarray) -> bytes:
-    """All fingerprints and then all shards. Those of sorted keys come in runs, which compress well."""
-    return keys.view(np.uint32).reshape(-1, 2).T.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second and so on, each in about as many bits as they need."""
+    coder, planes = zlib.compressobj(strategy=zlib.Z_RLE), values.view(np.uint8).reshape(-1, values.itemsize)
+    parts = [coder.compress(plane.tobytes()) + coder.flush(zlib.Z_BLOCK) for plane in planes.T]
+    return b"".join(parts) + coder.flush()
 
 
-def _unpacked(keys: bytes) -> np.ndarray:
-    return np.frombuffer(keys, np.uint32).reshape(2, -1).T.ravel().view(np.uint64)
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(kind().itemsize, -1).T.flatten().view(kind)
 
 
 def _blocks(docs: DataFrame, layout: NgramLayout, upper: Broadcast, rack_shards: int) -> DataFrame:
     """Each `block` of about a MiB of texts, reduced to their `origins` and the `levels` known so far.
 
-    Its `n_keys` distinct keys without a level are `questions` to racks, which are runs of `rack_shards`
-    shards. `codes` tells which of those keys stands at each open place.
+    Its `n_keys` keys without a level are `questions` to racks, which are runs of `rack_shards` shards.
+    They are sorted by shard alone, so their `shards` in the order of the text tell where answers belong.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_batches(batch["text"]):
                 keys, levels, counts = _probed(texts, layout, upper.value)
-                missing, codes = np.unique(keys[levels == 0], return_inverse=True)
+                shards = (keys[levels == 0] >> 32).astype(layout.shard_type)
+                missing = keys[levels == 0][np.argsort(shards, kind="stable")]
                 racks, sizes = np.unique((missing >> 32).view(np.int64) // rack_shards, return_counts=True)
                 asked = pa.array([_packed(missing[a:b]) for a, b in pairwise(bounds_of(sizes))], pa.binary())
                 block = {
                     "origins": as_lists(batch["origin"][rows], [len(texts)]),
                     "counts": as_lists(counts, [len(texts)]),
-                    "levels": [levels.tobytes()],
-                    "codes": [codes.astype(np.int32).tobytes()],
+                    "levels": [_packed(levels)],
+                    "shards": [_packed(shards)],
                     "n_keys": [len(missing)],
                     "questions": as_lists(as_structs(rack=racks, keys=asked), [len(racks)]),
                 }
@@ -314,11 +323,11 @@ def _answers(blocks: DataFrame, racks: DataFrame, n_racks: int) -> DataFrame:
     """Each `block` that has questions, with the levels of their keys as `answers`, in the same order."""
 
     def answer(questions: pa.Table, filters: pa.Table) -> pa.Table:
-        asked = [_unpacked(keys) for keys in questions["keys"].to_pylist()]
-        tiers, sizes, answers = Tier.all_of(filters), np.fromiter(map(len, asked), np.int64), []
-        for run in balanced_slices(8 * sizes, BATCH_BYTES):
-            levels = look_up(tiers, np.concatenate(asked[run]))
-            answers += [levels[a:b].tobytes() for a, b in pairwise(bounds_of(sizes[run]))]
+        tiers, answers = Tier.all_of(filters), []
+        for _, packed in text_batches(questions["keys"]):
+            asked = [_unpacked(keys, np.uint64) for keys in packed]
+            levels = look_up(tiers, np.concatenate(asked))
+            answers += [_packed(levels[a:b]) for a, b in pairwise(bounds_of(list(map(len, asked))))]
         return questions.select(["block", "rack"]).append_column("levels", pa.array(answers, pa.binary()))
 
     # However many texts are scored, each lane of blocks has its own copy of a rack.
@@ -336,9 +345,11 @@ def _scores(docs: DataFrame, model: BloomModel, placed: _Placement) -> DataFrame
         return _scored_in_place(docs.select(origin(), "text"), model, placed.upper, "score").drop("text")
     layout, smoothing = model.layout, model.smoothing
 
-    def score_block(counts: list[int], known: bytes, codes: bytes, answers: list[bytes] | None) -> np.ndarray:
-        levels = np.frombuffer(known, np.int8).reshape(layout.order, -1).copy()
-        levels[levels == 0] = np.frombuffer(b"".join(answers or ()), np.int8)[np.frombuffer(codes, np.int32)]
+    def score_block(counts: list[int], known: bytes, shards: bytes, answers: list | None) -> np.ndarray:
+        levels = _unpacked(known, np.int8).reshape(layout.order, -1)
+        if answers:
+            places = np.flatnonzero(levels == 0)[_unpacked(shards, layout.shard_type).argsort(kind="stable")]
+            levels.put(places, np.concatenate([_unpacked(own, np.int8) for own in answers]))
         return smoothing.log_probabilities(levels, np.array(counts))
 
     def score(*columns: pa.Array) -> pa.Array:
@@ -348,7 +359,7 @@ def _scores(docs: DataFrame, model: BloomModel, placed: _Placement) -> DataFrame
     racks = placed.lower.withColumn("rack", F.expr(f"shard DIV {rack_shards}"))
     blocks = _blocks(docs, layout, placed.upper, rack_shards)
     answered = blocks.join(_answers(blocks, racks, -(-layout.shards // rack_shards)), "block", "left")
-    scores = F.arrow_udf(score, "array<double>")("counts", "levels", "codes", "answers")
+    scores = F.arrow_udf(score, "array<double>")("counts", "levels", "shards", "answers")
     scored = answered.select("origins", scores.alias("scores"))
     return scored.selectExpr("inline_outer(arrays_zip(origins, scores)) AS (origin, score)")
 

@@ -1,7 +1,9 @@
 import math
 import random
 import re
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -122,6 +124,21 @@ def test_scores_follow_the_counts_whether_broadcast_or_routed(spark, settings, m
     assert all(score[n] > score[n + 100] + 20 for n in range(300, 320))
 
 
+def test_a_fit_leaves_no_shuffle_files(spark, corpus):
+    training, _, counted = corpus
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*")}
+
+    before = shuffle_files()
+    language_model.fit(frame(spark, training), counted)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+
+
 def test_empty_tables(spark):
     nothing, docs = frame(spark, []), frame(spark, [(1, "a b"), (2, None)])
     counted = vocabulary.count_tokens(nothing)
