@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from cytotally.sources import files
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -35,6 +37,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Every sort and aggregate clears a whole page of memory first, which may otherwise be 64 MiB.
     "spark.buffer.pageSize": "4m",
+    # Arrow's buffers grow by doubling, so a transfer to Python stops a little short of a power of two.
+    TRANSFER_SETTING: str(7 << 18),
 }
 
 _THIS_PROCESS = uuid.uuid4()
