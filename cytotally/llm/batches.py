@@ -12,18 +12,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cytotally.runtime import SESSION_DEFAULTS, TRANSFER_SETTING
+
 BATCH_BYTES = 1 << 20
-# Arrow's buffers grow by doubling, so a transfer stops a little short of a power of two.
-_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 18
 
 
 def use_small_transfers(spark: SparkSession) -> None:
     """From now on, have the session send Python under 2 MiB at a time, unless the user has set a size.
 
     A transfer is held several times over, outside the executor's heap, and may otherwise be 64 MiB.
+    A session from `build_session` has this size from the start.
     """
-    if spark.conf.get(_TRANSFER_SETTING, None) is None:
-        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, SESSION_DEFAULTS[TRANSFER_SETTING])
 
 
 def release_memory() -> None:

@@ -179,7 +179,8 @@ def find_groups(
     `block_shingles` bounds a task's memory and changes no result.
 
     Null texts and texts without words link to nothing. Every row is judged by its own text, also if
-    its id is repeated or null. A group in which no row has an id has a null `component_id`.
+    its id is repeated or null. A group in which no row has an id has a null `component_id`. Other
+    columns are ignored, and an empty table gives no rows.
     """
     groups = _grouped(docs, width, threshold, miss_rate, block_shingles)
     return groups.selectExpr("origin.doc_id", "n_shingles", "coalesce(first, origin).doc_id AS component_id")

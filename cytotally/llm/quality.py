@@ -135,7 +135,8 @@ def fit(
 def with_scores(docs: DataFrame, model: Discriminant, name: str = "score") -> DataFrame:
     """Add the probability of good quality, from the whole `text` alone and without a shuffle.
 
-    A null text scores as the empty one, whose statistics are all 0. A column `name` is replaced.
+    A null text scores as the empty one, whose statistics are all 0, and repeated rows score alike. A column
+    `name` is replaced, and an empty table gives no rows.
     """
     score = map_texts("text", lambda texts: pa.array(model.probability(statistics(texts))), "double")
     return docs.withColumn(name, score)
