@@ -21,6 +21,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids`, which holds little-endian
     unsigned 32-bit ids. Only a document's first piece can be shorter than `capacity`. A null or
     empty text is the end id alone. Repeated rows and rows without an id are cut like any other.
+    Other columns are ignored, and an empty table gives no rows.
     """
     encoder = Encoder(docs.sparkSession, tokenizer)
 

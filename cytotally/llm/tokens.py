@@ -2,8 +2,9 @@
 
 A task takes its texts in batches of about equal bytes and splits them at safe boundaries, such as
 spaces that no token reaches across. The library encodes each distinct segment once, again in
-batches balanced by bytes. So a long text costs it no more memory than short ones, and the result
-is exactly what it gives for the whole text.
+batches balanced by bytes. A long segment, as in Chinese or in encoded data, goes to a byte-pair
+model in overlapping windows. So a long text costs the library no more memory than short ones, and
+the result is exactly what it gives for the whole text.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from cytotally.runtime import current_scratch
 TEXT_BATCH_BYTES = 4 << 20
 _SEGMENT_BATCH_BYTES = 1 << 14
 _MEMO_BYTES = 32 << 20
+_WINDOW_CHARACTERS = 1 << 16
+# A repeating text is in step with the window before at only one start per token, so this many are tried.
+_SEAM_TRIALS = 128
 # A text on which encoding by segments must agree with encoding the whole.
 _PROBE = " It's 12  words, or so:\n été (not 字) . \t end ".encode()
 
@@ -50,6 +54,11 @@ class _SentencePiece:
     def __init__(self, content: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=content)
 
+    @cached_property
+    def merges_pairs(self) -> bool:
+        """A byte-pair model scores its pieces by their rank, and the other kinds by a log probability."""
+        return all(self.model.get_score(token).is_integer() for token in range(self.model.piece_size()))
+
     def spellings(self) -> list[str]:
         return [self.model.id_to_piece(token).replace("▁", " ") for token in range(self.model.piece_size())]
 
@@ -74,6 +83,7 @@ class _Tokenizers:
             and not (splitter.add_prefix_space or self.model.normalizer)
             and not any(token.lstrip or token.single_word or "\n" in token.content for token in added)
         )
+        self.merges_pairs = self.is_byte_level and isinstance(self.model.model, tokenizers.models.BPE)
 
     def spellings(self) -> list[str]:
         return [self.model.decode([token], False) for token in range(self.model.get_vocab_size())]
@@ -105,6 +115,40 @@ def _byte_level_boundaries(data: np.ndarray, marks: str) -> np.ndarray:
     return np.concatenate([at[_IS_LETTER[data[at - 1]]], feeds, feeds + 1])
 
 
+def _in_windows(library: _SentencePiece | _Tokenizers, segment: str, window: int) -> np.ndarray:
+    """The ids of a segment under a byte-pair model, which sees about `window` characters at a time.
+
+    A row of tokens is a text's encoding if each two neighbours are that of their own spelling (Berglund
+    and van der Merwe, 2023). So two windows can be joined wherever they have the same tokens in the same
+    place. Their overlap, encoded alone, shows this: all but its first quarter must end the one, and all
+    but its last quarter must begin the other. If no such seam is found, larger windows are taken.
+    """
+    lead = library.lead.decode()
+
+    def encode(start: int, stop: int) -> np.ndarray:
+        return library.encode([lead + segment[start:stop]]).values.to_numpy()
+
+    def seam(ids: np.ndarray, stop: int) -> tuple[np.ndarray, np.ndarray] | None:
+        overlap = window // 32
+        for start in range(stop - overlap, stop - 2 * overlap, -1)[:_SEAM_TRIALS]:
+            shared = encode(start, stop)
+            quarter = len(shared) // 4
+            agreed = len(shared) - quarter
+            # The middle half must hold a whole character, which may take four tokens.
+            if quarter >= 4 and np.array_equal(ids[-agreed:], shared[quarter:]):
+                following = encode(start, stop + window)
+                fits = np.array_equal(following[:agreed], shared[:agreed])
+                return (ids[:-agreed], following[quarter:]) if fits else None
+        return None
+
+    parts = [encode(len(lead), window)]
+    for stop in range(window, len(segment), window):
+        if not (joined := seam(parts.pop(), stop)):
+            return _in_windows(library, segment, 4 * window)
+        parts += joined
+    return np.concatenate(parts)
+
+
 class Encoder:
     """A tokenizer file for use inside tasks. It is read once and broadcast, so only this process needs it.
 
@@ -149,14 +193,19 @@ class Encoder:
         segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         return segments, np.diff(np.searchsorted(cuts, bounds))
 
+    def _encode(self, batch: list[bytes]) -> pa.ListArray:
+        library, segments = self._library, [segment.decode(errors="replace") for segment in batch]
+        if max(map(len, segments)) <= _WINDOW_CHARACTERS or not library.merges_pairs:
+            return library.encode(segments)
+        ids = [_in_windows(library, segment, _WINDOW_CHARACTERS) for segment in segments]
+        return as_lists(np.concatenate(ids), [len(own) for own in ids])
+
     def _look_up(self, texts: list[bytes]) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """A table of encoded segments, each segment's row in it, and the number of segments per text."""
         segments, counts = self._segments(texts, self.splits)
         coded = pa.concat_arrays([self._known, segments]).dictionary_encode()
-        encoded = [
-            self._library.encode([segment.decode(errors="replace") for segment in batch])
-            for _, batch in text_batches(coded.dictionary[len(self._known) :], _SEGMENT_BATCH_BYTES)
-        ]
+        unknown = coded.dictionary[len(self._known) :]
+        encoded = [self._encode(batch) for _, batch in text_batches(unknown, _SEGMENT_BATCH_BYTES)]
         table, rows = pa.concat_arrays([self._known_ids, *encoded]), coded.indices[len(self._known) :]
         if table.nbytes + coded.dictionary.nbytes <= _MEMO_BYTES:
             self._known, self._known_ids = coded.dictionary, table
@@ -178,7 +227,8 @@ def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Add `n_bytes` and `n_tokens` of each whole `text`, without a shuffle.
 
     No begin, end or padding token is counted and nothing is truncated. Null and empty texts have 0
-    of both. Repeated rows are counted each, and columns of the same names are replaced.
+    of both. Repeated rows are counted each, columns of the same names are replaced, and an empty table
+    gives no rows.
     """
     encoder = Encoder(docs.sparkSession, tokenizer)
     n_tokens = map_texts("text", lambda texts: pa.array(encoder.lengths(texts)), "long", TEXT_BATCH_BYTES)

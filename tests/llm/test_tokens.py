@@ -1,4 +1,6 @@
 import os
+import random
+import string
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -40,6 +42,33 @@ def test_segments_give_the_ids_of_the_whole_text(spark, name):
     agrees()
 
 
+def unbroken_texts(length: int) -> list[str]:
+    """Texts with few or no safe boundaries: encoded data, bases, Chinese, marks, and runs of one pattern."""
+    draws, chinese = random.Random(length), [chr(code) for code in range(0x4E00, 0x5200)]
+    alphabets = [string.ascii_letters + string.digits, "ACGT", "ab", chinese, " \n\t", "'s.", FRAGMENTS]
+    texts = ["".join(draws.choices(alphabet, k=length)) for alphabet in alphabets]
+    return texts + [(unit * length)[:length] for unit in ("x", "ha", "0", " ", "-", "😀", "<|endoftext|>")]
+
+
+@pytest.mark.parametrize("name", FILES[:2])
+@pytest.mark.parametrize("window", [512, 1001, 4096])
+def test_windows_give_the_ids_of_the_whole_text(spark, name, window):
+    library, encode = tokens.Encoder(spark, name)._library, whole_text_encoder(name)
+    for text in unbroken_texts(9000 + window):
+        assert tokens._in_windows(library, library.lead.decode() + text, window).tolist() == encode(text)
+
+
+@pytest.mark.parametrize("name", FILES[:2])
+def test_the_library_sees_a_long_segment_one_window_at_a_time(spark, monkeypatch, name):
+    encoder, encode, seen = tokens.Encoder(spark, name), whole_text_encoder(name), []
+    unwatched = encoder._library.encode
+    monkeypatch.setattr(encoder._library, "encode", lambda own: seen.extend(map(len, own)) or unwatched(own))
+    texts = [f"A start {text} and an end" for text in unbroken_texts(140_000)]
+    ids, counts = encoder.ids([text.encode() for text in texts])
+    assert [own.tolist() for own in np.split(ids, counts.cumsum()[:-1])] == [encode(text) for text in texts]
+    assert max(seen) < 70_000
+
+
 def test_texts_stay_whole_if_a_token_reaches_across_a_space(spark, tmp_path):
     model = tokenizers.models.BPE({"a": 0, " ": 1, "a ": 2, "a a": 3}, [("a", " "), ("a ", "a")])
     tokenizers.Tokenizer(model).save(str(tmp_path / "phrases.json"))
