@@ -7,7 +7,8 @@ caught without ever having been seen. N-grams are taken over UTF-8 bytes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -15,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.llm.batches import map_texts, ranges, row_sums, utf8
+from cytotally.llm.batches import balanced_slices, map_texts, owners_of, ranges, row_sums, utf8
 from cytotally.llm.frames import agreed_labels, labelled_texts
 from cytotally.llm.words import ALPHANUMERIC, Words, distinct_per_row, mix
 from cytotally.runtime import current_scratch, measured
 
 BUCKETS = 1 << 20
 NGRAM_SIZES = (4, 5, 6)
+_STRETCH_BYTES = 1 << 19
 # Each class is credited with a few uses of every bucket. A log ratio of uses below the second is ignored.
 _PRIOR_USES, _CHANCE_LOG_RATIO = 5, 1.5
 
@@ -37,23 +39,42 @@ class Bags:
     words_per_text: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[bytes]) -> Bags:
+    def stretches(cls, texts: list[bytes], n_bytes: int = _STRETCH_BYTES) -> Iterator[Bags]:
+        """Matrices that add up to that of the texts. Each has the n-grams that begin in about `n_bytes`."""
         words = Words.of(texts, ALPHANUMERIC)
         codes, distinct = pd.factorize(words.hashes)
         example = np.empty(len(distinct), np.int64)
         example[codes] = np.arange(len(codes))
         # The spaces around a word mark its beginning and its end.
         starts, lengths = words.starts[example] - 1, words.lengths[example] + 2
-        per_size = [np.maximum(lengths - size + 1, 0) for size in NGRAM_SIZES]
-        per_word = 1 + sum(per_size)
-        buckets, filled = np.empty(per_word.sum(), np.int64), np.cumsum(per_word) - 1
-        buckets[filled] = distinct % BUCKETS
-        for size, counts in zip(NGRAM_SIZES, per_size):
-            filled -= counts
-            buckets[ranges(filled, counts)] = mix(words.packed(ranges(starts, counts), size)) % BUCKETS
+        per_word = 1 + sum(np.maximum(lengths - size + 1, 0) for size in NGRAM_SIZES)
         codes, repeats, per_text = distinct_per_row(codes, words.counts)
-        totals = row_sums(per_word[codes] * repeats, per_text)
-        return cls(buckets, per_word, codes, repeats / np.repeat(totals, per_text), per_text)
+        shares = repeats / np.repeat(row_sums(per_word[codes] * repeats, per_text), per_text)
+
+        n_parts = -(lengths // -n_bytes)
+        owners, skips = owners_of(n_parts), n_bytes * ranges(0, n_parts)
+        for parts in balanced_slices(np.minimum(lengths[owners] - skips, n_bytes), n_bytes) or [slice(0)]:
+            word, skip = owners[parts], skips[parts]
+            per_size = [np.clip(lengths[word] - skip - size + 1, 0, n_bytes) for size in NGRAM_SIZES]
+            is_first = skip == 0
+            per_part = is_first + sum(per_size)
+            buckets, filled = np.empty(per_part.sum(), np.int64), np.cumsum(per_part) - is_first
+            buckets[filled[is_first]] = distinct[word[is_first]] % BUCKETS
+            for size, counts in zip(NGRAM_SIZES, per_size):
+                filled -= counts
+                ngrams = words.packed(ranges(starts[word] + skip, counts), size)
+                buckets[ranges(filled, counts)] = mix(ngrams) % BUCKETS
+            here = np.bincount(word, per_part, len(distinct)).astype(np.int64)
+            yield cls(buckets, here, codes, shares, per_text)
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> Bags:
+        stretches = list(cls.stretches(texts))
+        return replace(
+            stretches[0],
+            buckets=np.concatenate([own.buckets for own in stretches]),
+            buckets_per_word=sum(own.buckets_per_word for own in stretches),
+        )
 
     def only(self, buckets: np.ndarray) -> Bags:
         """The same matrix with just these sorted buckets, renumbered from 0."""
@@ -96,8 +117,8 @@ class SubwordModel:
         return per_bucket, float(self.bias[1] - self.bias[0])
 
 
-def _probability(bags: Bags, per_bucket: np.ndarray, bias: float) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -bags.average(per_bucket) - bias))
+def _probability(stretches: Iterable[Bags], per_bucket: np.ndarray, bias: float) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -sum(bags.average(per_bucket) for bags in stretches) - bias))
 
 
 class _Adam:
@@ -150,7 +171,7 @@ def train(
     optimisers = _Adam(embeddings, rate * contrast), _Adam(weights, 0.15), _Adam(bias, 0.15)
     bags, sides = bags.only(buckets), np.array([-1, 1], np.float32)
     for _ in range(epochs):
-        errors = importance * (_probability(bags, embeddings @ weights @ sides, bias @ sides) - labels)
+        errors = importance * (_probability([bags], embeddings @ weights @ sides, bias @ sides) - labels)
         blame = bags.distribute(errors, bags.shares).astype(np.float32)
         gradients = (
             np.outer(blame, weights @ sides),
@@ -198,13 +219,18 @@ def fit(
 
 def _score(docs: DataFrame, model: SubwordModel) -> Column:
     margins = current_scratch(docs.sparkSession).broadcast(model.margins())
-    return map_texts("text", lambda texts: pa.array(_probability(Bags.of(texts), *margins.value)), "double")
+
+    def score(texts: list[bytes]) -> pa.Array:
+        return pa.array(_probability(Bags.stretches(texts), *margins.value))
+
+    return map_texts("text", score, "double")
 
 
 def with_scores(docs: DataFrame, model: SubwordModel, name: str = "score") -> DataFrame:
     """Add the probability of toxicity, from the whole `text` alone and without a shuffle.
 
-    Null texts and texts without words score by the bias. A column `name` is replaced.
+    Null texts and texts without words score by the bias, and repeated rows alike. A very long word counts
+    whole, a stretch at a time. A column `name` is replaced, and an empty table gives no rows.
     """
     return docs.withColumn(name, _score(docs, model))
 

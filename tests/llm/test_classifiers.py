@@ -1,5 +1,6 @@
 import random
 import string
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -147,6 +148,25 @@ def test_the_training_sample_keeps_to_both_bounds_and_takes_whole_texts(spark, c
     assert (sample.text.map(len) == 50 + 50 * sample.label).all()
 
 
+@pytest.mark.parametrize("n_bytes", [1, 3, 7, 64])
+def test_stretches_of_any_size_add_up_to_the_whole_bags(n_bytes):
+    texts = [b"a b a", b"", prose(0, 40).encode(), prose(1, 40).replace(" ", "").encode(), b"ab abc abcd"]
+    per_bucket = np.random.default_rng(0).normal(size=toxicity.BUCKETS)
+    summed = sum(bags.average(per_bucket) for bags in toxicity.Bags.stretches(texts, n_bytes))
+    assert summed == pytest.approx(toxicity.Bags.of(texts).average(per_bucket))
+
+
+def test_a_very_long_word_counts_whole_in_little_memory():
+    word, per_bucket = b"x" * 2**23, np.ones(toxicity.BUCKETS)
+    tracemalloc.start()
+    try:
+        summed = sum(bags.average(per_bucket) for bags in toxicity.Bags.stretches([word]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert summed == pytest.approx([1], rel=1e-12) and peak < 10 * len(word)
+
+
 def test_gradients_flow_back_through_the_transposed_average():
     bags, draws = toxicity.Bags.of([b"a b a", b"", b"longer words, too"]), np.random.default_rng(0)
     per_bucket, per_text = draws.normal(size=bags.buckets.max() + 1), draws.normal(size=3)
