@@ -121,17 +121,38 @@ class InvertedLists:
         )
 
 
+class _Block:
+    """The sets of one task. Each searches those before it for a Jaccard similarity of `threshold`."""
+
+    def __init__(self, elements: np.ndarray, sizes: np.ndarray, threshold: Fraction):
+        self.lists = lists = InvertedLists.of(elements, sizes)
+        # Two sets reach the threshold t if they differ in at most (1 - t) / (1 + t) of their summed sizes.
+        self.scale = threshold.denominator + threshold.numerator
+        self.excess = lists.sizes * self.scale - sizes * (threshold.denominator - threshold.numerator)
+        self.shared = row_sums(lists.postings[:, 2], np.diff(lists.bounds))
+
+    def overlaps(self, query: int) -> np.ndarray:
+        """In how many of the query's lists each earlier set must be. At 0 or less, the link is certain."""
+        return -((self.excess[:query] + self.excess[query]) // (-2 * self.scale))
+
+    def required(self, query: int, overlaps: np.ndarray, is_sought: np.ndarray) -> dict[int, int]:
+        """The `overlaps` of the sought sets, but for those that share too few elements with the block."""
+        sought = np.flatnonzero(is_sought & (overlaps <= np.minimum(self.shared[:query], self.shared[query])))
+        return dict(zip(sought.tolist(), overlaps[sought].tolist()))
+
+    def search(self, query: int, required: dict[int, int]) -> Iterator[int]:
+        if required:
+            start, stop = self.lists.bounds[query : query + 2]
+            yield from divide_skip(self.lists.entries, self.lists.postings[start:stop].tolist(), required)
+
+
 def link_block(roots: np.ndarray, elements: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Each set's least root, once all pairs with a Jaccard similarity of `threshold` are linked.
 
     Each set searches those before it. A set that is already under the same root is not looked for, nor is one
     whose size, or whose elements that no other set has, rule out the required overlap.
     """
-    lists, roots = InvertedLists.of(elements, sizes), roots.copy()
-    # Two sets reach the threshold t if they differ in at most (1 - t) / (1 + t) of their summed sizes.
-    above, below = threshold.denominator + threshold.numerator, threshold.denominator - threshold.numerator
-    excess = lists.sizes * above - sizes * below
-    shared = row_sums(lists.postings[:, 2], np.diff(lists.bounds))
+    block, roots = _Block(elements, sizes, threshold), roots.copy()
 
     def unite(sets: list[int]) -> list[int]:
         united = np.flatnonzero(np.isin(roots, roots[sets]))
@@ -139,14 +160,25 @@ def link_block(roots: np.ndarray, elements: np.ndarray, sizes: np.ndarray, thres
         return united.tolist()
 
     for query in range(1, len(sizes)):
-        overlaps = -((excess[:query] + excess[query]) // (-2 * above))
+        overlaps = block.overlaps(query)
         if certain := np.flatnonzero(overlaps <= 0).tolist():
             unite([query, *certain])
-        possible = overlaps <= np.minimum(shared[:query], shared[query])
-        sought = np.flatnonzero(possible & (roots[:query] != roots[query]))
-        if required := dict(zip(sought.tolist(), overlaps[sought].tolist())):
-            own = lists.postings[lists.bounds[query] : lists.bounds[query + 1]].tolist()
-            for match in divide_skip(lists.entries, own, required):
-                for settled in unite([query, match]):
-                    required.pop(settled, None)
+        required = block.required(query, overlaps, roots[:query] != roots[query])
+        for match in block.search(query, required):
+            for settled in unite([query, match]):
+                required.pop(settled, None)
     return roots
+
+
+def count_block(
+    sides: np.ndarray, weights: np.ndarray, elements: np.ndarray, sizes: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """For each set, the summed `weights` of the sets on other `sides` that reach `threshold` with it."""
+    block, counts = _Block(elements, sizes, threshold), np.zeros(len(sizes), np.int64)
+    for query in range(1, len(sizes)):
+        overlaps, is_across = block.overlaps(query), sides[:query] != sides[query]
+        is_linked = is_across & (overlaps <= 0)
+        is_linked[list(block.search(query, block.required(query, overlaps, is_across & ~is_linked)))] = True
+        counts[:query] += is_linked * weights[query]
+        counts[query] += is_linked @ weights[:query]
+    return counts

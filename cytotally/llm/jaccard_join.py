@@ -14,6 +14,7 @@ each task searches its block's inverted lists with `divide_skip`. Unlike MinHash
 5. Only those who are not yet tied to that member then meet all others, in tiles of bounded size.
 
 A task returns a forest and never all pairs, and the forests are merged into connected components.
+`count_links` then searches each component once more, to count the links that the forests could skip.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.llm.batches import as_lists, as_structs, bounds_of, flat, map_texts, owners_of, ranges
-from cytotally.llm.divide_skip import link_block
+from cytotally.llm.divide_skip import count_block, link_block
 from cytotally.llm.frames import broadcast_if_small, numbered, origin
 from cytotally.llm.minhash import shingle_sets, shingles_of
 from cytotally.operators.components import connected_components, shared_value_edges
@@ -200,6 +201,62 @@ def _links(sets: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame
     return links.union(_searched(filled(_tiles(viable, links, 4 * block_weight)), threshold))
 
 
+def _exact(width: int, threshold: float) -> Fraction:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("Shingles need at least one word, and a threshold above 0 and at most 1.")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _components(
+    docs: DataFrame, outlines: DataFrame, width: int, threshold: Fraction, block_weight: int
+) -> DataFrame:
+    """Each `member` that has a link or a copy, with its `group_id`."""
+    copies = measured(shared_value_edges(outlines, "member", "digest"))
+    members = outlines.join(broadcast_if_small(copies.selectExpr("a AS member")), "member", "left_anti")
+    links = _links(_with_sets(_pools(members), docs, outlines, width), threshold, block_weight)
+    return connected_components(copies.union(links.drop("pool"))).withColumnRenamed("node", "member")
+
+
+def _grouped(outlines: DataFrame, components: DataFrame) -> DataFrame:
+    """Every `member`, with the columns of `find_groups`."""
+    rows = outlines.select("member", "origin.doc_id", "n_shingles")
+    own, rows = rows.columns, measured(rows.join(components, "member", "left"))
+    linked = rows.where("group_id IS NOT NULL")
+    groups = linked.groupBy("group_id").agg(
+        F.expr("min(doc_id) AS component_id"), F.expr("count(*) - 1 AS n_linked")
+    )
+    alone = rows.where("group_id IS NULL").select(*own, "doc_id", F.lit(0))
+    return skew_join(linked, groups, ["group_id"]).select(*own, "component_id", "n_linked").union(alone)
+
+
+def _link_tallies(sets: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame:
+    """Parts of each `member`'s `n_links` to the `n_rows` of the others in its pool.
+
+    A pool is cut into chunks, and a tile holds two of them or one alone. So each pair meets exactly once.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.RecordBatch.from_struct_array(batch[0].flatten())
+            shingles, sizes = flat(found["shingles"])
+            sides, weights, bounds = found["side"].to_numpy(), found["n_rows"].to_numpy(), bounds_of(sizes)
+            counts = [
+                count_block(sides[a:b], weights[a:b], shingles[bounds[a] : bounds[b]], sizes[a:b], threshold)
+                for a, b in pairwise(bounds_of(batch[0].value_lengths()))
+            ]
+            yield pa.record_batch({"member": found["member"], "n_links": np.concatenate(counts)})
+
+    chunks, keys = f"least(size, ceil(weight / {block_weight}))", ["pool", "tile"]
+    own, partners = f"pmod(xxhash64(member), {chunks}) AS chunk", f"explode(sequence(0, {chunks} - 1))"
+    seats = sets.selectExpr("*", own, f"{partners} AS partner").selectExpr(
+        "pool",
+        f"least(chunk, partner) * {chunks} + greatest(chunk, partner) AS tile",
+        "struct(member, if(chunk = partner, member, chunk) AS side, n_rows, shingles) AS seat",
+    )
+    tiles = spread(seats, keys).groupBy(keys).agg(F.expr("collect_list(seat) AS seats"))
+    return tiles.select("seats").mapInArrow(tally, "member long, n_links long")
+
+
 def find_groups(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, block_weight: int = 1 << 19
 ) -> DataFrame:
@@ -214,21 +271,32 @@ def find_groups(
     repeated or its id is, or is null. A group in which no row has an id has a null `component_id`. Other
     columns are ignored, and an empty table gives no rows.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need at least one word, and a threshold above 0 and at most 1.")
-    exact_threshold = Fraction(threshold).limit_denominator(10**6)
-    outlines = _outlines(docs, width, exact_threshold)
-    copies = measured(shared_value_edges(outlines, "member", "digest"))
-    members = outlines.join(broadcast_if_small(copies.selectExpr("a AS member")), "member", "left_anti")
-    links = _links(_with_sets(_pools(members), docs, outlines, width), exact_threshold, block_weight)
+    exact = _exact(width, threshold)
+    outlines = _outlines(docs, width, exact)
+    return _grouped(outlines, _components(docs, outlines, width, exact, block_weight)).drop("member")
 
-    components = connected_components(copies.union(links.drop("pool"))).withColumnRenamed("node", "member")
-    rows = outlines.select("member", "origin.doc_id", "n_shingles")
-    rows = measured(rows.join(components, "member", "left"))
-    linked = rows.where("group_id IS NOT NULL")
-    groups = linked.groupBy("group_id").agg(
-        F.expr("min(doc_id) AS component_id"), F.expr("count(*) - 1 AS n_linked")
-    )
-    alone = rows.where("group_id IS NULL").select("doc_id", "n_shingles", "doc_id", F.lit(0))
-    grouped = skew_join(linked, groups, ["group_id"])
-    return grouped.select("doc_id", "n_shingles", "component_id", "n_linked").union(alone)
+
+def count_links(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_weight: int = 1 << 19
+) -> DataFrame:
+    """The rows of `find_groups` with `n_links`: the exact number of other rows linked directly to each.
+
+    That tells the original of a family from its fringe, and a chain of edits from a set of near copies.
+    Rows with the same set are linked to each other and are searched once. A row without words has no links,
+    and other odd rows fare as in `find_groups`.
+
+    No pair is written out and tasks stay bounded, but every two distinct sets of a group meet. So the work
+    grows with the square of the largest family; use `find_groups` where the groups are enough.
+    """
+    exact = _exact(width, threshold)
+    outlines = _outlines(docs, width, exact)
+    components = measured(_components(docs, outlines, width, exact, block_weight))
+    linked = measured(outlines.select("member", "digest", "n_shingles").join(components, "member"))
+    copies = linked.groupBy(F.col("group_id").alias("pool"), "digest", "n_shingles")
+    members = measured(copies.agg(F.expr("min(member) AS member"), F.expr("count(*) AS n_rows")))
+
+    tallies = _link_tallies(_with_sets(members.drop("digest"), docs, outlines, width), exact, block_weight)
+    tallies = tallies.union(members.selectExpr("member", "n_rows - 1"))
+    totals = tallies.groupBy("member").agg(F.expr("sum(n_links) AS n_links")).join(members, "member")
+    counts = skew_join(linked, totals.select("digest", "n_links"), ["digest"]).select("member", "n_links")
+    return _grouped(outlines, components).join(counts, "member", "left").drop("member").fillna({"n_links": 0})

@@ -27,7 +27,18 @@ def components(sets: list[set], threshold: Fraction) -> list[int]:
     return roots
 
 
+def partners(sets: list[set], threshold: Fraction) -> list[list[int]]:
+    """The other sets that each one is linked to, by comparing all pairs."""
+    found = [[] for _ in sets]
+    for (a, one), (b, other) in combinations(enumerate(sets), 2):
+        if one and (common := len(one & other)) >= threshold * (len(one) + len(other) - common):
+            found[a].append(b)
+            found[b].append(a)
+    return found
+
+
 def groups(rows: list[tuple], width: int, threshold: Fraction) -> list[tuple]:
+    """Each row's id, shingles, group, other rows in the group, and direct links."""
     texts = [non_blank_words(text) for _, text in rows]
     sets = [
         {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in texts
@@ -36,7 +47,8 @@ def groups(rows: list[tuple], width: int, threshold: Fraction) -> list[tuple]:
     ids = [[doc_id for (doc_id, _), other in zip(rows, roots) if other == root] for root in roots]
     least = [min((doc_id for doc_id in own if doc_id is not None), default=None) for own in ids]
     return ordered(
-        (row[0], len(own), first, len(all_) - 1) for row, own, first, all_ in zip(rows, sets, least, ids)
+        (row[0], len(own), first, len(all_) - 1, len(direct))
+        for row, own, first, all_, direct in zip(rows, sets, least, ids, partners(sets, threshold))
     )
 
 
@@ -83,10 +95,13 @@ def test_a_block_is_linked_as_by_comparing_all_pairs(seed):
         draw.choice([16, 17, 19]), 20
     )
     sizes = np.array([len(own) for own in sets])
-    roots = divide_skip.link_block(
-        np.arange(len(sets)), np.fromiter(chain(*sets), np.int64), sizes, threshold
-    )
-    assert roots.tolist() == components(sets, threshold)
+    block = np.fromiter(chain(*sets), np.int64), sizes, threshold
+    assert divide_skip.link_block(np.arange(len(sets)), *block).tolist() == components(sets, threshold)
+    sides, weights = np.array([(draw.randrange(3), draw.randint(1, 9)) for _ in sets]).T
+    assert divide_skip.count_block(sides, weights, *block).tolist() == [
+        sum(weights[other] for other in own if sides[other] != side)
+        for side, own in zip(sides, partners(sets, threshold))
+    ]
 
 
 @pytest.mark.parametrize("block_weight, changes", [(1 << 22, {}), (15_000, NO_BROADCASTS)])
@@ -103,8 +118,11 @@ def test_groups_equal_all_pairs_on_families_around_the_threshold(spark, settings
     texts += [" ".join(f"{name}{at}" for at in range(n + 3)) for name, n in zip("aabb", (17, 20, 16, 19))]
     texts += ["One", "ONE\n", "one two", "É", "é", *texts[:5]]
     rows = [*enumerate(draw.sample(texts, len(texts))), *odd_rows(), (None, prose("nameless", 30))]
+    expected = groups(rows, 4, Fraction(17, 20))
     result = jaccard_join.find_groups(frame(spark, rows), 4, 0.85, block_weight)
-    assert ordered(result.collect()) == groups(rows, 4, Fraction(17, 20))
+    assert ordered(result.collect()) == [row[:-1] for row in expected]
+    assert any(0 < n_links < n_linked for *_, n_linked, n_links in expected)
+    assert ordered(jaccard_join.count_links(frame(spark, rows), 4, 0.85, block_weight).collect()) == expected
 
 
 def test_a_family_linked_only_through_its_original_and_a_common_passage_stay_linear(
@@ -139,5 +157,6 @@ def test_the_report_matches_its_sql(spark, data_root):
     assert_same(queries.jaccard_groups(spark, data_dir), run_sql(data_dir, queries.JACCARD_GROUPS_SQL))
 
 
-def test_an_empty_table(spark):
-    assert jaccard_join.find_groups(frame(spark, [])).collect() == []
+@pytest.mark.parametrize("join", [jaccard_join.find_groups, jaccard_join.count_links])
+def test_an_empty_table(spark, join):
+    assert join(frame(spark, [])).collect() == []
