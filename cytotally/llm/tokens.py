@@ -13,7 +13,7 @@ import os
 import re
 import string
 from functools import cached_property
-from itertools import chain
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -88,11 +88,39 @@ class _Tokenizers:
     def spellings(self) -> list[str]:
         return [self.model.decode([token], False) for token in range(self.model.get_vocab_size())]
 
-    def encode(self, segments: list[str]) -> pa.ListArray:
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level vocabulary spells each byte as one character, except in its added tokens."""
+        sizes = [len(self.model.id_to_token(token) or "") for token in range(self.model.get_vocab_size())]
+        for token, added in self.model.get_added_tokens_decoder().items():
+            sizes[token] = len(added.content.encode())
+        return np.array(sizes)
+
+    def _encode_apart(self, segments: list[str]) -> pa.ListArray:
         encoded = self.model.encode(segments, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(segments))
         return as_lists(np.array(encoded.ids, np.int32), counts)
 
+    def _encode_together(self, words: list[str]) -> pa.ListArray:
+        """Encode spaced words as one text, in half the time. The tokens' bytes must add up to each word."""
+        (encoded,) = self.model.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, np.int32)
+        token_ends = bounds_of(self._token_bytes[ids])
+        word_ends = bounds_of([len(word.encode()) for word in words])
+        cuts = np.searchsorted(token_ends, word_ends)
+        if cuts[-1] != len(ids) or not np.array_equal(token_ends[cuts], word_ends):
+            return self._encode_apart(words)
+        return as_lists(ids, np.diff(cuts))
+
+    def encode(self, segments: list[str]) -> pa.ListArray:
+        if not self.merges_pairs:
+            return self._encode_apart(segments)
+        # The byte-level pattern always cuts between a visible character and a space.
+        is_spaced = np.array([own[0] == " " != own[-1] and own[-1].isprintable() for own in segments], bool)
+        spaced, others = (list(compress(segments, which.tolist())) for which in (is_spaced, ~is_spaced))
+        rows = np.where(is_spaced, is_spaced.cumsum(), len(spaced) + (~is_spaced).cumsum()) - 1
+        return pa.concat_arrays([self._encode_together(spaced), self._encode_apart(others)]).take(rows)
+
 
 _LIBRARIES = {".model": _SentencePiece, ".json": _Tokenizers}
 

@@ -77,6 +77,14 @@ def test_texts_stay_whole_if_a_token_reaches_across_a_space(spark, tmp_path):
     assert encoder.ids([b"a a"])[0].tolist() == [3]
 
 
+def test_words_keep_their_own_tokens_if_the_vocabulary_lacks_a_byte(spark, tmp_path):
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.BPE({"a": 0, "Ġ": 1, "Ġa": 2}, [("Ġ", "a")]))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "gaps.json"))
+    ids, counts = tokens.Encoder(spark, str(tmp_path / "gaps.json")).ids([b" abba", b" a", b" aa"])
+    assert (ids.tolist(), counts.tolist()) == ([2, 0, 2, 2, 0], [2, 1, 2])
+
+
 def test_counts_of_odd_rows(spark):
     rows, encode = odd_rows(), whole_text_encoder(FILES[0])
     counted = tokens.with_token_counts(frame(spark, rows), FILES[0])
