@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.runtime import Sized
 
 # A screen lets under a tenth of the other rows through up to this many keys per word, and then fills fast.
 SCREEN_WORDS, _KEYS_PER_WORD = 1 << 19, 10
+_MAX_SCREEN_WORDS, _ROOMY_KEYS_PER_WORD = 1 << 23, 6
+# A broadcast row costs several words beside its content, so it holds a whole line of them.
+_LINE_WORDS = 16
 
 
 def skew_join(
@@ -48,20 +51,36 @@ def with_flag(
     return skew_join(rows, marks, on, "left", null_safe).withColumn(flag, F.isnotnull(flag))
 
 
+def _screen(keys: DataFrame, on: Sequence[str], words: int) -> tuple[DataFrame, Column]:
+    """A Bloom filter of the keys to broadcast, and the join condition under which a row passes it."""
+    digest = f"xxhash64({', '.join(on)})"
+    word = f"pmod(shiftright({digest}, 12), {words})"
+    line, slot = F.expr(f"{word} DIV {_LINE_WORDS}"), f"int({word} % {_LINE_WORDS})"
+    bits = f"(shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(shiftright({digest}, 6) & 63)))"
+    placed = keys.select(line.alias("_line"), F.expr(f"{slot} AS _slot"), F.expr(f"{bits} AS _bits"))
+    filled = ", ".join(f"bit_or(if(_slot = {at}, _bits, 0L))" for at in range(_LINE_WORDS))
+    screen = placed.groupBy("_line").agg(F.expr(f"array({filled}) AS _words"))
+    return F.broadcast(screen), (line == F.col("_line")) & F.expr(f"(_words[{slot}] & {bits}) = {bits}")
+
+
 def probably_among(
     rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = SCREEN_WORDS
 ) -> DataFrame:
     """The rows whose key is among `keys`, and a few others.
 
-    The keys are broadcast as a screen: a Bloom filter of at most `words` rows of two numbers, however
-    many they are. Rows with one key fare alike, also if it is null.
+    The keys are broadcast as a screen: a Bloom filter of at most `words` numbers, however many they
+    are. Rows with one key fare alike, also if it is null.
     """
-    digest = f"xxhash64({', '.join(on)})"
-    word = F.expr(f"pmod(shiftright({digest}, 12), {words})")
-    bits = F.expr(f"shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(shiftright({digest}, 6) & 63))")
-    screen = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(screen), passes, "left_semi")
+    return rows.join(*_screen(keys, on, words), "left_semi")
+
+
+def fitting_words(keys: Sized) -> int:
+    """The size of a screen that grows with the keys, to a broadcast of about 90 MB at most."""
+    return min(keys.count // _ROOMY_KEYS_PER_WORD + 1, _MAX_SCREEN_WORDS)
+
+
+def _is_worth_a_screen(keys: Sized, words: int) -> bool:
+    return not keys.is_small and keys.count <= _KEYS_PER_WORD * words
 
 
 def thinned(rows: DataFrame, keys: Sized, on: Sequence[str], words: int = SCREEN_WORDS) -> DataFrame:
@@ -70,9 +89,21 @@ def thinned(rows: DataFrame, keys: Sized, on: Sequence[str], words: int = SCREEN
     The screen is built only where it saves a shuffle. Keys that Spark broadcasts need none, and keys
     that would fill it let every row through. Then the rows stay as they are, and nothing is scanned.
     """
-    if keys.is_small or keys.count > _KEYS_PER_WORD * words:
-        return rows
-    return probably_among(rows, keys.rows, on, words)
+    return probably_among(rows, keys.rows, on, words) if _is_worth_a_screen(keys, words) else rows
+
+
+def without(rows: DataFrame, keys: Sized, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among `keys`. A null key matches nothing.
+
+    Rows that miss a screen of the keys stay where they lie, and only the others are shuffled for
+    the exact answer. For that the rows are scanned twice.
+    """
+    wanted, words = keys.rows.select(*on), fitting_words(keys)
+    if not _is_worth_a_screen(keys, words):
+        return skew_join(rows, wanted, on, "left_anti").select(rows.columns)
+    screen = _screen(wanted, on, words)
+    doubtful = skew_join(rows.join(*screen, "left_semi"), wanted, on, "left_anti")
+    return rows.join(*screen, "left_anti").unionByName(doubtful)
 
 
 def for_every(summary: DataFrame, column: str, values: Sequence) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from cytotally.functions import tails
 from cytotally.operators.joins import skew_join
+from cytotally.operators.levels import slice_statistics
 from cytotally.operators.measure import Arms, Measure
-from cytotally.operators.ordered import COUNTED, SLICE, earlier, running, value_counts, value_sliced
+from cytotally.operators.ordered import COUNTED, SLICE, earlier, running, value_counts
 from cytotally.runtime import checkpoint
 
 # Mann-Whitney's test is exact if an arm has at most this many values and nothing ties.
@@ -74,21 +75,22 @@ def _u_statistics(rows: DataFrame, keys: Sequence[str], measure: Measure, arms:
     Values merge into slices and slices into the stratum, with no join back to the rows.
     """
     # Rows outside the arms, or without a value, keep their stratum alive as a null level of size 0.
-    sizes = [F.expr(f"sum(if(_arm = {arm} AND _value IS NOT NULL, _weight, 0)) AS n{arm}") for arm in (1, 2)]
+    weights = {arm: f"if(_arm = {arm} AND _value IS NOT NULL, _weight, 0)" for arm in (1, 2)}
     level = F.expr("if(_arm IS NULL, NULL, _value) AS _value")
     if measure == COUNTED:
+        sizes = [F.expr(f"sum({weight}) AS n{arm}") for arm, weight in weights.items()]
         in_arms = rows.select("*", arms.number()).select(SLICE, *keys, level, "_arm", "_weight")
-        levels = in_arms.repartition(SLICE, *keys).groupBy(SLICE, *keys, "_value").agg(*sizes)
+        slices = _merge_runs(
+            in_arms.repartition(SLICE, *keys).groupBy(SLICE, *keys, "_value").agg(*sizes),
+            [SLICE, *keys],
+            "_value",
+            u="double(n1) * n2 / 2",
+            ties="double(n1 + n2) * (n1 + n2 - 1) * (n1 + n2 + 1)",
+            levels="if(_value IS NULL, 0, 1)",
+        )
     else:
-        levels = value_sliced(measure.of(rows, *keys, arms.number()).groupBy(*keys, level).agg(*sizes))
-    slices = _merge_runs(
-        levels,
-        [SLICE, *keys],
-        "_value",
-        u="double(n1) * n2 / 2",
-        ties="double(n1 + n2) * (n1 + n2 - 1) * (n1 + n2 + 1)",
-        levels="if(_value IS NULL, 0, 1)",
-    )
+        sizes = [F.expr(f"coalesce({weight}, 0) AS _n{arm}") for arm, weight in weights.items()]
+        slices = slice_statistics(measure.of(rows, *keys, arms.number()).select(*keys, level, *sizes), keys)
     return _merge_runs(slices, keys, SLICE).withColumn("u", F.expr("if(n1 > 0 AND n2 > 0, u, NULL)"))
 
 

@@ -11,9 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,14 +49,33 @@ def _target_ranks(x: Block, y: Block, z: float) -> dict[str, int]:
     return ranks
 
 
-def _search_in_tasks(levels: DataFrame, z: float) -> DataFrame:
-    def search(key: tuple, stratum: pd.DataFrame) -> pd.DataFrame:
-        x, y = _arms(stratum, "_value")
-        ranks = _target_ranks(x, y, z)
-        return pd.DataFrame([(*key, target, select(x, y, rank)) for target, rank in ranks.items()])
+def _arm_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Each stretch of one stratum and arm in sorted batches, with a copy of its values and weights."""
+    for batch in filter(len, batches):
+        strata, arms, values, weights = (batch[c].to_numpy() for c in ("_stratum", "_arm", "_value", "_weight"))
+        changes = np.flatnonzero(np.diff(strata) | np.diff(arms)) + 1
+        for a, b in pairwise([0, *changes, len(batch)]):
+            yield int(strata[a]), int(arms[a]), values[a:b].copy(), weights[a:b].copy()
+
+
+def _joined(parts: Iterator[tuple]) -> Block:
+    _, _, values, weights = zip(*parts)
+    return Block(np.concatenate(values), np.concatenate(weights))
 
-    by_stratum = spread(levels, ["_stratum"]).groupBy("_stratum")
-    return by_stratum.applyInPandas(search, f"{_SEARCH_FIELDS}, _difference double")
+
+def _search_in_tasks(levels: DataFrame, z: float) -> DataFrame:
+    """Spark sorts the levels and streams them, so a task holds just one stratum's values and weights."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stratum, parts in groupby(_arm_parts(batches), key=itemgetter(0)):
+            x, y = (_joined(arm) for _, arm in groupby(parts, key=itemgetter(1)))
+            ranks = _target_ranks(x, y, z)
+            found = [select(x, y, rank) for rank in ranks.values()]
+            del x, y
+            yield pa.record_batch({"_stratum": [stratum] * len(ranks), "_target": [*ranks], "_difference": found})
+
+    ordered = spread(levels, ["_stratum"]).sortWithinPartitions("_stratum", "_arm", "_value")
+    return ordered.mapInArrow(search, f"{_SEARCH_FIELDS}, _difference double")
 
 
 def _blocks(levels: DataFrame, block_size: int) -> DataFrame:

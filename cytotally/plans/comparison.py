@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cytotally.functions.text import look_up, slug
 from cytotally.operators import boxes, fdr, ranks
 from cytotally.operators.counting import repeated
-from cytotally.operators.joins import skew_join, thinned
+from cytotally.operators.joins import fitting_words, skew_join, thinned
 from cytotally.operators.measure import Measure
 from cytotally.operators.ordered import COUNTED, value_counts
 from cytotally.operators.sampling import sample_per_group
@@ -57,7 +57,7 @@ def cohort_labels(samples: DataFrame, subjects: DataFrame, cohort: Cohort = Coho
 
 
 def _labelled(rows: DataFrame, labels: Sized) -> DataFrame:
-    return skew_join(thinned(rows, labels, ["sample"]), labels.rows, ["sample"])
+    return skew_join(thinned(rows, labels, ["sample"], fitting_words(labels)), labels.rows, ["sample"])
 
 
 def chosen(populations: Sequence[str]) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cytotally.plans import quality
 from cytotally.plans.cohort import CELLS
 from cytotally.plans.load import split
-from cytotally.runtime import concurrently, measured
+from cytotally.runtime import concurrently, sized
 from cytotally.schemas import POPULATIONS, SAMPLES, Dataset
 from cytotally.sources.store import Store
 
@@ -52,10 +52,10 @@ def refresh_frequencies(store: Store, delivery: DataFrame) -> DataFrame:
 
     Returns the whole table, with the delivery's rows marked as `refreshed`.
     """
-    delivered = measured(split(delivery, SAMPLES))
+    delivered = sized(split(delivery, SAMPLES))
     concurrently(
         store.spark,
-        lambda: store.replace(FAILED_IN_REFRESH, CELLS.failing(delivered)),
-        lambda: store.merge(FREQUENCIES, relative_frequencies(delivered), delivered),
+        lambda: store.replace(FAILED_IN_REFRESH, CELLS.failing(delivered.rows)),
+        lambda: store.merge_batch(FREQUENCIES, relative_frequencies(delivered.rows), delivered),
     )
     return store.read_marked(FREQUENCIES, "refreshed")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.operators.changes import diff_by_key, latest_per_key
-from cytotally.operators.joins import skew_join, union_all, with_flag
+from cytotally.operators.joins import fitting_words, skew_join, thinned, union_all, with_flag, without
 from cytotally.plans.load import append_unseen, split
-from cytotally.runtime import concurrently, measured
+from cytotally.runtime import concurrently, sized
 from cytotally.schemas import DELIVERY, IS_RESULT, IS_WITHDRAWAL, SAMPLES, SUBJECTS, Dataset
 from cytotally.sources import files
 from cytotally.sources.csv_files import READ_OPTIONS
@@ -51,14 +51,14 @@ def reload_samples(store: Store, delivery: DataFrame) -> DataFrame:
 def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
     """Apply each sample's last message: a result replaces its rows, a retraction deletes them.
 
-    The buckets of those samples are written anew. Returns the merged table, with each row's `origin`:
-    ``kept``, ``updated`` or ``inserted``.
+    The buckets of those samples are written anew, or for a large feed the whole table. Returns the
+    merged table, with each row's `origin`: ``kept``, ``updated`` or ``inserted``.
     """
-    messages = measured(deciding_messages(feed))
-    stored = store.read(SAMPLES, missing_ok=True)
-    results = _with_outcome(messages.where(IS_RESULT), stored, "sample", "origin")
+    messages = sized(deciding_messages(feed))
+    stored = thinned(store.read(SAMPLES, missing_ok=True), messages, ["sample"], fitting_words(messages))
+    results = _with_outcome(messages.rows.where(IS_RESULT), stored, "sample", "origin")
     traced = SAMPLES.extended("origin string")
-    store.merge(traced, results, messages)
+    store.merge_batch(traced, results, messages)
     merged = store.read_marked(traced, "_merged")
     return merged.selectExpr(*SAMPLES.columns, "if(_merged, origin, 'kept') AS origin")
 
@@ -71,15 +71,17 @@ def merge_amendments(store: Store, amendments: DataFrame) -> DataFrame:
     and the tables that they started from, so a rerun only makes up the missing ones.
     """
     subjects, samples = store.read(SUBJECTS), store.read(SAMPLES)
-    decided = measured(latest_per_key(amendments, ["subject"], ["amended_at", "amendment_id"]))
-    withdrawn = decided.where(IS_WITHDRAWAL).select("subject")
+    latest = sized(latest_per_key(amendments, ["subject"], ["amended_at", "amendment_id"]))
+    decided = latest.rows
+    withdrawn = sized(decided.where(IS_WITHDRAWAL).select("subject"))
     recorded = decided.where(f"NOT {IS_WITHDRAWAL}").select(SUBJECTS.columns)
-    kept = skew_join(subjects, decided.select("subject"), ["subject"], "left_anti")
+    kept = without(subjects, latest, ["subject"])
+    amended = thinned(subjects, latest, ["subject"], fitting_words(latest))
     outcomes = union_all(
         [
             kept.withColumn("outcome", F.lit("kept")),
-            _with_outcome(recorded, subjects, "subject", "outcome"),
-            withdrawn.withColumn("outcome", F.lit("withdrawn")),
+            _with_outcome(recorded, amended, "subject", "outcome"),
+            withdrawn.rows.withColumn("outcome", F.lit("withdrawn")),
         ]
     )
     tubes = samples.groupBy("subject").agg(F.expr("count(*) AS sample_rows"))
@@ -91,8 +93,8 @@ def merge_amendments(store: Store, amendments: DataFrame) -> DataFrame:
     report = store.replace(AMENDMENT_REPORT, counted, label)
     concurrently(
         store.spark,
-        lambda: store.replace(SUBJECTS, outcomes.where("outcome <> 'withdrawn'"), label),
-        lambda: store.replace(SAMPLES, skew_join(samples, withdrawn, ["subject"], "left_anti"), label),
+        lambda: store.replace(SUBJECTS, report.where("outcome <> 'withdrawn'"), label),
+        lambda: store.replace(SAMPLES, without(samples, withdrawn, ["subject"]), label),
     )
     return report
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from cytotally.operators.joins import union_all
 from cytotally.plans import comparison, run, subset
-from cytotally.plans.frequencies import FREQUENCIES
+from cytotally.plans.cohort import CELLS
+from cytotally.plans.frequencies import FREQUENCIES, relative_frequencies
 from cytotally.runtime import concurrently
-from cytotally.schemas import DAY, POPULATIONS, Dataset
+from cytotally.schemas import DAY, POPULATIONS, SAMPLES, Dataset
 from cytotally.sources import files
 from cytotally.sources.store import Store, load, save
 
@@ -30,7 +31,6 @@ NAMES = {
 BOX_NAMES = {population: f"3-boxplot-{population.replace('_', '-')}.json" for population in POPULATIONS}
 
 _ORDERS = {
-    FREQUENCIES: ["sample", "total_count"],
     subset.SUBSET: ["subject", "project", "sample"],
     **{report.dataset: [report.group] for report in subset.HEAD_COUNTS},
 }
@@ -45,6 +45,11 @@ def outputs(populations: Sequence[str] = POPULATIONS) -> dict[str, Dataset]:
 
 def _contents(store: Store) -> dict[str, DataFrame]:
     def in_order(dataset: Dataset) -> DataFrame:
+        if dataset == FREQUENCIES:
+            # A scan loses the saved order. Sorting the tubes restores it with a fifth of the rows.
+            tubes = CELLS.with_total(store.read(SAMPLES).select("sample", *POPULATIONS))
+            ordered = tubes.orderBy("sample", "total_count")
+            return relative_frequencies(ordered).select(FREQUENCIES.columns)
         rows = store.read(dataset)
         return rows.orderBy(_ORDERS[dataset]) if dataset in _ORDERS else comparison.in_report_order(rows)
 

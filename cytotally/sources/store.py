@@ -25,11 +25,14 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytotally.operators.joins import skew_join, union_all
+from cytotally.operators.joins import skew_join, union_all, without
+from cytotally.runtime import Sized
 from cytotally.schemas import Dataset
 from cytotally.sources import csv_files, files
 
 MAX_BUCKETS = 4096
+# This many keys touch every bucket, however many buckets a table has.
+BULK_KEYS = 16 * MAX_BUCKETS
 
 _READ_OPTIONS = {"csv": csv_files.LOSSLESS_READ_OPTIONS, "json": {"mode": "FAILFAST"}}
 _WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS}
@@ -207,6 +210,18 @@ class Store:
             files.make_folder(self.spark, f"{path}/{_BUCKET}={bucket}")
         save(dataset.renamed(dataset.name, partition_by=(_BUCKET,)), placed, path, "append")
 
+    def merge_batch(self, dataset: Dataset, rows: DataFrame, keys: Sized) -> None:
+        """Like `merge`, for a batch that may be a large part of the table.
+
+        Buckets save nothing once a batch touches them all. From `BULK_KEYS` on, the rows that stay are
+        therefore copied in the order in which they lie, and a later small merge deals them into buckets.
+        """
+        if keys.count < BULK_KEYS:
+            return self.merge(dataset, rows, keys.rows)
+        kept = without(self.read(dataset, missing_ok=True), keys, dataset.key).withColumn("_kept", F.lit(True))
+        added = rows.sortWithinPartitions(*dataset.sorted_by) if dataset.sorted_by else rows
+        self.replace(dataset.extended("_kept boolean"), union_all([added.select(dataset.columns), kept]))
+
     def superseded(self, dataset: Dataset) -> list[str]:
         """Folders that are no longer, or never became, part of the dataset.
 
