@@ -5,10 +5,14 @@ This is the in-task step of `shift`. All differences are y - x in double arithme
 
 from __future__ import annotations
 
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
 
+# A search counts for so many values at a time, which bounds its temporary arrays.
+_PART_VALUES = 1 << 14
+
 
 class Block(NamedTuple):
     """Sorted distinct values with their counts."""
@@ -31,15 +35,26 @@ class Differences:
     def __init__(self, x: Block, y: Block):
         self._x = np.concatenate([[-np.inf], x.values, [np.inf]])
         fits_a_long = int(x.weights.sum()) * int(y.weights.sum()) < 2**63
-        weight_from = np.append(np.cumsum(x.weights[::-1])[::-1], 0)
+        weight_from = np.zeros(len(x.values) + 1, np.int64)
+        np.cumsum(x.weights[::-1], out=weight_from[-2::-1])
         self._weight_from = weight_from if fits_a_long else weight_from.astype(object)
 
         # Each y is still of interest against x[start:end]. Dropped ones are counted in `_settled`.
         self._y, self._weights = y
-        self._starts = np.zeros(len(y.values), int)
-        self._ends = np.full(len(y.values), len(x.values))
+        self._starts, self._ends = (np.broadcast_to(end, len(y.values)) for end in (0, len(x.values)))
         self._settled = 0
 
+    def parts(self, size: int) -> list[Differences]:
+        """The differences of `size` values of y at a time. The parts share this object's arrays."""
+        parts = []
+        for start in range(0, len(self._y), size):
+            part, own = copy(self), slice(start, start + size)
+            part._y, part._weights = self._y[own], self._weights[own]
+            part._starts, part._ends = self._starts[own], self._ends[own]
+            part._settled = 0 if parts else self._settled
+            parts.append(part)
+        return parts
+
     def cuts(self, threshold: float) -> np.ndarray:
         """For each y, the index of the first x with ``y - x <= threshold``."""
         cuts = np.searchsorted(self._x[1:-1], self._y - threshold)
@@ -77,12 +92,11 @@ def thresholds(low: float, high: float, number: int) -> np.ndarray:
 
 
 def select(x: Block, y: Block, rank: int) -> float:
-    """The `rank`-th smallest difference, counting from 1."""
+    """The `rank`-th smallest difference, counting from 1. Beside the blocks, it holds one copy of x."""
     low, high = y.values[0] - x.values[-1], y.values[-1] - x.values[0]
-    differences = Differences(x, y)
+    parts = Differences(x, y).parts(_PART_VALUES)
     while low < high:
-        cuts = differences.cuts(thresholds(low, high, 1)[0])
-        count, below, above = differences.probe(cuts)
-        differences.keep(cuts, smaller=count >= rank)
-        low, high = (low, below) if count >= rank else (above, high)
+        (threshold,) = thresholds(low, high, 1)
+        counts, belows, aboves = zip(*[part.probe(part.cuts(threshold)) for part in parts])
+        low, high = (low, max(belows)) if sum(counts) >= rank else (min(aboves), high)
     return float(low)

@@ -24,7 +24,7 @@ from cytotally.operators.differences import Block, Differences, select, threshol
 from cytotally.operators.joins import skew_join, spread
 from cytotally.operators.measure import Arms, Measure
 from cytotally.operators.ordered import range_sliced, running
-from cytotally.runtime import checkpoint, measured
+from cytotally.runtime import SESSION_DEFAULTS, TRANSFER_SETTING, checkpoint, measured, session_defaults
 
 # A search finds one of the differences that a stratum needs. Counts of pairs can exceed a long.
 _SEARCH = ["_stratum", "_target"]
@@ -133,24 +133,27 @@ def _block_pairs(searches: DataFrame, blocks: DataFrame) -> DataFrame:
     return spread(pairs, [*_SEARCH, "_x", "_y"])
 
 
-def _probe_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+def _probe_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks are read where they lie in the batch, one pair at a time."""
+    kinds = pa.int64(), pa.string(), pa.float64(), pa.decimal128(38, 0), pa.float64(), pa.float64()
+    names = [*_SEARCH, "_threshold", "_count", "_below", "_above"]
+    for batch in filter(len, batches):
         probes = []
-        for pair in batch.to_dict("records"):
-            x, y = Block(pair["x"], pair["x_weight"]), Block(pair["y"], pair["y_weight"])
+        for at, pair in enumerate(batch.select([*_SEARCH, "_low", "_high"]).to_pylist()):
+            x, y = (Block(*[batch[c][at].values.to_numpy() for c in (side, f"{side}_weight")]) for side in "xy")
             differences = Differences(x, y)
             differences.keep(differences.cuts(pair["_high"]), smaller=True)
             differences.keep(differences.cuts_below(pair["_low"]), smaller=False)
             for threshold in thresholds(pair["_low"], pair["_high"], 15):
                 count, below, above = differences.probe(differences.cuts(threshold))
                 probes.append((pair["_stratum"], pair["_target"], threshold, Decimal(count), below, above))
-        yield pd.DataFrame(probes)
+        yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*probes), kinds)], names)
 
 
 def _narrowed(searches: DataFrame, pairs: DataFrame) -> DataFrame:
     """One pass: shrink each open range to the differences between two neighbouring thresholds."""
     fields = f"{_SEARCH_FIELDS}, _threshold double, _count {_PAIR_COUNT}, _below double, _above double"
-    probes = pairs.join(searches.where("_low < _high"), _SEARCH).mapInPandas(_probe_pairs, fields)
+    probes = pairs.join(searches.where("_low < _high"), _SEARCH).mapInArrow(_probe_pairs, fields)
     totals = probes.groupBy(*_SEARCH, "_threshold").agg(
         F.expr("sum(_count) AS _count"), F.expr("max(_below) AS _below"), F.expr("min(_above) AS _above")
     )
@@ -165,8 +168,10 @@ def _search_in_blocks(levels: DataFrame, z: float, block_size: int) -> DataFrame
     started = checkpoint(_start_searches(blocks, z))
     pairs = checkpoint(_block_pairs(started, blocks))
     searches = measured(started.drop("_x", "_y"))
-    while not searches.where("_low < _high").isEmpty():
-        searches = measured(_narrowed(searches, pairs))
+    # A row holds two whole blocks, so the usual limit on a batch's rows would let it grow very large.
+    with session_defaults(levels.sparkSession, {TRANSFER_SETTING: SESSION_DEFAULTS[TRANSFER_SETTING]}):
+        while not searches.where("_low < _high").isEmpty():
+            searches = measured(_narrowed(searches, pairs))
     return searches.selectExpr(*_SEARCH, "_low AS _difference")
 
 

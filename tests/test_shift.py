@@ -1,9 +1,11 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from cytotally.operators.differences import Block, select
 from cytotally.operators.measure import Arms, Measure
 from cytotally.operators.shift import hodges_lehmann
 from cytotally.queries import inference
@@ -62,3 +64,13 @@ def test_more_pairs_than_a_long_can_count(spark, limits):
     frame = spark.createDataFrame(rows, "response string, percentage double, weight bigint")
     estimate = hodges_lehmann(frame.selectExpr("*", "1 AS stratum"), ["stratum"], WEIGHTED, ARMS, **limits)
     assert estimate.first()[3:] == (5, 5, 5)
+
+
+def test_a_search_needs_little_memory_beside_its_values():
+    size = 200_001
+    x, y = (Block(np.arange(size) + lift, np.ones(size, np.int64)) for lift in (0.0, 0.25))
+    tracemalloc.start()
+    median = select(x, y, (size * size + 1) // 2)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert median == 0.25 and peak < 3 * x.values.nbytes
