@@ -9,7 +9,7 @@ into slices at a random draw of their own levels, so no task sees a whole one.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,20 @@ def _merged(sizes: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return groups[starts].astype(np.int64), merged
 
 
+def _as_runs(levels: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The levels between each two neighbouring `bounds` as one binary cell, without copying them."""
+    offsets = pa.py_buffer((bounds * _LEVEL.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(levels.view("u1"))])
+
+
+def _as_levels(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of `_as_runs`."""
+    _, offsets, content = runs.buffers()
+    width = np.int64 if pa.types.is_large_binary(runs.type) else np.int32
+    ends = np.frombuffer(offsets, width)[runs.offset : runs.offset + len(runs) + 1]
+    return np.frombuffer(content[ends[0] : ends[-1]], _LEVEL), (ends - ends[0]) // _LEVEL.itemsize
+
+
 def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """The batches in tables of at least `size` rows, and then the rest."""
     held, n_rows = [], 0
@@ -58,27 +72,41 @@ def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
-def _runs(rows: DataFrame, keys: list[str], fields: str) -> DataFrame:
-    """Each stratum's levels in sorted `_run`s, with the `_marks` drawn from each."""
+def _runs(rows: DataFrame, keys: list[str], fields: str, columns: Sequence[str]) -> DataFrame:
+    """Each stratum's levels in sorted `_run`s, with the `_marks` drawn from each.
+
+    With `columns`, the last key is not among the rows: it numbers the column that a value is from.
+    """
     sorted_rows, run_levels, share = _SORTED_ROWS, _RUN_LEVELS, _MARKS_PER_SLICE / _SLICE_LEVELS
+    row_keys = keys[:-1] if columns else keys
+
+    def strata_of(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+        """For each column of values: the strata, the number of rows in each, and those rows as levels."""
+        numbered = table.select(row_keys).append_column("_row", pa.array(np.arange(len(table))))
+        grouped = numbered.group_by(row_keys, use_threads=False).aggregate([("_row", "list")])
+        strata, members = grouped.select(row_keys), grouped["_row_list"].combine_chunks()
+        sizes, order = members.value_lengths().to_numpy(), members.flatten().to_numpy()
+        levels = np.empty(len(table), _LEVEL)
+        for arm in ("n1", "n2"):
+            levels[arm] = table[f"_{arm}"].to_numpy()[order]
+        for at, column in enumerate(columns or ["_value"]):
+            levels["value"] = table[column].to_numpy()[order]
+            if not columns:
+                yield strata, sizes, levels
+            elif (present := ~np.isnan(levels["value"])).any():
+                own = strata.append_column(keys[-1], pa.array(np.full(len(strata), at, np.int32)))
+                counts = np.add.reduceat(present, np.cumsum(sizes) - sizes, dtype=np.int64)
+                yield own, counts, levels.take(np.flatnonzero(present))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draws = np.random.default_rng(TaskContext.get().partitionId())
-        for table in _gathered(batches, sorted_rows):
-            numbered = table.select(keys).append_column("_row", pa.array(np.arange(len(table))))
-            strata = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
-            members, levels = strata["_row_list"].combine_chunks(), np.empty(len(table), _LEVEL)
-            for name in _LEVEL.names:
-                levels[name] = table[f"_{name}"].to_numpy()
-            groups, levels = _merged(members.value_lengths().to_numpy(), levels.take(members.flatten().to_numpy()))
-
+        for strata, sizes, levels in chain.from_iterable(map(strata_of, _gathered(batches, sorted_rows))):
+            groups, levels = _merged(sizes, levels)
             bounds = np.union1d(_starts(groups), np.append(np.arange(0, len(levels), run_levels), len(levels)))
-            offsets = pa.py_buffer((bounds * _LEVEL.itemsize).astype(np.int32))
-            cells = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(levels.view("u1"))])
             drawn = np.flatnonzero((draws.random(len(levels)) < share) & ~np.isnan(levels["value"]))
             marks = pa.ListArray.from_arrays(np.searchsorted(drawn, bounds).astype(np.int32), levels["value"][drawn])
-            runs = strata.select(keys).take(groups[bounds[:-1]])
-            yield from runs.append_column("_run", cells).append_column("_marks", marks).to_batches()
+            runs = strata.take(groups[bounds[:-1]]).append_column("_run", _as_runs(levels, bounds))
+            yield from runs.append_column("_marks", marks).to_batches()
 
     return measured(rows.mapInArrow(pack, f"{fields}, _run binary, _marks array<double>"))
 
@@ -88,14 +116,15 @@ def _sliced(runs: DataFrame, keys: list[str], fields: str) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            pieces = []
-            for row, (run, cuts) in enumerate(zip(batch["_run"], batch["_cuts"])):
-                levels = np.frombuffer(run.as_buffer(), _LEVEL)
-                slices = np.searchsorted(cuts.values.to_numpy(), levels["value"])
-                bounds = [*_starts(slices).tolist(), len(levels)]
-                pieces += [(row, int(slices[a]), levels[a:b].tobytes()) for a, b in pairwise(bounds)]
-            owners, slices, cells = map(pa.array, zip(*pieces))
-            yield batch.select(keys).take(owners).append_column(SLICE, slices).append_column("_run", cells)
+            (levels, ends), cuts = _as_levels(batch["_run"]), batch["_cuts"]
+            places, at = cuts.values.to_numpy(), cuts.offsets.to_numpy()
+            slices = np.empty(len(levels), np.int32)
+            for (a, b), (first, last) in zip(pairwise(ends.tolist()), pairwise(at.tolist())):
+                slices[a:b] = places[first:last].searchsorted(levels["value"][a:b])
+            bounds = np.union1d(_starts(slices), ends)
+            pieces = batch.select(keys).take(np.searchsorted(ends, bounds[:-1], "right") - 1)
+            pieces = pieces.append_column(SLICE, pa.array(slices[bounds[:-1]], pa.int64()))
+            yield pieces.append_column("_run", _as_runs(levels, bounds))
 
     marks = runs.select(*keys, F.explode("_marks").alias("_mark"))
     chosen = f"filter(sort_array(collect_list(_mark)), (mark, at) -> (at + 1) % {_MARKS_PER_SLICE} = 0)"
@@ -113,7 +142,7 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = batch["_runs"]
         ends = np.cumsum(batch["_bytes"].to_numpy()) // (_LEVEL.itemsize * _SLICE_LEVELS)
         for a, b in pairwise([*_starts(ends).tolist(), len(batch)]):
-            levels = np.frombuffer(b"".join(runs[a:b].flatten().to_pylist()), _LEVEL)
+            levels, _ = _as_levels(runs[a:b].flatten())
             groups, levels = _merged(batch["_bytes"][a:b].to_numpy() // _LEVEL.itemsize, levels)
             starts, n1, n2 = _starts(groups), levels["n1"], levels["n2"]
             below, tied = np.cumsum(n2) - n2, (n1 + n2).astype(float)
@@ -130,19 +159,26 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield sums
 
 
-def slice_statistics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def slice_statistics(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """Per stratum and slice: `n1`, `n2`, `u`, the tie term `ties` and the number of distinct `levels`.
 
     Rows have a `_value` and its weights `_n1` and `_n2`, and are read once. One with a null value and
     weights of 0 keeps its stratum alive and is no level. Slices rise with the value.
+
+    In place of `_value`, rows may have a value in each of several `columns`. Each of these is a stratum
+    of its own, numbered from 0 in `_column`, and its nulls are skipped. The keys are then handled once
+    per row and not once per value.
     """
-    own = [f"_key{at}" for at in range(len(keys) or 1)]
-    rows = rows.select(*keys or [F.lit(0)], "_value", "_n1", "_n2").toDF(*own, "_value", "_n1", "_n2")
+    own, values = [f"_key{at}" for at in range(len(keys) or 1)], [*(columns or ["_value"]), "_n1", "_n2"]
+    rows = rows.select(*keys or [F.lit(0)], *values).toDF(*own, *values)
     fields = ", ".join(f"{name} {kind}" for name, kind in rows.select(own).dtypes)
-    pieces = _sliced(_runs(rows, own, fields), own, fields)
+    names, unnamed = dict(zip(own, keys)), own[len(keys) :]
+    if columns:
+        own, fields = [*own, "_column"], f"{fields}, _column int"
+    pieces = _sliced(_runs(rows, own, fields, columns), own, fields)
     slices = pieces.repartition(*own, SLICE).groupBy(*own, SLICE).agg(
         F.expr("collect_list(_run) AS _runs"), F.expr("sum(length(_run)) AS _bytes")
     )
     sums = "n1 bigint, n2 bigint, u double, ties double, levels bigint"
     summed = slices.mapInArrow(_summed, f"{fields}, {SLICE} bigint, {sums}")
-    return summed.withColumnsRenamed(dict(zip(own, keys))).drop(*own)
+    return summed.drop(*unnamed).withColumnsRenamed(names)

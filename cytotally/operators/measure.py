@@ -32,6 +32,26 @@ class Measure:
         return self.of(rows, *columns).where("_value IS NOT NULL")
 
 
+@dataclass(frozen=True)
+class Measures:
+    """Several columns to analyse apart, as if they were unpivoted with their names in the column `key`.
+
+    A null or NaN is no observation. `weight` is as in `Measure`, and counts for all of a row's values.
+    """
+
+    values: tuple[str, ...]
+    key: str
+    weight: str | None = None
+
+    def of(self, rows: DataFrame, *columns: str | Column) -> DataFrame:
+        """`columns`, then the measures as `_value0`, `_value1` and so on, and `_weight`."""
+        return rows.select(
+            *columns,
+            *[F.expr(f"double(`{value}`) AS _value{at}") for at, value in enumerate(self.values)],
+            F.expr(f"bigint(`{self.weight}`) AS _weight" if self.weight else "1L AS _weight"),
+        )
+
+
 @dataclass(frozen=True)
 class Arms:
     """Two values of a column that define the groups to compare. Other rows are in neither."""

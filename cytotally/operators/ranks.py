@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cytotally.functions import tails
 from cytotally.operators.joins import skew_join
 from cytotally.operators.levels import slice_statistics
-from cytotally.operators.measure import Arms, Measure
+from cytotally.operators.measure import Arms, Measure, Measures
 from cytotally.operators.ordered import COUNTED, SLICE, earlier, running, value_counts
 from cytotally.runtime import checkpoint
 
@@ -69,7 +69,16 @@ def _merge_runs(
     )
 
 
-def _u_statistics(rows: DataFrame, keys: Sequence[str], measure: Measure, arms: Arms) -> DataFrame:
+def _column_slices(rows: DataFrame, keys: Sequence[str], measures: Measures, arms: Arms) -> DataFrame:
+    """`slice_statistics` for each of the measures, whose key is among `keys`. Only rows in an arm count."""
+    row_keys = [key for key in keys if key != measures.key]
+    sizes = [f"coalesce(if(_arm = {arm}, _weight, 0), 0) AS _n{arm}" for arm in (1, 2)]
+    in_arms = measures.of(rows, *row_keys, arms.number()).where("_arm IS NOT NULL").selectExpr("*", *sizes)
+    slices = slice_statistics(in_arms, row_keys, [f"_value{at}" for at in range(len(measures.values))])
+    return slices.withColumn(measures.key, F.lit(list(measures.values))[F.col("_column")])
+
+
+def _u_statistics(rows: DataFrame, keys: Sequence[str], measure: Measure | Measures, arms: Arms) -> DataFrame:
     """Per stratum: `n1`, `n2`, `u`, the tie term `ties` and the number of distinct `levels`.
 
     Values merge into slices and slices into the stratum, with no join back to the rows.
@@ -77,7 +86,9 @@ def _u_statistics(rows: DataFrame, keys: Sequence[str], measure: Measure, arms:
     # Rows outside the arms, or without a value, keep their stratum alive as a null level of size 0.
     weights = {arm: f"if(_arm = {arm} AND _value IS NOT NULL, _weight, 0)" for arm in (1, 2)}
     level = F.expr("if(_arm IS NULL, NULL, _value) AS _value")
-    if measure == COUNTED:
+    if isinstance(measure, Measures):
+        slices = _column_slices(rows, keys, measure, arms)
+    elif measure == COUNTED:
         sizes = [F.expr(f"sum({weight}) AS n{arm}") for arm, weight in weights.items()]
         in_arms = rows.select("*", arms.number()).select(SLICE, *keys, level, "_arm", "_weight")
         slices = _merge_runs(
@@ -105,7 +116,9 @@ def rank_effect(rows: DataFrame, keys: Sequence[str], measure: Measure, arms: Ar
     return arms.name_columns(statistics.select(*keys, "n1", "n2", "u", effect))
 
 
-def effect_estimates(rows: DataFrame, keys: Sequence[str], measure: Measure, arms: Arms) -> DataFrame:
+def effect_estimates(
+    rows: DataFrame, keys: Sequence[str], measure: Measure | Measures, arms: Arms
+) -> DataFrame:
     """Per stratum with both arms: their sizes, the effect as `estimate`, its tie-corrected `variance`."""
     statistics = _u_statistics(rows, keys, measure, arms).where("u IS NOT NULL")
     estimate = F.expr("u / (double(n1) * n2) AS estimate")
@@ -116,7 +129,7 @@ def effect_estimates(rows: DataFrame, keys: Sequence[str], measure: Measure, arm
 def mann_whitney(
     rows: DataFrame,
     keys: Sequence[str],
-    measure: Measure,
+    measure: Measure | Measures,
     arms: Arms,
     allow_exact: bool = True,
 ) -> DataFrame:

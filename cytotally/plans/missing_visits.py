@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cytotally.models import imputation
 from cytotally.operators import fdr, ranks
 from cytotally.operators.joins import skew_join
-from cytotally.operators.measure import Measure
+from cytotally.operators.measure import Measures
 from cytotally.plans.cohort import CELLS, RESPONSES, STRATUM, Cohort, left_out_counts, with_doubts
 from cytotally.runtime import checkpoint
 from cytotally.schemas import DAY, POPULATIONS, SCHEDULED_DAYS
@@ -51,13 +51,19 @@ def attendance(
 
 
 def completed_visits(
-    attended: DataFrame, days: Sequence[int] = SCHEDULED_DAYS, imputations: int = 10, seed: int = 0
+    attended: DataFrame,
+    days: Sequence[int] = SCHEDULED_DAYS,
+    imputations: int = 10,
+    seed: int = 0,
+    by_visit: bool = False,
 ) -> DataFrame:
     """Percentages at all scheduled days, once per `imputation`, from a checkpointed `attendance`.
 
     A visit is `imputed` if it was missed or lacks a usable count. Its shares are then drawn from
     the patient's other visits and their arm, on the square-root scale, where zero and wild counts
     do little harm. Populations that were counted keep their proportions to each other.
+
+    There is a row per visit and population or, `by_visit`, one per visit with a column per population.
     """
     roots, visits = {}, []
     for visit, day in enumerate(days):
@@ -75,6 +81,9 @@ def completed_visits(
         "*", f"{_summed(share)} AS _all", f"{_summed(f'if({{}} IS NULL, 0, {share})')} AS _counted"
     )
     percentage = f"if({{}} IS NULL, {share} * 100 / _all, {{}} * 100 / total_count * (_counted / _all))"
+    if by_visit:
+        shares = [f"{percentage.replace('{}', population)} AS {population}" for population in POPULATIONS]
+        return per_visit.selectExpr(*ids, DAY, "imputed", *shares)
     return CELLS.stack(per_visit, [*ids, DAY, "imputed"], percentage=percentage)
 
 
@@ -89,8 +98,9 @@ def compare_with_imputation(
     the same in every row, are of the patients whom `attendance` leaves out.
     """
     attended = checkpoint(attendance(samples, subjects, cohort))
-    completed = completed_visits(attended, imputations=imputations, seed=seed)
-    estimates = ranks.effect_estimates(completed, ["imputation", *STRATUM], Measure("percentage"), RESPONSES)
+    completed = completed_visits(attended, imputations=imputations, seed=seed, by_visit=True)
+    percentages = Measures(POPULATIONS, "population")
+    estimates = ranks.effect_estimates(completed, ["imputation", *STRATUM], percentages, RESPONSES)
     pooled = imputation.pool(estimates, [*STRATUM, "n_no", "n_yes"], null_value=0.5)
     tests = fdr.benjamini_hochberg(pooled.withColumnRenamed("estimate", "effect"))
 
