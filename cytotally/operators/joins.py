@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.runtime import Sized
+from cytotally.runtime import Sized, sized
 
 # A screen lets under a tenth of the other rows through up to this many keys per word, and then fills fast.
 SCREEN_WORDS, _KEYS_PER_WORD = 1 << 19, 10
@@ -95,15 +95,21 @@ def thinned(rows: DataFrame, keys: Sized, on: Sequence[str], words: int = SCREEN
 def without(rows: DataFrame, keys: Sized, on: Sequence[str]) -> DataFrame:
     """The rows whose key is not among `keys`. A null key matches nothing.
 
-    Rows that miss a screen of the keys stay where they lie, and only the others are shuffled for
-    the exact answer. For that the rows are scanned twice.
+    Rows that miss a screen of the keys stay where they lie. Of the others only the distinct keys are
+    shuffled for the exact answer, and then the few rows that passed by chance. For that the rows are
+    scanned twice, and their keys once more.
     """
     wanted, words = keys.rows.select(*on), fitting_words(keys)
     if not _is_worth_a_screen(keys, words):
         return skew_join(rows, wanted, on, "left_anti").select(rows.columns)
     screen = _screen(wanted, on, words)
-    doubtful = skew_join(rows.join(*screen, "left_semi"), wanted, on, "left_anti")
-    return rows.join(*screen, "left_anti").unionByName(doubtful)
+    doubtful = rows.join(*screen, "left_semi")
+    sides = {False: doubtful.select(*on), True: wanted.where(" AND ".join(f"`{k}` IS NOT NULL" for k in on))}
+    both = union_all(side.withColumn("_listed", F.lit(listed)) for listed, side in sides.items())
+    spared = sized(both.groupBy(*on).agg(F.max("_listed").alias("_listed")).where("NOT _listed").select(*on))
+    candidates = thinned(doubtful, spared, on, fitting_words(spared))
+    cleared = skew_join(candidates, spared.rows, on, "left_semi", null_safe=True)
+    return rows.join(*screen, "left_anti").unionByName(cleared)
 
 
 def for_every(summary: DataFrame, column: str, values: Sequence) -> DataFrame:

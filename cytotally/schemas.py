@@ -42,6 +42,9 @@ POPULATION_LABELS = dict(
     zip(POPULATIONS, ("B Cell", "CD8 T-Cell", "CD4 T-Cell", "NK Cell", "Monocyte"))
 )
 
+# The columns in which most rows have a value of their own.
+VARIED_COLUMNS = ("sample", "subject", *POPULATIONS, "total_count", "count", "percentage")
+
 DAY = "time_from_treatment_start"
 BASELINE_DAY = 0
 SCHEDULED_DAYS = (0, 7, 14)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cytotally.operators.joins import skew_join, union_all, without
 from cytotally.runtime import Sized
-from cytotally.schemas import Dataset
+from cytotally.schemas import VARIED_COLUMNS, Dataset
 from cytotally.sources import csv_files, files
 
 MAX_BUCKETS = 4096
@@ -35,7 +35,13 @@ MAX_BUCKETS = 4096
 BULK_KEYS = 16 * MAX_BUCKETS
 
 _READ_OPTIONS = {"csv": csv_files.LOSSLESS_READ_OPTIONS, "json": {"mode": "FAILFAST"}}
-_WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS}
+# Snappy, the default, hardly shrinks ids and counts, and their dictionaries cost more than they save.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    **{f"parquet.enable.dictionary#{column}": "false" for column in VARIED_COLUMNS},
+}
+_WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS, "parquet": _PARQUET_OPTIONS}
 _BUCKET = "_bucket"
 
 
