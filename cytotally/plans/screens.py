@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cytotally.operators import approximate, boxes, cutoffs, fdr, moments, ranks, resampling, shift
 from cytotally.operators.counting import matching
 from cytotally.operators.joins import for_every, skew_join
-from cytotally.operators.measure import Measure
+from cytotally.operators.measure import Measure, Measures
 from cytotally.plans.cohort import (
     CELLS,
     COHORT_COLUMNS,
@@ -29,17 +29,22 @@ from cytotally.schemas import DAY, POPULATIONS
 _COHORT_STRATUM = (*COHORT_COLUMNS, *STRATUM)
 
 
-def _points_of_all_cohorts(samples: DataFrame, subjects: DataFrame) -> DataFrame:
+def _tubes_of_all_cohorts(samples: DataFrame, subjects: DataFrame) -> DataFrame:
     tubes = CELLS.passing(samples.dropna(subset=["sample_type", DAY]))
     patients = subjects.where(IS_ASSESSED).dropna(subset=["condition", "treatment"])
-    labelled = with_attributes(tubes, patients, ["condition", "treatment", "response"])
+    return with_attributes(tubes, patients, ["condition", "treatment", "response"])
+
+
+def _points_of_all_cohorts(samples: DataFrame, subjects: DataFrame) -> DataFrame:
+    labelled = _tubes_of_all_cohorts(samples, subjects)
     return CELLS.long(labelled, [*COHORT_COLUMNS, DAY, "response", "weight"]).where("count IS NOT NULL")
 
 
 def screen_cohorts(samples: DataFrame, subjects: DataFrame) -> DataFrame:
     """Test responders in every cohort at once. Each cohort's tests are adjusted as one family."""
-    points = _points_of_all_cohorts(samples, subjects)
-    tests = ranks.mann_whitney(points, _COHORT_STRATUM, PERCENTAGE, RESPONSES)
+    profiles = CELLS.wide(_tubes_of_all_cohorts(samples, subjects))
+    percentages = Measures(POPULATIONS, "population", "weight")
+    tests = ranks.mann_whitney(profiles, _COHORT_STRATUM, percentages, RESPONSES)
     return fdr.benjamini_hochberg(tests.drop("u", "method"), COHORT_COLUMNS)
 
 

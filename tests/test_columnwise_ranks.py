@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cytotally.operators import levels, ranks
 from cytotally.operators.measure import Arms, Measure, Measures
-from cytotally.queries import modelling
+from cytotally.queries import inference, modelling
 from tests.compare import rows_of
 
 
@@ -40,3 +40,8 @@ def test_imputation_sorts_one_row_per_completed_visit(spark, odd_dir, packed_row
     tests = modelling.missing_visit_imputation(spark, odd_dir)
     points = tests.agg(F.expr("sum(n_no + n_yes)")).first()[0]
     assert [rows.count() for rows in packed_rows] == [10 * points // 5]
+
+
+def test_the_screen_of_all_cohorts_sorts_one_row_per_tube(spark, trial_dir, packed_rows):
+    points = inference.all_cohorts_screen(spark, trial_dir).agg(F.expr("sum(n_no + n_yes)")).first()[0]
+    assert packed_rows[0].count() < points / 4
