@@ -48,13 +48,15 @@ def range_sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 def value_sliced(rows: DataFrame) -> DataFrame:
     """Write rows out, and slice them by their `_value` where they lie. Equal values share a slice.
 
-    The cuts are a random draw, a few dozen per shuffle partition, which takes one scan of that column.
-    Count equal values first, or a frequent one takes most of the draw.
+    The cuts are a draw of the values by their hash, a few dozen per shuffle partition, so they do not
+    depend on how the rows lie in files. That takes one scan of the column. Count equal values first,
+    or a frequent one thins out the draw.
     """
     written = sized(rows)
     rows, partitions = written.rows, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS)
-    drawn = rows.select("_value").sample(wanted / max(written.count, 2 * wanted), seed=0).dropna()
+    is_drawn = f"pmod(xxhash64(_value), {max(written.count, 2 * wanted)}) < {wanted}"
+    drawn = rows.select("_value").where(is_drawn).dropna().distinct()
     cuts = sorted({-inf, 0.0, inf, *(value for (value,) in drawn.collect())})
     # Adding 0 turns -0.0, which the search would tell from 0.0, into 0.0.
     placed = rows.withColumn("_place", F.expr("coalesce(_value, 0) + 0D"))
