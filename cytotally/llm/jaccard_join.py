@@ -38,7 +38,8 @@ from cytotally.operators.joins import skew_join, spread, thinned
 from cytotally.runtime import measured, sized
 
 # What a member weighs in a block. The fixed part bounds the number of short texts in one.
-_WEIGHT = "n_shingles + 4096"
+_MEMBER_WEIGHT = 4096
+_WEIGHT = f"n_shingles + {_MEMBER_WEIGHT}"
 # A prefix is lengthened so that it holds this part of the least overlap.
 _PREFIX_SHARE = Fraction(1, 8)
 _OUTLINE = "struct<n_shingles: long, digest: binary, meetings: int, prefix: array<long>>"
@@ -102,24 +103,53 @@ def _with_sets(pools: DataFrame, docs: DataFrame, outlines: DataFrame, width: in
     return measured(skew_join(seats, sets, ["member"]))
 
 
-def _pool_lists(crowded: DataFrame) -> DataFrame:
-    """Two kinds of a pool's lists: those with one `member`, and those whose `shingle` most members hold."""
+def _tallied(owners: np.ndarray, shingles: np.ndarray, members: np.ndarray, lengths: np.ndarray) -> tuple:
+    """Merge the lists of one owner and shingle. Each keeps one of its members and sums its length."""
+    order = np.lexsort((shingles, owners))
+    owners, shingles = owners[order], shingles[order]
+    starts = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]) | (shingles[1:] != shingles[:-1])))
+    return owners[starts], shingles[starts], members[order[starts]], np.add.reduceat(lengths[order], starts)
+
+
+def _pool_lists(crowded: DataFrame, block_weight: int) -> DataFrame:
+    """Parts of what a `pool`'s lists tell: the `usual` shingles, which most members hold, and for each of
+    some `members` how many `unshared` ones no other holds.
+
+    A pool's shingles are dealt by their hash into stripes of about `block_weight`. A batch sends its lists
+    as one row per stripe, and one task finishes a stripe. So single lists never become rows.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             shingles, sizes = flat(batch["shingles"])
-            held = pa.table(batch.drop_columns("shingles").take(owners_of(sizes)))
-            lists = held.append_column("shingle", pa.array(shingles)).group_by(keys, use_threads=False)
-            yield from lists.aggregate([("member", "min"), ("member", "count")]).to_batches()
-
-    keys = ["pool", "size", "shingle"]
-    tallies = crowded.select("pool", "size", "member", "shingles").mapInArrow(
-        tally, "pool long, size long, shingle long, member_min long, member_count long"
-    )
-    lists = tallies.groupBy(keys).agg(
-        F.expr("min(member_min) AS member"), F.expr("sum(member_count) AS length")
+            _, first, pools = np.unique(batch["pool"].to_numpy(), return_index=True, return_inverse=True)
+            rows, stripes = owners_of(sizes), batch["stripes"].to_numpy()
+            owners = pools[rows] * stripes.max() + shingles % stripes[rows]
+            owners, *lists = _tallied(owners, shingles, batch["member"].to_numpy()[rows], np.ones_like(owners))
+            owners, counts = np.unique(owners, return_counts=True)
+            pools, own = np.divmod(owners, stripes.max())
+            named = batch.select(["pool", "size"]).take(first[pools]).columns
+            packed = [as_lists(column, counts) for column in lists]
+            yield pa.record_batch([*named, pa.array(own), *packed], [*keys, *fields])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, (pool, size) in enumerate(zip(batch["pool"].to_pylist(), batch["size"].to_pylist())):
+                lists = [column.flatten().to_numpy() for column in batch["parts"][at].values.flatten()]
+                _, shingles, members, lengths = _tallied(np.zeros_like(lists[0]), *lists)
+                usual = shingles[(lengths > 1) & (2 * lengths > size)]
+                found = usual, *np.unique(members[lengths == 1], return_counts=True)
+                packed = [as_lists(column, np.array([len(column)])) for column in found]
+                yield pa.record_batch([pa.array([pool]), *packed], ["pool", "usual", "members", "unshared"])
+
+    keys, fields = ["pool", "size", "stripe"], ["shingles", "members", "lengths"]
+    stripes = f"ceil((weight - size * {_MEMBER_WEIGHT}) / {block_weight}) AS stripes"
+    tallies = crowded.selectExpr("pool", "size", "member", "shingles", stripes).mapInArrow(
+        tally, ", ".join([*(f"{key} long" for key in keys), *(f"{name} array<long>" for name in fields)])
     )
-    return measured(lists.where("length = 1 OR 2 * length > size"))
+    gathered = spread(tallies, keys).groupBy(keys).agg(F.collect_list(F.struct(*fields)).alias("parts"))
+    found = "pool long, usual array<long>, members array<long>, unshared array<long>"
+    return measured(gathered.mapInArrow(finish, found))
 
 
 def _viable(crowded: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame:
@@ -128,9 +158,10 @@ def _viable(crowded: DataFrame, threshold: Fraction, block_weight: int) -> DataF
     What a member shares with the pool bounds the size of its partners by its `reach`, and the smaller of two
     partners must reach itself. The centre differs least from the shingles that most of the pool holds.
     """
-    lists, top, bottom = _pool_lists(crowded), threshold.numerator, threshold.denominator
-    unshared = lists.where("length = 1").groupBy("pool", "member").agg(F.expr("count(*) AS unshared"))
-    usual = lists.where("length > 1").groupBy("pool").agg(F.expr("collect_list(shingle) AS usual"))
+    lists, top, bottom = _pool_lists(crowded, block_weight), threshold.numerator, threshold.denominator
+    alone = lists.selectExpr("pool", "inline(arrays_zip(members, unshared)) AS (member, unshared)")
+    unshared = alone.groupBy("pool", "member").agg(F.expr("sum(unshared) AS unshared"))
+    usual = lists.groupBy("pool").agg(F.expr("flatten(collect_list(usual)) AS usual"))
     profiles = skew_join(crowded, usual, ["pool"], "left").selectExpr(
         "pool",
         "member",

@@ -160,3 +160,18 @@ def test_the_report_matches_its_sql(spark, data_root):
 @pytest.mark.parametrize("join", [jaccard_join.find_groups, jaccard_join.count_links])
 def test_an_empty_table(spark, join):
     assert join(frame(spark, [])).collect() == []
+
+
+def test_the_lists_of_a_crowded_pool_are_not_shuffled_one_by_one(spark, tmp_path):
+    size, common = 300, list(range(-100, 100))
+    rows = [(7, member, [*common, *range(1000 + 50 * member, 1050 + 50 * member)]) for member in range(size)]
+    weight = size * (250 + jaccard_join._MEMBER_WEIGHT)
+    crowded = spark.createDataFrame(rows, "pool long, member long, shingles array<long>").selectExpr(
+        "*", "250L AS n_shingles", f"{size}L AS size", f"{weight}L AS weight"
+    )
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        lists = jaccard_join._pool_lists(crowded, 20_000).collect()
+    unshared = sum((Counter(dict(zip(row.members, row.unshared))) for row in lists), Counter())
+    assert len(lists) == 4 and sorted(chain(*(row.usual for row in lists))) == common
+    assert unshared == dict.fromkeys(range(size), 50)
+    assert sum(task.shuffled for task in tasks) < size
