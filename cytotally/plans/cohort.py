@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from cytotally.operators.composition import Composition
 from cytotally.operators.counting import matching, recurring
-from cytotally.operators.joins import skew_join, with_flag
+from cytotally.operators.joins import probably_among, skew_join, with_flag
 from cytotally.operators.measure import Arms, Measure
+from cytotally.runtime import is_broadcast
 from cytotally.schemas import BASELINE_DAY, DAY, POPULATIONS
 
 CELLS = Composition(POPULATIONS)
@@ -28,6 +29,8 @@ CONTROL = "healthy"
 STRATUM = ("population", DAY)
 BOX = (*STRATUM, "response")
 COHORT_COLUMNS = ("condition", "treatment", "sample_type")
+# A screen of up to 16 MiB, which stops most other subjects' rows for cohorts of up to 20 million.
+_COHORT_SCREEN_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,15 @@ def left_out_counts(*reasons: str) -> list[Column]:
     ]
 
 
+def near_subjects(rows: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Rows that are about to be joined to some `subjects`, without most rows of other subjects.
+
+    Subjects that Spark will broadcast need no screen, and the rows then stay as they are.
+    """
+    ids = subjects.select("subject")
+    return rows if is_broadcast(ids) else probably_among(rows, ids, ["subject"], _COHORT_SCREEN_WORDS)
+
+
 def with_attributes(rows: DataFrame, subjects: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Join rows to their subject's `attributes`. `weight` counts the subjects rows that agree."""
     variants = subjects.groupBy("subject", *attributes).agg(F.expr("count(*) AS weight"))

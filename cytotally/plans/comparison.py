@@ -26,6 +26,7 @@ from cytotally.plans.cohort import (
     STRATUM,
     Cohort,
     arm_samples,
+    near_subjects,
     with_attributes,
 )
 from cytotally.plans.frequencies import FREQUENCIES, save_frequencies
@@ -51,8 +52,8 @@ BOXES = Dataset(
 
 def cohort_labels(samples: DataFrame, subjects: DataFrame, cohort: Cohort = Cohort()) -> DataFrame:
     """The cohort's sample ids, each with its response, day and `weight`."""
-    named = cohort.samples(samples).where("sample IS NOT NULL")
-    labelled = with_attributes(named, cohort.subjects(subjects), ["response"])
+    named, patients = cohort.samples(samples).where("sample IS NOT NULL"), cohort.subjects(subjects)
+    labelled = with_attributes(near_subjects(named, patients), patients, ["response"])
     return labelled.groupBy("sample", "response", DAY).agg(F.expr("sum(weight) AS weight"))
 
 

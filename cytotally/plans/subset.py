@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from cytotally.operators.counting import count_distinct_by
 from cytotally.operators.joins import skew_join
-from cytotally.plans.cohort import Cohort
-from cytotally.runtime import checkpoint, concurrently
+from cytotally.plans.cohort import Cohort, near_subjects
+from cytotally.runtime import concurrently, measured
 from cytotally.schemas import BASELINE_DAY, MEASUREMENT_FIELDS, SAMPLES, SUBJECTS, Dataset
 from cytotally.sources.store import Store
 
@@ -46,7 +46,8 @@ def baseline_subset(
     samples: DataFrame, subjects: DataFrame, cohort: Cohort = Cohort(), day: int = BASELINE_DAY
 ) -> DataFrame:
     """The cohort's samples of one day, with all columns of both tables."""
-    joined = skew_join(cohort.samples(samples, day), cohort.subjects(subjects), ["subject"])
+    patients = cohort.subjects(subjects)
+    joined = skew_join(near_subjects(cohort.samples(samples, day), patients), patients, ["subject"])
     return joined.select(SUBSET.columns)
 
 
@@ -60,7 +61,7 @@ def save_head_count(
 
 def save_subset(store: Store, cohort: Cohort = Cohort(), day: int = BASELINE_DAY) -> DataFrame:
     """Save the subset, sorted by subject, project and sample, and its three head counts."""
-    subset = checkpoint(baseline_subset(store.read(SAMPLES), store.read(SUBJECTS), cohort, day))
+    subset = measured(baseline_subset(store.read(SAMPLES), store.read(SUBJECTS), cohort, day))
     concurrently(
         store.spark,
         partial(store.replace, SUBSET, subset.orderBy("subject", "project", "sample")),

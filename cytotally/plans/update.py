@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cytotally.operators.joins import union_all
 from cytotally.plans import comparison, maintenance, run, subset
-from cytotally.runtime import scratch_scope
+from cytotally.runtime import measured, scratch_scope
 from cytotally.schemas import DAY, SAMPLES, SUBJECTS, Dataset
 from cytotally.sources.store import Store
 
@@ -27,6 +27,8 @@ def findings(samples: DataFrame, subjects: DataFrame, settings: run.Settings) ->
     points = comparison.cohort_points(samples, subjects, settings.cohort)
     tests = comparison.compare_responders(points.where(F.col("population").isin(*settings.populations)))
     baseline = subset.baseline_subset(samples, subjects, settings.cohort, settings.baseline_day)
+    counted = {column for report in subset.HEAD_COUNTS for column in (report.entity, report.group)}
+    baseline = measured(baseline.select(sorted(counted)))
     return run.stacked({comparison.TESTS: tests} | {r.dataset: r.of(baseline) for r in subset.HEAD_COUNTS})
 
 

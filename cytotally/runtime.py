@@ -178,6 +178,12 @@ def sized(rows: DataFrame) -> Sized:
     return Sized(rows, written.get["n_rows"], files.size(spark, path) <= threshold)
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size lets it broadcast them in a join. Nothing is read."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions together. Wait for all, then raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
