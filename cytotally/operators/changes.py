@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytotally.operators.counting import recurring
+from cytotally.operators.joins import fitting_words, skew_join, thinned, without
+from cytotally.runtime import sized
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order`.
@@ -19,6 +23,20 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """The distinct rows, nulls comparing equal, of a table in which few rows repeat.
+
+    Only a hash of each row is shuffled. A row whose hash occurs once stays where it lies, and the
+    others are compared in full. For that the rows are scanned several times.
+    """
+    hashed, on = rows.withColumn("_fingerprint", F.xxhash64(*rows.columns)), ["_fingerprint"]
+    repeats = sized(recurring(hashed, on))
+    if not repeats.count:
+        return rows
+    suspects = skew_join(thinned(hashed, repeats, on, fitting_words(repeats)), repeats.rows, on, "left_semi")
+    return without(hashed, repeats, on).select(rows.columns).union(suspects.select(rows.columns).distinct())
+
+
 def _presence(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows of both tables, each with `_in_old` and `_in_new`."""
     both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))

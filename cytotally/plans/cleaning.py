@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.text import folded
+from cytotally.operators.changes import without_repeats
 from cytotally.operators.joins import for_every, union_all
 from cytotally.operators.repairs import Repairs, as_code
 from cytotally.plans import quality, run, update
@@ -60,7 +61,8 @@ def save_cleaned(store: Store, tables: Mapping[Dataset, DataFrame], lookups: Map
     proposing = [partial(propose_repairs, rows.select(t.columns), lookups) for t, rows in tables.items()]
     repairs = dict(zip(tables, concurrently(store.spark, *proposing)))
     log = union_all(own.log().withColumn("table_name", F.lit(table.name)) for table, own in repairs.items())
-    outputs = {t: own.applied().distinct().sortWithinPartitions(*t.sorted_by) for t, own in repairs.items()}
+    cleaned = concurrently(store.spark, *[partial(without_repeats, own.applied()) for own in repairs.values()])
+    outputs = {t: rows.sortWithinPartitions(*t.sorted_by) for t, rows in zip(repairs, cleaned)}
     outputs |= {REPAIR_LOG: log} | {LOOKUPS[column]: names for column, names in lookups.items()}
     concurrently(store.spark, *[partial(store.replace, dataset, rows) for dataset, rows in outputs.items()])
 
