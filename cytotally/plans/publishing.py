@@ -43,19 +43,20 @@ def outputs(populations: Sequence[str] = POPULATIONS) -> dict[str, Dataset]:
     return {name: dataset.renamed(name, partition_by=()) for name, dataset in named.items()}
 
 
-def _contents(store: Store) -> dict[str, DataFrame]:
+def _ordered_frequencies(store: Store) -> DataFrame:
+    """A scan loses the saved order. Sorting the tubes restores it with a fifth of the rows."""
+    tubes = CELLS.with_total(store.read(SAMPLES).select("sample", *POPULATIONS))
+    return relative_frequencies(tubes.orderBy("sample", "total_count")).select(FREQUENCIES.columns)
+
+
+def _reports(store: Store) -> dict[str, DataFrame]:
     def in_order(dataset: Dataset) -> DataFrame:
-        if dataset == FREQUENCIES:
-            # A scan loses the saved order. Sorting the tubes restores it with a fifth of the rows.
-            tubes = CELLS.with_total(store.read(SAMPLES).select("sample", *POPULATIONS))
-            ordered = tubes.orderBy("sample", "total_count")
-            return relative_frequencies(ordered).select(FREQUENCIES.columns)
         rows = store.read(dataset)
         return rows.orderBy(_ORDERS[dataset]) if dataset in _ORDERS else comparison.in_report_order(rows)
 
     boxes = store.read(comparison.BOXES)
     plots = {name: boxes.where(boxes.population == own).coalesce(1) for own, name in BOX_NAMES.items()}
-    return {name: in_order(dataset) for dataset, name in NAMES.items()} | plots
+    return {name: in_order(dataset) for dataset, name in NAMES.items() if dataset != FREQUENCIES} | plots
 
 
 def publish(store: Store, folder: str, settings: run.Settings = run.Settings()) -> DataFrame:
@@ -66,12 +67,20 @@ def publish(store: Store, folder: str, settings: run.Settings = run.Settings())
     plots of populations that are no longer chosen.
     """
     spark, wanted = store.spark, outputs(settings.populations)
-    run.run_trial(store, settings, run.REPORT_STAGES)
-    edition, contents = f"{folder}/_editions/{uuid.uuid4().hex}", _contents(store)
-    concurrently(
-        spark, *[partial(save, d, contents[name], f"{edition}/{name}") for name, d in wanted.items()]
-    )
-    for name in contents:
+    edition = f"{folder}/_editions/{uuid.uuid4().hex}"
+
+    def draft(name: str, rows: DataFrame) -> None:
+        save(wanted[name], rows, f"{edition}/{name}")
+
+    def draft_reports() -> None:
+        run.run_trial(store, settings, run.REPORT_STAGES)
+        reports = _reports(store)
+        concurrently(spark, *[partial(draft, name, reports[name]) for name in reports if name in wanted])
+
+    # Once their totals have passed, the frequencies are written beside the reports' many short jobs.
+    run.run_trial(store, settings, ["frequencies"])
+    concurrently(spark, partial(draft, NAMES[FREQUENCIES], _ordered_frequencies(store)), draft_reports)
+    for name in [*NAMES.values(), *BOX_NAMES.values()]:
         if files.exists(spark, f"{folder}/{name}"):
             files.move(spark, f"{folder}/{name}", f"{edition}/replaced-{name}")
         if name in wanted:
