@@ -36,12 +36,12 @@ BULK_KEYS = 16 * MAX_BUCKETS
 
 _READ_OPTIONS = {"csv": csv_files.LOSSLESS_READ_OPTIONS, "json": {"mode": "FAILFAST"}}
 # Snappy, the default, hardly shrinks ids and counts, and their dictionaries cost more than they save.
-_PARQUET_OPTIONS = {
+_VARIED_PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     **{f"parquet.enable.dictionary#{column}": "false" for column in VARIED_COLUMNS},
 }
-_WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS, "parquet": _PARQUET_OPTIONS}
+_WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS}
 _BUCKET = "_bucket"
 
 
@@ -82,9 +82,10 @@ def load(spark: SparkSession, dataset: Dataset, *paths: str) -> DataFrame:
 
 def save(dataset: Dataset, rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows in the dataset's format to a new folder, which gets ``_SUCCESS`` once it is whole."""
+    is_varied = dataset.format == "parquet" and not set(dataset.columns).isdisjoint(VARIED_COLUMNS)
     (
         rows.write.format(dataset.format)
-        .options(**_WRITE_OPTIONS.get(dataset.format, {}))
+        .options(**_VARIED_PARQUET_OPTIONS if is_varied else _WRITE_OPTIONS.get(dataset.format, {}))
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         .save(path, mode=mode, partitionBy=list(dataset.partition_by) or None)
     )
